@@ -1,0 +1,115 @@
+"""A Parquet table that takes upserts in numbered versions."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.sources.files import Folder
+
+_COMMITTED = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table with one row per ``key``, stored as a snapshot plus the changes since.
+
+    An upsert writes only its own rows, into a folder of their own that counts once it is marked as
+    committed. Nothing stored is ever touched, so a stop loses no row, and repeating a version after
+    a restart does nothing. Every ``changes_per_snapshot`` versions the table is folded into a new
+    snapshot; older folders are then no longer read.
+
+    Of two rows with the same key, the one with the greater ``precedence`` (SQL expressions) stands,
+    and on a tie the one of the later version.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    precedence: Sequence[str] = ()
+    changes_per_snapshot: int = 32
+
+    def latest_version(self) -> int | None:
+        """The highest committed version, or None for a table that has never been written."""
+        snapshot, changes = self._live_versions()
+        return max(changes, default=snapshot)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store ``rows`` as version 0, unless the table already has content."""
+        if self.latest_version() is None:
+            self._commit("snapshots", 0, rows)
+
+    def upsert(self, version: int, rows: DataFrame) -> DataFrame:
+        """Commit ``rows``, at most one per key, as ``version``; return that version's rows."""
+        self._commit("changes", version, rows)
+        _, changes = self._live_versions()
+        if len(changes) >= self.changes_per_snapshot:
+            self._commit("snapshots", max(changes), self.read())
+        return self.changes(version)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that were upserted as ``version``."""
+        return self._scan("changes", [version]).drop("version")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those that agree with one of its rows.
+
+        ``matching`` has some of the key's columns. Snapshot rows whose key no change mentions pass
+        straight through, so a small change never makes a large table aggregate.
+        """
+
+        def scan(kind: str, versions: list[int]) -> DataFrame:
+            rows = self._scan(kind, versions)
+            if matching is None:
+                return rows
+            return rows.join(matching.distinct(), matching.columns, "left_semi")
+
+        snapshot, changes = self._live_versions()
+        if snapshot is None:
+            current = scan("changes", changes)
+            current = self._standing(current) if len(changes) > 1 else current
+        elif not changes:
+            current = scan("snapshots", [snapshot])
+        else:
+            old, new = scan("snapshots", [snapshot]), scan("changes", changes)
+            current = old.join(new, list(self.key), "left_anti")
+            if self.precedence:
+                new = new.unionByName(old.join(new, list(self.key), "left_semi"))
+            current = current.unionByName(self._standing(new))
+        return current.select(*StructType.fromDDL(self.schema).names)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """Per key, the row that stands."""
+        values = [name for name in rows.columns if name not in self.key]
+        rank = F.struct(*[F.expr(term) for term in self.precedence], "version")
+        standing = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), rank).alias("row"))
+        return standing.select(*self.key, "row.*")
+
+    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
+        schema = f"{self.schema}, version bigint"
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        base = f"{self.path}/{kind}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/version={version}" for version in versions])
+
+    def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
+        folder = Folder(self.spark, f"{self.path}/{kind}/version={version}")
+        if not folder.has(_COMMITTED):
+            typed = rows.to(StructType.fromDDL(self.schema))
+            typed.write.parquet(folder.path, mode="overwrite")
+            folder.write_text(_COMMITTED)
+
+    def _live_versions(self) -> tuple[int | None, list[int]]:
+        """The latest snapshot, if any, and the changes after it."""
+        snapshot = max(self._committed("snapshots", after=-1), default=None)
+        return snapshot, self._committed("changes", after=-1 if snapshot is None else snapshot)
+
+    def _committed(self, kind: str, after: int) -> list[int]:
+        folder = Folder(self.spark, f"{self.path}/{kind}")
+        names = [name for name in folder.names() if name.startswith("version=")]
+        versions = sorted(int(name.removeprefix("version=")) for name in names)
+        return [v for v in versions if v > after and folder.has(f"version={v}/{_COMMITTED}")]
