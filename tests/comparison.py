@@ -55,7 +55,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _close(got, want) -> bool:
     if isinstance(got, float) and isinstance(want, float):
-        return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(got) and math.isnan(want)
+        return both_nan or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12)
     if isinstance(got, (list, tuple)) and isinstance(want, (list, tuple)):
         return len(got) == len(want) and all(map(_close, got, want))
     return got == want

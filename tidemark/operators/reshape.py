@@ -10,6 +10,7 @@ from tidemark.operators.quotes import stored_price
 from tidemark.operators.series import return_days
 
 DOWNLOAD_SERIES = ("download_id", "ticker")
+BAR_FIELDS = ("Open", "High", "Low", "Close", "Volume")
 
 
 def download_cells(downloads: DataFrame) -> DataFrame:
@@ -33,6 +34,12 @@ def download_cells(downloads: DataFrame) -> DataFrame:
     )
 
 
+def download_bars(downloads: DataFrame) -> DataFrame:
+    """One row per download, date and ticker, with a column for each of ``BAR_FIELDS``."""
+    days = download_cells(downloads).groupBy("download_id", "trade_date", "ticker")
+    return days.pivot("field_name", list(BAR_FIELDS)).max("amount")
+
+
 def download_closes(downloads: DataFrame) -> DataFrame:
     """The ``Close`` cells of wide downloads, as one price table per download."""
     closes = download_cells(downloads).where(F.col("field_name") == "Close")

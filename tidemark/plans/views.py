@@ -7,7 +7,7 @@ from tidemark.operators.periods import monthly_returns
 from tidemark.operators.returns import cumulative_returns, daily_returns
 from tidemark.operators.series import with_clean_closes
 from tidemark.operators.summary import summarise
-from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY
+from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY, Layout
 from tidemark.sources.warehouse import Warehouse
 
 # A view that outlives the session must be SQL text. Tests hold these equal to ``chart_views``.
@@ -50,15 +50,20 @@ def chart_views(prices: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def derived_tables(prices: DataFrame) -> dict[Layout, DataFrame]:
+    """The price, return and summary tables that follow from stored prices."""
+    return {
+        PRICES: with_clean_closes(prices),
+        RETURNS: daily_returns(prices),
+        SUMMARY: summarise(prices),
+    }
+
+
 def offer_to_session(prices: DataFrame) -> None:
     """Let this session's SQL find the three tables and the three views of a price table."""
-    returns = daily_returns(prices)
-    tables = {
-        PRICES.table: with_clean_closes(prices),
-        RETURNS.table: returns,
-        SUMMARY.table: summarise(prices),
-    }
-    for name, rows in (tables | chart_views(prices, returns)).items():
+    tables = derived_tables(prices)
+    named = {layout.table: rows for layout, rows in tables.items()}
+    for name, rows in (named | chart_views(prices, tables[RETURNS])).items():
         rows.createOrReplaceTempView(name)
 
 

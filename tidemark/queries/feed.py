@@ -1,13 +1,51 @@
 """What the raw quote feed holds, and held at earlier dates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import finite, relative_change
 from tidemark.operators import quotes, sketches
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.settings import FIRST_MONTHLY_RUN, LAST_MONTHLY_RUN
 from tidemark.sources.tables import read_quotes
 
 
+def distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote once, however often it was delivered."""
+    return read_quotes(spark, data_dir).distinct()
+
+
+DISTINCT_QUOTES_SQL = "SELECT DISTINCT * FROM quote_feed"
+
+
+def quoted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of the feed, cut down to its identity and the columns of a price table."""
+    close = finite("adj_close").alias("close_price")
+    source = F.lit("quoted").alias("source")
+    return read_quotes(spark, data_dir).select("quote_id", "trade_date", "ticker", close, source)
+
+
+QUOTED_PRICES_SQL = """
+    SELECT quote_id, trade_date, ticker, if(isfinite(adj_close), adj_close, NULL) AS close_price,
+           'quoted' AS source
+    FROM quote_feed
+"""
+
+
+def open_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote's move from the day's open to its close."""
+    move = relative_change(finite("adj_close"), finite("adj_open")).alias("open_to_close")
+    return read_quotes(spark, data_dir).select("quote_id", "ticker", "trade_date", move).distinct()
+
+
+OPEN_TO_CLOSE_SQL = f"""
+    SELECT DISTINCT quote_id, ticker, trade_date,
+           if(isfinite(adj_close) AND isfinite(adj_open), {sql.change("adj_close", "adj_open")}, NULL)
+               AS open_to_close
+    FROM quote_feed
+"""
+
+
 def feed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close that stands for each ticker and day, rounded as it would be stored."""
     return quotes.feed_closes(read_quotes(spark, data_dir))

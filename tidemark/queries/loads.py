@@ -8,8 +8,8 @@ from tidemark.plans import load
 from tidemark.queries import sql_parts as sql
 from tidemark.runtime import new_run_folder, run_each
 from tidemark.sources.csv_files import read_table_csv, write_table_csv
-from tidemark.sources.deliveries import loaded_rows
-from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY
+from tidemark.sources.deliveries import loaded_rows, parse_lines
+from tidemark.sources.layouts import LAYOUTS, PRICES, RETURNS, SUMMARY
 from tidemark.sources.parquet import save
 from tidemark.sources.tables import read_prices
 from tidemark.sources.text_lines import read_delivery
@@ -37,6 +37,36 @@ DELIVERED_SERIES_SQL = f"""
 """
 
 
+def delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered price files as a price table, under the table's column names."""
+    return loaded_rows(read_delivery(spark, data_dir, PRICES), PRICES)
+
+
+DELIVERED_PRICES_SQL = f"WITH {sql.DELIVERED} FROM loaded_prices"
+
+
+def delivered_date_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that each delivered price file covers, and its lines without a readable date."""
+    day = F.when(~F.col("reason").eqNullSafe("bad_shape"), F.col("trade_date"))
+    return (
+        parse_lines(read_delivery(spark, data_dir, PRICES), PRICES)
+        .groupBy("file_id")
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.count_if(day.isNull()).alias("undated_lines"),
+        )
+    )
+
+
+DELIVERED_DATE_SPANS_SQL = f"""
+    SELECT file_id, min(day) AS first_date, max(day) AS last_date,
+           count(*) - count(day) AS undated_lines
+    FROM (SELECT file_id, {sql.as_date("f1")} AS day FROM ({sql.split_lines("price_csv", 3)}))
+    GROUP BY file_id
+"""
+
+
 def delivered_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered summary files as one typed row per ticker, under the table's column names."""
     return loaded_rows(read_delivery(spark, data_dir, SUMMARY), SUMMARY)
@@ -59,23 +89,32 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_report(warehouse, load.load_tables(warehouse, data_dir))
 
 
-def _table_report(name: str, loaded: str, lines: str) -> str:
-    return f"""
-        SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT ticker) AS tickers,
-               count(*) - (SELECT count(*) FROM {loaded} WHERE COLUMNS(*) NOTNULL) AS incomplete,
-               (SELECT count(*) FROM {lines} WHERE line_no > 1) - count(*) AS rejected
-        FROM {loaded}
-    """
-
-
 LOAD_REPORT_SQL = f"""
-    WITH {sql.DELIVERED}
-    {_table_report("stock_prices", "loaded_prices", "price_csv")}
-    UNION ALL {_table_report("stock_returns", "loaded_returns", "return_csv")}
-    UNION ALL {_table_report("portfolio_summary", "loaded_summary", "summary_csv")}
+    WITH {sql.DELIVERED},
+    lines AS (
+        SELECT 'stock_prices' AS name, line_no FROM price_csv
+        UNION ALL SELECT 'stock_returns', line_no FROM return_csv
+        UNION ALL SELECT 'portfolio_summary', line_no FROM summary_csv
+    )
+    SELECT *, (SELECT count(*) FROM lines WHERE name = table_name AND line_no > 1) - row_count
+               AS rejected
+    FROM ({sql.table_sizes("loaded_prices", "loaded_returns", "loaded_summary")})
 """
 
 
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a load of the delivered files would put into each table, without loading."""
+    return stack(
+        loaded_rows(read_delivery(spark, data_dir, layout), layout).agg(
+            F.lit(layout.table).alias("table_name"), F.count("*").alias("row_count")
+        )
+        for layout in LAYOUTS
+    )
+
+
+LOAD_COUNTS_SQL = f"SELECT table_name, row_count FROM ({LOAD_REPORT_SQL})"
+
+
 def bulk_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered price files to a copy of the price table; give each line's outcome."""
     folder = new_run_folder(spark, "bulk-load")

@@ -12,7 +12,7 @@ from tidemark.queries.settings import HISTORY_START, RUN_DATE
 from tidemark.runtime import new_run_folder
 from tidemark.sources.csv_files import read_table_csv, restore_empty_tickers
 from tidemark.sources.layouts import LAYOUTS
-from tidemark.sources.tables import read_downloads, read_prices, read_quotes
+from tidemark.sources.tables import read_prices, read_quotes
 from tidemark.sources.warehouse import Warehouse
 
 # chosen: the feed's closes within the run's dates; prepared: those on one calendar, with returns.
@@ -46,22 +46,6 @@ PREPARED_FILES_SQL = f"""
 """
 
 
-def converted_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn wide downloads, of many tickers or one unnamed one, into long price and return files."""
-    folder = new_run_folder(spark, "downloads")
-    return prepare.convert_downloads(read_downloads(spark, data_dir), folder)
-
-
-CONVERTED_DOWNLOADS_SQL = f"""
-    WITH {sql.DOWNLOAD_CELLS},
-    long_closes AS (
-        SELECT download_id, trade_date, ticker, {sql.even("amount", 4)} AS close_price
-        FROM long_cells WHERE field_name = 'Close'
-    )
-    {sql.padded_returns("long_closes", "download_id, ticker")}
-"""
-
-
 def analytics_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the three tables and seven exports from delivered files; describe each export."""
     folder = new_run_folder(spark, "analytics")

@@ -22,10 +22,6 @@ PORTFOLIO_GRID = f"""
 """
 
 
-def _label(ratio: str) -> str:
-    return f"CASE WHEN {ratio} >= 0 THEN 'gain' WHEN {ratio} < 0 THEN 'loss' END"
-
-
 def _leader(figure: str, direction: str) -> str:
     return f"first(ticker ORDER BY {figure} {direction}, ticker) FILTER ({figure} NOTNULL)"
 
@@ -73,7 +69,7 @@ RETURN_SHEET_SQL = f"""
     WITH {PORTFOLIO_GRID}
     SELECT portfolio_id, trade_date, list(daily_return ORDER BY ticker) AS daily_returns,
            list({sql.percent("daily_return", 4)} ORDER BY ticker) AS cells,
-           list({_label("daily_return")} ORDER BY ticker) AS labels
+           list({sql.label("daily_return")} ORDER BY ticker) AS labels
     FROM ({sql.padded_returns("grid", "portfolio_id, ticker")})
     GROUP BY portfolio_id, trade_date HAVING count(daily_return) = count(*)
 """
@@ -124,7 +120,7 @@ def annual_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _year_columns(year: int) -> str:
     figure = f"max(annual_return) FILTER (yr = '{year}')"
-    return f"{figure} AS return_{year}, {_label(figure)} AS label_{year}"
+    return f"{figure} AS return_{year}, {sql.label(figure)} AS label_{year}"
 
 
 ANNUAL_HEAT_MAP_SQL = f"""

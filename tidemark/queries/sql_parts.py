@@ -26,6 +26,11 @@ def percent(ratio: str, places: int) -> str:
     return f"format('{{:.{places}f}}%', {ratio} * 100)"
 
 
+def label(ratio: str) -> str:
+    """A ratio as a gain or a loss."""
+    return f"CASE WHEN {ratio} >= 0 THEN 'gain' WHEN {ratio} < 0 THEN 'loss' END"
+
+
 def padded_returns(table: str, series: str = "ticker") -> str:
     """A price table with ``daily_return`` added."""
     order = f"PARTITION BY {series} ORDER BY trade_date"
@@ -66,10 +71,9 @@ def summaries(table: str, series: str = "ticker") -> str:
 
 def months(table: str) -> str:
     """The monthly figures of a table of non-null returns."""
-    mean = "round(sum(daily_return::DECIMAL(30, 12) * 1000000)::DOUBLE / count(*)) / 1e6 + 0e0"
     return f"""
         SELECT {MONTH} AS year_month, ticker, count(*) AS trading_days,
-               {mean} AS avg_daily_return, {compounded()} AS compound_monthly_return,
+               {MEAN_RETURN} AS avg_daily_return, {compounded()} AS compound_monthly_return,
                {away("stddev_pop(daily_return) * sqrt(252)", 6)} AS monthly_vol_annualised
         FROM {table} GROUP BY 1, 2
     """
@@ -108,6 +112,19 @@ def whole_history_correlations(table: str, group: str = "0") -> str:
     """
 
 
+def table_sizes(prices: str, returns: str, summary: str) -> str:
+    """The rows, tickers and rows with a null of the three tables."""
+    tables = {"stock_prices": prices, "stock_returns": returns, "portfolio_summary": summary}
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT ticker) AS tickers,
+               count(*) - (SELECT count(*) FROM {rows} WHERE COLUMNS(*) NOTNULL) AS incomplete
+        FROM {rows}
+        """
+        for name, rows in tables.items()
+    )
+
+
 def split_lines(table: str, count: int) -> str:
     """The lines below a header with ``is_whole`` and their unquoted fields ``f1``, ``f2``, ..."""
     pattern = ",".join(['("(?:[^"]|"")*"|[^",][^,]*|)'] * count)
@@ -164,6 +181,7 @@ LAST_30 = f"{BY_DATE} ROWS 29 PRECEDING"
 MONTH = "left(trade_date::VARCHAR, 7)"
 YEAR = "left(trade_date::VARCHAR, 4)"
 IN_PERIOD = "coalesce(trade_date >= period_start, true) AND coalesce(trade_date < period_end, true)"
+MEAN_RETURN = "round(sum(daily_return::DECIMAL(30, 12) * 1000000)::DOUBLE / count(*)) / 1e6 + 0e0"
 ROLLING_VOL = away(f"stddev_pop(daily_return) OVER ({LAST_30}) * sqrt(252)", 6)
 
 # prices: all stored rows; priced: those with a close; daily: prices with returns; moves: returns.
@@ -220,18 +238,3 @@ DELIVERED = f"""
     ),
     loaded_moves AS (FROM loaded_returns WHERE daily_return NOTNULL)
 """
-
-# long_cells: the first cell per download, date, ticker and field.
-DOWNLOAD_CELLS = """
-    long_cells AS (
-        SELECT DISTINCT ON (download_id, trade_date, ticker, field_name)
-               download_id, trade_date,
-               coalesce(cell.ticker, if(len(requested) = 1, requested[1], NULL)) AS ticker,
-               cell.field_name AS field_name, if(isfinite(cell.amount), cell.amount, NULL) AS amount
-        FROM (
-            SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place
-            FROM wide_downloads
-        )
-        WHERE ticker NOTNULL ORDER BY place
-    )
-"""

@@ -21,7 +21,11 @@ def start_session(
     app_name: str = "tidemark", settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to the cluster."""
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
