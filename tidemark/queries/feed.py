@@ -81,6 +81,17 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.feed_coverage(read_quotes(spark, data_dir))
 
 
+EXACT_COVERAGE_SQL = """
+    SELECT period, count(*) AS deliveries, count(DISTINCT ticker) AS tickers,
+           count(DISTINCT (ticker, trade_date)) AS ticker_days
+    FROM (
+        SELECT *, unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) AS period
+        FROM quote_feed WHERE ticker NOTNULL AND isfinite(adj_close)
+    )
+    GROUP BY period
+"""
+
+
 def hot_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that take up most of the feed, with their row counts."""
     return sketches.hot_tickers(read_quotes(spark, data_dir))
