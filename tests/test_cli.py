@@ -14,14 +14,14 @@ COMMANDS = [
     ("analyse", "exports/correlation_matrix.csv"),
     ("build-sql", "worst_drawdown"),
     ("refresh --stage prepare", "files/stock_prices.csv"),
-    ("merge", "changes/version=1"),
-    ("update", "changes/version=1"),
+    ("merge", "versions-1-1"),
+    ("update", "versions-1-1"),
     ("dashboard", "report_kpi"),
     ("portfolios", "series"),
     ("report --run-date 2025-04-01", "daily_returns"),
-    ("follow alerts", "alerts/changes/version=1"),
-    ("follow deliveries", "matched/changes/version=1"),
-    ("follow months", "months/changes/version=1"),
+    ("follow alerts", "alerts/versions-1-1"),
+    ("follow deliveries", "matched/versions-1-1"),
+    ("follow months", "months/versions-1-1"),
     ("query risk.worst_drawdown", "risk.worst_drawdown"),
 ]
 

@@ -3,8 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, portfolio_table, price_table, return_table, tuples, values
 from tests.comparison import assert_same_rows, run_sql
-from tidemark.operators import portfolios
-from tidemark.operators.matrices import member_strips
+from tidemark.operators import membership, portfolios
 from tidemark.quality.portfolios import portfolio_readiness
 from tidemark.queries.portfolios import PORTFOLIO_CORRELATIONS_SQL
 from tidemark.queries.returns import daily_returns
@@ -14,12 +13,12 @@ from tidemark.sources.tables import read_portfolios
 
 def test_members_are_distinct_non_null_and_matched_exactly(spark):
     lists = portfolio_table(spark, (["B", None, "b", "B", " B"], None, None), (None, None, None))
-    assert tuples(portfolios.members(lists), "ticker") == [(" B",), ("B",), ("b",)]
+    assert tuples(membership.members(lists), "ticker") == [(" B",), ("B",), ("b",)]
 
 
 def test_a_ticker_in_every_portfolio_is_spread_over_the_tasks(spark):
     lists = portfolio_table(spark, *[(["HOT"], None, None)] * 3000)
-    sliced = portfolios.slice_by_portfolio(price_table(spark, HOT=range(20)), lists)
+    sliced = membership.slice_by_portfolio(price_table(spark, HOT=range(20)), lists)
     loads = [row["count"] for row in sliced.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     assert sum(loads) == 60_000
     assert max(loads) < sum(loads) / 3
@@ -42,9 +41,9 @@ def test_equal_weight_leaves_out_members_without_a_usable_return(spark):
 
 
 def test_opposite_members_diversify_all_volatility_away(spark):
-    returns = return_table(spark, A=[0.1, 0.3, 0.7], B=[0.3, 0.1, None], IDLE=[None])
-    lists = portfolio_table(spark, (["A", "B", "IDLE"], None, None), (["A"], day(2), None))
-    assert tuples(portfolios.diversification(returns, lists)) == [(1, 2, 2, 0, pytest.approx(0.1 * 252**0.5))]
+    prices = price_table(spark, A=[100, 110, 143, 243.1], B=[100, 130, 143], IDLE=[None])
+    lists = portfolio_table(spark, (["A", "B", "IDLE"], None, None), (["A"], day(3), None))
+    assert tuples(portfolios.diversification(prices, lists)) == [(1, 2, 2, 0, pytest.approx(0.1 * 252**0.5))]
 
 
 def test_a_portfolio_cut_into_tiles_has_the_same_correlations(spark, odd_market_dir):
@@ -56,14 +55,14 @@ def test_a_portfolio_cut_into_tiles_has_the_same_correlations(spark, odd_market_
 def test_holders_are_counted_from_the_start_to_before_the_end(spark):
     periods = [(None, None), (day(1), day(3)), (None, day(1)), (day(3), day(0)), (day(2), None)]
     lists = portfolio_table(spark, *[(["A", "A"], *period) for period in periods])
-    counted = portfolios.with_holder_counts(price_table(spark, A=[1] * 4, B=[1]), lists)
+    counted = membership.with_holder_counts(price_table(spark, A=[1] * 4, B=[1]), lists)
     assert values(counted, "portfolios") == [2, 2, 3, 2, 0]
 
 
 def test_the_price_sheet_keeps_a_cell_for_every_member(spark):
     prices = price_table(spark, A=[1234.5, ..., None], B=[..., ..., -3.2], OTHER=[1, 1, 1])
     lists = portfolio_table(spark, (["UNKNOWN", "B", "A"], None, None))
-    sheet = sheets.price_sheet(member_strips(prices, lists))
+    sheet = sheets.price_sheet(prices, lists)
     assert tuples(sheet, "trade_date", "tickers", "cells") == [
         (day(0), ["A", "B", "UNKNOWN"], ["$1,234.5000", None, None]),
         (day(2), ["A", "B", "UNKNOWN"], [None, "-$3.2000", None]),
@@ -73,7 +72,7 @@ def test_the_price_sheet_keeps_a_cell_for_every_member(spark):
 def test_the_return_sheet_ignores_closes_before_the_period(spark):
     prices = price_table(spark, A=[5, 10, 11, ..., 5.5], B=[5, ..., 8, 6, 6])
     lists = portfolio_table(spark, (["A", "B"], day(1), None), (["A", "UNKNOWN"], None, None))
-    assert tuples(sheets.return_sheet(member_strips(prices, lists))) == [
+    assert tuples(sheets.return_sheet(prices, lists)) == [
         (1, day(3), [0, -0.25], ["0.0000%", "-25.0000%"], ["gain", "loss"]),
         (1, day(4), [-0.5, 0], ["-50.0000%", "0.0000%"], ["loss", "gain"]),
     ]

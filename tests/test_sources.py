@@ -131,14 +131,25 @@ class TestUpsertTable:
 
     def test_an_uncommitted_version_is_ignored_and_then_replaced(self, table):
         table.start_from(self.rows(table, ("a", 0, 1)))
-        self.rows(table, ("half", 0, 0)).write.parquet(f"{table.path}/changes/version=1")
+        self.rows(table, ("half", 0, 0)).write.parquet(f"{table.path}/versions-1-1")
         assert table.latest_version() == 0 and table.read().count() == 1
         table.upsert(1, self.rows(table, ("b", 0, 2)))
         assert tuples(table.read(), "name") == [("a",), ("b",)]
 
-    def test_old_changes_are_folded_into_a_snapshot(self, table):
-        table = replace(table, changes_per_snapshot=2)
-        for version, name in enumerate("aba", start=1):
+    def test_folders_are_merged_in_tiers_and_the_start_is_never_rewritten(self, table):
+        table = replace(table, parts_per_merge=2)
+        table.start_from(self.rows(table, ("a", 0, 0), ("z", 0, 0)))
+        for version, name in enumerate("abacb", start=1):
             table.upsert(version, self.rows(table, (name, 0, version)))
-        assert tuples(table.read(), "name", "amount") == [("a", 3), ("b", 2)]
-        assert not any("version=1" in path for path in table.read().inputFiles())
+        assert tuples(table.read(), "name", "amount") == [("a", 3), ("b", 5), ("c", 4), ("z", 0)]
+        folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+        assert folders == {"versions-0-0", "versions-1-4", "versions-5-5"}
+
+    @pytest.mark.parametrize("gather", [False, True])
+    def test_matching_rows_are_found_in_merged_folders(self, spark, tmp_path, gather):
+        table = UpsertTable(spark, str(tmp_path), PRICES.schema, PRICES.key, parts_per_merge=2)
+        table.upsert(1, price_table(spark, A=[1, 2, 3]))
+        table.upsert(2, price_table(spark, B=[4, 5, 6]))
+        touched = table.upsert(3, price_table(spark, A=[..., 7])).select("trade_date")
+        matching = table.read_matching(touched, gather)
+        assert tuples(matching, "ticker", "close_price") == [("A", 7), ("B", 5)]

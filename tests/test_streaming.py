@@ -48,7 +48,7 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
         return kind(spark, str(tmp_path)).catch_up(stream)
 
     def write_or_stop(folder, *arguments, write=Folder.write_text):
-        if folder.path.endswith(f"{table}/changes/version=2"):
+        if folder.path.endswith(f"{table}/versions-2-2"):
             raise OSError("stopped before the commit")
         write(folder, *arguments)
 

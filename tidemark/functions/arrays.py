@@ -1,0 +1,35 @@
+"""Statistics of a series that is held in one array column. The arrays hold no nulls."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidemark.functions.numeric import relative_change
+
+
+def total(values: Column | str) -> Column:
+    """The sum of the values; 0 without any."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def sample_deviation(values: Column | str) -> Column:
+    """The sample standard deviation; null for fewer than two values."""
+    count = F.size(values)
+
+    def squares_around(mean: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + (x - mean) * (x - mean))
+
+    # Passing the mean as a lambda's argument keeps it from being worked out again for each value.
+    squares = F.transform(F.array(total(values) / count), squares_around)[0]
+    return F.when(count > 1, F.sqrt(squares / (count - 1)))
+
+
+def deepest_fall(closes: Column | str) -> Column:
+    """The lowest change from the running peak, skipping peaks of zero."""
+
+    def step(so_far: Column, close: Column) -> Column:
+        peak = F.greatest(so_far["peak"], close)
+        fall = F.least(so_far["fall"], relative_change(close, peak))
+        return F.struct(peak.alias("peak"), fall.alias("fall"))
+
+    nothing = F.lit(None).cast("double")
+    return F.aggregate(closes, F.struct(nothing.alias("peak"), nothing.alias("fall")), step)["fall"]

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import TRADING_DAYS_PER_YEAR
+from tidemark.operators.membership import member_list
 from tidemark.operators.panels import Panel, map_panels, packed_calendar, sum_over_panels
-from tidemark.operators.portfolios import member_list, member_returns
+from tidemark.operators.portfolios import member_returns
 from tidemark.operators.series import stack
 from tidemark.runtime import materialize, ship_with_tasks, spread
 

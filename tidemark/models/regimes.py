@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import annualise
 from tidemark.operators.panels import Panel, map_panels, pack_returns
-from tidemark.runtime import ship_with_tasks, spread
+from tidemark.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -37,7 +37,7 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
         "trade_date date, ticker string, daily_return double, "
         "rough_probability double, regime_deviation double"
     )
-    days = map_panels(spread(pack_returns(returns), "ticker"), _label_panel, schema)
+    days = map_panels(pack_returns(returns), _label_panel, schema)
     return days.select(
         "trade_date",
         "ticker",

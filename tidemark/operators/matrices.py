@@ -1,66 +1,78 @@
-"""Each portfolio's prices and returns as a date by member matrix.
+"""Each portfolio's daily values as a date by member matrix.
 
 A portfolio's calendar is the dates of its period on which any member has a row. Tickers are
-aligned once, on the market's calendar, and travel to their portfolios in strips of one quarter.
-So the shuffles move one row per member and quarter, not one per cell, and a task never holds more
-than a quarter of a portfolio.
+aligned once, on the market's calendar, and travel to their portfolios in *strips* of one quarter.
+So a cell is worked out once per ticker rather than once per holder, the shuffles move one row per
+member and quarter rather than one per cell, and no task holds more than a quarter of a portfolio.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.calendar import align_to_calendar
-from tidemark.operators.portfolios import in_period, join_members, members
-from tidemark.operators.quotes import stored_price
+from tidemark.operators.membership import in_period, join_members, members
+from tidemark.runtime import spread, spread_in_order
 
 
-def member_strips(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Per portfolio, member and quarter: the market's ``dates`` and the member's values on them.
+def member_matrix(
+    prices: DataFrame,
+    portfolios: DataFrame,
+    levels: dict[str, Column] | None = None,
+    moves: dict[str, Column] | None = None,
+    in_order: bool = False,
+) -> DataFrame:
+    """One row per portfolio and date of its calendar, with ``tickers`` and an array per value.
 
-    ``closes`` is null in gaps. ``daily_returns`` pads gaps, but only with closes from inside the
-    period. ``stored`` marks the dates of the period on which the member has a row.
+    The arrays have one element per member, in code point order. ``levels`` and ``moves`` are
+    expressions over the rows of ``align_to_calendar``; a move is null unless the close that it
+    starts from lies in the portfolio's period. ``in_order`` sorts the rows by portfolio and date.
     """
+    levels, moves = levels or {}, moves or {}
     holders = members(portfolios)
-    aligned = align_to_calendar(prices, holders.select("ticker").distinct())
-    close = stored_price("close_price").alias("close")
-    day = F.struct("trade_date", "was_stored", "previous_date", close, "daily_return")
-    strips = (
-        aligned.groupBy("ticker", F.trunc("trade_date", "quarter").alias("quarter"))
-        .agg(F.sort_array(F.collect_list(day)).alias("days"))
-        .select(
-            "ticker",
-            "quarter",
-            F.col("days.trade_date").alias("dates"),
-            F.col("days.was_stored").alias("stored"),
-            F.col("days.previous_date").alias("previous_dates"),
-            F.col("days.close").alias("closes"),
-            F.col("days.daily_return").alias("daily_returns"),
-        )
+    strips = _strips(align_to_calendar(prices, holders.select("ticker").distinct()), levels | moves)
+    held = (
+        join_members(strips, holders)
+        .where(F.col("start_date").isNull() | (F.array_max("dates") >= F.col("start_date")))
+        .where(F.col("end_date").isNull() | (F.array_min("dates") < F.col("end_date")))
+        .withColumns({name: _from_inside_period(name) for name in moves})
     )
-    held = join_members(strips, holders).where(F.exists("dates", in_period))
-    return held.select(
-        "portfolio_id",
-        "quarter",
+    place = spread_in_order if in_order else spread
+    return _transpose(place(held, "portfolio_id", "quarter"), [*levels, *moves])
+
+
+def _strips(aligned: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Per ticker and quarter, an array in date order for each of ``values`` and a few more."""
+    columns = values | {
+        "stored": F.col("was_stored"),
+        "previous_dates": F.col("previous_date"),
+    }
+    day = F.struct("trade_date", *[value.alias(name) for name, value in columns.items()])
+    quarters = aligned.groupBy("ticker", F.trunc("trade_date", "quarter").alias("quarter"))
+    return quarters.agg(F.sort_array(F.collect_list(day)).alias("days")).select(
         "ticker",
-        "dates",
-        "closes",
-        F.zip_with("dates", "stored", _if_in_period).alias("stored"),
-        F.zip_with("previous_dates", "daily_returns", _if_in_period).alias("daily_returns"),
+        "quarter",
+        F.col("days.trade_date").alias("dates"),
+        *[f"days.{name}" for name in columns],
     )
 
 
-def matrix_rows(strips: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Turn ``member_strips`` into one row per portfolio and date of its calendar.
+def _from_inside_period(moves: str) -> Column:
+    masked = F.zip_with("previous_dates", moves, lambda day, move: F.when(in_period(day), move))
+    reaches_back = F.array_min("previous_dates") < F.col("start_date")
+    return F.when(reaches_back, masked).otherwise(F.col(moves))
 
-    ``tickers`` and each of ``values`` have one element per member, in code point order.
-    """
+
+def _transpose(strips: DataFrame, values: list[str]) -> DataFrame:
+    """Turn each portfolio's strips of a quarter from member by date into date by member."""
     member = F.struct("ticker", "stored", *values)
-    pages = strips.groupBy("portfolio_id", "quarter").agg(
+    pages = strips.groupBy("portfolio_id", "quarter", "start_date", "end_date").agg(
         F.any_value("dates").alias("dates"), F.sort_array(F.collect_list(member)).alias("members")
     )
 
+    def is_on_calendar(slot: Column) -> Column:
+        has_row = F.exists("members", lambda each: each["stored"][slot])
+        return in_period(F.col("dates")[slot]) & has_row
+
     def across_members(name: str, slot: Column) -> Column:
         return F.transform("members", lambda each: each[name][slot]).alias(name)
 
@@ -68,18 +80,10 @@ def matrix_rows(strips: DataFrame, values: Sequence[str]) -> DataFrame:
         cells = [across_members(name, slot) for name in values]
         return F.struct(F.col("dates")[slot].alias("trade_date"), *cells)
 
-    slots = F.filter(
-        F.sequence(F.lit(0), F.size("dates") - 1),
-        lambda slot: F.exists("members", lambda each: each["stored"][slot]),
-    )
-    transposed = pages.sortWithinPartitions("portfolio_id", "quarter").select(
-        "portfolio_id", F.col("members.ticker").alias("tickers"), F.transform(slots, row).alias("rows")
+    slots = F.filter(F.sequence(F.lit(0), F.size("dates") - 1), is_on_calendar)
+    return (
+        pages.sortWithinPartitions("portfolio_id", "quarter")
+        .withColumn("tickers", F.col("members.ticker"))
+        .select("portfolio_id", "tickers", F.inline(F.transform(slots, row)))
+        .select("portfolio_id", "trade_date", "tickers", *values)
     )
-    days = transposed.select("portfolio_id", "tickers", F.inline_outer("rows"))
-    return days.where(F.col("trade_date").isNotNull()).select(
-        "portfolio_id", "trade_date", "tickers", *values
-    )
-
-
-def _if_in_period(day: Column, value: Column) -> Column:
-    return F.when(in_period(day), value)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.correlation import MIN_SHARED_DAYS, PAIR_SCHEMA, overlap_statistics
 from tidemark.operators.forest import group_roots, grow_forest, spanning_forest
 from tidemark.operators.panels import SERIES_PER_PANEL, moving_series
+from tidemark.operators.skew import with_group_figures
 from tidemark.operators.tiles import Tile, map_market_tiles
 from tidemark.runtime import ship_with_tasks
 
@@ -44,10 +45,8 @@ def correlation_clusters(
         .join(roots, "ticker", "left")
         .withColumn("root", F.coalesce("root", "ticker"))
     )
-    clusters = members.groupBy("root").agg(
-        F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")
-    )
-    return members.join(clusters, "root").select("ticker", "cluster_ticker", "cluster_size")
+    figures = [F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")]
+    return with_group_figures(members, ["root"], figures, salt_by=["ticker"]).drop("root")
 
 
 def _essential_links(

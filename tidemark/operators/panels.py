@@ -15,7 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.series import return_days
+from tidemark.operators.series import pack, return_days
 from tidemark.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,12 +25,7 @@ SERIES_PER_PANEL = 1024
 
 def pack_returns(returns: DataFrame) -> DataFrame:
     """One row per ticker: its ``returns`` in date order and their ``days`` since 1970."""
-    point = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
-    points = F.sort_array(F.collect_list(point)).alias("points")
-    packed = return_days(returns).groupBy("ticker").agg(points)
-    return packed.select(
-        "ticker", F.col("points.day").alias("days"), F.col("points.daily_return").alias("returns")
-    )
+    return pack(return_days(returns), {"returns": "daily_return"})
 
 
 def moving_series(returns: DataFrame, min_days: int) -> DataFrame:

@@ -1,98 +1,51 @@
-"""Portfolios: lists of tickers with a period, and their members' series.
+"""Analytics of every portfolio at once, each over its own members and period."""
 
-A portfolio's members are its distinct non-null tickers. Its period runs from ``start_date`` to
-before ``end_date``, where null means unbounded.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import arrays
 from tidemark.functions.aggregates import deviation
-from tidemark.functions.dates import within
-from tidemark.functions.numeric import RETURN_PLACES, annualise, whole_units
-from tidemark.functions.windows import so_far
+from tidemark.functions.dates import year_start
+from tidemark.functions.numeric import RETURN_PLACES, annualise, price_move, whole_units
+from tidemark.functions.windows import in_date_order, so_far
 from tidemark.operators.correlation import PAIR_SCHEMA, whole_history_pairs
+from tidemark.operators.matrices import member_matrix
+from tidemark.operators.membership import slice_packed
 from tidemark.operators.panels import SERIES_PER_PANEL, pack_returns
-from tidemark.operators.series import priced_days
-from tidemark.operators.summary import summarise
+from tidemark.operators.series import pack, priced_days
+from tidemark.operators.skew import with_group_figures
+from tidemark.operators.summary import summary_columns
 from tidemark.operators.tiles import map_group_tiles
 from tidemark.runtime import materialize, spread
 
-# How many portfolios one copy of a ticker's series serves.
-HOLDERS_PER_SHARD = 64
-
-
-def member_list() -> Column:
-    """A portfolio's members in code point order; empty rather than null."""
-    listed = F.coalesce("tickers", F.array())
-    return F.sort_array(F.array_distinct(F.array_compact(listed)))
+# Returns are added up as whole units, so that the order of the members never shows in a sum.
+_UNITS_PER_RETURN = 10.0**RETURN_PLACES
 
 
-def members(portfolios: DataFrame) -> DataFrame:
-    """One row per portfolio and member ``ticker``, with the period and the ``member_count``."""
-    return portfolios.withColumn("tickers", member_list()).select(
-        "portfolio_id",
-        "start_date",
-        "end_date",
-        F.size("tickers").alias("member_count"),
-        F.explode("tickers").alias("ticker"),
-    )
-
-
-def in_period(day: Column | str = "trade_date") -> Column:
-    """Whether the day lies in the row's portfolio period."""
-    return within(day, F.col("start_date"), F.col("end_date"))
-
-
-def join_members(series: DataFrame, holders: DataFrame) -> DataFrame:
-    """Pair the rows of ``series`` with each row of ``holders`` that has their ticker.
+def member_summaries(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """The summary of every member over its portfolio's period; earlier prices don't count.
 
-    A popular ticker sits in a large share of all portfolios, and a plain join would produce all
-    those rows in one task. Its holders are therefore dealt into shards, each with its own copy of
-    the series. The result stays partitioned by ``ticker`` and ``shard``.
+    It is taken from the packed series in place, so the many copies are never sorted or shuffled.
     """
-    shards = holders.groupBy("ticker").agg(F.ceil(F.count("*") / HOLDERS_PER_SHARD).alias("shards"))
-    own_shard = F.pmod(F.xxhash64("portfolio_id"), F.col("shards"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-
-    def deal(rows: DataFrame, shard: Column) -> DataFrame:
-        dealt = rows.join(shards, "ticker").withColumn("shard", shard).drop("shards")
-        return spread(dealt, "ticker", "shard")
-
-    return deal(holders, own_shard).join(deal(series, every_shard).hint("merge"), ["ticker", "shard"])
-
-
-def slice_by_portfolio(series: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Each portfolio's share of a daily table: the rows of its members within its period."""
-    held = join_members(series, members(portfolios)).where(in_period())
-    return held.select("portfolio_id", *series.columns)
-
-
-def member_summaries(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """The summary of every member over its portfolio's period; earlier prices don't count."""
-    held = join_members(priced_days(prices), members(portfolios)).where(in_period())
-    # Naming the shard lets the windows reuse the join's partitions.
-    return summarise(held, by=["portfolio_id", "ticker", "shard"]).drop("shard")
+    previous = F.lag("close_price").over(in_date_order())
+    days = priced_days(prices).withColumn("move", price_move("close_price", previous))
+    packed = pack(days, {"closes": "close_price", "moves": "move"})
+    # The first move of a slice starts from a close before the period.
+    own_moves = F.array_compact(F.slice("moves", 2, F.size("moves")))
+    series = slice_packed(packed, portfolios, ["closes", "moves"]).withColumn("moves", own_moves)
+    figures = summary_columns(
+        dates=(F.date_from_unix_date(F.array_min("days")), F.date_from_unix_date(F.array_max("days"))),
+        closes=(F.element_at("closes", 1), F.element_at("closes", -1)),
+        volatility=annualise(arrays.sample_deviation("moves")),
+        deepest_fall=arrays.deepest_fall("closes"),
+        days=F.size("closes").cast("bigint"),
+    )
+    return series.select("portfolio_id", "ticker", *figures)
 
 
 def member_returns(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The packed returns, cut to the period, of every member that has any in it."""
-
-    def count_days(condition) -> Column:
-        return F.size(F.filter("days", lambda day: condition(F.date_from_unix_date(day))))
-
-    held = join_members(pack_returns(returns), members(portfolios)).withColumns(
-        {
-            "first": count_days(lambda day: day < F.col("start_date")) + 1,
-            "length": count_days(in_period),
-        }
-    )
-    return held.where(F.col("length") > 0).select(
-        "portfolio_id",
-        "member_count",
-        "ticker",
-        *[F.slice(name, "first", "length").alias(name) for name in ("days", "returns")],
-    )
+    return slice_packed(pack_returns(returns), portfolios, ["returns"])
 
 
 def portfolio_correlations(
@@ -100,97 +53,63 @@ def portfolio_correlations(
 ) -> DataFrame:
     """Each portfolio's correlation matrix over its own period, its ``closest`` pairs marked."""
     series = member_returns(returns, portfolios).withColumnRenamed("member_count", "group_size")
-    schema = f"portfolio_id bigint, {PAIR_SCHEMA}"
-    pairs = materialize(
-        map_group_tiles(series, ["portfolio_id"], whole_history_pairs, schema, block_size)
-    )
-    highest = pairs.groupBy("portfolio_id").agg(F.max("correlation").alias("highest"))
+    by, schema = ["portfolio_id"], f"portfolio_id bigint, {PAIR_SCHEMA}"
+    pairs = materialize(map_group_tiles(series, by, whole_history_pairs, schema, block_size))
+    highest = F.max("correlation").alias("highest")
     closest = F.coalesce(F.col("correlation") == F.col("highest"), F.lit(False))
-    return pairs.join(highest, "portfolio_id").withColumn("closest", closest).drop("highest")
+    marked = with_group_figures(pairs, by, [highest], salt_by=["ticker_a", "ticker_b"])
+    return marked.withColumn("closest", closest).drop("highest")
 
 
 def equal_weight_growth(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Growth and running peak of each portfolio held in equal shares and rebalanced daily.
 
-    A member holds no share on a day without a return, or with one of -100% or less.
+    A member holds no share on a day without a return, or with one of -100% or less. Returns travel
+    to their portfolios packed by year, and are unpacked only where they are added up.
     """
-    held = slice_by_portfolio(returns.where(F.col("daily_return") > -1), portfolios)
+    usable = returns.where(F.col("daily_return") > -1).withColumn("year", year_start())
+    years = pack(usable, {"returns": "daily_return"}, by=["ticker", "year"])
+    mean_return = F.avg(whole_units("daily_return", RETURN_PLACES)) / _UNITS_PER_RETURN
     history = so_far(["portfolio_id"])
     return (
-        held.groupBy("portfolio_id", "trade_date")
-        .agg(F.count("*").alias("members"), (1 + _as_return(_mean_units())).alias("day_factor"))
+        spread(slice_packed(years, portfolios, ["returns"]), "portfolio_id", "year")
+        .sortWithinPartitions("portfolio_id", "year")
+        .select("*", F.inline(F.arrays_zip("days", "returns")).alias("day", "daily_return"))
+        .groupBy("portfolio_id", "year", F.date_from_unix_date("day").alias("trade_date"))
+        .agg(F.count("*").alias("members"), (1 + mean_return).alias("day_factor"))
+        .drop("year")
         .withColumn("growth", F.product("day_factor").over(history))
         .withColumn("peak", F.greatest(F.max("growth").over(history), F.lit(1.0)))
     )
 
 
-def diversification(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
+def diversification(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The volatility of each equal-share portfolio beside the mean volatility of its members.
 
     Both cover the complete dates: those on which every member with a return in the period has one.
+    How many members that is shows only at the end, so dates are first summed up by how many were
+    present, and the group with all of them is kept.
     """
-    series = member_returns(returns, portfolios)
-    active = series.groupBy("portfolio_id").agg(F.count("*").alias("active_members"))
-    day = Window.partitionBy("portfolio_id", "day")
-    complete = (
-        series.join(active, "portfolio_id")
-        .select(
-            "portfolio_id",
-            "active_members",
-            "ticker",
-            F.inline(F.arrays_zip("days", "returns")).alias("day", "daily_return"),
-        )
-        .withColumns({"present": F.count("*").over(day), "mix": _as_return(_mean_units().over(day))})
-        .where(F.col("present") == F.col("active_members"))
+    units = F.when(F.col("was_stored"), whole_units("daily_return", RETURN_PLACES))
+    present = F.array_compact("units")
+    cells = (
+        member_matrix(prices, portfolios, levels={"units": units})
+        .withColumn("present", present)
+        .withColumns({"active_members": F.size("present"), "total": arrays.total("present")})
+        .select("*", F.inline(F.arrays_zip("tickers", "units")).alias("ticker", "own"))
+        .where(F.col("own").isNotNull())
     )
-    per_member = complete.groupBy("portfolio_id", "ticker").agg(
-        F.count("*").alias("days"),
-        deviation("mix").alias("mix_deviation"),
-        deviation("daily_return").alias("own_deviation"),
-    )
-    mean_deviation = F.avg("own_deviation")
-    return (
-        per_member.where(F.col("days") >= 2)
-        .groupBy("portfolio_id")
-        .agg(
-            F.count("*").alias("active_members"),
-            F.min("days").alias("complete_days"),
-            annualise(F.least(F.min("mix_deviation"), mean_deviation)).alias("portfolio_vol"),
-            annualise(mean_deviation).alias("mean_member_vol"),
+    per_member = materialize(
+        cells.groupBy("portfolio_id", "active_members", "ticker").agg(
+            F.count("*").alias("days"), deviation("total").alias("total"), deviation("own").alias("own")
         )
     )
-
-
-def with_holder_counts(days: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Add ``portfolios``: how many hold each row's ticker on its date.
-
-    Each holding becomes +1 at the start of its period and -1 at the end. The changes are netted
-    per ticker and date and then run through, so a popular ticker costs no more than any other.
-    """
-    start, end = F.col("start_date"), F.col("end_date")
-    bounds = F.stack(F.lit(2), start, F.lit(1), end, F.when(end.isNotNull(), -1))
-    changes = (
-        members(portfolios)
-        .where(start.isNull() | end.isNull() | (start < end))
-        .select("ticker", bounds.alias("trade_date", "change"))
-        .groupBy("ticker", "trade_date")
-        .agg(F.sum("change").alias("change"))
-    )
-    # A range frame takes in the changes of the same date, and open starts (null) come first.
-    holders = F.sum("change").over(Window.partitionBy("ticker").orderBy("trade_date"))
-    return (
-        days.withColumn("is_day", F.lit(True))
-        .unionByName(changes, allowMissingColumns=True)
-        .withColumn("portfolios", F.coalesce(holders, F.lit(0)))
-        .where("is_day")
-        .drop("is_day", "change")
+    mean_own = F.avg("own")
+    mixed = F.least(F.min("total") / F.count("*"), mean_own)
+    groups = per_member.groupBy("portfolio_id", "active_members").agg(
+        F.min("days").alias("complete_days"),
+        annualise(mixed / _UNITS_PER_RETURN).alias("portfolio_vol"),
+        annualise(mean_own / _UNITS_PER_RETURN).alias("mean_member_vol"),
     )
-
-
-def _mean_units() -> Column:
-    """The mean of the returns as whole units, which is the same in any row order."""
-    return F.avg(whole_units("daily_return", RETURN_PLACES))
-
-
-def _as_return(units: Column) -> Column:
-    return units / 10.0**RETURN_PLACES
+    active = per_member.groupBy("portfolio_id").agg(F.count_distinct("ticker").alias("active_members"))
+    return active.join(groups, active.columns).where(F.col("complete_days") >= 2)

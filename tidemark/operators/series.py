@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import within
 from tidemark.functions.numeric import finite, is_finite
+from tidemark.functions.windows import TICKER
 
 DAY_KEY = ("ticker", "trade_date")
 
@@ -43,6 +44,17 @@ def select_history(
     return dated if tickers is None else dated.where(F.col("ticker").isin(list(tickers)))
 
 
+def pack(rows: DataFrame, values: dict[str, str], by: Sequence[str] = TICKER) -> DataFrame:
+    """One row per series: its ``days`` since 1970 in order, and an array for each of ``values``.
+
+    ``values`` maps the arrays' names to the columns they collect. The calendar bounds their length.
+    """
+    columns = [F.col(column).alias(name) for name, column in values.items()]
+    point = F.struct(F.unix_date("trade_date").alias("days"), *columns)
+    packed = rows.groupBy(*by).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    return packed.select(*by, *[f"points.{name}" for name in ("days", *values)])
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)

@@ -1,8 +1,6 @@
 """One line of headline figures per series, and the ranking built on them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import earliest, latest
@@ -15,40 +13,54 @@ from tidemark.functions.numeric import (
     round_half_even,
     whole_units,
 )
-from tidemark.functions.windows import TICKER, in_date_order, so_far
+from tidemark.functions.windows import in_date_order, so_far
 from tidemark.operators.ordering import with_rows_below
 from tidemark.operators.series import priced_days
 
 CENT_PLACES = 2
 
 
-def summarise(
-    prices: DataFrame, by: Sequence[str] = TICKER, periods: int = TRADING_DAYS_PER_YEAR
-) -> DataFrame:
-    """First and last close, total return, volatility, deepest drawdown and days traded.
+def summarise(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """Per ticker: first and last close, total return, volatility, deepest drawdown and days.
 
     Gaps are skipped rather than padded, and the volatility is the sample deviation of unrounded
     moves. It therefore differs from figures that are built on stored daily returns.
     """
     days = priced_days(prices).withColumns(
         {
-            "previous_close": F.lag("close_price").over(in_date_order(by)),
-            "peak_price": F.max("close_price").over(so_far(by)),
+            "previous_close": F.lag("close_price").over(in_date_order()),
+            "peak_price": F.max("close_price").over(so_far()),
         }
     )
-    first, last = earliest("close_price"), latest("close_price")
-    volatility = annualise(F.stddev_samp(price_move("close_price", "previous_close")), periods)
-    deepest_fall = F.min(relative_change("close_price", "peak_price"))
-    return days.groupBy(*by).agg(
-        F.min("trade_date").alias("start_date"),
-        F.max("trade_date").alias("end_date"),
+    figures = summary_columns(
+        dates=(F.min("trade_date"), F.max("trade_date")),
+        closes=(earliest("close_price"), latest("close_price")),
+        volatility=annualise(F.stddev_samp(price_move("close_price", "previous_close")), periods),
+        deepest_fall=F.min(relative_change("close_price", "peak_price")),
+        days=F.count("*"),
+    )
+    return days.groupBy("ticker").agg(*figures)
+
+
+def summary_columns(
+    dates: tuple[Column, Column],
+    closes: tuple[Column, Column],
+    volatility: Column,
+    deepest_fall: Column,
+    days: Column,
+) -> list[Column]:
+    """The named and rounded columns of a summary; ``dates`` and ``closes`` are first and last."""
+    first, last = closes
+    return [
+        dates[0].alias("start_date"),
+        dates[1].alias("end_date"),
         round_half_even(first, CENT_PLACES).alias("start_price"),
         round_half_even(last, CENT_PLACES).alias("end_price"),
         round_half_even(relative_change(last, first), RATIO_PLACES).alias("total_return"),
         round_half_even(volatility, RATIO_PLACES).alias("annual_vol"),
         round_half_even(deepest_fall, RATIO_PLACES).alias("max_drawdown"),
-        F.count("*").alias("trading_days"),
-    )
+        days.alias("trading_days"),
+    ]
 
 
 def rank_by_return_per_drawdown(summary: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.returns import daily_returns
 from tidemark.operators.series import DAY_KEY
+from tidemark.operators.skew import with_group_figures
 from tidemark.sources.deliveries import parse_lines
 from tidemark.sources.layouts import MAX_TICKER_LENGTH, PRICES, Layout
 
@@ -99,25 +100,23 @@ def load_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
         .when(price.isNull() | _out_of_range(PRICES), "bad_price")
     )
     judged = parse_lines(lines, PRICES).withColumn("fault", fault)
-    # A stored row claims its key ahead of every line.
-    claims = judged.where(F.col("fault").isNull()).select(*DAY_KEY, "line_id")
-    claims = claims.unionByName(stored.select(*DAY_KEY), allowMissingColumns=True)
-    keys = (
-        claims.groupBy(*DAY_KEY)
-        .agg(
-            F.min("line_id").alias("first_line"),
-            F.bool_or(F.col("line_id").isNull()).alias("is_stored"),
-        )
-        .where(F.col("first_line").isNotNull())
-    )
+    # Stored rows take part as lines without an id, so that one pass settles every key.
+    is_stored_row, line_id = F.col("line_id").isNull(), F.col("line_id")
+    claims = [
+        F.bool_or(is_stored_row).alias("is_stored"),
+        F.min(F.when(F.col("fault").isNull(), line_id)).alias("first_line"),
+    ]
+    everything = judged.unionByName(stored.select(*DAY_KEY), allowMissingColumns=True)
     outcome = F.coalesce(
         "fault",
         F.when(F.col("is_stored"), "already_stored")
-        .when(F.col("line_id") > F.col("first_line"), "repeated")
+        .when(line_id > F.col("first_line"), "repeated")
         .otherwise("loaded"),
     )
-    return judged.join(keys, list(DAY_KEY), "left").select(
-        *lines.columns, *PRICES.columns, outcome.alias("outcome")
+    return (
+        with_group_figures(everything, DAY_KEY, claims, salt_by=["line_id"])
+        .where(~is_stored_row)
+        .select(*lines.columns, *PRICES.columns, outcome.alias("outcome"))
     )
 
 

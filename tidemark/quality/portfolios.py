@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import is_finite
-from tidemark.operators.portfolios import in_period, join_members, member_list, members
+from tidemark.operators.membership import in_period, join_members, member_list, members
 
 
 def portfolio_readiness(portfolios: DataFrame, prices: DataFrame) -> DataFrame:

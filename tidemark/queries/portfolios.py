@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import portfolios
+from tidemark.operators.membership import slice_by_portfolio
 from tidemark.operators.quotes import feed_closes
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.returns import daily_returns
-from tidemark.sources.tables import read_portfolios, read_quotes
+from tidemark.sources.tables import read_portfolios, read_prices, read_quotes
 
 _HELD_RETURNS = f"""
     {sql.STORED}, {sql.MEMBERS},
@@ -18,7 +19,7 @@ def portfolio_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's adjusted closes for its tickers and dates, from the raw quotes."""
     closes = feed_closes(read_quotes(spark, data_dir))
     series = closes.select("ticker", "trade_date", "close_price", "quote_id")
-    return portfolios.slice_by_portfolio(series, read_portfolios(spark, data_dir))
+    return slice_by_portfolio(series, read_portfolios(spark, data_dir))
 
 
 PORTFOLIO_PRICE_HISTORY_SQL = f"""
@@ -65,8 +66,8 @@ EQUAL_WEIGHT_GROWTH_SQL = f"""
 
 def diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much volatility each portfolio saves by mixing its tickers in equal shares."""
-    returns = daily_returns(spark, data_dir)
-    return portfolios.diversification(returns, read_portfolios(spark, data_dir))
+    prices = read_prices(spark, data_dir)
+    return portfolios.diversification(prices, read_portfolios(spark, data_dir))
 
 
 DIVERSIFICATION_SQL = f"""

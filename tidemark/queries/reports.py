@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.matrices import member_strips
-from tidemark.operators.portfolios import slice_by_portfolio
+from tidemark.operators.membership import slice_by_portfolio
 from tidemark.queries import returns
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.settings import REPORT_YEARS
@@ -26,10 +25,6 @@ def _leader(figure: str, direction: str) -> str:
     return f"first(ticker ORDER BY {figure} {direction}, ticker) FILTER ({figure} NOTNULL)"
 
 
-def _strips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return member_strips(read_prices(spark, data_dir), read_portfolios(spark, data_dir))
-
-
 def summary_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary sheet: each ticker's figures as currency and percent text."""
     return sheets.summary_sheet(returns.ticker_summaries(spark, data_dir))
@@ -48,7 +43,7 @@ SUMMARY_SHEET_SQL = f"""
 
 def price_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price sheet of every portfolio: a date by ticker matrix."""
-    return sheets.price_sheet(_strips(spark, data_dir))
+    return sheets.price_sheet(read_prices(spark, data_dir), read_portfolios(spark, data_dir))
 
 
 PRICE_SHEET_SQL = f"""
@@ -62,7 +57,7 @@ PRICE_SHEET_SQL = f"""
 
 def return_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return sheet of every portfolio: complete dates only, each cell marked gain or loss."""
-    return sheets.return_sheet(_strips(spark, data_dir))
+    return sheets.return_sheet(read_prices(spark, data_dir), read_portfolios(spark, data_dir))
 
 
 RETURN_SHEET_SQL = f"""

@@ -1,25 +1,42 @@
 """A Parquet table that takes upserts in numbered versions."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.skew import rows_of_groups
 from tidemark.sources.files import Folder
 
 _COMMITTED = "_COMMITTED"
 
 
+class _Part(NamedTuple):
+    """The folder that holds the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"versions-{self.first}-{self.last}"
+
+
+_START = _Part(0, 0)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per ``key``, stored as a snapshot plus the changes since.
+    """A table with one row per ``key``, stored as its starting rows plus the changes since.
 
-    An upsert writes only its own rows, into a folder of their own that counts once it is marked as
+    An upsert writes only its own rows, into a new folder that counts once it is marked as
     committed. Nothing stored is ever touched, so a stop loses no row, and repeating a version after
-    a restart does nothing. Every ``changes_per_snapshot`` versions the table is folded into a new
-    snapshot; older folders are then no longer read.
+    a restart does nothing. Every ``parts_per_merge`` folders of one size are merged into a larger
+    one, which keeps the folders to read few without ever rewriting the whole table.
 
     Of two rows with the same key, the one with the greater ``precedence`` (SQL expressions) stands,
     and on a tie the one of the later version.
@@ -30,86 +47,110 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     precedence: Sequence[str] = ()
-    changes_per_snapshot: int = 32
+    parts_per_merge: int = 16
 
     def latest_version(self) -> int | None:
         """The highest committed version, or None for a table that has never been written."""
-        snapshot, changes = self._live_versions()
-        return max(changes, default=snapshot)
+        return max((part.last for part in self._live_parts()), default=None)
 
     def start_from(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table already has content."""
         if self.latest_version() is None:
-            self._commit("snapshots", 0, rows)
+            self._commit(_START, rows)
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Commit ``rows``, at most one per key, as ``version``; return that version's rows."""
-        self._commit("changes", version, rows)
-        _, changes = self._live_versions()
-        if len(changes) >= self.changes_per_snapshot:
-            self._commit("snapshots", max(changes), self.read())
+        self._commit(_Part(version, version), rows)
+        self._merge_parts()
         return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were upserted as ``version``."""
-        return self._scan("changes", [version]).drop("version")
+        return self._scan([_Part(version, version)]).drop("version")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows.
+    def read(self) -> DataFrame:
+        """The current rows.
 
-        ``matching`` has some of the key's columns. Snapshot rows whose key no change mentions pass
-        straight through, so a small change never makes a large table aggregate.
+        Starting rows whose key no change mentions pass straight through, so a small change never
+        makes a large table aggregate.
         """
-
-        def scan(kind: str, versions: list[int]) -> DataFrame:
-            rows = self._scan(kind, versions)
-            if matching is None:
-                return rows
-            return rows.join(matching.distinct(), matching.columns, "left_semi")
-
-        snapshot, changes = self._live_versions()
-        if snapshot is None:
-            current = scan("changes", changes)
-            current = self._standing(current) if len(changes) > 1 else current
-        elif not changes:
-            current = scan("snapshots", [snapshot])
+        parts = self._live_parts()
+        if len(parts) <= 1:
+            return self._columns(self._scan(parts))
+        if parts[0] != _START:
+            return self._standing(self._scan(parts))
+        start, changes, key = self._scan(parts[:1]), self._scan(parts[1:]), list(self.key)
+        untouched = self._columns(start.join(changes, key, "left_anti"))
+        if self.precedence:
+            changes = self._standing(changes.unionByName(start.join(changes, key, "left_semi")))
+        elif len(parts) > 2:
+            changes = self._standing(changes)
+        return untouched.unionByName(self._columns(changes))
+
+    def read_matching(self, groups: DataFrame, gather: bool = False) -> DataFrame:
+        """The current rows that agree with a row of ``groups``, which has part of the key.
+
+        With ``gather`` each group ends up in one partition, which saves a following window or
+        aggregate its shuffle. Use it only for groups of a bounded size.
+        """
+        parts = self._live_parts()
+        rows = self._scan(parts)
+        if any(part.first < part.last for part in parts):
+            rows = _within_times(rows, groups)
+        if gather:
+            rows = rows.join(groups.distinct(), groups.columns, "left_semi")
         else:
-            old, new = scan("snapshots", [snapshot]), scan("changes", changes)
-            current = old.join(new, list(self.key), "left_anti")
-            if self.precedence:
-                new = new.unionByName(old.join(new, list(self.key), "left_semi"))
-            current = current.unionByName(self._standing(new))
-        return current.select(*StructType.fromDDL(self.schema).names)
-
-    def _standing(self, rows: DataFrame) -> DataFrame:
-        """Per key, the row that stands."""
+            rows = rows_of_groups(rows, groups)
+        if len(parts) <= 1:
+            return self._columns(rows)
+        return self._standing(rows, groups.columns if gather else self.key)
+
+    def _columns(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def _standing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Per key, the row that stands. A key has no more rows than the table has folders."""
         values = [name for name in rows.columns if name not in self.key]
         rank = F.struct(*[F.expr(term) for term in self.precedence], "version")
-        standing = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), rank).alias("row"))
-        return standing.select(*self.key, "row.*")
-
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        schema = f"{self.schema}, version bigint"
-        if not versions:
-            return self.spark.createDataFrame([], schema)
-        base = f"{self.path}/{kind}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/version={version}" for version in versions])
-
-    def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = Folder(self.spark, f"{self.path}/{kind}/version={version}")
+        keys = rows.repartition(*partition_by or self.key).groupBy(*self.key)
+        standing = keys.agg(F.max_by(F.struct(*values), rank).alias("row"))
+        return self._columns(standing.select(*self.key, "row.*"))
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version bigint")
+        return reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
+
+    def _commit(self, part: _Part, rows: DataFrame) -> None:
+        folder = Folder(self.spark, f"{self.path}/{part.name}")
         if not folder.has(_COMMITTED):
-            typed = rows.to(StructType.fromDDL(self.schema))
-            typed.write.parquet(folder.path, mode="overwrite")
+            versioned = self._columns(rows).withColumn("version", F.lit(part.last).cast("bigint"))
+            versioned.write.parquet(folder.path, mode="overwrite")
             folder.write_text(_COMMITTED)
 
-    def _live_versions(self) -> tuple[int | None, list[int]]:
-        """The latest snapshot, if any, and the changes after it."""
-        snapshot = max(self._committed("snapshots", after=-1), default=None)
-        return snapshot, self._committed("changes", after=-1 if snapshot is None else snapshot)
-
-    def _committed(self, kind: str, after: int) -> list[int]:
-        folder = Folder(self.spark, f"{self.path}/{kind}")
-        names = [name for name in folder.names() if name.startswith("version=")]
-        versions = sorted(int(name.removeprefix("version=")) for name in names)
-        return [v for v in versions if v > after and folder.has(f"version={v}/{_COMMITTED}")]
+    def _merge_parts(self) -> None:
+        newest = [part for part in self._live_parts() if part != _START][-self.parts_per_merge :]
+        sizes = {part.last - part.first for part in newest}
+        if len(newest) == self.parts_per_merge and len(sizes) == 1:
+            self._commit(_Part(newest[0].first, newest[-1].last), self._standing(self._scan(newest)))
+            self._merge_parts()
+
+    def _live_parts(self) -> list[_Part]:
+        """The committed folders that no larger one has replaced, oldest first."""
+        folder = Folder(self.spark, self.path)
+        matches = [re.fullmatch(r"versions-(\d+)-(\d+)", name) for name in folder.names()]
+        parts = [_Part(int(match[1]), int(match[2])) for match in matches if match]
+        live = []
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+            is_replaced = bool(live) and part.last <= live[-1].last
+            if not is_replaced and folder.has(f"{part.name}/{_COMMITTED}"):
+                live.append(part)
+        return live
+
+
+def _within_times(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bound the groups' date and time columns, so that the scan can skip the files of other times."""
+    for name, data_type in groups.dtypes:
+        if data_type in ("date", "timestamp_ntz"):
+            first, last = (groups.agg(bound(name)).scalar() for bound in (F.min, F.max))
+            rows = rows.where(F.col(name).between(first, last))
+    return rows

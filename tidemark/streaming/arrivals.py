@@ -1,9 +1,21 @@
 """Folders of Parquet files as streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.files import Folder
-from tidemark.sources.tables import SCHEMAS, read_table, table_path
+from tidemark.sources.tables import LINE_SCHEMA, table_path
+
+# The columns that live tables read from each kind of arrival.
+STREAM_SCHEMAS = {
+    "quote_feed": (
+        "quote_id bigint, ticker string, trade_date date, adj_close double, "
+        "fetched_at timestamp_ntz"
+    ),
+    "price_csv": LINE_SCHEMA,
+    "return_csv": LINE_SCHEMA,
+}
 
 _SPLIT_DONE = "_SPLIT"
 
@@ -12,7 +24,7 @@ def watch_folder(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that land in ``path``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest one that it has seen.
@@ -27,17 +39,22 @@ def watch_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of at least ``batches`` batches, to build up a live table.
+    """A stored table as a stream of about ``batches`` batches, to build up a live table.
 
     A table with enough files is streamed where it lies. One with fewer is first split into files
     under ``work_dir``, once, so that a restarted stream meets the same files again.
     """
-    rows = read_table(spark, data_dir, table)
-    path, files = table_path(data_dir, table), len(rows.inputFiles())
-    if files < batches:
-        landing = Folder(spark, f"{work_dir}/landing/{table}")
-        path, files = landing.path, batches * max(rows.rdd.getNumPartitions(), 1)
-        if not landing.has(_SPLIT_DONE):
-            rows.repartition(files).write.parquet(path, mode="overwrite")
-            landing.write_text(_SPLIT_DONE)
-    return watch_folder(spark, path, table, files // batches)
+    path, reader = table_path(data_dir, table), spark.read.schema(STREAM_SCHEMAS[table])
+    rows = reader.parquet(path)
+    if len(rows.inputFiles()) < batches:
+        path = _split_into_files(rows, Folder(spark, f"{work_dir}/landing/{table}"), batches)
+        rows = reader.parquet(path)
+    return watch_folder(spark, path, table, max(round(len(rows.inputFiles()) / batches), 1))
+
+
+def _split_into_files(rows: DataFrame, landing: Folder, files: int) -> str:
+    if not landing.has(_SPLIT_DONE):
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files))
+        writer.parquet(landing.path, mode="overwrite")
+        landing.write_text(_SPLIT_DONE)
+    return landing.path

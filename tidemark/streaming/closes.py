@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.drawdowns import DEEP_DRAWDOWN, with_crossings
-from tidemark.operators.portfolios import with_holder_counts
+from tidemark.operators.membership import with_holder_counts
 from tidemark.operators.quotes import FETCH_ORDER, feed_closes
 from tidemark.operators.returns import daily_returns
 from tidemark.operators.series import DAY_KEY, priced_days
@@ -35,7 +35,8 @@ class DailyCloses(LiveTable):
 
     def touched_histories(self, version: int) -> DataFrame:
         """All closes of the tickers that got one in ``version``."""
-        return self._closes.read(matching=self._closes.changes(version).select("ticker"))
+        tickers = self._closes.changes(version).select("ticker")
+        return self._closes.read_matching(tickers, gather=True)
 
 
 class LiveSummary(LiveTable):

@@ -69,7 +69,8 @@ class MatchedDeliveries(_DeliveryTable):
         )
         writes = [(self._lines, valid), (self._rejected, invalid)]
         loaded, _ = run_each(self.spark, lambda write: write[0].upsert(version, write[1]), writes)
-        self._matched.upsert(version, _match(self._lines.read(matching=loaded.select(*DAY_KEY))))
+        touched = self._lines.read_matching(loaded.select(*DAY_KEY), gather=True)
+        self._matched.upsert(version, _match(touched))
 
     def read(self) -> DataFrame:
         return self._matched.read()
@@ -108,7 +109,7 @@ class MonthlyPerformance(_DeliveryTable):
         valid = first_valid_lines(batch, RETURNS).withColumn("month", month_start())
         writes = [(self._returns, valid), (self._rejected, _invalid_lines(batch, RETURNS))]
         loaded, _ = run_each(self.spark, lambda write: write[0].upsert(version, write[1]), writes)
-        touched = self._returns.read(matching=loaded.select("ticker", "month"))
+        touched = self._returns.read_matching(loaded.select("ticker", "month"), gather=True)
         self._months.upsert(version, month_figures(touched))
 
     def read(self) -> DataFrame:

@@ -33,7 +33,7 @@ class SessionDrawdowns(LiveTable):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         touched = self._polls.upsert(version, session_polls(batch)).select(*DAY_KEY)
-        self._sessions.upsert(version, session_drawdowns(self._polls.read(matching=touched)))
+        self._sessions.upsert(version, session_drawdowns(self._polls.read_matching(touched)))
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -60,7 +60,7 @@ class FeedHealth(LiveTable):
     def apply(self, batch: DataFrame, version: int) -> None:
         receipts = quote_receipts(batch).withColumn("batch", F.lit(version))
         touched = self._receipts.upsert(version, receipts).select("hour_start")
-        self._hours.upsert(version, hourly_health(self._receipts.read(matching=touched)))
+        self._hours.upsert(version, hourly_health(self._receipts.read_matching(touched)))
 
     def read(self) -> DataFrame:
         return self._hours.read()
