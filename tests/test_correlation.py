@@ -6,8 +6,10 @@ import pytest
 from tests.builders import return_matrix, return_table, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tidemark.operators import correlation, forest, neighbours, network
+from tidemark.operators.panels import pack_returns
 from tidemark.queries import correlation as queries
 from tidemark.queries.returns import daily_returns
+from tidemark.runtime import materialize
 
 
 def kruskal(links: list[tuple]) -> tuple[list[tuple], set[frozenset]]:
@@ -123,7 +125,7 @@ def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market):
 
 
 def test_likely_peers_often_come_from_the_own_group(grouped_market):
-    peers = neighbours.likely_peers(grouped_market, peers=1, bucket_size=100).collect()
+    peers = neighbours.likely_peers(materialize(pack_returns(grouped_market)), peers=1, bucket_size=100).collect()
     own_group = [row.ticker.split("-")[0] == row.peer.split("-")[0] for row in peers]
     assert len(peers) == 600 and np.mean(own_group) > 0.8
 

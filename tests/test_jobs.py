@@ -164,7 +164,7 @@ class TestFullRefresh:
             job.run(quotes, tickers=["B"])
         monkeypatch.setattr(refresh, "prepare_files", stop)
         exports = refresh.FullRefresh(spark, str(tmp_path / "work")).run(quotes, tickers=["B"])
-        assert tuples(exports["monthly_returns"]) == [("2022-12", "B", 1, 0.2, 0.2)]
+        assert tuples(exports["monthly_returns"].rows) == [("2022-12", "B", 1, 0.2, 0.2)]
         with pytest.raises(Stopped):
             job.run(quotes, tickers=["B"])
 
@@ -257,8 +257,9 @@ def test_named_queries_see_all_three_tables(spark, odd_market_dir, tmp_path):
         "longest": "SELECT max(trading_days) AS days FROM portfolio_summary",
         "nothing": "SELECT * FROM stock_prices JOIN stock_returns USING (ticker, trade_date) LIMIT 0",
     }
-    exports, counts = export_named_queries(read_prices(spark, odd_market_dir), queries, str(tmp_path))
-    assert counts == {"longest": 1, "nothing": 0} and exports["nothing"].count() == 0
+    exports = export_named_queries(read_prices(spark, odd_market_dir), queries, str(tmp_path))
+    assert exports["longest"].row_count == 1
+    assert exports["nothing"].row_count == exports["nothing"].rows.count() == 0
     assert read_parts(tmp_path / "longest.csv") == (["days"], [["110"]])
 
 

@@ -1,4 +1,6 @@
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     day,
@@ -11,20 +13,19 @@ from tests.builders import (
     write_table,
 )
 from tests.comparison import assert_same_rows, run_sql
-from pyspark.errors import StreamingQueryException
 from tidemark.queries import streams
 from tidemark.sources.files import Folder
 from tidemark.sources.layouts import PRICES, RETURNS
-from tidemark.streaming.arrivals import replay_table, watch_table
 from tidemark.streaming.closes import DailyCloses, DrawdownAlerts, LiveSummary, LiveVolatility
-from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance, tag_lines
+from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance
 from tidemark.streaming.feed import FeedHealth
 
 
 def test_a_restarted_stream_takes_in_only_the_new_files(spark, tmp_path):
     def catch_up() -> list[tuple]:
         live = FeedHealth(spark, str(tmp_path / "work"))
-        return tuples(live.catch_up(watch_table(spark, str(tmp_path), "quote_feed")), "deliveries", "quotes")
+        live.follow(str(tmp_path)).awaitTermination()
+        return tuples(live.read(), "deliveries", "quotes")
 
     write_table(tmp_path, "quote_feed", [quote(1, "A", day(0), 10)], part="first")
     assert catch_up() == [(1, 1)]
@@ -44,8 +45,7 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
     spark, odd_market_dir, tmp_path, monkeypatch, kind, table, statement
 ):
     def catch_up():
-        stream = replay_table(spark, odd_market_dir, "quote_feed", str(tmp_path))
-        return kind(spark, str(tmp_path)).catch_up(stream)
+        return kind(spark, str(tmp_path)).replay(odd_market_dir)
 
     def write_or_stop(folder, *arguments, write=Folder.write_text):
         if folder.path.endswith(f"{table}/versions-2-2"):
@@ -62,9 +62,8 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     for number in range(6):
         write_table(tmp_path, "quote_feed", [quote(number, "A", day(number), 1)], part=f"p{number}")
     live = DailyCloses(spark, str(tmp_path / "work"))
-    query = live.start(replay_table(spark, str(tmp_path), "quote_feed", live.work_dir))
-    query.awaitTermination()
-    assert len(query.recentProgress) == 3 and live.read().count() == 6
+    assert live.replay(str(tmp_path)).count() == 6
+    assert len(list((tmp_path / "work/closes").iterdir())) == 3
     assert not (tmp_path / "work/landing").exists()
 
 
@@ -104,8 +103,9 @@ def test_a_return_waits_for_its_price(spark, tmp_path):
     live = MatchedDeliveries(spark, str(tmp_path))
     # The second line is made up to be invalid.
     returns = line_table(spark, RETURNS, ["2022-12-28,A,0.1", "2022-12-29,A,inf"])
-    live.apply(tag_lines(returns, RETURNS), 1)
+    live.apply(returns.withColumn("source", F.lit("return_csv")), 1)
     assert live.read().count() == 0
-    live.apply(tag_lines(line_table(spark, PRICES, ["2022-12-28,A,5", "2022-12-29,A,"]), PRICES), 2)
+    prices = line_table(spark, PRICES, ["2022-12-28,A,5", "2022-12-29,A,"])
+    live.apply(prices.withColumn("source", F.lit("price_csv")), 2)
     assert tuples(live.read()) == [(day(0), "A", 5, True, 0.1), (day(1), "A", None, False, None)]
-    assert tuples(live.rejected(), "table_name", "line_id", "reason") == [("stock_returns", 3, "bad_number")]
+    assert tuples(live.rejected(), "source", "line_id", "reason") == [("return_csv", 3, "bad_number")]

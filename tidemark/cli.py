@@ -8,20 +8,18 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tidemark.operators.series import stack
 from tidemark.plans import analyse, load, prepare, publish, updates
 from tidemark.plans.named_queries import export_named_queries
 from tidemark.plans.refresh import FullRefresh
 from tidemark.queries.directory import all_queries
 from tidemark.runtime import start_session
-from tidemark.sources.layouts import PRICES, RETURNS
+from tidemark.sources.layouts import PRICES
 from tidemark.sources.parquet import write_counted
 from tidemark.sources.tables import read_downloads, read_portfolios, read_prices, read_quotes
 from tidemark.sources.text_lines import read_delivery
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.arrivals import watch_table
 from tidemark.streaming.closes import DailyCloses, DrawdownAlerts, LiveSummary, LiveVolatility
-from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance, tag_lines
+from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance
 from tidemark.streaming.feed import FeedHealth, SessionDrawdowns
 
 Options = argparse.Namespace
@@ -132,8 +130,8 @@ def _report(spark: SparkSession, options: Options) -> None:
 def _export_sql(spark: SparkSession, options: Options) -> None:
     """Run SQL files on the stored prices, and export each result under its file's name."""
     queries = {file.stem: file.read_text() for file in options.files}
-    _, counts = export_named_queries(read_prices(spark, options.input), queries, options.output)
-    _print_counts(counts)
+    exports = export_named_queries(read_prices(spark, options.input), queries, options.output)
+    _print_counts({name: export.row_count for name, export in exports.items()})
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
@@ -144,13 +142,7 @@ def _follow(spark: SparkSession, options: Options) -> None:
         live = DrawdownAlerts(spark, options.output, *history)
     else:
         live = kind(spark, options.output)
-    if kind is MatchedDeliveries:
-        sources = {it: watch_table(spark, data_dir, it.line_table) for it in (PRICES, RETURNS)}
-        stream = stack(tag_lines(lines, layout) for layout, lines in sources.items())
-    else:
-        table = RETURNS.line_table if kind is MonthlyPerformance else "quote_feed"
-        stream = watch_table(spark, data_dir, table)
-    live.start(stream, options.every).awaitTermination()
+    live.follow(data_dir, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:

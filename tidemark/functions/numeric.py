@@ -33,6 +33,11 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def clip(value: Column | str, limit: float) -> Column:
+    """The value, held between ``-limit`` and ``limit``. Null stays null."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
+
+
 def whole_units(value: Column | str, places: int) -> Column:
     """The value as a whole number of its last decimal place, which doubles add exactly."""
     return F.rint(as_column(value) * 10.0**places)

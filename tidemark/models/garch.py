@@ -65,9 +65,11 @@ def _best_on_grid(
     for beta, memory in zip(betas, _memories(squares, betas)):
         allowed = alphas[alphas + beta <= MAX_PERSISTENCE]
         if len(allowed):
-            variances = 1 + np.outer(allowed.astype(squares.dtype), memory[:-1])
-            losses = (np.log(variances) + squares / variances).mean(axis=1)
-            best = min(best, (losses.min(), allowed[losses.argmin()], beta))
+            variances = allowed.astype(squares.dtype)[:, None] * memory[:-1]
+            variances += 1
+            totals = np.reciprocal(variances) @ squares + np.log(variances).sum(axis=1)
+            lowest = totals.argmin()
+            best = min(best, (totals[lowest] / len(squares), allowed[lowest], beta))
     return best
 
 

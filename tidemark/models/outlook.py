@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import deviation, latest
 from tidemark.functions.dates import month_start, month_text
-from tidemark.functions.numeric import annualise, as_column
+from tidemark.functions.numeric import annualise, as_column, clip
 from tidemark.models.linear import LinearModel, fit_least_squares, fit_logistic
 from tidemark.operators.returns import with_daily_return
 from tidemark.runtime import materialize
@@ -79,7 +79,7 @@ def fall_risk(prices: DataFrame, test_from: dt.date, floor: float = 0.9) -> Data
 def month_cases(prices: DataFrame) -> DataFrame:
     """Per ticker and month that follows one with rows: its outcomes, and what was known before."""
     daily_return = F.col("daily_return")
-    move = F.signum(daily_return) * F.least(F.abs(daily_return), F.lit(_LARGEST_MOVE))
+    move = clip(daily_return, _LARGEST_MOVE)
     weight = F.when(move.isNotNull(), F.pow(_DAILY_FADE, -F.dayofmonth("trade_date")))
     has_enough = F.count(daily_return) >= MIN_RETURNS_PER_MONTH
     months = (
@@ -95,7 +95,8 @@ def month_cases(prices: DataFrame) -> DataFrame:
         )
     )
     by_month = Window.partitionBy("ticker").orderBy("month")
-    quarter, history = by_month.rowsBetween(-3, -1), by_month.rowsBetween(Window.unboundedPreceding, -1)
+    quarter = by_month.rowsBetween(-3, -1)
+    history = by_month.rowsBetween(Window.unboundedPreceding, -1)
     cases = months.select(
         "ticker",
         "month",

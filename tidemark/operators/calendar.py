@@ -14,8 +14,9 @@ from tidemark.operators.series import with_clean_closes
 
 def trading_calendar(prices: DataFrame) -> DataFrame:
     """Each ``trade_date`` with its position ``day_no``, counted from 0."""
-    dates = prices.agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
-    return dates.select(F.posexplode("dates").alias("day_no", "trade_date"))
+    dates = prices.select("trade_date").distinct().coalesce(1)
+    ordered = dates.agg(F.sort_array(F.collect_list("trade_date")).alias("dates"))
+    return ordered.select(F.posexplode("dates").alias("day_no", "trade_date"))
 
 
 def with_day_numbers(prices: DataFrame) -> DataFrame:
@@ -29,8 +30,10 @@ def forward_fill(prices: DataFrame) -> DataFrame:
     return with_clean_closes(prices).withColumn("filled_price", filled)
 
 
-def align_to_calendar(prices: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
-    """One row per calendar date and ticker: all those of ``prices``, or exactly ``tickers``.
+def align_to_calendar(
+    prices: DataFrame, tickers: DataFrame | None = None, calendar: DataFrame | None = None
+) -> DataFrame:
+    """One row per date of ``calendar`` and ticker of ``tickers``; by default, those of ``prices``.
 
     ``was_stored`` tells the given rows from the added ones, whose ``close_price`` is null.
     ``previous_close`` is the ticker's latest finite close before the date, ``previous_date`` the
@@ -39,8 +42,9 @@ def align_to_calendar(prices: DataFrame, tickers: DataFrame | None = None) -> Da
     Every stored row generates the dates up to the ticker's next stored row, and the first one also
     those before it. Only stored rows are shuffled and sorted; the added ones never are.
     """
-    calendar = trading_calendar(prices)
-    numbered = with_clean_closes(with_day_numbers(prices))
+    if calendar is None:
+        calendar = trading_calendar(prices)
+    numbered = with_clean_closes(prices).join(F.broadcast(calendar), "trade_date")
     if tickers is not None:
         numbered = numbered.join(tickers, "ticker", "right")
 

@@ -1,6 +1,6 @@
 """Analytics of every portfolio at once, each over its own members and period."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import arrays
@@ -12,7 +12,7 @@ from tidemark.operators.correlation import PAIR_SCHEMA, whole_history_pairs
 from tidemark.operators.matrices import member_matrix
 from tidemark.operators.membership import slice_packed
 from tidemark.operators.panels import SERIES_PER_PANEL, pack_returns
-from tidemark.operators.series import pack, priced_days
+from tidemark.operators.series import pack, priced_days, unpack
 from tidemark.operators.skew import with_group_figures
 from tidemark.operators.summary import summary_columns
 from tidemark.operators.tiles import map_group_tiles
@@ -68,14 +68,13 @@ def equal_weight_growth(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     to their portfolios packed by year, and are unpacked only where they are added up.
     """
     usable = returns.where(F.col("daily_return") > -1).withColumn("year", year_start())
-    years = pack(usable, {"returns": "daily_return"}, by=["ticker", "year"])
+    values, page = {"returns": "daily_return"}, ["portfolio_id", "year"]
+    years = slice_packed(pack(usable, values, by=["ticker", "year"]), portfolios, list(values))
     mean_return = F.avg(whole_units("daily_return", RETURN_PLACES)) / _UNITS_PER_RETURN
     history = so_far(["portfolio_id"])
     return (
-        spread(slice_packed(years, portfolios, ["returns"]), "portfolio_id", "year")
-        .sortWithinPartitions("portfolio_id", "year")
-        .select("*", F.inline(F.arrays_zip("days", "returns")).alias("day", "daily_return"))
-        .groupBy("portfolio_id", "year", F.date_from_unix_date("day").alias("trade_date"))
+        unpack(spread(years, *page).sortWithinPartitions(*page), values)
+        .groupBy(*page, "trade_date")
         .agg(F.count("*").alias("members"), (1 + mean_return).alias("day_factor"))
         .drop("year")
         .withColumn("growth", F.product("day_factor").over(history))

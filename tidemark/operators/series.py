@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import within
 from tidemark.functions.numeric import finite, is_finite
 from tidemark.functions.windows import TICKER
+from tidemark.runtime import spread_in_order
 
 DAY_KEY = ("ticker", "trade_date")
 
@@ -44,6 +45,14 @@ def select_history(
     return dated if tickers is None else dated.where(F.col("ticker").isin(list(tickers)))
 
 
+def in_ticker_order(rows: DataFrame) -> DataFrame:
+    """The rows in ranges of whole tickers, each by date.
+
+    From here on, no window or aggregate by ticker shuffles, and neither does a sort by ticker.
+    """
+    return spread_in_order(rows, "ticker").sortWithinPartitions(*DAY_KEY)
+
+
 def pack(rows: DataFrame, values: dict[str, str], by: Sequence[str] = TICKER) -> DataFrame:
     """One row per series: its ``days`` since 1970 in order, and an array for each of ``values``.
 
@@ -55,6 +64,13 @@ def pack(rows: DataFrame, values: dict[str, str], by: Sequence[str] = TICKER) ->
     return packed.select(*by, *[f"points.{name}" for name in ("days", *values)])
 
 
+def unpack(packed: DataFrame, values: dict[str, str]) -> DataFrame:
+    """The inverse of ``pack``: a row per day, with ``trade_date`` and the columns of ``values``."""
+    points = F.inline(F.arrays_zip("days", *values)).alias("day", *values.values())
+    rows = packed.select("*", points).withColumn("trade_date", F.date_from_unix_date("day"))
+    return rows.drop("day", "days", *values)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)

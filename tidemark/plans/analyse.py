@@ -1,6 +1,10 @@
 """The standard analyses of a price and a return table, and their export as CSV."""
 
 import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,86 +13,93 @@ from tidemark.operators.correlation import correlation_matrix
 from tidemark.operators.drawdowns import with_drawdown, worst_drawdown
 from tidemark.operators.periods import annual_returns, monthly_returns
 from tidemark.operators.returns import best_worst_days, cumulative_returns
-from tidemark.operators.series import stack
+from tidemark.operators.series import in_ticker_order, stack
 from tidemark.operators.volatility import rolling_volatility
 from tidemark.plans.load import load_tables
 from tidemark.plans.views import create_catalog_views
 from tidemark.quality.deliveries import missing_returns
 from tidemark.quality.prices import series_coverage
-from tidemark.runtime import materialize, run_each
+from tidemark.runtime import cached, run_each
 from tidemark.sources.csv_files import read_csv, write_csv
-from tidemark.sources.layouts import PRICES, RETURNS
+from tidemark.sources.layouts import PRICES, RETURNS, Layout
+from tidemark.sources.parquet import stage
 from tidemark.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+_BY_DAY = ("ticker", "trade_date")
 
-def standard_results(prices: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
-    """The seven results of a refresh by name, with the columns and the order of their exports."""
-    correlations = materialize(correlation_matrix(returns))
-    # Ranges of tickers serve both the windows and the final order, in a single shuffle.
-    daily_prices, daily = prices.repartitionByRange("ticker"), returns.repartitionByRange("ticker")
-    monthly = monthly_returns(returns).drop("monthly_vol_annualised")
-    by_day = ["ticker", "trade_date"]
-    return {
-        "cumulative_returns": cumulative_returns(daily).drop("daily_return").orderBy(by_day),
-        "rolling_volatility_30d": rolling_volatility(daily).orderBy(by_day),
-        "drawdown": with_drawdown(daily_prices).orderBy(by_day),
-        "monthly_returns": monthly.orderBy("ticker", "year_month"),
-        "correlation_matrix": correlations.orderBy("ticker_a", "ticker_b"),
-        "annual_returns": annual_returns(prices).orderBy("ticker", "yr"),
-        "best_worst_days": best_worst_days(daily).orderBy("ticker", "type", "trade_date"),
-    }
-
-
-def export_results(results: dict[str, DataFrame], output_dir: str) -> dict[str, int]:
-    """Write each result to ``<name>.csv``, replacing an earlier export; return the row counts."""
-    for name in results:
-        if not name.isidentifier():
-            raise ValueError(f"an export's name must be a plain identifier, not {name!r}")
-
-    def export(name: str) -> int:
-        rows = write_csv(results[name], f"{output_dir}/{name}.csv")
-        _log.info("%s: %d rows exported", name, rows)
-        return rows
-
-    if not results:
-        return {}
-    spark = next(iter(results.values())).sparkSession
-    return dict(zip(results, run_each(spark, export, results)))
-
-
-def read_exports(results: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """The exports of ``results`` as they stand in ``output_dir``."""
-    return {
-        name: read_csv(rows.sparkSession, f"{output_dir}/{name}.csv", rows.schema)
-        for name, rows in results.items()
-    }
-
-
-def export_report(exports: dict[str, DataFrame]) -> DataFrame:
-    """Per export: its row count and the range of its main figure, the last column."""
+
+@dataclass(frozen=True)
+class Analysis:
+    """A standard result: the table it is computed from, how, and the shape of its export."""
+
+    source: Layout
+    compute: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
+    not_exported: Sequence[str] = ()
+
+
+ANALYSES = {
+    "correlation_matrix": Analysis(RETURNS, correlation_matrix, ("ticker_a", "ticker_b")),
+    "cumulative_returns": Analysis(RETURNS, cumulative_returns, _BY_DAY, ["daily_return"]),
+    "rolling_volatility_30d": Analysis(RETURNS, rolling_volatility, _BY_DAY),
+    "drawdown": Analysis(PRICES, with_drawdown, _BY_DAY),
+    "monthly_returns": Analysis(
+        RETURNS, monthly_returns, ("ticker", "year_month"), ["monthly_vol_annualised"]
+    ),
+    "annual_returns": Analysis(PRICES, annual_returns, ("ticker", "yr")),
+    "best_worst_days": Analysis(RETURNS, best_worst_days, ("ticker", "type", "trade_date")),
+}
+
+
+@dataclass(frozen=True)
+class Export:
+    """A written export: its rows as read back, and their number."""
+
+    rows: DataFrame
+    row_count: int
+
+
+def export_result(name: str, rows: DataFrame, output_dir: str) -> Export:
+    """Write a result to ``<name>.csv``, replacing an earlier export."""
+    if not name.isidentifier():
+        raise ValueError(f"an export's name must be a plain identifier, not {name!r}")
+    path = f"{output_dir}/{name}.csv"
+    row_count = write_csv(rows, path)
+    _log.info("%s: %d rows exported", name, row_count)
+    return Export(read_csv(rows.sparkSession, path, rows.schema), row_count)
+
+
+def export_report(exports: dict[str, Export]) -> DataFrame:
+    """Per export, as read back: its row count and the range of its main figure, the last column."""
     return stack(
-        rows.agg(
+        export.rows.agg(
             F.lit(name).alias("name"),
             F.count("*").alias("row_count"),
-            F.min(rows.columns[-1]).alias("lowest"),
-            F.max(rows.columns[-1]).alias("highest"),
+            F.min(export.rows.columns[-1]).alias("lowest"),
+            F.max(export.rows.columns[-1]).alias("highest"),
         )
-        for name, rows in exports.items()
+        for name, export in exports.items()
     )
 
 
-def export_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, DataFrame]:
-    """Export the seven standard results of the loaded tables; return them as read back."""
-    results = standard_results(warehouse.read(PRICES.table), warehouse.read(RETURNS.table))
-    export_results(results, output_dir)
-    return read_exports(results, output_dir)
+def export_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Export]:
+    """Export the seven standard results of the loaded tables."""
+    with _ordered_tables(warehouse) as tables:
+
+        def export(name: str) -> Export:
+            analysis = ANALYSES[name]
+            rows = analysis.compute(tables[analysis.source]).drop(*analysis.not_exported)
+            if analysis.order[0] != "ticker":
+                # A new order is found by sampling, which would compute the result twice.
+                rows = stage(rows)
+            return export_result(name, rows.orderBy(*analysis.order), output_dir)
 
+        return dict(zip(ANALYSES, run_each(warehouse.spark, export, ANALYSES)))
 
-def refresh_from_delivery(
-    warehouse: Warehouse, input_dir: str, output_dir: str
-) -> dict[str, DataFrame]:
+
+def refresh_from_delivery(warehouse: Warehouse, input_dir: str, output_dir: str) -> dict[str, Export]:
     """Make the three tables anew from a delivery and export the seven standard results."""
     load_tables(warehouse, input_dir, reset=True)
     return export_analyses(warehouse, output_dir)
@@ -101,19 +112,22 @@ def build_sql_side(warehouse: Warehouse, input_dir: str) -> list[str]:
     them, and the three dashboard views are defined on top.
     """
     load_tables(warehouse, input_dir, reset=True)
-    prices, returns = warehouse.read(PRICES.table), warehouse.read(RETURNS.table)
-    results = {
-        "series_coverage": lambda: series_coverage(prices),
-        "missing_returns": lambda: missing_returns(prices, returns),
-        "correlation_matrix": lambda: correlation_matrix(returns),
-        "cumulative_returns": lambda: cumulative_returns(returns),
-        "rolling_volatility_30d": lambda: rolling_volatility(returns),
-        "drawdown": lambda: with_drawdown(prices),
-        "worst_drawdown": lambda: worst_drawdown(prices),
-        "monthly_returns": lambda: monthly_returns(returns),
-        "best_worst_days": lambda: best_worst_days(returns),
-        "annual_returns": lambda: annual_returns(prices),
-    }
-    run_each(warehouse.spark, lambda name: warehouse.replace(name, results[name]()), results)
+    with _ordered_tables(warehouse) as tables:
+        results = {name: partial(it.compute, tables[it.source]) for name, it in ANALYSES.items()} | {
+            "worst_drawdown": partial(worst_drawdown, tables[PRICES]),
+            "series_coverage": partial(series_coverage, tables[PRICES]),
+            "missing_returns": partial(missing_returns, tables[PRICES], tables[RETURNS]),
+        }
+        run_each(warehouse.spark, lambda name: warehouse.replace(name, results[name]()), results)
     create_catalog_views(warehouse)
     return list(results)
+
+
+@contextmanager
+def _ordered_tables(warehouse: Warehouse) -> Iterator[dict[Layout, DataFrame]]:
+    """The price and return tables, shuffled and sorted once for all the analyses."""
+    with (
+        cached(in_ticker_order(warehouse.read(PRICES.table))) as prices,
+        cached(in_ticker_order(warehouse.read(RETURNS.table))) as returns,
+    ):
+        yield {PRICES: prices, RETURNS: returns}

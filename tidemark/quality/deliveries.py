@@ -20,7 +20,8 @@ class RepeatedKeyError(ValueError):
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise ``RepeatedKeyError``, naming an example, if any ``key`` comes more than once."""
-    example = rows.groupBy(*key).count().where(F.col("count") > 1).first()
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
+    (example,) = repeated.agg(F.min(F.struct(*key, "count"))).first()
     if example is not None:
         where = ", ".join(f"{name}={example[name]}" for name in key)
         raise RepeatedKeyError(f"{example['count']} rows have {where}")

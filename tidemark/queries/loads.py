@@ -75,8 +75,8 @@ def delivered_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered summary files, write them out under their display headers, read back."""
     folder = new_run_folder(spark, "summary")
-    summary, _ = load.accept_delivery(read_delivery(spark, data_dir, SUMMARY), SUMMARY, folder)
-    write_table_csv(summary, SUMMARY, folder)
+    lines = read_delivery(spark, data_dir, SUMMARY)
+    load.accept_delivery(lines, SUMMARY, folder, lambda rows: write_table_csv(rows, SUMMARY, folder))
     return read_table_csv(spark, SUMMARY, folder)
 
 

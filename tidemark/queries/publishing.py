@@ -80,8 +80,8 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_average_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export that query under its name, and read the export back."""
     queries, folder = {"moving_average": _MOVING_AVERAGE}, new_run_folder(spark, "named-queries")
-    exports, _ = export_named_queries(read_prices(spark, data_dir), queries, folder)
-    return restore_empty_tickers(exports["moving_average"])
+    exports = export_named_queries(read_prices(spark, data_dir), queries, folder)
+    return restore_empty_tickers(exports["moving_average"].rows)
 
 
 MOVING_AVERAGE_SQL = f"""

@@ -119,7 +119,7 @@ def refreshed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from raw quotes to the seven exports, and read the monthly export back."""
     refresh = FullRefresh(spark, new_run_folder(spark, "refresh"))
     exports = refresh.run(read_quotes(spark, data_dir), start=HISTORY_START, end=RUN_DATE)
-    return restore_empty_tickers(exports["monthly_returns"])
+    return restore_empty_tickers(exports["monthly_returns"].rows)
 
 
 REFRESHED_MONTHS_SQL = f"""

@@ -6,30 +6,22 @@ the batch boundaries, so the SQL statements here read the whole tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.series import stack
 from tidemark.queries import sql_parts as sql
-from tidemark.runtime import new_run_folder, run_each
-from tidemark.sources.layouts import PRICES, RETURNS, Layout
+from tidemark.runtime import new_run_folder
 from tidemark.sources.tables import read_portfolios, read_prices
-from tidemark.streaming.arrivals import replay_table
 from tidemark.streaming.closes import DailyCloses, DrawdownAlerts, LiveSummary, LiveVolatility
-from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance, tag_lines
+from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance
 from tidemark.streaming.feed import FeedHealth, SessionDrawdowns
-from tidemark.streaming.live_table import LiveTable
-
-
-def _replay(live: LiveTable, data_dir: str, table: str = "quote_feed") -> DataFrame:
-    return live.catch_up(replay_table(live.spark, data_dir, table, live.work_dir))
 
 
 def live_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest close per ticker and day, kept up to date from the quote stream."""
-    return _replay(DailyCloses(spark, new_run_folder(spark, "live-closes")), data_dir)
+    return DailyCloses(spark, new_run_folder(spark, "live-closes")).replay(data_dir)
 
 
 def live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's summary, kept current as quotes and corrections stream in."""
-    return _replay(LiveSummary(spark, new_run_folder(spark, "live-summary")), data_dir)
+    return LiveSummary(spark, new_run_folder(spark, "live-summary")).replay(data_dir)
 
 
 LIVE_SUMMARY_SQL = f"WITH {sql.FEED} {sql.summaries('closes')}"
@@ -37,7 +29,7 @@ LIVE_SUMMARY_SQL = f"WITH {sql.FEED} {sql.summaries('closes')}"
 
 def live_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current 30-day volatility, kept up to date from the quote stream."""
-    return _replay(LiveVolatility(spark, new_run_folder(spark, "live-volatility")), data_dir)
+    return LiveVolatility(spark, new_run_folder(spark, "live-volatility")).replay(data_dir)
 
 
 LIVE_VOLATILITY_SQL = f"""
@@ -53,7 +45,7 @@ def drawdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a ticker falls 20% below its peak, with the portfolios that it touches."""
     prices, portfolios = read_prices(spark, data_dir), read_portfolios(spark, data_dir)
     folder = new_run_folder(spark, "live-alerts")
-    return _replay(DrawdownAlerts(spark, folder, prices, portfolios), data_dir)
+    return DrawdownAlerts(spark, folder, prices, portfolios).replay(data_dir)
 
 
 DRAWDOWN_ALERTS_SQL = f"""
@@ -73,7 +65,7 @@ DRAWDOWN_ALERTS_SQL = f"""
 
 def session_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's deepest fall within each trading session, followed from the polled quotes."""
-    return _replay(SessionDrawdowns(spark, new_run_folder(spark, "live-sessions")), data_dir)
+    return SessionDrawdowns(spark, new_run_folder(spark, "live-sessions")).replay(data_dir)
 
 
 SESSION_DRAWDOWNS_SQL = f"""
@@ -96,7 +88,7 @@ SESSION_DRAWDOWNS_SQL = f"""
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the quote stream: volume, tickers, empty answers, late history, repeats."""
-    return _replay(FeedHealth(spark, new_run_folder(spark, "live-health")), data_dir)
+    return FeedHealth(spark, new_run_folder(spark, "live-health")).replay(data_dir)
 
 
 FEED_HEALTH_SQL = """
@@ -111,19 +103,12 @@ FEED_HEALTH_SQL = """
 
 def live_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and return files loaded as they arrive, each price matched with its return."""
-    folder = new_run_folder(spark, "live-deliveries")
-
-    def arrivals(layout: Layout) -> DataFrame:
-        return tag_lines(replay_table(spark, data_dir, layout.line_table, folder), layout)
-
-    streams = run_each(spark, arrivals, (PRICES, RETURNS))
-    return MatchedDeliveries(spark, folder).catch_up(stack(streams))
+    return MatchedDeliveries(spark, new_run_folder(spark, "live-deliveries")).replay(data_dir)
 
 
 def live_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly performance, kept current as return files arrive."""
-    live = MonthlyPerformance(spark, new_run_folder(spark, "live-months"))
-    return _replay(live, data_dir, RETURNS.line_table)
+    return MonthlyPerformance(spark, new_run_folder(spark, "live-months")).replay(data_dir)
 
 
 LIVE_MONTHS_SQL = f"""

@@ -3,8 +3,10 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -38,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
     return spark.sparkContext.getCheckpointDir()
@@ -57,10 +59,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for the length of a block, partitioned and sorted as they are.
+
+    Unlike ``materialize`` this keeps the lineage, from which a lost executor's share is rebuilt.
+    """
+    held = rows.persist()
+    try:
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy through one stage."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    # A cluster may still be acquiring executors, but a single machine has all its cores.
+    return min(tasks, 2 * cores) if _is_single_machine(spark) else tasks
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -77,13 +95,18 @@ def spread_in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartitionByRange(task_count(rows.sparkSession), *keys)
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run an independent Spark action per item, side by side, and return the results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    """``run_together`` for one action per item."""
+    return run_together(spark, *[partial(action, item) for item in items])
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -92,3 +115,7 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need NumPy and PyArrow, but no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -5,14 +5,11 @@ Deliveries are dirty, so they are held as line tables (``line_id``, ``file_id``,
 takes ``12.5d``, ``NaN`` and padded fields for numbers.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import is_finite
 from tidemark.sources.layouts import Field, Layout
 
 # How a value of each type must be written.
@@ -26,62 +23,48 @@ _SPELLINGS = {
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(F.array_join(quoted, ",") == line, quoted)
-
-
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every line below a header, with the layout's typed columns and a verdict added.
 
     ``readable`` tells whether the line has the right number of fields, each empty or of its type.
     ``reason`` is null for a line fit to load, otherwise ``bad_shape``, ``bad_date``,
-    ``bad_number`` or ``empty_key``. Works on streams as well as on tables.
+    ``bad_number`` or ``empty_key``.
     """
-    body = lines.where(F.col("line_no") > 1)
-    split = _compute_once(body, {"fields": split_fields(F.col("line_text"))})
-    texts = {field: _field_text(position) for position, field in enumerate(layout.fields)}
-    typed = _compute_once(split, {field.name: _typed(text, field) for field, text in texts.items()})
-
-    def misspelt(*data_types: str) -> Column:
-        return _any(
-            text.isNotNull() & F.col(field.name).isNull()
-            for field, text in texts.items()
-            if field.data_type in data_types
-        )
-
-    bad_shape = ~F.array_size("fields").eqNullSafe(len(layout.fields))
-    bad_date, bad_number = misspelt("date"), misspelt("double", "bigint")
-    overflows = _any(~is_finite(f.name) for f in layout.fields if f.data_type == "double")
-    reason = (
-        F.when(bad_shape, "bad_shape")
-        .when(bad_date, "bad_date")
-        .when(bad_number | overflows, "bad_number")
-        .when(_any(F.col(name).isNull() for name in layout.key), "empty_key")
-    )
-    readable = ~(bad_shape | bad_date | bad_number)
-    return typed.withColumns({"readable": readable, "reason": reason}).drop("fields")
-
-
-def valid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """``line_id`` and the typed columns of every valid line, repeated keys included."""
-    parsed = parse_lines(lines, layout)
-    return parsed.where(F.col("reason").isNull()).select("line_id", *layout.columns)
+    texts = {
+        _text(field): _unquoted(f"get(fields, {position})")
+        for position, field in enumerate(layout.fields)
+    }
+    rows = _compute_once(lines.where("line_no > 1"), {"fields": _split("line_text")})
+    rows = _compute_once(rows, texts)
+    rows = _compute_once(rows, {field.name: _typed(field) for field in layout.fields})
+
+    bad_shape = f"array_size(fields) IS DISTINCT FROM {len(layout.fields)}"
+    bad_date = _misspelt(layout.fields_of("date"))
+    bad_number = _misspelt(layout.fields_of("double", "bigint"))
+    overflows = _any(f"abs({field.name}) = double('inf')" for field in layout.fields_of("double"))
+    reason = f"""
+        CASE WHEN {bad_shape} THEN 'bad_shape'
+             WHEN {bad_date} THEN 'bad_date'
+             WHEN {bad_number} OR {overflows} THEN 'bad_number'
+             WHEN {_any(f"{name} IS NULL" for name in layout.key)} THEN 'empty_key'
+        END AS reason
+    """
+    readable = f"NOT ({bad_shape} OR {bad_date} OR {bad_number}) AS readable"
+    return rows.selectExpr(*lines.columns, *layout.columns, readable, reason)
 
 
-def first_valid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The lines that load: per key, the valid line that was delivered first."""
+def first_valid_lines(lines: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
+    """The lines that load: per key and ``by``, the valid line that was delivered first."""
     values = [name for name in layout.columns if name not in layout.key]
     return (
-        valid_lines(lines, layout)
-        .groupBy(*layout.key)
+        parse_lines(lines, layout)
+        .where(F.isnull("reason"))
+        .groupBy(*by, *layout.key)
         .agg(
             F.min("line_id").alias("line_id"),
             *[F.min_by(name, "line_id").alias(name) for name in values],
         )
-        .select("line_id", *layout.columns)
+        .select(*by, "line_id", *layout.columns)
     )
 
 
@@ -90,52 +73,75 @@ def loaded_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     return first_valid_lines(lines, layout).drop("line_id")
 
 
+def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that could never load, each with its ``reason``."""
+    return parse_lines(lines, layout).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+
+
 def rejected_lines(lines: DataFrame, loaded: DataFrame, layout: Layout) -> DataFrame:
-    """The lines that are not among ``loaded``, each with its reason.
+    """The lines that are not among ``loaded``, each with its ``reason``.
 
     Matching on ``line_id`` keeps the join even when one key was sent over and over, and leaves
     only the few rejected lines to be parsed again.
     """
     left_over = lines.join(loaded.select("line_id"), "line_id", "left_anti")
-    reason = F.coalesce("reason", F.lit("repeated")).alias("reason")
-    return parse_lines(left_over, layout).select(*lines.columns, reason)
+    rejected = parse_lines(left_over, layout).select(*lines.columns, "reason")
+    return rejected.fillna({"reason": "repeated"})
 
 
 def unexpected_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """``file_id`` and ``header`` of the files whose first line is wrong, or lost (null)."""
-    first_lines = lines.where(F.col("line_no") == 1).select(
-        "file_id", F.col("line_text").alias("header")
-    )
-    files = lines.select("file_id").distinct().join(first_lines, "file_id", "left")
-    names = F.transform(split_fields(F.col("header")), _unquoted)
-    return files.where(~names.eqNullSafe(F.lit(layout.headers)))
+    header = F.when(F.col("line_no") == 1, F.col("line_text")).alias("header")
+    files = lines.select("file_id", header).distinct().groupBy("file_id")
+    names = F.expr(f"transform({_split('header')}, field -> {_unquoted('field')})")
+    return files.agg(F.max("header").alias("header")).where(~names.eqNullSafe(F.lit(layout.headers)))
 
 
-def _compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+def _compute_once(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """Add costly columns through a one-row generator.
 
     A filter on a plain projection is pushed below it with the expressions inlined, which would
     split and parse each line anew for every condition.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    members = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({members})))")
 
 
-def _field_text(position: int) -> Column:
-    return _unquoted(F.get("fields", position))
+def _split(line: str) -> str:
+    """A line's fields with their quotes still on; null if the quoting is broken."""
+    quoted = f"regexp_extract_all({line} || ',', r'{_FIELD}', 1)"
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN array_join({quoted}, ',') = {line} THEN {quoted}
+        END
+    """
 
 
-def _unquoted(field: Column) -> Column:
+def _unquoted(field: str) -> str:
     """A field without its quotes; null if nothing is left."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
+             ELSE {field}
+        END
+    """
 
 
-def _typed(text: Column, field: Field) -> Column:
-    if field.data_type == "string":
+def _text(field: Field) -> str:
+    return f"{field.name}_text"
+
+
+def _typed(field: Field) -> str:
+    text, data_type = _text(field), field.data_type
+    if data_type == "string":
         return text
-    return F.when(text.rlike(_SPELLINGS[field.data_type]), text.try_cast(field.data_type))
+    return f"if({text} RLIKE r'{_SPELLINGS[data_type]}', try_cast({text} AS {data_type}), NULL)"
+
+
+def _misspelt(fields: Iterable[Field]) -> str:
+    return _any(f"({_text(field)} IS NOT NULL AND {field.name} IS NULL)" for field in fields)
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+def _any(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder addressed through Hadoop, so that local, HDFS and object-store paths all work."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
+        self._path_class = getattr(spark.sparkContext._jvm, _PATH_CLASS)
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._file_system = self._hadoop_path("").getFileSystem(configuration)
 
@@ -51,4 +53,4 @@ class Folder:
             stream.close()
 
     def _hadoop_path(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self.child(name))
+        return self._path_class(self.child(name))

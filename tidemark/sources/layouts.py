@@ -29,6 +29,10 @@ class Layout:
     key: tuple[str, ...]
     fields: tuple[Field, ...]
 
+    def fields_of(self, *data_types: str) -> list[Field]:
+        """The fields of the given types."""
+        return [field for field in self.fields if field.data_type in data_types]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

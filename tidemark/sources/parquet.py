@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidemark.runtime import new_run_folder
+
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """``rows`` with an observation that holds their number, as ``rows``, once they are written."""
@@ -16,6 +18,14 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute a large intermediate table once, into a new folder under the shared one.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns that they need.
+    """
+    return save(rows, new_run_folder(rows.sparkSession, "stage"))
+
+
 def write_counted(rows: DataFrame, path: str) -> int:
     """Write ``rows`` and return their number."""
     rows, written = counted(rows)

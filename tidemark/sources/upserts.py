@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +106,12 @@ class UpsertTable:
             return self._columns(rows)
         return self._standing(rows, groups.columns if gather else self.key)
 
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def _columns(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
+        return rows.to(self._struct)
 
     def _standing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Per key, the row that stands. A key has no more rows than the table has folders."""

@@ -1,7 +1,7 @@
 """Live tables of delivered price and return files.
 
 Per ticker and date the valid line with the lowest ``line_id`` loads, even if it arrives after a
-higher one. Invalid lines are kept in the table ``rejected``, with their reason.
+higher one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,95 +9,83 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
 from tidemark.operators.periods import month_figures
-from tidemark.operators.series import DAY_KEY, stack
-from tidemark.runtime import run_each
-from tidemark.sources.deliveries import first_valid_lines, parse_lines
-from tidemark.sources.layouts import PRICES, RETURNS, Layout
+from tidemark.operators.series import DAY_KEY
+from tidemark.runtime import run_together
+from tidemark.sources.deliveries import first_valid_lines, invalid_lines
+from tidemark.sources.layouts import PRICES, RETURNS
 from tidemark.sources.tables import LINE_SCHEMA
 from tidemark.streaming.live_table import LiveTable
 
 
-def tag_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Mark lines with the table that they are meant for, so that streams can be united."""
-    return lines.withColumn("table_name", F.lit(layout.table))
-
-
-def _invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    invalid = parse_lines(lines, layout).where(F.col("reason").isNotNull())
-    return tag_lines(invalid.select(*lines.columns, "reason"), layout)
-
-
 class _DeliveryTable(LiveTable):
-    """A live table that keeps the invalid lines of its input aside."""
+    """A live table on top of the loaded lines, which keeps the invalid ones aside."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        schema = f"table_name string, {LINE_SCHEMA}, reason string"
-        self._rejected = self._table("rejected", schema, ["table_name", "line_id"])
+        self._lines = self._table(
+            "lines",
+            "ticker string, month date, trade_date date, source string, line_id bigint, "
+            "amount double",
+            ["ticker", "month", "trade_date", "source"],
+            precedence=["-line_id"],
+        )
+        self._rejected = self._table(
+            "rejected", f"source string, {LINE_SCHEMA}, reason string", ["source", "line_id"]
+        )
 
     def rejected(self) -> DataFrame:
-        """The invalid lines so far."""
+        """The invalid lines so far, each with its reason."""
         return self._rejected.read()
 
+    def _load(self, batch: DataFrame, version: int, *group: str) -> DataFrame:
+        """Store a batch; return all loaded lines of every ``group`` that it touched."""
+        # Price and return lines are written alike: a date, a ticker and an amount.
+        valid = first_valid_lines(batch, PRICES, by=["source"]).withColumns(
+            {"amount": F.col("close_price"), "month": month_start()}
+        )
+        loaded, _ = run_together(
+            self.spark,
+            lambda: self._lines.upsert(version, valid),
+            lambda: self._rejected.upsert(version, invalid_lines(batch, PRICES)),
+        )
+        return self._lines.read_matching(loaded.select(*group), gather=True)
+
 
 class MatchedDeliveries(_DeliveryTable):
-    """Every loaded price with its return, whichever of the two came first.
+    """Every loaded price with its return, whichever came first."""
 
-    It follows the union of a price and a return stream, each marked by ``tag_lines``.
-    """
+    sources = (PRICES.line_table, RETURNS.line_table)
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        self._lines = self._table(
-            "lines",
-            "ticker string, trade_date date, table_name string, line_id bigint, amount double",
-            [*DAY_KEY, "table_name"],
-            precedence=["-line_id"],
-        )
-        self._matched = self._table(
-            "matched", f"{PRICES.schema}, has_return boolean, daily_return double", DAY_KEY
-        )
+        schema = f"{PRICES.schema}, has_return boolean, daily_return double"
+        self._matched = self._table("matched", schema, DAY_KEY)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        parts = {it: batch.where(F.col("table_name") == it.table) for it in (PRICES, RETURNS)}
-        invalid = stack(_invalid_lines(lines, layout) for layout, lines in parts.items())
-        valid = stack(
-            tag_lines(first_valid_lines(lines, layout), layout).withColumnRenamed(
-                layout.columns[-1], "amount"
+        is_price, amount = F.col("source") == PRICES.line_table, F.col("amount")
+        days = (
+            self._load(batch, version, *DAY_KEY)
+            .groupBy(*DAY_KEY)
+            .agg(
+                F.bool_or(is_price).alias("has_price"),
+                F.max(F.when(is_price, amount)).alias("close_price"),
+                F.bool_or(~is_price).alias("has_return"),
+                F.max(F.when(~is_price, amount)).alias("daily_return"),
             )
-            for layout, lines in parts.items()
         )
-        writes = [(self._lines, valid), (self._rejected, invalid)]
-        loaded, _ = run_each(self.spark, lambda write: write[0].upsert(version, write[1]), writes)
-        touched = self._lines.read_matching(loaded.select(*DAY_KEY), gather=True)
-        self._matched.upsert(version, _match(touched))
+        self._matched.upsert(version, days.where("has_price"))
 
     def read(self) -> DataFrame:
         return self._matched.read()
 
 
-def _match(lines: DataFrame) -> DataFrame:
-    is_price, amount = F.col("table_name") == PRICES.table, F.col("amount")
-    days = lines.groupBy(*DAY_KEY).agg(
-        F.bool_or(is_price).alias("has_price"),
-        F.max(F.when(is_price, amount)).alias("close_price"),
-        F.bool_or(~is_price).alias("has_return"),
-        F.max(F.when(~is_price, amount)).alias("daily_return"),
-    )
-    return days.where("has_price")
-
-
 class MonthlyPerformance(_DeliveryTable):
-    """Monthly figures of the delivered returns. No month ever closes to late lines."""
+    """Monthly figures of delivered return lines. No month ever closes to late lines."""
+
+    sources = (RETURNS.line_table,)
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        self._returns = self._table(
-            "returns",
-            f"{RETURNS.schema}, month date, line_id bigint",
-            ["ticker", "month", "trade_date"],
-            precedence=["-line_id"],
-        )
         self._months = self._table(
             "months",
             "year_month string, ticker string, trading_days bigint, avg_daily_return double, "
@@ -106,11 +94,9 @@ class MonthlyPerformance(_DeliveryTable):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        valid = first_valid_lines(batch, RETURNS).withColumn("month", month_start())
-        writes = [(self._returns, valid), (self._rejected, _invalid_lines(batch, RETURNS))]
-        loaded, _ = run_each(self.spark, lambda write: write[0].upsert(version, write[1]), writes)
-        touched = self._returns.read_matching(loaded.select("ticker", "month"), gather=True)
-        self._months.upsert(version, month_figures(touched))
+        lines = self._load(batch, version, "ticker", "month")
+        returns = lines.withColumnRenamed("amount", "daily_return")
+        self._months.upsert(version, month_figures(returns))
 
     def read(self) -> DataFrame:
         # A late line with an empty return can take away a month's only return.

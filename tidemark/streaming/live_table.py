@@ -4,9 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.series import stack
+from tidemark.runtime import run_each
 from tidemark.sources.upserts import UpsertTable
+from tidemark.streaming.arrivals import replay_table, watch_table
 
 
 class LiveTable(ABC):
@@ -15,6 +19,9 @@ class LiveTable(ABC):
     Starting it again on the same folder resumes where the last run stopped.
     """
 
+    # The tables whose rows make up a batch. Each row names its own in the column ``source``.
+    sources: Sequence[str] = ("quote_feed",)
+
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work_dir = work_dir
@@ -27,25 +34,39 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last batch that was taken in."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` at an interval such as ``1 minute``, or else until it is caught up."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
-            .option("checkpointLocation", f"{self.work_dir}/offsets")
-            .trigger(**trigger)
-            .start()
-        )
+    def follow(self, data_dir: str, every: str | None = None) -> StreamingQuery:
+        """Take in the files that land in the folders of the ``sources`` under ``data_dir``.
+
+        The query looks for new files ``every`` interval, such as ``1 minute``; without one it stops
+        once it has caught up.
+        """
+        streams = [watch_table(self.spark, data_dir, source) for source in self.sources]
+        return self._start(streams, every)
+
+    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Stream the stored ``sources`` in about ``batches`` batches, and return the result."""
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that has arrived so far, and return the result."""
-        query = self.start(stream)
+        def arrivals(source: str) -> DataFrame:
+            return replay_table(self.spark, data_dir, source, self.work_dir, batches)
+
+        query = self._start(run_each(self.spark, arrivals, self.sources))
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.read()
 
+    def _start(self, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
+        named = zip(self.sources, streams)
+        united = stack(stream.withColumn("source", F.lit(source)) for source, stream in named)
+        trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        return (
+            united.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .option("checkpointLocation", f"{self.work_dir}/offsets")
+            .trigger(**trigger)
+            .start()
+        )
+
     def _table(
         self, name: str, schema: str, key: Sequence[str], precedence: Sequence[str] = ()
     ) -> UpsertTable:
