@@ -14,7 +14,7 @@ START = dt.date(2024, 11, 1)
 DAYS = 110
 
 # The last two sort one way by code point and the other way in UTF-16.
-AWKWARD_TICKERS = [" AAA ", "aaa", "", "NULL", 'Q"T,\\', "A.B", "TWO\nLINES", "ELEVEN_CHAR", "Ａ", "𝐀"]
+AWKWARD_TICKERS = [" AAA ", "aaa", "", "NULL", 'Q"T,\\', "A.B", "A\nB", "ELEVEN_CHAR", "Ａ", "𝐀"]
 
 
 def write_odd_market(folder: Path) -> None:
@@ -44,7 +44,10 @@ def _price_series(random: np.random.Generator) -> dict[str, list]:
         return list((start * np.cumprod(1 + market + random.normal(0, own, DAYS))).round(4))
 
     gaps = walk(20)
-    gaps[:2], gaps[10:14], gaps[40:45], gaps[-1] = [None] * 2, [None, math.nan, ..., math.inf], [...] * 5, None
+    gaps[:2] = [None, None]
+    gaps[10:14] = [None, math.nan, ..., math.inf]
+    gaps[40:45] = [...] * 5
+    gaps[-1] = None
     spike = walk(30)
     spike[35] *= 100
     wiped = walk(15)
@@ -98,7 +101,8 @@ def _quotes(random: np.random.Generator, series: dict[str, list]) -> list[tuple]
         ticker = tickers[random.integers(len(tickers))]
         number = int(random.choice([4, 4, 4, 5, 35, 36, 60, DAYS, DAYS + 1]))
         hours = float(random.choice([15, 15, 16.25, 20.99, 21, 23, 30, 900]))
-        answers.append((ticker, _on(number), series[ticker][0] * random.choice([0.75, 1, 1.1]), hours))
+        close = series[ticker][0] * random.choice([0.75, 1, 1.1])
+        answers.append((ticker, _on(number), close, hours))
     quotes = [quote(number, *answer) for number, answer in enumerate(answers, start=1)]
     return quotes + quotes[::7] + [quotes[3]] * 30
 
@@ -194,7 +198,8 @@ _BROKEN_LINES = [
     "2025-01-08 00:00:00,DESK,1",
     ",DESK,1",
     '2025-01-08,"",1',
-    *[f"2025-01-08,DESK,{text}" for text in ("NaN", "N/A", "12.5d", " 1", "1e999", "-", "0x1p3", "١")],
+    *[f"2025-01-08,DESK,{text}" for text in ("NaN", "N/A", "12.5d", " 1", "1e999", "-", "0x1p3")],
+    "2025-01-08,DESK,\N{ARABIC-INDIC DIGIT ONE}",
     "<p>" + "try again, " * 1500,
     '"' + "x" * 17_000,
 ]

@@ -74,7 +74,8 @@ def test_the_backbone_equals_kruskals_forest(spark, request, market, block_size)
 def test_steps_on_the_cluster_find_the_same_forest_and_groups(spark, links_per_task):
     random = np.random.default_rng(4)
     pairs = itertools.combinations([f"T{number:02d}" for number in range(30)], 2)
-    links = [(*pair, float(random.choice([-0.5, 0.2, 0.7]))) for pair in pairs if random.random() < 0.15]
+    linked = [pair for pair in pairs if random.random() < 0.15]
+    links = [(*pair, float(random.choice([-0.5, 0.2, 0.7]))) for pair in linked]
     # Ever stronger links make one long chain of merges.
     links += [(f"C{number:02d}", f"C{number + 1:02d}", number / 100) for number in range(12)]
     table = spark.createDataFrame(links, correlation.PAIR_SCHEMA)
@@ -125,7 +126,8 @@ def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market):
 
 
 def test_likely_peers_often_come_from_the_own_group(grouped_market):
-    peers = neighbours.likely_peers(materialize(pack_returns(grouped_market)), peers=1, bucket_size=100).collect()
+    series = materialize(pack_returns(grouped_market))
+    peers = neighbours.likely_peers(series, peers=1, bucket_size=100).collect()
     own_group = [row.ticker.split("-")[0] == row.peer.split("-")[0] for row in peers]
     assert len(peers) == 600 and np.mean(own_group) > 0.8
 

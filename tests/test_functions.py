@@ -64,12 +64,14 @@ def test_equal_values_have_a_deviation_of_exactly_zero(spark):
 
 
 def test_currency_text(spark):
-    texts = evaluate(spark, lambda x: formats.currency_text(x, 2), [1234.5, -3.2, -0.001, 1e21, None])
+    amounts = [1234.5, -3.2, -0.001, 1e21, None]
+    texts = evaluate(spark, lambda x: formats.currency_text(x, 2), amounts)
     assert texts == ["$1,234.50", "-$3.20", "$0.00", "$1" + ",000" * 7 + ".00", None]
 
 
 def test_percent_text(spark):
-    texts = evaluate(spark, lambda x: formats.percent_text(x, 2), [12.5, -0.0705, -1e-9, 0.0003, None])
+    ratios = [12.5, -0.0705, -1e-9, 0.0003, None]
+    texts = evaluate(spark, lambda x: formats.percent_text(x, 2), ratios)
     assert texts == ["1250.00%", "-7.05%", "0.00%", "0.03%", None]
 
 
@@ -79,11 +81,13 @@ def test_zero_counts_as_a_gain(spark):
 
 def test_hour_start_keeps_an_hour_that_the_session_zone_skips(spark):
     skipped = [dt.datetime(2025, 3, 9, 2, 30)]
-    assert evaluate(spark, dates.hour_start, skipped, "timestamp_ntz") == [dt.datetime(2025, 3, 9, 2)]
+    hours = evaluate(spark, dates.hour_start, skipped, "timestamp_ntz")
+    assert hours == [dt.datetime(2025, 3, 9, 2)]
 
 
 def test_long_date_text(spark):
-    assert evaluate(spark, dates.long_date_text, [dt.date(2026, 3, 3)], "date") == ["March 03, 2026"]
+    texts = evaluate(spark, dates.long_date_text, [dt.date(2026, 3, 3)], "date")
+    assert texts == ["March 03, 2026"]
 
 
 def test_a_trailing_window_needs_a_row():

@@ -45,7 +45,8 @@ def stop(*_, **__):
 
 def read_parts(path: Path) -> tuple[list[str], list[list[str]]]:
     """The header and, in the order of the part files, the rows of a CSV output."""
-    parts = [list(csv.reader(part.read_text().splitlines(True))) for part in sorted(path.glob("part-*"))]
+    texts = [part.read_text() for part in sorted(path.glob("part-*"))]
+    parts = [list(csv.reader(text.splitlines(keepends=True))) for text in texts]
     assert len({tuple(part[0]) for part in parts}) == 1
     return parts[0][0], [row for part in parts for row in part[1:]]
 
@@ -116,7 +117,8 @@ def test_loading_plain_files_keeps_rejects_and_bad_headers_aside(spark, tmp_path
 def test_appending_the_same_files_again_adds_nothing(spark, tmp_path):
     table_dir, quarantine_dir = str(tmp_path / "table"), str(tmp_path / "quarantine")
     price_table(spark, A=[None]).write.parquet(table_dir)
-    lines = line_table(spark, PRICES, ["2022-12-28,A,1", "2022-12-29,A,", "2022-12-29,A,2", "2022-12-29,A,3"])
+    texts = ["2022-12-28,A,1", "2022-12-29,A,", "2022-12-29,A,2", "2022-12-29,A,3"]
+    lines = line_table(spark, PRICES, texts)
 
     first = load.append_prices(lines, table_dir, quarantine_dir)
     assert tuples(spark.read.parquet(quarantine_dir), "line_text", "reason") == [
@@ -135,7 +137,7 @@ def test_accepted_and_quarantined_quotes_hold_each_quote_once(spark, odd_market_
     assert_same_rows(accepted.unionByName(quarantined.drop("reason")), quotes.distinct())
 
 
-def test_the_sql_side_can_be_rebuilt_and_other_sessions_see_its_views(spark, odd_market_dir, tmp_path):
+def test_the_sql_side_can_be_rebuilt_and_all_sessions_see_it(spark, odd_market_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     analyse.build_sql_side(warehouse, odd_market_dir)
     first = tuples(warehouse.read("worst_drawdown"))
@@ -186,7 +188,7 @@ class TestFullRefresh:
             job.export()
 
 
-def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_merge_can_be_stopped_and_repeated_without_harm(spark, tmp_path, monkeypatch):
     prices, quotes = price_table(spark, B=[9, 11]), quote_table(spark, FEED[:2])
     table = updates.price_table(spark, str(tmp_path))
     table.start_from(prices)
@@ -195,7 +197,8 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark,
         updates.merge_quotes(prices, quotes, table.path)
     assert_same_rows(table.read(), prices)
 
-    outcomes = [tuples(updates.merge_quotes(prices, quotes, table.path), "outcome") for _ in range(2)]
+    merges = [updates.merge_quotes(prices, quotes, table.path) for _ in range(2)]
+    outcomes = [tuples(merge, "outcome") for merge in merges]
     assert outcomes == [[("inserted",), ("updated",)], [("confirmed",), ("confirmed",)]]
     assert_same_rows(table.read(), price_table(spark, B=[10, 11, 12]))
 
@@ -241,7 +244,8 @@ def test_portfolio_series_share_their_members_calendar(spark, tmp_path):
 
 
 def test_report_sheets_come_with_headers_and_a_stamp(spark, tmp_path):
-    prices, lists = price_table(spark, A=[1, 2], B=[3, 3]), portfolio_table(spark, (["B", "A"], None, None))
+    prices = price_table(spark, A=[1, 2], B=[3, 3])
+    lists = portfolio_table(spark, (["B", "A"], None, None))
     sizes = publish.write_report_sheets(prices, lists, dt.date(2023, 1, 5), str(tmp_path))
     assert tuples(sizes) == [
         (1, "Daily Prices", 2, 3, "January 05, 2023"),
@@ -255,7 +259,7 @@ def test_report_sheets_come_with_headers_and_a_stamp(spark, tmp_path):
 def test_named_queries_see_all_three_tables(spark, odd_market_dir, tmp_path):
     queries = {
         "longest": "SELECT max(trading_days) AS days FROM portfolio_summary",
-        "nothing": "SELECT * FROM stock_prices JOIN stock_returns USING (ticker, trade_date) LIMIT 0",
+        "nothing": "SELECT * FROM stock_prices NATURAL JOIN stock_returns LIMIT 0",
     }
     exports = export_named_queries(read_prices(spark, odd_market_dir), queries, str(tmp_path))
     assert exports["longest"].row_count == 1

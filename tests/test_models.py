@@ -79,12 +79,15 @@ def test_a_portfolio_with_more_members_than_days(spark, members_per_task):
     moves = (random.normal(0, 0.01, 60) + random.normal(0, 0.01, (90, 60))).round(6)
     moves[0, 7], moves[1] = 99, moves[2]
     series = {f"T{number}": row for number, row in enumerate(moves)}
-    returns, lists = return_table(spark, **series), portfolio_table(spark, (list(series), None, None))
+    returns = return_table(spark, **series)
+    lists = portfolio_table(spark, (list(series), None, None))
     mix = allocation.minimum_variance_weights(returns, lists, members_per_task=members_per_task)
     assert_lowest_variance(mix.toPandas(), return_matrix(returns))
 
 
-def garch_losses(moves: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def garch_losses(
+    moves: np.ndarray, alpha: np.ndarray, beta: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The loss and the next variance of each pair of parameters, one day at a time."""
     errors, target = moves - moves.mean(), moves.var()
     variance, loss = np.full(len(alpha), target), 0
@@ -98,7 +101,8 @@ def test_no_grid_point_beats_the_garch_fit(spark, data_dir):
     returns = daily_returns(spark, data_dir)
     matrix, fits = return_matrix(returns), garch.fit_garch(returns, min_days=100).collect()
     grid = [(a / 50, b / 50) for a, b in itertools.product(range(50), repeat=2) if a + b < 50]
-    assert {fit.ticker for fit in fits} == set(matrix.columns[(matrix.count() >= 100) & (matrix.nunique() > 1)])
+    eligible = matrix.columns[(matrix.count() >= 100) & (matrix.nunique() > 1)]
+    assert {fit.ticker for fit in fits} == set(eligible)
     for fit in fits:
         moves = matrix[fit.ticker].dropna().to_numpy()
         losses, variances = garch_losses(moves, *np.array([(fit.alpha, fit.beta), *grid]).T)
@@ -112,7 +116,8 @@ def test_regimes_recover_planted_spells_despite_a_spike_and_gaps(spark):
     is_rough = np.repeat([False, True, False, True, False], [200, 60, 250, 90, 150])
     moves = np.random.default_rng(8).normal(0, np.where(is_rough, 0.03, 0.01)).round(6)
     moves[100], moves[300:320] = 99, 0
-    returns = return_table(spark, A=moves, FLAT=[0] * 50, SHORT=[None, 0.1], LONGER=[0.01, -0.01] * 450)
+    others = {"FLAT": [0] * 50, "SHORT": [None, 0.1], "LONGER": [0.01, -0.01] * 450}
+    returns = return_table(spark, A=moves, **others)
     labelled = regimes.volatility_regimes(returns)
     days = labelled.where("ticker = 'A'").toPandas().sort_values("trade_date")
 
@@ -149,14 +154,18 @@ def test_fall_risk_ranks_held_out_falls_above_other_months(spark, large_market_d
     ],
     ids=["volatility", "fall"],
 )
-def test_forecasts_cover_their_cases_and_never_look_ahead(spark, market_dir, model, forecast, statement):
+def test_forecasts_cover_their_cases_and_never_look_ahead(
+    spark, market_dir, model, forecast, statement
+):
     prices = read_prices(spark, market_dir)
-    shaken = F.col("close_price") * F.when(F.col("trade_date") >= TEST_FROM, F.dayofmonth("trade_date")).otherwise(1)
-    original, altered = model(prices, TEST_FROM), model(prices.withColumn("close_price", shaken), TEST_FROM)
+    shock = F.when(F.col("trade_date") >= TEST_FROM, F.dayofmonth("trade_date")).otherwise(1)
+    original = model(prices, TEST_FROM)
+    altered = model(prices.withColumn("close_price", F.col("close_price") * shock), TEST_FROM)
     first_month = F.col("year_month") == f"{TEST_FROM:%Y-%m}"
 
     assert_same_rows(original.drop(forecast), run_sql(market_dir, statement))
-    assert tuples(original.where(first_month), "ticker", forecast) == tuples(altered.where(first_month), "ticker", forecast)
+    before, after = (rows.where(first_month) for rows in (original, altered))
+    assert tuples(before, "ticker", forecast) == tuples(after, "ticker", forecast)
 
 
 def test_forecasts_fall_back_on_a_rule_of_thumb_without_training_months(spark, odd_market_dir):

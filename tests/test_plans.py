@@ -53,7 +53,7 @@ def operators(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("query", ONE_SHUFFLE, ids=lambda query: query.__name__)
-def test_per_ticker_analytics_scan_once_shuffle_once_and_stay_in_the_jvm(spark, market_dir, plan_of, query):
+def test_analytics_scan_once_shuffle_once_and_stay_in_the_jvm(spark, market_dir, plan_of, query):
     steps = operators(plan_of(query(spark, market_dir)))
     assert steps.count("Scan") == steps.count("Exchange") == 1
     assert not any("Python" in step or "Arrow" in step for step in steps)

@@ -19,7 +19,8 @@ def test_members_are_distinct_non_null_and_matched_exactly(spark):
 def test_a_ticker_in_every_portfolio_is_spread_over_the_tasks(spark):
     lists = portfolio_table(spark, *[(["HOT"], None, None)] * 3000)
     sliced = membership.slice_by_portfolio(price_table(spark, HOT=range(20)), lists)
-    loads = [row["count"] for row in sliced.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    tasks = sliced.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    loads = values(tasks, "count", "task")
     assert sum(loads) == 60_000
     assert max(loads) < sum(loads) / 3
 
@@ -32,7 +33,8 @@ def test_peaks_restart_with_the_period(spark):
 
 def test_equal_weight_leaves_out_members_without_a_usable_return(spark):
     returns = return_table(spark, A=[-0.5, 0.5, 1.0], B=[0.0, -1.0, None])
-    growth = portfolios.equal_weight_growth(returns, portfolio_table(spark, (["A", "B"], None, None)))
+    lists = portfolio_table(spark, (["A", "B"], None, None))
+    growth = portfolios.equal_weight_growth(returns, lists)
     assert tuples(growth) == [
         (1, day(0), 2, 0.75, 0.75, 1),
         (1, day(1), 1, 1.5, 1.125, 1.125),
@@ -43,7 +45,8 @@ def test_equal_weight_leaves_out_members_without_a_usable_return(spark):
 def test_opposite_members_diversify_all_volatility_away(spark):
     prices = price_table(spark, A=[100, 110, 143, 243.1], B=[100, 130, 143], IDLE=[None])
     lists = portfolio_table(spark, (["A", "B", "IDLE"], None, None), (["A"], day(3), None))
-    assert tuples(portfolios.diversification(prices, lists)) == [(1, 2, 2, 0, pytest.approx(0.1 * 252**0.5))]
+    volatilities = portfolios.diversification(prices, lists)
+    assert tuples(volatilities) == [(1, 2, 2, 0, pytest.approx(0.1 * 252**0.5))]
 
 
 def test_a_portfolio_cut_into_tiles_has_the_same_correlations(spark, odd_market_dir):

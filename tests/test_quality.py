@@ -21,7 +21,9 @@ def test_a_gap_does_not_break_a_stale_run(spark):
 
 def test_an_outlier_needs_thirty_varying_returns_before_it(spark):
     calm = [0.01, -0.01] * 15
-    returns = return_table(spark, A=[*calm, 0.07], MILD=[*calm, 0.05], FLAT=[0.01] * 30 + [1], NEW=[*calm[1:], 1])
+    returns = return_table(
+        spark, A=[*calm, 0.07], MILD=[*calm, 0.05], FLAT=[0.01] * 30 + [1], NEW=[*calm[1:], 1]
+    )
     assert tuples(prices.return_outliers(returns)) == [(day(30), "A", 0.07, pytest.approx(7))]
 
 
@@ -52,7 +54,7 @@ def test_a_mismatch_is_more_than_the_last_digit_or_a_lone_null(spark):
 
 def test_a_readable_line_can_break_several_rules(spark):
     # Made-up lines, broken on purpose.
-    lines = ["2024-01-02,ELEVEN_CHAR,", "2024-01-02,ELEVEN_CHAR,1e6", ",,", "2024-01-02,ELEVEN_CHAR,x"]
+    lines = [f"2024-01-02,ELEVEN_CHAR,{price}" for price in ("", "1e6", "x")] + [",,"]
     violations = deliveries.constraint_violations(line_table(spark, PRICES, lines), PRICES)
     assert dict(tuples(violations, "rule", "violations")) == {
         "unreadable": 1,

@@ -3,7 +3,7 @@ import math
 
 import pytest
 
-from tests.builders import day, quote, quote_table, tuples
+from tests.builders import day, quote, quote_table, tuples, values
 from tests.comparison import assert_same_rows, run_sql
 from tidemark.operators import quotes
 from tidemark.quality.quotes import close_revisions, judge_bars
@@ -60,8 +60,9 @@ def test_a_bar_gets_the_first_reason_that_applies(spark):
         quote(5, "A", day(0), 5, high=4),
         quote(6, "A", day(0), 5, high=math.nan, low=math.nan),
     ]
-    reasons = [reason for _, reason in tuples(judge_bars(quote_table(spark, feed * 2)), "quote_id", "reason")]
-    assert reasons == ["no_ticker", "ticker_too_long", "no_close", "not_positive", "outside_range", None]
+    judged = judge_bars(quote_table(spark, feed * 2))
+    faults = ["no_ticker", "ticker_too_long", "no_close", "not_positive", "outside_range"]
+    assert values(judged, "reason", "quote_id") == [*faults, None]
 
 
 @pytest.mark.usefixtures("many_slices")

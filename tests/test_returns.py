@@ -10,7 +10,8 @@ from tidemark.operators import calendar, periods, reshape, returns, series
 
 def test_a_gap_day_returns_zero_and_the_next_day_carries_the_move(spark):
     prices = price_table(spark, GAP=[None, 20, 22, math.nan, 18, ..., 27])
-    assert values(returns.daily_returns(prices), "daily_return") == [None, None, 0.1, 0, -0.181818, 0.5]
+    daily = returns.daily_returns(prices)
+    assert values(daily, "daily_return") == [None, None, 0.1, 0, -0.181818, 0.5]
 
 
 def test_there_is_no_return_after_a_zero_close(spark):
@@ -27,7 +28,8 @@ def test_unpadded_returns_are_missing_around_null_and_absent_days(spark):
 
 def test_cumulative_returns_follow_the_price(spark):
     daily = returns.daily_returns(price_table(spark, A=[100, 110, 99, 110, 99, 108.9]))
-    assert values(returns.cumulative_returns(daily), "cumulative_return") == [0.1, -0.01, 0.1, -0.01, 0.089]
+    cumulative = returns.cumulative_returns(daily)
+    assert values(cumulative, "cumulative_return") == [0.1, -0.01, 0.1, -0.01, 0.089]
 
 
 def test_best_and_worst_days_keep_ties(spark):
@@ -59,7 +61,7 @@ def test_linked_periods_compound_to_the_total_return(spark):
     prices = price_table(spark, A=[100 + (number * 7) % 23 for number in range(90)])
     linked = periods.linked_returns(prices).toArrow().to_pandas()
     growth = (1 + linked.period_return).groupby(linked.period_kind).prod()
-    assert growth.to_dict() == pytest.approx(dict.fromkeys(["week", "quarter", "year"], 1.02), abs=1e-5)
+    assert growth[["week", "quarter", "year"]].to_numpy() == pytest.approx(1.02, abs=1e-5)
 
 
 def test_linked_periods_reject_an_unknown_kind(spark):
@@ -69,7 +71,7 @@ def test_linked_periods_reject_an_unknown_kind(spark):
 
 def test_a_trailing_horizon_starts_at_the_last_close_before_it(spark):
     prices = price_table(spark, A=[80, 100, *[...] * 65, 120])
-    assert tuples(periods.trailing_returns(prices), "months", "as_of", "base_date", "trailing_return") == [
+    assert tuples(periods.trailing_returns(prices).drop("ticker")) == [
         (1, dt.date(2023, 3, 31), day(1), 0.2),
         (3, dt.date(2023, 3, 31), day(1), 0.2),
     ]

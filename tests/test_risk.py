@@ -75,7 +75,8 @@ def test_equal_ratios_share_a_place_and_leave_a_gap(spark):
 
 def test_beta_recovers_a_known_line(spark):
     market = np.random.default_rng(2).normal(0, 0.01, 60).round(4)
-    returns = return_table(spark, IDX=market, A=0.001 + 2 * market, FLAT=[0.1] * 60, SHORT=market[:59])
+    others = {"A": 0.001 + 2 * market, "FLAT": [0.1] * 60, "SHORT": market[:59]}
+    returns = return_table(spark, IDX=market, **others)
     line, flat = tuples(benchmark.market_beta(returns, "IDX"))
     assert line == ("A", 60, pytest.approx(2), pytest.approx(0.001), pytest.approx(1))
     assert flat == ("FLAT", 60, 0, pytest.approx(0.1), None)

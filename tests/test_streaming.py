@@ -29,7 +29,8 @@ def test_a_restarted_stream_takes_in_only_the_new_files(spark, tmp_path):
 
     write_table(tmp_path, "quote_feed", [quote(1, "A", day(0), 10)], part="first")
     assert catch_up() == [(1, 1)]
-    write_table(tmp_path, "quote_feed", [quote(1, "A", day(0), 10), quote(2, "B", day(0), 5)], part="second")
+    later = [quote(1, "A", day(0), 10), quote(2, "B", day(0), 5)]
+    write_table(tmp_path, "quote_feed", later, part="second")
     assert catch_up() == [(3, 2)]
 
 
@@ -75,7 +76,8 @@ def test_an_older_quote_that_arrives_later_changes_nothing(spark, tmp_path):
 
 
 def test_a_correction_withdraws_an_alert(spark, tmp_path):
-    prices, lists = price_table(spark, A=[100, 70], B=[10, 8, 7]), portfolio_table(spark, (["B"], None, None))
+    prices = price_table(spark, A=[100, 70], B=[10, 8, 7])
+    lists = portfolio_table(spark, (["B"], None, None))
     live = DrawdownAlerts(spark, str(tmp_path), prices, lists)
     assert tuples(live.read()) == [(day(1), "A", -0.3, 0), (day(1), "B", -0.2, 1)]
     live.apply(quote_table(spark, [quote(1, "A", day(1), 95)]), 1)
@@ -108,4 +110,5 @@ def test_a_return_waits_for_its_price(spark, tmp_path):
     prices = line_table(spark, PRICES, ["2022-12-28,A,5", "2022-12-29,A,"])
     live.apply(prices.withColumn("source", F.lit("price_csv")), 2)
     assert tuples(live.read()) == [(day(0), "A", 5, True, 0.1), (day(1), "A", None, False, None)]
-    assert tuples(live.rejected(), "source", "line_id", "reason") == [("return_csv", 3, "bad_number")]
+    rejected = tuples(live.rejected(), "source", "line_id", "reason")
+    assert rejected == [("return_csv", 3, "bad_number")]

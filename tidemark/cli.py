@@ -162,14 +162,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Callable[[SparkSession, Options], None], *shared):
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        purpose = run.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         command.add_argument("input", help="folder of the input tables or delivered files")
         command.add_argument("output", help="folder for everything that the command writes")
         command.set_defaults(run=run)
         return command
 
     catalog = argparse.ArgumentParser(add_help=False)
-    catalog.add_argument("--database", help="database of the tables (default: named after the folder)")
+    catalog.add_argument("--database", help="the tables' database (default: one per folder)")
     history = argparse.ArgumentParser(add_help=False)
     history.add_argument("--tickers", nargs="+", help="tickers to include (default: all)")
     history.add_argument("--start", type=dt.date.fromisoformat, help="first day")
@@ -192,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("report", _report).add_argument(
         "--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="date of the stamp"
     )
-    add("export-sql", _export_sql).add_argument("files", nargs="+", type=Path, help="one query each")
+    add("export-sql", _export_sql).add_argument("files", nargs="+", type=Path, help="a query each")
     follow = add("follow", _follow)
     follow.add_argument("table", choices=list(_LIVE_TABLES))
     follow.add_argument("--every", help="interval such as '1 minute' (default: catch up and stop)")

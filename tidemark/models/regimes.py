@@ -84,7 +84,8 @@ def _fit(squares: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     stay = np.full_like(scales, _PRIOR_STAY)
     for _ in range(_ITERATIONS):
         closeness = 1 / (1 + squares / (_TAIL_DEGREES * scales[:, None]))
-        odds = np.sqrt(scales[0] / scales[1]) * (closeness[1] / closeness[0]) ** ((_TAIL_DEGREES + 1) / 2)
+        tail_odds = (closeness[1] / closeness[0]) ** ((_TAIL_DEGREES + 1) / 2)
+        odds = np.sqrt(scales[0] / scales[1]) * tail_odds
         rough, stays_rough = _smooth(np.where(observed, odds, 1.0), stay)
 
         states = np.stack([1 - rough, rough])

@@ -8,7 +8,7 @@ from tidemark.functions.numeric import RATIO_PLACES, RETURN_PLACES, round_half_a
 from tidemark.functions.windows import in_date_order, trailing
 from tidemark.operators.series import return_days
 
-# The share of a sum of squares that rounding can leave behind when the sum is too large to be exact.
+# The share of a sum of squares that rounding can leave behind once it is too large to be exact.
 _ROUNDING_NOISE = 2e-15
 
 

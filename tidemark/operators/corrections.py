@@ -14,7 +14,8 @@ def classify_closes(closes: DataFrame, stored: DataFrame) -> DataFrame:
     The outcome is ``inserted`` without a stored row, ``confirmed`` if the price is the same, and
     ``updated`` otherwise.
     """
-    old = stored.select(*DAY_KEY, F.col("close_price").alias("old_price"), F.lit(True).alias("known"))
+    old_price, known = F.col("close_price").alias("old_price"), F.lit(True).alias("known")
+    old = stored.select(*DAY_KEY, old_price, known)
     outcome = (
         F.when(F.col("known").isNull(), "inserted")
         .when(F.col("close_price") == F.col("old_price"), "confirmed")

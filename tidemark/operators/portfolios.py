@@ -34,7 +34,7 @@ def member_summaries(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     own_moves = F.array_compact(F.slice("moves", 2, F.size("moves")))
     series = slice_packed(packed, portfolios, ["closes", "moves"]).withColumn("moves", own_moves)
     figures = summary_columns(
-        dates=(F.date_from_unix_date(F.array_min("days")), F.date_from_unix_date(F.array_max("days"))),
+        dates=tuple(F.date_from_unix_date(F.element_at("days", end)) for end in (1, -1)),
         closes=(F.element_at("closes", 1), F.element_at("closes", -1)),
         volatility=annualise(arrays.sample_deviation("moves")),
         deepest_fall=arrays.deepest_fall("closes"),
@@ -100,7 +100,9 @@ def diversification(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
     per_member = materialize(
         cells.groupBy("portfolio_id", "active_members", "ticker").agg(
-            F.count("*").alias("days"), deviation("total").alias("total"), deviation("own").alias("own")
+            F.count("*").alias("days"),
+            deviation("total").alias("total"),
+            deviation("own").alias("own"),
         )
     )
     mean_own = F.avg("own")
@@ -110,5 +112,6 @@ def diversification(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
         annualise(mixed / _UNITS_PER_RETURN).alias("portfolio_vol"),
         annualise(mean_own / _UNITS_PER_RETURN).alias("mean_member_vol"),
     )
-    active = per_member.groupBy("portfolio_id").agg(F.count_distinct("ticker").alias("active_members"))
+    all_active = F.count_distinct("ticker").alias("active_members")
+    active = per_member.groupBy("portfolio_id").agg(all_active)
     return active.join(groups, active.columns).where(F.col("complete_days") >= 2)

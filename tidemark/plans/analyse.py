@@ -99,7 +99,9 @@ def export_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Export]:
         return dict(zip(ANALYSES, run_each(warehouse.spark, export, ANALYSES)))
 
 
-def refresh_from_delivery(warehouse: Warehouse, input_dir: str, output_dir: str) -> dict[str, Export]:
+def refresh_from_delivery(
+    warehouse: Warehouse, input_dir: str, output_dir: str
+) -> dict[str, Export]:
     """Make the three tables anew from a delivery and export the seven standard results."""
     load_tables(warehouse, input_dir, reset=True)
     return export_analyses(warehouse, output_dir)
@@ -113,7 +115,8 @@ def build_sql_side(warehouse: Warehouse, input_dir: str) -> list[str]:
     """
     load_tables(warehouse, input_dir, reset=True)
     with _ordered_tables(warehouse) as tables:
-        results = {name: partial(it.compute, tables[it.source]) for name, it in ANALYSES.items()} | {
+        results = {name: partial(it.compute, tables[it.source]) for name, it in ANALYSES.items()}
+        results |= {
             "worst_drawdown": partial(worst_drawdown, tables[PRICES]),
             "series_coverage": partial(series_coverage, tables[PRICES]),
             "missing_returns": partial(missing_returns, tables[PRICES], tables[RETURNS]),

@@ -1,6 +1,6 @@
 """Checks of the stored price table and the returns derived from it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import compound_return, earliest, latest
@@ -81,7 +81,7 @@ def stale_runs(prices: DataFrame, min_days: int = 5) -> DataFrame:
 
 def return_outliers(returns: DataFrame, window: int = 30, limit: float = 6.0) -> DataFrame:
     """Returns more than ``limit`` deviations from the mean of the ``window`` returns before."""
-    recent = in_date_order().rowsBetween(-window, Window.currentRow - 1)
+    recent = in_date_order().rowsBetween(-window, -1)
     judged = return_days(returns).withColumns(
         {
             "row_no": F.row_number().over(in_date_order()),
@@ -89,8 +89,9 @@ def return_outliers(returns: DataFrame, window: int = 30, limit: float = 6.0) ->
             "deviation": F.stddev_pop("daily_return").over(recent),
         }
     )
+    z_score = F.try_divide(F.col("daily_return") - F.col("mean"), "deviation")
     return (
-        judged.withColumn("z_score", F.try_divide(F.col("daily_return") - F.col("mean"), "deviation"))
+        judged.withColumn("z_score", z_score)
         .where((F.col("row_no") > window) & (F.abs("z_score") > limit))
         .select("trade_date", "ticker", "daily_return", "z_score")
     )

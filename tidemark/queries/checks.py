@@ -119,7 +119,7 @@ MONTHLY_RECONCILIATION_SQL = f"""
     )
     SELECT ticker, monthly_days, summary_days, monthly_days - (summary_days - 1) AS extra_days,
            compounded_return, total_return,
-           coalesce(abs(compounded_return - total_return) <= 0.0002 * (1 + abs(total_return)), false)
+           (abs(compounded_return - total_return) <= 0.0002 * (1 + abs(total_return))) IS true
                AS agrees
     FROM from_months JOIN from_closes USING (ticker)
 """

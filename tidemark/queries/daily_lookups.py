@@ -48,7 +48,8 @@ def closes_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "quoted": feed_prices(read_quotes(spark, data_dir)),
         "delivered": delivered_prices(spark, data_dir),
     }
-    return stack(priced_days(rows).withColumn("source", F.lit(name)) for name, rows in sources.items())
+    labelled = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    return priced_days(stack(labelled))
 
 
 CLOSES_BY_SOURCE_SQL = f"""
@@ -65,7 +66,8 @@ def filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILLED_PRICES_SQL = f"""
-    SELECT trade_date, ticker, close_price, filled_price FROM ({ALIGN_AND_FILL_SQL}) WHERE was_stored
+    SELECT trade_date, ticker, close_price, filled_price
+    FROM ({ALIGN_AND_FILL_SQL}) WHERE was_stored
 """
 
 
@@ -139,7 +141,10 @@ def _with_year_ends(prices: DataFrame) -> DataFrame:
     year = Window.partitionBy("ticker", F.year("trade_date")).orderBy("trade_date")
     whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return prices.withColumns(
-        {"opening": F.first("close_price").over(whole), "closing": F.last("close_price").over(whole)}
+        {
+            "opening": F.first("close_price").over(whole),
+            "closing": F.last("close_price").over(whole),
+        }
     )
 
 
@@ -228,7 +233,8 @@ def standardised_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 STANDARDISED_RETURNS_SQL = f"""
     WITH {sql.STORED}
     SELECT trade_date, ticker,
-           (daily_return - avg(daily_return) OVER own) / nullif(stddev_pop(daily_return) OVER own, 0)
+           (daily_return - avg(daily_return) OVER own)
+               / nullif(stddev_pop(daily_return) OVER own, 0)
                AS z_score
     FROM moves WINDOW own AS (PARTITION BY ticker)
 """

@@ -20,7 +20,9 @@ DOWNLOAD_CELLS_SQL = """
            download_id, trade_date,
            coalesce(cell.ticker, if(len(requested) = 1, requested[1], NULL)) AS ticker,
            cell.field_name AS field_name, if(isfinite(cell.amount), cell.amount, NULL) AS amount
-    FROM (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM wide_downloads)
+    FROM (
+        SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM wide_downloads
+    )
     WHERE ticker NOTNULL ORDER BY place
 """
 

@@ -40,7 +40,8 @@ def open_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPEN_TO_CLOSE_SQL = f"""
     SELECT DISTINCT quote_id, ticker, trade_date,
-           if(isfinite(adj_close) AND isfinite(adj_open), {sql.change("adj_close", "adj_open")}, NULL)
+           if(isfinite(adj_close) AND isfinite(adj_open),
+              {sql.change("adj_close", "adj_open")}, NULL)
                AS open_to_close
     FROM quote_feed
 """
@@ -81,11 +82,11 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.feed_coverage(read_quotes(spark, data_dir))
 
 
-EXACT_COVERAGE_SQL = """
+EXACT_COVERAGE_SQL = f"""
     SELECT period, count(*) AS deliveries, count(DISTINCT ticker) AS tickers,
            count(DISTINCT (ticker, trade_date)) AS ticker_days
     FROM (
-        SELECT *, unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) AS period
+        SELECT *, unnest([{sql.MONTH}, {sql.YEAR}, 'all']) AS period
         FROM quote_feed WHERE ticker NOTNULL AND isfinite(adj_close)
     )
     GROUP BY period

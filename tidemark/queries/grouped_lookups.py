@@ -30,7 +30,8 @@ def monthly_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_TRADING_DAYS_SQL = f"""
-    SELECT {sql.MONTH} AS year_month, ticker, count(*) AS trading_days FROM ({CLOSES_SQL}) GROUP BY ALL
+    SELECT {sql.MONTH} AS year_month, ticker, count(*) AS trading_days
+    FROM ({CLOSES_SQL}) GROUP BY ALL
 """
 
 
@@ -41,7 +42,8 @@ def market_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARKET_SIZE_BY_MONTH_SQL = f"""
-    SELECT {sql.MONTH} AS year_month, count(DISTINCT ticker) AS tickers FROM ({CLOSES_SQL}) GROUP BY ALL
+    SELECT {sql.MONTH} AS year_month, count(DISTINCT ticker) AS tickers
+    FROM ({CLOSES_SQL}) GROUP BY ALL
 """
 
 
@@ -96,7 +98,8 @@ def yearly_swing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 YEARLY_SWING_SQL = f"""
-    SELECT yr, ticker, {sql.away(sql.change("high", "low"), 4)} AS swing FROM ({YEARLY_PRICE_RANGE_SQL})
+    SELECT yr, ticker, {sql.away(sql.change("high", "low"), 4)} AS swing
+    FROM ({YEARLY_PRICE_RANGE_SQL})
 """
 
 
@@ -154,7 +157,8 @@ def market_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARKET_DISPERSION_SQL = f"""
-    WITH {sql.STORED} SELECT trade_date, stddev_samp(daily_return) AS dispersion FROM moves GROUP BY ALL
+    WITH {sql.STORED}
+    SELECT trade_date, stddev_samp(daily_return) AS dispersion FROM moves GROUP BY ALL
 """
 
 
@@ -200,12 +204,16 @@ ANNUAL_GROWTH_RATE_SQL = f"""
 def last_priced(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ticker was last priced, as ISO text and as a report stamp."""
     last_date = F.max("trade_date")
-    texts = [dates.day_text(last_date).alias("as_of"), dates.long_date_text(last_date).alias("stamp")]
+    texts = [
+        dates.day_text(last_date).alias("as_of"),
+        dates.long_date_text(last_date).alias("stamp"),
+    ]
     return closes(spark, data_dir).groupBy("ticker").agg(*texts)
 
 
 LAST_PRICED_SQL = f"""
-    SELECT ticker, max(trade_date)::VARCHAR AS as_of, strftime(max(trade_date), '%B %d, %Y') AS stamp
+    SELECT ticker, max(trade_date)::VARCHAR AS as_of,
+           strftime(max(trade_date), '%B %d, %Y') AS stamp
     FROM ({CLOSES_SQL}) GROUP BY ticker
 """
 

@@ -76,7 +76,8 @@ def summary_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered summary files, write them out under their display headers, read back."""
     folder = new_run_folder(spark, "summary")
     lines = read_delivery(spark, data_dir, SUMMARY)
-    load.accept_delivery(lines, SUMMARY, folder, lambda rows: write_table_csv(rows, SUMMARY, folder))
+    write = partial(write_table_csv, layout=SUMMARY, folder=folder)
+    load.accept_delivery(lines, SUMMARY, folder, write)
     return read_table_csv(spark, SUMMARY, folder)
 
 

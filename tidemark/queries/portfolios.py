@@ -83,7 +83,9 @@ DIVERSIFICATION_SQL = f"""
     ),
     singles AS (
         SELECT portfolio_id, count(*) AS active_members, avg(own) * sqrt(252) AS mean_member_vol
-        FROM (SELECT portfolio_id, ticker, stddev_pop(daily_return) AS own FROM complete GROUP BY ALL)
+        FROM (
+            SELECT portfolio_id, ticker, stddev_pop(daily_return) AS own FROM complete GROUP BY ALL
+        )
         GROUP BY ALL
     )
     SELECT portfolio_id, active_members, complete_days, portfolio_vol, mean_member_vol

@@ -21,7 +21,8 @@ _ALL_CHARTS = """
     LEFT JOIN vw_cumulative_returns USING (ticker, trade_date)
 """
 _MOVING_AVERAGE = """
-    SELECT trade_date, ticker, close_price, daily_return, avg(close_price) OVER recent AS avg_close_30
+    SELECT trade_date, ticker, close_price, daily_return,
+           avg(close_price) OVER recent AS avg_close_30
     FROM stock_prices JOIN stock_returns USING (ticker, trade_date)
     WINDOW recent AS (PARTITION BY ticker ORDER BY trade_date ROWS 29 PRECEDING)
 """
@@ -127,7 +128,8 @@ PORTFOLIO_SUMMARIES_SQL = f"""
 def report_sheet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three-sheet report of every portfolio, and describe each sheet."""
     prices, portfolios = read_prices(spark, data_dir), read_portfolios(spark, data_dir)
-    return publish.write_report_sheets(prices, portfolios, RUN_DATE, new_run_folder(spark, "report"))
+    folder = new_run_folder(spark, "report")
+    return publish.write_report_sheets(prices, portfolios, RUN_DATE, folder)
 
 
 REPORT_SHEET_SIZES_SQL = f"""

@@ -24,7 +24,8 @@ _PREPARED = f"""
         FROM (SELECT DISTINCT ticker FROM chosen)
     ),
     aligned AS (
-        SELECT trade_date, ticker, close_price FROM slots LEFT JOIN chosen USING (ticker, trade_date)
+        SELECT trade_date, ticker, close_price
+        FROM slots LEFT JOIN chosen USING (ticker, trade_date)
     ),
     prepared AS ({sql.padded_returns("aligned")})
 """
@@ -93,7 +94,8 @@ def sql_side_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         "vw_monthly_performance": F.count("*").alias("months"),
     }
     for table, figure in figures.items():
-        overview = overview.join(warehouse.read(table).groupBy("ticker").agg(figure), "ticker", "left")
+        per_ticker = warehouse.read(table).groupBy("ticker").agg(figure)
+        overview = overview.join(per_ticker, "ticker", "left")
     return overview.fillna({"months": 0})
 
 
@@ -129,9 +131,10 @@ REFRESHED_MONTHS_SQL = f"""
 
 
 def merged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's new days and corrections into a copy of the price table, and read it back."""
+    """Merge the feed's new days and corrections into a copy of the price table; read it back."""
     folder = new_run_folder(spark, "prices")
-    merged = updates.merge_quotes(read_prices(spark, data_dir), read_quotes(spark, data_dir), folder)
+    prices, quotes = read_prices(spark, data_dir), read_quotes(spark, data_dir)
+    merged = updates.merge_quotes(prices, quotes, folder)
     was_quoted = F.col("outcome").isNotNull()
     rows = updates.price_table(spark, folder).read()
     return rows.join(merged.drop("close_price"), list(DAY_KEY), "left").select(
@@ -157,7 +160,11 @@ def changed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, quotes = read_prices(spark, data_dir), read_quotes(spark, data_dir)
     changes = updates.update_results(prices, quotes, new_run_folder(spark, "results"))
     return changes.where(F.col("change") != "price").select(
-        "trade_date", "ticker", "daily_return", "drawdown", (F.col("change") == "new").alias("is_new")
+        "trade_date",
+        "ticker",
+        "daily_return",
+        "drawdown",
+        (F.col("change") == "new").alias("is_new"),
     )
 
 

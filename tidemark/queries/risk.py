@@ -95,7 +95,8 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DRAWDOWN_EPISODES_SQL = f"""
     WITH days AS (
-        SELECT *, lag(trade_date) OVER series AS day_before, lead(trade_date) OVER series AS day_after,
+        SELECT *, lag(trade_date) OVER series AS day_before,
+               lead(trade_date) OVER series AS day_after,
                count(*) FILTER (close_price = peak_price) OVER series AS episode
         FROM ({DRAWDOWN_SQL}) WHERE close_price NOTNULL WINDOW series AS ({sql.BY_DATE})
     )
@@ -156,6 +157,7 @@ ROLLING_INDEX_CORRELATION_SQL = f"""
     SELECT trade_date, ticker,
            if(min(daily_return) OVER recent < max(daily_return) OVER recent
                   AND min(index_return) OVER recent < max(index_return) OVER recent,
-              {sql.away("corr(daily_return, index_return) OVER recent", 4)}, NULL) AS correlation_30d
+              {sql.away("corr(daily_return, index_return) OVER recent", 4)},
+              NULL) AS correlation_30d
     FROM ({INDEX_PAIRS_SQL}) WINDOW recent AS ({sql.LAST_30}) QUALIFY count(*) OVER recent = 30
 """

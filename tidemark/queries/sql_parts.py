@@ -161,7 +161,8 @@ def valid_series_lines(table: str, value: str) -> str:
     return f"""
         SELECT line_id, {as_date("f1")} AS trade_date, f2 AS ticker, {as_number("f3")} AS {value}
         FROM ({split_lines(table, 3)})
-        WHERE is_whole AND trade_date NOTNULL AND ticker NOTNULL AND (f3 ISNULL OR isfinite({value}))
+        WHERE is_whole AND trade_date NOTNULL AND ticker NOTNULL
+          AND (f3 ISNULL OR isfinite({value}))
     """
 
 

@@ -91,7 +91,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def spread_in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Like ``spread``, into ranges of ``keys``, for a step whose output is written in that order."""
+    """Like ``spread``, into ranges of ``keys``, for output that is written in that order."""
     return rows.repartitionByRange(task_count(rows.sparkSession), *keys)
 
 

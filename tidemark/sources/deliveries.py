@@ -94,7 +94,8 @@ def unexpected_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     header = F.when(F.col("line_no") == 1, F.col("line_text")).alias("header")
     files = lines.select("file_id", header).distinct().groupBy("file_id")
     names = F.expr(f"transform({_split('header')}, field -> {_unquoted('field')})")
-    return files.agg(F.max("header").alias("header")).where(~names.eqNullSafe(F.lit(layout.headers)))
+    is_expected = names.eqNullSafe(F.lit(layout.headers))
+    return files.agg(F.max("header").alias("header")).where(~is_expected)
 
 
 def _compute_once(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:

@@ -136,7 +136,8 @@ class UpsertTable:
         newest = [part for part in self._live_parts() if part != _START][-self.parts_per_merge :]
         sizes = {part.last - part.first for part in newest}
         if len(newest) == self.parts_per_merge and len(sizes) == 1:
-            self._commit(_Part(newest[0].first, newest[-1].last), self._standing(self._scan(newest)))
+            merged = _Part(newest[0].first, newest[-1].last)
+            self._commit(merged, self._standing(self._scan(newest)))
             self._merge_parts()
 
     def _live_parts(self) -> list[_Part]:
@@ -153,7 +154,7 @@ class UpsertTable:
 
 
 def _within_times(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Bound the groups' date and time columns, so that the scan can skip the files of other times."""
+    """Bound the groups' date and time columns, so that the scan skips the files of other times."""
     for name, data_type in groups.dtypes:
         if data_type in ("date", "timestamp_ntz"):
             first, last = (groups.agg(bound(name)).scalar() for bound in (F.min, F.max))

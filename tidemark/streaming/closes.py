@@ -111,6 +111,6 @@ class DrawdownAlerts(LiveTable):
         days = with_crossings(prices, self._threshold)
         # Every ticker has a day at its peak, which keeps those without an alert in the result.
         notable = days.where(F.col("crossed") | (F.col("close_price") == F.col("peak_price")))
-        counted = with_holder_counts(notable.select(*DAY_KEY, "drawdown", "crossed"), self._portfolios)
+        counted = with_holder_counts(notable, self._portfolios)
         alert = F.when(F.col("crossed"), F.struct("trade_date", "drawdown", "portfolios"))
         return counted.groupBy("ticker").agg(F.collect_list(alert).alias("alerts"))
