@@ -117,14 +117,22 @@ def grouped_market(spark):
     return return_table(spark, **series)
 
 
-def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market):
-    found = tuples(neighbours.strongly_correlated_pairs(grouped_market, bucket_size=12))
+@pytest.mark.parametrize("bucket_size", [12, 400], ids=["banded", "all_signatures"])
+def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market, bucket_size):
+    found = tuples(neighbours.strongly_correlated_pairs(grouped_market, bucket_size=bucket_size))
     expected = qualifying_pairs(grouped_market)
     assert len(expected) > 300
     assert len(found) == len(set(found) & expected)
     assert 0.9 * len(expected) <= len(found)
 
 
+def test_hashing_copes_with_spikes_gaps_and_the_index(spark, large_market_dir):
+    returns = daily_returns(spark, large_market_dir)
+    found = set(tuples(neighbours.strongly_correlated_pairs(returns, bucket_size=8)))
+    expected = qualifying_pairs(returns)
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 0
+
+
 def test_likely_peers_often_come_from_the_own_group(grouped_market):
     series = materialize(pack_returns(grouped_market))
     peers = neighbours.likely_peers(series, peers=1, bucket_size=100).collect()

@@ -1,7 +1,5 @@
 """Correlation of daily returns between tickers, computed tile by tile."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,7 +14,6 @@ ship_with_tasks(__name__)
 
 PAIR_SCHEMA = "ticker_a string, ticker_b string, correlation double"
 OVERLAP_SCHEMA = "ticker_a string, ticker_b string, shared_days bigint, correlation double"
-PEER_SCHEMA = "ticker string, peer string, shared_days bigint, correlation double"
 
 # Fewer shared dates than this say too little about a pair to rank or link it.
 MIN_SHARED_DAYS = 60
@@ -55,9 +52,15 @@ def top_peers(
 
     The overall best are among the best of each tile, so a tile emits no more than those.
     """
-    best = partial(best_peers_in_tile, peers=peers, min_days=min_days)
+
+    def best(tile: Tile) -> dict:
+        days, correlation = overlap_statistics(tile)
+        eligible = tile.own_pairs() & (days >= min_days) & ~np.isnan(correlation)
+        return best_peer_rows(tile, eligible, peers, shared_days=days, correlation=correlation)
+
+    schema = "ticker string, peer string, shared_days bigint, correlation double"
     series = moving_series(returns, min_days)
-    return closest_peers(map_market_tiles(series, best, PEER_SCHEMA, block_size), peers)
+    return closest_peers(map_market_tiles(series, best, schema, block_size), peers)
 
 
 def closest_peers(candidates: DataFrame, peers: int) -> DataFrame:
@@ -66,7 +69,7 @@ def closest_peers(candidates: DataFrame, peers: int) -> DataFrame:
     return (
         candidates.withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= peers)
-        .select("ticker", "place", "peer", "shared_days", "correlation")
+        .select("ticker", "place", *candidates.drop("ticker").columns)
     )
 
 
@@ -109,9 +112,7 @@ def overlap_statistics(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     return days, _rounded(correlation)
 
 
-def overlap_rows(
-    tile: Tile, chosen: np.ndarray, days: np.ndarray, correlation: np.ndarray
-) -> dict:
+def overlap_rows(tile: Tile, chosen: np.ndarray, days: np.ndarray, correlation: np.ndarray) -> dict:
     """The ``chosen`` pairs of a tile as the columns of ``OVERLAP_SCHEMA``."""
     chosen = chosen & tile.own_pairs()
     return tile.names(*tile.ends(chosen)) | {
@@ -120,22 +121,19 @@ def overlap_rows(
     }
 
 
-def best_peers_in_tile(tile: Tile, peers: int, min_days: int) -> dict:
-    """Rows of ``PEER_SCHEMA`` that include every ticker's best ``peers`` within the tile."""
-    days, correlation = overlap_statistics(tile)
-    eligible = tile.own_pairs() & (days >= min_days) & ~np.isnan(correlation)
-    distance = np.where(eligible, -correlation, np.inf)
+def best_peer_rows(tile: Tile, eligible: np.ndarray, peers: int, **figures: np.ndarray) -> dict:
+    """Rows that include every ticker's best ``peers`` among a tile's ``eligible`` pairs.
+
+    Each of ``figures`` becomes a column after ``ticker`` and ``peer``; ``correlation`` ranks.
+    """
+    distance = np.where(eligible, -figures["correlation"], np.inf)
     rows, best_columns = _closest(distance, peers)
     columns, best_rows = _closest(distance.T, peers)
     cells = np.concatenate([rows, best_rows]), np.concatenate([best_columns, columns])
     owners = np.concatenate([tile.left_rows[rows], tile.right_rows[columns]])
     others = np.concatenate([tile.right_rows[best_columns], tile.left_rows[best_rows]])
-    return {
-        "ticker": tile.panel.tickers.take(owners),
-        "peer": tile.panel.tickers.take(others),
-        "shared_days": days[cells],
-        "correlation": correlation[cells],
-    }
+    names = {"ticker": tile.tickers(owners), "peer": tile.tickers(others)}
+    return names | {name: figure[cells] for name, figure in figures.items()}
 
 
 def _overlap_pairs(tile: Tile) -> dict:
@@ -157,9 +155,10 @@ def _cross_moments(left: Panel, right: Panel) -> tuple[np.ndarray, np.ndarray]:
 
 def _closest(distance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of each row's ``count`` lowest finite distances, the earlier column on a tie."""
-    columns = np.argsort(distance, axis=1, kind="stable")[:, :count]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(distance, columns, axis=1)))
-    return rows, columns[rows, places]
+    limit = np.sort(distance, axis=1)[:, :count].max(axis=1, initial=-np.inf, keepdims=True)
+    inside, tied = distance < limit, (distance == limit) & np.isfinite(limit)
+    places_left = count - inside.sum(axis=1, keepdims=True)
+    return np.nonzero(inside | (tied & (tied.cumsum(axis=1) <= places_left)))
 
 
 def _shared_days(left: Panel, right: Panel) -> np.ndarray:

@@ -61,6 +61,6 @@ def _tile_forest(tile: Tile, threshold: float, min_days: int) -> dict:
     linked = tile.own_pairs() & (days >= min_days) & (correlation >= threshold)
     (first, second), strength = tile.ends(linked), correlation[linked]
     order = np.lexsort((second, first, -strength))
-    _, via = grow_forest(first[order], second[order], len(tile.panel.tickers))
+    _, via = grow_forest(first[order], second[order], len(tile.series))
     kept = order[via[via >= 0]]
     return tile.names(first[kept], second[kept]) | {"correlation": strength[kept]}

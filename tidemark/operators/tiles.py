@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.panels import SERIES_PER_PANEL, Panel
@@ -23,41 +23,51 @@ ship_with_tasks(__name__)
 # Splitting a block below this size costs more in tasks than it gains in parallelism.
 _SMALLEST_BLOCK = 16
 
-_TILES_PER_TASK_SLOT = 16
+# Tiles get a task each, up to this many times the usual number of tasks.
+_MAX_TASK_FACTOR = 16
 
 
 @dataclass(frozen=True)
 class Tile:
     """Two blocks of series, or one block against itself.
 
-    ``panel`` holds the series in ticker order; ``left_rows`` and ``right_rows`` point into it. A
-    statistic of the tile is a matrix with a row per left and a column per right series.
+    ``series`` is in ticker order; ``left_rows`` and ``right_rows`` point into it. A statistic of
+    the tile is a matrix with a row per left and a column per right series.
     """
 
-    panel: Panel
+    series: pa.Table
     left_rows: np.ndarray
     right_rows: np.ndarray
 
     def sides(self) -> tuple[Panel, Panel]:
-        """The left and the right block."""
-        return self.panel.take(self.left_rows), self.panel.take(self.right_rows)
+        """The returns of the left and the right block, on one calendar."""
+        panel = Panel.of(self.series)
+        if self.is_diagonal():
+            return panel, panel
+        return panel.take(self.left_rows), panel.take(self.right_rows)
+
+    def is_diagonal(self) -> bool:
+        """Whether the tile holds one block against itself."""
+        return np.array_equal(self.left_rows, self.right_rows)
 
     def own_pairs(self) -> np.ndarray:
         """Marks each pair of different tickers once."""
         everything = np.ones((len(self.left_rows), len(self.right_rows)), dtype=bool)
-        is_diagonal = np.array_equal(self.left_rows, self.right_rows)
-        return np.triu(everything, 1) if is_diagonal else everything
+        return np.triu(everything, 1) if self.is_diagonal() else everything
 
     def ends(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The panel rows of the ``chosen`` pairs, the earlier ticker first."""
+        """The rows of the ``chosen`` pairs, the earlier ticker first."""
         left, right = np.nonzero(chosen)
         left, right = self.left_rows[left], self.right_rows[right]
         return np.minimum(left, right), np.maximum(left, right)
 
-    def names(self, first: np.ndarray, second: np.ndarray) -> dict[str, pa.Array]:
-        """Pairs of panel rows as the columns ``ticker_a`` and ``ticker_b``."""
-        tickers = self.panel.tickers
-        return {"ticker_a": tickers.take(first), "ticker_b": tickers.take(second)}
+    def tickers(self, rows: np.ndarray) -> pa.ChunkedArray:
+        """The tickers of the given rows."""
+        return self.series["ticker"].take(rows)
+
+    def names(self, first: np.ndarray, second: np.ndarray) -> dict[str, pa.ChunkedArray]:
+        """Pairs of rows as the columns ``ticker_a`` and ``ticker_b``."""
+        return {"ticker_a": self.tickers(first), "ticker_b": self.tickers(second)}
 
 
 def map_market_tiles(
@@ -77,15 +87,23 @@ def map_stored_tiles(
     compute: Callable[[Tile], dict],
     schema: str,
     block_size: int = SERIES_PER_PANEL,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """``map_market_tiles`` for series that are already materialized and counted."""
+    """``map_market_tiles`` for series that are already materialized and counted.
+
+    With ``pairs``, a series goes only to the tiles in which it has one of those pairs. Few pairs
+    then cost little, and however many there are, they never cost more than the whole market.
+    """
     spark = series.sparkSession
     blocks_for_all_cores = (math.isqrt(8 * spark.sparkContext.defaultParallelism + 1) - 1) // 2
     blocks = max(
         math.ceil(tickers / block_size), min(blocks_for_all_cores, tickers // _SMALLEST_BLOCK), 1
     )
-    tasks = min(blocks * (blocks + 1) // 2, task_count(spark) * _TILES_PER_TASK_SLOT)
-    copies = _copy_to_tiles(series.withColumn("blocks", F.lit(blocks)))
+    if pairs is None:
+        copies = _meet_every_block(series, F.lit(blocks))
+    else:
+        copies = _meet_partners(series, F.lit(blocks), pairs)
+    tasks = min(blocks * (blocks + 1) // 2, task_count(spark) * _MAX_TASK_FACTOR)
     placed = copies.withColumn("task", (F.col("tile") % tasks).cast("int"))
     tiles = placed.repartitionById(tasks, "task").groupBy("task", "tile")
     return tiles.applyInArrow(_tile_runner(compute, ()), schema)
@@ -103,26 +121,34 @@ def map_group_tiles(
     ``series`` carries ``group_size``, so that a large group is cut into many tiles while a small
     one stays a single tile.
     """
-    copies = _copy_to_tiles(series.withColumn("blocks", F.ceil(F.col("group_size") / block_size)))
+    copies = _meet_every_block(series, F.ceil(F.col("group_size") / block_size))
     tiles = spread(copies, *by, "tile").groupBy(*by, "tile")
     return tiles.applyInArrow(_tile_runner(compute, by), schema)
 
 
-def _copy_to_tiles(series: DataFrame) -> DataFrame:
-    """A copy of each series for every tile of its block, given the number of ``blocks``."""
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    return (
-        series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns(
-            {
-                "tile": F.shiftright(high * (high + 1), 1) + low,
-                "is_left": F.col("block") == low,
-                "is_right": F.col("block") == high,
-            }
-        )
-        .drop("block", "partner", "blocks")
-    )
+def _block(ticker: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(ticker), blocks)
+
+
+def _meet_every_block(series: DataFrame, blocks: Column) -> DataFrame:
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return _with_tile(series.withColumn("partner", every_block), blocks)
+
+
+def _meet_partners(series: DataFrame, blocks: Column, pairs: DataFrame) -> DataFrame:
+    both_ways = F.stack(F.lit(2), "ticker_a", "ticker_b", "ticker_b", "ticker_a")
+    directed = pairs.select(both_ways.alias("ticker", "other"))
+    partners = directed.select("ticker", _block("other", blocks).alias("partner")).distinct()
+    return _with_tile(series.hint("merge").join(partners, "ticker"), blocks)
+
+
+def _with_tile(copies: DataFrame, blocks: Column) -> DataFrame:
+    """Number the tile in which each copy meets its ``partner`` block, and tell its side."""
+    own = _block("ticker", blocks)
+    low, high = F.least(own, "partner"), F.greatest(own, "partner")
+    tile = F.shiftright(high * (high + 1), 1) + low
+    sides = {"is_left": own == low, "is_right": own == high}
+    return copies.withColumns({"tile": tile} | sides).drop("partner")
 
 
 def _tile_runner(
@@ -131,7 +157,7 @@ def _tile_runner(
     def run(series: pa.Table) -> pa.Table:
         series = series.sort_by("ticker")
         sides = [np.flatnonzero(series[side].to_numpy()) for side in ("is_left", "is_right")]
-        result = pa.table(compute(Tile(Panel.of(series), *sides)))
+        result = pa.table(compute(Tile(series, *sides)))
         for position, name in enumerate(by):
             result = result.add_column(position, name, pa.repeat(series[name][0], len(result)))
         return result
