@@ -10,7 +10,7 @@ COMMANDS = [
     ("prepare --tickers AAA --start 2024-11-01 --end 2025-01-01", "stock_summary.csv"),
     ("convert", "stock_returns.csv"),
     ("load --database loaded_by_command", "rejected/stock_prices"),
-    ("screen", "status=quarantined"),
+    ("screen", "quotes/status=quarantined"),
     ("analyse", "exports/correlation_matrix.csv"),
     ("build-sql", "worst_drawdown"),
     ("refresh --stage prepare", "files/stock_prices.csv"),

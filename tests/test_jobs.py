@@ -128,6 +128,7 @@ def test_appending_the_same_files_again_adds_nothing(spark, tmp_path):
     ]
     second = load.append_prices(lines, table_dir, quarantine_dir)
     assert [rows.where("outcome = 'loaded'").count() for rows in (first, second)] == [1, 0]
+    assert tuples(spark.read.parquet(quarantine_dir), "line_id") == [(2,), (3,), (4,), (5,)]
     assert tuples(spark.read.parquet(table_dir)) == [(day(0), "A", None), (day(1), "A", 2)]
 
 

@@ -2,8 +2,10 @@ import pytest
 
 from tests.builders import day, line_table, price_table, return_table, tuples
 from tidemark.operators.returns import daily_returns
+from tidemark.operators.summary import summarise
 from tidemark.quality import deliveries, prices
-from tidemark.sources.layouts import PRICES
+from tidemark.sources.layouts import PRICES, SUMMARY
+from tidemark.sources.tables import read_prices
 
 
 def test_gaps_lie_only_between_two_prices(spark):
@@ -27,6 +29,20 @@ def test_an_outlier_needs_thirty_varying_returns_before_it(spark):
     assert tuples(prices.return_outliers(returns)) == [(day(30), "A", 0.07, pytest.approx(7))]
 
 
+def test_a_spike_stands_out_from_both_sides_but_a_lasting_jump_does_not(spark):
+    table = price_table(spark, HIGH=[10, 1000, None, 11], LOW=[10, 0.1, 9], JUMP=[10, 1000, 990])
+    spikes = prices.price_spikes(table)
+    assert tuples(spikes, "ticker", "close_price") == [("HIGH", 1000), ("LOW", 0.1)]
+
+
+def test_only_a_tampered_summary_contradicts_itself(spark, market_dir):
+    summary = summarise(read_prices(spark, market_dir))
+    assert deliveries.summary_contradictions(summary).count() == 0
+    tampered = [("A", day(1), day(0), 10.0, 5.0, -0.4, -0.1, -0.3, 3)]
+    problems = deliveries.summary_contradictions(spark.createDataFrame(tampered, SUMMARY.schema))
+    assert problems.distinct().count() == 5
+
+
 def test_reconciliation_shows_padded_days_and_wipe_outs(spark):
     table = price_table(spark, CLEAN=[4, 5, 6, 7, 8], PADDED=[4, None, 8], WIPED=[4, 0, 1, 2])
     checked = prices.monthly_reconciliation(table)

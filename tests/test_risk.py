@@ -39,6 +39,17 @@ def test_value_at_risk_rounds_the_tail_up(spark):
     ]
 
 
+def test_a_breach_is_a_loss_beyond_last_years_value_at_risk(spark):
+    returns = return_table(spark, A=[-0.1, 0.0, 0.2, -0.1, -0.2, 0.3])
+    backtest = volatility.value_at_risk_backtest(returns)
+    assert tuples(backtest, "year", "prior_var", "days", "breaches") == [(2023, -0.1, 3, 1)]
+
+
+def test_reward_to_risk_is_null_without_risk(spark):
+    ratios = volatility.reward_to_risk(return_table(spark, FLAT=[0.1, 0.1], UP=[0.1, 0.3]))
+    assert tuples(ratios) == [("FLAT", 2, None, None), ("UP", 2, pytest.approx(2 * 252**0.5), None)]
+
+
 def test_a_gap_keeps_the_peak_and_has_no_drawdown(spark):
     rows = drawdowns.with_drawdown(price_table(spark, GAP=[None, 20, 22, math.nan, 18, 27]))
     assert values(rows, "peak_price") == [None, 20, 22, 22, 22, 27]

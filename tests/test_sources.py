@@ -83,6 +83,14 @@ def test_a_csv_file_with_other_headers_is_refused(spark, tmp_path):
         csv_files.read_table_csv(spark, mistaken, str(tmp_path)).collect()
 
 
+def test_a_file_of_somebody_else_is_never_replaced(spark, tmp_path):
+    theirs = tmp_path / PRICES.file_name
+    theirs.write_text("Date,Ticker,Close_Price\n")
+    with pytest.raises(FileExistsError, match="not written by tidemark"):
+        csv_files.write_table_csv(price_table(spark, A=[1]), PRICES, str(tmp_path))
+    assert theirs.is_file()
+
+
 def test_creating_tables_keeps_their_rows_unless_reset(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a folder"))
     warehouse.create_tables()

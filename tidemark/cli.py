@@ -148,7 +148,7 @@ def _follow(spark: SparkSession, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query and write its result as Parquet."""
     rows = all_queries()[options.name](spark, options.input)
-    _print_counts({options.name: write_counted(rows, f"{options.output}/{options.name}")})
+    _print_counts({options.name: write_counted(rows, options.output, options.name)})
 
 
 def _print_counts(counts: dict[str, int]) -> None:
@@ -197,9 +197,10 @@ def build_parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow)
     follow.add_argument("table", choices=list(_LIVE_TABLES))
     follow.add_argument("--every", help="interval such as '1 minute' (default: catch up and stop)")
-    add("query", _query).add_argument(
-        "name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s"
-    )
+    query, queries = add("query", _query), all_queries()
+    query.add_argument("name", choices=list(queries), metavar="name", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
     return parser
 
 

@@ -64,8 +64,8 @@ def portfolio_correlations(
 def equal_weight_growth(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Growth and running peak of each portfolio held in equal shares and rebalanced daily.
 
-    A member holds no share on a day without a return, or with one of -100% or less. Returns travel
-    to their portfolios packed by year, and are unpacked only where they are added up.
+    A member holds no share on a day without a return, or with one of -100% or less. The six-place
+    returns travel to their portfolios packed by year, and are unpacked only to be added up.
     """
     usable = returns.where(F.col("daily_return") > -1).withColumn("year", year_start())
     values, page = {"returns": "daily_return"}, ["portfolio_id", "year"]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.aggregates import deviation
 from tidemark.functions.dates import year_start, year_text
 from tidemark.functions.numeric import (
     RETURN_PLACES,
@@ -116,3 +117,44 @@ def value_at_risk(returns: DataFrame, level: int = 95) -> DataFrame:
         F.least(F.avg("daily_return"), threshold).alias(f"shortfall_{level}"),
     )
     return figures.withColumn("year", year_text("year")).withColumnRenamed("year", "yr")
+
+
+def value_at_risk_backtest(returns: DataFrame, level: int = 95) -> DataFrame:
+    """How often each year's returns fell below the value at risk of the year before.
+
+    ``excess_z`` is the surplus of such breaches over the expected number, in standard errors.
+    """
+    tail_share = (100 - level) / 100
+    limits = value_at_risk(returns, level).select(
+        "ticker",
+        (F.col("yr").cast("int") + 1).alias("year"),
+        F.col(f"var_{level}").alias("prior_var"),
+    )
+    days, breaches = F.count("*"), F.count_if(F.col("daily_return") < F.col("prior_var"))
+    excess = (breaches - days * tail_share) / F.sqrt(days * tail_share * (1 - tail_share))
+    return (
+        return_days(returns)
+        .withColumn("year", F.year("trade_date"))
+        .join(limits, ["ticker", "year"])
+        .groupBy("year", "ticker", "prior_var")
+        .agg(days.alias("days"), breaches.alias("breaches"), excess.alias("excess_z"))
+    )
+
+
+def reward_to_risk(returns: DataFrame, risk_free_rate: float = 0.0) -> DataFrame:
+    """Each ticker's annualised Sharpe and Sortino ratios over a yearly ``risk_free_rate``.
+
+    A ratio is null where its measure of risk is zero.
+    """
+    excess = F.col("daily_return") - risk_free_rate / TRADING_DAYS_PER_YEAR
+    shortfall = F.least(excess, F.lit(0.0))
+    downside = F.sqrt(F.avg(shortfall * shortfall))
+    return (
+        return_days(returns)
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("days"),
+            annualise(F.try_divide(F.avg(excess), deviation(excess))).alias("sharpe"),
+            annualise(F.try_divide(F.avg(excess), downside)).alias("sortino"),
+        )
+    )

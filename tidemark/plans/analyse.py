@@ -65,10 +65,9 @@ def export_result(name: str, rows: DataFrame, output_dir: str) -> Export:
     """Write a result to ``<name>.csv``, replacing an earlier export."""
     if not name.isidentifier():
         raise ValueError(f"an export's name must be a plain identifier, not {name!r}")
-    path = f"{output_dir}/{name}.csv"
-    row_count = write_csv(rows, path)
+    row_count = write_csv(rows, output_dir, f"{name}.csv")
     _log.info("%s: %d rows exported", name, row_count)
-    return Export(read_csv(rows.sparkSession, path, rows.schema), row_count)
+    return Export(read_csv(rows.sparkSession, f"{output_dir}/{name}.csv", rows.schema), row_count)
 
 
 def export_report(exports: dict[str, Export]) -> DataFrame:

@@ -7,12 +7,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import RATIO_PLACES
 from tidemark.operators.returns import daily_returns
 from tidemark.operators.series import DAY_KEY
 from tidemark.operators.skew import with_group_figures
 from tidemark.sources.deliveries import parse_lines
 from tidemark.sources.layouts import MAX_TICKER_LENGTH, PRICES, Layout
 
+_HALF_CENT = 0.005
+
 
 class RepeatedKeyError(ValueError):
     """A table that must hold each key once holds one twice."""
@@ -86,6 +89,24 @@ def return_mismatches(
     return both.where(disagree).select("trade_date", "ticker", delivered, expected)
 
 
+def summary_contradictions(summary: DataFrame) -> DataFrame:
+    """One row per ticker and ``problem`` where the figures of a summary cannot all be true.
+
+    The total return is held against the two prices with room for their rounding to cents.
+    """
+    first, last, total = F.col("start_price"), F.col("end_price"), F.col("total_return")
+    rounding = _HALF_CENT * (1 + F.abs(1 + total)) + 10.0**-RATIO_PLACES * F.abs(first)
+    problems = {
+        "ends_before_start": F.col("end_date") < F.col("start_date"),
+        "too_many_days": F.col("trading_days") > F.abs(F.datediff("end_date", "start_date")) + 1,
+        "return_against_prices": F.abs(first * (1 + total) - last) > rounding,
+        "negative_volatility": F.col("annual_vol") < 0,
+        "drawdown_too_shallow": (first > 0) & (F.col("max_drawdown") > F.least(total, F.lit(0.0))),
+    }
+    verdicts = summary.withColumns(problems).unpivot("ticker", list(problems), "problem", "found")
+    return verdicts.where("found").drop("found")
+
+
 def load_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """What appending each delivered price line to ``stored`` would do, under its constraints.
 

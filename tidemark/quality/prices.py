@@ -97,6 +97,23 @@ def return_outliers(returns: DataFrame, window: int = 30, limit: float = 6.0) ->
     )
 
 
+def price_spikes(prices: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Closes over ``factor`` times above both their neighbours, or as far below both.
+
+    These are typically quoted in the wrong unit for a day. Unlike ``return_outliers`` this names
+    the bad price itself rather than the moves around it, and needs no history. Only positive closes
+    take part.
+    """
+    close, before, after = F.col("close_price"), F.col("close_before"), F.col("close_after")
+    neighbours = {
+        "close_before": F.lag(close).over(in_date_order()),
+        "close_after": F.lead(close).over(in_date_order()),
+    }
+    is_high = (close > before * factor) & (close > after * factor)
+    is_low = (close * factor < before) & (close * factor < after)
+    return priced_days(prices).where(close > 0).withColumns(neighbours).where(is_high | is_low)
+
+
 def monthly_reconciliation(prices: DataFrame, tolerance: float = 0.0002) -> DataFrame:
     """Whether each ticker's monthly results add up to its summary, in days and in return.
 

@@ -6,6 +6,7 @@ from tidemark.operators.series import stack
 from tidemark.plans.load import screen_quotes
 from tidemark.quality import deliveries, portfolios, prices, quotes
 from tidemark.queries import sql_parts as sql
+from tidemark.queries.loads import delivered_summaries
 from tidemark.queries.returns import daily_returns
 from tidemark.runtime import new_run_folder
 from tidemark.sources.deliveries import loaded_rows
@@ -100,6 +101,21 @@ RETURN_OUTLIERS_SQL = f"""
 """
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes several times above or below both their neighbours, as likely unit errors."""
+    return prices.price_spikes(read_prices(spark, data_dir))
+
+
+PRICE_SPIKES_SQL = f"""
+    WITH {sql.STORED}
+    SELECT *, lag(close_price) OVER days AS close_before, lead(close_price) OVER days AS close_after
+    FROM priced WHERE close_price > 0 WINDOW days AS ({sql.BY_DATE})
+    QUALIFY close_before + close_after NOTNULL
+        AND (close_price > 5 * greatest(close_before, close_after)
+             OR 5 * close_price < least(close_before, close_after))
+"""
+
+
 def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's monthly results add up to its summary, in days and in return."""
     return prices.monthly_reconciliation(read_prices(spark, data_dir))
@@ -214,6 +230,28 @@ RETURN_MISMATCHES_SQL = f"""
 """
 
 
+def summary_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered summaries whose dates, prices and ratios contradict each other."""
+    return deliveries.summary_contradictions(delivered_summaries(spark, data_dir))
+
+
+SUMMARY_CONTRADICTIONS_SQL = f"""
+    WITH {sql.DELIVERED},
+    verdicts AS (
+        SELECT ticker, end_date < start_date AS ends_before_start,
+               trading_days > abs(end_date - start_date) + 1 AS too_many_days,
+               abs(start_price * (1 + total_return) - end_price)
+                   > 0.005 * (1 + abs(1 + total_return)) + 0.0001 * abs(start_price)
+                   AS return_against_prices,
+               annual_vol < 0 AS negative_volatility,
+               start_price > 0 AND max_drawdown > least(total_return, 0) AS drawdown_too_shallow
+        FROM loaded_summary
+    )
+    SELECT ticker, problem
+    FROM (UNPIVOT verdicts ON COLUMNS(* EXCLUDE (ticker)) INTO NAME problem VALUE found) WHERE found
+"""
+
+
 def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw quotes, store them as accepted or quarantined, and list the latter."""
     _, quarantined = screen_quotes(read_quotes(spark, data_dir), new_run_folder(spark, "quotes"))

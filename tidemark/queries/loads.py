@@ -121,10 +121,9 @@ LOAD_COUNTS_SQL = f"SELECT table_name, row_count FROM ({LOAD_REPORT_SQL})"
 def bulk_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered price files to a copy of the price table; give each line's outcome."""
     folder = new_run_folder(spark, "bulk-load")
-    table_dir = f"{folder}/{PRICES.table}"
-    save(read_prices(spark, data_dir), table_dir)
+    save(read_prices(spark, data_dir), folder, PRICES.table)
     lines = read_delivery(spark, data_dir, PRICES)
-    return load.append_prices(lines, table_dir, f"{folder}/quarantine")
+    return load.append_prices(lines, f"{folder}/{PRICES.table}", f"{folder}/quarantine")
 
 
 BULK_LOAD_OUTCOMES_SQL = f"""

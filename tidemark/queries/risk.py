@@ -61,6 +61,37 @@ VALUE_AT_RISK_SQL = f"""
 """
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each year's losses went beyond the value at risk of the year before."""
+    return volatility.value_at_risk_backtest(daily_returns(spark, data_dir))
+
+
+VALUE_AT_RISK_BACKTEST_SQL = f"""
+    WITH {sql.STORED}
+    SELECT year(trade_date)::INT AS year, m.ticker, var_95 AS prior_var, count(*) AS days,
+           count(*) FILTER (daily_return < var_95) AS breaches,
+           (breaches - count(*) / 20) / sqrt(count(*) * 19 / 400) AS excess_z
+    FROM moves m JOIN ({VALUE_AT_RISK_SQL}) v
+        ON v.ticker = m.ticker AND v.yr::INT = year(trade_date) - 1
+    GROUP BY 1, 2, 3
+"""
+
+
+def reward_to_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's Sharpe and Sortino ratios, at a risk-free rate of zero."""
+    return volatility.reward_to_risk(daily_returns(spark, data_dir))
+
+
+REWARD_TO_RISK_SQL = f"""
+    WITH {sql.STORED}
+    SELECT ticker, count(*) AS days,
+           sqrt(252) * avg(daily_return) / nullif(stddev_pop(daily_return), 0) AS sharpe,
+           sqrt(252) * avg(daily_return) / nullif(sqrt(avg(least(daily_return, 0) ** 2)), 0)
+               AS sortino
+    FROM moves GROUP BY ticker
+"""
+
+
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running peak and the fall from it, for every ticker and day."""
     return drawdowns.with_drawdown(read_prices(spark, data_dir))

@@ -54,3 +54,17 @@ class Folder:
 
     def _hadoop_path(self, name: str):
         return self._path_class(self.child(name))
+
+
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the output ``name`` of ``folder``, which the caller may write and replace.
+
+    A hidden marker beside the output records that this package created it. Whatever else is found
+    under that name belongs to somebody else, and is never replaced.
+    """
+    parent, marker = Folder(spark, folder), f".{name}.tidemark"
+    if not parent.has(marker):
+        if parent.has(name):
+            raise FileExistsError(f"{parent.child(name)} exists and was not written by tidemark")
+        parent.write_text(marker)
+    return parent.child(name)

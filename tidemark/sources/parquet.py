@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.runtime import new_run_folder
+from tidemark.sources.files import Folder, claim_output
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -12,36 +13,50 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` and return them as read back."""
+def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` as the output ``name`` of ``folder``, and return them as read back."""
+    path = claim_output(rows.sparkSession, folder, name)
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
+    return _read_like(rows, path)
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large intermediate table once, into a new folder under the shared one.
 
-    Unlike a checkpoint it is compressed, and later steps read only the columns that they need.
-    """
-    return save(rows, new_run_folder(rows.sparkSession, "stage"))
-
-
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Write ``rows`` and return their number."""
+def write_counted(rows: DataFrame, folder: str, name: str) -> int:
+    """Write ``rows`` as the output ``name`` of ``folder``, and return their number."""
     rows, written = counted(rows)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(claim_output(rows.sparkSession, folder, name), mode="overwrite")
     return written.get["rows"]
 
 
-def save_split(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def save_split(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Write, in one pass, the rows without a ``reason`` and those with one; read both back.
 
-    They become the tables ``status=accepted`` and ``status=quarantined`` under ``path``.
+    They become the tables ``status=accepted`` and ``status=quarantined`` of the output.
     """
-    spark = rows.sparkSession
-    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    writer = rows.withColumn("status", status).write.option("partitionOverwriteMode", "static")
+    path = claim_output(rows.sparkSession, folder, name)
+    status = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
+    marked = rows.withColumn("status", status)
+    writer = marked.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="status")
-    both = spark.read.schema(f"{rows.schema.toDDL()}, status string").parquet(path)
-    is_accepted = F.col("status") == "accepted"
+    both, is_accepted = _read_like(marked, path), F.col("status") == "accepted"
     return both.where(is_accepted).drop("status"), both.where(~is_accepted).drop("status")
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute a large intermediate table once, into a new folder under the shared one.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns that they need.
+    """
+    path = new_run_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return _read_like(rows, path)
+
+
+def append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append those ``rows`` whose ``key`` the table at ``path`` does not hold yet."""
+    if Folder(rows.sparkSession, path).names():
+        rows = rows.join(_read_like(rows, path), key, "left_anti").select(*rows.columns)
+    rows.write.parquet(path, mode="append")
+
+
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

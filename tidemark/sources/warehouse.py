@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.sources.files import Folder
+from tidemark.sources.files import Folder, claim_output
 from tidemark.sources.layouts import LAYOUTS
 from tidemark.sources.parquet import counted
 
@@ -60,5 +60,5 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) "
             "USING parquet LOCATION :folder",
-            {"folder": f"{self.folder}/{table}"},
+            {"folder": claim_output(self.spark, self.folder, table)},
         )
