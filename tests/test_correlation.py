@@ -114,7 +114,9 @@ def grouped_market(spark):
             moves = (0.01 * (common + 0.42 * random.normal(size=330))).round(6)
             start = random.integers(50)
             series[f"G{group}-{member}"] = [...] * start + list(moves[start:])
-    return return_table(spark, **series)
+    odd = {"FLAT": [0] * 330, "EMPTY": [None] * 330, "SHORT": moves[:9], "COPY": moves}
+    spiked = {f"SPIKE{number}": [99, *random.normal(0, 0.01, 329)] for number in range(2)}
+    return return_table(spark, **series, **odd, **spiked)
 
 
 @pytest.mark.parametrize("bucket_size", [12, 400], ids=["banded", "all_signatures"])
@@ -137,7 +139,7 @@ def test_likely_peers_often_come_from_the_own_group(grouped_market):
     series = materialize(pack_returns(grouped_market))
     peers = neighbours.likely_peers(series, peers=1, bucket_size=100).collect()
     own_group = [row.ticker.split("-")[0] == row.peer.split("-")[0] for row in peers]
-    assert len(peers) == 600 and np.mean(own_group) > 0.8
+    assert len(peers) == 604 and np.mean(own_group) > 0.8
 
 
 def test_more_bits_need_more_bands_but_compare_fewer_pairs():

@@ -168,6 +168,22 @@ def test_forecasts_cover_their_cases_and_never_look_ahead(
     assert tuples(before, "ticker", forecast) == tuples(after, "ticker", forecast)
 
 
+def test_forecasts_tell_quiet_from_wild_tickers_despite_bad_prices(spark):
+    random, split = np.random.default_rng(10), dt.date(2023, 10, 1)
+    daily = {f"QUIET{n}": 0.005 for n in range(10)} | {f"WILD{n}": 0.04 for n in range(10)}
+    closes = {name: np.exp(random.normal(0, size, 260).cumsum()) for name, size in daily.items()}
+    for series in closes.values():
+        series[random.choice(150, 3, replace=False)] *= [100, 0, np.nan]
+    prices = price_table(spark, **closes, FLAT=[5] * 260, NEW=[...] * 197 + [5, 4])
+
+    volatility = outlook.volatility_forecast(prices, split).toPandas()
+    ratio = volatility.predicted_vol / (volatility.ticker.map(daily) * 252**0.5)
+    assert ratio.dropna().between(0.6, 1.5).all()
+    chances = outlook.fall_risk(prices, split).toPandas().set_index("ticker").probability
+    assert chances.filter(like="QUIET").max() < chances.filter(like="WILD").min()
+    assert 0 < chances["NEW"] < 1
+
+
 def test_forecasts_fall_back_on_a_rule_of_thumb_without_training_months(spark, odd_market_dir):
     prices, before_all = read_prices(spark, odd_market_dir), dt.date(2000, 1, 1)
     volatilities = outlook.volatility_forecast(prices, before_all).toPandas().predicted_vol

@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, portfolio_table, price_table, return_table, tuples, values
 from tests.comparison import assert_same_rows, run_sql
-from tidemark.operators import membership, portfolios
+from tidemark.operators import matrices, membership, portfolios
 from tidemark.quality.portfolios import portfolio_readiness
+from tidemark.queries import reports
 from tidemark.queries.portfolios import PORTFOLIO_CORRELATIONS_SQL
 from tidemark.queries.returns import daily_returns
 from tidemark.reports import findings, sheets
@@ -81,6 +82,15 @@ def test_the_return_sheet_ignores_closes_before_the_period(spark):
     ]
 
 
+def test_short_pages_give_the_same_sheets(spark, odd_market_dir, monkeypatch):
+    monkeypatch.setattr(matrices, "CELLS_PER_PAGE", 7)
+    for query, statement in [
+        (reports.price_sheet, reports.PRICE_SHEET_SQL),
+        (reports.return_sheet, reports.RETURN_SHEET_SQL),
+    ]:
+        assert_same_rows(query(spark, odd_market_dir), run_sql(odd_market_dir, statement))
+
+
 def test_tied_findings_go_to_the_first_ticker(spark):
     prices = price_table(spark, B=[1, 2], A=[2, 4], C=[0, 1])
     found = findings.key_findings(prices, portfolio_table(spark, (["C", "B", "A"], None, None)))

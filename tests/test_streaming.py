@@ -94,6 +94,7 @@ def test_a_correction_can_take_away_a_tickers_only_return(spark, tmp_path):
 
 def test_a_late_line_with_a_lower_id_can_empty_a_month(spark, tmp_path):
     lines = line_table(spark, RETURNS, ["2024-01-02,A,", "2024-01-02,A,0.5"])
+    lines = lines.withColumn("source", F.lit("return_csv"))
     live = MonthlyPerformance(spark, str(tmp_path))
     live.apply(lines.where("line_id = 3"), 1)
     assert tuples(live.read()) == [("2024-01", "A", 1, 0.5, 0.5)]

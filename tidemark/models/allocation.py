@@ -15,7 +15,8 @@ from tidemark.operators.membership import member_list
 from tidemark.operators.panels import Panel, map_panels, packed_calendar, sum_over_panels
 from tidemark.operators.portfolios import member_returns
 from tidemark.operators.series import stack
-from tidemark.runtime import materialize, ship_with_tasks, spread
+from tidemark.runtime import ship_with_tasks, spread
+from tidemark.sources.parquet import stage
 
 ship_with_tasks(__name__)
 
@@ -50,9 +51,12 @@ def minimum_variance_weights(
     is_large = F.size(member_list()) > members_per_task
     ordinary = spread(member_returns(returns, portfolios.where(~is_large)), "portfolio_id")
     solved = [ordinary.groupBy("portfolio_id").applyInArrow(solve, _SCHEMA)]
-    for (portfolio_id,) in portfolios.where(is_large).select("portfolio_id").toLocalIterator():
-        series = member_returns(returns, portfolios.where(F.col("portfolio_id") == portfolio_id))
-        solved.append(_solve_on_cluster(portfolio_id, materialize(series), min_days))
+    large = portfolios.where(is_large)
+    if not large.isEmpty():
+        series = stage(member_returns(returns, large))
+        for (portfolio_id,) in large.select("portfolio_id").toLocalIterator():
+            own_series = series.where(F.col("portfolio_id") == portfolio_id)
+            solved.append(_solve_on_cluster(portfolio_id, own_series, min_days))
     return stack(solved)
 
 

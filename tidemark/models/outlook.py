@@ -23,8 +23,10 @@ MIN_RETURNS_PER_MONTH = 15
 _VOLATILITY_FEATURES = ("log_vol_days", "log_vol_month", "log_vol_quarter", "log_vol_history")
 _FALL_FEATURES = (*_VOLATILITY_FEATURES, "drift")
 
-# A single bad price must not pass for a volatile month, so a move counts up to this size.
+# A single jump must not pass for a volatile month, so a move counts only up to this size.
 _LARGEST_MOVE = 0.15
+# A move beyond this size is taken for a bad price, and does not count at all.
+_BAD_PRICE_MOVE = 0.5
 # The weight that a day loses for each day that it lies before the month's end.
 _DAILY_FADE = 0.9
 # Added before taking logarithms, to keep flat series in range.
@@ -79,7 +81,7 @@ def fall_risk(prices: DataFrame, test_from: dt.date, floor: float = 0.9) -> Data
 def month_cases(prices: DataFrame) -> DataFrame:
     """Per ticker and month that follows one with rows: its outcomes, and what was known before."""
     daily_return = F.col("daily_return")
-    move = clip(daily_return, _LARGEST_MOVE)
+    move = F.when(F.abs(daily_return) <= _BAD_PRICE_MOVE, clip(daily_return, _LARGEST_MOVE))
     weight = F.when(move.isNotNull(), F.pow(_DAILY_FADE, -F.dayofmonth("trade_date")))
     has_enough = F.count(daily_return) >= MIN_RETURNS_PER_MONTH
     months = (

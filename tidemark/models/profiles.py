@@ -19,8 +19,9 @@ _COORDINATES = {
 _CELLS = 20
 _RESTARTS = 8
 
-# Iteration ends once no centre moves further than this.
-_SETTLED = 0.002
+# Iteration ends once no centre moves further than this. No ticker is then closer to another
+# group's mean than to its own by more than twice as much.
+_SETTLED = 0.004
 
 
 def risk_profiles(prices: DataFrame, groups: int = 5, min_days: int = 60) -> DataFrame:

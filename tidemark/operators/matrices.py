@@ -2,8 +2,9 @@
 
 A portfolio's calendar is the dates of its period on which any member has a row. Tickers are
 aligned once, on the market's calendar, and travel to their portfolios in *strips* of one quarter.
-So a cell is worked out once per ticker rather than once per holder, the shuffles move one row per
-member and quarter rather than one per cell, and no task holds more than a quarter of a portfolio.
+So a cell is worked out once per ticker rather than once per holder, and the shuffles move one row
+per member and quarter rather than one per cell. A portfolio's strips over the same dates form a
+*page*, which one task turns into rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from tidemark.operators.calendar import align_to_calendar
 from tidemark.operators.membership import in_period, join_members, members
 from tidemark.runtime import spread, spread_in_order
 
+# The pages of a portfolio with many members are shortened to this size, down to a single date.
+CELLS_PER_PAGE = 100_000
+
 
 def member_matrix(
     prices: DataFrame,
@@ -28,31 +32,25 @@ def member_matrix(
     starts from lies in the portfolio's period. ``in_order`` sorts the rows by portfolio and date.
     """
     levels, moves = levels or {}, moves or {}
-    holders = members(portfolios)
+    values, holders = [*levels, *moves], members(portfolios)
     strips = _strips(align_to_calendar(prices, holders.select("ticker").distinct()), levels | moves)
     held = (
         join_members(strips, holders)
-        .where(F.col("start_date").isNull() | (F.array_max("dates") >= F.col("start_date")))
-        .where(F.col("end_date").isNull() | (F.array_min("dates") < F.col("end_date")))
+        .where(F.isnull("start_date") | (F.array_max("dates") >= F.col("start_date")))
+        .where(F.isnull("end_date") | (F.array_min("dates") < F.col("end_date")))
         .withColumns({name: _from_inside_period(name) for name in moves})
     )
     place = spread_in_order if in_order else spread
-    return _transpose(place(held, "portfolio_id", "quarter"), [*levels, *moves])
+    return _transpose(place(_cut_to_pages(held, values), "portfolio_id", "page"), values)
 
 
 def _strips(aligned: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Per ticker and quarter, an array in date order for each of ``values`` and a few more."""
-    columns = values | {
-        "stored": F.col("was_stored"),
-        "previous_dates": F.col("previous_date"),
-    }
+    """Arrays per ticker and quarter: ``dates``, ``stored``, ``previous_dates`` and the values."""
+    columns = values | {"stored": F.col("was_stored"), "previous_dates": F.col("previous_date")}
     day = F.struct("trade_date", *[value.alias(name) for name, value in columns.items()])
-    quarters = aligned.groupBy("ticker", F.trunc("trade_date", "quarter").alias("quarter"))
+    quarters = aligned.groupBy("ticker", F.trunc("trade_date", "quarter"))
     return quarters.agg(F.sort_array(F.collect_list(day)).alias("days")).select(
-        "ticker",
-        "quarter",
-        F.col("days.trade_date").alias("dates"),
-        *[f"days.{name}" for name in columns],
+        "ticker", F.col("days.trade_date").alias("dates"), *[f"days.{name}" for name in columns]
     )
 
 
@@ -62,10 +60,23 @@ def _from_inside_period(moves: str) -> Column:
     return F.when(reaches_back, masked).otherwise(F.col(moves))
 
 
+def _cut_to_pages(strips: DataFrame, values: list[str]) -> DataFrame:
+    """Strips short enough for their portfolio's pages; ``page`` is their first date."""
+    length = F.ceil(CELLS_PER_PAGE / F.col("member_count")).cast("int")
+    fits = length >= F.size("dates")
+    pieces = {
+        name: F.when(fits, F.col(name)).otherwise(F.slice(name, "start", length))
+        for name in ("dates", "stored", *values)
+    }
+    starts = F.explode(F.sequence(F.lit(1), F.size("dates"), length))
+    cut = strips.withColumn("start", starts).withColumns(pieces)
+    return cut.withColumn("page", F.get("dates", 0))
+
+
 def _transpose(strips: DataFrame, values: list[str]) -> DataFrame:
-    """Turn each portfolio's strips of a quarter from member by date into date by member."""
+    """Turn each page from member by date into date by member."""
     member = F.struct("ticker", "stored", *values)
-    pages = strips.groupBy("portfolio_id", "quarter", "start_date", "end_date").agg(
+    pages = strips.groupBy("portfolio_id", "page", "start_date", "end_date").agg(
         F.any_value("dates").alias("dates"), F.sort_array(F.collect_list(member)).alias("members")
     )
 
@@ -82,7 +93,7 @@ def _transpose(strips: DataFrame, values: list[str]) -> DataFrame:
 
     slots = F.filter(F.sequence(F.lit(0), F.size("dates") - 1), is_on_calendar)
     return (
-        pages.sortWithinPartitions("portfolio_id", "quarter")
+        pages.sortWithinPartitions("portfolio_id", "page")
         .withColumn("tickers", F.col("members.ticker"))
         .select("portfolio_id", "tickers", F.inline(F.transform(slots, row)))
         .select("portfolio_id", "trade_date", "tickers", *values)

@@ -15,6 +15,8 @@ _QUANTILE_ACCURACY = 5_000
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
+_COUNTER_BUCKETS = 2**15
+
 
 def return_quantiles(
     returns: DataFrame, percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
@@ -62,23 +64,19 @@ def feed_coverage(quotes: DataFrame) -> DataFrame:
 
 
 def hot_tickers(quotes: DataFrame, share: float = 0.002) -> DataFrame:
-    """The tickers that hold at least ``share`` of the feed's rows.
+    """The tickers that hold at least ``share`` of the feed's rows, with exact counts.
 
-    A frequent-items summary first names at most ``2 / share`` candidates, among them every hot
-    ticker. That bounded list is broadcast, and a second pass counts the candidates' rows while all
-    other tickers fall into a single group.
+    A first pass counts rows in a fixed number of hash buckets. A hot ticker makes its bucket hot,
+    and at most ``1 / share`` buckets can be, so a second pass counts only the tickers in those.
     """
-    named = quotes.select("ticker").where(F.col("ticker").isNotNull())
-    frequent = named.stat.freqItems(["ticker"], support=share / 2)
-    candidates = frequent.select(F.explode("ticker_freqItems").alias("candidate"))
-    counts = (
-        named.join(F.broadcast(candidates), F.col("ticker") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("ticker"))
-        .agg(F.count("*").alias("estimated_rows"))
-    )
-    tally = counts.agg(
-        F.collect_list(F.struct("ticker", "estimated_rows")).alias("counts"),
-        F.sum("estimated_rows").alias("total_rows"),
+    bucket = F.pmod(F.hash("ticker"), _COUNTER_BUCKETS)
+    named = quotes.where(F.isnotnull("ticker"))
+    counters = dict(named.groupBy(bucket).count().collect())
+    total = sum(counters.values())
+    hot_buckets = [number for number, rows in counters.items() if rows / total >= share]
+    return (
+        named.where(bucket.isin(hot_buckets))
+        .groupBy("ticker")
+        .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("bigint").alias("total_rows"))
+        .where(F.try_divide("estimated_rows", "total_rows") >= share)
     )
-    is_hot = F.col("estimated_rows") / F.col("total_rows") >= share
-    return tally.select(F.inline("counts"), "total_rows").where(F.isnotnull("ticker") & is_hot)

@@ -75,10 +75,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy through one stage."""
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    # A cluster may still be acquiring executors, but a single machine has all its cores.
-    return min(tasks, 2 * cores) if _is_single_machine(spark) else tasks
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    if _is_single_machine(spark) and spark.conf.get(setting, None) is None:
+        # Spark's default of 200 is meant for a cluster.
+        return 2 * cores
+    return max(int(spark.conf.get(setting)), cores)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -115,11 +115,14 @@ class UpsertTable:
 
     def _standing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Per key, the row that stands. A key has no more rows than the table has folders."""
-        values = [name for name in rows.columns if name not in self.key]
-        rank = F.struct(*[F.expr(term) for term in self.precedence], "version")
-        keys = rows.repartition(*partition_by or self.key).groupBy(*self.key)
-        standing = keys.agg(F.max_by(F.struct(*values), rank).alias("row"))
-        return self._columns(standing.select(*self.key, "row.*"))
+        group = partition_by or self.key
+        rest_of_key = [name for name in self.key if name not in group]
+        weakest_first = Window.partitionBy(*group).orderBy(
+            *rest_of_key, *map(F.expr, self.precedence), "version"
+        )
+        own_key = F.struct(*self.key)
+        is_outranked = F.lead(own_key).over(weakest_first).eqNullSafe(own_key)
+        return self._columns(rows.withColumn("stands", ~is_outranked).where("stands"))
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
