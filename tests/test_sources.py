@@ -131,11 +131,17 @@ class TestUpsertTable:
         table.upsert(1, self.rows(table, ("a", 4, 2), ("b", 4, 2)))
         assert tuples(table.read(), "name", "amount") == [("a", 1), ("b", 2)]
 
+    def test_without_a_key_all_rows_stand(self, table):
+        table = replace(table, key=(), parts_per_merge=2)
+        for version in (1, 2, 3):
+            table.upsert(version, self.rows(table, ("a", 0, 1)))
+        assert table.read().count() == table.read_touched(3, ["name"]).count() == 3
+
     def test_repeating_a_version_changes_nothing(self, table):
         table.upsert(1, self.rows(table, ("a", 0, 1)))
-        repeated = table.upsert(1, self.rows(table, ("a", 0, 2)))
+        table.upsert(1, self.rows(table, ("a", 0, 2)))
         table.start_from(self.rows(table, ("z", 0, 0)))
-        assert tuples(repeated) == tuples(table.read()) == [("a", 0, 1)]
+        assert tuples(table.changes(1)) == tuples(table.read()) == [("a", 0, 1)]
 
     def test_an_uncommitted_version_is_ignored_and_then_replaced(self, table):
         table.start_from(self.rows(table, ("a", 0, 1)))
@@ -154,10 +160,10 @@ class TestUpsertTable:
         assert folders == {"versions-0-0", "versions-1-4", "versions-5-5"}
 
     @pytest.mark.parametrize("gather", [False, True])
-    def test_matching_rows_are_found_in_merged_folders(self, spark, tmp_path, gather):
+    def test_touched_groups_are_found_in_merged_folders(self, spark, tmp_path, gather):
         table = UpsertTable(spark, str(tmp_path), PRICES.schema, PRICES.key, parts_per_merge=2)
         table.upsert(1, price_table(spark, A=[1, 2, 3]))
         table.upsert(2, price_table(spark, B=[4, 5, 6]))
-        touched = table.upsert(3, price_table(spark, A=[..., 7])).select("trade_date")
-        matching = table.read_matching(touched, gather)
-        assert tuples(matching, "ticker", "close_price") == [("A", 7), ("B", 5)]
+        table.upsert(3, price_table(spark, A=[..., 7]))
+        touched = table.read_touched(3, ["trade_date"], gather)
+        assert tuples(touched, "ticker", "close_price") == [("A", 7), ("B", 5)]

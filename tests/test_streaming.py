@@ -79,6 +79,7 @@ def test_a_correction_withdraws_an_alert(spark, tmp_path):
     prices = price_table(spark, A=[100, 70], B=[10, 8, 7])
     lists = portfolio_table(spark, (["B"], None, None))
     live = DrawdownAlerts(spark, str(tmp_path), prices, lists)
+    live.seed()
     assert tuples(live.read()) == [(day(1), "A", -0.3, 0), (day(1), "B", -0.2, 1)]
     live.apply(quote_table(spark, [quote(1, "A", day(1), 95)]), 1)
     assert tuples(live.read()) == [(day(1), "B", -0.2, 1)]

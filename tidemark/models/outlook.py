@@ -20,8 +20,7 @@ from tidemark.runtime import materialize
 
 MIN_RETURNS_PER_MONTH = 15
 
-_VOLATILITY_FEATURES = ("log_vol_days", "log_vol_month", "log_vol_quarter", "log_vol_history")
-_FALL_FEATURES = (*_VOLATILITY_FEATURES, "drift")
+_FEATURES = ("log_vol_days", "log_vol_month", "log_vol_quarter", "log_vol_history")
 
 # A single jump must not pass for a volatile month, so a move counts only up to this size.
 _LARGEST_MOVE = 0.15
@@ -49,7 +48,7 @@ def volatility_forecast(prices: DataFrame, test_from: dt.date) -> DataFrame:
     # Months whose volatility stems from a bad price say nothing about the next ordinary one.
     plausible = F.col("actual_vol") <= annualise(F.lit(_LARGEST_MOVE))
     training = cases.where((F.col("month") < test_from) & plausible)
-    model = fit_least_squares(training, "target", _VOLATILITY_FEATURES) or _UNTRAINED_VOLATILITY
+    model = fit_least_squares(training, "target", _FEATURES) or _UNTRAINED_VOLATILITY
     predicted = F.greatest(F.exp(model.score()) - _VOLATILITY_FLOOR, F.lit(0.0))
     return cases.where(F.col("month") >= test_from).select(
         month_text("month").alias("year_month"),
@@ -68,7 +67,7 @@ def fall_risk(prices: DataFrame, test_from: dt.date, floor: float = 0.9) -> Data
         .withColumn("fell", F.try_divide("low", "base_price") < floor)
     )
     training = cases.where(F.col("month") < test_from)
-    model = fit_logistic(training, "fell", _FALL_FEATURES) or _UNTRAINED_FALL
+    model = fit_logistic(training, "fell", _FEATURES) or _UNTRAINED_FALL
     return cases.where(F.col("month") >= test_from).select(
         month_text("month").alias("year_month"),
         "ticker",
@@ -91,7 +90,6 @@ def month_cases(prices: DataFrame) -> DataFrame:
             F.when(has_enough, annualise(deviation(daily_return))).alias("actual_vol"),
             F.min("close_price").alias("low"),
             latest("close_price").alias("last_close"),
-            F.avg(move).alias("mean_move"),
             F.avg(F.abs(move)).alias("move_size"),
             F.try_divide(F.sum(weight * F.abs(move)), F.sum(weight)).alias("late_move_size"),
         )
@@ -111,7 +109,6 @@ def month_cases(prices: DataFrame) -> DataFrame:
         _size_feature(F.lag("move_size").over(by_month)).alias("log_vol_month"),
         _size_feature(F.avg("move_size").over(quarter)).alias("log_vol_quarter"),
         _size_feature(F.avg("move_size").over(history)).alias("log_vol_history"),
-        F.coalesce(F.avg("mean_move").over(history), F.lit(0.0)).alias("drift"),
     )
     return cases.where("follows").drop("follows")
 

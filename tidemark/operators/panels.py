@@ -4,6 +4,7 @@ Spark packs each ticker's returns into one row and decides which rows meet in a
 them out as a matrix. A packed row is bounded by the calendar.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,14 @@ ship_with_tasks(__name__)
 
 SERIES_PER_PANEL = 1024
 
+# Long histories get fewer series per panel, to keep its matrix near this size (32 MB).
+_CELLS_PER_PANEL = 4096 * SERIES_PER_PANEL
+
+
+def panel_size(days: int) -> int:
+    """How many series of that many days a panel may hold."""
+    return min(SERIES_PER_PANEL, math.ceil(_CELLS_PER_PANEL / max(days, 1)))
+
 
 def pack_returns(returns: DataFrame) -> DataFrame:
     """One row per ticker: its ``returns`` in date order and their ``days`` since 1970."""
@@ -100,15 +109,6 @@ def centre(values: np.ndarray, used: np.ndarray) -> np.ndarray:
     return (shifted - (shifted.sum(axis=1) / used.sum(axis=1))[:, None]) * used
 
 
-def panels(
-    batches: Iterable[pa.RecordBatch], calendar: np.ndarray | None = None
-) -> Iterator[Panel]:
-    """A task's packed rows, at most ``SERIES_PER_PANEL`` at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, SERIES_PER_PANEL):
-            yield Panel.of(pa.table(batch.slice(start, SERIES_PER_PANEL)), calendar)
-
-
 def map_panels(
     series: DataFrame,
     compute: Callable[[Panel], dict],
@@ -118,7 +118,7 @@ def map_panels(
     """The rows that ``compute`` returns, as named columns, for each panel of ``series``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for panel in panels(batches, calendar):
+        for panel in _panels(batches, calendar):
             yield pa.record_batch(compute(panel))
 
     return series.mapInArrow(run, schema)
@@ -134,7 +134,7 @@ def sum_over_panels(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(compute(panel) for panel in panels(batches, calendar))
+        total = sum(compute(panel) for panel in _panels(batches, calendar))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"row": np.arange(len(total)), "cells": list_column(total)})
 
@@ -148,3 +148,14 @@ def list_column(matrix: np.ndarray) -> pa.Array:
     """A matrix as an Arrow column with one list per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _panels(
+    batches: Iterable[pa.RecordBatch], calendar: np.ndarray | None = None
+) -> Iterator[Panel]:
+    """A task's packed rows, in panels of a bounded size."""
+    for batch in batches:
+        days = pc.unique(pc.list_flatten(batch["days"])) if calendar is None else calendar
+        size = panel_size(len(days))
+        for start in range(0, batch.num_rows, size):
+            yield Panel.of(pa.table(batch.slice(start, size)), calendar)

@@ -18,6 +18,8 @@ from tidemark.operators.summary import summary_columns
 from tidemark.operators.tiles import map_group_tiles
 from tidemark.runtime import materialize, spread
 
+MEMBERS_PER_PART = 256
+
 # Returns are added up as whole units, so that the order of the members never shows in a sum.
 _UNITS_PER_RETURN = 10.0**RETURN_PLACES
 
@@ -65,18 +67,25 @@ def equal_weight_growth(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Growth and running peak of each portfolio held in equal shares and rebalanced daily.
 
     A member holds no share on a day without a return, or with one of -100% or less. The six-place
-    returns travel to their portfolios packed by year, and are unpacked only to be added up.
+    returns travel to their portfolios packed, and are unpacked only to be added up. A large
+    portfolio is added up in parts.
     """
-    usable = returns.where(F.col("daily_return") > -1).withColumn("year", year_start())
-    values, page = {"returns": "daily_return"}, ["portfolio_id", "year"]
-    years = slice_packed(pack(usable, values, by=["ticker", "year"]), portfolios, list(values))
-    mean_return = F.avg(whole_units("daily_return", RETURN_PLACES)) / _UNITS_PER_RETURN
+    series = member_returns(returns.where(F.col("daily_return") > -1), portfolios)
+    own_part = F.pmod(F.hash("ticker"), F.ceil(F.col("member_count") / MEMBERS_PER_PART))
+    part = ["portfolio_id", "part"]
+    gathered = spread(series.withColumn("part", own_part), *part).sortWithinPartitions(*part)
+    units = whole_units("daily_return", RETURN_PLACES)
+    sums = (
+        unpack(gathered, {"returns": "daily_return"})
+        .groupBy(*part, "trade_date")
+        .agg(F.count("*").alias("members"), F.sum(units).alias("units"))
+    )
+    mean_return = F.sum("units") / F.sum("members") / _UNITS_PER_RETURN
     history = so_far(["portfolio_id"])
     return (
-        unpack(spread(years, *page).sortWithinPartitions(*page), values)
-        .groupBy(*page, "trade_date")
-        .agg(F.count("*").alias("members"), (1 + mean_return).alias("day_factor"))
-        .drop("year")
+        sums.repartition("portfolio_id")
+        .groupBy("portfolio_id", "trade_date")
+        .agg(F.sum("members").alias("members"), (1 + mean_return).alias("day_factor"))
         .withColumn("growth", F.product("day_factor").over(history))
         .withColumn("peak", F.greatest(F.max("growth").over(history), F.lit(1.0)))
     )

@@ -156,9 +156,14 @@ def quote_receipts(quotes: DataFrame) -> DataFrame:
 
 
 def hourly_health(receipts: DataFrame) -> DataFrame:
-    """Load counts per clock hour, from ``quote_receipts`` of any number of deliveries."""
-    quotes = receipts.groupBy("hour_start", "quote_id", "ticker", "is_empty", "is_late").agg(
-        F.sum("copies").alias("copies")
+    """Load counts per clock hour, from ``quote_receipts`` of any number of deliveries.
+
+    Receipts are matched up by quote rather than by hour, since one hour may hold much of the feed.
+    """
+    quotes = (
+        receipts.repartition("quote_id")
+        .groupBy("quote_id", "hour_start", "ticker", "is_empty", "is_late")
+        .agg(F.sum("copies").alias("copies"))
     )
     return quotes.groupBy("hour_start").agg(
         F.sum("copies").alias("deliveries"),

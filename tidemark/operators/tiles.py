@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.panels import SERIES_PER_PANEL, Panel
+from tidemark.operators.panels import SERIES_PER_PANEL, Panel, panel_size
 from tidemark.runtime import materialize, ship_with_tasks, spread, task_count
 
 ship_with_tasks(__name__)
@@ -78,7 +78,9 @@ def map_market_tiles(
 ) -> DataFrame:
     """The rows that ``compute`` returns for tiles that cover every pair of ``series`` once."""
     stored = materialize(series)
-    return map_stored_tiles(stored, stored.count(), compute, schema, block_size)
+    tickers, longest = stored.agg(F.count("*"), F.max(F.size("days"))).first()
+    block_size = min(block_size, panel_size(longest or 0))
+    return map_stored_tiles(stored, tickers, compute, schema, block_size)
 
 
 def map_stored_tiles(

@@ -37,10 +37,11 @@ class UpsertTable:
     An upsert writes only its own rows, into a new folder that counts once it is marked as
     committed. Nothing stored is ever touched, so a stop loses no row, and repeating a version after
     a restart does nothing. Every ``parts_per_merge`` folders of one size are merged into a larger
-    one, which keeps the folders to read few without ever rewriting the whole table.
+    one, which keeps the folders to read few without ever rewriting the whole table. There must be
+    only one writer at a time.
 
     Of two rows with the same key, the one with the greater ``precedence`` (SQL expressions) stands,
-    and on a tie the one of the later version.
+    and on a tie the one of the later version. Without a key, all rows stand.
     """
 
     spark: SparkSession
@@ -59,11 +60,10 @@ class UpsertTable:
         if self.latest_version() is None:
             self._commit(_START, rows)
 
-    def upsert(self, version: int, rows: DataFrame) -> DataFrame:
-        """Commit ``rows``, at most one per key, as ``version``; return that version's rows."""
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        """Commit ``rows``, at most one per key, as ``version``."""
         self._commit(_Part(version, version), rows)
         self._merge_parts()
-        return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were upserted as ``version``."""
@@ -73,48 +73,45 @@ class UpsertTable:
         """The current rows.
 
         Starting rows whose key no change mentions pass straight through, so a small change never
-        makes a large table aggregate.
+        makes a large table shuffle.
         """
         parts = self._live_parts()
-        if len(parts) <= 1:
-            return self._columns(self._scan(parts))
+        if len(parts) <= 1 or not self.key:
+            return self._scan(parts).drop("version")
         if parts[0] != _START:
             return self._standing(self._scan(parts))
         start, changes, key = self._scan(parts[:1]), self._scan(parts[1:]), list(self.key)
-        untouched = self._columns(start.join(changes, key, "left_anti"))
+        untouched = start.join(changes, key, "left_anti")
         if self.precedence:
             changes = self._standing(changes.unionByName(start.join(changes, key, "left_semi")))
         elif len(parts) > 2:
             changes = self._standing(changes)
-        return untouched.unionByName(self._columns(changes))
+        return untouched.to(self._struct).unionByName(changes.to(self._struct))
 
-    def read_matching(self, groups: DataFrame, gather: bool = False) -> DataFrame:
-        """The current rows that agree with a row of ``groups``, which has part of the key.
+    def read_touched(self, version: int, group: Sequence[str], gather: bool = False) -> DataFrame:
+        """The current rows of every ``group``, a part of the key, that ``version`` has a row of.
 
         With ``gather`` each group ends up in one partition, which saves a following window or
         aggregate its shuffle. Use it only for groups of a bounded size.
         """
         parts = self._live_parts()
-        rows = self._scan(parts)
+        if parts == [_Part(version, version)]:
+            return self.changes(version)
+        rows, touched = self._scan(parts), self.changes(version).select(*group)
         if any(part.first < part.last for part in parts):
-            rows = _within_times(rows, groups)
+            rows = _within_times(rows, touched)
         if gather:
-            rows = rows.join(groups.distinct(), groups.columns, "left_semi")
-        else:
-            rows = rows_of_groups(rows, groups)
-        if len(parts) <= 1:
-            return self._columns(rows)
-        return self._standing(rows, groups.columns if gather else self.key)
+            return self._standing(rows.join(touched.distinct(), list(group), "left_semi"), group)
+        return self._standing(rows_of_groups(rows, touched))
 
     @cached_property
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _columns(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._struct)
-
     def _standing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Per key, the row that stands. A key has no more rows than the table has folders."""
+        if not self.key:
+            return rows.to(self._struct)
         group = partition_by or self.key
         rest_of_key = [name for name in self.key if name not in group]
         weakest_first = Window.partitionBy(*group).orderBy(
@@ -122,7 +119,7 @@ class UpsertTable:
         )
         own_key = F.struct(*self.key)
         is_outranked = F.lead(own_key).over(weakest_first).eqNullSafe(own_key)
-        return self._columns(rows.withColumn("stands", ~is_outranked).where("stands"))
+        return rows.withColumn("stands", ~is_outranked).where("stands").to(self._struct)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
@@ -131,7 +128,7 @@ class UpsertTable:
     def _commit(self, part: _Part, rows: DataFrame) -> None:
         folder = Folder(self.spark, f"{self.path}/{part.name}")
         if not folder.has(_COMMITTED):
-            versioned = self._columns(rows).withColumn("version", F.lit(part.last).cast("bigint"))
+            versioned = rows.to(self._struct).withColumn("version", F.lit(part.last).cast("bigint"))
             versioned.write.parquet(folder.path, mode="overwrite")
             folder.write_text(_COMMITTED)
 
@@ -161,5 +158,5 @@ def _within_times(rows: DataFrame, groups: DataFrame) -> DataFrame:
     for name, data_type in groups.dtypes:
         if data_type in ("date", "timestamp_ntz"):
             first, last = (groups.agg(bound(name)).scalar() for bound in (F.min, F.max))
-            rows = rows.where(F.col(name).between(first, last))
+            rows = rows.where((F.col(name) >= first) & (F.col(name) <= last))
     return rows

@@ -45,11 +45,11 @@ def replay_table(
     under ``work_dir``, once, so that a restarted stream meets the same files again.
     """
     path, reader = table_path(data_dir, table), spark.read.schema(STREAM_SCHEMAS[table])
-    rows = reader.parquet(path)
-    if len(rows.inputFiles()) < batches:
-        path = _split_into_files(rows, Folder(spark, f"{work_dir}/landing/{table}"), batches)
+    rows, enough_files = reader.parquet(path), 2 * batches - 1
+    if len(rows.inputFiles()) < enough_files:
+        path = _split_into_files(rows, Folder(spark, f"{work_dir}/landing/{table}"), enough_files)
         rows = reader.parquet(path)
-    return watch_folder(spark, path, table, max(round(len(rows.inputFiles()) / batches), 1))
+    return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def _split_into_files(rows: DataFrame, landing: Folder, files: int) -> str:

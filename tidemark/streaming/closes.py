@@ -10,6 +10,7 @@ from tidemark.operators.returns import daily_returns
 from tidemark.operators.series import DAY_KEY, priced_days
 from tidemark.operators.summary import summarise
 from tidemark.operators.volatility import current_volatility
+from tidemark.runtime import run_together
 from tidemark.sources.layouts import SUMMARY
 from tidemark.sources.tables import PRICE_SCHEMA
 from tidemark.streaming.live_table import LiveTable
@@ -35,8 +36,7 @@ class DailyCloses(LiveTable):
 
     def touched_histories(self, version: int) -> DataFrame:
         """All closes of the tickers that got one in ``version``."""
-        tickers = self._closes.changes(version).select("ticker")
-        return self._closes.read_matching(tickers, gather=True)
+        return self._closes.read_touched(version, ["ticker"], gather=True)
 
 
 class LiveSummary(LiveTable):
@@ -91,12 +91,18 @@ class DrawdownAlerts(LiveTable):
     ):
         super().__init__(spark, work_dir)
         alert = "struct<trade_date: date, drawdown: double, portfolios: bigint>"
+        self._prices = prices
         self._portfolios = portfolios
         self._threshold = threshold
         self._closes = DailyCloses(spark, work_dir)
         self._alerts = self._table("alerts", f"ticker string, alerts array<{alert}>", ["ticker"])
-        self._closes.start_from(prices)
-        self._alerts.start_from(self._alerts_of(prices))
+
+    def seed(self) -> None:
+        run_together(
+            self.spark,
+            lambda: self._closes.start_from(self._prices),
+            lambda: self._alerts.start_from(self._alerts_of(self._prices)),
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._closes.apply(batch, version)

@@ -43,12 +43,12 @@ class _DeliveryTable(LiveTable):
         valid = first_valid_lines(batch, PRICES, by=["source"]).withColumns(
             {"amount": F.col("close_price"), "month": month_start()}
         )
-        loaded, _ = run_together(
+        run_together(
             self.spark,
             lambda: self._lines.upsert(version, valid),
             lambda: self._rejected.upsert(version, invalid_lines(batch, PRICES)),
         )
-        return self._lines.read_matching(loaded.select(*group), gather=True)
+        return self._lines.read_touched(version, group, gather=True)
 
 
 class MatchedDeliveries(_DeliveryTable):

@@ -1,7 +1,6 @@
 """Live tables about the quote feed itself: falls within a session, and hourly load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.quotes import (
     hourly_health,
@@ -32,8 +31,9 @@ class SessionDrawdowns(LiveTable):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        touched = self._polls.upsert(version, session_polls(batch)).select(*DAY_KEY)
-        self._sessions.upsert(version, session_drawdowns(self._polls.read_matching(touched)))
+        self._polls.upsert(version, session_polls(batch))
+        touched = self._polls.read_touched(version, DAY_KEY)
+        self._sessions.upsert(version, session_drawdowns(touched))
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -46,9 +46,9 @@ class FeedHealth(LiveTable):
         super().__init__(spark, work_dir)
         self._receipts = self._table(
             "receipts",
-            "hour_start timestamp_ntz, quote_id bigint, batch bigint, ticker string, "
+            "hour_start timestamp_ntz, quote_id bigint, ticker string, "
             "is_empty boolean, is_late boolean, copies bigint",
-            ["hour_start", "quote_id", "batch"],
+            key=(),
         )
         self._hours = self._table(
             "hours",
@@ -58,9 +58,9 @@ class FeedHealth(LiveTable):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        receipts = quote_receipts(batch).withColumn("batch", F.lit(version))
-        touched = self._receipts.upsert(version, receipts).select("hour_start")
-        self._hours.upsert(version, hourly_health(self._receipts.read_matching(touched)))
+        self._receipts.upsert(version, quote_receipts(batch))
+        touched = self._receipts.read_touched(version, ["hour_start"])
+        self._hours.upsert(version, hourly_health(touched))
 
     def read(self) -> DataFrame:
         return self._hours.read()

@@ -26,6 +26,9 @@ class LiveTable(ABC):
         self.spark = spark
         self.work_dir = work_dir
 
+    def seed(self) -> None:
+        """Store what the result holds before the first batch, if anything. Safe to repeat."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Take in one batch as ``version``, counted from 1. Repeating a version changes nothing."""
@@ -57,6 +60,7 @@ class LiveTable(ABC):
         return self.read()
 
     def _start(self, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
+        self.seed()
         named = zip(self.sources, streams)
         united = stack(stream.withColumn("source", F.lit(source)) for source, stream in named)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
