@@ -194,7 +194,7 @@ def test_a_merge_can_be_stopped_and_repeated_without_harm(spark, tmp_path, monke
     table = updates.price_table(spark, str(tmp_path))
     table.start_from(prices)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "write_text", stop)
+        patch.setattr(Folder, "mark", stop)
         updates.merge_quotes(prices, quotes, table.path)
     assert_same_rows(table.read(), prices)
 

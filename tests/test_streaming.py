@@ -48,13 +48,13 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
     def catch_up():
         return kind(spark, str(tmp_path)).replay(odd_market_dir)
 
-    def write_or_stop(folder, *arguments, write=Folder.write_text):
+    def mark_or_stop(folder, name, mark=Folder.mark):
         if folder.path.endswith(f"{table}/versions-2-2"):
             raise OSError("stopped before the commit")
-        write(folder, *arguments)
+        mark(folder, name)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Folder, "write_text", write_or_stop)
+        patch.setattr(Folder, "mark", mark_or_stop)
         catch_up()
     assert_same_rows(catch_up(), run_sql(odd_market_dir, statement))
 

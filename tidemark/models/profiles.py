@@ -15,8 +15,8 @@ _COORDINATES = {
     "drawdown_rank": "max_drawdown",
 }
 
-# Starting centres come from a histogram of this many cells per coordinate: 8,000 cells in all.
-_CELLS = 20
+# Starting centres come from a histogram of this many cells per coordinate: 512 cells in all.
+_CELLS = 8
 _RESTARTS = 8
 
 # Iteration ends once no centre moves further than this. No ticker is then closer to another

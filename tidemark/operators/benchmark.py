@@ -1,16 +1,14 @@
 """Every ticker against the market index."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import varies
-from tidemark.functions.numeric import RATIO_PLACES, RETURN_PLACES, round_half_away, whole_units
+from tidemark.functions.moments import covariance_of_sums, deviation_of_sums, in_units
+from tidemark.functions.numeric import RATIO_PLACES, round_half_away
 from tidemark.functions.windows import in_date_order, trailing
 from tidemark.operators.series import return_days
 
-# The share of a sum of squares that rounding can leave behind once it is too large to be exact.
-_ROUNDING_NOISE = 2e-15
-
 
 def pair_with_index(returns: DataFrame, index: str) -> DataFrame:
     """The other tickers' returns beside ``index_return``, on the dates where both have one.
@@ -53,26 +51,19 @@ def market_beta(returns: DataFrame, index: str, min_days: int = 60) -> DataFrame
 def rolling_index_correlation(returns: DataFrame, index: str, window: int = 30) -> DataFrame:
     """Pearson's correlation with the index over each full stretch of ``window`` shared dates.
 
-    It is null where either side stands still. The frames hold plain sums of the six-place returns
-    as whole numbers: these are exact up to moves of 300%, and far cheaper than running moments.
+    It is null where either side stands still.
     """
-    own, market = (whole_units(name, RETURN_PLACES) for name in ("daily_return", "index_return"))
-    terms = {"x": own, "y": market, "xx": own * own, "yy": market * market, "xy": own * market}
-    sums = {name: F.sum(name).over(trailing(window)) for name in terms}
-    frames = (
+    own, market = F.col("x"), F.col("y")
+    products = {"xx": own * own, "yy": market * market, "xy": own * market}
+    sums = {name: F.sum(name).over(trailing(window)) for name in ("x", "y", *products)}
+    spreads = deviation_of_sums("days", "x", "xx") * deviation_of_sums("days", "y", "yy")
+    return (
         pair_with_index(returns, index)
-        .withColumns(terms)
-        .withColumns(sums | {"shared_days": F.row_number().over(in_date_order())})
-        .where(F.col("shared_days") >= window)
+        .withColumns({"x": in_units("daily_return"), "y": in_units("index_return")})
+        .withColumns(products)
+        .withColumns(sums | {"days": F.least(F.row_number().over(in_date_order()), F.lit(window))})
+        .where(F.col("days") == window)
+        .withColumn("pearson", F.try_divide(covariance_of_sums("days", "x", "y", "xy"), spreads))
+        .withColumn(f"correlation_{window}d", round_half_away("pearson", RATIO_PLACES))
+        .select("trade_date", "ticker", f"correlation_{window}d")
     )
-
-    def scatter(first: str, second: str) -> Column:
-        return window * F.col(first + second) - F.col(first) * F.col(second)
-
-    def spread(side: str) -> Column:
-        moves = scatter(side, side) > _ROUNDING_NOISE * window * F.col(side + side)
-        return F.when(moves, F.sqrt(scatter(side, side)))
-
-    pearson = frames.withColumn("pearson", scatter("x", "y") / (spread("x") * spread("y")))
-    rounded = round_half_away("pearson", RATIO_PLACES).alias(f"correlation_{window}d")
-    return pearson.select("trade_date", "ticker", rounded)

@@ -1,12 +1,15 @@
-"""Analytics of every portfolio at once, each over its own members and period."""
+"""Analytics of every portfolio at once, each over its own members and period.
+
+Returns are added up in millionths, so that the order of the members never shows in a sum.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import arrays
 from tidemark.functions.aggregates import deviation
-from tidemark.functions.dates import year_start
-from tidemark.functions.numeric import RETURN_PLACES, annualise, price_move, whole_units
+from tidemark.functions.moments import UNITS_PER_RETURN, in_units
+from tidemark.functions.numeric import annualise, price_move
 from tidemark.functions.windows import in_date_order, so_far
 from tidemark.operators.correlation import PAIR_SCHEMA, whole_history_pairs
 from tidemark.operators.matrices import member_matrix
@@ -20,9 +23,6 @@ from tidemark.runtime import materialize, spread
 
 MEMBERS_PER_PART = 256
 
-# Returns are added up as whole units, so that the order of the members never shows in a sum.
-_UNITS_PER_RETURN = 10.0**RETURN_PLACES
-
 
 def member_summaries(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The summary of every member over its portfolio's period; earlier prices don't count.
@@ -66,21 +66,20 @@ def portfolio_correlations(
 def equal_weight_growth(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Growth and running peak of each portfolio held in equal shares and rebalanced daily.
 
-    A member holds no share on a day without a return, or with one of -100% or less. The six-place
-    returns travel to their portfolios packed, and are unpacked only to be added up. A large
-    portfolio is added up in parts.
+    A member holds no share on a day without a return, or with one of -100% or less. Returns travel
+    to their portfolios packed, and are unpacked only to be added up, a large portfolio's in parts.
     """
     series = member_returns(returns.where(F.col("daily_return") > -1), portfolios)
     own_part = F.pmod(F.hash("ticker"), F.ceil(F.col("member_count") / MEMBERS_PER_PART))
     part = ["portfolio_id", "part"]
     gathered = spread(series.withColumn("part", own_part), *part).sortWithinPartitions(*part)
-    units = whole_units("daily_return", RETURN_PLACES)
+    units = in_units("daily_return")
     sums = (
         unpack(gathered, {"returns": "daily_return"})
         .groupBy(*part, "trade_date")
         .agg(F.count("*").alias("members"), F.sum(units).alias("units"))
     )
-    mean_return = F.sum("units") / F.sum("members") / _UNITS_PER_RETURN
+    mean_return = F.sum("units") / F.sum("members") / UNITS_PER_RETURN
     history = so_far(["portfolio_id"])
     return (
         sums.repartition("portfolio_id")
@@ -98,7 +97,7 @@ def diversification(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     How many members that is shows only at the end, so dates are first summed up by how many were
     present, and the group with all of them is kept.
     """
-    units = F.when(F.col("was_stored"), whole_units("daily_return", RETURN_PLACES))
+    units = F.when(F.col("was_stored"), in_units("daily_return"))
     present = F.array_compact("units")
     cells = (
         member_matrix(prices, portfolios, levels={"units": units})
@@ -118,8 +117,8 @@ def diversification(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     mixed = F.least(F.min("total") / F.count("*"), mean_own)
     groups = per_member.groupBy("portfolio_id", "active_members").agg(
         F.min("days").alias("complete_days"),
-        annualise(mixed / _UNITS_PER_RETURN).alias("portfolio_vol"),
-        annualise(mean_own / _UNITS_PER_RETURN).alias("mean_member_vol"),
+        annualise(mixed / UNITS_PER_RETURN).alias("portfolio_vol"),
+        annualise(mean_own / UNITS_PER_RETURN).alias("mean_member_vol"),
     )
     all_active = F.count_distinct("ticker").alias("active_members")
     active = per_member.groupBy("portfolio_id").agg(all_active)

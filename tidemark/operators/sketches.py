@@ -71,9 +71,12 @@ def hot_tickers(quotes: DataFrame, share: float = 0.002) -> DataFrame:
     """
     bucket = F.pmod(F.hash("ticker"), _COUNTER_BUCKETS)
     named = quotes.where(F.isnotnull("ticker"))
-    counters = dict(named.groupBy(bucket).count().collect())
-    total = sum(counters.values())
-    hot_buckets = [number for number, rows in counters.items() if rows / total >= share]
+    counters = named.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
+    tally = counters.agg(
+        F.sum("rows").alias("total"), F.collect_list(F.struct("bucket", "rows")).alias("counters")
+    )
+    hot = F.filter("counters", lambda counter: counter["rows"] / F.col("total") >= share)
+    total, hot_buckets = tally.select("total", hot["bucket"]).first()
     return (
         named.where(bucket.isin(hot_buckets))
         .groupBy("ticker")

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import deviation
 from tidemark.functions.dates import year_start, year_text
+from tidemark.functions.moments import UNITS_PER_RETURN, deviation_of_sums, in_units
 from tidemark.functions.numeric import (
     RETURN_PLACES,
     TRADING_DAYS_PER_YEAR,
@@ -23,19 +24,35 @@ ROLLING_RETURNS = 30
 _MAX_WEIGHT = 1e100
 
 
+def with_frame_moments(returns: DataFrame, frame: WindowSpec) -> DataFrame:
+    """Add ``frame_days``, ``mean`` and ``deviation`` of the returns in each row's ``frame``.
+
+    Nothing is carried from frame to frame, so a huge return leaves no rounding noise behind it.
+    """
+    sums = {"frame_days": F.count("units"), "units": F.sum("units"), "squares": F.sum("squares")}
+    moments = {
+        "mean": F.try_divide("units", "frame_days") / UNITS_PER_RETURN,
+        "deviation": deviation_of_sums("frame_days", "units", "squares") / UNITS_PER_RETURN,
+    }
+    return (
+        returns.withColumn("units", in_units("daily_return"))
+        .withColumn("squares", F.col("units") * F.col("units"))
+        .withColumns({name: total.over(frame) for name, total in sums.items()})
+        .withColumns(moments)
+        .drop("units", "squares")
+    )
+
+
 def with_rolling_volatility(
     returns: DataFrame,
     window: int = ROLLING_RETURNS,
     periods: int = TRADING_DAYS_PER_YEAR,
     by: Sequence[str] = TICKER,
 ) -> DataFrame:
-    """Add ``rolling_vol_<window>d``: the annualised population deviation over ``window`` rows.
-
-    Each frame is worked out afresh, so a huge return leaves no rounding noise behind it.
-    """
-    name = f"rolling_vol_{window}d"
-    deviations = returns.withColumn(name, F.stddev_pop("daily_return").over(trailing(window, by)))
-    return deviations.withColumn(name, round_half_away(annualise(name, periods), RETURN_PLACES))
+    """Add ``rolling_vol_<window>d``: the annualised population deviation over ``window`` rows."""
+    volatility = round_half_away(annualise("deviation", periods), RETURN_PLACES)
+    moments = with_frame_moments(returns, trailing(window, by))
+    return moments.select(*returns.columns, volatility.alias(f"rolling_vol_{window}d"))
 
 
 def rolling_volatility(

@@ -10,6 +10,7 @@ from tidemark.functions.windows import in_date_order, so_far
 from tidemark.operators.calendar import trading_calendar, with_day_numbers
 from tidemark.operators.returns import with_daily_return
 from tidemark.operators.series import priced_days, return_days
+from tidemark.operators.volatility import with_frame_moments
 
 
 def series_coverage(prices: DataFrame) -> DataFrame:
@@ -82,17 +83,11 @@ def stale_runs(prices: DataFrame, min_days: int = 5) -> DataFrame:
 def return_outliers(returns: DataFrame, window: int = 30, limit: float = 6.0) -> DataFrame:
     """Returns more than ``limit`` deviations from the mean of the ``window`` returns before."""
     recent = in_date_order().rowsBetween(-window, -1)
-    judged = return_days(returns).withColumns(
-        {
-            "row_no": F.row_number().over(in_date_order()),
-            "mean": F.avg("daily_return").over(recent),
-            "deviation": F.stddev_pop("daily_return").over(recent),
-        }
-    )
+    judged = with_frame_moments(return_days(returns), recent)
     z_score = F.try_divide(F.col("daily_return") - F.col("mean"), "deviation")
     return (
         judged.withColumn("z_score", z_score)
-        .where((F.col("row_no") > window) & (F.abs("z_score") > limit))
+        .where((F.col("frame_days") == window) & (F.abs("z_score") > limit))
         .select("trade_date", "ticker", "daily_return", "z_score")
     )
 

@@ -1,4 +1,4 @@
-"""Small marker files on any file system that Spark can write to."""
+"""Folders and marker files on any file system that Spark can write to."""
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +11,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._path_class = getattr(spark.sparkContext._jvm, _PATH_CLASS)
+        self._location = self._path_class(self.path)
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._file_system = self._hadoop_path("").getFileSystem(configuration)
+        self._file_system = self._location.getFileSystem(configuration)
 
     @property
     def uri(self) -> str:
         """The folder's absolute path, with its scheme."""
-        return self._file_system.makeQualified(self._hadoop_path("")).toString().rstrip("/")
+        return self._file_system.makeQualified(self._location).toString()
 
     def child(self, name: str) -> str:
         """The path of an entry of this folder."""
@@ -25,35 +26,22 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
-        return self._file_system.exists(self._hadoop_path(name))
+        return self._file_system.exists(self._path_class(self.child(name)))
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist yet."""
-        if not self.has(""):
+        if not self._file_system.exists(self._location):
             return []
-        entries = self._file_system.listStatus(self._hadoop_path(""))
+        entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def read_text(self, name: str) -> str | None:
-        """The content of a small text file, or None if there is no such file."""
-        if not self.has(name):
-            return None
-        stream = self._file_system.open(self._hadoop_path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def create(self) -> None:
+        """Create the folder, and its parents, if absent."""
+        self._file_system.mkdirs(self._location)
 
-    def write_text(self, name: str, text: str = "") -> None:
-        """Create or replace a small text file."""
-        stream = self._file_system.create(self._hadoop_path(name), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def _hadoop_path(self, name: str):
-        return self._path_class(self.child(name))
+    def mark(self, name: str) -> None:
+        """Create an empty file. Having no content, it can never be found half-written."""
+        self._file_system.create(self._path_class(self.child(name))).close()
 
 
 def claim_output(spark: SparkSession, folder: str, name: str) -> str:
@@ -62,9 +50,9 @@ def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     A hidden marker beside the output records that this package created it. Whatever else is found
     under that name belongs to somebody else, and is never replaced.
     """
-    parent, marker = Folder(spark, folder), f".{name}.tidemark"
+    parent, marker = Folder(spark, folder), f".tidemark/{name}"
     if not parent.has(marker):
         if parent.has(name):
             raise FileExistsError(f"{parent.child(name)} exists and was not written by tidemark")
-        parent.write_text(marker)
+        parent.mark(marker)
     return parent.child(name)

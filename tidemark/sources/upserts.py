@@ -130,7 +130,7 @@ class UpsertTable:
         if not folder.has(_COMMITTED):
             versioned = rows.to(self._struct).withColumn("version", F.lit(part.last).cast("bigint"))
             versioned.write.parquet(folder.path, mode="overwrite")
-            folder.write_text(_COMMITTED)
+            folder.mark(_COMMITTED)
 
     def _merge_parts(self) -> None:
         newest = [part for part in self._live_parts() if part != _START][-self.parts_per_merge :]

@@ -57,8 +57,10 @@ class Warehouse:
         return written.get["rows"]
 
     def _declare(self, table: str, schema: StructType) -> None:
+        folder = Folder(self.spark, claim_output(self.spark, self.folder, table))
+        folder.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) "
             "USING parquet LOCATION :folder",
-            {"folder": claim_output(self.spark, self.folder, table)},
+            {"folder": folder.path},
         )

@@ -56,5 +56,5 @@ def _split_into_files(rows: DataFrame, landing: Folder, files: int) -> str:
     if not landing.has(_SPLIT_DONE):
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files))
         writer.parquet(landing.path, mode="overwrite")
-        landing.write_text(_SPLIT_DONE)
+        landing.mark(_SPLIT_DONE)
     return landing.path
