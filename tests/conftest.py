@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,19 +12,18 @@ from tidemark.runtime import start_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = start_session(
-        "tidemark-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving shows up any result that depends on the zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving shows up any result that depends on the zone.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started away from the checkout, workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = start_session("tidemark-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1 +1,8 @@
 """Return and risk analytics for daily market prices, on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions that they call, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import annualise
 from tidemark.operators.panels import Panel, map_panels, pack_returns
-from tidemark.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # A ticker with fewer non-zero returns than this is calm throughout.
 MIN_MOVES = 30

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import RATIO_PLACES
 from tidemark.operators.panels import SERIES_PER_PANEL, Panel, centre, moving_series, pack_returns
 from tidemark.operators.tiles import Tile, map_market_tiles
-from tidemark.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 PAIR_SCHEMA = "ticker_a string, ticker_b string, correlation double"
 OVERLAP_SCHEMA = "ticker_a string, ticker_b string, shared_days bigint, correlation double"

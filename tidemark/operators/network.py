@@ -16,9 +16,6 @@ from tidemark.operators.forest import group_roots, grow_forest, spanning_forest
 from tidemark.operators.panels import SERIES_PER_PANEL, moving_series
 from tidemark.operators.skew import with_group_figures
 from tidemark.operators.tiles import Tile, map_market_tiles
-from tidemark.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 
 def correlation_backbone(

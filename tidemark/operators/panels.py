@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import pack, return_days
-from tidemark.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 SERIES_PER_PANEL = 1024
 

@@ -3,21 +3,22 @@
 Returns are added up in millionths, so that the order of the members never shows in a sum.
 """
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import arrays
 from tidemark.functions.aggregates import deviation
 from tidemark.functions.moments import UNITS_PER_RETURN, in_units
-from tidemark.functions.numeric import annualise, price_move
-from tidemark.functions.windows import in_date_order, so_far
+from tidemark.functions.numeric import annualise
+from tidemark.functions.windows import so_far
 from tidemark.operators.correlation import PAIR_SCHEMA, whole_history_pairs
 from tidemark.operators.matrices import member_matrix
 from tidemark.operators.membership import slice_packed
 from tidemark.operators.panels import SERIES_PER_PANEL, pack_returns
 from tidemark.operators.series import pack, priced_days, unpack
 from tidemark.operators.skew import with_group_figures
-from tidemark.operators.summary import summary_columns
+from tidemark.operators.summary import summarise_packed
 from tidemark.operators.tiles import map_group_tiles
 from tidemark.runtime import materialize, spread
 
@@ -29,20 +30,9 @@ def member_summaries(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
 
     It is taken from the packed series in place, so the many copies are never sorted or shuffled.
     """
-    previous = F.lag("close_price").over(in_date_order())
-    days = priced_days(prices).withColumn("move", price_move("close_price", previous))
-    packed = pack(days, {"closes": "close_price", "moves": "move"})
-    # The first move of a slice starts from a close before the period.
-    own_moves = F.array_compact(F.slice("moves", 2, F.size("moves")))
-    series = slice_packed(packed, portfolios, ["closes", "moves"]).withColumn("moves", own_moves)
-    figures = summary_columns(
-        dates=tuple(F.date_from_unix_date(F.element_at("days", end)) for end in (1, -1)),
-        closes=(F.element_at("closes", 1), F.element_at("closes", -1)),
-        volatility=annualise(arrays.sample_deviation("moves")),
-        deepest_fall=arrays.deepest_fall("closes"),
-        days=F.size("closes").cast("bigint"),
-    )
-    return series.select("portfolio_id", "ticker", *figures)
+    packed = pack(priced_days(prices), {"closes": "close_price"})
+    series = slice_packed(packed, portfolios, ["closes"])
+    return summarise_packed(series, ["portfolio_id", "ticker"])
 
 
 def member_returns(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -98,11 +88,11 @@ def diversification(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     present, and the group with all of them is kept.
     """
     units = F.when(F.col("was_stored"), in_units("daily_return"))
-    present = F.array_compact("units")
+    total = F.aggregate("present", F.lit(0.0), operator.add)
     cells = (
         member_matrix(prices, portfolios, levels={"units": units})
-        .withColumn("present", present)
-        .withColumns({"active_members": F.size("present"), "total": arrays.total("present")})
+        .withColumn("present", F.array_compact("units"))
+        .withColumns({"active_members": F.size("present"), "total": total})
         .select("*", F.inline(F.arrays_zip("tickers", "units")).alias("ticker", "own"))
         .where(F.col("own").isNotNull())
     )

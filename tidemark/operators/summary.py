@@ -1,5 +1,9 @@
 """One line of headline figures per series, and the ranking built on them."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +36,7 @@ def summarise(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> DataFr
             "peak_price": F.max("close_price").over(so_far()),
         }
     )
-    figures = summary_columns(
+    figures = _summary_columns(
         dates=(F.min("trade_date"), F.max("trade_date")),
         closes=(earliest("close_price"), latest("close_price")),
         volatility=annualise(F.stddev_samp(price_move("close_price", "previous_close")), periods),
@@ -42,7 +46,37 @@ def summarise(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> DataFr
     return days.groupBy("ticker").agg(*figures)
 
 
-def summary_columns(
+def summarise_packed(series: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``summarise`` for rows that each hold a whole series, as ``days`` and finite ``closes``."""
+    risks = F.arrow_udf(_path_risks, "deviation double, deepest_fall double")
+    figures = _summary_columns(
+        dates=tuple(F.date_from_unix_date(F.element_at("days", end)) for end in (1, -1)),
+        closes=tuple(F.element_at("closes", end) for end in (1, -1)),
+        volatility=annualise("risks.deviation"),
+        deepest_fall=F.col("risks.deepest_fall"),
+        days=F.size("closes").cast("bigint"),
+    )
+    return series.withColumn("risks", risks("closes")).select(*by, *figures)
+
+
+def rank_by_return_per_drawdown(summary: DataFrame) -> DataFrame:
+    """Rank the tickers that ever fell by total return per unit of their deepest drawdown.
+
+    Ties share a place. The ratio is taken between whole numbers so that equal fractions do tie.
+    """
+    ratio = whole_units("total_return", RATIO_PLACES) / -whole_units("max_drawdown", RATIO_PLACES)
+    scored = summary.where(F.col("total_return").isNotNull() & (F.col("max_drawdown") < 0)).select(
+        "ticker",
+        "total_return",
+        "max_drawdown",
+        ratio.alias("return_per_drawdown"),
+        (-ratio).alias("best_first"),
+    )
+    ranked = with_rows_below(scored, "best_first").withColumn("ranking", F.col("rows_below") + 1)
+    return ranked.select("ticker", "total_return", "max_drawdown", "return_per_drawdown", "ranking")
+
+
+def _summary_columns(
     dates: tuple[Column, Column],
     closes: tuple[Column, Column],
     volatility: Column,
@@ -63,18 +97,14 @@ def summary_columns(
     ]
 
 
-def rank_by_return_per_drawdown(summary: DataFrame) -> DataFrame:
-    """Rank the tickers that ever fell by total return per unit of their deepest drawdown.
-
-    Ties share a place. The ratio is taken between whole numbers so that equal fractions do tie.
-    """
-    ratio = whole_units("total_return", RATIO_PLACES) / -whole_units("max_drawdown", RATIO_PLACES)
-    scored = summary.where(F.col("total_return").isNotNull() & (F.col("max_drawdown") < 0)).select(
-        "ticker",
-        "total_return",
-        "max_drawdown",
-        ratio.alias("return_per_drawdown"),
-        (-ratio).alias("best_first"),
-    )
-    ranked = with_rows_below(scored, "best_first").withColumn("ranking", F.col("rows_below") + 1)
-    return ranked.select("ticker", "total_return", "max_drawdown", "return_per_drawdown", "ranking")
+def _path_risks(closes: pa.Array) -> pa.Array:
+    """Per list of closes, the sample deviation of its moves and its deepest fall from a peak."""
+    deviations, deepest_falls = [], []
+    for path in closes.to_numpy(zero_copy_only=False):
+        previous, peaks = path[:-1], np.maximum.accumulate(path)
+        moves = path[1:][previous != 0] / previous[previous != 0] - 1
+        falls = (path - peaks)[peaks != 0] / peaks[peaks != 0]
+        deviations.append(moves.std(ddof=1) if len(moves) > 1 else None)
+        deepest_falls.append(falls.min() if len(falls) else None)
+    columns = [pa.array(values, pa.float64()) for values in (deviations, deepest_falls)]
+    return pa.StructArray.from_arrays(columns, ["deviation", "deepest_fall"])

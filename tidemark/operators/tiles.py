@@ -16,9 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.panels import SERIES_PER_PANEL, Panel, panel_size
-from tidemark.runtime import materialize, ship_with_tasks, spread, task_count
-
-ship_with_tasks(__name__)
+from tidemark.runtime import materialize, spread, task_count
 
 # Splitting a block below this size costs more in tasks than it gains in parallelism.
 _SMALLEST_BLOCK = 16

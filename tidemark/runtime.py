@@ -1,6 +1,5 @@
 """What jobs need from the cluster: a session, a shared folder and enough parallelism."""
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -9,7 +8,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -110,13 +109,5 @@ def run_each(
     return run_together(spark, *[partial(action, item) for item in items])
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them.
-
-    Executors then need NumPy and PyArrow, but no installed copy of this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
