@@ -80,12 +80,11 @@ def test_converted_downloads_are_sorted_by_download_ticker_and_date(spark, marke
 
 @pytest.mark.usefixtures("many_slices")
 def test_exports_are_sorted_across_their_parts(spark, market_dir, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "tables"))
-    exports = analyse.refresh_from_delivery(warehouse, market_dir, str(tmp_path))
+    _, exports = analyse.refresh_from_delivery(spark, market_dir, str(tmp_path))
     sort_columns = ["ticker", "ticker_a", "ticker_b", "type", "trade_date", "year_month", "yr"]
     assert len(exports) == 7
     for name in exports:
-        header, rows = read_parts(tmp_path / f"{name}.csv")
+        header, rows = read_parts(tmp_path / "exports" / f"{name}.csv")
         places = [header.index(column) for column in sort_columns if column in header]
         assert rows and rows == sorted(rows, key=lambda row: [row[place] for place in places])
 

@@ -160,10 +160,12 @@ class TestUpsertTable:
         assert folders == {"versions-0-0", "versions-1-4", "versions-5-5"}
 
     @pytest.mark.parametrize("gather", [False, True])
-    def test_touched_groups_are_found_in_merged_folders(self, spark, tmp_path, gather):
+    def test_touched_groups_are_found_in_merged_folders(self, spark, tmp_path, capsys, gather):
         table = UpsertTable(spark, str(tmp_path), PRICES.schema, PRICES.key, parts_per_merge=2)
         table.upsert(1, price_table(spark, A=[1, 2, 3]))
         table.upsert(2, price_table(spark, B=[4, 5, 6]))
         table.upsert(3, price_table(spark, A=[..., 7]))
         touched = table.read_touched(3, ["trade_date"], gather)
         assert tuples(touched, "ticker", "close_price") == [("A", 7), ("B", 5)]
+        touched.explain("formatted")
+        assert "EqualTo(trade_date,2022-12-29)" in capsys.readouterr().out

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tests.comparison import assert_same_rows, run_sql
 from tidemark.queries import streams
 from tidemark.sources.files import Folder
 from tidemark.sources.layouts import PRICES, RETURNS
+from tidemark.sources.upserts import UpsertTable
+from tidemark.streaming import live_table
 from tidemark.streaming.closes import DailyCloses, DrawdownAlerts, LiveSummary, LiveVolatility
 from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance
 from tidemark.streaming.feed import FeedHealth
@@ -59,6 +63,23 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
     assert_same_rows(catch_up(), run_sql(odd_market_dir, statement))
 
 
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [
+        (FeedHealth, streams.FEED_HEALTH_SQL),
+        (LiveSummary, streams.LIVE_SUMMARY_SQL),
+        (MonthlyPerformance, streams.LIVE_MONTHS_SQL),
+    ],
+    ids=["by_hour", "by_ticker", "by_month"],
+)
+def test_more_batches_and_merged_folders_give_the_same_result(
+    spark, odd_market_dir, tmp_path, monkeypatch, kind, statement
+):
+    monkeypatch.setattr(live_table, "UpsertTable", partial(UpsertTable, parts_per_merge=2))
+    result = kind(spark, str(tmp_path)).replay(odd_market_dir, batches=5)
+    assert_same_rows(result, run_sql(odd_market_dir, statement))
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     for number in range(6):
         write_table(tmp_path, "quote_feed", [quote(number, "A", day(number), 1)], part=f"p{number}")

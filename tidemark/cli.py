@@ -71,9 +71,11 @@ def _screen(spark: SparkSession, options: Options) -> None:
 
 def _analyse(spark: SparkSession, options: Options) -> None:
     """Load delivered CSV files and export the seven standard results."""
-    warehouse = Warehouse(spark, f"{options.output}/tables", options.database)
-    exports = analyse.refresh_from_delivery(warehouse, options.input, f"{options.output}/exports")
-    analyse.export_report(exports).show(truncate=False)
+    tables, exports = analyse.refresh_from_delivery(
+        spark, options.input, options.output, options.database
+    )
+    _print_counts({name: counts.loaded for name, counts in tables.items()})
+    _print_counts({name: export.row_count for name, export in exports.items()})
 
 
 def _build_sql(spark: SparkSession, options: Options) -> None:

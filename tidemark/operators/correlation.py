@@ -99,10 +99,11 @@ def overlap_statistics(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     left_scatter = left_squares - left_sum**2 * share
     right_scatter = right_squares - right_sum**2 * share
     joint_scatter = left.values @ right.values.T - left_sum * right_sum * share
-    correlation = _divide(joint_scatter, np.sqrt(np.abs(left_scatter * right_scatter)))
+    can_vary = days > 1
+    correlation = _divide(joint_scatter, np.sqrt(np.abs(left_scatter * right_scatter)) * can_vary)
 
-    cancelled = left_scatter < _CANCELLATION * left_squares
-    cancelled |= right_scatter < _CANCELLATION * right_squares
+    left_cancelled = left_scatter < _CANCELLATION * left_squares
+    cancelled = can_vary & (left_cancelled | (right_scatter < _CANCELLATION * right_squares))
     for row in np.flatnonzero(cancelled.any(axis=1)):
         columns = np.flatnonzero(cancelled[row])
         correlation[row, columns] = _direct_correlations(left, row, right.take(columns))

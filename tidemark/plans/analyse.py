@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.correlation import correlation_matrix
@@ -15,7 +15,7 @@ from tidemark.operators.periods import annual_returns, monthly_returns
 from tidemark.operators.returns import best_worst_days, cumulative_returns
 from tidemark.operators.series import in_ticker_order, stack
 from tidemark.operators.volatility import rolling_volatility
-from tidemark.plans.load import load_tables
+from tidemark.plans.load import LoadCounts, load_tables
 from tidemark.plans.views import create_catalog_views
 from tidemark.quality.deliveries import missing_returns
 from tidemark.quality.prices import series_coverage
@@ -99,11 +99,15 @@ def export_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Export]:
 
 
 def refresh_from_delivery(
-    warehouse: Warehouse, input_dir: str, output_dir: str
-) -> dict[str, Export]:
-    """Make the three tables anew from a delivery and export the seven standard results."""
-    load_tables(warehouse, input_dir, reset=True)
-    return export_analyses(warehouse, output_dir)
+    spark: SparkSession, input_dir: str, output_dir: str, database: str | None = None
+) -> tuple[dict[str, LoadCounts], dict[str, Export]]:
+    """Make the three ``tables`` anew from a delivery and write the seven ``exports`` beside them.
+
+    Returns each table's counts and each export.
+    """
+    warehouse = Warehouse(spark, f"{output_dir}/tables", database)
+    counts = load_tables(warehouse, input_dir, reset=True)
+    return counts, export_analyses(warehouse, f"{output_dir}/exports")
 
 
 def build_sql_side(warehouse: Warehouse, input_dir: str) -> list[str]:

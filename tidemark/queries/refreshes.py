@@ -49,9 +49,7 @@ PREPARED_FILES_SQL = f"""
 
 def analytics_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the three tables and seven exports from delivered files; describe each export."""
-    folder = new_run_folder(spark, "analytics")
-    warehouse = Warehouse(spark, f"{folder}/tables")
-    exports = analyse.refresh_from_delivery(warehouse, data_dir, f"{folder}/exports")
+    _, exports = analyse.refresh_from_delivery(spark, data_dir, new_run_folder(spark, "analytics"))
     return analyse.export_report(exports)
 
 

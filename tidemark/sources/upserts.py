@@ -14,6 +14,7 @@ from tidemark.operators.skew import rows_of_groups
 from tidemark.sources.files import Folder
 
 _COMMITTED = "_COMMITTED"
+_MAX_FILTER_VALUES = 1000
 
 
 class _Part(NamedTuple):
@@ -98,8 +99,9 @@ class UpsertTable:
         if parts == [_Part(version, version)]:
             return self.changes(version)
         rows, touched = self._scan(parts), self.changes(version).select(*group)
+        # Until the first merge, the table is too small against one version for skipping to pay.
         if any(part.first < part.last for part in parts):
-            rows = _within_times(rows, touched)
+            rows = _narrowed(rows, touched)
         if gather:
             return self._standing(rows.join(touched.distinct(), list(group), "left_semi"), group)
         return self._standing(rows_of_groups(rows, touched))
@@ -153,10 +155,10 @@ class UpsertTable:
         return live
 
 
-def _within_times(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Bound the groups' date and time columns, so that the scan skips the files of other times."""
-    for name, data_type in groups.dtypes:
-        if data_type in ("date", "timestamp_ntz"):
-            first, last = (groups.agg(bound(name)).scalar() for bound in (F.min, F.max))
-            rows = rows.where((F.col(name) >= first) & (F.col(name) <= last))
+def _narrowed(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Filter on each column in which ``groups`` has few values, so that the scan skips the rest."""
+    for name in groups.columns:
+        values = groups.select(F.col(name).cast("string")).distinct().take(_MAX_FILTER_VALUES + 1)
+        if len(values) <= _MAX_FILTER_VALUES:
+            rows = rows.where(F.col(name).isin([value for (value,) in values]))
     return rows

@@ -16,7 +16,8 @@ from tidemark.streaming.arrivals import replay_table, watch_table
 class LiveTable(ABC):
     """A stored result that follows a stream. Its state and stream offsets lie under ``work_dir``.
 
-    Starting it again on the same folder resumes where the last run stopped.
+    Starting it again on the same folder resumes where the last run stopped. A folder serves either
+    ``follow`` or ``replay``, not both.
     """
 
     # The tables whose rows make up a batch. Each row names its own in the column ``source``.
