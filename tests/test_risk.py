@@ -22,6 +22,18 @@ def test_a_spike_leaves_no_trace_once_it_is_out_of_the_frame(spark, spike):
     assert rolling[30:] == [0, 0.000085]
 
 
+@pytest.mark.parametrize("steady", [0.1, 1 / 3, 98.765433, 1e-9])
+def test_equal_returns_have_no_volatility_at_any_size_or_precision(spark, steady):
+    rolling = volatility.rolling_volatility(return_table(spark, A=[steady] * 35))
+    assert values(rolling, "rolling_vol_30d") == [0] * 35
+
+
+def test_the_window_and_the_year_can_be_chosen(spark):
+    returns = return_table(spark, A=[0.5, 0.1, 0.3])
+    rolling = volatility.rolling_volatility(returns, window=2, periods=100)
+    assert values(rolling, "rolling_vol_2d") == [0, 2, 1]
+
+
 @pytest.mark.parametrize("decay", [0.94, 0.01])
 def test_ewma_equals_its_recursion_on_a_long_history(spark, decay):
     moves = np.random.default_rng(1).normal(0, 0.02, 9000).round(6)

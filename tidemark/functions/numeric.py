@@ -71,6 +71,11 @@ def simple_return(price: Column | str, previous: Column | str) -> Column:
     return finite(round_half_even(price_move(price, previous), RETURN_PLACES))
 
 
+def padded_return(price: Column | str, previous: Column | str) -> Column:
+    """``simple_return`` where a missing price repeats the previous one, and so returns 0."""
+    return simple_return(F.coalesce(price, previous), previous)
+
+
 def fall_from_peak(price: Column | str, peak: Column | str) -> Column:
     """The drawdown as it is stored: six places, null for a zero peak."""
     return round_half_away(relative_change(price, peak), RETURN_PLACES)

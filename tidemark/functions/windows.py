@@ -1,4 +1,4 @@
-"""Window frames over a daily series.
+"""Windows over a daily series.
 
 A series has at most one row per date, so its window partition is bounded by the calendar (about
 25,000 rows a century) however large the table grows. Inputs without that guarantee, such as raw
@@ -7,7 +7,8 @@ quotes and delivered lines, are reduced to one row per date before they reach th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
 TICKER = ("ticker",)
 
@@ -37,3 +38,13 @@ def trailing(rows: int, by: Sequence[str] = TICKER) -> WindowSpec:
 def whole_series(by: Sequence[str] = TICKER) -> WindowSpec:
     """Every row of the series."""
     return Window.partitionBy(*by)
+
+
+def previous_close(by: Sequence[str] = TICKER) -> Column:
+    """The latest non-null ``close_price`` before the current row."""
+    return F.last("close_price", ignorenulls=True).over(before(by))
+
+
+def running_peak() -> Column:
+    """The highest ``close_price`` up to and including the current row."""
+    return F.max("close_price").over(so_far())

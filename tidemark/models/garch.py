@@ -8,6 +8,7 @@ The likelihood often has several peaks, so a local search alone would not do.
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import TRADING_DAYS_PER_YEAR
 from tidemark.operators.panels import Panel, map_panels, moving_series
@@ -28,7 +29,8 @@ def fit_garch(returns: DataFrame, min_days: int = 250) -> DataFrame:
     model variances ``h``. Tickers with under ``min_days`` returns, or only equal ones, have no row.
     """
     schema = "ticker string, days bigint, alpha double, beta double, loss double, next_vol double"
-    return map_panels(spread(moving_series(returns, min_days), "ticker"), _fit_panel, schema)
+    series = spread(moving_series(returns, min_days), F.xxhash64("ticker"))
+    return map_panels(series, _fit_panel, schema)
 
 
 def _fit_panel(panel: Panel) -> dict:
@@ -80,7 +82,8 @@ def _memories(squares: np.ndarray, betas: np.ndarray) -> np.ndarray:
     memory[:, 1:] = squares - 1
     reach = 1
     while reach < len(squares):
-        fade = np.minimum(betas, 1) ** reach
-        memory[:, reach:] += fade.round(30).astype(squares.dtype)[:, None] * memory[:, :-reach]
+        # Vanishing weights become 0, since arithmetic on subnormal numbers is very slow.
+        fade = (np.minimum(betas, 1) ** reach).round(30).astype(squares.dtype)
+        memory[:, reach:] += fade[:, None] * memory[:, :-reach]
         reach *= 2
     return memory

@@ -7,8 +7,8 @@ to broadcast.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import simple_return
-from tidemark.functions.windows import before, in_date_order, so_far
+from tidemark.functions.numeric import padded_return
+from tidemark.functions.windows import before, in_date_order, previous_close, so_far
 from tidemark.operators.series import with_clean_closes
 
 
@@ -54,7 +54,7 @@ def align_to_calendar(
         "ticker",
         "close_price",
         priced_date.alias("priced_date"),
-        F.last(close, ignorenulls=True).over(before()).alias("earlier_close"),
+        previous_close().alias("earlier_close"),
         F.max(priced_date).over(before()).alias("earlier_date"),
         day_no.alias("stored_no"),
         F.when(F.lag(day_no).over(in_date_order()).isNull(), 0).otherwise(day_no).alias("from_no"),
@@ -72,8 +72,7 @@ def align_to_calendar(
         F.coalesce(F.when(is_later, close), "earlier_close").alias("previous_close"),
         F.coalesce(F.when(is_later, F.col("priced_date")), "earlier_date").alias("previous_date"),
     )
-    move = simple_return(F.coalesce(close, "previous_close"), "previous_close")
-    return aligned.withColumn("daily_return", move)
+    return aligned.withColumn("daily_return", padded_return(close, "previous_close"))
 
 
 def align_and_fill(prices: DataFrame) -> DataFrame:

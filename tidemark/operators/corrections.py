@@ -1,10 +1,9 @@
 """Applying new and corrected closes to stored prices and to the results derived from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.drawdowns import with_drawdown
-from tidemark.operators.returns import with_daily_return
+from tidemark.operators.drawdowns import with_return_and_drawdown
 from tidemark.operators.series import DAY_KEY
 
 
@@ -26,15 +25,15 @@ def classify_closes(closes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def with_daily_results(prices: DataFrame) -> DataFrame:
     """Add ``daily_return`` and ``drawdown`` to every price row."""
-    return with_drawdown(with_daily_return(prices)).drop("peak_price")
+    return with_return_and_drawdown(prices).drop("peak_price")
 
 
 def changed_results(results: DataFrame, closes: DataFrame) -> DataFrame:
     """The rows of stored daily ``results`` that ``closes`` add or alter, with their new values.
 
     A corrected close can move the next return and every later drawdown, so the tickers that got a
-    close are worked through again; all others are left unread beyond their key. ``change`` is
-    ``new``, ``result``, or ``price`` where the close alone differs.
+    close are worked through again, and no others. ``change`` is ``new``, ``result``, or ``price``
+    where the close alone differs.
     """
     touched = results.join(closes.select("ticker").distinct(), "ticker", "left_semi")
     old = touched.select(*DAY_KEY, F.struct("close_price", "daily_return", "drawdown").alias("old"))
@@ -42,7 +41,7 @@ def changed_results(results: DataFrame, closes: DataFrame) -> DataFrame:
         "close_price", F.coalesce("close_price", "old.close_price")
     )
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         return ~F.col(name).eqNullSafe(F.col("old")[name])
 
     change = (

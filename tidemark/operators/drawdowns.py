@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import fall_from_peak
-from tidemark.functions.windows import in_date_order, so_far
+from tidemark.functions.numeric import fall_from_peak, padded_return
+from tidemark.functions.windows import in_date_order, previous_close, running_peak, so_far
 from tidemark.operators.series import priced_days, with_clean_closes
 
 # The fall at which a ticker counts as being in a bear market.
@@ -18,11 +18,22 @@ def with_drawdown(prices: DataFrame) -> DataFrame:
     """
     return (
         with_clean_closes(prices)
-        .withColumn("peak_price", F.max("close_price").over(so_far()))
+        .withColumn("peak_price", running_peak())
         .withColumn("drawdown", fall_from_peak("close_price", "peak_price"))
     )
 
 
+def with_return_and_drawdown(prices: DataFrame) -> DataFrame:
+    """Add ``daily_return``, ``peak_price`` and ``drawdown`` in a single pass over each series."""
+    history = {"previous_close": previous_close(), "peak_price": running_peak()}
+    figures = {
+        "daily_return": padded_return("close_price", "previous_close"),
+        "drawdown": fall_from_peak("close_price", "peak_price"),
+    }
+    days = with_clean_closes(prices).withColumns(history)
+    return days.withColumns(figures).drop("previous_close")
+
+
 def worst_drawdown(prices: DataFrame) -> DataFrame:
     """Each ticker's lowest drawdown and the latest date on which it stood there, worst first."""
     trough = F.max(F.struct(-F.col("drawdown"), "trade_date"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import growth, growth_to_return
-from tidemark.functions.numeric import simple_return
-from tidemark.functions.windows import TICKER, before, in_date_order, so_far, whole_series
+from tidemark.functions.numeric import padded_return, simple_return
+from tidemark.functions.windows import TICKER, in_date_order, previous_close, so_far, whole_series
 from tidemark.operators.calendar import with_day_numbers
 from tidemark.operators.series import return_days, with_clean_closes
 
@@ -18,12 +18,10 @@ def with_daily_return(prices: DataFrame, by: Sequence[str] = TICKER) -> DataFram
     A gap day returns 0 and the next priced day carries the whole move. There is no return up to
     and including a series' first close, nor after a close of zero.
     """
-    previous = F.last("close_price", ignorenulls=True).over(before(by))
-    padded = F.coalesce("close_price", "previous_close")
     return (
         with_clean_closes(prices)
-        .withColumn("previous_close", previous)
-        .withColumn("daily_return", simple_return(padded, "previous_close"))
+        .withColumn("previous_close", previous_close(by))
+        .withColumn("daily_return", padded_return("close_price", "previous_close"))
         .drop("previous_close")
     )
 

@@ -17,7 +17,7 @@ from tidemark.functions.numeric import (
     round_half_even,
     whole_units,
 )
-from tidemark.functions.windows import in_date_order, so_far
+from tidemark.functions.windows import in_date_order, running_peak
 from tidemark.operators.ordering import with_rows_below
 from tidemark.operators.series import priced_days
 
@@ -33,7 +33,7 @@ def summarise(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> DataFr
     days = priced_days(prices).withColumns(
         {
             "previous_close": F.lag("close_price").over(in_date_order()),
-            "peak_price": F.max("close_price").over(so_far()),
+            "peak_price": running_peak(),
         }
     )
     figures = _summary_columns(

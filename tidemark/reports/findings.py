@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import highest_ticker, lowest_ticker
-from tidemark.operators.drawdowns import DEEP_DRAWDOWN, with_drawdown
+from tidemark.operators.drawdowns import DEEP_DRAWDOWN, with_return_and_drawdown
 from tidemark.operators.ordering import exact_median
 from tidemark.operators.periods import annual_returns
 from tidemark.operators.portfolios import member_summaries
-from tidemark.operators.returns import with_daily_return
 from tidemark.runtime import materialize
 
 
@@ -47,7 +46,7 @@ def market_years(prices: DataFrame) -> DataFrame:
 def market_breadth(prices: DataFrame) -> DataFrame:
     """Per day: how many tickers gained, lost, stood at their peak or lay deep in drawdown."""
     return (
-        with_drawdown(with_daily_return(prices))
+        with_return_and_drawdown(prices)
         .groupBy("trade_date")
         .agg(
             F.count_if(F.col("daily_return") >= 0).alias("gainers"),
