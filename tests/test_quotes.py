@@ -6,7 +6,7 @@ import pytest
 from tests.builders import day, quote, quote_table, tuples, values
 from tests.comparison import assert_same_rows, run_sql
 from tidemark.operators import quotes
-from tidemark.quality.quotes import close_revisions, judge_bars
+from tidemark.quality.quotes import close_revisions, validate_bars
 from tidemark.queries.checks import CLOSE_REVISIONS_SQL
 from tidemark.queries.streams import SESSION_DRAWDOWNS_SQL
 from tidemark.sources.tables import read_quotes
@@ -60,9 +60,9 @@ def test_a_bar_gets_the_first_reason_that_applies(spark):
         quote(5, "A", day(0), 5, high=4),
         quote(6, "A", day(0), 5, high=math.nan, low=math.nan),
     ]
-    judged = judge_bars(quote_table(spark, feed * 2))
+    checked = validate_bars(quote_table(spark, feed * 2))
     faults = ["no_ticker", "ticker_too_long", "no_close", "not_positive", "outside_range"]
-    assert values(judged, "reason", "quote_id") == [*faults, None]
+    assert values(checked, "reason", "quote_id") == [*faults, None]
 
 
 @pytest.mark.usefixtures("many_slices")

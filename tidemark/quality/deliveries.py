@@ -103,8 +103,8 @@ def summary_contradictions(summary: DataFrame) -> DataFrame:
         "negative_volatility": F.col("annual_vol") < 0,
         "drawdown_too_shallow": (first > 0) & (F.col("max_drawdown") > F.least(total, F.lit(0.0))),
     }
-    verdicts = summary.withColumns(problems).unpivot("ticker", list(problems), "problem", "found")
-    return verdicts.where("found").drop("found")
+    findings = summary.withColumns(problems).unpivot("ticker", list(problems), "problem", "found")
+    return findings.where("found").drop("found")
 
 
 def load_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -121,14 +121,14 @@ def load_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
         .when(price.isNull() & F.col("readable"), "no_price")
         .when(price.isNull() | _out_of_range(PRICES), "bad_price")
     )
-    judged = parse_lines(lines, PRICES).withColumn("fault", fault)
+    checked = parse_lines(lines, PRICES).withColumn("fault", fault)
     # Stored rows take part as lines without an id, so that one pass settles every key.
     is_stored_row, line_id = F.col("line_id").isNull(), F.col("line_id")
     claims = [
         F.bool_or(is_stored_row).alias("is_stored"),
         F.min(F.when(F.col("fault").isNull(), line_id)).alias("first_line"),
     ]
-    everything = judged.unionByName(stored.select(*DAY_KEY), allowMissingColumns=True)
+    everything = checked.unionByName(stored.select(*DAY_KEY), allowMissingColumns=True)
     outcome = F.coalesce(
         "fault",
         F.when(F.col("is_stored"), "already_stored")

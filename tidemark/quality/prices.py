@@ -83,10 +83,10 @@ def stale_runs(prices: DataFrame, min_days: int = 5) -> DataFrame:
 def return_outliers(returns: DataFrame, window: int = 30, limit: float = 6.0) -> DataFrame:
     """Returns more than ``limit`` deviations from the mean of the ``window`` returns before."""
     recent = in_date_order().rowsBetween(-window, -1)
-    judged = with_frame_moments(return_days(returns), recent)
+    checked = with_frame_moments(return_days(returns), recent)
     z_score = F.try_divide(F.col("daily_return") - F.col("mean"), "deviation")
     return (
-        judged.withColumn("z_score", z_score)
+        checked.withColumn("z_score", z_score)
         .where((F.col("frame_days") == window) & (F.abs("z_score") > limit))
         .select("trade_date", "ticker", "daily_return", "z_score")
     )

@@ -89,7 +89,7 @@ def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETURN_OUTLIERS_SQL = f"""
     WITH {sql.STORED},
-    judged AS (
+    checked AS (
         SELECT *, list(daily_return) OVER (
             {sql.BY_DATE} ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING
         ) AS recent
@@ -97,7 +97,7 @@ RETURN_OUTLIERS_SQL = f"""
     )
     SELECT trade_date, ticker, daily_return,
            (daily_return - list_avg(recent)) / list_stddev_pop(recent) AS z_score
-    FROM judged WHERE len(recent) = 30 AND list_unique(recent) > 1 AND abs(z_score) > 6
+    FROM checked WHERE len(recent) = 30 AND list_unique(recent) > 1 AND abs(z_score) > 6
 """
 
 
@@ -237,7 +237,7 @@ def summary_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUMMARY_CONTRADICTIONS_SQL = f"""
     WITH {sql.DELIVERED},
-    verdicts AS (
+    findings AS (
         SELECT ticker, end_date < start_date AS ends_before_start,
                trading_days > abs(end_date - start_date) + 1 AS too_many_days,
                abs(start_price * (1 + total_return) - end_price)
@@ -248,7 +248,7 @@ SUMMARY_CONTRADICTIONS_SQL = f"""
         FROM loaded_summary
     )
     SELECT ticker, problem
-    FROM (UNPIVOT verdicts ON COLUMNS(* EXCLUDE (ticker)) INTO NAME problem VALUE found) WHERE found
+    FROM (UNPIVOT findings ON COLUMNS(* EXCLUDE (ticker)) INTO NAME problem VALUE found) WHERE found
 """
 
 

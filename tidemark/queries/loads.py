@@ -131,7 +131,7 @@ BULK_LOAD_OUTCOMES_SQL = f"""
         SELECT *, {sql.as_date("f1")} AS day, {sql.as_number("f3")} AS price
         FROM ({sql.split_lines("price_csv", 3)})
     ),
-    judged AS (
+    checked AS (
         SELECT line_id, file_id, day, f2,
                CASE WHEN NOT is_whole THEN 'bad_shape'
                     WHEN day ISNULL THEN 'bad_date'
@@ -144,5 +144,5 @@ BULK_LOAD_OUTCOMES_SQL = f"""
     )
     SELECT line_id, file_id,
            coalesce(refusal, if(line_id > min(line_id) OVER same, 'repeated', 'loaded')) AS outcome
-    FROM judged WINDOW same AS (PARTITION BY day, f2, refusal)
+    FROM checked WINDOW same AS (PARTITION BY day, f2, refusal)
 """

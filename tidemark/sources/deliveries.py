@@ -1,7 +1,7 @@
 """CSV text delivered by other desks, parsed line by line against a declared layout.
 
 Deliveries are dirty, so they are held as line tables (``line_id``, ``file_id``, ``line_no``,
-``line_text``) and every line is judged alone. Spark's CSV reader is too forgiving for this: it
+``line_text``) and every line is checked alone. Spark's CSV reader is too forgiving for this: it
 takes ``12.5d``, ``NaN`` and padded fields for numbers.
 """
 
@@ -24,7 +24,7 @@ _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Every line below a header, with the layout's typed columns and a verdict added.
+    """Every line below a header, with the layout's typed columns and its faults added.
 
     ``readable`` tells whether the line has the right number of fields, each empty or of its type.
     ``reason`` is null for a line fit to load, otherwise ``bad_shape``, ``bad_date``,
