@@ -89,6 +89,16 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert not (tmp_path / "work/landing").exists()
 
 
+def test_a_backlog_can_be_taken_in_steps(spark, tmp_path):
+    for number in range(3):
+        write_table(tmp_path, "quote_feed", [quote(number, "A", day(number), 1)], part=f"p{number}")
+    live = DailyCloses(spark, str(tmp_path / "work"))
+    query = live.follow(str(tmp_path), files_per_batch=2)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 1]
+    assert live.read().count() == 3
+
+
 def test_an_older_quote_that_arrives_later_changes_nothing(spark, tmp_path):
     live = DailyCloses(spark, str(tmp_path))
     live.apply(quote_table(spark, [quote(1, "A", day(0), 10, hours=23)]), 1)

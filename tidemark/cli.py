@@ -144,7 +144,7 @@ def _follow(spark: SparkSession, options: Options) -> None:
         live = DrawdownAlerts(spark, options.output, *history)
     else:
         live = kind(spark, options.output)
-    live.follow(data_dir, options.every).awaitTermination()
+    live.follow(data_dir, options.every, options.files_per_batch).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -199,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow)
     follow.add_argument("table", choices=list(_LIVE_TABLES))
     follow.add_argument("--every", help="interval such as '1 minute' (default: catch up and stop)")
+    follow.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     query, queries = add("query", _query), all_queries()
     query.add_argument("name", choices=list(queries), metavar="name", help="one of those below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

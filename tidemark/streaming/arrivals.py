@@ -31,11 +31,6 @@ def watch_folder(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def watch_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of the data folder, itself a folder of files, as a stream of those files."""
-    return watch_folder(spark, table_path(data_dir, table), table)
-
-
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3
 ) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.series import stack
 from tidemark.runtime import run_each
+from tidemark.sources.tables import table_path
 from tidemark.sources.upserts import UpsertTable
-from tidemark.streaming.arrivals import replay_table, watch_table
+from tidemark.streaming.arrivals import replay_table, watch_folder
 
 
 class LiveTable(ABC):
@@ -38,13 +39,18 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last batch that was taken in."""
 
-    def follow(self, data_dir: str, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, data_dir: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Take in the files that land in the folders of the ``sources`` under ``data_dir``.
 
         The query looks for new files ``every`` interval, such as ``1 minute``; without one it stops
-        once it has caught up.
+        once it has caught up. ``files_per_batch`` makes it work through a backlog in steps.
         """
-        streams = [watch_table(self.spark, data_dir, source) for source in self.sources]
+        streams = [
+            watch_folder(self.spark, table_path(data_dir, source), source, files_per_batch)
+            for source in self.sources
+        ]
         return self._start(streams, every)
 
     def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
