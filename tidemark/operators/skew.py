@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One salt per bit of a bigint.
-_SALTS = 64
+# One salt per bit of a positive bigint.
+_SALTS = 63
 
 
 def with_group_figures(
@@ -18,15 +18,16 @@ def with_group_figures(
     from ``salt_by``, with one copy per salt that the group uses: a single one for a group of one
     row, all of them for a hot group. Rows with a null in ``by`` get null figures.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*salt_by), _SALTS))
-    used = F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
-    copies = (
-        salted.groupBy(*by)
-        .agg(used, *figures)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.bit_get("salts", "salt") == 1)
-    )
-    return salted.join(copies, [*by, "salt"], "left").drop("salt", "salts")
+    salted = _salted(rows, salt_by)
+    return _join_copies(salted, salted.groupBy(*by).agg(_used_salts(), *figures), by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, by: Sequence[str], salt_by: Sequence[str]
+) -> DataFrame:
+    """Left-join ``lookup`` on ``by``, with a hot key's rows spread over tasks by ``salt_by``."""
+    salted = _salted(rows, salt_by)
+    return _join_copies(salted, salted.groupBy(*by).agg(_used_salts()).join(lookup, list(by)), by)
 
 
 def rows_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -36,3 +37,20 @@ def rows_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     shuffled anew, so the groups must not arrive already partitioned by their key.
     """
     return rows.join(groups.distinct().hint("rebalance"), groups.columns, "left_semi")
+
+
+def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.hash(*salt_by), _SALTS))
+
+
+def _used_salts() -> Column:
+    return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+
+
+def _join_copies(salted: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join a copy of each group's row for each of the ``salts`` that the group uses."""
+    only_salt = F.when(F.bit_count("salts") == 1, F.array(F.bit_count(F.col("salts") - 1)))
+    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    used = only_salt.otherwise(F.filter(every_salt, lambda salt: F.bit_get("salts", salt) == 1))
+    copies = groups.withColumn("salt", F.explode(used))
+    return salted.join(copies, [*by, "salt"], "left").drop("salt", "salts")

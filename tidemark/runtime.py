@@ -72,6 +72,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         held.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action of a block as soon as that action ends.
+
+    They would otherwise take up disk until the plan happens to be garbage collected.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy through one stage."""
     cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
