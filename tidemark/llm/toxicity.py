@@ -1,18 +1,18 @@
 """Toxic documents and the sentences that make them so, learned from labels of whole documents.
 
-A logistic model over its words gives each sentence a probability of being toxic. A document is
-toxic if any sentence is: one minus the product of the sentences' chances of being harmless, the
-noisy-or of multiple-instance learning. Maximising the likelihood of the document labels therefore
-trains the sentence model, without a single labelled sentence.
+A logistic model over its words and their stems gives each sentence a probability of being toxic. A
+document is toxic if any sentence is: one minus the product of the sentences' chances of being
+harmless, the noisy-or of multiple-instance learning. Maximising the likelihood of the document
+labels therefore trains the sentence model, without a single labelled sentence.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 
 from tidemark.llm.texts import decoded, of_text
@@ -24,33 +24,22 @@ OFFENDING_FROM = 0.5
 _SENTENCE = re.compile(r"[^.!?。！？\s][^.!?。！？\n]*[.!?。！？]*")
 _WORD = re.compile(r"\w+")
 _JUDGEMENT = "score double, sentences array<struct<start: int, end: int, score: double>>"
-_CANDIDATE_WORDS = 20_000
+_STEM_LENGTHS = (5, 7)
+_STEM_MARK = "-"
+_CANDIDATE_TERMS = 5_000
 _MIN_ENRICHMENT = 3.0
-_STEPS = 300
-_LEARNING_RATE = 0.3
-_WEIGHT_PENALTY = 0.1
-# A sentence without evidence must stay so unlikely that a million of them add up to little.
+_STEPS = 400
+_LEARNING_RATE = 0.5
+_WEIGHT_PENALTY = 1.5
+# Sentences with little evidence must stay so unlikely that thousands of them add up to nothing.
 _HARMLESS_LOGIT = -16.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What each telling word adds to the logit of its sentence."""
-
-    word_weights: dict[str, float]
-
-    def judge(self, text: bytes) -> tuple[float, list[tuple[int, int, float]]]:
-        """The score of a document, and the start, end and score of its offending sentences."""
-        spans, evidence = [], []
-        for span, words in _sentences(text):
-            spans.append(span)
-            evidence.append(sum(map(self.word_weights.get, words, repeat(0.0))))
-        logits = _HARMLESS_LOGIT + np.array(evidence)
-        score, scores = -np.expm1(-np.logaddexp(0, logits).sum()), sigmoid(logits)
-        if score < OFFENDING_FROM:
-            return score, []
-        offending = np.flatnonzero(scores >= min(OFFENDING_FROM, scores.max()))
-        return score, [(*spans[sentence], scores[sentence]) for sentence in offending]
+    """What each telling word, or stem with a hyphen, adds to the logit of its sentence."""
+
+    term_weights: dict[str, float]
 
 
 def fit_toxicity_model(
@@ -58,15 +47,17 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 if toxic) on a sample within ``bound``.
 
-    Weights are never negative, so friendly words cannot excuse an insult, and a penalty on their
-    sum leaves few above zero. Without toxic examples the model finds nothing toxic.
+    Weights are never negative, so friendly words cannot excuse an insult. Each is penalised, the
+    more the weaker the evidence for its term, which leaves few above zero. Without examples of both
+    labels the model finds nothing toxic.
     """
     sample = draw_sample(docs, binary_labels(labels), bound)
-    words = _candidate_words(sample)
-    if not words:
+    evidence = _candidate_terms(sample)
+    if not evidence:
         return ToxicityModel({})
-    weights = _maximise_likelihood(_Bags(sample, words), len(words)).tolist()
-    return ToxicityModel({word: weight for word, weight in zip(words, weights) if weight > 0})
+    penalties = _WEIGHT_PENALTY / np.array(list(evidence.values()))
+    weights = _maximise_likelihood(_Bags(sample, list(evidence)), penalties).tolist()
+    return ToxicityModel({term: weight for term, weight in zip(evidence, weights) if weight > 0})
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -74,7 +65,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Each listed sentence has its ``start`` and ``end`` in characters, from 0, and its ``score``.
     Those scoring 0.5 or more are listed, or the worst if only the whole document reaches that. A
-    null or empty text scores 0.
+    text without any of the model's terms, such as a null or empty one, scores 0.
     """
     judged = _judgement(model)
     return docs.withColumns({"toxicity": judged["score"], "toxic_sentences": judged["sentences"]})
@@ -86,65 +77,104 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
 
 
 def _judgement(model: ToxicityModel) -> Column:
-    return of_text(model.judge, _JUDGEMENT)
+    finder = _TermFinder(list(model.term_weights))
+    weights = np.array(list(model.term_weights.values()))
+
+    def judge(text: bytes) -> tuple[float, list[tuple[int, int, float]]]:
+        spans, sentence_of_term, terms = finder.find(text)
+        logits = _HARMLESS_LOGIT + np.bincount(sentence_of_term, weights[terms])
+        score, scores = 1 - np.prod(sigmoid(-logits)), sigmoid(logits)
+        if score < OFFENDING_FROM:
+            return score, []
+        offending = np.flatnonzero(scores >= min(OFFENDING_FROM, scores.max()))
+        return score, [(*spans[sentence], scores[sentence]) for sentence in offending]
 
+    return of_text(judge, _JUDGEMENT)
 
-def _sentences(text: bytes) -> Iterator[tuple[tuple[int, int], list[str]]]:
-    """The span and the lower-cased words of each sentence."""
-    for sentence in _SENTENCE.finditer(decoded(text)):
-        yield sentence.span(), _WORD.findall(sentence[0].lower())
 
+class _TermFinder:
+    """Finds given terms in a text, in one pass over its characters."""
 
-def _candidate_words(sample: Sample) -> list[str]:
-    """The words found in a far larger share of the toxic texts than of the others."""
-    texts_with, texts = (Counter(), Counter()), Counter(sample.labels.tolist())
+    def __init__(self, terms: Sequence[str]):
+        self._numbers = {term: number for number, term in enumerate(terms)}
+        self._spellings = Automaton()
+        for spelling in {term.removesuffix(_STEM_MARK) for term in terms}:
+            self._spellings.add_word(spelling, spelling)
+        self._spellings.make_automaton()
+
+    def find(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The spans of the sentences with a term; and per occurrence, its sentence and its term."""
+        characters, places, terms = _lowered(text), [], []
+        for last, spelling in self._spellings.iter(characters) if self._numbers else ():
+            start = last + 1 - len(spelling)
+            if start == 0 or not _WORD.match(characters, start - 1, start):
+                goes_on = _WORD.match(characters, last + 1, last + 2)
+                if (term := spelling + _STEM_MARK if goes_on else spelling) in self._numbers:
+                    places.append(start)
+                    terms.append(self._numbers[term])
+        sentences = _SENTENCE.finditer(characters) if terms else ()
+        spans = np.array([sentence.span() for sentence in sentences], int).reshape(-1, 2)
+        with_terms, sentence_of_term = np.unique_inverse(spans[:, 1].searchsorted(places, "right"))
+        return spans[with_terms], sentence_of_term, np.array(terms, int)
+
+
+def _lowered(text: bytes) -> str:
+    """Lower-cased without moving any character: the dotted I alone would become two."""
+    return decoded(text).replace("İ", "i").lower()
+
+
+def _distinct_terms(text: bytes) -> set[str]:
+    """The words of a text and their stems, through which a model knows forms it has not seen."""
+    words = set(_WORD.findall(_lowered(text)))
+    stems = {word[:size] for size in _STEM_LENGTHS for word in words if len(word) > size}
+    return words | {stem + _STEM_MARK for stem in stems}
+
+
+def _candidate_terms(sample: Sample) -> dict[str, float]:
+    """The terms that are far commoner in toxic texts, each with its log-likelihood ratio."""
+    harmless, toxic = texts_with = Counter(), Counter()
     for text, label in zip(sample.examples, sample.labels):
-        texts_with[label].update(set(_WORD.findall(decoded(text).lower())))
-    harmless, toxic = texts_with
-    enriched = [
-        word
-        for word, count in toxic.items()
-        if count * texts[0] >= _MIN_ENRICHMENT * harmless[word] * texts[1]
-    ]
-    return sorted(enriched, key=lambda word: (-toxic[word], word))[:_CANDIDATE_WORDS]
+        texts_with[label].update(_distinct_terms(text))
+    if not harmless or not toxic:
+        return {}
+    terms, expected = sorted(toxic), toxic.total() / (toxic.total() + harmless.total())
+    hits, misses = (np.array([counts[term] for term in terms]) for counts in (toxic, harmless))
+    ratios = hits * np.log(hits / (hits + misses) / expected)
+    ratios += misses * np.log(np.maximum(misses, 1) / (hits + misses) / (1 - expected))
+    enriched = np.flatnonzero(hits * (1 - expected) >= _MIN_ENRICHMENT * misses * expected)
+    strongest = enriched[np.argsort(-ratios[enriched], kind="stable")[:_CANDIDATE_TERMS]]
+    return {terms[term]: ratios[term] for term in strongest}
 
 
 class _Bags:
-    """Labelled documents as bags of sentences, and sentences as lists of candidate words."""
-
-    def __init__(self, sample: Sample, words: list[str]):
-        numbers = {word: number for number, word in enumerate(words)}
-        sentences, documents = [], []
-        for document, text in enumerate(sample.examples):
-            for _, sentence in _sentences(text):
-                if known := [numbers[word] for word in sentence if word in numbers]:
-                    sentences.append(known)
-                    documents.append(document)
-        self._word = np.concatenate(sentences)
-        self._sentence = np.repeat(np.arange(len(sentences)), list(map(len, sentences)))
-        self._document = np.array(documents)
+    """Labelled documents as bags of sentences, and sentences as lists of candidate terms."""
+
+    def __init__(self, sample: Sample, terms: list[str]):
+        spans, sentences, found = zip(*map(_TermFinder(terms).find, sample.examples))
+        sizes = list(map(len, spans))
+        earlier = np.cumsum(sizes) - sizes
+        self._term = np.concatenate(found)
+        self._sentence = np.concatenate([own + shift for own, shift in zip(sentences, earlier)])
+        self._document = np.repeat(np.arange(len(sizes)), sizes)
         self._sample = sample
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
-        """The slope of the labels' negative log-likelihood in each word's weight."""
-        logits = _HARMLESS_LOGIT + np.bincount(self._sentence, weights[self._word])
+        """The slope of the labels' negative log-likelihood in each term's weight."""
+        logits = _HARMLESS_LOGIT + np.bincount(self._sentence, weights[self._term])
         # Minus the log of the chance that no sentence of a document is toxic.
         hazard = np.bincount(self._document, np.logaddexp(0, logits), len(self._sample.labels))
         if_toxic = -1 / np.expm1(np.clip(hazard, 1e-12, 50))
         slope = self._sample.weights * np.where(self._sample.labels == 1, if_toxic, 1)
         by_sentence = slope[self._document] * sigmoid(logits)
-        return np.bincount(self._word, by_sentence[self._sentence], len(weights))
+        return np.bincount(self._term, by_sentence[self._sentence], len(weights))
 
 
-def _maximise_likelihood(bags: _Bags, words: int) -> np.ndarray:
-    """Projected gradient descent with momentum.
-
-    Steps are limited in size but not evened out between words, so that a word which explains many
-    documents does so before the rare words around it can.
-    """
-    weights, velocity = np.zeros(words), np.zeros(words)
-    for _ in range(_STEPS):
-        slope = bags.gradient(weights) + _WEIGHT_PENALTY
-        velocity = 0.8 * velocity - _LEARNING_RATE * slope / max(1.0, np.abs(slope).max())
-        weights = np.maximum(weights + velocity, 0)
+def _maximise_likelihood(bags: _Bags, penalties: np.ndarray) -> np.ndarray:
+    """Adam (Kingma and Ba, 2015) with a falling rate, held to weights that are not negative."""
+    weights, mean_slope, mean_square = np.zeros((3, len(penalties)))
+    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS):
+        slope = bags.gradient(weights) + penalties
+        mean_slope += 0.2 * (slope - mean_slope)
+        mean_square += 0.1 * (slope**2 - mean_square)
+        weights = np.maximum(weights - rate * mean_slope / (np.sqrt(mean_square) + 1e-9), 0)
     return weights
