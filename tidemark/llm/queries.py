@@ -14,11 +14,17 @@ from tidemark.llm.quality_classifier import fit_quality_classifier, with_quality
 from tidemark.llm.quality_rules import learn_quality_rules, with_quality_verdict
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.texts import text_bytes
-from tidemark.llm.token_files import read_token_files, token_checksum, write_token_files
+from tidemark.llm.token_files import (
+    in_small_batches,
+    read_token_files,
+    token_checksum,
+    write_token_files,
+)
 from tidemark.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model, with_toxicity
 from tidemark.llm.training import in_fold
 from tidemark.llm.url_filter import ALLOW, BLOCK, url_rules, with_url_verdict
 from tidemark.runtime import new_run_folder
+from tidemark.sources.parquet import stage
 
 URL_RULES = (
     (ALLOW, "com", "/"),
@@ -128,7 +134,8 @@ def export_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT_ID)
     tokens = read_token_files(docs.sparkSession, folder)
-    return tokens.withColumn("ids_crc32", token_checksum("token_ids")).drop("token_ids")
+    with in_small_batches(docs.sparkSession):
+        return stage(tokens.withColumn("ids_crc32", token_checksum("token_ids")).drop("token_ids"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ and a reader that leaves out ``token_ids`` touches little more than a few bytes
 """
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 from zlib import crc32
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.texts import corpus_bytes
 from tidemark.llm.tokenizing import TOKEN_SCHEMA, tokenize_in_order
+from tidemark.runtime import session_settings
 
 # Bounds the shard table, which readers broadcast.
 MAX_SHARDS = 1_000_000
@@ -79,7 +81,8 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "tie")
     )
     tokens = tokenize_in_order(ordered, tokenizer_file, end_id)
-    tokens.write.options(**layout.writer_options).parquet(f"{folder}/tokens")
+    with in_small_batches(spark):
+        tokens.write.options(**layout.writer_options).parquet(f"{folder}/tokens")
 
     by_shard = _read_tokens(spark, folder).groupBy("shard")
     sizes = by_shard.agg(
@@ -103,6 +106,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.select("doc_id", start, "n_tokens", "token_ids")
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for actions on token lists, of which Spark would hold thousands at a time."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+    }
+    return session_settings(spark, settings)
+
+
 def read_shard_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per shard: its range of ids, its documents and tokens, and the tokens before it."""
     return spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
@@ -113,7 +125,7 @@ def token_checksum(token_ids: Column | str) -> Column:
 
     @F.arrow_udf("long")
     def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<u4")
+        ids = lists.values.to_numpy().astype("<i4", copy=False)
         bounds = pairwise(lists.offsets.to_pylist())
         return pa.array([crc32(ids[start:end]) for start, end in bounds], pa.int64())
 

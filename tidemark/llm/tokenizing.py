@@ -1,7 +1,8 @@
 """Turning partitions of texts into token ids, with a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+import string
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,14 @@ from tokenizers import Tokenizer
 TOKEN_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
 
 _ID_LIST = pa.list_(pa.int32())
-_PORTION_BYTES = 8 << 20
-_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " One, two\tthree\n\n4  it's (É) ́x\r\n-\x0b-\x0c. . end "
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_STEP = 4_096
+_SPACING_PROBE = " One, two\tthree\n\n4  it's (É) \N{COMBINING ACUTE ACCENT}x\r\n-\x0b-\x0c. . end "
+
+# A plain word is a run of these letters, then perhaps some of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_PROBES = (_LETTERS + _MARKS, "The", "tokenizers,", "Größe.", "añO?!", "s")
 
 
 def tokenize_in_order(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -29,19 +34,22 @@ def tokenize_in_order(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens_so_far = TextEncoder(definition), 0
-        for portion in _portions(batches):
-            lists = encoder.encode(portion["text"])
+        for batch in batches:
+            lists = encoder.encode(batch["text"])
             ids = np.insert(lists.values.to_numpy(), lists.offsets.to_numpy()[1:], end_id)
             bounds = lists.offsets.to_numpy() + np.arange(len(lists) + 1)
             columns = {
-                "doc_id": portion["doc_id"],
-                "shard": portion["shard"],
+                "doc_id": batch["doc_id"],
+                "shard": batch["shard"],
                 "shard_offset": tokens_so_far + bounds[:-1],
                 "n_tokens": np.diff(bounds),
                 "token_ids": pa.ListArray.from_arrays(bounds, ids),
             }
             yield pa.record_batch(columns)
             tokens_so_far += len(ids)
+        # The worker lives on, and Arrow would keep the memory of the remembered words for it.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     numbered = docs.select(
         "doc_id", F.make_valid_utf8("text").alias("text"), F.spark_partition_id().alias("shard")
@@ -52,51 +60,84 @@ def tokenize_in_order(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
 class TextEncoder:
     """Encodes whole texts, without special tokens, padding or truncation.
 
-    A tokenizer that drops white space encodes each word on its own. For such a one, every distinct
-    word is encoded once and looked up from then on, which gives the same ids several times faster.
+    Two short cuts give the same ids several times faster, and each is taken only if probes show
+    that the tokenizer allows it. If it drops white space, every distinct word is encoded once and
+    looked up from then on. If it also ignores case, and only respells the letters of a plain word,
+    those letters go straight to its model, past the stages that normalise and split a text.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        word_by_word = [id_ for word in _SPACING_PROBE.split() for id_ in self._ids_of(word)]
-        self._drops_spaces = word_by_word == self._ids_of(_SPACING_PROBE)
-        self._forget()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self._ids_of = partial(_ids_of, tokenizer)
+        self._letter_runs, self._others = _Memo(_letter_encoder(tokenizer)), _Memo(self._ids_of)
+        by_word = sum(map(self._ids_of, _SPACING_PROBE.split()), [])
+        self._drops_spaces = by_word == self._ids_of(_SPACING_PROBE)
+        probes = [*_PLAIN_PROBES, *map(str, tokenizer.get_added_tokens_decoder().values())]
+        in_parts = self._encode_in_parts(pa.array(probes)).to_pylist()
+        self._only_respells = in_parts == list(map(self._ids_of, probes))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self._drops_spaces:
             lists = [np.array(self._ids_of(text.as_py()), np.int32) for text in texts]
             return pa.array(lists, _ID_LIST)
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.values.dictionary_encode()
+        encode_words = self._encode_in_parts if self._only_respells else self._others.look_up
+        return _joined(encode_words(coded.dictionary).take(coded.indices), words.offsets)
+
+    def _encode_in_parts(self, words: pa.Array) -> pa.ListArray:
+        """Plain words as their letters and their marks, and any other as no letters and itself."""
+        stems = pc.ascii_rtrim(words, _MARKS)
+        plain = pc.match_substring_regex(stems, f"^[{_LETTERS}]+$")
+        letters = self._letter_runs.look_up(pc.if_else(plain, pc.ascii_lower(stems), ""))
+        rests = self._others.look_up(pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words))
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        parts = pa.concat_arrays([letters, rests]).take(in_turn)
+        return _joined(parts, np.arange(0, len(parts) + 1, 2))
+
+
+class _Memo:
+    """The ids of the strings seen so far, forgotten whenever they outgrow ``_REMEMBERED_BYTES``."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._forget()
+
+    def look_up(self, strings: pa.Array) -> pa.ListArray:
+        if self._strings.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(known)])
-        by_word = self._word_ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        known, lists = len(self._strings), [self._ids]
+        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
+        for start in range(known, len(coded.dictionary), _WORDS_PER_STEP):
+            new = coded.dictionary[start : start + _WORDS_PER_STEP].to_numpy(zero_copy_only=False)
+            lists.append(pa.array(list(map(self._encode, new)), _ID_LIST))
+        self._strings, self._ids = coded.dictionary, pa.concat_arrays(lists)
+        return self._ids.take(coded.indices[known:])
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LIST)
-
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, first: int) -> Iterator[pa.ListArray]:
-        """The ids of each remembered word from ``first`` on."""
-        for start in range(first, len(self._words), _WORDS_PER_CALL):
-            words = self._words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-            yield pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.int32()))
-
-
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in runs of about ``_PORTION_BYTES`` of text."""
-    for batch in batches:
-        portion = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _PORTION_BYTES
-        starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch[start:end]
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], _ID_LIST)
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _letter_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Encodes a run of ``_LETTERS``, each spelt as the tokenizer's model would get to see it."""
+    normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+
+    def spelling(letter: str) -> str:
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        pieces = [(normal, None)] if splitter is None else splitter.pre_tokenize_str(normal)
+        return "".join(piece for piece, _ in pieces)
+
+    spellings = {ord(letter): spelling(letter) for letter in _LETTERS}
+    return lambda letters: [token.id for token in model.tokenize(letters.translate(spellings))]
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for each run of ``lists`` between two ``bounds``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
