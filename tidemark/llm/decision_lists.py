@@ -9,7 +9,7 @@ import operator
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import Column
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 Values = TypeVar("Values", Column, np.ndarray)
 
+# Of the cuts with this share of the highest gain, the one in the widest gap between examples is
+# taken. A little more gain is often chance, while a wide gap carries over to unseen examples.
+_NEARLY_BEST = 0.85
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -119,6 +123,14 @@ class _Examples:
         return (self.target_weights - self.other_weights)[rule.holds(self.statistics)].sum()
 
 
+class _Cut(NamedTuple):
+    """A condition, its information gain, and the relative gap between the values at its sides."""
+
+    condition: Condition
+    gain: float
+    gap: float
+
+
 def _grow(examples: _Examples) -> tuple[Condition, ...]:
     """Add the most informative condition until only targets are covered, or nothing helps."""
     conditions = []
@@ -126,14 +138,15 @@ def _grow(examples: _Examples) -> tuple[Condition, ...]:
         candidates = [cut for name in examples.statistics for cut in _best_cuts(examples, name)]
         if not candidates:
             break
-        *_, condition = max(candidates, key=lambda candidate: candidate[:2])
+        good_enough = _NEARLY_BEST * max(cut.gain for cut in candidates)
+        condition = max(candidates, key=lambda cut: (cut.gain >= good_enough, cut.gap)).condition
         conditions.append(condition)
         examples = examples.where(condition.holds(examples.statistics))
     return tuple(conditions)
 
 
-def _best_cuts(examples: _Examples, statistic: str) -> Iterator[tuple[float, float, Condition]]:
-    """For either direction: the highest gain, the relative gap at that cut, and the condition."""
+def _best_cuts(examples: _Examples, statistic: str) -> Iterator[_Cut]:
+    """For either direction, the cut with the highest gain, if any has one."""
     values, rank = np.unique(examples.statistics[statistic], return_inverse=True)
     targets = np.bincount(rank, examples.target_weights)
     weights = targets + np.bincount(rank, examples.other_weights)
@@ -144,7 +157,7 @@ def _best_cuts(examples: _Examples, statistic: str) -> Iterator[tuple[float, flo
         if gains.max(initial=0) > 0:
             low, high = values[gains.argmax() :][:2]
             gap = (high - low) / (abs(high) + abs(low))
-            yield gains.max(), gap, Condition(statistic, above, float(low + high) / 2)
+            yield _Cut(Condition(statistic, above, float(low + high) / 2), gains.max(), gap)
 
 
 def _beyond_cuts(sums: np.ndarray, above: bool) -> np.ndarray:

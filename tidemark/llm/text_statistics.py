@@ -43,8 +43,11 @@ def text_counts() -> Column:
 def text_ratios(counts: Column) -> dict[str, Column]:
     """The statistics that quality rules may test, by name; a ratio of nothing is 0."""
 
+    def at_least_one(name: str) -> Column:
+        return F.greatest(counts[name], F.lit(1))
+
     def ratio(part: str, whole: str) -> Column:
-        return counts[part] / F.greatest(counts[whole], F.lit(1))
+        return counts[part] / at_least_one(whole)
 
     return {
         "words": counts["n_words"].cast("double"),
@@ -54,7 +57,8 @@ def text_ratios(counts: Column) -> dict[str, Column]:
         "sentence_marks_per_word": ratio("n_sentence_marks", "n_words"),
         "capital_share": ratio("n_capitals", "word_chars"),
         "digit_share": ratio("n_digits", "word_chars"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        # Herdan's measure. The plain share of distinct words would fall with a text's length.
+        "word_variety": F.log1p(counts["n_distinct_words"]) / F.log1p(at_least_one("n_words")),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "duplicate_line_share": ratio("n_dup_lines", "n_lines"),
     }
