@@ -22,7 +22,7 @@ from tidemark.llm.texts import decoded, gram_hashes, of_text, text_bytes
 from tidemark.sources.parquet import stage
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = f"{chr(0x3040)}-{chr(0x30FF)}{chr(0x3400)}-{chr(0x9FFF)}"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _MATCHES = "array<struct<item_id: long, edits: int, start: int, end: int>>"
 _ROW_OVERHEAD_BYTES = 64

@@ -34,7 +34,7 @@ def link_close(nodes: DataFrame, max_distance: int, trie_size: int = TRIE_SIZE)
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}")
-    members = stack(_bounded_groups(nodes, max_distance + 1, trie_size))
+    members = stack(bounded_groups(nodes, max_distance + 1, trie_size))
     return (
         spread(members, *_GROUP)
         .sortWithinPartitions(*_GROUP, "fingerprint")
@@ -42,7 +42,7 @@ def link_close(nodes: DataFrame, max_distance: int, trie_size: int = TRIE_SIZE)
     )
 
 
-def _bounded_groups(nodes: DataFrame, blocks: int, trie_size: int) -> Iterator[DataFrame]:
+def bounded_groups(nodes: DataFrame, blocks: int, trie_size: int) -> Iterator[DataFrame]:
     """The nodes by groups, whose fingerprints have the same ``prefix`` in the bits of ``mask``."""
     salts = task_count(nodes.sparkSession)
     each_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")

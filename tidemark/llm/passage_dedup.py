@@ -70,24 +70,12 @@ def with_repeats_removed(
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """Spans, which may overlap, that together cover all repeated windows."""
-    tasks = task_count(texts.sparkSession)
-    buckets = tasks * max(1, math.ceil(corpus_bytes(texts) / bucket_bytes / tasks))
-    fragmenter = Fragmenter(window, _crowded_anchors(texts, window, bucket_bytes))
-    return (
-        texts.mapInArrow(partial(_deal, fragmenter, buckets), "bucket int, packet binary")
-        .repartitionById(tasks, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_search_buckets, fragmenter, bucket_bytes), _SPAN_SCHEMA)
-    )
-
-
-def _crowded_anchors(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
+def crowded_anchors(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
     """The anchors whose distinct windows would fill a quarter of a bucket, sorted.
 
-    They are estimated from a sample, as the bounds of a range partitioning are: the list decides
-    only where a window is compared, never whether.
+    ``texts`` has an ``owner``, a ``version`` and a binary ``text``. The anchors are estimated from
+    a sample, as the bounds of a range partitioning are: the list decides only where a window is
+    compared, never whether.
     """
     rate = min(1.0, math.sqrt(_PROBES_PER_BUCKET / bucket_bytes))
 
@@ -112,6 +100,19 @@ def _crowded_anchors(texts: DataFrame, window: int, bucket_bytes: int) -> np.nda
     return np.sort(crowded.toArrow()["anchor"].to_numpy().view(np.uint32))
 
 
+def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """Spans, which may overlap, that together cover all repeated windows."""
+    tasks = task_count(texts.sparkSession)
+    buckets = tasks * max(1, math.ceil(corpus_bytes(texts) / bucket_bytes / tasks))
+    fragmenter = Fragmenter(window, crowded_anchors(texts, window, bucket_bytes))
+    return (
+        texts.mapInArrow(partial(_deal, fragmenter, buckets), "bucket int, packet binary")
+        .repartitionById(tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_search_buckets, fragmenter, bucket_bytes), _SPAN_SCHEMA)
+    )
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[Piece]]:
     """Lists of about ``_CUT_BYTES``; pieces of a long text overlap by all but a window's byte."""
     pieces, size = [], 0

@@ -13,7 +13,7 @@ from tidemark.llm.passage_dedup import with_repeats_removed
 from tidemark.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from tidemark.llm.quality_rules import learn_quality_rules, with_quality_verdict
 from tidemark.llm.simhash import near_duplicate_groups
-from tidemark.llm.texts import text_bytes
+from tidemark.llm.texts import WORD, text_bytes
 from tidemark.llm.token_files import (
     in_small_batches,
     read_token_files,
@@ -51,12 +51,58 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_quality_verdict(docs, learn_quality_rules(docs, labels)).drop("text")
 
 
+TEXT_COUNTS_SQL = f"""
+    WITH split AS (
+        SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words,
+               [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD}')]
+                   AS lines
+        FROM documents
+    ),
+    repeats AS (
+        SELECT doc_id, run.place
+        FROM (
+            SELECT doc_id, unnest([
+                {{'place': n, 'words': array_to_string(words[n:n + 4], ' ')}}
+                FOR n IN range(1, len(words) - 3)
+            ]) AS run
+            FROM split
+        )
+        QUALIFY count(*) OVER (PARTITION BY doc_id, run.words) > 1
+    ),
+    covered AS (
+        SELECT doc_id, count(DISTINCT word) AS repeated
+        FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word FROM repeats) GROUP BY ALL
+    )
+    SELECT doc_id, len(words) AS n_words,
+           coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(repeated, 0) AS n_repeat_words,
+           n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+    FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the rule that decides on it, and whether it is allowed."""
     pages = read_pages(spark, data_dir).select("page_id", "url")
     return with_url_verdict(pages, url_rules(spark, URL_RULES)).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+    WITH rules(ruling, domain, start) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    parts AS (
+        SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT DISTINCT ON (page_id)
+           page_id, host, path, domain || start AS rule, coalesce(ruling, 'allow') AS verdict
+    FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+    ORDER BY length(rule) DESC
+"""
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in the token files of the corpus."""
     return export_tokens(_texts(spark, data_dir), new_run_folder(spark, "token-files"))
@@ -80,6 +126,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
+MIX_TARGETS_SQL = f"""
+    WITH RECURSIVE sized AS (
+        SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '{WORD}')) AS size
+        FROM documents
+    ),
+    sources AS (
+        SELECT source, sum(size)::BIGINT AS source_size,
+               1 + (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 AS weight
+        FROM sized GROUP BY source
+    ),
+    levels(step, level) AS (
+        SELECT 0, 0e0
+        UNION ALL
+        SELECT step + 1, (
+            SELECT sum(source_size - if(weight * level > 3 * source_size, 3 * source_size, 0))
+                   / sum(if(weight * level > 3 * source_size, 0, weight))
+            FROM sources
+        )
+        FROM levels WHERE step <= (SELECT count(*) FROM sources)
+    )
+    SELECT doc_id, size, source_size,
+           least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality."""
     docs = _texts(spark, data_dir)
@@ -95,6 +167,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", contaminated, "benchmark_matches")
 
 
+VERBATIM_LEAKS_SQL = """
+    SELECT DISTINCT doc_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and its offending sentences."""
     scored = with_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
