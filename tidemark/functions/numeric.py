@@ -28,6 +28,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def is_positive(value: Column | str) -> Column:
+    """True for a real number above zero. Spark's own comparison ranks NaN above every number."""
+    return (as_column(value) > 0) & (as_column(value) < math.inf)
+
+
 def finite(value: Column | str) -> Column:
     """The value, with NaN and infinities turned into null."""
     return F.when(is_finite(value), as_column(value))
@@ -38,6 +43,12 @@ def clip(value: Column | str, limit: float) -> Column:
     return F.signum(value) * F.least(F.abs(value), F.lit(limit))
 
 
+def middle_of_sorted(values: Column | str) -> Column:
+    """The median of a sorted array: the mean of the middle two for an even size, null if empty."""
+    low, high = (F.get(values, F.shiftright(F.size(values) - less, 1)) for less in (1, 0))
+    return (low + high) / 2
+
+
 def whole_units(value: Column | str, places: int) -> Column:
     """The value as a whole number of its last decimal place, which doubles add exactly."""
     return F.rint(as_column(value) * 10.0**places)

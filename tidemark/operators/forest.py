@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import stack
+from tidemark.operators.skew import join_salted
 from tidemark.runtime import materialize
 
 # Steps run on the cluster until no more links than this remain; one task then takes the last steps.
@@ -92,13 +93,13 @@ def _merge_on_cluster(links: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, merges: DataFrame, column: str = "root") -> DataFrame:
     """Replace the group in ``column`` by the one that it merged into, if any."""
     targets = merges.select(F.col("node").alias(column), F.col("root").alias("target"))
-    joined = rows.join(targets, column, "left")
+    joined = join_salted(rows, targets, [column], salt_by=rows.columns)
     return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 
 def _between_groups(links: DataFrame, merges: DataFrame) -> DataFrame:
     """The strongest link between each two of the groups that ``merges`` leave."""
-    moved = _follow(_follow(links, merges, "first"), merges, "second")
+    moved = _follow(materialize(_follow(links, merges, "first")), merges, "second")
     ends = {"first": F.least("first", "second"), "second": F.greatest("first", "second")}
     crossing = moved.where(F.col("first") != F.col("second")).withColumns(ends)
     return _strongest(crossing, ["first", "second"])

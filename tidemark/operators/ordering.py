@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import join_salted
 from tidemark.runtime import materialize
 
 
@@ -45,7 +46,8 @@ def value_positions(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Data
 def with_rows_below(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows that have a ``value``, with ``rows_below``: how many in their group have less."""
     rows = materialize(rows)
-    return rows.join(value_positions(rows, value, by).drop("rows_equal"), [*by, value])
+    positions = value_positions(rows, value, by).drop("rows_equal")
+    return join_salted(rows, positions, [*by, value], salt_by=rows.columns, how="inner")
 
 
 def exact_median(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

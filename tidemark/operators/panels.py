@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import pack, return_days
@@ -135,10 +135,19 @@ def sum_over_panels(
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"row": np.arange(len(total)), "cells": list_column(total)})
 
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("cells")))).alias("cells")
-    rows = series.mapInArrow(run, "row bigint, cells array<double>").groupBy("row").agg(summed)
-    table = rows.toArrow().sort_by("row")
-    return pc.list_flatten(table["cells"]).to_numpy().reshape(len(table), -1)
+    rows = series.mapInArrow(run, "row bigint, cells array<double>")
+    sums = rows.groupBy("row").agg(summed_lists("cells").alias("cells"))
+    return list_matrix(sums.toArrow().sort_by("row")["cells"])
+
+
+def summed_lists(lists: str) -> Column:
+    """The aggregate that adds up arrays of one length, element by element."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(lists))))
+
+
+def list_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The inverse of ``list_column``."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
 def list_column(matrix: np.ndarray) -> pa.Array:

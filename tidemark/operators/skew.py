@@ -19,15 +19,16 @@ def with_group_figures(
     row, all of them for a hot group. Rows with a null in ``by`` get null figures.
     """
     salted = _salted(rows, salt_by)
-    return _join_copies(salted, salted.groupBy(*by).agg(_used_salts(), *figures), by)
+    return _join_copies(salted, salted.groupBy(*by).agg(_used_salts(), *figures), by, "left")
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, by: Sequence[str], salt_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, by: Sequence[str], salt_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Left-join ``lookup`` on ``by``, with a hot key's rows spread over tasks by ``salt_by``."""
+    """A left or inner join on ``by``, with a hot key's ``rows`` spread by ``salt_by``."""
     salted = _salted(rows, salt_by)
-    return _join_copies(salted, salted.groupBy(*by).agg(_used_salts()).join(lookup, list(by)), by)
+    groups = salted.groupBy(*by).agg(_used_salts()).join(lookup, list(by))
+    return _join_copies(salted, groups, by, how)
 
 
 def rows_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -47,10 +48,10 @@ def _used_salts() -> Column:
     return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
 
 
-def _join_copies(salted: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def _join_copies(salted: DataFrame, groups: DataFrame, by: Sequence[str], how: str) -> DataFrame:
     """Join a copy of each group's row for each of the ``salts`` that the group uses."""
     only_salt = F.when(F.bit_count("salts") == 1, F.array(F.bit_count(F.col("salts") - 1)))
     every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
     used = only_salt.otherwise(F.filter(every_salt, lambda salt: F.bit_get("salts", salt) == 1))
     copies = groups.withColumn("salt", F.explode(used))
-    return salted.join(copies, [*by, "salt"], "left").drop("salt", "salts")
+    return salted.join(copies, [*by, "salt"], how).drop("salt", "salts")
