@@ -1,12 +1,14 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import return_matrix, return_table, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tidemark.operators import correlation, forest, neighbours, network
 from tidemark.operators.panels import pack_returns
+from tidemark.operators.series import unpack
 from tidemark.queries import correlation as queries
 from tidemark.queries.returns import daily_returns
 from tidemark.runtime import materialize
@@ -98,7 +100,7 @@ def qualifying_pairs(returns) -> set[tuple]:
     return {(names[a], names[b], shared[a, b], figures[a, b]) for a, b in np.argwhere(qualifies)}
 
 
-def test_a_small_market_is_searched_in_full(spark, market_dir):
+def test_of_a_few_qualifying_pairs_none_is_missed(spark, market_dir):
     found = tuples(queries.strongly_correlated_pairs(spark, market_dir))
     assert found and found == sorted(qualifying_pairs(daily_returns(spark, market_dir)))
 
@@ -119,9 +121,9 @@ def grouped_market(spark):
     return return_table(spark, **series, **odd, **spiked)
 
 
-@pytest.mark.parametrize("bucket_size", [12, 400], ids=["banded", "all_signatures"])
-def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market, bucket_size):
-    found = tuples(neighbours.strongly_correlated_pairs(grouped_market, bucket_size=bucket_size))
+@pytest.mark.parametrize("bits", [6, None], ids=["long_bands", "cheapest_bands"])
+def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market, bits):
+    found = tuples(neighbours.strongly_correlated_pairs(grouped_market, bits=bits))
     expected = qualifying_pairs(grouped_market)
     assert len(expected) > 300
     assert len(found) == len(set(found) & expected)
@@ -130,19 +132,65 @@ def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market, bucket
 
 def test_hashing_copes_with_spikes_gaps_and_the_index(spark, large_market_dir):
     returns = daily_returns(spark, large_market_dir)
-    found = set(tuples(neighbours.strongly_correlated_pairs(returns, bucket_size=8)))
+    found = set(tuples(neighbours.strongly_correlated_pairs(returns, bits=6)))
     expected = qualifying_pairs(returns)
     assert found <= expected and len(found) >= 0.9 * len(expected) > 0
 
 
 def test_likely_peers_often_come_from_the_own_group(grouped_market):
     series = materialize(pack_returns(grouped_market))
-    peers = neighbours.likely_peers(series, peers=1, bucket_size=100).collect()
+    peers = neighbours.likely_peers(series, peers=1, bits=6).collect()
     own_group = [row.ticker.split("-")[0] == row.peer.split("-")[0] for row in peers]
-    assert len(peers) == 604 and np.mean(own_group) > 0.8
+    assert len(peers) == 604 and np.mean(own_group) > 0.97
 
 
 def test_more_bits_need_more_bands_but_compare_fewer_pairs():
     coarse, fine = (neighbours.Banding.for_recall(bits, 0.68, 0.97) for bits in (6, 16))
     assert coarse.bands < fine.bands
     assert fine.bands / 2**fine.bits < coarse.bands / 2**coarse.bits / 20
+
+
+def test_bands_grow_with_the_market_and_spare_most_comparisons():
+    sizes = [10**power for power in range(3, 10)]
+    bandings = [neighbours.Banding.cheapest(size, 0.5, 0.97, usual=0) for size in sizes]
+    assert [it.bits for it in bandings] == sorted(it.bits for it in bandings)
+    assert all(1 - (1 - (2 / 3) ** it.bits) ** it.bands >= 0.97 for it in bandings)
+    assert bandings[-1].bands / 2 ** bandings[-1].bits < 0.03
+
+
+def packed_table(spark, moves: np.ndarray):
+    """The rows of a ticker by day matrix as packed series; NaN stands for no return."""
+    present = ~np.isnan(moves)
+    bounds = np.append(0, present.sum(axis=1).cumsum()).astype(np.int32)
+    columns = {
+        "ticker": [f"T{number:05}" for number in range(len(moves))],
+        "days": pa.ListArray.from_arrays(bounds, np.nonzero(present)[1].astype(np.int32)),
+        "returns": pa.ListArray.from_arrays(bounds, moves[present].round(6)),
+    }
+    return materialize(spark.createDataFrame(pa.table(columns)).repartition(8))
+
+
+def test_pairs_through_the_market_and_spiked_twins_are_found_in_few_comparisons(spark):
+    random, tickers = np.random.default_rng(12), 2_049
+    loadings = np.append(np.full(40, 0.92), random.uniform(0.4, 0.75, tickers - 40))[:, None]
+    own_moves = np.sqrt(1 - loadings**2) * random.normal(size=(tickers, 400))
+    moves = 0.01 * (loadings * random.normal(size=400) + own_moves)
+    # Twins that start after the other's bad close, and a pair that has nothing but one in common.
+    moves[60:80] = moves[40:60] + random.normal(0, 0.003, (20, 400))
+    moves[60:80, :40], moves[40:60, 10:12], moves[80:82, 300] = np.nan, (99, -0.99), 99
+    series = packed_table(spark, moves)
+
+    found = neighbours.strongly_correlated_pairs(unpack(series, {"returns": "daily_return"}))
+    special = unpack(series.where("ticker < 'T00082'"), {"returns": "daily_return"})
+    assert set(tuples(found)) == qualifying_pairs(special) and found.count() > 780
+    compared = neighbours.candidate_pairs(series, 0.8, 0.8, 0.99).count()
+    assert compared < 0.03 * tickers * (tickers - 1) / 2
+
+
+@pytest.mark.parametrize(("tickers", "bits"), [(8_192, None), (8_194, None), (2_000, 7)])
+def test_the_recall_of_peers_does_not_fall_with_the_size(spark, tickers, bits):
+    random = np.random.default_rng(13)
+    common = random.normal(size=(tickers // 2, 300)).repeat(2, axis=0)
+    moves = 0.01 * (0.6**0.5 * common + 0.4**0.5 * random.normal(size=common.shape))
+    peers = neighbours.likely_peers(packed_table(spark, moves), 1, bits=bits).collect()
+    assert sum(int(row.ticker[1:]) ^ 1 == int(row.peer[1:]) for row in peers) >= 0.98 * tickers
