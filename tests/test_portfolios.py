@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.builders import day, portfolio_table, price_table, return_table, tuples, values
 from tests.comparison import assert_same_rows, run_sql
 from tidemark.operators import matrices, membership, portfolios
+from tidemark.operators.returns import with_daily_return
 from tidemark.quality.portfolios import portfolio_readiness
 from tidemark.queries import reports
 from tidemark.queries.portfolios import EQUAL_WEIGHT_GROWTH_SQL, PORTFOLIO_CORRELATIONS_SQL
@@ -44,7 +45,7 @@ def test_equal_weight_leaves_out_members_without_a_usable_return(spark):
 
 
 def test_a_portfolio_added_up_in_parts_grows_the_same(spark, odd_market_dir, monkeypatch):
-    monkeypatch.setattr(portfolios, "MEMBERS_PER_PART", 2)
+    monkeypatch.setattr(membership, "MEMBERS_PER_PART", 2)
     returns, lists = daily_returns(spark, odd_market_dir), read_portfolios(spark, odd_market_dir)
     growth = portfolios.equal_weight_growth(returns, lists)
     assert_same_rows(growth, run_sql(odd_market_dir, EQUAL_WEIGHT_GROWTH_SQL))
@@ -53,7 +54,7 @@ def test_a_portfolio_added_up_in_parts_grows_the_same(spark, odd_market_dir, mon
 def test_opposite_members_diversify_all_volatility_away(spark):
     prices = price_table(spark, A=[100, 110, 143, 243.1], B=[100, 130, 143], IDLE=[None])
     lists = portfolio_table(spark, (["A", "B", "IDLE"], None, None), (["A"], day(3), None))
-    volatilities = portfolios.diversification(prices, lists)
+    volatilities = portfolios.diversification(with_daily_return(prices), lists)
     assert tuples(volatilities) == [(1, 2, 2, 0, pytest.approx(0.1 * 252**0.5))]
 
 

@@ -11,6 +11,7 @@ from tidemark.operators.tiles import Tile, map_market_tiles
 
 PAIR_SCHEMA = "ticker_a string, ticker_b string, correlation double"
 OVERLAP_SCHEMA = "ticker_a string, ticker_b string, shared_days bigint, correlation double"
+MOMENT_SCHEMA = "ticker_a string, ticker_b string, shared_days bigint, cross_moment double"
 
 # Fewer shared dates than this say too little about a pair to rank or link it.
 MIN_SHARED_DAYS = 60
@@ -33,12 +34,6 @@ def overlap_correlations(returns: DataFrame, block_size: int = SERIES_PER_PANEL)
     return map_market_tiles(pack_returns(returns), _overlap_pairs, OVERLAP_SCHEMA, block_size)
 
 
-def cross_moments(returns: DataFrame, block_size: int = SERIES_PER_PANEL) -> DataFrame:
-    """The mean product of every pair's returns over its shared dates."""
-    schema = "ticker_a string, ticker_b string, shared_days bigint, cross_moment double"
-    return map_market_tiles(pack_returns(returns), _moment_pairs, schema, block_size)
-
-
 def top_peers(
     returns: DataFrame,
     peers: int = 5,
@@ -82,6 +77,14 @@ def whole_history_pairs(tile: Tile) -> dict:
     }
 
 
+def moment_pairs(tile: Tile) -> dict:
+    """The mean product of the returns of each pair of a tile, over its shared dates."""
+    days, cross_moment = _cross_moments(*tile.sides())
+    chosen = tile.own_pairs() & (days > 0)
+    figures = {"shared_days": days[chosen], "cross_moment": cross_moment[chosen]}
+    return tile.names(*tile.ends(chosen)) | figures
+
+
 def overlap_statistics(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and rounded Pearson correlation of all pairs of a tile; NaN where undefined.
 
@@ -139,13 +142,6 @@ def _overlap_pairs(tile: Tile) -> dict:
     return overlap_rows(tile, days > 0, days, correlation)
 
 
-def _moment_pairs(tile: Tile) -> dict:
-    days, cross_moment = _cross_moments(*tile.sides())
-    chosen = tile.own_pairs() & (days > 0)
-    figures = {"shared_days": days[chosen], "cross_moment": cross_moment[chosen]}
-    return tile.names(*tile.ends(chosen)) | figures
-
-
 def _cross_moments(left: Panel, right: Panel) -> tuple[np.ndarray, np.ndarray]:
     days = _shared_days(left, right)
     return days, _divide(left.values @ right.values.T, days)

@@ -16,6 +16,8 @@ from tidemark.runtime import spread
 # How many portfolios one copy of a ticker's series serves.
 HOLDERS_PER_SHARD = 64
 
+MEMBERS_PER_PART = 256
+
 
 def member_list() -> Column:
     """A portfolio's members in code point order; empty rather than null."""
@@ -29,6 +31,13 @@ def members(portfolios: DataFrame) -> DataFrame:
     return counted.select("portfolio_id", "start_date", "end_date", "member_count", ticker)
 
 
+def most_held(prices: DataFrame, portfolios: DataFrame, count: int) -> list[str]:
+    """The ``count`` tickers of ``prices`` that most portfolios list, ties by code point; sorted."""
+    holders = members(portfolios).groupBy("ticker").count()
+    known = holders.join(prices.select("ticker").distinct(), "ticker", "left_semi")
+    return sorted(row.ticker for row in known.orderBy(F.desc("count"), "ticker").take(count))
+
+
 def in_period(day: Column | str = "trade_date") -> Column:
     """Whether the day lies in the row's portfolio period."""
     return within(day, F.col("start_date"), F.col("end_date"))
@@ -60,22 +69,34 @@ def slice_by_portfolio(series: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 
 def slice_packed(packed: DataFrame, portfolios: DataFrame, values: Sequence[str]) -> DataFrame:
-    """``slice_by_portfolio`` for packed series: their ``days`` and ``values`` cut to the period.
+    """``slice_by_portfolio`` for packed series: their ``days`` and ``values`` cut to the period."""
+    held = cut_to_period(join_members(packed, members(portfolios)), values)
+    return held.select("portfolio_id", "member_count", *packed.columns)
 
-    A row with nothing left is dropped.
-    """
-    skipped = _days_before("start_date", if_open=F.lit(0))
-    held = join_members(packed, members(portfolios)).withColumn("skipped", skipped)
+
+def cut_to_period(held: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Cut each row's packed ``days`` and ``values`` to its period; drop it if nothing is left."""
     length = _days_before("end_date", if_open=F.size("days")) - F.col("skipped")
     cut = {name: F.slice(name, F.col("skipped") + 1, "length") for name in ("days", *values)}
     return (
-        held.withColumn("length", length)
+        held.withColumn("skipped", _days_before("start_date", if_open=F.lit(0)))
+        .withColumn("length", F.greatest(length, F.lit(0)))
         .where(F.col("length") > 0)
         .withColumns(cut)
-        .select("portfolio_id", "member_count", *packed.columns)
+        .drop("skipped", "length")
     )
 
 
+def in_parts(series: DataFrame) -> DataFrame:
+    """Gather the packed series of each portfolio, those of a large one in several ``part``s.
+
+    Unpacked, they can then be added up per portfolio, part and date without shuffling a day.
+    """
+    own_part = F.pmod(F.hash("ticker"), F.ceil(F.col("member_count") / MEMBERS_PER_PART))
+    part = ["portfolio_id", "part"]
+    return spread(series.withColumn("part", own_part), *part).sortWithinPartitions(*part)
+
+
 def with_holder_counts(days: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Add ``portfolios``: how many hold each row's ticker on its date.
 
@@ -103,7 +124,11 @@ def with_holder_counts(days: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 
 def _days_before(bound: str, if_open: Column) -> Column:
-    """How many packed days precede a bound: its place when sorted in among them."""
+    """How many packed days precede a bound, by binary search; there are under 2 ** 22 dates."""
     day = F.unix_date(bound)
-    place = F.array_position(F.sort_array(F.concat("days", F.array(day))), day)
-    return F.when(day.isNull(), if_open).otherwise(place.cast("int") - 1)
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get("days", count + stride - 1) < day, count + stride).otherwise(count)
+
+    strides = F.expr("transform(sequence(21, 0), power -> shiftleft(1, power))")
+    return F.when(day.isNull(), if_open).otherwise(F.aggregate(strides, F.lit(0), advance))

@@ -3,26 +3,28 @@
 Returns are added up in millionths, so that the order of the members never shows in a sum.
 """
 
-import operator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import deviation
 from tidemark.functions.moments import UNITS_PER_RETURN, in_units
 from tidemark.functions.numeric import annualise
-from tidemark.functions.windows import so_far
-from tidemark.operators.correlation import PAIR_SCHEMA, whole_history_pairs
-from tidemark.operators.matrices import member_matrix
-from tidemark.operators.membership import slice_packed
+from tidemark.functions.windows import in_date_order, so_far
+from tidemark.operators.correlation import (
+    MOMENT_SCHEMA,
+    PAIR_SCHEMA,
+    moment_pairs,
+    whole_history_pairs,
+)
+from tidemark.operators.membership import in_parts, slice_packed
 from tidemark.operators.panels import SERIES_PER_PANEL, pack_returns
 from tidemark.operators.series import pack, priced_days, unpack
-from tidemark.operators.skew import with_group_figures
+from tidemark.operators.skew import join_salted, with_group_figures
 from tidemark.operators.summary import summarise_packed
 from tidemark.operators.tiles import map_group_tiles
-from tidemark.runtime import materialize, spread
+from tidemark.runtime import materialize
 
-MEMBERS_PER_PART = 256
+_PORTFOLIO = ["portfolio_id"]
 
 
 def member_summaries(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -53,63 +55,105 @@ def portfolio_correlations(
     return marked.withColumn("closest", closest).drop("highest")
 
 
+def portfolio_cross_moments(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """For every two members of a portfolio, the mean product of their returns in its period."""
+    series = member_returns(returns, portfolios).withColumnRenamed("member_count", "group_size")
+    schema = f"portfolio_id bigint, {MOMENT_SCHEMA}"
+    return map_group_tiles(series, _PORTFOLIO, moment_pairs, schema)
+
+
 def equal_weight_growth(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Growth and running peak of each portfolio held in equal shares and rebalanced daily.
 
-    A member holds no share on a day without a return, or with one of -100% or less. Returns travel
-    to their portfolios packed, and are unpacked only to be added up, a large portfolio's in parts.
+    A member holds no share on a day without a return, or with one of -100% or less.
     """
     series = member_returns(returns.where(F.col("daily_return") > -1), portfolios)
-    own_part = F.pmod(F.hash("ticker"), F.ceil(F.col("member_count") / MEMBERS_PER_PART))
-    part = ["portfolio_id", "part"]
-    gathered = spread(series.withColumn("part", own_part), *part).sortWithinPartitions(*part)
-    units = in_units("daily_return")
-    sums = (
-        unpack(gathered, {"returns": "daily_return"})
-        .groupBy(*part, "trade_date")
-        .agg(F.count("*").alias("members"), F.sum(units).alias("units"))
-    )
-    mean_return = F.sum("units") / F.sum("members") / UNITS_PER_RETURN
-    history = so_far(["portfolio_id"])
+    mean_return, history = F.col("mean_return"), so_far(_PORTFOLIO)
     return (
-        sums.repartition("portfolio_id")
-        .groupBy("portfolio_id", "trade_date")
-        .agg(F.sum("members").alias("members"), (1 + mean_return).alias("day_factor"))
+        _daily_sums(series)
+        .select("portfolio_id", "trade_date", "members", (1 + mean_return).alias("day_factor"))
         .withColumn("growth", F.product("day_factor").over(history))
         .withColumn("peak", F.greatest(F.max("growth").over(history), F.lit(1.0)))
     )
 
 
-def diversification(prices: DataFrame, portfolios: DataFrame) -> DataFrame:
+def diversification(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The volatility of each equal-share portfolio beside the mean volatility of its members.
 
-    Both cover the complete dates: those on which every member with a return in the period has one.
-    How many members that is shows only at the end, so dates are first summed up by how many were
-    present, and the group with all of them is kept.
+    Both cover the complete dates, of which a portfolio needs two.
     """
-    units = F.when(F.col("was_stored"), in_units("daily_return"))
-    total = F.aggregate("present", F.lit(0.0), operator.add)
-    cells = (
-        member_matrix(prices, portfolios, levels={"units": units})
-        .withColumn("present", F.array_compact("units"))
-        .withColumns({"active_members": F.size("present"), "total": total})
-        .select("*", F.inline(F.arrays_zip("tickers", "units")).alias("ticker", "own"))
-        .where(F.col("own").isNotNull())
+    series = on_complete_dates(member_returns(returns, portfolios), min_days=2)
+    portfolio = ["portfolio_id", "complete_days", "mix_deviation"]
+    per_member = (
+        series.select(*portfolio, "ticker", F.explode("returns").alias("daily_return"))
+        .groupBy(*portfolio, "ticker")
+        .agg(deviation("daily_return").alias("own"))
     )
-    per_member = materialize(
-        cells.groupBy("portfolio_id", "active_members", "ticker").agg(
-            F.count("*").alias("days"),
-            deviation("total").alias("total"),
-            deviation("own").alias("own"),
+    mean_own = F.avg("own")
+    return per_member.groupBy("portfolio_id").agg(
+        F.count("*").alias("active_members"),
+        F.min("complete_days").alias("complete_days"),
+        annualise(F.least(F.min("mix_deviation"), mean_own)).alias("portfolio_vol"),
+        annualise(mean_own).alias("mean_member_vol"),
+    )
+
+
+def on_complete_dates(series: DataFrame, min_days: int) -> DataFrame:
+    """Cut the ``returns`` of ``member_returns`` to the dates on which all of a portfolio have one.
+
+    Portfolios with under ``min_days`` such ``complete_days`` are left out. ``mix_deviation`` is the
+    deviation of the members' mean return over those dates.
+    """
+    series = materialize(series)
+    day, order = F.unix_date("trade_date"), in_date_order(_PORTFOLIO)
+    # One flag per day from the first complete date on, so that a lookup takes constant time.
+    skipped = F.array_repeat(F.lit(False), F.coalesce(day - F.lag(day).over(order) - 1, F.lit(0)))
+    calendars = (
+        _daily_sums(series)
+        .withColumn("active", F.sum("joiners").over(Window.partitionBy(*_PORTFOLIO)))
+        .where(F.col("members") == F.col("active"))
+        .withColumn("stretch", F.struct(day, F.array_append(skipped, True).alias("flags")))
+        .groupBy(*_PORTFOLIO)
+        .agg(
+            F.count("*").alias("complete_days"),
+            deviation("mean_return").alias("mix_deviation"),
+            F.min(day).alias("first_day"),
+            F.flatten(F.sort_array(F.collect_list("stretch"))["flags"]).alias("flags"),
         )
+        .where(F.col("complete_days") >= min_days)
     )
-    mean_own = F.avg("own")
-    mixed = F.least(F.min("total") / F.count("*"), mean_own)
-    groups = per_member.groupBy("portfolio_id", "active_members").agg(
-        F.min("days").alias("complete_days"),
-        annualise(mixed / UNITS_PER_RETURN).alias("portfolio_vol"),
-        annualise(mean_own / UNITS_PER_RETURN).alias("mean_member_vol"),
+
+    def is_complete(_: Column, place: Column) -> Column:
+        return F.get("flags", F.get("days", place) - F.col("first_day")).eqNullSafe(True)
+
+    return join_salted(series, calendars, _PORTFOLIO, ["ticker"], "inner").select(
+        "portfolio_id",
+        "member_count",
+        "ticker",
+        "complete_days",
+        "mix_deviation",
+        F.filter("returns", is_complete).alias("returns"),
+    )
+
+
+def _daily_sums(series: DataFrame) -> DataFrame:
+    """Per portfolio and date: the members with a return, those with their first, and the mean.
+
+    Returns travel to their portfolios packed, and are unpacked only to be added up.
+    """
+    first_date = F.date_from_unix_date(F.get("days", 0))
+    sums = (
+        unpack(in_parts(series).withColumn("first_date", first_date), {"returns": "daily_return"})
+        .groupBy("portfolio_id", "part", "trade_date")
+        .agg(
+            F.count("*").alias("members"),
+            F.sum(in_units("daily_return")).alias("units"),
+            F.count_if(F.col("trade_date") == F.col("first_date")).alias("joiners"),
+        )
+    )
+    by_date = sums.repartition(*_PORTFOLIO).groupBy("portfolio_id", "trade_date")
+    return by_date.agg(
+        F.sum("members").alias("members"),
+        F.sum("joiners").alias("joiners"),
+        (F.sum("units") / F.sum("members") / UNITS_PER_RETURN).alias("mean_return"),
     )
-    all_active = F.count_distinct("ticker").alias("active_members")
-    active = per_member.groupBy("portfolio_id").agg(all_active)
-    return active.join(groups, active.columns).where(F.col("complete_days") >= 2)

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import earliest, latest
+from tidemark.functions.folds import SummaryFold
 from tidemark.functions.numeric import (
     RATIO_PLACES,
     TRADING_DAYS_PER_YEAR,
@@ -48,15 +47,25 @@ def summarise(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> DataFr
 
 def summarise_packed(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """``summarise`` for rows that each hold a whole series, as ``days`` and finite ``closes``."""
-    risks = F.arrow_udf(_path_risks, "deviation double, deepest_fall double")
-    figures = _summary_columns(
-        dates=tuple(F.date_from_unix_date(F.element_at("days", end)) for end in (1, -1)),
-        closes=tuple(F.element_at("closes", end) for end in (1, -1)),
-        volatility=annualise("risks.deviation"),
-        deepest_fall=F.col("risks.deepest_fall"),
-        days=F.size("closes").cast("bigint"),
+
+    def day(number: Column, close: Column) -> Column:
+        date = F.date_from_unix_date(number)
+        return F.struct(date.alias("trade_date"), close.alias("close_price"))
+
+    states = series.withColumn("state", SummaryFold().over(F.zip_with("days", "closes", day)))
+    return states.select(*by, *summary_of_state(F.col("state")))
+
+
+def summary_of_state(state: Column) -> list[Column]:
+    """The columns of a summary, from the state of a ``SummaryFold``."""
+    variance = F.when(state["moves"] > 1, state["scatter"] / (state["moves"] - 1))
+    return _summary_columns(
+        dates=(state["first_date"], state["last_date"]),
+        closes=(state["first_close"], state["last_close"]),
+        volatility=annualise(F.sqrt(variance)),
+        deepest_fall=state["deepest_fall"],
+        days=state["days"],
     )
-    return series.withColumn("risks", risks("closes")).select(*by, *figures)
 
 
 def rank_by_return_per_drawdown(summary: DataFrame) -> DataFrame:
@@ -95,16 +104,3 @@ def _summary_columns(
         round_half_even(deepest_fall, RATIO_PLACES).alias("max_drawdown"),
         days.alias("trading_days"),
     ]
-
-
-def _path_risks(closes: pa.Array) -> pa.Array:
-    """Per list of closes, the sample deviation of its moves and its deepest fall from a peak."""
-    deviations, deepest_falls = [], []
-    for path in closes.to_numpy(zero_copy_only=False):
-        previous, peaks = path[:-1], np.maximum.accumulate(path)
-        moves = path[1:][previous != 0] / previous[previous != 0] - 1
-        falls = (path - peaks)[peaks != 0] / peaks[peaks != 0]
-        deviations.append(moves.std(ddof=1) if len(moves) > 1 else None)
-        deepest_falls.append(falls.min() if len(falls) else None)
-    columns = [pa.array(values, pa.float64()) for values in (deviations, deepest_falls)]
-    return pa.StructArray.from_arrays(columns, ["deviation", "deepest_fall"])

@@ -7,7 +7,7 @@ from tidemark.operators.membership import slice_by_portfolio
 from tidemark.operators.quotes import feed_closes
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.returns import daily_returns
-from tidemark.sources.tables import read_portfolios, read_prices, read_quotes
+from tidemark.sources.tables import read_portfolios, read_quotes
 
 _HELD_RETURNS = f"""
     {sql.STORED}, {sql.MEMBERS},
@@ -43,6 +43,20 @@ PORTFOLIO_CORRELATIONS_SQL = f"""
 """
 
 
+def cross_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean product of same-day returns for every two members of a portfolio."""
+    returns = daily_returns(spark, data_dir)
+    return portfolios.portfolio_cross_moments(returns, read_portfolios(spark, data_dir))
+
+
+CROSS_MOMENTS_SQL = f"""
+    WITH {_HELD_RETURNS}
+    SELECT portfolio_id, a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS shared_days,
+           avg(a.daily_return * b.daily_return) AS cross_moment
+    FROM held a JOIN held b USING (portfolio_id, trade_date) WHERE a.ticker < b.ticker GROUP BY ALL
+"""
+
+
 def equal_weight_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth and running peak of every portfolio held in equal shares, rebalanced daily."""
     returns = daily_returns(spark, data_dir)
@@ -66,8 +80,8 @@ EQUAL_WEIGHT_GROWTH_SQL = f"""
 
 def diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much volatility each portfolio saves by mixing its tickers in equal shares."""
-    prices = read_prices(spark, data_dir)
-    return portfolios.diversification(prices, read_portfolios(spark, data_dir))
+    returns = daily_returns(spark, data_dir)
+    return portfolios.diversification(returns, read_portfolios(spark, data_dir))
 
 
 DIVERSIFICATION_SQL = f"""
