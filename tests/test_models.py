@@ -18,7 +18,17 @@ from tests.builders import (
     values,
 )
 from tests.comparison import assert_same_rows, run_sql
-from tidemark.models import allocation, factor, garch, outlook, profiles, quote_errors, regimes
+from tests.work import recorded_work
+from tidemark.models import (
+    allocation,
+    factor,
+    garch,
+    linear,
+    outlook,
+    profiles,
+    quote_errors,
+    regimes,
+)
 from tidemark.queries import models as queries
 from tidemark.queries.returns import daily_returns
 from tidemark.queries.settings import TEST_FROM
@@ -32,8 +42,7 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("max_dense_days", [factor.MAX_DENSE_DAYS, 0], ids=["dense", "iterated"])
-def test_loadings_are_the_top_eigenvector(spark, data_dir, max_dense_days):
+def test_loadings_are_the_top_eigenvector(spark, data_dir):
     returns = daily_returns(spark, data_dir)
     matrix = return_matrix(returns)
     matrix = matrix.loc[:, (matrix.count() >= 60) & (matrix.nunique() > 1)]
@@ -41,7 +50,7 @@ def test_loadings_are_the_top_eigenvector(spark, data_dir, max_dense_days):
     eigenvalues, vectors = np.linalg.eigh(standardised.T @ standardised)
     expected = vectors[:, -1] * np.sign(vectors[:, -1].sum())
 
-    result = factor.principal_factor(returns, max_dense_days=max_dense_days).toPandas()
+    result = factor.principal_factor(returns).toPandas()
     result = result.sort_values("ticker")
     assert result.ticker.tolist() == matrix.columns.tolist()
     assert np.linalg.norm(result.loading - expected) < 1e-9
@@ -85,6 +94,36 @@ def test_a_portfolio_with_more_members_than_days(spark, members_per_task):
     assert_lowest_variance(mix.toPandas(), return_matrix(returns))
 
 
+def test_large_portfolios_take_their_steps_together(spark):
+    random = np.random.default_rng(11)
+    moves = (random.normal(0, 0.01, 90) + random.normal(0, 0.01, (24, 90))).round(6)
+    series = {f"T{number}": row for number, row in enumerate(moves)}
+    returns, names = return_table(spark, **series), list(series)
+    settings = [(names, None, None), (names[:12], day(20), None), (names[9:], None, day(70))]
+    settings += [(names, day(50), None)]
+
+    def solve(copies: int) -> tuple[pd.DataFrame, int]:
+        lists = portfolio_table(spark, *settings * copies)
+        with recorded_work(spark) as work:
+            mixes = allocation.minimum_variance_weights(returns, lists, members_per_task=10)
+            return mixes.toPandas(), work.jobs
+
+    (_, few_jobs), (mixes, many_jobs), matrix = solve(1), solve(5), return_matrix(returns)
+    assert many_jobs <= 1.1 * few_jobs and mixes.portfolio_id.nunique() == 15
+    for number, complete in enumerate([matrix, matrix[names[:12]][20:], matrix[names[9:]][:70]], 1):
+        assert_lowest_variance(mixes[mixes.portfolio_id == number], complete)
+
+
+@pytest.mark.parametrize("fit", [linear.fit_least_squares, linear.fit_logistic])
+def test_fits_move_from_the_prior_to_the_data_without_a_leap(spark, fit):
+    prior = linear.LinearModel(0.0, {"x": -1.0})
+    rows = spark.range(300).selectExpr("id", "id % 2 * 2e0 - 1 AS x", "double(id % 2) AS y")
+    none, below, above, many = (
+        fit(rows.where(F.col("id") < count), "y", prior).weights["x"] for count in (0, 29, 30, 300)
+    )
+    assert none == -1 and 0 < below < above < many and above - below < 0.05
+
+
 def garch_losses(
     moves: np.ndarray, alpha: np.ndarray, beta: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -117,6 +156,7 @@ def test_regimes_recover_planted_spells_despite_a_spike_and_gaps(spark):
     moves = np.random.default_rng(8).normal(0, np.where(is_rough, 0.03, 0.01)).round(6)
     moves[100], moves[300:320] = 99, 0
     others = {"FLAT": [0] * 50, "SHORT": [None, 0.1], "LONGER": [0.01, -0.01] * 450}
+    others |= {"QUIET": [0.002, -0.003] * 5, "WILD": [0.2, -0.3] * 5}
     returns = return_table(spark, A=moves, **others)
     labelled = regimes.volatility_regimes(returns)
     days = labelled.where("ticker = 'A'").toPandas().sort_values("trade_date")
@@ -124,7 +164,8 @@ def test_regimes_recover_planted_spells_despite_a_spike_and_gaps(spark):
     assert ((days.regime == "rough") == is_rough).mean() > 0.95
     calm_vol, rough_vol = days.groupby("regime").regime_vol.first()
     assert 2 < rough_vol / calm_vol < 4
-    assert set(values(labelled.where("ticker IN ('FLAT', 'SHORT')"), "regime")) == {"calm"}
+    assert set(values(labelled.where("ticker IN ('FLAT', 'QUIET')"), "regime")) == {"calm"}
+    assert set(values(labelled.where("ticker IN ('SHORT', 'WILD')"), "regime")) == {"rough"}
     assert labelled.count() == returns.dropna().count()
     alone = regimes.volatility_regimes(returns.where("ticker = 'A'"))
     assert_same_rows(alone, labelled.where("ticker = 'A'"))
@@ -223,6 +264,7 @@ def test_bad_quotes_are_told_from_real_jumps_and_market_moves(spark):
     closes = 100 * np.exp(moves.cumsum(axis=1))
     closes[0, 70:] *= 2
     planted = {(1, 30): 100, (2, 60): 0.01, (3, 119): 1.6, (4, 0): 0.5}
+    planted |= dict.fromkeys([(7, 40), (7, 41), (8, 80), (8, 81), (8, 82), (9, 20), (9, 22)], 100)
     for cell, error in planted.items():
         closes[cell] *= error
     cells = list(np.ndindex(closes.shape))

@@ -5,15 +5,17 @@ Minimising ``w'Cw`` over weights that are non-negative and sum to 1 is the same
 here work on stakes and end at the exact optimum.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import TRADING_DAYS_PER_YEAR
-from tidemark.operators.membership import member_list
-from tidemark.operators.panels import Panel, map_panels, packed_calendar, sum_over_panels
-from tidemark.operators.portfolios import member_returns
+from tidemark.operators.membership import in_parts, member_list
+from tidemark.operators.panels import Panel, list_column, list_matrix, summed_lists
+from tidemark.operators.portfolios import member_returns, on_complete_dates
 from tidemark.operators.series import stack
 from tidemark.runtime import spread
 from tidemark.sources.parquet import stage
@@ -51,10 +53,8 @@ def minimum_variance_weights(
     solved = [ordinary.groupBy("portfolio_id").applyInArrow(solve, _SCHEMA)]
     large = portfolios.where(is_large)
     if not large.isEmpty():
-        series = stage(member_returns(returns, large))
-        for (portfolio_id,) in large.select("portfolio_id").toLocalIterator():
-            own_series = series.where(F.col("portfolio_id") == portfolio_id)
-            solved.append(_solve_on_cluster(portfolio_id, own_series, min_days))
+        series = on_complete_dates(member_returns(returns, large), min_days)
+        solved.append(_solve_on_cluster(series))
     return stack(solved)
 
 
@@ -116,55 +116,116 @@ def _best_among(covariance: np.ndarray, stakes: np.ndarray, held: np.ndarray) ->
         held[short[room == room.min()]] = False
 
 
-def _solve_on_cluster(portfolio_id: int, series: DataFrame, min_days: int) -> DataFrame:
-    """Newton's method on the mix's own return series, which is bounded by the calendar.
+def _solve_on_cluster(series: DataFrame) -> DataFrame:
+    """Newton's method on each mix's own return series, which is bounded by the calendar.
 
     Given that series, each member's stake follows from its own returns alone, so every step is a
-    sum over members (Keerthi and DeCoste, 2005).
+    sum over members (Keerthi and DeCoste, 2005). All portfolios take their steps together, and each
+    drops out once it has stopped improving.
     """
-    days, members_present = packed_calendar(series)
-    calendar = days[members_present == series.count()]
-    if len(calendar) < min_days:
-        return series.sparkSession.createDataFrame([], _SCHEMA)
+    members = F.sort_array(F.collect_list(F.struct("ticker", "returns"))).alias("members")
+    parts = stage(in_parts(series).groupBy("portfolio_id", "part", "complete_days").agg(members))
+    unsettled = parts.groupBy("portfolio_id").agg(
+        F.max("part").alias("last_part"),
+        F.array_repeat(F.lit(0.0), F.max("complete_days").cast("int")).alias("mix"),
+    )
+    settled = []
+    while not (settled and unsettled.isEmpty()):
+        aimed = _update(unsettled, parts, _curvature, _aim, "target array<double>")
+        stepped = _update(aimed, parts, _squared_stakes, _step, "mix array<double>, gain double")
+        settled.append(stepped.where(F.col("gain") <= _TOLERANCE))
+        unsettled = stepped.where(F.col("gain") > _TOLERANCE)
+    scaled = _update(stack(settled), parts, _totals, _scale, "total double, variance double")
+    return _map_parts(scaled, parts, _weights, _SCHEMA)
+
+
+def _map_parts(
+    states: DataFrame,
+    parts: DataFrame,
+    compute: Callable[[dict, pa.Array, np.ndarray], dict],
+    schema: str,
+) -> DataFrame:
+    """The rows of ``compute`` for the state, the tickers and the risks of each part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for state, members in zip(batch.drop_columns("members").to_pylist(), batch["members"]):
+                tickers, returns = members.values.flatten()
+                yield pa.record_batch(compute(state, tickers, _risks(list_matrix(returns))))
+
+    copies = states.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    key = ["portfolio_id", "part"]
+    return spread(parts, *key).join(copies, key).mapInArrow(run, schema)
 
-    mix, gain = np.zeros(len(calendar)), np.inf
-    while gain > _TOLERANCE:
-        mix, gain = _newton_step(series, calendar, mix)
 
-    def totals(panel: Panel) -> np.ndarray:
-        stakes = _stakes(panel, mix)
-        return np.array([[stakes.sum(), stakes @ stakes, *(stakes @ _risks(panel.values))]])
+def _update(
+    states: DataFrame,
+    parts: DataFrame,
+    summand: Callable[[dict, np.ndarray], np.ndarray],
+    conclude: Callable[[dict, np.ndarray], dict],
+    schema: str,
+) -> DataFrame:
+    """Add to each state the columns that ``conclude`` draws from a matrix summed over its parts."""
 
-    total, squares, *risk = sum_over_panels(series, totals, calendar)[0]
-    variance = (np.dot(risk, risk) + RIDGE * squares) / total**2
+    def matrix_rows(state: dict, _: pa.Array, risks: np.ndarray) -> dict:
+        matrix = np.atleast_2d(summand(state, risks))
+        owner = np.full(len(matrix), state["portfolio_id"])
+        return {"portfolio_id": owner, "row": np.arange(len(matrix)), "cells": list_column(matrix)}
 
-    def weights(panel: Panel) -> dict:
-        shares = _stakes(panel, mix) / total
-        return _result(portfolio_id, panel.tickers, len(calendar), shares, variance)
+    def finish(state: pa.Table, rows: pa.Table) -> pa.Table:
+        [own] = state.to_pylist()
+        figures = conclude(own, list_matrix(rows.sort_by("row")["cells"]))
+        return pa.Table.from_pylist([{"portfolio_id": own["portfolio_id"]} | figures])
 
-    return map_panels(series, weights, _SCHEMA, calendar)
+    row_schema = "portfolio_id bigint, row bigint, cells array<double>"
+    rows = _map_parts(states, parts, matrix_rows, row_schema)
+    sums = rows.groupBy("portfolio_id", "row").agg(summed_lists("cells").alias("cells"))
+    both = states.groupBy("portfolio_id").cogroup(sums.groupBy("portfolio_id"))
+    figures = both.applyInArrow(finish, f"portfolio_id bigint, {schema}")
+    return stage(states.drop(*figures.columns[1:]).join(figures, "portfolio_id"))
 
 
-def _stakes(panel: Panel, mix: np.ndarray) -> np.ndarray:
+def _stakes(risks: np.ndarray, mix: np.ndarray) -> np.ndarray:
     """The members' stakes, times ``RIDGE``, that go with each column of ``mix``."""
-    return np.maximum(1 - _risks(panel.values) @ mix, 0)
+    return np.maximum(1 - risks @ mix, 0)
+
+
+def _curvature(state: dict, risks: np.ndarray) -> np.ndarray:
+    held = risks[_stakes(risks, state["mix"]) > 0]
+    return np.vstack([held.T @ held, held.sum(axis=0)])
+
+
+def _aim(_: dict, summed: np.ndarray) -> dict:
+    return {"target": np.linalg.solve(summed[:-1] + RIDGE * np.eye(summed.shape[1]), summed[-1])}
+
+
+def _trials(state: dict) -> np.ndarray:
+    """A column for each step size from the mix towards its target; the last is the mix itself."""
+    mix = np.array(state["mix"])
+    return mix[:, None] + np.outer(state["target"] - mix, _STEP_SIZES)
+
+
+def _squared_stakes(state: dict, risks: np.ndarray) -> np.ndarray:
+    return (_stakes(risks, _trials(state)) ** 2).sum(axis=0)
+
+
+def _step(state: dict, summed: np.ndarray) -> dict:
+    """The best trial, and the share by which it lowers the objective."""
+    trials = _trials(state)
+    objective = summed[0] + RIDGE * (trials**2).sum(axis=0)
+    return {"mix": trials[:, objective.argmin()], "gain": 1 - objective.min() / objective[-1]}
 
 
-def _newton_step(
-    series: DataFrame, calendar: np.ndarray, mix: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """A better mix series, and the share by which it lowers the objective."""
+def _totals(state: dict, risks: np.ndarray) -> np.ndarray:
+    stakes = _stakes(risks, state["mix"])
+    return np.array([stakes.sum(), stakes @ stakes, *(stakes @ risks)])
 
-    def curvature(panel: Panel) -> np.ndarray:
-        held = _risks(panel.values)[_stakes(panel, mix) > 0]
-        return np.vstack([held.T @ held, held.sum(axis=0)])
 
-    summed = sum_over_panels(series, curvature, calendar)
-    target = np.linalg.solve(summed[:-1] + RIDGE * np.eye(len(calendar)), summed[-1])
-    trials = mix[:, None] + np.outer(target - mix, _STEP_SIZES)
+def _scale(_: dict, summed: np.ndarray) -> dict:
+    total, squares, *risk = summed[0]
+    return {"total": total, "variance": (np.dot(risk, risk) + RIDGE * squares) / total**2}
 
-    def squared_stakes(panel: Panel) -> np.ndarray:
-        return (_stakes(panel, trials) ** 2).sum(axis=0, keepdims=True)
 
-    objective = sum_over_panels(series, squared_stakes, calendar)[0] + RIDGE * (trials**2).sum(0)
-    return trials[:, objective.argmin()], 1 - objective.min() / objective[-1]
+def _weights(state: dict, tickers: pa.Array, risks: np.ndarray) -> dict:
+    shares = _stakes(risks, state["mix"]) / state["total"]
+    return _result(state["portfolio_id"], tickers, risks.shape[1], shares, state["variance"])

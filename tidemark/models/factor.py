@@ -6,8 +6,6 @@ same eigenvalue, is a sum over tickers, and is bounded by the calendar; its top
 factor's own return series, and a ticker's loading is its product with that series.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -20,17 +18,12 @@ from tidemark.operators.panels import (
 )
 from tidemark.runtime import materialize
 
-# Up to this many dates (32 MB), the day by day matrix is summed in a single pass.
-MAX_DENSE_DAYS = 2048
-
 _SCHEMA = "ticker string, loading double, explained_share double"
-_VECTORS_PER_PASS = 32
+_VECTORS_PER_PASS = 64
 _TOLERANCE = 1e-12
 
 
-def principal_factor(
-    returns: DataFrame, min_days: int = 60, max_dense_days: int = MAX_DENSE_DAYS
-) -> DataFrame:
+def principal_factor(returns: DataFrame, min_days: int = 60) -> DataFrame:
     """Each ticker's ``loading`` on the common factor, and the share of variance it explains.
 
     Loadings have unit length and a sum that is not negative. A date without a return counts as an
@@ -41,10 +34,7 @@ def principal_factor(
     if not len(calendar):
         return returns.sparkSession.createDataFrame([], _SCHEMA)
 
-    if len(calendar) <= max_dense_days:
-        eigenvalue, factor = _dense_factor(series, calendar)
-    else:
-        eigenvalue, factor = _iterated_factor(series, calendar)
+    eigenvalue, factor = _top_eigenpair(series, calendar)
     # Every standardised series has a sum of squares equal to its length.
     share = eigenvalue / returns_per_day.sum()
 
@@ -57,31 +47,25 @@ def principal_factor(
 
 
 def _day_products(
-    series: DataFrame, calendar: np.ndarray, project: Callable[[np.ndarray], np.ndarray]
+    series: DataFrame, calendar: np.ndarray, block: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``Z' project(Z)``, and the sum of Z's rows."""
+    """``Z' Z block``, and the sum of Z's rows."""
 
     def products(panel: Panel) -> np.ndarray:
         standardised = panel.standardised()
-        return np.vstack([project(standardised).T @ standardised, standardised.sum(axis=0)])
+        return np.vstack([(standardised @ block).T @ standardised, standardised.sum(axis=0)])
 
     summed = sum_over_panels(series, products, calendar)
     return summed[:-1].T, summed[-1]
 
 
-def _dense_factor(series: DataFrame, calendar: np.ndarray) -> tuple[float, np.ndarray]:
-    gram, market = _day_products(series, calendar, lambda standardised: standardised)
-    values, vectors = np.linalg.eigh(gram)
-    return values[-1], _along(vectors[:, -1], market)
-
-
-def _iterated_factor(series: DataFrame, calendar: np.ndarray) -> tuple[float, np.ndarray]:
+def _top_eigenpair(series: DataFrame, calendar: np.ndarray) -> tuple[float, np.ndarray]:
     """Block Lanczos iteration, which holds only a few calendar-length vectors per pass."""
     basis = images = np.empty((len(calendar), 0))
     fresh = np.random.default_rng(0).standard_normal((len(calendar), _VECTORS_PER_PASS))
     while True:
         block = np.linalg.qr(np.hstack([basis, fresh])).Q[:, basis.shape[1] :]
-        fresh, market = _day_products(series, calendar, lambda rows, block=block: rows @ block)
+        fresh, market = _day_products(series, calendar, block)
         basis, images = np.hstack([basis, block]), np.hstack([images, fresh])
         values, vectors = np.linalg.eigh(basis.T @ images)
         factor = basis @ vectors[:, -1]

@@ -20,8 +20,6 @@ from tidemark.runtime import materialize
 
 MIN_RETURNS_PER_MONTH = 15
 
-_FEATURES = ("log_vol_days", "log_vol_month", "log_vol_quarter", "log_vol_history")
-
 # A single jump must not pass for a volatile month, so a move counts only up to this size.
 _LARGEST_MOVE = 0.15
 # A move beyond this size is taken for a bad price, and does not count at all.
@@ -33,9 +31,10 @@ _VOLATILITY_FLOOR = 0.02
 # Assumed for a ticker without any return so far.
 _TYPICAL_VOLATILITY = 0.3
 
-# Rules of thumb for histories too short to learn from.
-_UNTRAINED_VOLATILITY = LinearModel(0.0, {"log_vol_month": 0.5, "log_vol_history": 0.5})
-_UNTRAINED_FALL = LinearModel(0.5, {"log_vol_month": 0.8, "log_vol_history": 0.8})
+# The rules of thumb that the fits start from, and fall back towards where history is short.
+_FEATURES = ("log_vol_days", "log_vol_month", "log_vol_quarter", "log_vol_history")
+_PRIOR_VOLATILITY = LinearModel(0.0, dict(zip(_FEATURES, (0.0, 0.5, 0.0, 0.5))))
+_PRIOR_FALL = LinearModel(0.5, dict(zip(_FEATURES, (0.0, 0.8, 0.0, 0.8))))
 
 
 def volatility_forecast(prices: DataFrame, test_from: dt.date) -> DataFrame:
@@ -48,7 +47,7 @@ def volatility_forecast(prices: DataFrame, test_from: dt.date) -> DataFrame:
     # Months whose volatility stems from a bad price say nothing about the next ordinary one.
     plausible = F.col("actual_vol") <= annualise(F.lit(_LARGEST_MOVE))
     training = cases.where((F.col("month") < test_from) & plausible)
-    model = fit_least_squares(training, "target", _FEATURES) or _UNTRAINED_VOLATILITY
+    model = fit_least_squares(training, "target", _PRIOR_VOLATILITY)
     predicted = F.greatest(F.exp(model.score()) - _VOLATILITY_FLOOR, F.lit(0.0))
     return cases.where(F.col("month") >= test_from).select(
         month_text("month").alias("year_month"),
@@ -67,7 +66,7 @@ def fall_risk(prices: DataFrame, test_from: dt.date, floor: float = 0.9) -> Data
         .withColumn("fell", F.try_divide("low", "base_price") < floor)
     )
     training = cases.where(F.col("month") < test_from)
-    model = fit_logistic(training, "fell", _FEATURES) or _UNTRAINED_FALL
+    model = fit_logistic(training, "fell", _PRIOR_FALL)
     return cases.where(F.col("month") >= test_from).select(
         month_text("month").alias("year_month"),
         "ticker",

@@ -13,22 +13,25 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import annualise
 from tidemark.operators.panels import Panel, map_panels, pack_returns
 
-# A ticker with fewer non-zero returns than this is calm throughout.
-MIN_MOVES = 30
-
 _ITERATIONS = 20
 _TAIL_DEGREES = 6.0
 # Before seeing the data: the chance of staying in a state for another day, and how many observed
 # days that belief is worth.
 _PRIOR_STAY = 0.97
 _PRIOR_DAYS = 20.0
+# Likewise the median size of a move. It lets a short history be rough by the market's standards.
+_PRIOR_MOVE = 0.01
+# The squared scales of the calm and the rough state, in units of the squared median move.
+_PRIOR_SCALES = np.array([[1.3], [6.0]])
+_PRIOR_SCALE_DAYS = 5.0
 
 
 def volatility_regimes(returns: DataFrame) -> DataFrame:
     """Every return with its ``regime``, ``calm`` or ``rough``.
 
     ``rough_probability`` takes the ticker's whole history into account, later days too.
-    ``regime_vol`` is the annualised volatility that the model gives the day's regime.
+    ``regime_vol`` is the annualised volatility that the model gives the day's regime. A ticker that
+    never moves is calm.
     """
     schema = (
         "trade_date date, ticker string, daily_return double, "
@@ -53,7 +56,7 @@ def _label_panel(panel: Panel) -> dict:
 
     rough = np.zeros_like(squares)
     deviations = np.tile(panel.deviations(), (2, 1))
-    learnable = (squares > 0).sum(axis=0) >= MIN_MOVES
+    learnable = squares.any(axis=0)
     if learnable.any():
         history = np.ascontiguousarray(squares[:, learnable])
         rough[:, learnable], deviations[:, learnable] = _fit(history, panel.counts()[learnable])
@@ -76,8 +79,9 @@ def _fit(squares: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     observed = squares > 0
     has_next = np.arange(1, len(squares))[:, None] < lengths
-    typical = np.nanmedian(np.where(observed, squares, np.nan), axis=0)
-    scales = np.stack([1.3 * typical, 6 * typical])
+    trust = observed.sum(axis=0) / (observed.sum(axis=0) + _PRIOR_DAYS)
+    own_median = np.nanmedian(np.where(observed, squares, np.nan), axis=0)
+    scales = prior_scales = _PRIOR_SCALES * own_median**trust * _PRIOR_MOVE ** (2 - 2 * trust)
     stay = np.full_like(scales, _PRIOR_STAY)
     for _ in range(_ITERATIONS):
         closeness = 1 / (1 + squares / (_TAIL_DEGREES * scales[:, None]))
@@ -91,7 +95,8 @@ def _fit(squares: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
             (states[:, :-1] * has_next).sum(axis=1) + _PRIOR_DAYS
         )
         scatter = (states * closeness * squares).sum(axis=1) * (_TAIL_DEGREES + 1) / _TAIL_DEGREES
-        scales = np.sort((scatter + typical) / ((states * observed).sum(axis=1) + 1), axis=0)
+        days = (states * observed).sum(axis=1) + _PRIOR_SCALE_DAYS
+        scales = np.sort((scatter + _PRIOR_SCALE_DAYS * prior_scales) / days, axis=0)
     return rough, np.sqrt(scales * _TAIL_DEGREES / (_TAIL_DEGREES - 2))
 
 
