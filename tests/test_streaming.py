@@ -15,12 +15,20 @@ from tests.builders import (
     write_table,
 )
 from tests.comparison import assert_same_rows, run_sql
+from tests.work import recorded_work
+from tidemark.operators.summary import summarise
 from tidemark.queries import streams
 from tidemark.sources.files import Folder
 from tidemark.sources.layouts import PRICES, RETURNS
 from tidemark.sources.upserts import UpsertTable
 from tidemark.streaming import live_table
-from tidemark.streaming.closes import DailyCloses, DrawdownAlerts, LiveSummary, LiveVolatility
+from tidemark.streaming.closes import (
+    OPEN_CLOSES,
+    DailyCloses,
+    DrawdownAlerts,
+    LiveSummary,
+    LiveVolatility,
+)
 from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance
 from tidemark.streaming.feed import FeedHealth
 
@@ -43,8 +51,9 @@ def test_a_restarted_stream_takes_in_only_the_new_files(spark, tmp_path):
     [
         (FeedHealth, "hours", streams.FEED_HEALTH_SQL),
         (LiveSummary, "closes", streams.LIVE_SUMMARY_SQL),
+        (LiveVolatility, "volatility", streams.LIVE_VOLATILITY_SQL),
     ],
-    ids=["between_two_tables", "within_the_first_table"],
+    ids=["between_two_tables", "within_the_first_table", "after_the_carry_rows"],
 )
 def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
     spark, odd_market_dir, tmp_path, monkeypatch, kind, table, statement
@@ -106,6 +115,37 @@ def test_an_older_quote_that_arrives_later_changes_nothing(spark, tmp_path):
     assert tuples(live.read(), "close_price", "quote_id") == [(10, 1)]
 
 
+@pytest.mark.parametrize("kind", [LiveSummary, LiveVolatility, DrawdownAlerts])
+def test_the_rows_read_for_a_new_day_do_not_grow_with_the_history(spark, tmp_path, kind):
+    def rows_read(days: int) -> int:
+        start = (price_table(spark), portfolio_table(spark)) if kind is DrawdownAlerts else ()
+        live = kind(spark, str(tmp_path / str(days)), *start)
+        history = [quote(n, f"T{n % 5}", day(n // 5), 9 + n % 7) for n in range(5 * days)]
+        live.apply(quote_table(spark, history), 1)
+        new_day = [quote(-n, f"T{n}", day(days), 5) for n in range(5)]
+        with recorded_work(spark) as work:
+            live.apply(quote_table(spark, [*new_day, quote(-9, "T0", day(days - 2), 8, 99)]), 2)
+            return work.rows_read
+
+    assert 0 < rows_read(400) <= rows_read(40) < 100
+
+
+def test_corrections_on_both_sides_of_the_open_closes_leave_no_trace(spark, tmp_path):
+    closes = {name: [50 + n % 9 for n in range(30)] for name in ("OLD", "EDGE", "OPEN", "STALE")}
+    history = [quote(n, name, day(n), c) for name in closes for n, c in enumerate(closes[name])]
+    places = {"OLD": 0, "EDGE": 29 - OPEN_CLOSES, "OPEN": 30 - OPEN_CLOSES}
+    corrections = [quote(99, name, day(place), 200, 99) for name, place in places.items()]
+    live = LiveSummary(spark, str(tmp_path))
+    live.apply(quote_table(spark, history), 1)
+    live.apply(quote_table(spark, [*corrections, quote(98, "STALE", day(3), 1, hours=15)]), 2)
+    live.apply(quote_table(spark, [quote(97, name, day(30), 40) for name in closes]), 3)
+
+    for name, place in places.items():
+        closes[name][place] = 200
+    final = price_table(spark, **{name: [*series, 40] for name, series in closes.items()})
+    assert_same_rows(live.read(), summarise(final))
+
+
 def test_a_correction_withdraws_an_alert(spark, tmp_path):
     prices = price_table(spark, A=[100, 70], B=[10, 8, 7])
     lists = portfolio_table(spark, (["B"], None, None))

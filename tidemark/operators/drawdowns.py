@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import fall_from_peak, padded_return
-from tidemark.functions.windows import in_date_order, previous_close, running_peak, so_far
+from tidemark.functions.windows import previous_close, running_peak, so_far
 from tidemark.operators.series import priced_days, with_clean_closes
 
 # The fall at which a ticker counts as being in a bear market.
@@ -67,10 +67,3 @@ def drawdown_episodes(prices: DataFrame) -> DataFrame:
         .where(F.col("days_under") > 0)
         .select("ticker", "peak_date", "trough_date", "recovery_date", "days_under", "depth")
     )
-
-
-def with_crossings(prices: DataFrame, threshold: float = DEEP_DRAWDOWN) -> DataFrame:
-    """Priced days with their drawdown, and ``crossed`` where it newly reaches ``threshold``."""
-    is_deep = F.coalesce(F.col("drawdown") <= threshold, F.lit(False))
-    was_deep = F.lag(is_deep, default=False).over(in_date_order())
-    return with_drawdown(priced_days(prices)).withColumn("crossed", is_deep & ~was_deep)

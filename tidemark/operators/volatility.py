@@ -62,24 +62,6 @@ def rolling_volatility(
     return with_rolling_volatility(return_days(returns), window, periods).drop("daily_return")
 
 
-def current_volatility(returns: DataFrame, window: int = ROLLING_RETURNS) -> DataFrame:
-    """Each ticker's rolling volatility as of its last return; over 0 ``days`` if it has none."""
-    return_date = F.when(F.col("daily_return").isNotNull(), F.col("trade_date"))
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc_nulls_last("return_date"))
-    volatility = round_half_away(annualise(F.stddev_pop("daily_return")), RETURN_PLACES)
-    return (
-        returns.withColumn("return_date", return_date)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= window)
-        .groupBy("ticker")
-        .agg(
-            F.max("return_date").alias("as_of"),
-            F.count("daily_return").alias("days"),
-            volatility.alias(f"rolling_vol_{window}d"),
-        )
-    )
-
-
 def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """Annualised volatility from ``variance = decay * previous + (1 - decay) * return ** 2``.
 

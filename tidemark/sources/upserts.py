@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,6 @@ from tidemark.operators.skew import rows_of_groups
 from tidemark.sources.files import Folder
 
 _COMMITTED = "_COMMITTED"
-_MAX_FILTER_VALUES = 1000
 
 
 class _Part(NamedTuple):
@@ -43,6 +42,9 @@ class UpsertTable:
 
     Of two rows with the same key, the one with the greater ``precedence`` (SQL expressions) stands,
     and on a tie the one of the later version. Without a key, all rows stand.
+
+    ``partition`` is a SQL expression with few values, such as a month or a hash bucket. Each
+    version is partitioned by it, and ``read_groups`` opens only the partitions that it needs.
     """
 
     spark: SparkSession
@@ -50,8 +52,13 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     precedence: Sequence[str] = ()
+    partition: str | None = None
     parts_per_merge: int = 16
 
+    def has_version(self, version: int) -> bool:
+        """Whether ``version`` has been committed."""
+        return Folder(self.spark, self.path).has(f"{_Part(version, version).name}/{_COMMITTED}")
+
     def latest_version(self) -> int | None:
         """The highest committed version, or None for a table that has never been written."""
         return max((part.last for part in self._live_parts()), default=None)
@@ -89,22 +96,30 @@ class UpsertTable:
             changes = self._standing(changes)
         return untouched.to(self._struct).unionByName(changes.to(self._struct))
 
-    def read_touched(self, version: int, group: Sequence[str], gather: bool = False) -> DataFrame:
-        """The current rows of every ``group``, a part of the key, that ``version`` has a row of.
+    def read_groups(self, groups: DataFrame, gather: bool = False) -> DataFrame:
+        """The current rows that agree with a row of ``groups``, whose columns are part of the key.
 
         With ``gather`` each group ends up in one partition, which saves a following window or
         aggregate its shuffle. Use it only for groups of a bounded size.
         """
-        parts = self._live_parts()
-        if parts == [_Part(version, version)]:
-            return self.changes(version)
-        rows, touched = self._scan(parts), self.changes(version).select(*group)
-        # Until the first merge, the table is too small against one version for skipping to pay.
-        if any(part.first < part.last for part in parts):
-            rows = _narrowed(rows, touched)
+        slots = None
+        if self.partition:
+            slots = {slot for (slot,) in groups.select(self._slot).distinct().collect()}
+        rows = self._scan(self._live_parts(), slots)
         if gather:
-            return self._standing(rows.join(touched.distinct(), list(group), "left_semi"), group)
-        return self._standing(rows_of_groups(rows, touched))
+            wanted = rows.join(groups.distinct(), groups.columns, "left_semi")
+            return self._standing(wanted, groups.columns)
+        return self._standing(rows_of_groups(rows, groups))
+
+    def read_touched(self, version: int, group: Sequence[str], gather: bool = False) -> DataFrame:
+        """``read_groups`` for every ``group`` that ``version`` has a row of."""
+        if self._live_parts() == [_Part(version, version)]:
+            return self.changes(version)
+        return self.read_groups(self.changes(version).select(*group), gather)
+
+    @property
+    def _slot(self) -> Column:
+        return F.expr(self.partition).cast("string").alias("slot")
 
     @cached_property
     def _struct(self) -> StructType:
@@ -123,16 +138,25 @@ class UpsertTable:
         is_outranked = F.lead(own_key).over(weakest_first).eqNullSafe(own_key)
         return rows.withColumn("stands", ~is_outranked).where("stands").to(self._struct)
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _scan(self, parts: list[_Part], slots: set[str] | None = None) -> DataFrame:
+        paths = [f"{self.path}/{part.name}" for part in parts]
+        if slots is not None:
+            entries = [(path, name) for path in paths for name in Folder(self.spark, path).names()]
+            paths = [f"{path}/{name}" for path, name in entries if name.partition("=")[2] in slots]
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        return reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _commit(self, part: _Part, rows: DataFrame) -> None:
         folder = Folder(self.spark, f"{self.path}/{part.name}")
-        if not folder.has(_COMMITTED):
-            versioned = rows.to(self._struct).withColumn("version", F.lit(part.last).cast("bigint"))
-            versioned.write.parquet(folder.path, mode="overwrite")
-            folder.mark(_COMMITTED)
+        if folder.has(_COMMITTED):
+            return
+        rows = rows.to(self._struct).withColumn("version", F.lit(part.last).cast("bigint"))
+        writer = rows.write
+        if self.partition:
+            slotted = rows.select("*", self._slot).hint("rebalance", "slot")
+            writer = slotted.sortWithinPartitions("slot", *self.key).write.partitionBy("slot")
+        writer.option("partitionOverwriteMode", "static").parquet(folder.path, mode="overwrite")
+        folder.mark(_COMMITTED)
 
     def _merge_parts(self) -> None:
         newest = [part for part in self._live_parts() if part != _START][-self.parts_per_merge :]
@@ -153,12 +177,3 @@ class UpsertTable:
             if not is_replaced and folder.has(f"{part.name}/{_COMMITTED}"):
                 live.append(part)
         return live
-
-
-def _narrowed(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Filter on each column in which ``groups`` has few values, so that the scan skips the rest."""
-    for name in groups.columns:
-        values = groups.select(F.col(name).cast("string")).distinct().take(_MAX_FILTER_VALUES + 1)
-        if len(values) <= _MAX_FILTER_VALUES:
-            rows = rows.where(F.col(name).isin([value for (value,) in values]))
-    return rows

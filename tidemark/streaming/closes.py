@@ -1,28 +1,40 @@
 """Live tables of daily closes and the per-ticker figures that follow from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.drawdowns import DEEP_DRAWDOWN, with_crossings
+from tidemark.functions.folds import CrossingsFold, Fold, RecentReturnsFold, SummaryFold
+from tidemark.functions.numeric import RETURN_PLACES, annualise, round_half_away
+from tidemark.operators.drawdowns import DEEP_DRAWDOWN
 from tidemark.operators.membership import with_holder_counts
 from tidemark.operators.quotes import FETCH_ORDER, feed_closes
-from tidemark.operators.returns import daily_returns
 from tidemark.operators.series import DAY_KEY, priced_days
-from tidemark.operators.summary import summarise
-from tidemark.operators.volatility import current_volatility
-from tidemark.runtime import run_together
+from tidemark.operators.summary import summary_of_state
+from tidemark.operators.volatility import ROLLING_RETURNS
+from tidemark.runtime import materialize
 from tidemark.sources.layouts import SUMMARY
 from tidemark.sources.tables import PRICE_SCHEMA
+from tidemark.sources.upserts import UpsertTable
 from tidemark.streaming.live_table import LiveTable
 
+# A ticker's latest closes that can be corrected without going back to its stored history.
+OPEN_CLOSES = 10
+
+_CLOSE_SCHEMA = f"{PRICE_SCHEMA}, quote_id bigint, fetched_at timestamp_ntz"
+# In this order of fields, the close that stands sorts last among those of its date.
+_DAY_FIELDS = ("trade_date", *FETCH_ORDER, "close_price")
+_DAY = "struct<trade_date: date, fetched_at: timestamp_ntz, quote_id: bigint, close_price: double>"
+_TICKER_BUCKET = "pmod(xxhash64(ticker), 32)"
+
 
 class DailyCloses(LiveTable):
     """The latest close per ticker and day. An older quote that arrives later changes nothing."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        schema = f"{PRICE_SCHEMA}, quote_id bigint, fetched_at timestamp_ntz"
-        self._closes = self._table("closes", schema, DAY_KEY, FETCH_ORDER)
+        self._closes = self._table("closes", _CLOSE_SCHEMA, DAY_KEY, FETCH_ORDER)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._closes.upsert(version, feed_closes(batch))
@@ -30,55 +42,116 @@ class DailyCloses(LiveTable):
     def read(self) -> DataFrame:
         return self._closes.read()
 
-    def start_from(self, prices: DataFrame) -> None:
-        """Begin with stored closes, which any quote about the same day replaces."""
-        self._closes.start_from(priced_days(prices))
 
-    def touched_histories(self, version: int) -> DataFrame:
-        """All closes of the tickers that got one in ``version``."""
-        return self._closes.read_touched(version, ["ticker"], gather=True)
+class _FoldedCloses(LiveTable):
+    """Figures of each ticker's whole history, kept current without reading that history.
+
+    One carry row per ticker holds its last ``OPEN_CLOSES`` closes, and the state of a fold over all
+    ``settled`` ones before them. New days and recent corrections need only that row. A correction
+    of a settled close folds its ticker anew from the stored closes, which are partitioned for that.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, fold: Fold):
+        super().__init__(spark, work_dir)
+        carry_schema = (
+            f"ticker string, settled_through date, settled {fold.state_type}, "
+            f"open_days array<{_DAY}>, state {fold.state_type}, previous_state {fold.state_type}"
+        )
+        self._fold = fold
+        self._closes = self._table("closes", _CLOSE_SCHEMA, DAY_KEY, FETCH_ORDER, _TICKER_BUCKET)
+        # A trading day rewrites every carry row, so old versions are merged away early.
+        self._carry = UpsertTable(
+            spark, f"{work_dir}/carry", carry_schema, ["ticker"], parts_per_merge=4
+        )
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self._take_in(feed_closes(batch), version)
+
+    @abstractmethod
+    def _publish(self, states: DataFrame, version: int) -> None:
+        """Store the result of tickers with a new ``state``, which had a ``previous_state``."""
+
+    def _take_in(self, closes: DataFrame, version: int) -> None:
+        self._closes.upsert(version, closes)
+        if not self._carry.has_version(version):
+            self._carry.upsert(version, self._folded(self._unfolded_days(version)))
+        self._publish(self._carry.changes(version), version)
+
+    def _unfolded_days(self, version: int) -> DataFrame:
+        """Per touched ticker: what stays ``settled``, and all ``days`` after that, in any order."""
+        days = F.collect_list(F.struct(*_DAY_FIELDS)).alias("days")
+        arrivals = self._closes.changes(version).groupBy("ticker").agg(days)
+        touched = materialize(arrivals.join(self._carry.read(), "ticker", "left"))
+        reaches_back = (F.array_min("days.trade_date") <= F.col("settled_through")).eqNullSafe(True)
+        continued = touched.where(~reaches_back).withColumn(
+            "days", F.concat(F.coalesce("open_days", F.array()), "days")
+        )
+        corrected = touched.where(reaches_back).select("ticker", "state")
+        histories = self._closes.read_groups(corrected.select("ticker"), gather=True)
+        restarted = histories.groupBy("ticker").agg(days).join(corrected, "ticker")
+        return continued.unionByName(restarted, allowMissingColumns=True)
+
+    def _folded(self, tickers: DataFrame) -> DataFrame:
+        """The new carry rows."""
+
+        def stands(day: Column, place: Column) -> Column:
+            return ~F.get("days", place + 1)["trade_date"].eqNullSafe(day["trade_date"])
+
+        closing = F.greatest(F.size("days") - OPEN_CLOSES, F.lit(0))
+        last_closed = F.get("days", closing - 1)["trade_date"]
+        carried = {
+            "previous_state": F.col("state"),
+            "settled_through": F.coalesce(last_closed, "settled_through"),
+            "settled": self._fold.over(F.slice("days", 1, closing), F.col("settled")),
+            "open_days": F.slice("days", closing + 1, OPEN_CLOSES),
+        }
+        return (
+            tickers.withColumn("days", F.sort_array("days"))
+            .withColumn("days", F.filter("days", stands))
+            .withColumns(carried)
+            .withColumn("state", self._fold.over(F.col("open_days"), F.col("settled")))
+        )
 
 
-class LiveSummary(LiveTable):
+class LiveSummary(_FoldedCloses):
     """Each ticker's return, volatility and drawdown over all its closes."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        super().__init__(spark, work_dir)
-        self._closes = DailyCloses(spark, work_dir)
+        super().__init__(spark, work_dir, SummaryFold())
         self._summary = self._table("summary", SUMMARY.schema, SUMMARY.key)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self._closes.apply(batch, version)
-        self._summary.upsert(version, summarise(self._closes.touched_histories(version)))
-
     def read(self) -> DataFrame:
         return self._summary.read()
 
+    def _publish(self, states: DataFrame, version: int) -> None:
+        self._summary.upsert(version, states.select("ticker", *summary_of_state(F.col("state"))))
 
-class LiveVolatility(LiveTable):
+
+class LiveVolatility(_FoldedCloses):
     """Each ticker's volatility over its last 30 returns."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        super().__init__(spark, work_dir)
+        super().__init__(spark, work_dir, RecentReturnsFold(ROLLING_RETURNS))
         schema = "ticker string, as_of date, days bigint, rolling_vol_30d double"
-        self._closes = DailyCloses(spark, work_dir)
         self._volatility = self._table("volatility", schema, ["ticker"])
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self._closes.apply(batch, version)
-        returns = daily_returns(self._closes.touched_histories(version))
-        self._volatility.upsert(version, current_volatility(returns))
-
     def read(self) -> DataFrame:
         # A close corrected to zero can take away a ticker's only return.
         return self._volatility.read().where(F.col("days") > 0)
 
+    def _publish(self, states: DataFrame, version: int) -> None:
+        returns = states.select("ticker", "state.as_of", F.explode_outer("state.returns"))
+        volatility = round_half_away(annualise(F.stddev_pop("col")), RETURN_PLACES)
+        figures = F.count("col").alias("days"), volatility.alias("rolling_vol_30d")
+        self._volatility.upsert(version, returns.groupBy("ticker", "as_of").agg(*figures))
+
 
-class DrawdownAlerts(LiveTable):
+class DrawdownAlerts(_FoldedCloses):
     """The days on which a ticker's drawdown reached ``threshold``, and the portfolios holding it.
 
-    It begins with the history in ``prices``. A ticker's alerts are stored as one row, so working
-    them out again also withdraws those that a correction has undone.
+    It begins with the history in ``prices``, whose closes any quote about the same day replaces. A
+    ticker's alerts are stored as one row, so working them out again also withdraws those that a
+    correction has undone.
     """
 
     def __init__(
@@ -89,34 +162,22 @@ class DrawdownAlerts(LiveTable):
         portfolios: DataFrame,
         threshold: float = DEEP_DRAWDOWN,
     ):
-        super().__init__(spark, work_dir)
+        super().__init__(spark, work_dir, CrossingsFold(threshold))
         alert = "struct<trade_date: date, drawdown: double, portfolios: bigint>"
         self._prices = prices
         self._portfolios = portfolios
-        self._threshold = threshold
-        self._closes = DailyCloses(spark, work_dir)
         self._alerts = self._table("alerts", f"ticker string, alerts array<{alert}>", ["ticker"])
 
     def seed(self) -> None:
-        run_together(
-            self.spark,
-            lambda: self._closes.start_from(self._prices),
-            lambda: self._alerts.start_from(self._alerts_of(self._prices)),
-        )
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self._closes.apply(batch, version)
-        self._alerts.upsert(version, self._alerts_of(self._closes.touched_histories(version)))
+        self._take_in(priced_days(self._prices), 0)
 
     def read(self) -> DataFrame:
         alerts = self._alerts.read().select("ticker", F.inline("alerts"))
         return alerts.select("trade_date", "ticker", "drawdown", "portfolios")
 
-    def _alerts_of(self, prices: DataFrame) -> DataFrame:
-        """One row per priced ticker, with its list of alerts, which may be empty."""
-        days = with_crossings(prices, self._threshold)
-        # Every ticker has a day at its peak, which keeps those without an alert in the result.
-        notable = days.where(F.col("crossed") | (F.col("close_price") == F.col("peak_price")))
-        counted = with_holder_counts(notable, self._portfolios)
-        alert = F.when(F.col("crossed"), F.struct("trade_date", "drawdown", "portfolios"))
-        return counted.groupBy("ticker").agg(F.collect_list(alert).alias("alerts"))
+    def _publish(self, states: DataFrame, version: int) -> None:
+        changed = states.where("state.crossings IS DISTINCT FROM previous_state.crossings")
+        days = changed.select("ticker", F.inline_outer("state.crossings"))
+        alert = F.when(F.isnotnull("drawdown"), F.struct("trade_date", "drawdown", "portfolios"))
+        by_ticker = with_holder_counts(days, self._portfolios).groupBy("ticker")
+        self._alerts.upsert(version, by_ticker.agg(F.collect_list(alert).alias("alerts")))

@@ -28,6 +28,7 @@ class _DeliveryTable(LiveTable):
             "amount double",
             ["ticker", "month", "trade_date", "source"],
             precedence=["-line_id"],
+            partition="month",
         )
         self._rejected = self._table(
             "rejected", f"source string, {LINE_SCHEMA}, reason string", ["source", "line_id"]
@@ -64,8 +65,8 @@ class MatchedDeliveries(_DeliveryTable):
     def apply(self, batch: DataFrame, version: int) -> None:
         is_price, amount = F.col("source") == PRICES.line_table, F.col("amount")
         days = (
-            self._load(batch, version, *DAY_KEY)
-            .groupBy(*DAY_KEY)
+            self._load(batch, version, "month", *DAY_KEY)
+            .groupBy("month", *DAY_KEY)
             .agg(
                 F.bool_or(is_price).alias("has_price"),
                 F.max(F.when(is_price, amount)).alias("close_price"),

@@ -22,6 +22,7 @@ class SessionDrawdowns(LiveTable):
             "ticker string, trade_date date, fetched_at timestamp_ntz, quote_id bigint, "
             "adj_close double",
             [*DAY_KEY, "quote_id"],
+            partition="trunc(trade_date, 'month')",
         )
         self._sessions = self._table(
             "sessions",
@@ -49,6 +50,7 @@ class FeedHealth(LiveTable):
             "hour_start timestamp_ntz, quote_id bigint, ticker string, "
             "is_empty boolean, is_late boolean, copies bigint",
             key=(),
+            partition="trunc(date(hour_start), 'month')",
         )
         self._hours = self._table(
             "hours",

@@ -79,6 +79,12 @@ class LiveTable(ABC):
         )
 
     def _table(
-        self, name: str, schema: str, key: Sequence[str], precedence: Sequence[str] = ()
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        partition: str | None = None,
     ) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.work_dir}/{name}", schema, key, precedence)
+        path = f"{self.work_dir}/{name}"
+        return UpsertTable(self.spark, path, schema, key, precedence, partition)
