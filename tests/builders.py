@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.layouts import PRICES, RETURNS, Layout
-from tidemark.sources.tables import LINE_SCHEMA, PORTFOLIO_SCHEMA, QUOTE_SCHEMA
+from tidemark.sources.tables import LINE_SCHEMA, PORTFOLIO_SCHEMA, QUOTE_SCHEMA, SCHEMAS
 
 FIRST_DAY = dt.date(2022, 12, 28)
 
@@ -35,6 +35,11 @@ _ARROW_SCHEMAS = {
         "start_date": "date32",
         "end_date": "date32",
     },
+    "vendor_prices": {"trade_date": "date32", "ticker": "string", "close_price": "double"},
+    "holdings": {"holding_id": "int64", "portfolio_id": "int64", "ticker": "string"}
+    | {"shares": "double", "weight": "double", "valid_from": "date32"},
+    "corporate_actions": {"action_id": "int64", "ticker": "string", "ex_date": "date32"}
+    | {"split_ratio": "double", "dividend": "double"},
     "price_csv": _LINES,
     "return_csv": _LINES,
     "summary_csv": _LINES,
@@ -114,6 +119,12 @@ def portfolio_table(spark: SparkSession, *portfolios: tuple) -> DataFrame:
     return spark.createDataFrame(arrow_table("portfolios", rows), PORTFOLIO_SCHEMA)
 
 
+def numbered_table(spark: SparkSession, table: str, *rows: tuple) -> DataFrame:
+    """Holdings or corporate actions, given without their ids, which count from 1."""
+    numbered = [(number, *row) for number, row in enumerate(rows, start=1)]
+    return spark.createDataFrame(arrow_table(table, numbered), SCHEMAS[table])
+
+
 def values(rows: DataFrame, column: str, *order: str) -> list:
     """One column's values, sorted by ``order`` or else by ticker and date."""
     keys = order or ("ticker", "trade_date")

@@ -28,6 +28,9 @@ def write_odd_market(folder: Path) -> None:
         "price_csv": line_rows(PRICES, _PRICE_LINES, _BROKEN_LINES, _PRICE_LINES[:3]),
         "return_csv": line_rows(RETURNS, _RETURN_LINES, _BROKEN_LINES),
         "summary_csv": line_rows(SUMMARY, _SUMMARY_LINES),
+        "holdings": _holdings(),
+        "vendor_prices": series_rows(_vendor_series(series), START),
+        "corporate_actions": _actions(),
     }
     for name, rows in tables.items():
         write_table(folder, name, [rows[index] for index in random.permutation(len(rows))])
@@ -126,6 +129,66 @@ def _portfolios() -> list[tuple]:
     return [(number, "A title", *setting) for number, setting in enumerate(settings, start=1)]
 
 
+def _holdings() -> list[tuple]:
+    lots = [
+        (1, "AAA", 10, None, None),
+        (1, "AAA", 10, None, None),
+        (1, "AAA", None, 0.25, _on(30) + dt.timedelta(days=1)),
+        (1, "SHORT", 3, 0.9, None),
+        (1, "LATE", math.nan, 0.5, _on(2)),
+        (1, "TWIN", -1, 0.5, None),
+        (1, "TWIN", 0, None, None),
+        (1, "TWIN", None, None, None),
+        (1, "TWIN", math.inf, math.inf, None),
+        (1, "TWIN", 5, None, _on(DAYS)),
+        (1, None, 5, None, None),
+        (2, "GAPS", 7.5, None, _on(0)),
+        (2, "WIPED", None, 0.1, _on(50)),
+        (4, "SPIKE", 1, None, _on(35)),
+        (4, "HUGE", 0.5, None, None),
+        (5, "SHORT", 2, None, None),
+        (5, "LATE", 2, None, None),
+        (6, "NEGATIVE", 1, None, None),
+        (6, "BELOW", 1, None, None),
+        (10, "AAA", 1, None, None),
+        (99, "AAA", 1, None, None),
+        *[(9, ticker, None, 0.1, _on(place)) for place, ticker in enumerate(AWKWARD_TICKERS)],
+    ]
+    rows = [(number, *lot) for number, lot in enumerate(lots, start=1)]
+    return rows + rows[2:4]
+
+
+def _vendor_series(series: dict[str, list]) -> dict[str, list]:
+    def unadjusted(ticker: str, until: int, ratio: float) -> list:
+        earlier = [c if c in (None, ...) else c * ratio for c in series[ticker][:until]]
+        return earlier + series[ticker][until:]
+
+    missed = {"AAA": (30, 2), "GAPS": (42, 6), "TWIN": (60, 0.1), "FLAT": (109, 1.5), "": (1, 3)}
+    return series | {ticker: unadjusted(ticker, *split) for ticker, split in missed.items()}
+
+
+def _actions() -> list[tuple]:
+    notices = [
+        ("AAA", _on(30), 3, None),
+        ("AAA", _on(30), 2, 1.5),
+        ("AAA", _on(10) + dt.timedelta(days=1), 1, 0.5),
+        ("AAA", _on(50), None, 4),
+        ("AAA", _on(50), None, None),
+        ("AAA", _on(0), math.nan, 1),
+        ("AAA", _on(DAYS), 2, 1),
+        ("GAPS", _on(41), 2, 0.1),
+        ("GAPS", _on(43), 3, 0.2),
+        ("GAPS", _on(DAYS - 1), None, 0.2),
+        ("FLAT", _on(109), 1.5, 10),
+        ("FLAT", _on(20), 1.05, math.nan),
+        ("WIPED", _on(52), 0, 1),
+        ("TWIN", _on(62), 0.1, -1),
+        (None, _on(5), 2, 1),
+    ]
+    rows = [(number, *notice) for number, notice in enumerate(notices, start=1)]
+    return rows + rows[1:3]
+
+
 def _downloads() -> list[tuple]:
     def pair(number: int, first: float | None, second: float | None) -> tuple:
         cells = [("Open", "X", 1.0), ("Close", "X", first), ("Close", "Y", second)]

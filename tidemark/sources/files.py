@@ -28,6 +28,15 @@ class Folder:
         """Whether the entry exists."""
         return self._file_system.exists(self._path_class(self.child(name)))
 
+    def has_finished(self, name: str) -> bool:
+        """Whether the entry is an output that Spark has written to its end."""
+        return self.has(f"{name}/_SUCCESS")
+
+    def stamp(self) -> tuple[int, int]:
+        """The length and the modification time of what lies at this path."""
+        status = self._file_system.getFileStatus(self._location)
+        return status.getLen(), status.getModificationTime()
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist yet."""
         if not self._file_system.exists(self._location):

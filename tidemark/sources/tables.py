@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.files import Folder
+from tidemark.sources.layouts import PRICES
+from tidemark.sources.upserts import UpsertTable
+
 PRICE_SCHEMA = "trade_date date, ticker string, close_price double"
 QUOTE_SCHEMA = (
     "quote_id bigint, ticker string, trade_date date, adj_open double, adj_high double, "
@@ -14,6 +18,11 @@ DOWNLOAD_SCHEMA = (
 PORTFOLIO_SCHEMA = (
     "portfolio_id bigint, title string, tickers array<string>, start_date date, end_date date"
 )
+HOLDING_SCHEMA = (
+    "holding_id bigint, portfolio_id bigint, ticker string, shares double, weight double, "
+    "valid_from date"
+)
+ACTION_SCHEMA = "action_id bigint, ticker string, ex_date date, split_ratio double, dividend double"
 LINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, line_text string"
 
 SCHEMAS = {
@@ -21,12 +30,19 @@ SCHEMAS = {
     "quote_feed": QUOTE_SCHEMA,
     "wide_downloads": DOWNLOAD_SCHEMA,
     "portfolios": PORTFOLIO_SCHEMA,
+    "holdings": HOLDING_SCHEMA,
+    "vendor_prices": PRICE_SCHEMA,
+    "corporate_actions": ACTION_SCHEMA,
     "price_csv": LINE_SCHEMA,
     "return_csv": LINE_SCHEMA,
     "summary_csv": LINE_SCHEMA,
 }
 
 
+class UnfinishedTableError(RuntimeError):
+    """A table that a job should have left is missing, or its writing was cut short."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
@@ -37,9 +53,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a table lies as an input, or else as the output of a job, if anywhere."""
+    folder = Folder(spark, data_dir)
+    if folder.has(f"{name}.parquet"):
+        return table_path(data_dir, name)
+    for place in (name, f"tables/{name}"):
+        if folder.has(place):
+            if not folder.has_finished(place):
+                raise UnfinishedTableError(f"{folder.child(place)} was not written to its end")
+            return folder.child(place)
+    return None
+
+
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored closes: one row per ticker and date, where a gap may be null or NaN."""
-    return read_table(spark, data_dir, "stock_prices")
+    """Stored closes: one row per ticker and date, where a gap may be null or NaN.
+
+    ``data_dir`` may also be the output folder of any job that loads, adjusts or merges prices.
+    """
+    path = find_table(spark, data_dir, PRICES.table)
+    merged = UpsertTable(spark, data_dir, PRICE_SCHEMA, PRICES.key)
+    if path is None and merged.latest_version() is not None:
+        return merged.read()
+    return spark.read.schema(PRICE_SCHEMA).parquet(path or table_path(data_dir, PRICES.table))
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +91,18 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolios: a list of tickers and a date range each."""
     return read_table(spark, data_dir, "portfolios")
+
+
+def read_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the portfolios bought: one row per lot, in shares or as a weight; some come twice."""
+    return read_table(spark, data_dir, "holdings")
+
+
+def read_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second source's closes, which miss some splits and are not adjusted for dividends."""
+    return read_table(spark, data_dir, "vendor_prices")
+
+
+def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices of splits and dividends; a later one replaces those for its ticker and ex-date."""
+    return read_table(spark, data_dir, "corporate_actions")
