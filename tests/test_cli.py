@@ -1,7 +1,8 @@
 import pytest
 
-from tests.builders import price_table
+from tests.builders import day, line_rows, price_table, quote, tuples, write_table
 from tidemark.cli import main
+from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -14,6 +15,10 @@ COMMANDS = [
     ("analyse", "exports/correlation_matrix.csv"),
     ("build-sql", "worst_drawdown"),
     ("refresh --stage prepare", "files/stock_prices.csv"),
+    ("adjust", "stock_prices"),
+    ("maintain", "reports/summary.csv"),
+    ("maintain --stage start", "stock_returns"),
+    ("sheets AAA A.B", "daily_returns.csv"),
     ("merge", "versions-1-1"),
     ("update", "versions-1-1"),
     ("dashboard", "report_kpi"),
@@ -45,6 +50,35 @@ def test_append_reports_the_outcomes(spark, odd_market_dir, tmp_path, capsys):
     assert "loaded" in capsys.readouterr().out
 
 
+def test_the_jobs_chain_through_one_folder(spark, tmp_path, capsys):
+    first, later, tables, out = (tmp_path / name for name in ("first", "later", "tables", "out"))
+    write_table(first, "price_csv", line_rows(PRICES, ["2022-12-28,A,10", "2022-12-29,A,11"]))
+    write_table(first, "return_csv", line_rows(RETURNS, ["2022-12-29,A,0.5"]))
+    write_table(first, "summary_csv", line_rows(SUMMARY, []))
+    write_table(later, "price_csv", line_rows(PRICES, ["2022-12-30,A,15"]))
+    write_table(later, "quote_feed", [quote(1, "A", day(1), 20), quote(2, "A", day(3), 5)])
+    (tmp_path / "both.sql").write_text(
+        "SELECT sum(close_price) AS closes, sum(daily_return) AS delivered "
+        "FROM stock_prices NATURAL LEFT JOIN stock_returns"
+    )
+    for line in [
+        ("load", first, tables),
+        ("append", later, tables),
+        ("merge", later, tables),
+        ("dashboard", tables, out),
+        ("query", tables, out, "risk.worst_drawdown"),
+        ("export-sql", tables, out, tmp_path / "both.sql"),
+        ("open", tables, "SELECT min(drawdown) FROM vw_drawdown"),
+    ]:
+        main(list(map(str, line)))
+
+    drawdowns = tuples(spark.read.parquet(str(out / "drawdown")), "trade_date", "drawdown")
+    assert [fall for _, fall in drawdowns] == [0, 0, -0.25, -0.75]
+    assert tuples(spark.read.parquet(str(out / "risk.worst_drawdown"))) == [("A", -0.75, day(3))]
+    assert tuples(spark.read.csv(str(out / "both.csv"), header=True)) == [("50.0", "0.5")]
+    assert "|-0.75" in capsys.readouterr().out
+
+
 def test_an_unknown_query_is_refused_before_anything_runs(capsys):
     with pytest.raises(SystemExit):
         main(["query", "in", "out", "no.such_query"])

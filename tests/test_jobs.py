@@ -2,9 +2,11 @@
 
 import csv
 import datetime as dt
+import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import (
     day,
@@ -23,7 +25,7 @@ from tidemark.plans.named_queries import export_named_queries
 from tidemark.quality.deliveries import RepeatedKeyError
 from tidemark.sources.files import Folder
 from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY
-from tidemark.sources.tables import read_downloads, read_prices, read_quotes
+from tidemark.sources.tables import read_downloads, read_quotes
 from tidemark.sources.warehouse import Warehouse
 
 FEED = [
@@ -113,22 +115,32 @@ def test_loading_plain_files_keeps_rejects_and_bad_headers_aside(spark, tmp_path
     assert tuples(headers) == [(1, "Day,Ticker,Close")]
 
 
-def test_appending_the_same_files_again_adds_nothing(spark, tmp_path):
+@pytest.mark.parametrize("writes_before_stop", [1, 2, 3, None])
+def test_appending_the_same_files_again_adds_nothing(
+    spark, tmp_path, monkeypatch, writes_before_stop
+):
     table_dir, quarantine_dir = str(tmp_path / "table"), str(tmp_path / "quarantine")
     price_table(spark, A=[None]).write.parquet(table_dir)
     texts = ["2022-12-28,A,1", "2022-12-29,A,", "2022-12-29,A,2", "2022-12-29,A,3"]
-    lines = line_table(spark, PRICES, texts)
+    lines, writes = line_table(spark, PRICES, texts), itertools.count()
 
-    first = load.append_prices(lines, table_dir, quarantine_dir)
-    assert tuples(spark.read.parquet(quarantine_dir), "line_text", "reason") == [
-        ("2022-12-28,A,1", "already_stored"),
-        ("2022-12-29,A,", "no_price"),
-        ("2022-12-29,A,3", "repeated"),
-    ]
-    second = load.append_prices(lines, table_dir, quarantine_dir)
-    assert [rows.where("outcome = 'loaded'").count() for rows in (first, second)] == [1, 0]
-    assert tuples(spark.read.parquet(quarantine_dir), "line_id") == [(2,), (3,), (4,), (5,)]
-    assert tuples(spark.read.parquet(table_dir)) == [(day(0), "A", None), (day(1), "A", 2)]
+    def write_or_stop(*arguments, write=DataFrameWriter.parquet, **options):
+        return (stop if next(writes) == writes_before_stop else write)(*arguments, **options)
+
+    if writes_before_stop:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+            load.append_prices(lines, table_dir, quarantine_dir)
+
+    for loaded in (1, 0):
+        outcomes = load.append_prices(lines, table_dir, quarantine_dir)
+        assert outcomes.where("outcome = 'loaded'").count() == loaded
+        assert tuples(spark.read.parquet(table_dir)) == [(day(0), "A", None), (day(1), "A", 2)]
+        assert tuples(spark.read.parquet(quarantine_dir), "line_text", "reason") == [
+            ("2022-12-28,A,1", "already_stored"),
+            ("2022-12-29,A,", "no_price"),
+            ("2022-12-29,A,3", "repeated"),
+        ]
 
 
 def test_accepted_and_quarantined_quotes_hold_each_quote_once(spark, odd_market_dir, tmp_path):
@@ -178,6 +190,23 @@ class TestFullRefresh:
         with pytest.raises(refresh.UnfinishedStageError, match="prepare"):
             job.load()
 
+    def test_a_feed_replaced_under_its_name_is_prepared_again(self, spark, tmp_path, job, quotes):
+        job.prepare(quotes, tickers=["B"])
+        write_table(tmp_path, "quote_feed", [*FEED, quote(6, "B", day(2), 20)])
+        exports = job.run(read_quotes(spark, str(tmp_path)), tickers=["B"])
+        assert tuples(exports["monthly_returns"].rows) == [("2022-12", "B", 1, 1.0, 1.0)]
+
+    def test_malformed_lines_in_the_files_are_set_aside(self, spark, job, quotes):
+        job.prepare(quotes, tickers=["B"])
+        # Made-up damage.
+        damaged = ["2023-01-05,B", "2023-01-06,B,NaN", ",B,1.0"]
+        extra = Path(job.files_dir, PRICES.file_name, "extra.csv")
+        extra.write_text("\n".join(["Date,Ticker,Close_Price", *damaged]))
+        job.load()
+        rejected = spark.read.parquet(f"{job.warehouse.folder}/rejected/{PRICES.table}")
+        assert tuples(rejected, "reason") == [("bad_number",), ("empty_key",), ("malformed",)]
+        assert job.warehouse.read(PRICES.table).count() == 2
+
     def test_a_repeated_key_in_the_files_stops_the_load(self, job, quotes):
         job.prepare(quotes)
         extra = Path(job.files_dir, PRICES.file_name, "extra.csv")
@@ -256,17 +285,41 @@ def test_report_sheets_come_with_headers_and_a_stamp(spark, tmp_path):
     assert headers["Daily Prices"] == ["Date", "A", "B"] and headers["Summary"] == SUMMARY.headers
 
 
+def test_ticker_sheets_have_a_column_for_each_exact_ticker(spark, tmp_path):
+    series = {"É.B": [1, 2, ..., 3], "a": [..., 4, 5.00005], "A": [8, 8], "Date": [2], "X": [1] * 9}
+    prices = price_table(spark, **series)
+    publish.write_ticker_sheets(prices, [], str(tmp_path))
+    publish.write_ticker_sheets(prices, ["É.B", "a", "A", "Date", "a"], str(tmp_path))
+
+    header = ["Date", "A", "Date", "a", "É.B"]
+    assert read_parts(tmp_path / "daily_prices.csv") == (
+        header,
+        [
+            ["2022-12-28", "8.0", "2.0", "", "1.0"],
+            ["2022-12-29", "8.0", "", "4.0", "2.0"],
+            ["2022-12-30", "", "", "5.0", ""],
+            ["2023-01-02", "", "", "", "3.0"],
+        ],
+    )
+    assert read_parts(tmp_path / "daily_returns.csv") == (
+        header,
+        [["2022-12-30", "0.0", "0.0", "0.25", "0.0"], ["2023-01-02", "0.0", "0.0", "0.0", "0.5"]],
+    )
+
+
 def test_named_queries_see_all_three_tables(spark, odd_market_dir, tmp_path):
     queries = {
         "longest": "SELECT max(trading_days) AS days FROM portfolio_summary",
         "nothing": "SELECT * FROM stock_prices NATURAL JOIN stock_returns LIMIT 0",
     }
-    exports = export_named_queries(read_prices(spark, odd_market_dir), queries, str(tmp_path))
+    tables = views.stored_tables(spark, odd_market_dir)
+    exports = export_named_queries(tables, queries, str(tmp_path))
     assert exports["longest"].row_count == 1
     assert exports["nothing"].row_count == exports["nothing"].rows.count() == 0
     assert read_parts(tmp_path / "longest.csv") == (["days"], [["110"]])
 
 
 def test_an_export_name_cannot_leave_the_output_folder(spark, tmp_path):
+    tables = views.derived_tables(price_table(spark, A=[1]))
     with pytest.raises(ValueError, match="plain identifier"):
-        export_named_queries(price_table(spark, A=[1]), {"../up": "SELECT 1"}, str(tmp_path))
+        export_named_queries(tables, {"../up": "SELECT 1"}, str(tmp_path))

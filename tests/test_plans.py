@@ -5,6 +5,10 @@ import re
 import pytest
 
 from tidemark.queries import checks, correlation, feed, portfolios, reports, returns, risk
+from tidemark.sources.deliveries import checked_lines, rejected_lines
+from tidemark.sources.layouts import PRICES
+from tidemark.sources.parquet import stage
+from tidemark.sources.text_lines import read_delivery
 
 ONE_SHUFFLE = [
     returns.daily_returns,
@@ -74,3 +78,22 @@ def test_closes_read_only_their_columns_and_combine_before_the_shuffle(spark, ma
     plan = plan_of(feed.feed_closes(spark, market_dir))
     assert "adj_open" not in plan and "volume" not in plan
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("query", [reports.key_findings, portfolios.diversification])
+def test_portfolio_figures_need_neither_python_nor_a_matrix(spark, market_dir, plan_of, query):
+    plan = plan_of(query(spark, market_dir))
+    assert not any("Python" in step or "Arrow" in step for step in operators(plan))
+    assert "page" not in plan
+
+
+def test_cross_moments_are_tiled_within_portfolios(spark, market_dir, plan_of):
+    plan = plan_of(portfolios.cross_moments(spark, market_dir))
+    assert re.search(r"hashpartitioning\(portfolio_id#\w+, tile#", plan)
+
+
+def test_finding_rejects_shuffles_no_text(spark, market_dir, plan_of):
+    checked = stage(checked_lines(read_delivery(spark, market_dir, PRICES), PRICES))
+    steps = plan_of(rejected_lines(checked, PRICES)).split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\(\d+\) \w*Exchange", step.strip())]
+    assert shuffles and not any("line_text" in step for step in shuffles)

@@ -40,9 +40,10 @@ def test_each_line_gets_its_reason(spark):
 def test_the_first_valid_line_of_a_key_loads_even_without_a_value(spark):
     lines = line_table(spark, PRICES, ["2024-01-02,A,x", "2024-01-02,A,"], ["2024-01-02,A,5"])
     loaded = deliveries.first_valid_lines(lines, PRICES)
-    rejected = deliveries.rejected_lines(lines, loaded, PRICES)
+    rejected = deliveries.rejected_lines(deliveries.checked_lines(lines, PRICES), PRICES)
     assert tuples(loaded) == [(3, dt.date(2024, 1, 2), "A", None)]
     assert tuples(rejected, "line_id", "reason") == [(2, "bad_number"), (5, "repeated")]
+    assert tuples(rejected, "line_text") == [("2024-01-02,A,5.0",), ("2024-01-02,A,x",)]
 
 
 def test_wrong_and_lost_headers_are_reported(spark):
@@ -160,12 +161,13 @@ class TestUpsertTable:
         assert folders == {"versions-0-0", "versions-1-4", "versions-5-5"}
 
     @pytest.mark.parametrize("gather", [False, True])
-    def test_touched_groups_are_found_in_merged_folders(self, spark, tmp_path, capsys, gather):
-        table = UpsertTable(spark, str(tmp_path), PRICES.schema, PRICES.key, parts_per_merge=2)
-        table.upsert(1, price_table(spark, A=[1, 2, 3]))
-        table.upsert(2, price_table(spark, B=[4, 5, 6]))
+    def test_touched_groups_are_found_in_their_partitions_alone(self, spark, tmp_path, gather):
+        options = {"partition": "trunc(trade_date, 'month')", "parts_per_merge": 2}
+        table = UpsertTable(spark, str(tmp_path), PRICES.schema, PRICES.key, **options)
+        table.upsert(1, price_table(spark, A=[1, 2, 3, 4]))
+        table.upsert(2, price_table(spark, B=[4, 5, 6, 7]))
         table.upsert(3, price_table(spark, A=[..., 7]))
         touched = table.read_touched(3, ["trade_date"], gather)
         assert tuples(touched, "ticker", "close_price") == [("A", 7), ("B", 5)]
-        touched.explain("formatted")
-        assert "EqualTo(trade_date,2022-12-29)" in capsys.readouterr().out
+        assert {path.split("/")[-2] for path in touched.inputFiles()} == {"slot=2022-12-01"}
+        assert table.read().count() == 8

@@ -8,14 +8,23 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import analyse, load, prepare, publish, updates
+from tidemark.plans import analyse, load, prepare, publish, updates, views
 from tidemark.plans.named_queries import export_named_queries
 from tidemark.plans.refresh import FullRefresh
+from tidemark.plans.warehouse_update import WarehouseUpdate
 from tidemark.queries.directory import all_queries
 from tidemark.runtime import start_session
+from tidemark.sources.files import Folder
 from tidemark.sources.layouts import PRICES
 from tidemark.sources.parquet import write_counted
-from tidemark.sources.tables import read_downloads, read_portfolios, read_prices, read_quotes
+from tidemark.sources.tables import (
+    read_actions,
+    read_downloads,
+    read_portfolios,
+    read_prices,
+    read_quotes,
+    read_vendor_prices,
+)
 from tidemark.sources.text_lines import read_delivery
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.closes import DailyCloses, DrawdownAlerts, LiveSummary, LiveVolatility
@@ -50,6 +59,12 @@ def _convert(spark: SparkSession, options: Options) -> None:
     _print_counts({"converted": days.count()})
 
 
+def _adjust(spark: SparkSession, options: Options) -> None:
+    """Adjust a vendor's closes for missed splits and for dividends."""
+    prices, actions = read_vendor_prices(spark, options.input), read_actions(spark, options.input)
+    _print_counts({PRICES.table: prepare.adjust_prices(prices, actions, options.output).count()})
+
+
 def _load(spark: SparkSession, options: Options) -> None:
     """Load delivered CSV files into the three tables."""
     warehouse = Warehouse(spark, options.output, options.database)
@@ -59,8 +74,7 @@ def _load(spark: SparkSession, options: Options) -> None:
 def _append(spark: SparkSession, options: Options) -> None:
     """Append delivered price files to the price table in the output folder."""
     lines = read_delivery(spark, options.input, PRICES)
-    table_dir, quarantine_dir = f"{options.output}/{PRICES.table}", f"{options.output}/quarantine"
-    load.append_prices(lines, table_dir, quarantine_dir).groupBy("outcome").count().show()
+    WarehouseUpdate(spark, options.output).append(lines).groupBy("outcome").count().show()
 
 
 def _screen(spark: SparkSession, options: Options) -> None:
@@ -98,9 +112,36 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
-    """Merge the feed's closes into a maintained copy of the price table."""
-    prices, quotes = read_prices(spark, options.input), read_quotes(spark, options.input)
-    updates.merge_quotes(prices, quotes, options.output).groupBy("outcome").count().show()
+    """Merge the feed's closes into the output folder's price table, or a copy of the input's."""
+    quotes = read_quotes(spark, options.input)
+    if Folder(spark, options.output).has(PRICES.table):
+        closes = WarehouseUpdate(spark, options.output).merge(quotes)
+    else:
+        closes = updates.merge_quotes(read_prices(spark, options.input), quotes, options.output)
+    closes.groupBy("outcome").count().show()
+
+
+def _maintain(spark: SparkSession, options: Options) -> None:
+    """Append deliveries and merge the feed into the output folder's tables, then publish."""
+    update, data_dir = WarehouseUpdate(spark, options.output, options.database), options.input
+    stages = {
+        "start": lambda: update.start(read_prices(spark, data_dir)),
+        "append": lambda: update.append(read_delivery(spark, data_dir, PRICES)),
+        "merge": lambda: update.merge(read_quotes(spark, data_dir)),
+        "publish": lambda: update.publish(_named_queries(options.sql)),
+    }
+    for name, run in stages.items():
+        if options.stage in (None, name):
+            run()
+    if options.stage not in (None, "publish"):
+        update.derive()
+
+
+def _open(spark: SparkSession, options: Options) -> None:
+    """Declare the tables and views of an existing folder, and run SQL statements on them."""
+    print("declared:", *views.reopen(spark, options.folder))
+    for statement in options.statements:
+        spark.sql(statement).show(options.rows, truncate=False)
 
 
 def _update(spark: SparkSession, options: Options) -> None:
@@ -129,10 +170,16 @@ def _report(spark: SparkSession, options: Options) -> None:
     sizes.groupBy("sheet").sum("row_count").show()
 
 
+def _sheets(spark: SparkSession, options: Options) -> None:
+    """Write the price and return sheets of chosen tickers, with a column for each."""
+    prices = read_prices(spark, options.input)
+    print(*publish.write_ticker_sheets(prices, options.tickers, options.output).values(), sep="\n")
+
+
 def _export_sql(spark: SparkSession, options: Options) -> None:
-    """Run SQL files on the stored prices, and export each result under its file's name."""
-    queries = {file.stem: file.read_text() for file in options.files}
-    exports = export_named_queries(read_prices(spark, options.input), queries, options.output)
+    """Run SQL files on the stored tables, and export each result under its file's name."""
+    tables, queries = views.stored_tables(spark, options.input), _named_queries(options.files)
+    exports = export_named_queries(tables, queries, options.output)
     _print_counts({name: export.row_count for name, export in exports.items()})
 
 
@@ -153,6 +200,10 @@ def _query(spark: SparkSession, options: Options) -> None:
     _print_counts({options.name: write_counted(rows, options.output, options.name)})
 
 
+def _named_queries(files: Sequence[Path]) -> dict[str, str]:
+    return {file.stem: file.read_text() for file in files}
+
+
 def _print_counts(counts: dict[str, int]) -> None:
     for name, rows in counts.items():
         print(f"{name}: {rows} rows")
@@ -166,7 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, run: Callable[[SparkSession, Options], None], *shared):
         purpose = run.__doc__
         command = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
-        command.add_argument("input", help="folder of the input tables or delivered files")
+        command.add_argument("input", help="folder of input tables, deliveries or a job's output")
         command.add_argument("output", help="folder for everything that the command writes")
         command.set_defaults(run=run)
         return command
@@ -180,6 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("prepare", _prepare, history)
     add("convert", _convert)
+    add("adjust", _adjust)
     add("load", _load, catalog)
     add("append", _append)
     add("screen", _screen)
@@ -189,12 +241,23 @@ def build_parser() -> argparse.ArgumentParser:
         "--stage", choices=["prepare", "load", "export"], help="run this stage alone"
     )
     add("merge", _merge)
+    maintain = add("maintain", _maintain, catalog)
+    maintain.add_argument("--sql", nargs="+", type=Path, default=[], help="queries to export")
+    maintain.add_argument(
+        "--stage", choices=["start", "append", "merge", "publish"], help="run this stage alone"
+    )
+    reopen = commands.add_parser("open", help=_open.__doc__, description=_open.__doc__)
+    reopen.add_argument("folder", help="output folder of a load, a refresh or an update")
+    reopen.add_argument("statements", nargs="*", help="Spark SQL, whose results are shown")
+    reopen.add_argument("--rows", type=int, default=20, help="rows to show of each result")
+    reopen.set_defaults(run=_open)
     add("update", _update)
     add("dashboard", _dashboard, catalog)
     add("portfolios", _portfolios)
     add("report", _report).add_argument(
         "--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="date of the stamp"
     )
+    add("sheets", _sheets).add_argument("tickers", nargs="+")
     add("export-sql", _export_sql).add_argument("files", nargs="+", type=Path, help="a query each")
     follow = add("follow", _follow)
     follow.add_argument("table", choices=list(_LIVE_TABLES))

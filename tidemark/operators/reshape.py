@@ -49,9 +49,12 @@ def download_closes(downloads: DataFrame) -> DataFrame:
 
 
 def to_wide(rows: DataFrame, value: str, tickers: Sequence[str]) -> DataFrame:
-    """One row per date and one column per given ticker, for a hand-picked list."""
-    chosen = rows.where(F.col("ticker").isin(list(tickers)))
-    return chosen.groupBy("trade_date").pivot("ticker", list(tickers)).agg(F.max(value))
+    """One row per date, in order, and one column per given ticker, for a hand-picked list."""
+    # Until the end the columns go by number, since Spark takes names in another case for the same.
+    place = F.array_position(F.lit(list(tickers)).cast("array<string>"), F.col("ticker"))
+    chosen = rows.where(F.col("ticker").isin(list(tickers))).withColumn("place", place)
+    by_place = chosen.groupBy("trade_date").pivot("place", list(range(1, len(tickers) + 1)))
+    return by_place.agg(F.max(value)).orderBy("trade_date").toDF("trade_date", *tickers)
 
 
 def to_long(wide: DataFrame, value: str) -> DataFrame:

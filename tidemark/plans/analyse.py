@@ -132,8 +132,6 @@ def build_sql_side(warehouse: Warehouse, input_dir: str) -> list[str]:
 @contextmanager
 def _ordered_tables(warehouse: Warehouse) -> Iterator[dict[Layout, DataFrame]]:
     """The price and return tables, shuffled and sorted once for all the analyses."""
-    with (
-        cached(in_ticker_order(warehouse.read(PRICES.table))) as prices,
-        cached(in_ticker_order(warehouse.read(RETURNS.table))) as returns,
-    ):
+    ordered = [in_ticker_order(warehouse.read(layout.table)) for layout in (PRICES, RETURNS)]
+    with cached(*ordered) as (prices, returns):
         yield {PRICES: prices, RETURNS: returns}

@@ -1,13 +1,14 @@
 """Tables and views for SQL users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.drawdowns import with_drawdown
 from tidemark.operators.periods import monthly_returns
 from tidemark.operators.returns import cumulative_returns, daily_returns
 from tidemark.operators.series import with_clean_closes
 from tidemark.operators.summary import summarise
-from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY, Layout
+from tidemark.sources.layouts import LAYOUTS, PRICES, RETURNS, SUMMARY, Layout
+from tidemark.sources.tables import UnfinishedTableError, find_table, read_prices
 from tidemark.sources.warehouse import Warehouse
 
 # A view that outlives the session must be SQL text. Tests hold these equal to ``chart_views``.
@@ -59,12 +60,29 @@ def derived_tables(prices: DataFrame) -> dict[Layout, DataFrame]:
     }
 
 
-def offer_to_session(prices: DataFrame) -> None:
-    """Let this session's SQL find the three tables and the three views of a price table."""
-    tables = derived_tables(prices)
+def stored_tables(spark: SparkSession, folder: str) -> dict[Layout, DataFrame]:
+    """A folder's prices, and its returns and summary as they are stored, or else as derived."""
+    tables = derived_tables(read_prices(spark, folder))
+    for layout in (RETURNS, SUMMARY):
+        if path := find_table(spark, folder, layout.table):
+            tables[layout] = spark.read.schema(layout.schema).parquet(path)
+    return tables
+
+
+def offer_to_session(tables: dict[Layout, DataFrame]) -> list[str]:
+    """Let their session's SQL find the three tables and their three views; return the names."""
     named = {layout.table: rows for layout, rows in tables.items()}
-    for name, rows in (named | chart_views(prices, tables[RETURNS])).items():
+    named |= chart_views(tables[PRICES], tables[RETURNS])
+    for name, rows in named.items():
         rows.createOrReplaceTempView(name)
+    return list(named)
+
+
+def reopen(spark: SparkSession, folder: str) -> list[str]:
+    """``offer_to_session`` for the three tables that a folder holds now. Nothing is written."""
+    if lacking := [it.table for it in LAYOUTS if not find_table(spark, folder, it.table)]:
+        raise UnfinishedTableError(f"missing in {folder}: {lacking}")
+    return offer_to_session(stored_tables(spark, folder))
 
 
 def create_catalog_views(warehouse: Warehouse) -> None:

@@ -1,15 +1,18 @@
 """Jobs that publish views, datasets, exports and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.operators.membership import most_held
+from tidemark.operators.series import stack
 from tidemark.plans import publish
 from tidemark.plans.named_queries import export_named_queries
-from tidemark.plans.views import offer_to_session
+from tidemark.plans.views import offer_to_session, stored_tables
 from tidemark.queries import reports, returns, risk
 from tidemark.queries import sql_parts as sql
-from tidemark.queries.settings import RUN_DATE
+from tidemark.queries.settings import RUN_DATE, SHEET_TICKERS
 from tidemark.runtime import new_run_folder
-from tidemark.sources.csv_files import restore_empty_tickers
+from tidemark.sources.csv_files import read_sheet, restore_empty_tickers
 from tidemark.sources.tables import read_portfolios, read_prices
 from tidemark.sources.warehouse import Warehouse
 
@@ -20,7 +23,7 @@ _ALL_CHARTS = """
     LEFT JOIN vw_monthly_performance USING (ticker, year_month)
     LEFT JOIN vw_cumulative_returns USING (ticker, trade_date)
 """
-_MOVING_AVERAGE = """
+MOVING_AVERAGE = """
     SELECT trade_date, ticker, close_price, daily_return,
            avg(close_price) OVER recent AS avg_close_30
     FROM stock_prices JOIN stock_returns USING (ticker, trade_date)
@@ -30,7 +33,7 @@ _MOVING_AVERAGE = """
 
 def run_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
     """A Spark SQL query over the three tables and three views of the stored prices."""
-    offer_to_session(read_prices(spark, data_dir))
+    offer_to_session(stored_tables(spark, data_dir))
     return spark.sql(text)
 
 
@@ -75,13 +78,13 @@ DRAWDOWN_VIEW_SQL = f"SELECT trade_date, ticker, drawdown FROM ({risk.DRAWDOWN_S
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's SQL query that sets prices beside returns and a 30-day mean."""
-    return run_sql(spark, data_dir, _MOVING_AVERAGE)
+    return run_sql(spark, data_dir, MOVING_AVERAGE)
 
 
 def moving_average_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export that query under its name, and read the export back."""
-    queries, folder = {"moving_average": _MOVING_AVERAGE}, new_run_folder(spark, "named-queries")
-    exports = export_named_queries(read_prices(spark, data_dir), queries, folder)
+    queries, folder = {"moving_average": MOVING_AVERAGE}, new_run_folder(spark, "named-queries")
+    exports = export_named_queries(stored_tables(spark, data_dir), queries, folder)
     return restore_empty_tickers(exports["moving_average"].rows)
 
 
@@ -148,3 +151,47 @@ REPORT_SHEET_SIZES_SQL = f"""
            strftime(DATE '{RUN_DATE}', '%B %d, %Y') AS stamp
     FROM sheets LEFT JOIN lines USING (portfolio_id, sheet) GROUP BY ALL
 """
+
+
+def ticker_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the price and return sheets of the most held tickers, and read their cells back."""
+    prices = read_prices(spark, data_dir)
+    tickers = most_held(prices, read_portfolios(spark, data_dir), SHEET_TICKERS)
+    paths = publish.write_ticker_sheets(prices, tickers, new_run_folder(spark, "sheets"))
+    cells = [f"value_{place}" for place in range(1, SHEET_TICKERS + 1)]
+    schema = ", ".join(["trade_date date", *[f"{cell} double" for cell in cells[: len(tickers)]]])
+    unused = dict.fromkeys(cells[len(tickers) :], F.lit(None).cast("double"))
+
+    def read_back(sheet: str) -> DataFrame:
+        (_, *headers), rows = read_sheet(spark, paths[sheet], schema)
+        names = {"sheet": F.lit(sheet), "tickers": F.lit(headers).cast("array<string>")}
+        return rows.withColumns(names | unused).select("sheet", "trade_date", "tickers", *cells)
+
+    return stack(map(read_back, paths))
+
+
+TICKER_SHEETS_SQL = f"""
+    WITH {sql.STORED}, {sql.MEMBERS},
+    chosen AS (
+        SELECT ticker FROM members SEMI JOIN prices USING (ticker)
+        GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT {SHEET_TICKERS}
+    ),
+    shown AS (
+        SELECT trade_date, ticker, {sql.even("close_price", 4)} AS close_price
+        FROM (
+            SELECT trade_date, unnest((SELECT list(ticker) FROM chosen)) AS ticker
+            FROM (SELECT DISTINCT trade_date FROM prices JOIN chosen USING (ticker))
+        )
+        LEFT JOIN prices USING (trade_date, ticker)
+    ),
+    lines AS (
+        SELECT trade_date, list(ticker ORDER BY ticker) AS tickers,
+               unnest(['Daily Prices', 'Daily Returns']) AS sheet,
+               unnest([list(close_price ORDER BY ticker), list(daily_return ORDER BY ticker)])
+                   AS cells
+        FROM ({sql.padded_returns("shown")}) GROUP BY trade_date
+    )
+    SELECT sheet, trade_date, tickers,
+           {", ".join(f"cells[{n}] AS value_{n}" for n in range(1, SHEET_TICKERS + 1))}
+    FROM lines WHERE sheet = 'Daily Prices' OR list_count(cells) = len(cells)
+"""

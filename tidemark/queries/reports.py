@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.membership import slice_by_portfolio
+from tidemark.operators.membership import most_held, slice_by_portfolio
+from tidemark.operators.reshape import to_wide
+from tidemark.operators.series import with_clean_closes
 from tidemark.queries import returns
 from tidemark.queries import sql_parts as sql
-from tidemark.queries.settings import REPORT_YEARS
+from tidemark.queries.settings import REPORT_YEARS, SHEET_TICKERS
 from tidemark.reports import dashboard, findings, sheets
 from tidemark.sources.tables import read_portfolios, read_prices
 
@@ -55,6 +57,13 @@ PRICE_SHEET_SQL = f"""
 """
 
 
+def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes of the most held tickers side by side, in a column each."""
+    prices = with_clean_closes(read_prices(spark, data_dir))
+    tickers = most_held(prices, read_portfolios(spark, data_dir), SHEET_TICKERS)
+    return to_wide(prices, "close_price", tickers)
+
+
 def return_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return sheet of every portfolio: complete dates only, each cell marked gain or loss."""
     return sheets.return_sheet(read_prices(spark, data_dir), read_portfolios(spark, data_dir))

@@ -16,6 +16,11 @@ def change(value: str, base: str) -> str:
     return f"(({value}) - ({base})) / nullif({base}, 0)"
 
 
+def positive(value: str) -> str:
+    """Whether ``value`` is a real number above zero."""
+    return f"({value} > 0 AND isfinite({value}))"
+
+
 def currency(amount: str, places: int) -> str:
     """An amount as text with a dollar sign and thousands separators."""
     return f"if({amount} < 0, '-$', '$') || format('{{:,.{places}f}}', abs({amount}))"

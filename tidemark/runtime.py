@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
+from operator import methodcaller
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,17 +60,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` on the executors for the length of a block, partitioned and sorted as they are.
+def cached(
+    *tables: DataFrame, fill: Callable[[DataFrame], object] = methodcaller("count")
+) -> Iterator[list[DataFrame]]:
+    """Hold tables on the executors for the length of a block, partitioned and sorted as they are.
 
+    They are computed side by side, each by the action ``fill``, which must read all its rows.
     Unlike ``materialize`` this keeps the lineage, from which a lost executor's share is rebuilt.
     """
-    held = rows.persist()
+    held = [rows.persist() for rows in tables]
     try:
-        held.count()
+        run_each(held[0].sparkSession, fill, held)
         yield held
     finally:
-        held.unpersist()
+        for rows in held:
+            rows.unpersist()
 
 
 @contextmanager

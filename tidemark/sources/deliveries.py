@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import with_group_figures
 from tidemark.sources.layouts import Field, Layout
 
 # How a value of each type must be written.
@@ -22,6 +23,8 @@ _SPELLINGS = {
 # One field with its closing comma: quoted, where a doubled quote stands for one, or bare.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
+_TRIMMING_OPTIONS = ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")
+
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every line below a header, with the layout's typed columns and its faults added.
@@ -55,10 +58,20 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def first_valid_lines(lines: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
     """The lines that load: per key and ``by``, the valid line that was delivered first."""
+    return first_of_each_key(parse_lines(lines, layout), layout, by)
+
+
+def checked_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """``parse_lines`` in the form for storing: only an invalid line keeps its text."""
+    only_if_invalid = F.when(F.isnotnull("reason"), F.col("line_text"))
+    return parse_lines(lines, layout).drop("readable").withColumn("line_text", only_if_invalid)
+
+
+def first_of_each_key(checked: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
+    """``first_valid_lines`` of lines that are already parsed."""
     values = [name for name in layout.columns if name not in layout.key]
     return (
-        parse_lines(lines, layout)
-        .where(F.isnull("reason"))
+        checked.where(F.isnull("reason"))
         .groupBy(*by, *layout.key)
         .agg(
             F.min("line_id").alias("line_id"),
@@ -78,15 +91,20 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return parse_lines(lines, layout).where(F.isnotnull("reason")).select(*lines.columns, "reason")
 
 
-def rejected_lines(lines: DataFrame, loaded: DataFrame, layout: Layout) -> DataFrame:
-    """The lines that are not among ``loaded``, each with its ``reason``.
+def rejected_lines(checked: DataFrame, layout: Layout) -> DataFrame:
+    """Those of the ``checked_lines`` that do not load, each with its ``reason``.
 
-    Matching on ``line_id`` keeps the join even when one key was sent over and over, and leaves
-    only the few rejected lines to be parsed again.
+    Repeats are found from the typed keys alone, and their text is their values written out again.
     """
-    left_over = lines.join(loaded.select("line_id"), "line_id", "left_anti")
-    rejected = parse_lines(left_over, layout).select(*lines.columns, "reason")
-    return rejected.fillna({"reason": "repeated"})
+    line, valid = ["line_id", "file_id", "line_no"], checked.where(F.isnull("reason"))
+    first_of_several = F.when(F.count("*") > 1, F.min("line_id")).alias("first_line")
+    dialect = {"escape": '"'} | dict.fromkeys(_TRIMMING_OPTIONS, "false")
+    repeats = (
+        with_group_figures(valid, layout.key, [first_of_several], salt_by=["line_id"])
+        .where(F.col("line_id") > F.col("first_line"))
+        .select(*line, F.to_csv(F.struct(*layout.columns), dialect), F.lit("repeated"))
+    )
+    return checked.where(F.isnotnull("reason")).select(*line, "line_text", "reason").union(repeats)
 
 
 def unexpected_headers(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.sources.files import Folder, claim_output
-from tidemark.sources.layouts import LAYOUTS
-from tidemark.sources.parquet import counted
+from tidemark.sources.layouts import LAYOUTS, Layout
+from tidemark.sources.parquet import counted, save
+from tidemark.sources.tables import UnfinishedTableError
+
+_SAVED, _SETTLED = "saved", "settled"
 
 
 class Warehouse:
@@ -46,6 +49,18 @@ class Warehouse:
             if reset and self.read(layout.table).inputFiles():
                 self.replace(layout.table, self.spark.createDataFrame([], layout.schema))
 
+    def is_finished(self, table: str) -> bool:
+        """Whether the folder holds the table, written to its end."""
+        return Folder(self.spark, self.folder).has_finished(table)
+
+    def declare_stored(self, layouts: Sequence[Layout] = LAYOUTS) -> None:
+        """Declare tables as the folder holds them now, without touching any file."""
+        if lacking := [layout.table for layout in layouts if not self.is_finished(layout.table)]:
+            raise UnfinishedTableError(f"missing or unfinished in {self.folder}: {lacking}")
+        for layout in layouts:
+            self._declare_at(layout.table, layout.schema)
+            self.spark.catalog.refreshTable(self.name(layout.table))
+
     def replace(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Make ``rows`` the table's content, declaring it if absent; return the row count.
 
@@ -54,13 +69,42 @@ class Warehouse:
         self._declare(table, rows.schema)
         rows, written = counted(rows.sortWithinPartitions(*order) if order else rows)
         rows.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
+        if self._is_being_rewritten(table):
+            self._log_rewrite(table, _SETTLED)
         return written.get["rows"]
 
+    def rewrite(self, table: str, rows: DataFrame, order: Sequence[str]) -> None:
+        """``replace`` a table with ``rows`` that are computed from it.
+
+        They are first saved under ``rewrites``, from where ``finish_rewrite`` takes them, now or
+        after a stop. So no row is ever held by a half-written table alone.
+        """
+        save(rows.sortWithinPartitions(*order), f"{self.folder}/rewrites", table)
+        self._log_rewrite(table, _SAVED)
+        self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: str) -> None:
+        """Complete a ``rewrite`` of the table whose rows are saved, if there is one."""
+        if self._is_being_rewritten(table):
+            self.replace(table, self.spark.read.parquet(f"{self.folder}/rewrites/{table}"))
+
+    def _rewrite_log(self, table: str) -> Folder:
+        return Folder(self.spark, f"{self.folder}/rewrites/{table}.log")
+
+    def _is_being_rewritten(self, table: str) -> bool:
+        return any(entry.endswith(_SAVED) for entry in self._rewrite_log(table).names()[-1:])
+
+    def _log_rewrite(self, table: str, event: str) -> None:
+        log = self._rewrite_log(table)
+        log.mark(f"{len(log.names()):08d}-{event}")
+
     def _declare(self, table: str, schema: StructType) -> None:
-        folder = Folder(self.spark, claim_output(self.spark, self.folder, table))
-        folder.create()
+        Folder(self.spark, claim_output(self.spark, self.folder, table)).create()
+        self._declare_at(table, schema.toNullable().toDDL())
+
+    def _declare_at(self, table: str, columns: str) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) "
             "USING parquet LOCATION :folder",
-            {"folder": folder.path},
+            {"folder": f"{self.folder}/{table}"},
         )
