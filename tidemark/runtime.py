@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tidemark.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -35,14 +37,17 @@ def start_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a temporary folder, which is
+    removed when the application ends.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not _is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    temporary = Folder(spark, f"file:{tempfile.mkdtemp(prefix='tidemark-')}")
+    temporary.remove_at_exit()
+    spark.sparkContext.setCheckpointDir(temporary.path)
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -48,6 +48,10 @@ class Folder:
         """Create the folder, and its parents, if absent."""
         self._file_system.mkdirs(self._location)
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this application has just made removed when it ends."""
+        self._file_system.deleteOnExit(self._location)
+
     def mark(self, name: str) -> None:
         """Create an empty file. Having no content, it can never be found half-written."""
         self._file_system.create(self._path_class(self.child(name))).close()

@@ -44,10 +44,12 @@ def save_split(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame, Data
 def stage(rows: DataFrame) -> DataFrame:
     """Compute a large intermediate table once, into a new folder under the shared one.
 
-    Unlike a checkpoint it is compressed, and later steps read only the columns that they need.
+    Unlike a checkpoint it is compressed, and later steps read only the columns that they need. It
+    is removed when the application ends.
     """
     path = new_run_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return _read_like(rows, path)
 
 

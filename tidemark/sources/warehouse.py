@@ -79,6 +79,7 @@ class Warehouse:
         They are first saved under ``rewrites``, from where ``finish_rewrite`` takes them, now or
         after a stop. So no row is ever held by a half-written table alone.
         """
+        claim_output(self.spark, self.folder, table)
         save(rows.sortWithinPartitions(*order), f"{self.folder}/rewrites", table)
         self._log_rewrite(table, _SAVED)
         self.finish_rewrite(table)
