@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import records, table
-from tidemark.llm import queries
-from tidemark.llm.apportionment import apportion
+from tidemark.llm import mixing, queries
+from tidemark.llm.apportionment import apportion, apportion_within
 from tidemark.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
 
 # Documents per source, of 50 words on average.
@@ -37,8 +37,15 @@ def test_apportionment_equals_giving_one_seat_at_a_time(spark):
         for party, vote in enumerate(votes)
     ]
     parties = table(spark, "election int, party int, votes long, house long", rows)
-    seats = [row.seats for row in sorted(apportion(parties, "party", ["election"]).collect())]
-    assert seats == [won for election in elections for won in seat_by_seat(*election)]
+    seats = sorted(apportion_within(parties, "party", ["election"]).collect())
+    assert [row.seats for row in seats] == [n for each in elections for n in seat_by_seat(*each)]
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_one_house_with_tied_parties_across_tasks(spark):
+    votes = [900, *random.Random(5).choices([0, 1, 3, 9, 14], k=300)]
+    seats = apportion(table(spark, "party int, votes long", enumerate(votes)), "party", 500)
+    assert [row.seats for row in sorted(seats.collect())] == seat_by_seat(votes, 500)
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +80,8 @@ def test_repeats_are_even_and_few_documents_are_cut(plan):
     assert (plan.taken % plan["size"] > 0).mean() < 0.12
 
 
-def test_the_seed_decides_and_the_partitioning_does_not(docs, weights, plan):
+def test_the_seed_decides_and_the_partitioning_does_not(docs, weights, plan, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_BYTES", 0)
     assert corpora.column(plan_mix(docs.repartition(7), weights), "taken") == plan.taken.tolist()
     assert corpora.column(plan_mix(docs, weights, Mix(seed=1)), "taken") != plan.taken.tolist()
 

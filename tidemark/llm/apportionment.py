@@ -1,38 +1,59 @@
-"""Whole seats in proportion to votes, by Sainte-Laguë's highest quotients, in Spark SQL alone."""
+"""Whole seats in proportion to votes, by Sainte-Laguë's highest quotients, in Spark SQL alone.
+
+Each seat goes to the party with the highest quotient of its votes over 1, 3, 5, ... for its first,
+second, third seat. A tie goes to the lowest key, and a party without votes gets no seat.
+
+With ``n`` parties, the last winning quotient is that of an exact share of a house within ``n / 2``
+seats of the real one. The seats below that range are certain, and only the few per party within it
+are ranked, so the work does not grow with the house.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.ordering import with_rows_below
+
+
+def apportion(parties: DataFrame, key: str, house: int) -> DataFrame:
+    """Replace each row's ``votes`` by its ``seats`` of ``house``, for any number of parties."""
+    votes, count = parties.agg(F.sum("votes"), F.count("*")).first()
+    bounded = _with_bounds(parties, F.lit(votes), F.lit(count), F.lit(house))
+    open_seats = house - (bounded.agg(F.sum("certain")).first()[0] or 0)
+    ranked = with_rows_below(_contested_seats(bounded, key), "claim")
+    return _count_seats(ranked, parties.drop("votes").columns, F.col("rows_below") < open_seats)
+
 
-def apportion(parties: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Replace each party's ``votes`` and ``house`` by its ``seats``.
+def apportion_within(parties: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """``apportion`` for many groups of bounded size, each with its seats in a column ``house``."""
+    election, house = Window.partitionBy(*by), F.col("house")
+    votes, count = (total.over(election) for total in (F.sum("votes"), F.count("*")))
+    bounded = _with_bounds(parties, votes, count, house)
+    bounded = bounded.withColumn("open_seats", house - F.sum("certain").over(election))
+    place = F.row_number().over(election.orderBy("claim"))
+    ranked = _contested_seats(bounded, key).withColumn("place", place)
+    others = parties.drop("votes", "house").columns
+    return _count_seats(ranked, others, F.col("place") <= F.col("open_seats"))
 
-    The rows that agree in ``by`` share ``house`` seats. Each seat goes to the party with the
-    highest quotient of votes over 1, 3, 5, ... for its first, second, third seat; a tie goes to the
-    lowest ``key``. A party without votes gets none.
 
-    With ``n`` parties, the last winning quotient equals that of an exact share of somewhere within
-    ``n / 2`` seats of the house. The seats below that range are certain, and only the few per
-    party within it are ranked, so the work does not grow with the house.
-    """
-    election = Window.partitionBy(*by)
-    share = F.coalesce(F.try_divide("votes", F.sum("votes").over(election)), F.lit(0.0))
-    house, doubt = F.col("house"), F.count("*").over(election) / 2
-    bounded = parties.withColumns(
+def _with_bounds(parties: DataFrame, all_votes: Column, count: Column, house: Column) -> DataFrame:
+    share = F.coalesce(F.try_divide("votes", all_votes), F.lit(0.0))
+    return parties.withColumns(
         {
-            "certain": F.greatest(F.floor(share * (house - doubt)), F.lit(0)),
-            "possible": F.floor(share * (house + doubt)) + 1,
+            "certain": F.greatest(F.floor(share * (house - count / 2)), F.lit(0)),
+            "possible": F.floor(share * (house + count / 2)) + 1,
         }
-    ).withColumn("open", house - F.sum("certain").over(election))
+    )
+
 
+def _contested_seats(bounded: DataFrame, key: str) -> DataFrame:
+    """A row for each seat that a party may win, at least one; the strongest ``claim`` is lowest."""
+    seats = bounded.withColumn("seat", F.explode(F.sequence(F.col("certain") + 1, "possible")))
     quotient = F.col("votes") / (2 * F.col("seat") - 1)
-    place = F.row_number().over(election.orderBy(quotient.desc(), key))
-    others = [column for column in parties.columns if column not in ("votes", "house")]
-    return (
-        bounded.withColumn("seat", F.explode(F.sequence(F.col("certain") + 1, "possible")))
-        .withColumn("won", (place <= F.col("open")) & (F.col("votes") > 0))
-        .groupBy(*others)
-        .agg((F.max("certain") + F.count_if("won")).alias("seats"))
-    )
+    return seats.withColumn("claim", F.struct((-quotient).alias("weakness"), key))
+
+
+def _count_seats(ranked: DataFrame, party: Sequence[str], wins: Column) -> DataFrame:
+    won = F.count_if(wins & (F.col("votes") > 0))
+    return ranked.groupBy(*party).agg((F.max("certain") + won).alias("seats"))

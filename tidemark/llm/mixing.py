@@ -8,6 +8,7 @@
    repeats are spread evenly, and only the first and the last block of a shard cut a document.
 
 A source of ``n`` documents has about ``√n`` shards, so no step holds more than that of its rows.
+There may be any number of sources.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.apportionment import apportion
+from tidemark.functions.numeric import is_positive
+from tidemark.llm.apportionment import apportion, apportion_within
 from tidemark.llm.texts import SPACE, WORD, word_count
+from tidemark.operators.ordering import value_positions
+from tidemark.operators.skew import join_salted
 from tidemark.sources.parquet import stage
 
 _MAX_BROADCAST_BYTES = 8 << 20
@@ -42,9 +46,9 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``, by going round ``cycle`` in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit(list(map(float, cycle))), place % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    names = docs.select(F.struct(F.isnull("source").alias("last"), "source").alias("name"))
+    weight = F.get(F.lit(list(map(float, cycle))), (F.col("rows_below") % len(cycle)).cast("int"))
+    return value_positions(names.distinct(), "name").select("name.source", weight.alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -108,65 +112,57 @@ def _sharded(docs: DataFrame, row: Column, seed: int) -> DataFrame:
     """Each ``row`` with its ``source``, ``size``, ``shard``, and ``draw`` within the shard."""
     shard_count = F.ceil(F.sqrt(F.count("*"))).alias("shards")
     sources = stage(docs.select(_source_key()).groupBy("source").agg(shard_count))
-    names = F.coalesce(F.octet_length("source.name"), F.lit(0))
-    if (sources.agg(F.sum(names + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
-        sources = F.broadcast(sources)
     rows = docs.select(
         row.alias("row"),
         _source_key(),
         word_count("text").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    return rows.join(sources, "source").withColumn("shard", F.pmod("draw", "shards")).drop("shards")
+    entry_bytes = F.zeroifnull(F.octet_length("source.name")) + _ROW_OVERHEAD_BYTES
+    if (sources.agg(F.sum(entry_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
+        rows = rows.join(F.broadcast(sources), "source")
+    else:
+        rows = join_salted(rows, sources, ["source"], salt_by=["draw"])
+    return rows.withColumn("shard", F.pmod("draw", "shards")).drop("shards")
 
 
 def _quotas(shards: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Per shard, the stretch of its ring that is selected: ``begin`` to before ``end``."""
-    everything = Window.partitionBy()
-    per_shard = F.when(F.col("target") > 0, F.col("target") / F.col("shards"))
-    finest = F.floor(F.min(per_shard).over(everything) / _MIN_BLOCKS_PER_SHARD)
-    block, ring = F.col("block_words"), F.col("shard_size")
-    sources = (
-        _targets(shards, weights, mix)
-        .withColumn("block_words", F.greatest(F.least(finest, F.lit(mix.block_words)), F.lit(1)))
-        .withColumn("house", F.round(F.sum("target").over(everything) / block).cast("long"))
-        .withColumn("votes", F.col("target"))
-    )
-    source_blocks = apportion(sources, "source").withColumnRenamed("seats", "house")
-    contest = shards.join(source_blocks, "source").withColumn("votes", ring)
+    sources, target, ring = _targets(shards, weights, mix), F.col("target"), F.col("shard_size")
+    per_shard = F.when(target > 0, target / F.col("shards"))
+    total, finest = (figure or 0 for figure in sources.agg(F.sum(target), F.min(per_shard)).first())
+    block = min(max(int(finest / _MIN_BLOCKS_PER_SHARD), 1), mix.block_words)
+
+    source_blocks = apportion(sources.withColumn("votes", target), "source", round(total / block))
+    contest = shards.join(source_blocks.withColumnRenamed("seats", "house"), "source")
+    shard_blocks = apportion_within(contest.withColumn("votes", ring), "shard", by=["source"])
 
     blocks_in_ring = F.greatest(F.ceil(ring / block), F.lit(1))
     begin = block * F.pmod(F.xxhash64(F.lit(mix.seed), "source", "shard"), blocks_in_ring)
-    exhausted = F.col("target") >= mix.max_passes * F.col("source_size")
-    words = F.least(F.when(~exhausted, block * F.col("seats")), mix.max_passes * ring)
-    quotas = apportion(contest, "shard", ["source"]).withColumns(
-        {"begin": begin, "end": begin + words}
-    )
-    return stage(quotas.drop("shards", "block_words", "seats"))
+    # A source that is wanted whole also gives the ends of its shards, which fill no block.
+    wanted_whole = target >= mix.max_passes * F.col("source_size")
+    words = F.least(F.when(~wanted_whole, block * F.col("seats")), mix.max_passes * ring)
+    quotas = shard_blocks.withColumns({"begin": begin, "end": begin + words})
+    return stage(quotas.drop("shards", "seats"))
 
 
 def _targets(shards: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """One row per source, with its ``source_size``, number of ``shards`` and ``target``."""
-    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
-    weights = usable.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
-    sources = (
+    limit, weight = mix.max_passes * F.col("source_size"), F.col("weight")
+    by_source = weights.where(is_positive(weight)).groupBy(_source_key())
+    sources = stage(
         shards.groupBy("source")
         .agg(F.sum("shard_size").alias("source_size"), F.count("*").alias("shards"))
-        .join(weights, "source", "left")
-    )
-    # Sources reach their limits in the order of limit per weight. Supposing that all before a
-    # source are at their limits gives a level of words per weight; the true level is the highest.
-    limit, weight = mix.max_passes * F.col("source_size"), F.col("weight")
-    filling = Window.orderBy((limit / weight).asc_nulls_last(), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    onwards = Window.orderBy((limit / weight).desc_nulls_first(), F.desc("source"))
-    left = mix.share * F.sum("source_size").over(everything) - (F.sum(limit).over(filling) - limit)
-    target = F.least(limit, weight * F.max("level").over(everything))
-    return (
-        sources.withColumn("level", left / F.sum(weight).over(onwards))
-        .withColumn("target", F.when(weight.isNotNull(), target).otherwise(0.0))
-        .drop("weight", "level")
+        .join(by_source.agg(F.max(weight).cast("double").alias("weight")), "source", "left")
     )
+    # The words per unit of weight rise each time that more sources turn out to be at their limits.
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level, is_full = raised, weight * raised > limit
+        left = mix.share * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, limit)))
+        raised = sources.agg(left / F.sum(F.when(~is_full, weight))).first()[0] or 0.0
+    target = F.least(limit, F.zeroifnull(weight) * level)
+    return sources.withColumn("target", target).drop("weight")
 
 
 def _selected_spans(max_passes: int) -> Column:
