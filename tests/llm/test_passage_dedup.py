@@ -87,11 +87,11 @@ def test_copies_and_a_common_phrase_do_not_crowd_one_route(spark):
     phrase = "accept all cookies to read on "
     rows = [(n, 0, f"{prose(9, n)}{phrase}{prose(9, -n)}".encode()) for n in range(1500)]
     rows += [(n, 0, prose(12, 0).encode()) for n in range(1500, 3000)]
+    rows += [(-1, 0, prose(12, 9_999).encode())] * 1500
     texts = table(spark, "owner long, version int, text binary", rows)
 
     def busiest_route(fragmenter: Fragmenter) -> int:
-        fragments = fragmenter.cut([(owner, 0, 0, text) for owner, _, text in rows])
-        settle_copies(fragments)
+        fragments = settle_copies(fragmenter.cut([(owner, 0, 0, text) for owner, _, text in rows]))
         route = np.unique(fragments["route"], return_inverse=True)[1]
         return np.bincount(route, fragments["windows"]).max()
 

@@ -129,15 +129,13 @@ class Fragmenter:
         return np.repeat(low < high, np.diff(runs, append=len(anchors)))
 
 
-def settle_copies(fragments: np.ndarray) -> None:
-    """Mark the fragments whose very text a smaller owner also has among them, and blank that text.
+def settle_copies(fragments: np.ndarray) -> np.ndarray:
+    """The fragments, each once, with those settled whose very text a smaller owner also has.
 
-    All their windows are repeats, and they can teach the others nothing. They get routes of their
-    own, so that any number of copies of a document weighs on a bucket like one.
+    All windows of such a copy are repeats, and it can teach the others nothing. It loses its text
+    and gets a route of its own, so that any number of copies weighs on a bucket like one.
     """
-    keys = np.column_stack([fragments["text"], fragments["windows"][:, None].view(np.uint8)])
-    texts = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)])
-    kind = texts.dictionary_encode().indices.to_numpy()
+    kind = _numbered(fragments["text"], fragments["windows"])
     first_owner = np.full(len(fragments), np.iinfo(np.int64).max)
     np.minimum.at(first_owner, kind, fragments["owner"].copy())
     copies = np.flatnonzero(fragments["owner"] > first_owner[kind])
@@ -145,12 +143,24 @@ def settle_copies(fragments: np.ndarray) -> None:
     fragments["text"][copies] = 0
     fragments["route"][copies] = gram_hashes(fragments["owner"][copies].view(np.uint64), 1)
 
+    shared = np.flatnonzero(np.bincount(kind)[kind] > 1)
+    place = _numbered(*[fragments[name][shared] for name in ("owner", "version", "offset")])
+    again = np.delete(shared, np.unique(place, return_index=True)[1])
+    return np.delete(fragments, again) if len(again) else fragments
+
 
 def leading_flags(counts: np.ndarray, width: int) -> np.ndarray:
     """A row of ``width`` flags for each of ``counts``, of which so many at its start are set."""
     return np.tri(width + 1, width, -1, bool).take(counts, axis=0)
 
 
+def _numbered(*columns: np.ndarray) -> np.ndarray:
+    """A number for each row, the same for rows with the same bytes."""
+    keys = np.column_stack([np.atleast_2d(column.T).T.view(np.uint8) for column in columns])
+    rows = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)])
+    return rows.dictionary_encode().indices.to_numpy()
+
+
 def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     covered = 1
     while covered < length:

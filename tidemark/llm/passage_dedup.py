@@ -135,8 +135,7 @@ def _deal(
 ) -> Iterator[pa.RecordBatch]:
     """Texts to packets of fragments, each for one bucket."""
     cuts = map(fragmenter.cut, _pieces(batches, fragmenter.window))
-    for fragments in _in_heaps(cuts, _FRAGMENT_BYTES_PER_SEND):
-        settle_copies(fragments)
+    for fragments in map(settle_copies, _in_heaps(cuts, _FRAGMENT_BYTES_PER_SEND)):
         beyond, bucket = np.divmod(fragments["route"], buckets)
         fragments["part"] = beyond % _PARTS_PER_BUCKET
         numbers, groups = _grouped(bucket.astype(np.int32))
@@ -155,8 +154,7 @@ def _search_buckets(
         for heap in _in_heaps(arrivals, 8 * bucket_bytes):
             # A bucket outgrows one heap only through copies from many tasks, which need not stay.
             if len(undecided):
-                heap = _joined([undecided, heap])
-                settle_copies(heap)
+                heap = settle_copies(_joined([undecided, heap]))
             copies = heap.compress(heap["settled"])
             yield _spans(copies, 0, copies["windows"].astype(int) + fragmenter.window - 1)
             undecided = heap.compress(~heap["settled"])
