@@ -12,9 +12,16 @@ from tokenizers import Tokenizer
 
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, records
+from tests.work import recorded_work
 from tidemark.llm import queries, tokenizing
 from tidemark.llm.corpus import read_documents
-from tidemark.llm.token_files import Layout, read_shard_table, read_token_files, write_token_files
+from tidemark.llm.token_files import (
+    Layout,
+    read_shard_table,
+    read_token_files,
+    read_token_range,
+    write_token_files,
+)
 
 TEXTS = [prose(20 + number % 90, number) for number in range(1500)]
 SMALL = {"shard_text_bytes": 50_000, "row_group_bytes": 8_000, "page_rows": 16}
@@ -83,6 +90,16 @@ def test_selective_reads_reach_the_files(spark, tokenizer_file, written, capsys)
     assert "EqualTo(doc_id,777)" in plan and "token_ids" not in plan
 
 
+def test_a_range_of_tokens_is_read_from_a_few_pages(spark, tokenizer_file, written):
+    stream, folder = sum(encode_plainly(tokenizer_file, TEXTS), []), str(written[0])
+    border = read_shard_table(spark, folder).where("shard = 3").first().shard_start
+    for start, end in [(border - 700, border + 300), (len(stream) - 5, 10**12), (10**9, 10**12)]:
+        with recorded_work(spark) as work:
+            rows = records(read_token_range(spark, folder, start, end), "start")
+            assert sum((row["token_ids"] for row in rows), []) == stream[start:end]
+            assert work.rows_read < 100
+
+
 def test_existing_files_are_never_replaced(spark, tokenizer_file, written):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, ["a"]), str(written[0]), tokenizer_file, 1)

@@ -23,7 +23,8 @@ from tidemark.runtime import session_settings
 MAX_SHARDS = 1_000_000
 
 _SHARD_SCHEMA = (
-    "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, shard_start long"
+    "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, longest long, "
+    "shard_start long"
 )
 
 
@@ -90,6 +91,7 @@ def write_token_files(
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("n_docs"),
         F.sum("n_tokens").alias("n_tokens"),
+        F.max("n_tokens").alias("longest"),
     )
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     sizes.withColumn("shard_start", before).write.parquet(f"{folder}/shards")
@@ -100,10 +102,31 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Filters on ``doc_id`` and the choice of columns reach the files.
     """
-    starts = read_shard_table(spark, folder).select("shard", "shard_start")
-    start = (F.col("shard_start") + F.col("shard_offset")).alias("start")
-    tokens = _read_tokens(spark, folder).join(F.broadcast(starts), "shard")
-    return tokens.select("doc_id", start, "n_tokens", "token_ids")
+    return _with_starts(_read_tokens(spark, folder), read_shard_table(spark, folder))
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """``read_token_files``, cut to the tokens from position ``start`` to before ``end``.
+
+    The shard table turns the range into filters on stored columns, so only its pages are decoded.
+    """
+    shards, shard_start = read_shard_table(spark, folder), F.col("shard_start")
+    shards = shards.where((shard_start < end) & (shard_start + F.col("n_tokens") > start))
+    ends = [bound(name) for name in ("shard", "shard_start") for bound in (F.min, F.max)]
+    figures = shards.agg(*ends, F.max("longest")).first()
+    first, last, first_start, last_start, longest = (figure or 0 for figure in figures)
+
+    shard, offset = F.col("shard"), F.col("shard_offset")
+    near = _read_tokens(spark, folder).where(
+        shard.between(first, last)
+        & ((shard > first) | (offset > start - first_start - longest))
+        & ((shard < last) | (offset < end - last_start))
+    )
+    low = F.greatest("start", F.lit(start))
+    count = F.greatest(F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - low, F.lit(0))
+    ids = F.slice("token_ids", (low - F.col("start") + 1).cast("int"), count.cast("int"))
+    cut = {"start": low, "n_tokens": count, "token_ids": ids}
+    return _with_starts(near, shards).where(count > 0).withColumns(cut)
 
 
 def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
@@ -116,7 +139,7 @@ def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def read_shard_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Per shard: its range of ids, its documents and tokens, and the tokens before it."""
+    """Per shard: its range of ids, its size, its longest document, and the tokens before it."""
     return spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
 
 
@@ -134,3 +157,9 @@ def token_checksum(token_ids: Column | str) -> Column:
 
 def _read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TOKEN_SCHEMA).parquet(f"{folder}/tokens")
+
+
+def _with_starts(tokens: DataFrame, shards: DataFrame) -> DataFrame:
+    start = (F.col("shard_start") + F.col("shard_offset")).alias("start")
+    placed = tokens.join(F.broadcast(shards.select("shard", "shard_start")), "shard")
+    return placed.select("doc_id", start, "n_tokens", "token_ids")
