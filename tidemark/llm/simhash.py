@@ -71,7 +71,7 @@ def drop_near_duplicates(
         docs.select("doc_id", F.struct("*").alias("row"))
         .withColumn("place", place)
         .where(F.col("place") == 1)
-        .join(keepers, "doc_id", "left_semi")
+        .join(keepers.distinct(), "doc_id", "left_semi")
     )
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
