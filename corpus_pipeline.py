@@ -4,6 +4,10 @@ Each stage takes a session, all the documents that the stage before it kept, and
 with the labels and the benchmark. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +17,11 @@ from tidemark.llm.mixing import cyclic_weights, mix_sources
 from tidemark.llm.queries import SOURCE_WEIGHT_CYCLE, export_tokens, toxicity_model
 from tidemark.llm.simhash import drop_near_duplicates
 from tidemark.llm.toxicity import drop_toxic
-from tidemark.runtime import new_run_folder, releasing_shuffles
+from tidemark.runtime import new_run_folder, releasing_shuffles, start_session
 from tidemark.sources.parquet import stage
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model of the folder's labels finds toxic. Null and empty texts stay."""
@@ -38,9 +44,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files; return its place, length, checksum and their ``folder``."""
-    folder = new_run_folder(spark, "token-files")
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
+    """Write every row to token files; return its place, length, checksum and their ``folder``.
+
+    Without a ``token_dir`` they go to a new folder under the shared one.
+    """
+    folder = token_dir or new_run_folder(spark, "token-files")
     return export_tokens(docs, folder).withColumn("folder", F.lit(folder))
 
 
@@ -55,9 +66,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with a Parquet table after each."""
+    return _run_stages(spark, sf_dir, [function for _, function in STAGES])
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, functions: Iterable[Stage]) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for _, function in STAGES:
+    for function in functions:
         docs = function(spark, docs, sf_dir)
         with releasing_shuffles(spark):
             docs = stage(docs)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder of the documents, the labels and the benchmark")
+    parser.add_argument("output", help="new folder for the token files")
+    options = parser.parse_args(arguments)
+    stages = dict(STAGES, token_output=partial(write_tokens, token_dir=options.output))
+    index = _run_stages(start_session("corpus-pipeline"), options.input, stages.values())
+    index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
