@@ -7,7 +7,6 @@ bit-parallel edit distance (1999). Case, punctuation and spacing are ignored thr
 """
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,14 +15,11 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from tidemark.llm.loose_words import LooseWords
 from tidemark.llm.texts import decoded, gram_hashes, of_text, text_bytes
 from tidemark.sources.parquet import stage
 
-# Kana and Chinese characters are written without spaces, so each counts as a word.
-_UNSPACED = f"{chr(0x3040)}-{chr(0x30FF)}{chr(0x3400)}-{chr(0x9FFF)}"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _MATCHES = "array<struct<item_id: long, edits: int, start: int, end: int>>"
 _ROW_OVERHEAD_BYTES = 64
 
@@ -114,9 +110,9 @@ class _PieceIndex:
     """The pieces of a block of items, sorted by their hashes."""
 
     def __init__(self, items: Sequence[tuple[int, bytes]], matching: Matching):
-        self._matching = matching
+        self._matching, self._words = matching, LooseWords()
         self._item_ids = [item_id for item_id, _ in items]
-        self._items = [_word_hashes(decoded(text)) for _, text in items]
+        self._items = [self._words.hashes(decoded(text)) for _, text in items]
         layout = [("hash", "u8"), ("item", "i4"), ("offset", "i4"), ("length", "i4")]
         pieces = np.fromiter(self._cut_items(), layout)
         pieces = pieces[np.argsort(pieces["hash"])]
@@ -131,17 +127,14 @@ class _PieceIndex:
     def matches(self, text: bytes) -> list[tuple[int, int, int, int]]:
         """The id, edits, start and end of every item found in the text."""
         characters = decoded(text)
-        words = _word_hashes(characters)
+        words = self._words.hashes(characters)
         found = [
             (self._item_ids[item], *passage)
             for item, starts in self._hits(words).items()
             if (passage := self._verify(self._items[item].tolist(), words, starts))
         ]
-        spans = [word.span() for word in _WORD.finditer(characters)] if found else []
-        return [
-            (item_id, edits, spans[first][0], spans[end - 1][1])
-            for item_id, edits, first, end in found
-        ]
+        starts, ends = self._words.spans(characters) if found else ([], [])
+        return [(item, edits, starts[first], ends[end - 1]) for item, edits, first, end in found]
 
     def _cut_items(self) -> Iterator[tuple[int, int, int, int]]:
         for item, words in enumerate(self._items):
@@ -182,11 +175,6 @@ class _PieceIndex:
         return edits, end - closest_passage(item[::-1], backwards)[1], end
 
 
-def _word_hashes(characters: str) -> np.ndarray:
-    words = " ".join(_WORD.findall(characters)).casefold().encode().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def _merged(intervals: Iterable[tuple[int, int]]) -> list[list[int]]:
     merged = []
     for low, high in sorted(intervals):

@@ -12,7 +12,7 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tidemark.llm.texts import decoded, gram_hashes, of_text
+from tidemark.llm.texts import code_points, decoded, gram_hashes, of_text
 from tidemark.llm.training import SampleBound, binary_labels, draw_sample, sigmoid
 
 _GRAM_LENGTHS = (2, 3, 4)
@@ -96,7 +96,7 @@ def with_quality_score(docs: DataFrame, model: QualityClassifier) -> DataFrame:
 def _tokens(text: bytes, buckets: int) -> np.ndarray:
     """The bucket of every word, word pair, echo and character n-gram of a text."""
     words = np.fromiter(map(crc32, text.split()), np.uint32)
-    characters = np.frombuffer(f" {decoded(text)} ".encode("utf-32-le"), "<u4")
+    characters = code_points(f" {decoded(text)} ")
     hashes = [words, gram_hashes(words, 2)]
     hashes += [gram_hashes(characters, length) for length in _GRAM_LENGTHS]
     for distance in _ECHO_DISTANCES:

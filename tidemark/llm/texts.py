@@ -71,6 +71,11 @@ def byte_symbols(text: bytes) -> np.ndarray:
     return np.frombuffer(text, np.uint8).astype(np.uint32)
 
 
+def code_points(characters: str) -> np.ndarray:
+    """The characters of a text as symbols for ``gram_hashes``."""
+    return np.frombuffer(characters.encode("utf-32-le"), "<u4")
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     bits = 8 * values.itemsize
     values *= _GOLDEN >> (64 - bits)
