@@ -31,6 +31,7 @@ _MIN_ENRICHMENT = 3.0
 _STEPS = 400
 _LEARNING_RATE = 0.5
 _WEIGHT_PENALTY = 1.5
+_DROPOUT = 0.3
 # Sentences with little evidence must stay so unlikely that thousands of them add up to nothing.
 _HARMLESS_LOGIT = -16.0
 
@@ -170,10 +171,16 @@ class _Bags:
 
 
 def _maximise_likelihood(bags: _Bags, penalties: np.ndarray) -> np.ndarray:
-    """Adam (Kingma and Ba, 2015) with a falling rate, held to weights that are not negative."""
+    """Adam (Kingma and Ba, 2015) with a falling rate, held to weights that are not negative.
+
+    Each step hides some terms. Otherwise an insult that only ever came with others would need no
+    weight, and its sentences would go unnoticed.
+    """
+    random = np.random.default_rng(0)
     weights, mean_slope, mean_square = np.zeros((3, len(penalties)))
     for rate in np.linspace(_LEARNING_RATE, 0, _STEPS):
-        slope = bags.gradient(weights) + penalties
+        shown = random.random(len(weights)) >= _DROPOUT
+        slope = shown * (bags.gradient(shown * weights) + penalties)
         mean_slope += 0.2 * (slope - mean_slope)
         mean_square += 0.1 * (slope**2 - mean_square)
         weights = np.maximum(weights - rate * mean_slope / (np.sqrt(mean_square) + 1e-9), 0)
