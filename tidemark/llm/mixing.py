@@ -137,11 +137,12 @@ def _quotas(shards: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     contest = shards.join(source_blocks.withColumnRenamed("seats", "house"), "source")
     shard_blocks = apportion_within(contest.withColumn("votes", ring), "shard", by=["source"])
 
-    blocks_in_ring = F.greatest(F.ceil(ring / block), F.lit(1))
-    begin = block * F.pmod(F.xxhash64(F.lit(mix.seed), "source", "shard"), blocks_in_ring)
     # A source that is wanted whole also gives the ends of its shards, which fill no block.
     wanted_whole = target >= mix.max_passes * F.col("source_size")
     words = F.least(F.when(~wanted_whole, block * F.col("seats")), mix.max_passes * ring)
+    first_block = F.pmod(F.xxhash64(F.lit(mix.seed), "source", "shard"), F.ceil(ring / block))
+    # Full laps hold the same words wherever they begin, so they begin where they cut nothing.
+    begin = F.when(F.try_mod(words, ring) > 0, block * first_block).otherwise(0)
     quotas = shard_blocks.withColumns({"begin": begin, "end": begin + words})
     return stage(quotas.drop("shards", "seats"))
 
