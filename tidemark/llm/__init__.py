@@ -7,4 +7,7 @@ function says otherwise:
 - a repeated row is treated like any other row, and an empty table gives an empty result;
 - a ``with_...`` function replaces input columns that bear the names of its results, and no other
   column name has a meaning to it.
+
+Fitting, deduplicating, mixing and writing token files read their input more than once, so hand them
+a stored table rather than a long chain of steps.
 """

@@ -54,6 +54,9 @@ def with_benchmark_matches(
     A match has the ``item_id``, the fewest ``edits``, and the ``start`` and ``end`` of the first
     passage with so few, in characters from 0. Texts and items without a word, null ones included,
     match nothing, and a repeated item counts once. The documents are not shuffled.
+
+    Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
+    columns stay, unless they bear the name of a result.
     """
     blocks = _block_matches(benchmark, matching)
     docs = docs.withColumn("benchmark_matches", next(blocks))

@@ -115,6 +115,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text or one without a letter is ``und`` with confidence 0, as is every text for a model
     that had no examples. A tie goes to the name that sorts first.
+
+    Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
+    columns stay, unless they bear the name of a result.
     """
     predicted = of_text(model.predict, "language string, score double")
     return docs.withColumns({"lang_pred": predicted["language"], "lang_score": predicted["score"]})

@@ -61,6 +61,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     Null is a source like any other. Nothing is taken of a null or empty text, nor of a source
     without a positive weight; of several weights for a source, the highest counts. The plan depends
     on the rows and the seed, not on their order or partitioning.
+
+    Texts are counted whole, a repeated row counts each time, and no rows give none. Other columns
+    are ignored, whatever their names.
     """
     return _planned(docs, F.struct("doc_id"), weights, mix).select(
         "row.doc_id",
@@ -76,7 +79,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mixed corpus: a row, with all its columns, for each span of ``plan_mix``.
 
-    A span that is not a whole document has only its own words as ``text``.
+    A span that is not a whole document has only its own words as ``text``. Null and empty texts
+    have no span, so they go; repeated rows are drawn each on its own.
     """
     copies = _planned(docs, F.struct("*"), weights, mix).select("row", "size", F.inline("spans"))
     words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)

@@ -47,7 +47,8 @@ def with_repeats_removed(
     ``end``; they may cut through a character. Rows with the same id cut nothing from each other,
     and a null id counts as the largest. A null or empty text keeps no bytes and has no spans.
 
-    A task works on about ``bucket_bytes`` of the corpus at a time.
+    Repeated rows are cut alike, and no rows give none. Other columns stay, unless they bear the
+    name of a result. A task works on about ``bucket_bytes`` at a time, however long the texts are.
     """
     if not 1 <= min_bytes <= 1_024:
         raise ValueError("min_bytes must lie between 1 and 1024")

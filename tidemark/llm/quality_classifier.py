@@ -81,6 +81,9 @@ def with_quality_score(docs: DataFrame, model: QualityClassifier) -> DataFrame:
     """Add ``quality_score``, the probability of label 1, in one scan.
 
     A null or empty text still has the token of its two ends, and is scored by that.
+
+    Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
+    columns stay, unless they bear the name of a result.
     """
     # The softmax of two labels depends only on the difference of their logits. As that is linear
     # in the vectors, it is worked out once per bucket rather than once per document.

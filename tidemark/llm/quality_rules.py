@@ -37,6 +37,9 @@ def with_quality_verdict(docs: DataFrame, rules: DecisionList) -> DataFrame:
     A text fails the fixed checks with under ten words, as null and empty ones do, or with over 20%
     of them in repeated runs. ``rejected_by`` is the first learned rule that holds, if any. A
     document is kept if neither objects.
+
+    Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
+    columns stay, unless they bear the name of a result.
     """
     counts = text_counts()
     failed, rejected_by = _fails_base(counts), rules.first_match(text_ratios(counts))

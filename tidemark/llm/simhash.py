@@ -41,6 +41,9 @@ def near_duplicate_groups(
     smallest id that links lead to. A repeated row is repeated in the result. A row without an id
     links nothing and has a null component. Equal fingerprints are searched as one, so a group of
     copies costs no more than as many different documents.
+
+    Texts are hashed whole; null and empty ones have the fingerprint zero and link like any other.
+    No rows give none, and other columns are ignored, whatever their names.
     """
     ids = F.col("doc_id").cast("long")
     prints = stage(docs.select(ids, fingerprint(shingle_words).alias("fingerprint")))

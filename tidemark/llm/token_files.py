@@ -71,6 +71,9 @@ def write_token_files(
     ``tokenizer_file`` is a definition for the ``tokenizers`` library; only this process reads it.
     Every document ends with ``end_id``, which is all there is of a null or empty text. Rows without
     an id come first, and rows with the same id follow each other in an order fixed by their texts.
+
+    Texts are encoded whole, a repeated row is written each time, and no rows give files that read
+    as none. Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     shards = math.ceil(corpus_bytes(docs) / layout.shard_text_bytes)

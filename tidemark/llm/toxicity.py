@@ -67,6 +67,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Each listed sentence has its ``start`` and ``end`` in characters, from 0, and its ``score``.
     Those scoring 0.5 or more are listed, or the worst if only the whole document reaches that. A
     text without any of the model's terms, such as a null or empty one, scores 0.
+
+    Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
+    columns stay, unless they bear the name of a result.
     """
     judged = _judgement(model)
     return docs.withColumns({"toxicity": judged["score"], "toxic_sentences": judged["sentences"]})

@@ -44,6 +44,9 @@ def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -
     If none fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without
     ``://``, has an empty host and path. A rule without a host or a known verdict is ignored, and
     its null path fits every path. All columns are shuffled, so leave out large ones.
+
+    Every row, repeated or not, gets its verdict, and no rows give none. Other columns stay, unless
+    they bear the name of a result.
     """
     rules = _canonical(rules)
     ruled_hosts = rules.select(_host_key("host").alias("prefix")).distinct()
