@@ -2,6 +2,9 @@
 
 Each stage takes a session, all the documents that the stage before it kept, and the data folder
 with the labels and the benchmark. All but the last return the columns that they were given.
+
+Every stage works on whole texts, gives no rows for none, and is blind to the names of extra
+columns. No row goes for a null id, language or source, and only deduplication merges repeated rows.
 """
 
 import argparse
