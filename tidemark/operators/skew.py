@@ -32,12 +32,8 @@ def join_salted(
 
 
 def rows_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``groups`` in all its columns.
-
-    Adaptive execution splits a hot group over many tasks only if both sides of the join are
-    shuffled anew, so the groups must not arrive already partitioned by their key.
-    """
-    return rows.join(groups.distinct().hint("rebalance"), groups.columns, "left_semi")
+    """The rows that agree with a row of ``groups`` in all its columns, hot groups spread."""
+    return join_salted(rows, groups.distinct(), groups.columns, rows.columns, how="inner")
 
 
 def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
