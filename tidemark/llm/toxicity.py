@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from ahocorasick import Automaton
@@ -136,12 +137,15 @@ def _distinct_terms(text: bytes) -> set[str]:
 
 def _candidate_terms(sample: Sample) -> dict[str, float]:
     """The terms that are far commoner in toxic texts, each with its log-likelihood ratio."""
-    harmless, toxic = texts_with = Counter(), Counter()
-    for text, label in zip(sample.examples, sample.labels):
-        texts_with[label].update(_distinct_terms(text))
-    if not harmless or not toxic:
+    toxic, harmless, harmless_terms = Counter(), Counter(), 0
+    for text in compress(sample.examples, sample.labels == 1):
+        toxic.update(_distinct_terms(text))
+    for found in map(_distinct_terms, compress(sample.examples, sample.labels == 0)):
+        harmless.update(filter(toxic.__contains__, found))
+        harmless_terms += len(found)
+    if not harmless_terms or not toxic:
         return {}
-    terms, expected = sorted(toxic), toxic.total() / (toxic.total() + harmless.total())
+    terms, expected = sorted(toxic), toxic.total() / (toxic.total() + harmless_terms)
     hits, misses = (np.array([counts[term] for term in terms]) for counts in (toxic, harmless))
     ratios = hits * np.log(hits / (hits + misses) / expected)
     ratios += misses * np.log(np.maximum(misses, 1) / (hits + misses) / (1 - expected))
