@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 
 from tidemark.llm.fragments import Fragmenter, Piece, leading_flags, settle_copies
 from tidemark.llm.suffix_array import SuffixArray
-from tidemark.llm.texts import corpus_bytes, text_bytes
+from tidemark.llm.texts import corpus_bytes, in_small_batches, text_bytes
 from tidemark.runtime import releasing_shuffles, task_count
 from tidemark.sources.parquet import stage
 
@@ -54,7 +54,7 @@ def with_repeats_removed(
         raise ValueError("min_bytes must lie between 1 and 1024")
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
     identity = [owner.alias("owner"), F.hash(text_bytes()).alias("version")]
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), in_small_batches(docs.sparkSession):
         texts = docs.select(*identity, text_bytes().alias("text"))
         spans = stage(_repeated_spans(texts, min_bytes, bucket_bytes))
 

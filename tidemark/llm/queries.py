@@ -13,13 +13,8 @@ from tidemark.llm.passage_dedup import with_repeats_removed
 from tidemark.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from tidemark.llm.quality_rules import learn_quality_rules, with_quality_verdict
 from tidemark.llm.simhash import near_duplicate_groups
-from tidemark.llm.texts import WORD, text_bytes
-from tidemark.llm.token_files import (
-    in_small_batches,
-    read_token_files,
-    token_checksum,
-    write_token_files,
-)
+from tidemark.llm.texts import WORD, in_small_batches, text_bytes
+from tidemark.llm.token_files import read_token_files, token_checksum, write_token_files
 from tidemark.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model, with_toxicity
 from tidemark.llm.training import in_fold
 from tidemark.llm.url_filter import ALLOW, BLOCK, url_rules, with_url_verdict

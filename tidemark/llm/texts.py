@@ -2,15 +2,18 @@
 
 import string
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tidemark.runtime import session_settings
+
 # Words end at ASCII white space only, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
@@ -39,6 +42,15 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for memory-hungry actions, in which Spark would hold thousands of texts at once."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+    }
+    return session_settings(spark, settings)
+
+
 def of_text(function: Callable[[bytes], Any], returns: str) -> Column:
     """``function`` of each row's ``text_bytes``, as a column of the SQL type ``returns``."""
     data_type = DataType.fromDDL(returns)

@@ -6,7 +6,6 @@ and a reader that leaves out ``token_ids`` touches little more than a few bytes
 """
 
 import math
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 from zlib import crc32
@@ -15,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import corpus_bytes
+from tidemark.llm.texts import corpus_bytes, in_small_batches
 from tidemark.llm.tokenizing import TOKEN_SCHEMA, tokenize_in_order
-from tidemark.runtime import session_settings
 
 # Bounds the shard table, which readers broadcast.
 MAX_SHARDS = 1_000_000
@@ -132,15 +130,6 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     return _with_starts(near, shards).where(count > 0).withColumns(cut)
 
 
-def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for actions on token lists, of which Spark would hold thousands at a time."""
-    settings = {
-        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-        "spark.sql.parquet.columnarReaderBatchSize": "256",
-    }
-    return session_settings(spark, settings)
-
-
 def read_shard_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per shard: its range of ids, its size, its longest document, and the tokens before it."""
     return spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
