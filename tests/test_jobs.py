@@ -19,6 +19,7 @@ from tests.builders import (
     write_table,
 )
 from tests.comparison import assert_same_rows
+from tests.work import recorded_work
 from tidemark.operators.corrections import with_daily_results
 from tidemark.plans import analyse, load, prepare, publish, refresh, updates, views
 from tidemark.plans.named_queries import export_named_queries
@@ -72,6 +73,13 @@ def test_prepared_files_replace_those_of_an_earlier_run(spark, tmp_path):
     assert read_parts(tmp_path / "stock_summary.csv")[0] == SUMMARY.headers
 
 
+def test_preparing_never_shuffles_the_grid_of_tickers_and_dates(spark, tmp_path):
+    quotes = quote_table(spark, [quote(n, f"T{n}", day(n), 1) for n in range(100)])
+    with recorded_work(spark) as work:
+        assert prepare.prepare_files(quotes, str(tmp_path))["stock_prices"] == 10_000
+        assert work.rows_shuffled < 1_000
+
+
 def test_converted_downloads_are_sorted_by_download_ticker_and_date(spark, market_dir, tmp_path):
     days = prepare.convert_downloads(read_downloads(spark, market_dir), str(tmp_path))
     for layout in (PRICES, RETURNS):

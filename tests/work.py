@@ -22,10 +22,16 @@ class Work:
 
     @property
     def rows_read(self) -> int:
+        return sum(stage.inputRecords() for stage in self._stages())
+
+    @property
+    def rows_shuffled(self) -> int:
+        return sum(stage.shuffleWriteRecords() for stage in self._stages())
+
+    def _stages(self) -> list:
         tracker, store = self.context.statusTracker(), self.context._jsc.sc().statusStore()
         stages = {stage for job in self._job_ids() for stage in tracker.getJobInfo(job).stageIds}
-        known = [stage for stage in stages if tracker.getStageInfo(stage)]
-        return sum(store.lastStageAttempt(stage).inputRecords() for stage in known)
+        return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
     def _job_ids(self) -> list[int]:
         self.context._jsc.sc().listenerBus().waitUntilEmpty()
