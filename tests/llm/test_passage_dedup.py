@@ -99,6 +99,12 @@ def test_copies_and_a_common_phrase_do_not_crowd_one_route(spark):
     assert busiest_route(Fragmenter(50, crowded)) < 4_000 < 20_000 < busiest_route(Fragmenter(50))
 
 
+def test_a_settled_copy_is_not_mistaken_for_a_text_of_zeros():
+    pieces = [(1, 0, 0, b"a" * 50), (2, 0, 0, b"a" * 50), (3, 0, 0, bytes(50))]
+    fragments = settle_copies(settle_copies(Fragmenter(50).cut(pieces)))
+    assert fragments["settled"].tolist() == [False, True, False]
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = records(with_repeats_removed(corpora.odd_documents(spark)))
     corpora.assert_carried_along(rows)

@@ -135,7 +135,7 @@ def settle_copies(fragments: np.ndarray) -> np.ndarray:
     All windows of such a copy are repeats, and it can teach the others nothing. It loses its text
     and gets a route of its own, so that any number of copies weighs on a bucket like one.
     """
-    kind = _numbered(fragments["text"], fragments["windows"])
+    kind = _numbered(fragments["text"], fragments["windows"], fragments["settled"])
     first_owner = np.full(len(fragments), np.iinfo(np.int64).max)
     np.minimum.at(first_owner, kind, fragments["owner"].copy())
     copies = np.flatnonzero(fragments["owner"] > first_owner[kind])
