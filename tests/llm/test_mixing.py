@@ -109,6 +109,30 @@ def test_a_large_source_is_spread_and_unweighted_ones_are_left_out(spark, docs):
     assert rows[rows.source == "B"].task.value_counts(normalize=True).max() < 0.4
 
 
+def test_texts_are_shuffled_only_if_the_shards_outgrow_a_broadcast(docs, weights, monkeypatch):
+    in_place = mix_sources(docs, weights)
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_BYTES", 0)
+    shuffled = mix_sources(docs, weights)
+    assert "hashpartitioning" not in corpora.physical_plan(in_place)
+    assert "hashpartitioning" in corpora.physical_plan(shuffled)
+    assert Counter(in_place.collect()) == Counter(shuffled.collect())
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_a_source_of_one_repeated_row_is_cut_exactly_and_by_several_tasks(spark):
+    rows = [(1, "a b c d e f g", "hot")] * 3_000 + [(n, "h i j", "rest") for n in range(2, 900)]
+    docs = table(spark, "doc_id long, text string, source string", rows)
+    weights = table(spark, "source string, weight double", [("hot", 3.0), ("rest", 1.0)])
+    planned = plan_mix(docs, weights).withColumn("task", F.spark_partition_id())
+    hot = pd.DataFrame(records(planned)).query("source == 'hot'")
+    assert len(hot) == 3_000 and hot.task.value_counts(normalize=True).max() < 0.4
+    assert hot.taken.sum() == pytest.approx(hot.target.max(), abs=2)
+    assert hot.taken.max() == 7 and (hot.taken % 7 > 0).sum() <= 2
+    texts = corpora.column(mix_sources(docs, weights).where("source = 'hot'"), "text")
+    lengths = [span["words"] for spans in hot.spans for span in spans]
+    assert Counter(len(text.split()) for text in texts) == Counter(lengths)
+
+
 def test_odd_rows(spark):
     docs = corpora.odd_documents(spark)
     weights = cyclic_weights(docs, (1,))

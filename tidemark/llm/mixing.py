@@ -6,9 +6,13 @@
 3. A shard's documents are laid end to end in a seeded order, as a ring. Its blocks are taken one
    after another from a seeded block onwards, round the ring again if the quota exceeds it. So
    repeats are spread evenly, and only the first and the last block of a shard cut a document.
+4. Every other document is taken whole, as often as its side of those two cuts says. It learns that
+   from one row per shard, without being sorted.
 
 A source of ``n`` documents has about ``√n`` shards, so no step holds more than that of its rows.
-There may be any number of sources.
+Texts stay where they are as long as the shards' rows, which are measured first, fit a broadcast of
+128 MB: some 700,000 shards. Beyond that they are joined by a salted shuffle, so there may be any
+number of sources.
 """
 
 from collections.abc import Sequence
@@ -24,9 +28,10 @@ from tidemark.operators.ordering import value_positions
 from tidemark.operators.skew import join_salted
 from tidemark.sources.parquet import stage
 
-_MAX_BROADCAST_BYTES = 8 << 20
-_ROW_OVERHEAD_BYTES = 48
+_MAX_BROADCAST_BYTES = 128 << 20
+_ROW_OVERHEAD_BYTES = 176
 _MIN_BLOCKS_PER_SHARD = 64
+_SHARD = ["source", "shard"]
 
 
 @dataclass(frozen=True)
@@ -65,12 +70,15 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     Texts are counted whole, a repeated row counts each time, and no rows give none. Other columns
     are ignored, whatever their names.
     """
-    return _planned(docs, F.struct("doc_id"), weights, mix).select(
+    sized = _sized(docs, _shard_counts(docs), mix.seed)
+    spans = F.coalesce("cut_spans", _whole_spans(F.col("size"), F.col("size") > 0))
+    planned = _selected(sized, _cuts(sized, weights, mix), mix).withColumn("spans", spans)
+    return planned.select(
         "row.doc_id",
         "size",
         "source_size",
         "target",
-        "taken",
+        F.aggregate("spans.words", F.lit(0).cast("long"), lambda a, b: a + b).alias("taken"),
         F.col("source.name").alias("source"),
         "spans",
     )
@@ -80,54 +88,100 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     """The mixed corpus: a row, with all its columns, for each span of ``plan_mix``.
 
     A span that is not a whole document has only its own words as ``text``. Null and empty texts
-    have no span, so they go; repeated rows are drawn each on its own.
+    have no span, so they go; repeated rows are drawn each on its own. The copies of a row follow
+    each other where it stood: the result is a selection, not a training order.
     """
-    copies = _planned(docs, F.struct("*"), weights, mix).select("row", "size", F.inline("spans"))
+    sources = _shard_counts(docs)
+    cuts = _cuts(_sized(docs, sources, mix.seed), weights, mix)
+    selected = _selected(_sharded(docs, sources, mix.seed, row=F.struct("*")), cuts, mix)
+
+    # The words of an uncut text are not counted again.
+    whole = _whole_spans(F.lit(None), F.col("row.text").rlike(WORD))
+    copies = selected.select("row", "cut.size", F.inline(F.coalesce("cut_spans", whole)))
     words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
     first, count = F.col("first_word").cast("int"), F.col("words").cast("int")
     excerpt = F.array_join(F.slice(words, first + 1, count), "")
-    text = F.when(count == F.col("size"), F.col("row.text")).otherwise(excerpt)
+    text = F.when(count < F.col("size"), excerpt).otherwise(F.col("row.text"))
     return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _planned(docs: DataFrame, row: Column, weights: DataFrame, mix: Mix) -> DataFrame:
-    """The plan, with the struct ``row`` of each document carried along."""
-    rows = _sharded(docs, row, mix.seed)
-    shards = stage(rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")))
+def _source_key() -> Column:
+    """The source within a struct, in which a null joins with a null."""
+    return F.struct(F.col("source").cast("string").alias("name")).alias("source")
+
+
+def _shard_counts(docs: DataFrame) -> DataFrame:
+    """The number of ``shards`` of each ``source``."""
+    shard_count = F.ceil(F.sqrt(F.count("*"))).alias("shards")
+    return stage(docs.select(_source_key()).groupBy("source").agg(shard_count))
+
+
+def _sharded(docs: DataFrame, sources: DataFrame, seed: int, **carried: Column) -> DataFrame:
+    """Each row's ``source``, ``shard``, ``draw`` within the shard, and the ``carried`` columns."""
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    rows = docs.select(_source_key(), draw, *[part.alias(name) for name, part in carried.items()])
+    rows = _looked_up(rows, sources, ["source"])
+    return rows.withColumn("shard", F.pmod("draw", "shards")).drop("shards")
+
+
+def _sized(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """The sharded rows as a narrow stored table, with a ``size`` in place of the text."""
+    return stage(_sharded(docs, sources, seed, row=F.struct("doc_id"), size=word_count("text")))
+
+
+def _looked_up(rows: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A left join with a stored table of sources or of shards, broadcast if it is small enough."""
+    entry_bytes = F.zeroifnull(F.octet_length("source.name")) + _ROW_OVERHEAD_BYTES
+    if (lookup.agg(F.sum(entry_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(by), "left")
+    return join_salted(rows, lookup, by, salt_by=["draw"])
+
+
+def _cuts(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Each shard's quota, with the documents in which its stretch ``opens`` and ``closes``.
+
+    Repeated rows have one draw and lie side by side, so they are placed in the ring as one entry:
+    so many ``rows`` of one ``size`` from a ``position`` on.
+    """
+    shards = stage(sized.groupBy(*_SHARD).agg(F.sum("size").alias("shard_size")))
+    quotas = _quotas(shards, weights, mix)
+    entries = sized.groupBy(*_SHARD, "draw", "size").agg(F.count("*").alias("rows"))
+    words, position = F.col("size") * F.col("rows"), F.col("position")
     in_ring = (
-        Window.partitionBy("source", "shard")
+        Window.partitionBy(*_SHARD)
         .orderBy("draw")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        rows.join(_quotas(shards, weights, mix), ["source", "shard"])
-        .withColumn("position", F.sum("size").over(in_ring) - F.col("size"))
-        .withColumn("spans", _selected_spans(mix.max_passes))
-        .withColumn("taken", F.aggregate("spans.words", F.lit(0).cast("long"), lambda a, b: a + b))
+
+    def entry_at(place: str) -> Column:
+        holds = F.try_mod(place, "shard_size").between(position, position + words - 1)
+        return F.max(F.when(holds, F.struct("draw", "position", "size", "rows")))
+
+    return stage(
+        entries.join(quotas, _SHARD)
+        .withColumn("position", F.sum(words).over(in_ring) - words)
+        .groupBy(*quotas.columns)
+        .agg(entry_at("begin").alias("opens"), entry_at("end").alias("closes"))
     )
 
 
-def _source_key() -> Column:
-    """The source within a struct, in which a null joins with a null."""
-    return F.struct(F.col("source").cast("string").alias("name")).alias("source")
+def _selected(rows: DataFrame, cuts: DataFrame, mix: Mix) -> DataFrame:
+    """Sharded rows with their shard's ``cuts``, and for those at a ``cut`` the ``cut_spans``."""
+    at_cut = [F.when(F.col("draw") == end["draw"], end) for end in map(F.col, ("opens", "closes"))]
+    rows = _looked_up(rows, cuts, _SHARD).withColumn("cut", F.coalesce(*at_cut))
+    numbered = rows.withColumn("rows_below", F.lit(0))
+    if not cuts.where(F.greatest("opens.rows", "closes.rows") > 1).isEmpty():
+        is_repeated = F.zeroifnull("cut.rows") > 1
+        numbered = numbered.where(~is_repeated).unionByName(_numbered(rows.where(is_repeated)))
+    spans = _spans_at_cut(mix.max_passes)
+    return numbered.withColumn("cut_spans", F.when(F.isnotnull("cut"), spans))
 
 
-def _sharded(docs: DataFrame, row: Column, seed: int) -> DataFrame:
-    """Each ``row`` with its ``source``, ``size``, ``shard``, and ``draw`` within the shard."""
-    shard_count = F.ceil(F.sqrt(F.count("*"))).alias("shards")
-    sources = stage(docs.select(_source_key()).groupBy("source").agg(shard_count))
-    rows = docs.select(
-        row.alias("row"),
-        _source_key(),
-        word_count("text").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    )
-    entry_bytes = F.zeroifnull(F.octet_length("source.name")) + _ROW_OVERHEAD_BYTES
-    if (sources.agg(F.sum(entry_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
-        rows = rows.join(F.broadcast(sources), "source")
-    else:
-        rows = join_salted(rows, sources, ["source"], salt_by=["draw"])
-    return rows.withColumn("shard", F.pmod("draw", "shards")).drop("shards")
+def _numbered(repeated: DataFrame) -> DataFrame:
+    """Tell the rows of one draw apart by ``rows_below``, without gathering them in one task."""
+    rows = stage(repeated.withColumn("serial", F.monotonically_increasing_id()))
+    places = value_positions(rows, "serial", ["source", "draw"])
+    return rows.join(places.select("serial", "rows_below"), "serial").drop("serial")
 
 
 def _quotas(shards: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -170,13 +224,25 @@ def _targets(shards: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     return sources.withColumn("target", target).drop("weight")
 
 
-def _selected_spans(max_passes: int) -> Column:
-    """Where the selected stretch meets the row's words, on each lap of the ring."""
+def _span(first_word: Column, words: Column) -> Column:
+    return F.struct(first_word.cast("long").alias("first_word"), words.cast("long").alias("words"))
+
+
+def _whole_spans(size: Column, has_words: Column) -> Column:
+    """A span of ``size`` for each lap on which the selected stretch passes over an uncut row."""
+    laps = F.expr("int(`end` div shard_size) + int(draw < closes.draw) - int(draw < opens.draw)")
+    return F.array_repeat(_span(F.lit(0), size), F.when(has_words, laps).otherwise(0))
+
+
+def _spans_at_cut(max_passes: int) -> Column:
+    """Where the selected stretch meets the words of a row at a cut, on each lap of the ring."""
+    size = F.col("cut.size")
+    position = F.col("cut.position") + F.col("rows_below") * size
 
     def on_lap(lap: Column) -> Column:
-        start = F.col("position") + lap * F.col("shard_size")
-        first, end = F.greatest(start, "begin"), F.least(start + F.col("size"), "end")
-        return F.struct((first - start).alias("first_word"), (end - first).alias("words"))
+        start = position + lap * F.col("shard_size")
+        first, end = F.greatest(start, "begin"), F.least(start + size, "end")
+        return _span(first - start, end - first)
 
     laps = F.sequence(F.lit(0), F.lit(max_passes))
     return F.filter(F.transform(laps, on_lap), lambda span: span["words"] > 0)
