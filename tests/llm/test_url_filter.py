@@ -71,9 +71,11 @@ def test_deeply_nested_and_tied_rules_across_slices_equal_brute_force(spark):
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_a_key_that_holds_most_rows_is_swept_by_several_tasks(spark):
+@pytest.mark.parametrize("row", ["id", "0 AS id"], ids=["distinct_rows", "one_repeated_row"])
+def test_a_key_that_holds_most_rows_is_swept_by_several_tasks(spark, row):
     prefixes = table(spark, "prefix string", [("h",), ("hot",), ("hotter",)])
-    swept = with_prefixes(spark.range(8_000), F.lit("hot"), prefixes)
+    keys = spark.range(8_000, numPartitions=8).selectExpr(row)
+    swept = with_prefixes(keys, F.lit("hot"), prefixes)
     rows = swept.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert rows["stack"].map(len).eq(2).all() and rows.row_id.nunique() == 8_000
     assert rows.task.value_counts(normalize=True).max() < 0.6

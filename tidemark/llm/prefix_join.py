@@ -51,7 +51,11 @@ def with_prefixes(rows: DataFrame, key: Column, prefixes: DataFrame) -> DataFram
 
 
 def _sliced_events(rows: DataFrame, key: Column, prefixes: DataFrame) -> DataFrame:
-    """Keys and interval ends in even slices of the order; a frequent key spans several."""
+    """Keys and interval ends in even slices of the order; a frequent key spans several.
+
+    Rows that are equal throughout are told apart by the partition they come from, which a retried
+    task finds the same.
+    """
     start = F.col("prefix").cast("binary")
     both_ends = F.stack(
         F.lit(2), start, F.lit(_PUSH), F.concat(start, F.lit(_ABOVE_ALL)), F.lit(_POP)
@@ -60,9 +64,9 @@ def _sliced_events(rows: DataFrame, key: Column, prefixes: DataFrame) -> DataFra
     keys = rows.select(
         key.cast("binary").alias("position"), F.lit(_READ).alias("step"), F.struct("*").alias("row")
     )
-    events = keys.unionByName(ends, allowMissingColumns=True).withColumns(
-        {"turn": -F.col("step"), "salt": F.xxhash64(F.col("row").cast("string"))}
-    )
+    salt = F.xxhash64(F.col("row").cast("string"), F.spark_partition_id())
+    events = keys.unionByName(ends, allowMissingColumns=True)
+    events = events.withColumns({"turn": -F.col("step"), "salt": salt})
     sliced = with_slices(events, ["position", "turn", "salt"]).drop("turn", "salt")
     return stage(sliced.withColumn("row_id", F.monotonically_increasing_id()))
 
