@@ -70,6 +70,14 @@ def test_round_trip_with_positions_across_shards(spark, tokenizer_file, written)
     assert read_shard_table(spark, str(written[0])).count() > 8
 
 
+def test_one_repeated_row_fills_several_shards(spark, tokenizer_file, tmp_path):
+    docs = spark.range(4_000, numPartitions=8).selectExpr("7L AS doc_id", "'one two' AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file, 1, Layout(shard_text_bytes=4_000))
+    assert max(shard.n_docs for shard in read_shard_table(spark, str(tmp_path)).collect()) <= 1_500
+    starts = sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect())
+    assert starts == list(range(0, 12_000, 3))
+
+
 def test_files_are_ordered_encoded_and_indexed(written):
     folder, encoding = written
     files = [pq.ParquetFile(path) for path in sorted(folder.glob("tokens/part-*"))]

@@ -76,10 +76,11 @@ def write_token_files(
     spark = docs.sparkSession
     shards = math.ceil(corpus_bytes(docs) / layout.shard_text_bytes)
     shards = min(max(shards, spark.sparkContext.defaultParallelism), MAX_SHARDS)
+    # The partition that a row comes from lets the repeats of one row fill several shards.
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("tie", F.xxhash64("text"))
-        .repartitionByRange(shards, "doc_id", "tie")
+        .withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange(shards, "doc_id", "tie", "origin")
         .sortWithinPartitions("doc_id", "tie")
     )
     tokens = tokenize_in_order(ordered, tokenizer_file, end_id)
