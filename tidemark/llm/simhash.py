@@ -18,6 +18,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _HASH_SEED = 42
+_MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -66,17 +67,57 @@ def drop_near_duplicates(
 
     Of several rows with that id, the one whose text sorts first stays. Null and empty texts are
     copies of one another. Rows without an id all stay.
+
+    The ids to drop are packed into blocks of 64 consecutive ones, and counted. Up to a million
+    blocks are broadcast, which leaves the texts in place; beyond that these are shuffled by id.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .withColumn("place", place)
-        .where(F.col("place") == 1)
-        .join(keepers.distinct(), "doc_id", "left_semi")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna()
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = stage(groups.groupBy("doc_id").agg(leads, (F.count("*") > 1).alias("repeats")))
+    blocks = stage(_id_blocks(ids))
+    count, any_repeated = blocks.agg(F.count("*"), F.bit_or("repeated")).first()
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    if count > _MAX_BROADCAST_BLOCKS:
+        kept = _first_of_each_id(rows).join(ids.where("leads"), "doc_id", "left_semi")
+        return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
+
+    marked = rows.withColumn("block", _id_block()).join(F.broadcast(blocks), "block", "left")
+    kept = marked.where(~_id_is_in("dropped") & ~_id_is_in("repeated"))
+    if any_repeated:
+        kept = kept.union(_first_of_each_id(marked.where(_id_is_in("repeated"))))
+    return kept.select("row.*")
+
+
+def _id_blocks(ids: DataFrame) -> DataFrame:
+    """Per ``block`` that has any, the bits of its ``dropped`` and its kept ``repeated`` ids."""
+    leads = F.col("leads")
+    return (
+        ids.where(~leads | F.col("repeats"))
+        .groupBy(_id_block().alias("block"))
+        .agg(
+            F.bit_or(F.when(~leads, _id_bit())).alias("dropped"),
+            F.bit_or(F.when(leads, _id_bit())).alias("repeated"),
+        )
     )
-    return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
+
+
+def _id_block() -> Column:
+    return F.shiftright("doc_id", 6)
+
+
+def _id_bit() -> Column:
+    return F.expr("shiftleft(1L, int(doc_id & 63))")
+
+
+def _id_is_in(bits: str) -> Column:
+    return F.zeroifnull(F.col(bits).bitwiseAND(_id_bit())) != 0
+
+
+def _first_of_each_id(rows: DataFrame) -> DataFrame:
+    """Spark keeps one row per id and task ahead of the shuffle, so a frequent id is no burden."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def _fingerprint(shingle_words: int, text: bytes) -> int:
