@@ -42,10 +42,10 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+def in_small_batches(spark: SparkSession, megabytes: int = 8) -> AbstractContextManager[None]:
     """Settings for memory-hungry actions, in which Spark would hold thousands of texts at once."""
     settings = {
-        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        "spark.sql.execution.arrow.maxBytesPerBatch": f"{megabytes}m",
         "spark.sql.parquet.columnarReaderBatchSize": "256",
     }
     return session_settings(spark, settings)

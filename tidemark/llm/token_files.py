@@ -20,6 +20,8 @@ from tidemark.llm.tokenizing import TOKEN_SCHEMA, tokenize_in_order
 # Bounds the shard table, which readers broadcast.
 MAX_SHARDS = 1_000_000
 
+# Encoding a batch of texts takes about ten times its size.
+_BATCH_MEGABYTES = 4
 _SHARD_SCHEMA = (
     "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, longest long, "
     "shard_start long"
@@ -84,7 +86,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "tie")
     )
     tokens = tokenize_in_order(ordered, tokenizer_file, end_id)
-    with in_small_batches(spark):
+    with in_small_batches(spark, _BATCH_MEGABYTES):
         tokens.write.options(**layout.writer_options).parquet(f"{folder}/tokens")
 
     by_shard = _read_tokens(spark, folder).groupBy("shard")

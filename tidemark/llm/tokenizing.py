@@ -47,6 +47,8 @@ def tokenize_in_order(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
             }
             yield pa.record_batch(columns)
             tokens_so_far += len(ids)
+            # The remembered words grow with each batch, so their old memory cannot be used again.
+            pa.default_memory_pool().release_unused()
         # The worker lives on, and Arrow would keep the memory of the remembered words for it.
         del encoder
         pa.default_memory_pool().release_unused()
@@ -109,13 +111,27 @@ class _Memo:
     def look_up(self, strings: pa.Array) -> pa.ListArray:
         if self._strings.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        known, lists = len(self._strings), [self._ids]
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        for start in range(known, len(coded.dictionary), _WORDS_PER_STEP):
-            new = coded.dictionary[start : start + _WORDS_PER_STEP].to_numpy(zero_copy_only=False)
-            lists.append(pa.array(list(map(self._encode, new)), _ID_LIST))
-        self._strings, self._ids = coded.dictionary, pa.concat_arrays(lists)
-        return self._ids.take(coded.indices[known:])
+        wanted = strings.dictionary_encode()
+        places = self._places(wanted.dictionary)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._strings) + np.arange(len(unknown))
+        self._learn(wanted.dictionary.take(unknown))
+        return self._ids.take(places[wanted.indices.to_numpy()])
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each string is remembered, or -1. Only these few go into a hash table."""
+        found = pc.index_in(self._strings, distinct).fill_null(-1).to_numpy()
+        places, remembered = np.full(len(distinct), -1), np.flatnonzero(found >= 0)
+        places[found[remembered]] = remembered
+        return places
+
+    def _learn(self, new: pa.Array) -> None:
+        lists = [self._ids]
+        for start in range(0, len(new), _WORDS_PER_STEP):
+            step = new[start : start + _WORDS_PER_STEP].to_numpy(zero_copy_only=False)
+            lists.append(pa.array(list(map(self._encode, step)), _ID_LIST))
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays(lists)
 
     def _forget(self) -> None:
         self._strings, self._ids = pa.array([], pa.string()), pa.array([], _ID_LIST)
