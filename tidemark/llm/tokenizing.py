@@ -73,7 +73,7 @@ class TextEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._ids_of = partial(_ids_of, tokenizer)
-        self._letter_runs, self._others = _Memo(_letter_encoder(tokenizer)), _Memo(self._ids_of)
+        self._letter_runs, self._others = IdMemo(_letter_encoder(tokenizer)), IdMemo(self._ids_of)
         by_word = sum(map(self._ids_of, _SPACING_PROBE.split()), [])
         self._drops_spaces = by_word == self._ids_of(_SPACING_PROBE)
         probes = [*_PLAIN_PROBES, *map(str, tokenizer.get_added_tokens_decoder().values())]
@@ -101,7 +101,7 @@ class TextEncoder:
         return _joined(parts, np.arange(0, len(parts) + 1, 2))
 
 
-class _Memo:
+class IdMemo:
     """The ids of the strings seen so far, forgotten whenever they outgrow ``_REMEMBERED_BYTES``."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
@@ -109,6 +109,7 @@ class _Memo:
         self._forget()
 
     def look_up(self, strings: pa.Array) -> pa.ListArray:
+        """The ids of each string, encoding those that are not remembered."""
         if self._strings.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         wanted = strings.dictionary_encode()
