@@ -18,8 +18,11 @@ _QUERIES = {
         queries.benchmark_leaks,
         queries.repeated_passages,
         queries.near_duplicates,
+        queries.looping_texts,
+        queries.collocations,
         queries.source_mix,
         queries.token_digests,
+        queries.packed_pieces,
     )
 }
 

@@ -1,19 +1,23 @@
 """The corpus operators as ready-made queries over a data folder, with their production settings."""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.collocations import mine_collocations
 from tidemark.llm.corpus import read_benchmark, read_documents, read_labels, read_pages
 from tidemark.llm.decontamination import with_benchmark_matches
 from tidemark.llm.language_id import fit_language_model, with_language
 from tidemark.llm.mixing import cyclic_weights, plan_mix
+from tidemark.llm.packing import Packing, cut_into_pieces, with_places
 from tidemark.llm.passage_dedup import with_repeats_removed
+from tidemark.llm.periodic_runs import with_periodic_runs
 from tidemark.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from tidemark.llm.quality_rules import learn_quality_rules, with_quality_verdict
 from tidemark.llm.simhash import near_duplicate_groups
-from tidemark.llm.texts import WORD, in_small_batches, text_bytes
+from tidemark.llm.texts import SPACE, WORD, in_small_batches, text_bytes
 from tidemark.llm.token_files import read_token_files, token_checksum, write_token_files
 from tidemark.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model, with_toxicity
 from tidemark.llm.training import in_fold
@@ -32,6 +36,9 @@ SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 GOOD_FROM = 0.3
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+PACKING_TOKENIZER_NAME = "byte_bpe_50k.json"
+PACKING_END_ID = 2
+SEQUENCE_TOKENS = 1_024
 
 # The documents that each model is not trained on, so that it can be measured: a fold, of how many.
 LANGUAGE_TEST_FOLD = (2, 4)
@@ -192,6 +199,95 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most strongly."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "words": "n"}
+    best = mine_collocations(read_documents(spark, data_dir)).withColumnsRenamed(short_names)
+    return best.select("lang", "rank", "phrase", *short_names.values(), "score", "path_words")
+
+
+COLLOCATIONS_SQL = rf"""
+    WITH pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS w
+        FROM (
+            SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+                translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+                '[.,;:!?\x0A-\x0D]'
+            )) AS piece
+            FROM documents
+        )
+    ),
+    counts AS (
+        SELECT lang, words, count(*) AS a
+        FROM (
+            SELECT lang, unnest(flatten([
+                [w[i:i + more] FOR i IN range(1, len(w) - more + 1)] FOR more IN range(3)
+            ])) AS words
+            FROM pieces
+        )
+        GROUP BY ALL
+    ),
+    candidates AS (FROM counts WHERE len(words) > 1 AND a >= 10),
+    inside AS (SELECT lang, unnest([words[:-2], words[2:]]) AS words, a FROM candidates),
+    scored AS (
+        SELECT DISTINCT ON (c.lang, c.words) c.lang, c.words, c.a, l.a AS l, r.a AS r,
+               (1000000 * c.a::HUGEINT * c.a // (l.a::HUGEINT * r.a))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+        JOIN counts l ON l.lang = c.lang AND l.words = c.words[:cut]
+        JOIN counts r ON r.lang = c.lang AND r.words = c.words[cut + 1:]
+        ORDER BY score, cut
+    ),
+    standing AS (
+        SELECT *, array_to_string(words, ' ') AS phrase FROM scored s
+        ANTI JOIN inside i ON i.lang = s.lang AND i.words = s.words AND 2 * i.a >= s.a
+    ),
+    sizes AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM standing JOIN sizes USING (lang) QUALIFY rank <= 2000
+"""
+
+
+def looping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats itself in a loop, and a digest of its text without the loops."""
+    return run_digests(_texts(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_NAME)
+    docs = _texts(spark, data_dir)
+    pieces = cut_into_pieces(docs, tokenizer_file, PACKING_END_ID, SEQUENCE_TOKENS)
+    digests = pieces.withColumn("ids_crc32", token_checksum("token_ids")).drop("token_ids")
+    return with_places(digests, Packing(SEQUENCE_TOKENS))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one that goes round most often, and two digests.
+
+    Of runs with equally many rounds the first counts, and without any its four columns are null.
+    """
+
+    def with_more_rounds(best: Column, run: Column) -> Column:
+        holds = best["length"] * run["period"] >= run["length"] * best["period"]
+        return F.when(holds, best).otherwise(run)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    uneven_space = rf"[\x09-\x0D]{SPACE}*| {SPACE}+"
+    kept_words = F.trim(F.regexp_replace(F.nvl("collapsed_text", F.lit("")), uneven_space, " "))
+    found = with_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), with_more_rounds)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model for the labelled documents of a data folder."""
     labels = _training_labels(read_labels(spark, data_dir), "toxic", TOXICITY_TEST_FOLD)
