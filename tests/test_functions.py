@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidemark.functions import aggregates, dates, formats, numeric, windows
+from tidemark.functions import aggregates, dates, formats, numeric
 
 
 def evaluate(spark, function, inputs, data_type="double"):
@@ -88,8 +88,3 @@ def test_hour_start_keeps_an_hour_that_the_session_zone_skips(spark):
 def test_long_date_text(spark):
     texts = evaluate(spark, dates.long_date_text, [dt.date(2026, 3, 3)], "date")
     assert texts == ["March 03, 2026"]
-
-
-def test_a_trailing_window_needs_a_row():
-    with pytest.raises(ValueError, match="at least one row"):
-        windows.trailing(0)

@@ -1,8 +1,8 @@
-"""Variances and covariances of returns from plain sums, for sliding windows.
+"""Variances and covariances of returns from plain sums, for trailing windows.
 
-Spark works a sliding frame out afresh for every row, and sums cost far less per step than running
-moments. Their usual weakness, cancellation, is met by counting in millionths: six-place returns are
-then whole numbers, and over a month of moves up to 300% every sum and product here is exact.
+Plain sums can be put together from the parts of a window. Their usual weakness, cancellation, is
+met by counting in millionths: six-place returns are then whole numbers, and over a month of moves
+up to 300% every sum and product here is exact.
 """
 
 import sys

@@ -28,13 +28,6 @@ def before(by: Sequence[str] = TICKER) -> WindowSpec:
     return in_date_order(by).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def trailing(rows: int, by: Sequence[str] = TICKER) -> WindowSpec:
-    """The last ``rows`` rows, ending with the current one."""
-    if rows < 1:
-        raise ValueError(f"a trailing window needs at least one row, not {rows}")
-    return in_date_order(by).rowsBetween(1 - rows, Window.currentRow)
-
-
 def whole_series(by: Sequence[str] = TICKER) -> WindowSpec:
     """Every row of the series."""
     return Window.partitionBy(*by)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import varies
 from tidemark.functions.moments import covariance_of_sums, deviation_of_sums, in_units
 from tidemark.functions.numeric import RATIO_PLACES, round_half_away
-from tidemark.functions.windows import in_date_order, trailing
+from tidemark.operators.rolling import with_trailing_sums
 from tidemark.operators.series import return_days
 
 
@@ -53,15 +53,11 @@ def rolling_index_correlation(returns: DataFrame, index: str, window: int = 30)
 
     It is null where either side stands still.
     """
-    own, market = F.col("x"), F.col("y")
-    products = {"xx": own * own, "yy": market * market, "xy": own * market}
-    sums = {name: F.sum(name).over(trailing(window)) for name in ("x", "y", *products)}
+    own, market = in_units("daily_return"), in_units("index_return")
+    values = {"x": own, "y": market, "xx": own * own, "yy": market * market, "xy": own * market}
     spreads = deviation_of_sums("days", "x", "xx") * deviation_of_sums("days", "y", "yy")
     return (
-        pair_with_index(returns, index)
-        .withColumns({"x": in_units("daily_return"), "y": in_units("index_return")})
-        .withColumns(products)
-        .withColumns(sums | {"days": F.least(F.row_number().over(in_date_order()), F.lit(window))})
+        with_trailing_sums(pair_with_index(returns, index), values, window)
         .where(F.col("days") == window)
         .withColumn("pearson", F.try_divide(covariance_of_sums("days", "x", "y", "xy"), spreads))
         .withColumn(f"correlation_{window}d", round_half_away("pearson", RATIO_PLACES))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import deviation
@@ -15,7 +15,8 @@ from tidemark.functions.numeric import (
     annualise,
     round_half_away,
 )
-from tidemark.functions.windows import TICKER, before, in_date_order, so_far, trailing
+from tidemark.functions.windows import TICKER, before, in_date_order, so_far
+from tidemark.operators.rolling import with_trailing_sums
 from tidemark.operators.series import return_days
 
 ROLLING_RETURNS = 30
@@ -24,23 +25,18 @@ ROLLING_RETURNS = 30
 _MAX_WEIGHT = 1e100
 
 
-def with_frame_moments(returns: DataFrame, frame: WindowSpec) -> DataFrame:
-    """Add ``frame_days``, ``mean`` and ``deviation`` of the returns in each row's ``frame``.
+def with_trailing_moments(returns: DataFrame, window: int, by: Sequence[str] = TICKER) -> DataFrame:
+    """Add ``days``, ``mean`` and ``deviation`` of each series' last ``window`` returns.
 
-    Nothing is carried from frame to frame, so a huge return leaves no rounding noise behind it.
+    A long window costs no more than a short one, and a huge return leaves no noise behind it.
     """
-    sums = {"frame_days": F.count("units"), "units": F.sum("units"), "squares": F.sum("squares")}
+    units = in_units("daily_return")
     moments = {
-        "mean": F.try_divide("units", "frame_days") / UNITS_PER_RETURN,
-        "deviation": deviation_of_sums("frame_days", "units", "squares") / UNITS_PER_RETURN,
+        "mean": F.col("units") / F.col("days") / UNITS_PER_RETURN,
+        "deviation": deviation_of_sums("days", "units", "squares") / UNITS_PER_RETURN,
     }
-    return (
-        returns.withColumn("units", in_units("daily_return"))
-        .withColumn("squares", F.col("units") * F.col("units"))
-        .withColumns({name: total.over(frame) for name, total in sums.items()})
-        .withColumns(moments)
-        .drop("units", "squares")
-    )
+    sums = with_trailing_sums(returns, {"units": units, "squares": units * units}, window, by)
+    return sums.withColumns(moments).drop("units", "squares")
 
 
 def with_rolling_volatility(
@@ -51,7 +47,7 @@ def with_rolling_volatility(
 ) -> DataFrame:
     """Add ``rolling_vol_<window>d``: the annualised population deviation over ``window`` rows."""
     volatility = round_half_away(annualise("deviation", periods), RETURN_PLACES)
-    moments = with_frame_moments(returns, trailing(window, by))
+    moments = with_trailing_moments(returns, window, by)
     return moments.select(*returns.columns, volatility.alias(f"rolling_vol_{window}d"))
 
 

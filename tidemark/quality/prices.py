@@ -10,7 +10,7 @@ from tidemark.functions.windows import in_date_order, so_far
 from tidemark.operators.calendar import trading_calendar, with_day_numbers
 from tidemark.operators.returns import with_daily_return
 from tidemark.operators.series import priced_days, return_days
-from tidemark.operators.volatility import with_frame_moments
+from tidemark.operators.volatility import with_trailing_moments
 
 
 def series_coverage(prices: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def stale_runs(prices: DataFrame, min_days: int = 5) -> DataFrame:
 
 def return_outliers(returns: DataFrame, window: int = 30, limit: float = 6.0) -> DataFrame:
     """Returns more than ``limit`` deviations from the mean of the ``window`` returns before."""
-    recent = in_date_order().rowsBetween(-window, -1)
-    checked = with_frame_moments(return_days(returns), recent)
+    day_before = {name: F.lag(name).over(in_date_order()) for name in ("days", "mean", "deviation")}
+    checked = with_trailing_moments(return_days(returns), window).withColumns(day_before)
     z_score = F.try_divide(F.col("daily_return") - F.col("mean"), "deviation")
     return (
         checked.withColumn("z_score", z_score)
-        .where((F.col("frame_days") == window) & (F.abs("z_score") > limit))
+        .where((F.col("days") == window) & (F.abs("z_score") > limit))
         .select("trade_date", "ticker", "daily_return", "z_score")
     )
 

@@ -7,6 +7,7 @@ from tidemark.functions import dates, formats, numeric, windows
 from tidemark.functions.aggregates import deviation
 from tidemark.operators import calendar
 from tidemark.operators.quotes import feed_prices
+from tidemark.operators.rolling import with_moving_average
 from tidemark.operators.series import DAY_KEY, priced_days, return_days, stack, with_clean_closes
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.loads import delivered_prices
@@ -211,8 +212,8 @@ LOG_GROWTH_SQL = f"""
 
 def moving_mean_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each ticker's last 30 returns, day by day."""
-    mean = F.avg("daily_return").over(windows.trailing(30))
-    return return_days(daily_returns(spark, data_dir)).withColumn("mean_return_30d", mean)
+    returns = return_days(daily_returns(spark, data_dir))
+    return with_moving_average(returns, "daily_return", 30, "mean_return_30d")
 
 
 MOVING_MEAN_RETURN_SQL = f"""
