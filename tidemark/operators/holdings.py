@@ -1,16 +1,17 @@
 """The value and the returns of portfolios whose lots are bought once and held.
 
-A portfolio's value is the running sum of what it paid for its lots and of what they gained from
-close to close. So a lot needs a row only on the dates on which its own ticker has a close, and a
-stale price never has to be carried along the other tickers' dates.
+Every held ticker is aligned once on the market's calendar, with its last close carried over gaps. A
+portfolio's value on a date is then simply the sum of its lots' values, which owes nothing to
+earlier dates: a wild close leaves no rounding error behind.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start, month_text
 from tidemark.functions.numeric import RETURN_PLACES, finite, is_positive, round_half_away
 from tidemark.functions.windows import before, in_date_order, so_far
+from tidemark.operators.calendar import align_to_calendar
 from tidemark.operators.membership import cut_to_period, in_parts, join_members
 from tidemark.operators.series import pack
 from tidemark.operators.skew import join_salted, with_group_figures
@@ -30,7 +31,7 @@ def holdings_value(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame
     portfolio's period. Lots without such a close or without a positive amount are ignored.
     ``day_factor`` is 1 plus the return of the lots held before, so a purchase does not move it.
     """
-    return _daily_values(_lot_days(holdings, portfolios, prices))
+    return _daily_values(_lot_days(_bought(holdings, portfolios, prices))).drop("last_part")
 
 
 def monthly_attribution(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
@@ -39,44 +40,45 @@ def monthly_attribution(holdings: DataFrame, portfolios: DataFrame, prices: Data
     A day's gain counts in proportion to the month's growth before it, so that the contributions add
     up to the portfolio's compounded return of the month.
     """
-    position = ["portfolio_id", "ticker"]
-    position_days = stage(
-        _lot_days(holdings, portfolios, prices)
-        .groupBy(*position, "part", "trade_date")
-        .agg(*[F.sum(name).alias(name) for name in ("lots", "cost", "gain", "value")])
-    )
+    lot_days = _lot_days(_bought(holdings, portfolios, prices))
     growth_before = F.product("day_factor").over(before([*_PORTFOLIO, "month"]))
     previous_value = F.lag("market_value").over(in_date_order(_PORTFOLIO))
     days = stage(
-        _daily_values(position_days)
+        _daily_values(lot_days)
         .withColumn("month", month_start())
         .withColumn("gain_weight", F.try_divide(F.nvl(growth_before, F.lit(1.0)), previous_value))
-        .withColumn("last_month", F.max("month").over(Window.partitionBy(*_PORTFOLIO)))
+        .select(*_DAY, "last_part", "month", "market_value", "gain_weight")
     )
-    traded_months = (
-        position_days.join(days.select(*_DAY, "month", "gain_weight", "last_month"), _DAY)
-        .groupBy(*position, "last_month", F.col("month").alias("traded_month"))
+    # Each part of a large portfolio gets its own copy of the days.
+    copies = days.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    return (
+        lot_days.groupBy(*_DAY, "part", "ticker")
+        .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain"))
+        .join(copies, [*_DAY, "part"])
+        .groupBy(*_PORTFOLIO, "month", "ticker")
         .agg(
             F.max_by("value", "trade_date").alias("closing_value"),
-            F.sum(F.col("gain") * F.col("gain_weight")).alias("earned"),
+            F.max_by("market_value", "trade_date").alias("market_value"),
+            F.zeroifnull(F.sum(F.col("gain") * F.col("gain_weight"))).alias("earned"),
+        )
+        .select(
+            "portfolio_id",
+            month_text("month").alias("year_month"),
+            "ticker",
+            "closing_value",
+            F.try_divide("closing_value", "market_value").alias("weight"),
+            round_half_away("earned", RETURN_PLACES).alias("contribution"),
         )
     )
 
-    # A month in which a ticker has no close repeats the value of its last traded one.
-    next_traded = F.lead("traded_month").over(Window.partitionBy(*position).orderBy("traded_month"))
-    held_months = traded_months.withColumn(
-        "held_until", F.coalesce(F.add_months(next_traded, -1), "last_month")
-    ).withColumn("month", F.explode(F.expr("sequence(traded_month, held_until, INTERVAL 1 MONTH)")))
-    closing = F.max_by("market_value", "trade_date").alias("market_value")
-    month_ends = days.groupBy(*_PORTFOLIO, "month").agg(closing)
-    earned = F.coalesce(F.when(F.col("month") == F.col("traded_month"), F.col("earned")), F.lit(0))
-    return join_salted(held_months, month_ends, [*_PORTFOLIO, "month"], ["ticker"], "inner").select(
-        "portfolio_id",
-        month_text("month").alias("year_month"),
-        "ticker",
-        "closing_value",
-        F.try_divide("closing_value", "market_value").alias("weight"),
-        round_half_away(earned, RETURN_PLACES).alias("contribution"),
+
+def current_weights(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each held ticker's ``weight`` on its portfolio's last date, and their ``member_count``."""
+    last_value = F.sum(F.col("units") * F.element_at("closes", -1)).alias("value")
+    positions = _bought(holdings, portfolios, prices).groupBy(*_PORTFOLIO, "ticker").agg(last_value)
+    totals = [F.sum("value").alias("total"), F.count("*").alias("member_count")]
+    return with_group_figures(stage(positions), _PORTFOLIO, totals, salt_by=["ticker"]).select(
+        *_PORTFOLIO, "ticker", "member_count", F.try_divide("value", "total").alias("weight")
     )
 
 
@@ -101,43 +103,63 @@ def _orders(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     return stage(dated.withColumn("start_date", F.greatest("start_date", "valid_from")))
 
 
-def _lot_days(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per order and close from its purchase on: its ``value``, and either its cost or its gain."""
-    closes = pack(prices.where(is_positive("close_price")), {"closes": "close_price"})
-    bought = cut_to_period(join_members(closes, _orders(holdings, portfolios)), ["closes"])
-    units, place, close = F.col("units"), F.col("place"), F.col("close")
+def _bought(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
+    """The filled orders: their ``units``, packed ``closes``, and the place of the ``first``.
+
+    ``is_fresh`` tells, for each close, whether it is that day's own or a carried one.
+    """
+    orders = _orders(holdings, portfolios)
+    usable = prices.where(is_positive("close_price"))
+    days = align_to_calendar(usable, orders.select("ticker").distinct()).select(
+        "trade_date",
+        "ticker",
+        F.coalesce("close_price", "previous_close").alias("closes"),
+        F.isnotnull("close_price").alias("is_fresh"),
+    )
+    series = pack(days.dropna(), {"closes": "closes", "is_fresh": "is_fresh"})
+    return (
+        cut_to_period(join_members(series, orders), ["closes", "is_fresh"])
+        .withColumn("first", F.array_position("is_fresh", True).cast("int") - 1)
+        .withColumn("units", F.col("shares") + F.col("budget") / F.get("closes", "first"))
+        .where(is_positive("units"))
+    )
+
+
+def _lot_days(bought: DataFrame) -> DataFrame:
+    """Per order and date from its purchase on: its ``cost``, ``value`` and, later, its ``gain``."""
+    units, place, close, first = map(F.col, ("units", "place", "close", "first"))
     return (
         in_parts(bought)
-        .withColumn("units", F.col("shares") + F.col("budget") / F.get("closes", 0))
         .select("*", F.posexplode("closes").alias("place", "close"))
+        .where(place >= first)
         .select(
             "portfolio_id",
             "part",
             "ticker",
             F.date_from_unix_date(F.get("days", place)).alias("trade_date"),
-            F.when(place == 0, F.col("lots")).alias("lots"),
-            F.when(place == 0, units * close).alias("cost"),
-            (units * (close - F.get("closes", place - 1))).alias("gain"),
+            F.get("is_fresh", place).alias("is_fresh"),
+            "lots",
+            (units * F.get("closes", first)).alias("cost"),
             (units * close).alias("value"),
+            F.when(place > first, units * close).alias("older_value"),
+            F.when(place > first, units * (close - F.get("closes", place - 1))).alias("gain"),
         )
     )
 
 
 def _daily_values(lot_days: DataFrame) -> DataFrame:
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lots", "cost", "gain")]
-    by_part = lot_days.groupBy(*_DAY, "part").agg(*sums)
-    history = so_far(_PORTFOLIO)
-    totals = {
-        "lots": F.sum("lots").over(history),
-        "invested": F.sum("cost").over(history),
-        "market_value": F.sum(F.col("cost") + F.col("gain")).over(history),
-    }
-    previous_value = F.lag("market_value").over(in_date_order(_PORTFOLIO))
+    figures = [F.sum(name).alias(name) for name in ("lots", "cost", "value", "older_value")]
+    figures.append(F.bool_or("is_fresh").alias("is_fresh"))
+    day_factor = F.try_divide("older_value", F.lag("value").over(in_date_order(_PORTFOLIO)))
     return (
-        by_part.repartition(*_PORTFOLIO)
+        lot_days.groupBy(*_DAY, "part")
+        .agg(*figures)
+        .repartition(*_PORTFOLIO)
         .groupBy(*_DAY)
-        .agg(*sums)
-        .withColumns(totals)
-        .withColumn("day_factor", 1 + F.zeroifnull(F.try_divide("gain", previous_value)))
-        .select(*_DAY, *totals, "day_factor", F.product("day_factor").over(history).alias("growth"))
+        .agg(*figures, F.max("part").alias("last_part"))
+        .where("is_fresh")
+        .withColumn("day_factor", F.nvl(day_factor, F.lit(1.0)))
+        .withColumn("growth", F.product("day_factor").over(so_far(_PORTFOLIO)))
+        .withColumnsRenamed({"cost": "invested", "value": "market_value"})
+        .drop("older_value", "is_fresh")
     )

@@ -87,6 +87,12 @@ def cut_to_period(held: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
+def value_on(day: Column, values: str) -> Column:
+    """The element of a packed series' ``values`` for a date; null if it has none."""
+    place = _days_before(day, if_open=F.lit(0))
+    return F.when(F.get("days", place) == F.unix_date(day), F.get(values, place))
+
+
 def in_parts(series: DataFrame) -> DataFrame:
     """Gather the packed series of each portfolio, those of a large one in several ``part``s.
 
@@ -123,7 +129,7 @@ def with_holder_counts(days: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def _days_before(bound: str, if_open: Column) -> Column:
+def _days_before(bound: Column | str, if_open: Column) -> Column:
     """How many packed days precede a bound, by binary search; there are under 2 ** 22 dates."""
     day = F.unix_date(bound)
 

@@ -1,11 +1,17 @@
-"""Portfolios as they were actually bought: their value, and what made their returns."""
+"""Portfolios as they were bought or might be traded: their value, returns and risk."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import holdings
+from tidemark.operators import held_risk, holdings
+from tidemark.plans.backtest import backtest_rebalancing
 from tidemark.queries import sql_parts as sql
+from tidemark.queries.returns import daily_returns
+from tidemark.queries.settings import MARKET_INDEX
+from tidemark.runtime import new_run_folder
 from tidemark.sources.tables import read_holdings, read_portfolios, read_prices
 
+_POSITION = "PARTITION BY portfolio_id, ticker ORDER BY trade_date"
+
 # lot_days: every bought lot on every date of its portfolio; valued: the portfolio on those dates.
 _VALUED = f"""
     usable AS (FROM stock_prices WHERE {sql.positive("close_price")}),
@@ -80,3 +86,101 @@ MONTHLY_ATTRIBUTION_SQL = f"""
            {sql.away("coalesce(sum(gain / previous_value * growth_before), 0)", 6)} AS contribution
     FROM positions JOIN linked USING (portfolio_id, trade_date) GROUP BY 1, 2, 3
 """
+
+
+def against_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held portfolio's monthly return, tracking error and beta against the market index."""
+    values = holdings_value(spark, data_dir)
+    return held_risk.against_index(values, read_prices(spark, data_dir), MARKET_INDEX)
+
+
+AGAINST_INDEX_SQL = f"""
+    WITH {_VALUED},
+    paired AS (
+        SELECT portfolio_id, {sql.MONTH} AS year_month, day_factor,
+               close_price / lag(close_price) OVER history AS move
+        FROM valued ASOF LEFT JOIN (FROM usable WHERE ticker = '{MARKET_INDEX}') USING (trade_date)
+        WINDOW history AS (PARTITION BY portfolio_id ORDER BY trade_date)
+        QUALIFY row_number() OVER history > 1
+    )
+    SELECT portfolio_id, year_month, count(*) AS days, product(day_factor) AS portfolio_factor,
+           if(count(move) = days, product(move), NULL) AS index_factor,
+           if(count(move) = days, {sql.away("stddev_pop(day_factor - move) * sqrt(252)", 6)}, NULL)
+               AS tracking_error,
+           if(count(move) = days AND max(move) - min(move) > 1e-9,
+              {sql.away("regr_slope(day_factor, move)", 6)}, NULL) AS beta
+    FROM paired GROUP BY portfolio_id, year_month
+"""
+
+
+def tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of each portfolio's current holdings would have lost on its worst 5% of past days."""
+    weights = holdings.current_weights(*_inputs(spark, data_dir))
+    return held_risk.tail_risk(weights, daily_returns(spark, data_dir))
+
+
+TAIL_RISK_SQL = f"""
+    WITH {sql.STORED},
+    weights AS (
+        SELECT portfolio_id, ticker, weight FROM ({MONTHLY_ATTRIBUTION_SQL})
+        QUALIFY year_month = max(year_month) OVER (PARTITION BY portfolio_id)
+    ),
+    tails AS (
+        SELECT portfolio_id, trade_date, sum(weight * daily_return ORDER BY ticker) AS outcome,
+               count(*) OVER (PARTITION BY portfolio_id) AS scenarios
+        FROM weights JOIN moves USING (ticker) GROUP BY portfolio_id, trade_date
+        QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY outcome, trade_date)
+                <= ceil(scenarios / 20)
+    )
+    SELECT portfolio_id, ticker, weight, scenarios,
+           weight * avg(coalesce(daily_return, 0)::DECIMAL(38, 6)) AS contribution,
+           max(outcome) AS var_95, avg(outcome) AS shortfall_95
+    FROM weights JOIN tails USING (portfolio_id) LEFT JOIN moves USING (ticker, trade_date)
+    GROUP BY portfolio_id, ticker, weight, scenarios
+"""
+
+
+def rebalancing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every portfolio back to equal weights each month; give turnover and realised gains."""
+    portfolios, prices = read_portfolios(spark, data_dir), read_prices(spark, data_dir)
+    return backtest_rebalancing(portfolios, prices, new_run_folder(spark, "backtest"))
+
+
+REBALANCING_BACKTEST_SQL = f"""
+    WITH {sql.MEMBERS},
+    complete AS (
+        SELECT portfolio_id, ticker, trade_date, close_price,
+               count(DISTINCT ticker) OVER (PARTITION BY portfolio_id) AS parts
+        FROM members JOIN stock_prices USING (ticker)
+        WHERE {sql.positive("close_price")} AND {sql.IN_PERIOD}
+        QUALIFY count(*) OVER (PARTITION BY portfolio_id, trade_date) = parts
+    ),
+    moved AS (
+        SELECT *, close_price / lag(close_price) OVER ({_POSITION}) AS move
+        FROM (
+            FROM complete
+            QUALIFY trade_date = min(trade_date) OVER (PARTITION BY portfolio_id, {sql.MONTH})
+        )
+    ),
+    positions AS (
+        SELECT *, product(coalesce(growth, 10000)) OVER ({_POSITION}) AS market_value,
+               market_value / parts / close_price AS held
+        FROM (SELECT *, avg(move) OVER (PARTITION BY portfolio_id, trade_date) AS growth FROM moved)
+    ),
+    trades AS (
+        SELECT *, sum(greatest(units, 0)) OVER ({_POSITION}) AS bought,
+               sum(greatest(-units, 0)) OVER ({_POSITION}) AS sold
+        FROM (SELECT *, held - lag(held, 1, 0) OVER ({_POSITION}) AS units FROM positions)
+    ),
+    gains AS (
+        SELECT portfolio_id, s.trade_date, sum((s.close_price - b.close_price) * greatest(
+                   least(s.sold, b.bought) - greatest(s.sold + s.units, b.bought - b.units), 0
+               )) AS gain
+        FROM trades s JOIN trades b USING (portfolio_id, ticker) GROUP BY ALL
+    )
+    SELECT portfolio_id, trade_date, max(market_value) AS market_value,
+           {sql.away("sum(greatest(-units, 0) * close_price) / max(market_value)", 6)} AS turnover,
+           {sql.away("gain", 4)} AS realised_gain,
+           10000 + sum(gain) OVER (PARTITION BY portfolio_id ORDER BY trade_date) AS cost_basis
+    FROM trades JOIN gains USING (portfolio_id, trade_date) GROUP BY portfolio_id, trade_date, gain
+"""
