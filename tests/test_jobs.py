@@ -2,7 +2,6 @@
 
 import csv
 import datetime as dt
-import itertools
 from pathlib import Path
 
 import pytest
@@ -19,14 +18,16 @@ from tests.builders import (
     write_table,
 )
 from tests.comparison import assert_same_rows
+from tests.stops import Stopped, stop, stopped_at
 from tests.work import recorded_work
 from tidemark.operators.corrections import with_daily_results
 from tidemark.plans import analyse, load, prepare, publish, refresh, updates, views
 from tidemark.plans.named_queries import export_named_queries
+from tidemark.plans.price_store import open_store
 from tidemark.quality.deliveries import RepeatedKeyError
-from tidemark.sources.files import Folder
+from tidemark.sources.files import MarkerLog
 from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY
-from tidemark.sources.tables import read_downloads, read_quotes
+from tidemark.sources.tables import read_downloads, read_prices, read_quotes
 from tidemark.sources.warehouse import Warehouse
 
 FEED = [
@@ -38,14 +39,6 @@ FEED = [
 ]
 
 
-class Stopped(Exception):
-    """Stands in for a job being killed."""
-
-
-def stop(*_, **__):
-    raise Stopped
-
-
 def read_parts(path: Path) -> tuple[list[str], list[list[str]]]:
     """The header and, in the order of the part files, the rows of a CSV output."""
     texts = [part.read_text() for part in sorted(path.glob("part-*"))]
@@ -123,31 +116,34 @@ def test_loading_plain_files_keeps_rejects_and_bad_headers_aside(spark, tmp_path
     assert tuples(headers) == [(1, "Day,Ticker,Close")]
 
 
-@pytest.mark.parametrize("writes_before_stop", [1, 2, 3, None])
-def test_appending_the_same_files_again_adds_nothing(
-    spark, tmp_path, monkeypatch, writes_before_stop
-):
-    table_dir, quarantine_dir = str(tmp_path / "table"), str(tmp_path / "quarantine")
-    price_table(spark, A=[None]).write.parquet(table_dir)
-    texts = ["2022-12-28,A,1", "2022-12-29,A,", "2022-12-29,A,2", "2022-12-29,A,3"]
-    lines, writes = line_table(spark, PRICES, texts), itertools.count()
-
-    def write_or_stop(*arguments, write=DataFrameWriter.parquet, **options):
-        return (stop if next(writes) == writes_before_stop else write)(*arguments, **options)
-
-    if writes_before_stop:
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(DataFrameWriter, "parquet", write_or_stop)
-            load.append_prices(lines, table_dir, quarantine_dir)
-
-    for loaded in (1, 0):
-        outcomes = load.append_prices(lines, table_dir, quarantine_dir)
-        assert outcomes.where("outcome = 'loaded'").count() == loaded
-        assert tuples(spark.read.parquet(table_dir)) == [(day(0), "A", None), (day(1), "A", 2)]
+@pytest.mark.parametrize(
+    ("stop_at", "still_to_load"),
+    [
+        ((DataFrameWriter, "parquet", 1), 1),
+        ((DataFrameWriter, "parquet", 3), 1),
+        ((DataFrameWriter, "insertInto", 0), 0),
+        ((DataFrameWriter, "insertInto", 2), 0),
+        (None, 1),
+    ],
+)
+def test_appending_the_same_files_again_adds_nothing(spark, tmp_path, stop_at, still_to_load):
+    store, quarantine_dir = open_store(spark, str(tmp_path)), str(tmp_path / "quarantine")
+    store.start(price_table(spark, A=[None]))
+    texts = ["2022-12-28,A,1", "2022-12-29,A,", "2022-12-29,A,2", "2022-12-29,A,3", ""]
+    lines = line_table(spark, PRICES, texts, ["no date at all"])
+    if stop_at:
+        with stopped_at(*stop_at):
+            store.append(lines)
+
+    for loaded in (still_to_load, 0):
+        assert store.append(lines).where("outcome = 'loaded'").count() == loaded
+        assert tuples(store.read()) == [(day(0), "A", None), (day(1), "A", 2)]
         assert tuples(spark.read.parquet(quarantine_dir), "line_text", "reason") == [
+            ("", "bad_shape"),
             ("2022-12-28,A,1", "already_stored"),
             ("2022-12-29,A,", "no_price"),
             ("2022-12-29,A,3", "repeated"),
+            ("no date at all", "bad_shape"),
         ]
 
 
@@ -168,6 +164,9 @@ def test_the_sql_side_can_be_rebuilt_and_all_sessions_see_it(spark, odd_market_d
     expected = views.chart_views(warehouse.read(PRICES.table), warehouse.read(RETURNS.table))
     for name, rows in expected.items():
         assert_same_rows(spark.newSession().table(warehouse.name(name)), rows)
+    figure = f"{warehouse.name('round_half_away')}(volatility, 6) AS rolling_vol_30d"
+    text = f"SELECT trade_date, ticker, {figure} FROM {warehouse.name('rolling_volatility')}(30)"
+    assert_same_rows(spark.newSession().sql(text), warehouse.read("rolling_volatility_30d"))
 
 
 class TestFullRefresh:
@@ -225,19 +224,16 @@ class TestFullRefresh:
             job.export()
 
 
-def test_a_merge_can_be_stopped_and_repeated_without_harm(spark, tmp_path, monkeypatch):
+def test_a_merge_can_be_stopped_and_repeated_without_harm(spark, tmp_path):
     prices, quotes = price_table(spark, B=[9, 11]), quote_table(spark, FEED[:2])
-    table = updates.price_table(spark, str(tmp_path))
-    table.start_from(prices)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "mark", stop)
-        updates.merge_quotes(prices, quotes, table.path)
-    assert_same_rows(table.read(), prices)
-
-    merges = [updates.merge_quotes(prices, quotes, table.path) for _ in range(2)]
+    with stopped_at(MarkerLog, "append"):
+        updates.merge_quotes(prices, quotes, str(tmp_path))
+    assert_same_rows(read_prices(spark, str(tmp_path)), prices)
+
+    merges = [updates.merge_quotes(prices, quotes, str(tmp_path)) for _ in range(2)]
     outcomes = [tuples(merge, "outcome") for merge in merges]
     assert outcomes == [[("inserted",), ("updated",)], [("confirmed",), ("confirmed",)]]
-    assert_same_rows(table.read(), price_table(spark, B=[10, 11, 12]))
+    assert_same_rows(read_prices(spark, str(tmp_path)), price_table(spark, B=[10, 11, 12]))
 
 
 def test_a_correction_reaches_later_dates_and_equals_a_rebuild(spark, tmp_path):
@@ -251,8 +247,7 @@ def test_a_correction_reaches_later_dates_and_equals_a_rebuild(spark, tmp_path):
     ]
     assert updates.update_results(prices, quotes, str(tmp_path)).count() == 0
     corrected = price_table(spark, A=[10, 25, 15, 18, 30, 27], UNTOUCHED=[1, 2], ALONE=[6])
-    stored = updates.result_table(spark, str(tmp_path)).read().drop("change")
-    assert_same_rows(stored, with_daily_results(corrected))
+    assert_same_rows(updates.read_results(spark, str(tmp_path)), with_daily_results(corrected))
 
 
 def test_publishing_the_dashboard_again_replaces_it(spark, tmp_path):

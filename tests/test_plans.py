@@ -93,7 +93,8 @@ def test_cross_moments_are_tiled_within_portfolios(spark, market_dir, plan_of):
 
 
 def test_finding_rejects_shuffles_no_text(spark, market_dir, plan_of):
-    checked = stage(checked_lines(read_delivery(spark, market_dir, PRICES), PRICES))
-    steps = plan_of(rejected_lines(checked, PRICES)).split("\n\n")
+    lines = read_delivery(spark, market_dir, PRICES)
+    checked = stage(checked_lines(lines, PRICES))
+    steps = plan_of(rejected_lines(lines, checked, PRICES)).split("\n\n")
     shuffles = [step for step in steps if re.match(r"\(\d+\) \w*Exchange", step.strip())]
     assert shuffles and not any("line_text" in step for step in shuffles)

@@ -38,12 +38,12 @@ def test_each_line_gets_its_reason(spark):
 
 
 def test_the_first_valid_line_of_a_key_loads_even_without_a_value(spark):
-    lines = line_table(spark, PRICES, ["2024-01-02,A,x", "2024-01-02,A,"], ["2024-01-02,A,5"])
+    lines = line_table(spark, PRICES, ["2024-01-02,A,x", "2024-01-02,A,"], ['"2024-01-02",A,.50'])
     loaded = deliveries.first_valid_lines(lines, PRICES)
-    rejected = deliveries.rejected_lines(deliveries.checked_lines(lines, PRICES), PRICES)
+    rejected = deliveries.rejected_lines(lines, deliveries.checked_lines(lines, PRICES), PRICES)
     assert tuples(loaded) == [(3, dt.date(2024, 1, 2), "A", None)]
     assert tuples(rejected, "line_id", "reason") == [(2, "bad_number"), (5, "repeated")]
-    assert tuples(rejected, "line_text") == [("2024-01-02,A,5.0",), ("2024-01-02,A,x",)]
+    assert tuples(rejected, "line_text") == [('"2024-01-02",A,.50',), ("2024-01-02,A,x",)]
 
 
 def test_wrong_and_lost_headers_are_reported(spark):

@@ -1,26 +1,135 @@
 """Applying new and corrected closes to stored prices and to the results derived from them."""
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.windows import before
 from tidemark.operators.drawdowns import with_return_and_drawdown
-from tidemark.operators.series import DAY_KEY
+from tidemark.operators.quotes import FETCH_ORDER
+from tidemark.operators.returns import with_daily_return
+from tidemark.operators.series import DAY_KEY, priced_days, with_clean_closes
 
 
-def classify_closes(closes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each incoming close beside the ``old_price`` it replaces, and the ``outcome`` of merging it.
+def judge_offers(
+    offers: DataFrame, stored: DataFrame, journal: DataFrame, delivery: int | None = None
+) -> DataFrame:
+    """What merging each of the ``feed_closes`` of a delivery does, given the earlier merges.
 
-    The outcome is ``inserted`` without a stored row, ``confirmed`` if the price is the same, and
-    ``updated`` otherwise.
+    The ``outcome`` is ``stale`` if the ``journal`` knows a newer quote, else ``inserted`` without a
+    stored row, ``confirmed`` if the ``old_price`` is the same, and ``updated`` otherwise. The close
+    and the quote are those that stand afterwards; the offer's own are ``offered_price`` and
+    ``offer_id``. ``is_news`` is false if the journal has it from this ``delivery``, or any if None.
     """
-    old_price, known = F.col("close_price").alias("old_price"), F.lit(True).alias("known")
-    old = stored.select(*DAY_KEY, old_price, known)
+    is_same_delivery = F.coalesce(F.col("delivery") == F.lit(delivery), F.lit(True))
+    earlier = journal.groupBy(*DAY_KEY).agg(
+        F.max(F.struct(*FETCH_ORDER)).alias("standing"),
+        F.collect_set(F.when(is_same_delivery, F.col("offer_id"))).alias("offered"),
+    )
+    old = with_clean_closes(stored).select(*DAY_KEY, F.struct("close_price").alias("old"))
+    offer, price, old_price = F.struct(*FETCH_ORDER), F.col("close_price"), F.col("old.close_price")
+    is_stale, stands = F.col("standing") > offer, F.greatest("standing", offer)
     outcome = (
-        F.when(F.col("known").isNull(), "inserted")
-        .when(F.col("close_price") == F.col("old_price"), "confirmed")
+        F.when(is_stale, "stale")
+        .when(F.isnull("old"), "inserted")
+        .when(price == old_price, "confirmed")
         .otherwise("updated")
     )
-    return closes.join(old, list(DAY_KEY), "left").withColumn("outcome", outcome).drop("known")
+    return (
+        offers.join(old, list(DAY_KEY), "left")
+        .join(earlier, list(DAY_KEY), "left")
+        .select(
+            *DAY_KEY,
+            outcome.alias("outcome"),
+            old_price.alias("old_price"),
+            F.when(is_stale, old_price).otherwise(price).alias("close_price"),
+            stands["quote_id"].alias("quote_id"),
+            stands["fetched_at"].alias("fetched_at"),
+            F.col("quote_id").alias("offer_id"),
+            price.alias("offered_price"),
+            F.coalesce(
+                ~F.array_contains("offered", F.col("quote_id")), F.lit(True)
+            ).alias("is_news"),
+        )
+    )
+
+
+def accepted(offers: DataFrame) -> DataFrame:
+    """The closes of judged offers that change the table, and whether each ``replaces`` a row."""
+    replaces = (F.col("outcome") == "updated").alias("replaces")
+    changes = offers.where(F.col("outcome").isin("inserted", "updated"))
+    return changes.select("trade_date", "ticker", "close_price", replaces)
+
+
+def period_ends(
+    prices: DataFrame, period: str, periods: Sequence[dt.date], carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each ticker's latest close, and the day it was ``priced_on``, at the end of every period.
+
+    ``periods`` are the first days of months, quarters or years, in order, and become the
+    ``trade_date``. Every close lies in one of them or before the first. Of two closes of one day,
+    that with the greater ``carried`` columns counts, and brings them along.
+    """
+    starts = _dates(periods)
+    own_period = F.greatest(F.array_position(starts, F.trunc("trade_date", period)), F.lit(1))
+    close = F.struct(F.col("trade_date").alias("priced_on"), *carried, "close_price")
+    in_order = Window.partitionBy("ticker").orderBy("number")
+    lasts = F.lead("number", 1, len(periods) + 1).over(in_order) - F.col("number")
+    return (
+        priced_days(prices)
+        .groupBy("ticker", own_period.cast("int").alias("number"))
+        .agg(F.max(close).alias("close"))
+        .withColumn("lasts", lasts)
+        .withColumn("trade_date", F.explode(F.slice(starts, "number", "lasts")))
+        .select("trade_date", "ticker", "close.*")
+    )
+
+
+def moved_period_ends(
+    ends: DataFrame, closes: DataFrame, period: str, periods: Sequence[dt.date]
+) -> DataFrame:
+    """Stored ``period_ends`` after new and corrected ``closes``, which ``is_changed`` marks."""
+    old = ends.select(F.col("priced_on").alias("trade_date"), "ticker", "close_price")
+    return period_ends(_with_changes(old, closes), period, periods, ["is_changed"])
+
+
+def opening_closes(ends: DataFrame, periods: Sequence[dt.date]) -> DataFrame:
+    """``moved_period_ends`` as the closes that each next ``period`` starts from."""
+    starts = _dates(periods)
+    following = F.get(starts, F.array_position(starts, F.col("trade_date")).cast("int"))
+    return ends.select("ticker", following.alias("period"), "close_price", "is_changed").dropna()
+
+
+def affected_returns(
+    stored: DataFrame, closes: DataFrame, openings: DataFrame, period: str
+) -> DataFrame:
+    """The returns that ``closes`` bear on: their own, and those up to each ticker's next close.
+
+    ``stored`` are the prices of some whole periods, each of which goes on from ``opening_closes``.
+    """
+    series = ["ticker", "period"]
+    days = (
+        _with_changes(stored.join(closes, list(DAY_KEY), "left_anti"), closes)
+        .withColumn("period", F.trunc("trade_date", period))
+        .unionByName(openings, allowMissingColumns=True)
+    )
+    if_priced = F.when(F.isnotnull("close_price"), F.col("is_changed"))
+    return (
+        with_daily_return(days, series)
+        .withColumn("follows_change", F.last(if_priced, ignorenulls=True).over(before(series)))
+        .where(F.isnotnull("trade_date") & (F.col("is_changed") | F.col("follows_change")))
+        .select("trade_date", "ticker", "daily_return")
+    )
+
+
+def differing(returns: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``returns`` that are not ``stored`` as they are, and whether each ``replaces`` a row."""
+    old = stored.select(*DAY_KEY, F.struct("daily_return").alias("old"))
+    compared = returns.join(old, list(DAY_KEY), "left")
+    changed = compared.where(~F.col("old").eqNullSafe(F.struct("daily_return")))
+    return changed.select(*returns.columns, F.isnotnull("old").alias("replaces"))
 
 
 def with_daily_results(prices: DataFrame) -> DataFrame:
@@ -51,3 +160,12 @@ def changed_results(results: DataFrame, closes: DataFrame) -> DataFrame:
     )
     compared = with_daily_results(merged).withColumn("change", change).drop("old")
     return compared.where(F.col("change").isNotNull())
+
+
+def _dates(days: Sequence[dt.date]) -> Column:
+    return F.lit(list(days)).cast("array<date>")
+
+
+def _with_changes(prices: DataFrame, closes: DataFrame) -> DataFrame:
+    changes = closes.select(*prices.columns, F.lit(True).alias("is_changed"))
+    return prices.withColumn("is_changed", F.lit(False)).unionByName(changes)

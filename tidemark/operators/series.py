@@ -8,7 +8,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import within
@@ -34,6 +34,11 @@ def return_days(returns: DataFrame) -> DataFrame:
     return returns.where(F.col("daily_return").isNotNull())
 
 
+def price_checksum() -> Column:
+    """An aggregate that tells two sets of price rows apart, whatever their order."""
+    return F.bit_xor(F.xxhash64(*DAY_KEY, "close_price"))
+
+
 def select_history(
     rows: DataFrame,
     tickers: Sequence[str] | None = None,

@@ -1,26 +1,28 @@
 """The standard analyses of a price and a return table, and their export as CSV."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.operators.correlation import correlation_matrix
+from tidemark.operators.correlation import PAIR_SCHEMA, correlation_matrix
 from tidemark.operators.drawdowns import with_drawdown, worst_drawdown
 from tidemark.operators.periods import annual_returns, monthly_returns
 from tidemark.operators.returns import best_worst_days, cumulative_returns
 from tidemark.operators.series import in_ticker_order, stack
 from tidemark.operators.volatility import rolling_volatility
 from tidemark.plans.load import LoadCounts, load_tables
+from tidemark.plans.sql_functions import create_catalog_functions
 from tidemark.plans.views import create_catalog_views
 from tidemark.quality.deliveries import missing_returns
 from tidemark.quality.prices import series_coverage
 from tidemark.runtime import cached, run_each
 from tidemark.sources.csv_files import read_csv, write_csv
+from tidemark.sources.dated_tables import bucket_joins
 from tidemark.sources.layouts import PRICES, RETURNS, Layout
 from tidemark.sources.parquet import stage
 from tidemark.sources.warehouse import Warehouse
@@ -28,6 +30,7 @@ from tidemark.sources.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 _BY_DAY = ("ticker", "trade_date")
+_DAY = "trade_date date, ticker string"
 
 
 @dataclass(frozen=True)
@@ -37,19 +40,38 @@ class Analysis:
     source: Layout
     compute: Callable[[DataFrame], DataFrame]
     order: Sequence[str]
-    not_exported: Sequence[str] = ()
+    schema: str
 
 
 ANALYSES = {
-    "correlation_matrix": Analysis(RETURNS, correlation_matrix, ("ticker_a", "ticker_b")),
-    "cumulative_returns": Analysis(RETURNS, cumulative_returns, _BY_DAY, ["daily_return"]),
-    "rolling_volatility_30d": Analysis(RETURNS, rolling_volatility, _BY_DAY),
-    "drawdown": Analysis(PRICES, with_drawdown, _BY_DAY),
+    "correlation_matrix": Analysis(
+        RETURNS, correlation_matrix, ("ticker_a", "ticker_b"), PAIR_SCHEMA
+    ),
+    "cumulative_returns": Analysis(
+        RETURNS, cumulative_returns, _BY_DAY, f"{_DAY}, cumulative_return double"
+    ),
+    "rolling_volatility_30d": Analysis(
+        RETURNS, rolling_volatility, _BY_DAY, f"{_DAY}, rolling_vol_30d double"
+    ),
+    "drawdown": Analysis(
+        PRICES, with_drawdown, _BY_DAY, f"{PRICES.schema}, peak_price double, drawdown double"
+    ),
     "monthly_returns": Analysis(
-        RETURNS, monthly_returns, ("ticker", "year_month"), ["monthly_vol_annualised"]
+        RETURNS,
+        monthly_returns,
+        ("ticker", "year_month"),
+        "year_month string, ticker string, trading_days bigint, avg_daily_return double, "
+        "compound_monthly_return double",
+    ),
+    "annual_returns": Analysis(
+        PRICES, annual_returns, ("ticker", "yr"), "yr string, ticker string, annual_return double"
+    ),
+    "best_worst_days": Analysis(
+        RETURNS,
+        best_worst_days,
+        ("ticker", "type", "trade_date"),
+        "ticker string, type string, trade_date date, daily_return double",
     ),
-    "annual_returns": Analysis(PRICES, annual_returns, ("ticker", "yr")),
-    "best_worst_days": Analysis(RETURNS, best_worst_days, ("ticker", "type", "trade_date")),
 }
 
 
@@ -70,31 +92,38 @@ def export_result(name: str, rows: DataFrame, output_dir: str) -> Export:
     return Export(read_csv(rows.sparkSession, f"{output_dir}/{name}.csv", rows.schema), row_count)
 
 
-def export_report(exports: dict[str, Export]) -> DataFrame:
-    """Per export, as read back: its row count and the range of its main figure, the last column."""
-    return stack(
-        export.rows.agg(
-            F.lit(name).alias("name"),
-            F.count("*").alias("row_count"),
-            F.min(export.rows.columns[-1]).alias("lowest"),
-            F.max(export.rows.columns[-1]).alias("highest"),
-        )
-        for name, export in exports.items()
+def describe_export(name: str, rows: DataFrame) -> DataFrame:
+    """An export's row count and the range of its main figure, the last column."""
+    return rows.agg(
+        F.lit(name).alias("name"),
+        F.count("*").alias("row_count"),
+        F.min(rows.columns[-1]).alias("lowest"),
+        F.max(rows.columns[-1]).alias("highest"),
     )
 
 
-def export_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Export]:
-    """Export the seven standard results of the loaded tables."""
-    with _ordered_tables(warehouse) as tables:
+def export_report(exports: dict[str, Export]) -> DataFrame:
+    """``describe_export`` for each export, as read back."""
+    return stack(describe_export(name, export.rows) for name, export in exports.items())
 
-        def export(name: str) -> Export:
-            analysis = ANALYSES[name]
-            rows = analysis.compute(tables[analysis.source]).drop(*analysis.not_exported)
-            if analysis.order[0] != "ticker":
-                # A new order is found by sampling, which would compute the result twice.
-                rows = stage(rows)
-            return export_result(name, rows.orderBy(*analysis.order), output_dir)
 
+def export_analysis(name: str, tables: dict[Layout, DataFrame], output_dir: str) -> Export:
+    """Export one standard result of a price and a return table that are held in ticker order."""
+    analysis = ANALYSES[name]
+    rows = analysis.compute(tables[analysis.source])
+    rows = rows.select(*StructType.fromDDL(analysis.schema).names)
+    if analysis.order[0] != "ticker":
+        # A new order is found by sampling, which would compute the result twice.
+        rows = stage(rows)
+    return export_result(name, rows.orderBy(*analysis.order), output_dir)
+
+
+def export_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Export]:
+    """Export the seven standard results of the loaded tables."""
+    ordered = [in_ticker_order(warehouse.read(layout.table)) for layout in (PRICES, RETURNS)]
+    with cached(*ordered) as (prices, returns):
+        tables = {PRICES: prices, RETURNS: returns}
+        export = partial(export_analysis, tables=tables, output_dir=output_dir)
         return dict(zip(ANALYSES, run_each(warehouse.spark, export, ANALYSES)))
 
 
@@ -114,24 +143,19 @@ def build_sql_side(warehouse: Warehouse, input_dir: str) -> list[str]:
     """Set up everything that SQL users query, from a delivery; return the result tables' names.
 
     The three base tables are made anew. Two validation tables and eight analyses are stored beside
-    them, and the three dashboard views are defined on top.
+    them, each computed bucket by bucket, and the three dashboard views and the SQL functions are
+    defined on top.
     """
     load_tables(warehouse, input_dir, reset=True)
-    with _ordered_tables(warehouse) as tables:
-        results = {name: partial(it.compute, tables[it.source]) for name, it in ANALYSES.items()}
-        results |= {
-            "worst_drawdown": partial(worst_drawdown, tables[PRICES]),
-            "series_coverage": partial(series_coverage, tables[PRICES]),
-            "missing_returns": partial(missing_returns, tables[PRICES], tables[RETURNS]),
-        }
+    tables = {layout: warehouse.read(layout.table) for layout in (PRICES, RETURNS)}
+    results = {name: partial(it.compute, tables[it.source]) for name, it in ANALYSES.items()}
+    results |= {
+        "worst_drawdown": partial(worst_drawdown, tables[PRICES]),
+        "series_coverage": partial(series_coverage, tables[PRICES]),
+        "missing_returns": partial(missing_returns, tables[PRICES], tables[RETURNS]),
+    }
+    with bucket_joins(warehouse.spark):
         run_each(warehouse.spark, lambda name: warehouse.replace(name, results[name]()), results)
     create_catalog_views(warehouse)
+    create_catalog_functions(warehouse)
     return list(results)
-
-
-@contextmanager
-def _ordered_tables(warehouse: Warehouse) -> Iterator[dict[Layout, DataFrame]]:
-    """The price and return tables, shuffled and sorted once for all the analyses."""
-    ordered = [in_ticker_order(warehouse.read(layout.table)) for layout in (PRICES, RETURNS)]
-    with cached(*ordered) as (prices, returns):
-        yield {PRICES: prices, RETURNS: returns}

@@ -8,8 +8,8 @@ from tidemark.operators.returns import cumulative_returns, daily_returns
 from tidemark.operators.series import with_clean_closes
 from tidemark.operators.summary import summarise
 from tidemark.sources.layouts import LAYOUTS, PRICES, RETURNS, SUMMARY, Layout
-from tidemark.sources.tables import UnfinishedTableError, find_table, read_prices
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.tables import find_table, read_prices, read_stored
+from tidemark.sources.warehouse import UnfinishedTableError, Warehouse
 
 # A view that outlives the session must be SQL text. Tests hold these equal to ``chart_views``.
 _CATALOG_VIEWS = {
@@ -65,7 +65,7 @@ def stored_tables(spark: SparkSession, folder: str) -> dict[Layout, DataFrame]:
     tables = derived_tables(read_prices(spark, folder))
     for layout in (RETURNS, SUMMARY):
         if path := find_table(spark, folder, layout.table):
-            tables[layout] = spark.read.schema(layout.schema).parquet(path)
+            tables[layout] = read_stored(spark, path, layout)
     return tables
 
 

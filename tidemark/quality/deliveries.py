@@ -107,11 +107,11 @@ def summary_contradictions(summary: DataFrame) -> DataFrame:
     return findings.where("found").drop("found")
 
 
-def load_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """What appending each delivered price line to ``stored`` would do, under its constraints.
+def price_faults(lines: DataFrame) -> DataFrame:
+    """Delivered price lines, typed, with the constraint that each breaks on its own as ``fault``.
 
-    The parsed lines get an ``outcome``: the first of ``bad_shape``, ``bad_date``, ``bad_ticker``,
-    ``no_price``, ``bad_price``, ``already_stored`` and ``repeated`` that applies, or ``loaded``.
+    That is the first of ``bad_shape``, ``bad_date``, ``bad_ticker``, ``no_price`` and ``bad_price``
+    that applies, or null.
     """
     price, ticker = F.col("close_price"), F.col("ticker")
     fault = (
@@ -121,7 +121,15 @@ def load_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
         .when(price.isNull() & F.col("readable"), "no_price")
         .when(price.isNull() | _out_of_range(PRICES), "bad_price")
     )
-    checked = parse_lines(lines, PRICES).withColumn("fault", fault)
+    return parse_lines(lines, PRICES).select(*lines.columns, *PRICES.columns, fault.alias("fault"))
+
+
+def load_outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """What appending each line of ``price_faults`` to the ``stored`` prices would do.
+
+    In place of its fault a line gets an ``outcome``: the first of that fault, ``already_stored``
+    and ``repeated`` that applies, or ``loaded``.
+    """
     # Stored rows take part as lines without an id, so that one pass settles every key.
     is_stored_row, line_id = F.col("line_id").isNull(), F.col("line_id")
     claims = [
@@ -138,7 +146,7 @@ def load_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         with_group_figures(everything, DAY_KEY, claims, salt_by=["line_id"])
         .where(~is_stored_row)
-        .select(*lines.columns, *PRICES.columns, outcome.alias("outcome"))
+        .select(*checked.drop("fault").columns, outcome.alias("outcome"))
     )
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.series import stack
 from tidemark.plans import load
+from tidemark.plans.price_store import open_store
 from tidemark.queries import sql_parts as sql
 from tidemark.runtime import new_run_folder, run_each
 from tidemark.sources.csv_files import read_table_csv, write_table_csv
 from tidemark.sources.deliveries import loaded_rows, parse_lines
 from tidemark.sources.layouts import LAYOUTS, PRICES, RETURNS, SUMMARY
-from tidemark.sources.parquet import save
 from tidemark.sources.tables import read_prices
 from tidemark.sources.text_lines import read_delivery
 from tidemark.sources.warehouse import Warehouse
@@ -120,10 +120,9 @@ LOAD_COUNTS_SQL = f"SELECT table_name, row_count FROM ({LOAD_REPORT_SQL})"
 
 def bulk_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered price files to a copy of the price table; give each line's outcome."""
-    folder = new_run_folder(spark, "bulk-load")
-    save(read_prices(spark, data_dir), folder, PRICES.table)
-    lines = read_delivery(spark, data_dir, PRICES)
-    return load.append_prices(lines, f"{folder}/{PRICES.table}", f"{folder}/quarantine")
+    store = open_store(spark, new_run_folder(spark, "bulk-load"))
+    store.start(read_prices(spark, data_dir))
+    return store.append(read_delivery(spark, data_dir, PRICES))
 
 
 BULK_LOAD_OUTCOMES_SQL = f"""

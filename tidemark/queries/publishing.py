@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.membership import most_held
 from tidemark.operators.series import stack
 from tidemark.plans import publish
-from tidemark.plans.named_queries import export_named_queries
+from tidemark.plans.named_queries import export_named_queries, run_query
 from tidemark.plans.views import offer_to_session, stored_tables
 from tidemark.queries import reports, returns, risk
 from tidemark.queries import sql_parts as sql
@@ -29,6 +29,12 @@ MOVING_AVERAGE = """
     FROM stock_prices JOIN stock_returns USING (ticker, trade_date)
     WINDOW recent AS (PARTITION BY ticker ORDER BY trade_date ROWS 29 PRECEDING)
 """
+_VOLATILITY_AND_ROUNDINGS = """
+    SELECT :window_rows AS window_rows, ticker, trade_date, days, volatility,
+           round_half_even(daily_return, 4) AS return_even,
+           round_half_away(daily_return, 4) AS return_away
+    FROM rolling_volatility(:window_rows)
+"""
 
 
 def run_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
@@ -93,6 +99,27 @@ MOVING_AVERAGE_SQL = f"""
 """
 
 
+def windowed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's SQL that calls the library's functions, with its window bound to 30 and to 252."""
+    tables = stored_tables(spark, data_dir)
+    return stack(
+        run_query(tables, _VOLATILITY_AND_ROUNDINGS, {"window_rows": n}) for n in (30, 252)
+    )
+
+
+def _windowed(rows: int) -> str:
+    return f"""
+        SELECT {rows} AS window_rows, ticker, trade_date, count(*) OVER recent AS days,
+               stddev_pop(daily_return) OVER recent * sqrt(252) AS volatility,
+               {sql.even("daily_return", 4)} AS return_even,
+               {sql.away("daily_return", 4)} AS return_away
+        FROM moves WINDOW recent AS ({sql.BY_DATE} ROWS {rows - 1} PRECEDING)
+    """
+
+
+WINDOWED_VOLATILITY_SQL = f"WITH {sql.STORED} ({_windowed(30)}) UNION ALL ({_windowed(252)})"
+
+
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the datasets behind the dashboard's three pages, and describe each."""
     warehouse = Warehouse(spark, new_run_folder(spark, "dashboard"))

@@ -134,7 +134,7 @@ def merged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, quotes = read_prices(spark, data_dir), read_quotes(spark, data_dir)
     merged = updates.merge_quotes(prices, quotes, folder)
     was_quoted = F.col("outcome").isNotNull()
-    rows = updates.price_table(spark, folder).read()
+    rows = read_prices(spark, folder)
     return rows.join(merged.drop("close_price"), list(DAY_KEY), "left").select(
         *rows.columns,
         F.when(was_quoted, F.col("old_price")).otherwise(F.col("close_price")).alias("old_price"),

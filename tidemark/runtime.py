@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _is_single_machine(spark):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     temporary = Folder(spark, f"file:{tempfile.mkdtemp(prefix='tidemark-')}")
     temporary.remove_at_exit()
@@ -107,7 +107,7 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy through one stage."""
     cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
-    if _is_single_machine(spark) and spark.conf.get(setting, None) is None:
+    if is_single_machine(spark) and spark.conf.get(setting, None) is None:
         # Spark's default of 200 is meant for a cluster.
         return 2 * cores
     return max(int(spark.conf.get(setting)), cores)
@@ -141,5 +141,6 @@ def run_each(
     return run_together(spark, *[partial(action, item) for item in items])
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
     return spark.sparkContext.master.startswith("local")

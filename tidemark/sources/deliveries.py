@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.skew import with_group_figures
 from tidemark.sources.layouts import Field, Layout
+from tidemark.sources.parquet import stage
 
 # How a value of each type must be written.
 _SPELLINGS = {
@@ -23,7 +24,7 @@ _SPELLINGS = {
 # One field with its closing comma: quoted, where a doubled quote stands for one, or bare.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
-_TRIMMING_OPTIONS = ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -91,20 +92,20 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return parse_lines(lines, layout).where(F.isnotnull("reason")).select(*lines.columns, "reason")
 
 
-def rejected_lines(checked: DataFrame, layout: Layout) -> DataFrame:
-    """Those of the ``checked_lines`` that do not load, each with its ``reason``.
+def rejected_lines(lines: DataFrame, checked: DataFrame, layout: Layout) -> DataFrame:
+    """The ``lines`` that do not load, as delivered, each with its ``reason``.
 
-    Repeats are found from the typed keys alone, and their text is their values written out again.
+    Repeats are found from the typed keys of their ``checked_lines``. Their ids are counted, and as
+    long as they fit a broadcast, their text is fetched without shuffling any.
     """
-    line, valid = ["line_id", "file_id", "line_no"], checked.where(F.isnull("reason"))
+    line, valid = ["line_id", "file_id", "line_no", "line_text"], checked.where(F.isnull("reason"))
     first_of_several = F.when(F.count("*") > 1, F.min("line_id")).alias("first_line")
-    dialect = {"escape": '"'} | dict.fromkeys(_TRIMMING_OPTIONS, "false")
-    repeats = (
-        with_group_figures(valid, layout.key, [first_of_several], salt_by=["line_id"])
-        .where(F.col("line_id") > F.col("first_line"))
-        .select(*line, F.to_csv(F.struct(*layout.columns), dialect), F.lit("repeated"))
-    )
-    return checked.where(F.isnotnull("reason")).select(*line, "line_text", "reason").union(repeats)
+    keyed = with_group_figures(valid, layout.key, [first_of_several], salt_by=["line_id"])
+    repeats = stage(keyed.where(F.col("line_id") > F.col("first_line")).select("line_id"))
+    if repeats.count() <= _MAX_BROADCAST_IDS:
+        repeats = F.broadcast(repeats)
+    repeated = lines.join(repeats, "line_id", "left_semi").select(*line, F.lit("repeated"))
+    return checked.where(F.isnotnull("reason")).select(*line, "reason").union(repeated)
 
 
 def unexpected_headers(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -32,6 +32,10 @@ class Folder:
         """Whether the entry is an output that Spark has written to its end."""
         return self.has(f"{name}/_SUCCESS")
 
+    def mark_finished(self, name: str) -> None:
+        """Make ``has_finished`` true for an output that was completed in several writes."""
+        self.mark(f"{name}/_SUCCESS")
+
     def stamp(self) -> tuple[int, int]:
         """The length and the modification time of what lies at this path."""
         status = self._file_system.getFileStatus(self._location)
@@ -57,6 +61,21 @@ class Folder:
         self._file_system.create(self._path_class(self.child(name))).close()
 
 
+class MarkerLog:
+    """A list that only grows. An entry is the name of an empty file, so never half-written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def entries(self) -> list[list[str]]:
+        """The fields of each entry, oldest first."""
+        return [name.split("-")[1:] for name in self._folder.names()]
+
+    def append(self, *fields: object) -> None:
+        """Add an entry, whose fields hold no hyphen."""
+        self._folder.mark("-".join([f"{len(self._folder.names()):08d}", *map(str, fields)]))
+
+
 def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     """The path of the output ``name`` of ``folder``, which the caller may write and replace.
 

@@ -1,4 +1,4 @@
-"""The price, return and summary tables: columns, CSV headers, keys and declared limits."""
+"""The stored tables: columns, keys, and for delivered ones CSV headers and declared limits."""
 
 from dataclasses import dataclass, replace
 
@@ -103,3 +103,63 @@ def _per_download(layout: Layout) -> Layout:
 # Converted downloads may overlap, so their files also say which download a row belongs to.
 DOWNLOAD_PRICES = _per_download(PRICES)
 DOWNLOAD_RETURNS = _per_download(RETURNS)
+
+
+@dataclass(frozen=True)
+class TableDesign:
+    """A warehouse table that is partitioned by its ``trade_date`` and can take upserts.
+
+    One that ``describes`` another table is void once that one is replaced.
+    """
+
+    table: str
+    schema: str
+    key: tuple[str, ...]
+    is_bucketed: bool = False
+    describes: str | None = None
+
+
+RESULTS = TableDesign(
+    "daily_results",
+    f"{PRICES.schema}, daily_return double, drawdown double",
+    PRICES.key,
+    is_bucketed=True,
+)
+
+# Its ``trade_date`` is the first day of the period; the close is that of ``priced_on``.
+PERIOD_ENDS = TableDesign(
+    "period_ends", f"{PRICES.schema}, priced_on date", PRICES.key, describes=PRICES.table
+)
+
+JOURNAL = TableDesign(
+    "merge_journal",
+    "delivery int, ticker string, trade_date date, outcome string, old_price double, "
+    "close_price double, quote_id bigint, fetched_at timestamp_ntz, offer_id bigint, "
+    "offered_price double",
+    (*PRICES.key, "offer_id", "delivery"),
+    describes=PRICES.table,
+)
+
+LEDGER = TableDesign(
+    "line_ledger",
+    "trade_date date, line_id bigint, digest bigint",
+    ("line_id", "trade_date", "digest"),
+)
+
+QUARANTINE = TableDesign(
+    "quarantine",
+    "line_id bigint, file_id bigint, line_no int, line_text string, reason string, trade_date date",
+    ("line_id", "trade_date", "line_text"),
+)
+
+DATED_TABLES = {
+    design.table: design
+    for design in (
+        *[TableDesign(it.table, it.schema, it.key, is_bucketed=True) for it in (PRICES, RETURNS)],
+        RESULTS,
+        PERIOD_ENDS,
+        JOURNAL,
+        LEDGER,
+        QUARANTINE,
+    )
+}

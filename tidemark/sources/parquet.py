@@ -53,13 +53,5 @@ def stage(rows: DataFrame) -> DataFrame:
     return _read_like(rows, path)
 
 
-def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Append those ``rows`` whose ``key`` the table at ``path`` lacks, and return that table."""
-    if Folder(rows.sparkSession, path).names():
-        rows = rows.join(_read_like(rows, path), key, "left_anti").select(*rows.columns)
-    rows.write.parquet(path, mode="append")
-    return _read_like(rows, path)
-
-
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

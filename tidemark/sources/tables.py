@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.dated_tables import stored_partitioning
 from tidemark.sources.files import Folder
-from tidemark.sources.layouts import PRICES
-from tidemark.sources.upserts import UpsertTable
+from tidemark.sources.layouts import PRICES, Layout
+from tidemark.sources.warehouse import UnfinishedTableError, Warehouse, has_finished_table
 
 PRICE_SCHEMA = "trade_date date, ticker string, close_price double"
 QUOTE_SCHEMA = (
@@ -39,10 +40,6 @@ SCHEMAS = {
 }
 
 
-class UnfinishedTableError(RuntimeError):
-    """A table that a job should have left is missing, or its writing was cut short."""
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
@@ -53,17 +50,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def tables_folder(spark: SparkSession, folder: str, name: str = PRICES.table) -> str:
+    """Where a job's output folder keeps a table: a refresh has them one level down."""
+    entries = Folder(spark, folder)
+    is_nested = not entries.has(name) and entries.has(f"tables/{name}")
+    return entries.child("tables") if is_nested else entries.path
+
+
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Where a table lies as an input, or else as the output of a job, if anywhere."""
-    folder = Folder(spark, data_dir)
-    if folder.has(f"{name}.parquet"):
+    if Folder(spark, data_dir).has(f"{name}.parquet"):
         return table_path(data_dir, name)
-    for place in (name, f"tables/{name}"):
-        if folder.has(place):
-            if not folder.has_finished(place):
-                raise UnfinishedTableError(f"{folder.child(place)} was not written to its end")
-            return folder.child(place)
-    return None
+    folder = Folder(spark, tables_folder(spark, data_dir, name))
+    if folder.has(name) and not has_finished_table(spark, folder.path, name):
+        raise UnfinishedTableError(f"{folder.child(name)} was not written to its end")
+    return folder.child(name) if folder.has(name) else None
+
+
+def read_stored(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """A table that ``find_table`` has found; through the catalog if it has buckets to offer."""
+    folder, _, name = path.rpartition("/")
+    if name != layout.table or not stored_partitioning(Folder(spark, path)):
+        return spark.read.schema(layout.schema).parquet(path).select(*layout.columns)
+    warehouse = Warehouse(spark, folder)
+    warehouse.declare_stored([layout])
+    return warehouse.read(name)
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +82,8 @@ def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``data_dir`` may also be the output folder of any job that loads, adjusts or merges prices.
     """
-    path = find_table(spark, data_dir, PRICES.table)
-    merged = UpsertTable(spark, data_dir, PRICE_SCHEMA, PRICES.key)
-    if path is None and merged.latest_version() is not None:
-        return merged.read()
-    return spark.read.schema(PRICE_SCHEMA).parquet(path or table_path(data_dir, PRICES.table))
+    path = find_table(spark, data_dir, PRICES.table) or table_path(data_dir, PRICES.table)
+    return read_stored(spark, path, PRICES)
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

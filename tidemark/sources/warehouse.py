@@ -1,32 +1,48 @@
 """Catalog tables that keep their Parquet files in one folder."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tidemark.sources.files import Folder, claim_output
-from tidemark.sources.layouts import LAYOUTS, Layout
-from tidemark.sources.parquet import counted, save
-from tidemark.sources.tables import UnfinishedTableError
+from tidemark.runtime import run_each
+from tidemark.sources.dated_tables import DatedTable, Partitioning, stored_partitioning
+from tidemark.sources.files import Folder, MarkerLog, claim_output
+from tidemark.sources.layouts import DATED_TABLES, LAYOUTS, PRICES, Layout, TableDesign
+from tidemark.sources.parquet import counted
 
 _SAVED, _SETTLED = "saved", "settled"
 
 
+class UnfinishedTableError(RuntimeError):
+    """A table that a job should have left is missing, or its writing was cut short."""
+
+
 class Warehouse:
     """A database of the session's catalog whose tables lie under ``folder``.
 
     Without a ``database`` name, one is derived from the folder, so the same folder always leads to
-    the same tables. The tables are external: dropping one leaves its files alone.
+    the same tables. The tables are external: dropping one leaves its files alone. Those of
+    ``DATED_TABLES`` are written with ``partitioning``, by default that of the stored prices. There
+    must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str | None = None,
+        partitioning: Partitioning | None = None,
+    ):
         self.spark = spark
         self.folder = folder = Folder(spark, folder).uri
         self.database = database or f"tidemark_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
         if not self.database.isidentifier():
             raise ValueError(f"not a valid database name: {self.database!r}")
+        of_prices = stored_partitioning(Folder(spark, f"{folder}/{PRICES.table}"))
+        self.partitioning = partitioning or of_prices or Partitioning.suited_to(spark)
+        self._log, self._settling = _change_log(spark, folder), Lock()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", {"folder": folder}
         )
@@ -35,77 +51,128 @@ class Warehouse:
         """The name by which SQL finds the table."""
         return f"{self.database}.{table}"
 
+    def dated(self, table: str) -> DatedTable:
+        """One of the ``DATED_TABLES``, which can be read in parts."""
+        design = DATED_TABLES[table]
+        return DatedTable(self.spark, self.folder, self.name(table), design, self.partitioning)
+
     def read(self, table: str) -> DataFrame:
         """The rows of a table or view."""
-        return self.spark.table(self.name(table))
+        rows = self.spark.table(self.name(table))
+        return rows.drop("period") if table in DATED_TABLES else rows
 
     def create_tables(self, reset: bool = False) -> None:
         """Declare the price, return and summary tables if absent; ``reset`` makes them anew."""
+        self.finish_upsert()
         for layout in LAYOUTS:
-            name = self.name(layout.table)
             if reset:
-                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self._declare(layout.table, StructType.fromDDL(layout.schema))
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layout.table)}")
+            if layout.table in DATED_TABLES:
+                self.dated(layout.table).create()
+            else:
+                self._create(layout.table, layout.schema)
             if reset and self.read(layout.table).inputFiles():
-                self.replace(layout.table, self.spark.createDataFrame([], layout.schema))
+                self.replace(layout.table, self._no_rows(layout.schema))
 
     def is_finished(self, table: str) -> bool:
         """Whether the folder holds the table, written to its end."""
-        return Folder(self.spark, self.folder).has_finished(table)
+        return has_finished_table(self.spark, self.folder, table)
 
-    def declare_stored(self, layouts: Sequence[Layout] = LAYOUTS) -> None:
+    def declare_stored(self, layouts: Sequence[Layout | TableDesign] = LAYOUTS) -> None:
         """Declare tables as the folder holds them now, without touching any file."""
         if lacking := [layout.table for layout in layouts if not self.is_finished(layout.table)]:
             raise UnfinishedTableError(f"missing or unfinished in {self.folder}: {lacking}")
         for layout in layouts:
-            self._declare_at(layout.table, layout.schema)
-            self.spark.catalog.refreshTable(self.name(layout.table))
+            if layout.table in DATED_TABLES:
+                self.dated(layout.table).declare()
+            else:
+                self._declare(layout.table, layout.schema)
+                self.spark.catalog.refreshTable(self.name(layout.table))
 
     def replace(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Make ``rows`` the table's content, declaring it if absent; return the row count.
 
-        Each file is sorted by ``order``, so that filters on those columns skip most of it.
+        Each file is sorted, by ``order`` or a dated table's key, so that filters on those columns
+        skip most of it. Tables that describe the old content are emptied first.
         """
-        self._declare(table, rows.schema)
+        self.finish_upsert()
+        for design in DATED_TABLES.values():
+            if design.describes == table and Folder(self.spark, self.folder).has(design.table):
+                self.dated(design.table).replace(self._no_rows(design.schema))
+        if table in DATED_TABLES:
+            return self.dated(table).replace(rows)
+        self._create(table, rows.schema.toNullable().toDDL())
         rows, written = counted(rows.sortWithinPartitions(*order) if order else rows)
         rows.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
-        if self._is_being_rewritten(table):
-            self._log_rewrite(table, _SETTLED)
         return written.get["rows"]
 
-    def rewrite(self, table: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """``replace`` a table with ``rows`` that are computed from it.
+    def upsert(self, changes: dict[str, DataFrame]) -> None:
+        """Add or replace rows of several dated tables, all or none; see ``DatedTable.planned``.
 
-        They are first saved under ``rewrites``, from where ``finish_rewrite`` takes them, now or
-        after a stop. So no row is ever held by a half-written table alone.
+        Everything that is to be written is first saved under ``changes``. From then on the tables
+        count as unfinished until it is in place, which ``finish_upsert`` sees to after a stop. So
+        no row is ever held by a half-written partition alone.
         """
-        claim_output(self.spark, self.folder, table)
-        save(rows.sortWithinPartitions(*order), f"{self.folder}/rewrites", table)
-        self._log_rewrite(table, _SAVED)
-        self.finish_rewrite(table)
-
-    def finish_rewrite(self, table: str) -> None:
-        """Complete a ``rewrite`` of the table whose rows are saved, if there is one."""
-        if self._is_being_rewritten(table):
-            self.replace(table, self.spark.read.parquet(f"{self.folder}/rewrites/{table}"))
-
-    def _rewrite_log(self, table: str) -> Folder:
-        return Folder(self.spark, f"{self.folder}/rewrites/{table}.log")
-
-    def _is_being_rewritten(self, table: str) -> bool:
-        return any(entry.endswith(_SAVED) for entry in self._rewrite_log(table).names()[-1:])
-
-    def _log_rewrite(self, table: str, event: str) -> None:
-        log = self._rewrite_log(table)
-        log.mark(f"{len(log.names()):08d}-{event}")
 
-    def _declare(self, table: str, schema: StructType) -> None:
+        def save(table: str) -> None:
+            path = claim_output(self.spark, f"{self.folder}/changes", table)
+            writer = self.dated(table).planned(changes[table]).write.partitionBy("step")
+            writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+        self.finish_upsert()
+        run_each(self.spark, save, changes)
+        self._log.append(_SAVED, *changes)
+        self._settle(changes, is_retry=False)
+
+    def finish_upsert(self) -> None:
+        """Complete an ``upsert`` that was stopped after its rows were saved, if there is one."""
+        with self._settling:
+            if tables := _unsettled(self._log):
+                self._settle(tables, is_retry=True)
+
+    def upserts(self) -> int:
+        """How many upserts the folder has seen."""
+        return len(self._log.entries()) // 2
+
+    def _settle(self, tables: Iterable[str], is_retry: bool) -> None:
+        def write(name: str) -> None:
+            table, saved = self.dated(name), Folder(self.spark, f"{self.folder}/changes/{name}")
+            read = self.spark.read.schema(table.design.schema).parquet
+            table.create()
+            if saved.has("step=rewrite"):
+                table.rewrite(read(saved.child("step=rewrite")))
+            if saved.has("step=append"):
+                rows = read(saved.child("step=append"))
+                table.append(table.without_stored(rows) if is_retry else rows)
+            Folder(self.spark, self.folder).mark_finished(name)
+
+        run_each(self.spark, write, tables)
+        self._log.append(_SETTLED)
+
+    def _no_rows(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _create(self, table: str, columns: str) -> None:
         Folder(self.spark, claim_output(self.spark, self.folder, table)).create()
-        self._declare_at(table, schema.toNullable().toDDL())
+        self._declare(table, columns)
 
-    def _declare_at(self, table: str, columns: str) -> None:
+    def _declare(self, table: str, columns: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) "
             "USING parquet LOCATION :folder",
             {"folder": f"{self.folder}/{table}"},
         )
+
+
+def has_finished_table(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a table was written to its end, and no upsert of it is under way."""
+    is_written = Folder(spark, folder).has_finished(table)
+    return is_written and table not in _unsettled(_change_log(spark, folder))
+
+
+def _change_log(spark: SparkSession, folder: str) -> MarkerLog:
+    return MarkerLog(spark, f"{folder}/changes/log")
+
+
+def _unsettled(log: MarkerLog) -> list[str]:
+    return [table for _, *tables in log.entries()[-1:] for table in tables]
