@@ -1,5 +1,7 @@
 """Correlation of daily returns between tickers, computed tile by tile."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -68,18 +70,37 @@ def closest_peers(candidates: DataFrame, peers: int) -> DataFrame:
 def whole_history_pairs(tile: Tile) -> dict:
     """A tile's rows of ``correlation_matrix``."""
     left, right = tile.sides()
-    days, cross_moment = _cross_moments(left, right)
-    covariance = cross_moment - np.outer(left.means(), right.means())
-    correlation = _divide(covariance, np.outer(left.deviations(), right.deviations()))
+    days, products = shared_days(left, right), left.values @ right.values.T
+    means, deviations = (left.means(), right.means()), (left.deviations(), right.deviations())
+    correlation = correlation_of_sums(days, products, means, deviations)
     chosen = tile.own_pairs() & (days > 0)
     return tile.names(*tile.ends(chosen)) | {
-        "correlation": pa.array(_rounded(correlation[chosen]), from_pandas=True)
+        "correlation": pa.array(correlation[chosen], from_pandas=True)
     }
 
 
+def correlation_of_sums(
+    days: np.ndarray,
+    products: np.ndarray,
+    means: Sequence[np.ndarray],
+    deviations: Sequence[np.ndarray],
+) -> np.ndarray:
+    """The rounded cells of ``correlation_matrix``, given the moments of a tile's two sides."""
+    covariance = _divide(products, days) - np.outer(*means)
+    return _rounded(_divide(covariance, np.outer(*deviations)))
+
+
+def shared_days(left: Panel, right: Panel) -> np.ndarray:
+    """The dates that each two series share. Single precision is exact for more than there are."""
+    counts = left.present.astype(np.float32) @ right.present.astype(np.float32).T
+    return counts.astype(np.int64)
+
+
 def moment_pairs(tile: Tile) -> dict:
     """The mean product of the returns of each pair of a tile, over its shared dates."""
-    days, cross_moment = _cross_moments(*tile.sides())
+    left, right = tile.sides()
+    days = shared_days(left, right)
+    cross_moment = _divide(left.values @ right.values.T, days)
     chosen = tile.own_pairs() & (days > 0)
     figures = {"shared_days": days[chosen], "cross_moment": cross_moment[chosen]}
     return tile.names(*tile.ends(chosen)) | figures
@@ -93,7 +114,7 @@ def overlap_statistics(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     so on the shared dates, are worked out directly.
     """
     left, right = tile.sides()
-    days = _shared_days(left, right)
+    days = shared_days(left, right)
     left_mask, right_mask = left.present.astype(float), right.present.astype(float).T
     left_sum, right_sum = left.values @ right_mask, left_mask @ right.values.T
     left_squares, right_squares = left.values**2 @ right_mask, left_mask @ (right.values**2).T
@@ -142,11 +163,6 @@ def _overlap_pairs(tile: Tile) -> dict:
     return overlap_rows(tile, days > 0, days, correlation)
 
 
-def _cross_moments(left: Panel, right: Panel) -> tuple[np.ndarray, np.ndarray]:
-    days = _shared_days(left, right)
-    return days, _divide(left.values @ right.values.T, days)
-
-
 def _closest(distance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of each row's ``count`` lowest finite distances, the earlier column on a tie."""
     limit = np.sort(distance, axis=1)[:, :count].max(axis=1, initial=-np.inf, keepdims=True)
@@ -155,12 +171,6 @@ def _closest(distance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(inside | (tied & (tied.cumsum(axis=1) <= places_left)))
 
 
-def _shared_days(left: Panel, right: Panel) -> np.ndarray:
-    """Single precision counts exactly up to 16 million, more dates than there are."""
-    counts = left.present.astype(np.float32) @ right.present.astype(np.float32).T
-    return counts.astype(np.int64)
-
-
 def _direct_correlations(panel: Panel, row: int, others: Panel) -> np.ndarray:
     own_days = panel.present[row]
     shared = others.present[:, own_days]
