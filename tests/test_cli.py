@@ -17,10 +17,14 @@ COMMANDS = [
     ("refresh --stage prepare", "files/stock_prices.csv"),
     ("adjust", "stock_prices"),
     ("maintain", "reports/summary.csv"),
-    ("maintain --stage start", "stock_returns"),
+    ("maintain --stage start", "stock_returns/period=2025-01-01"),
     ("sheets AAA A.B", "daily_returns.csv"),
-    ("merge", "versions-1-1"),
-    ("update", "versions-1-1"),
+    ("store --period year --buckets 2", "stock_returns/period=2025-01-01"),
+    ("merge --delivery 7", "merge_journal/period=2025-01-01"),
+    ("update", "results/daily_results/period=2025-01-01"),
+    ("publish", "slot-0/drawdown.csv"),
+    ("correlate", "slot-0/tiles"),
+    ("backtest", "trades"),
     ("dashboard", "report_kpi"),
     ("portfolios", "series"),
     ("report --run-date 2025-04-01", "daily_returns"),
@@ -53,13 +57,13 @@ def test_append_reports_the_outcomes(spark, odd_market_dir, tmp_path, capsys):
 def test_the_jobs_chain_through_one_folder(spark, tmp_path, capsys):
     first, later, tables, out = (tmp_path / name for name in ("first", "later", "tables", "out"))
     write_table(first, "price_csv", line_rows(PRICES, ["2022-12-28,A,10", "2022-12-29,A,11"]))
-    write_table(first, "return_csv", line_rows(RETURNS, ["2022-12-29,A,0.5"]))
+    write_table(first, "return_csv", line_rows(RETURNS, ["2022-12-28,A,0.5"]))
     write_table(first, "summary_csv", line_rows(SUMMARY, []))
     write_table(later, "price_csv", line_rows(PRICES, ["2022-12-30,A,15"]))
     write_table(later, "quote_feed", [quote(1, "A", day(1), 20), quote(2, "A", day(3), 5)])
     (tmp_path / "both.sql").write_text(
-        "SELECT sum(close_price) AS closes, sum(daily_return) AS delivered "
-        "FROM stock_prices NATURAL LEFT JOIN stock_returns"
+        "SELECT sum(close_price) AS closes, min_by(daily_return, trade_date) AS delivered, "
+        "count(daily_return) AS returns FROM stock_prices NATURAL LEFT JOIN stock_returns"
     )
     for line in [
         ("load", first, tables),
@@ -69,14 +73,17 @@ def test_the_jobs_chain_through_one_folder(spark, tmp_path, capsys):
         ("query", tables, out, "risk.worst_drawdown"),
         ("export-sql", tables, out, tmp_path / "both.sql"),
         ("open", tables, "SELECT min(drawdown) FROM vw_drawdown"),
+        ("look-up", tables, "--dates", day(3)),
+        ("sql", tables, "FROM moving_average(:days)", "--parameters", '{"days": 2}'),
     ]:
         main(list(map(str, line)))
 
     drawdowns = tuples(spark.read.parquet(str(out / "drawdown")), "trade_date", "drawdown")
     assert [fall for _, fall in drawdowns] == [0, 0, -0.25, -0.75]
     assert tuples(spark.read.parquet(str(out / "risk.worst_drawdown"))) == [("A", -0.75, day(3))]
-    assert tuples(spark.read.csv(str(out / "both.csv"), header=True)) == [("50.0", "0.5")]
-    assert "|-0.75" in capsys.readouterr().out
+    assert tuples(spark.read.csv(str(out / "both.csv"), header=True)) == [("50.0", "0.5", "4")]
+    shown = capsys.readouterr().out
+    assert "|-0.75" in shown and "|-0.666667" in shown and "|17.5" in shown
 
 
 def test_an_unknown_query_is_refused_before_anything_runs(capsys):

@@ -2,19 +2,25 @@
 
 import argparse
 import datetime as dt
+import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import analyse, load, prepare, publish, updates, views
-from tidemark.plans.named_queries import export_named_queries
+from tidemark.plans.backtest import backtest_rebalancing
+from tidemark.plans.correlation_store import CorrelationStore
+from tidemark.plans.export_generations import publish_exports
+from tidemark.plans.named_queries import export_named_queries, run_query
+from tidemark.plans.price_store import PriceStore, open_store
 from tidemark.plans.refresh import FullRefresh
+from tidemark.plans.sql_functions import offer_functions
 from tidemark.plans.warehouse_update import WarehouseUpdate
 from tidemark.queries.directory import all_queries
 from tidemark.runtime import start_session
-from tidemark.sources.files import Folder
+from tidemark.sources.dated_tables import PERIOD_MONTHS, Partitioning, bucket_joins
 from tidemark.sources.layouts import PRICES
 from tidemark.sources.parquet import write_counted
 from tidemark.sources.tables import (
@@ -67,10 +73,22 @@ def _adjust(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load delivered CSV files into the three tables."""
-    warehouse = Warehouse(spark, options.output, options.database)
+    warehouse = _warehouse(spark, options)
     load.load_report(warehouse, load.load_tables(warehouse, options.input)).show(truncate=False)
 
 
+def _store(spark: SparkSession, options: Options) -> None:
+    """Store prices and their returns for daily updates and for look-ups."""
+    PriceStore(_warehouse(spark, options)).replace(read_prices(spark, options.input))
+
+
+def _look_up(spark: SparkSession, options: Options) -> None:
+    """Show the stored prices and returns of some tickers, or of some dates."""
+    store = open_store(spark, options.folder)
+    found = store.by_tickers(options.tickers) if options.tickers else store.by_dates(options.dates)
+    _show(found.orderBy(*PRICES.key), options)
+
+
 def _append(spark: SparkSession, options: Options) -> None:
     """Append delivered price files to the price table in the output folder."""
     lines = read_delivery(spark, options.input, PRICES)
@@ -94,7 +112,7 @@ def _analyse(spark: SparkSession, options: Options) -> None:
 
 def _build_sql(spark: SparkSession, options: Options) -> None:
     """Create the tables, validations, analyses and views for SQL users."""
-    warehouse = Warehouse(spark, options.output, options.database)
+    warehouse = _warehouse(spark, options)
     for table in analyse.build_sql_side(warehouse, options.input):
         print(warehouse.name(table))
 
@@ -113,12 +131,11 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge the feed's closes into the output folder's price table, or a copy of the input's."""
-    quotes = read_quotes(spark, options.input)
-    if Folder(spark, options.output).has(PRICES.table):
-        closes = WarehouseUpdate(spark, options.output).merge(quotes)
-    else:
-        closes = updates.merge_quotes(read_prices(spark, options.input), quotes, options.output)
-    closes.groupBy("outcome").count().show()
+    store = open_store(spark, options.output)
+    if not store.is_started():
+        store.start(read_prices(spark, options.input))
+    offers = store.merge(read_quotes(spark, options.input), options.delivery)
+    offers.groupBy("outcome").count().show()
 
 
 def _maintain(spark: SparkSession, options: Options) -> None:
@@ -139,9 +156,35 @@ def _maintain(spark: SparkSession, options: Options) -> None:
 
 def _open(spark: SparkSession, options: Options) -> None:
     """Declare the tables and views of an existing folder, and run SQL statements on them."""
-    print("declared:", *views.reopen(spark, options.folder))
+    print("declared:", *views.reopen(spark, options.folder), *offer_functions(spark))
     for statement in options.statements:
-        spark.sql(statement).show(options.rows, truncate=False)
+        _show(spark.sql(statement), options)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run one SQL query with bound parameters on a folder's prices, returns and functions."""
+    tables = views.stored_tables(spark, options.folder)
+    _show(run_query(tables, options.text, options.parameters), options)
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Publish the seven exports as the output folder's next generation, all at once."""
+    print("generation:", publish_exports(read_prices(spark, options.input), options.output))
+
+
+def _correlate(spark: SparkSession, options: Options) -> None:
+    """Store the correlation matrix of the input's prices, or add their days to the stored one."""
+    store, prices = CorrelationStore(spark, options.output), read_prices(spark, options.input)
+    if not options.add:
+        store.build(prices)
+    elif not store.add(prices):
+        print("no new day")
+
+
+def _backtest(spark: SparkSession, options: Options) -> None:
+    """Write the trades and the report of rebalancing every portfolio each month."""
+    portfolios, prices = read_portfolios(spark, options.input), read_prices(spark, options.input)
+    _print_counts({"report": backtest_rebalancing(portfolios, prices, options.output).count()})
 
 
 def _update(spark: SparkSession, options: Options) -> None:
@@ -200,6 +243,17 @@ def _query(spark: SparkSession, options: Options) -> None:
     _print_counts({options.name: write_counted(rows, options.output, options.name)})
 
 
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    usual = Warehouse(spark, options.output, options.database).partitioning
+    chosen = Partitioning(options.period or usual.period, options.buckets or usual.buckets)
+    return Warehouse(spark, options.output, options.database, chosen)
+
+
+def _show(rows: DataFrame, options: Options) -> None:
+    with bucket_joins(rows.sparkSession):
+        rows.show(options.rows, truncate=False)
+
+
 def _named_queries(files: Sequence[Path]) -> dict[str, str]:
     return {file.stem: file.read_text() for file in files}
 
@@ -222,8 +276,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    def add_reader(name: str, run: Callable[[SparkSession, Options], None]):
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.add_argument("folder", help="output folder of a load, a refresh or an update")
+        command.add_argument("--rows", type=int, default=20, help="rows to show of each result")
+        command.set_defaults(run=run)
+        return command
+
     catalog = argparse.ArgumentParser(add_help=False)
     catalog.add_argument("--database", help="the tables' database (default: one per folder)")
+    tables = argparse.ArgumentParser(add_help=False, parents=[catalog])
+    tables.add_argument("--period", choices=list(PERIOD_MONTHS), help="the days of one partition")
+    tables.add_argument("--buckets", type=int, help="ticker buckets in each partition")
     history = argparse.ArgumentParser(add_help=False)
     history.add_argument("--tickers", nargs="+", help="tickers to include (default: all)")
     history.add_argument("--start", type=dt.date.fromisoformat, help="first day")
@@ -232,25 +296,31 @@ def build_parser() -> argparse.ArgumentParser:
     add("prepare", _prepare, history)
     add("convert", _convert)
     add("adjust", _adjust)
-    add("load", _load, catalog)
+    add("load", _load, tables)
+    add("store", _store, tables)
     add("append", _append)
     add("screen", _screen)
     add("analyse", _analyse, catalog)
-    add("build-sql", _build_sql, catalog)
+    add("build-sql", _build_sql, tables)
     add("refresh", _refresh, history, catalog).add_argument(
         "--stage", choices=["prepare", "load", "export"], help="run this stage alone"
     )
-    add("merge", _merge)
+    add("merge", _merge).add_argument("--delivery", type=int, help="its number in the journal")
     maintain = add("maintain", _maintain, catalog)
     maintain.add_argument("--sql", nargs="+", type=Path, default=[], help="queries to export")
     maintain.add_argument(
         "--stage", choices=["start", "append", "merge", "publish"], help="run this stage alone"
     )
-    reopen = commands.add_parser("open", help=_open.__doc__, description=_open.__doc__)
-    reopen.add_argument("folder", help="output folder of a load, a refresh or an update")
-    reopen.add_argument("statements", nargs="*", help="Spark SQL, whose results are shown")
-    reopen.add_argument("--rows", type=int, default=20, help="rows to show of each result")
-    reopen.set_defaults(run=_open)
+    add_reader("open", _open).add_argument("statements", nargs="*", help="Spark SQL")
+    sql = add_reader("sql", _sql)
+    sql.add_argument("text", help="Spark SQL, with :name for each parameter")
+    sql.add_argument("--parameters", type=json.loads, default={}, help="their values, in JSON")
+    wanted = add_reader("look-up", _look_up).add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--tickers", nargs="+")
+    wanted.add_argument("--dates", nargs="+", type=dt.date.fromisoformat)
+    add("publish", _publish)
+    add("correlate", _correlate).add_argument("--add", action="store_true", help="only add days")
+    add("backtest", _backtest)
     add("update", _update)
     add("dashboard", _dashboard, catalog)
     add("portfolios", _portfolios)
