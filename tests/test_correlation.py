@@ -121,7 +121,7 @@ def grouped_market(spark):
     return return_table(spark, **series, **odd, **spiked)
 
 
-@pytest.mark.parametrize("bits", [6, None], ids=["long_bands", "cheapest_bands"])
+@pytest.mark.parametrize("bits", [8, None], ids=["long_bands", "cheapest_bands"])
 def test_hashing_finds_nine_in_ten_pairs_and_no_false_one(grouped_market, bits):
     found = tuples(neighbours.strongly_correlated_pairs(grouped_market, bits=bits))
     expected = qualifying_pairs(grouped_market)
@@ -187,7 +187,7 @@ def test_pairs_through_the_market_and_spiked_twins_are_found_in_few_comparisons(
     assert compared < 0.03 * tickers * (tickers - 1) / 2
 
 
-@pytest.mark.parametrize(("tickers", "bits"), [(8_192, None), (8_194, None), (2_000, 7)])
+@pytest.mark.parametrize(("tickers", "bits"), [(8_192, None), (8_194, None), (2_000, 7), (200, 11)])
 def test_the_recall_of_peers_does_not_fall_with_the_size(spark, tickers, bits):
     random = np.random.default_rng(13)
     common = random.normal(size=(tickers // 2, 300)).repeat(2, axis=0)
