@@ -8,10 +8,11 @@ from math import log, nan, sqrt
 
 import pytest
 
-from tests.builders import day, quote, series_rows, tuples, write_table
+from tests.builders import day, line_rows, quote, series_rows, tuples, write_table
 from tidemark.queries import daily_lookups as daily
-from tidemark.queries import downloads, feed, portfolios, reports
+from tidemark.queries import downloads, feed, loads, portfolios, reports
 from tidemark.queries import grouped_lookups as grouped
+from tidemark.sources.layouts import PRICES, RETURNS
 
 # A query, one of its columns, and that column's values by ticker and date.
 DAILY = [
@@ -41,6 +42,17 @@ WHOLE = {
     grouped.yearly_price_range: [
         ("2022", "A", 10, 20), ("2022", "B", 30, 40), ("2023", "A", 15, 15), ("2023", "B", 24, 24),
     ],
+    grouped.monthly_first_and_last: [
+        ("2022-12", "A", day(0), 10, day(2), 10),
+        ("2022-12", "B", day(0), 40, day(1), 30),
+        ("2023-01", "A", day(3), 15, day(3), 15),
+        ("2023-01", "B", day(3), 24, day(3), 24),
+    ],
+    grouped.date_dimension: [
+        *[(n, day(n), "2022-12", "2022") for n in range(3)], (3, day(3), "2023-01", "2023"),
+    ],
+    loads.delivered_date_spans: [(1, day(0), day(1), 2), (2, None, None, 1)],
+    loads.load_counts: [("portfolio_summary", 0), ("stock_prices", 2), ("stock_returns", 1)],
     grouped.yearly_swing: [
         ("2022", "A", 1), ("2022", "B", 0.3333), ("2023", "A", 0), ("2023", "B", 0),
     ],
@@ -105,6 +117,14 @@ def data_dir(tmp_path_factory) -> str:
         "stock_prices": series_rows({"B": [40, 30, nan, 24], "A": [10, 20, 10, 15]}),
         "portfolios": [(1, "", ["B", "A"], None, None), (2, "", ["A", "B", "C"], day(2), None)],
         "quote_feed": [quote(n, name, day(0), 1) for n, name in enumerate("A" * 997 + "BBC")],
+        # Made-up deliveries with a repeated key and with broken dates.
+        "price_csv": line_rows(
+            PRICES,
+            ["2022-12-28,D,7", "2022-12-28,D,8", "2022-12-29,D,", "2022-02-30,D,1", "28.12.22,D,1"],
+            ["2022-12-30,D"],
+        ),
+        "return_csv": line_rows(RETURNS, ["2022-12-29,D,0.5", "2022-12-30,D,inf"]),
+        "summary_csv": [],
         "wide_downloads": [(1, day(n), ["A", "B"], row) for n, row in enumerate(cells)],
     }
     folder = tmp_path_factory.mktemp("by-hand")
@@ -124,6 +144,28 @@ def test_whole_results(spark, data_dir, query):
     assert tuples(query(spark, data_dir)) == list(map(pytest.approx, WHOLE[query]))
 
 
+def test_closes_of_all_sources_are_listed_side_by_side(spark, data_dir):
+    rows = daily.closes_by_source(spark, data_dir)
+    assert sorted(row["count"] for row in rows.groupBy("source").count().collect()) == [1, 3, 7]
+    assert tuples(
+        rows.where(f"ticker = 'A' AND trade_date = '{day(0)}'"), "close_price"
+    ) == [(1,), (10,)]
+
+
+def test_performance_lines_are_sliced_but_not_restarted(spark, data_dir):
+    lines = reports.performance_lines(spark, data_dir)
+    rows = tuples(lines, "portfolio_id", "ticker", "trade_date", "cumulative_return")
+    assert [row[-1] for row in rows] == [1, 0, 0.5, -0.25, -0.25, -0.4, 0, 0.5, -0.25, -0.4]
+
+
+def test_a_quote_that_came_twice_is_listed_twice_or_once(spark, tmp_path):
+    once, twice = quote(1, None, day(0), None), quote(2, "A", day(0), 1.5)
+    write_table(tmp_path, "quote_feed", [twice, once, twice])
+    assert tuples(feed.distinct_quotes(spark, str(tmp_path))) == [once, twice]
+    quoted = tuples(feed.quoted_prices(spark, str(tmp_path)), "quote_id", "ticker", "close_price")
+    assert quoted == [(1, None, None), (2, "A", 1.5), (2, "A", 1.5)]
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_the_price_listing_is_in_ticker_and_date_order(spark, odd_market_dir):
     rows = daily.price_listing(spark, odd_market_dir).collect()

@@ -28,6 +28,10 @@ class Work:
     def rows_shuffled(self) -> int:
         return sum(stage.shuffleWriteRecords() for stage in self._stages())
 
+    @property
+    def bytes_shuffled(self) -> int:
+        return sum(stage.shuffleWriteBytes() for stage in self._stages())
+
     def _stages(self) -> list:
         tracker, store = self.context.statusTracker(), self.context._jsc.sc().statusStore()
         stages = {stage for job in self._job_ids() for stage in tracker.getJobInfo(job).stageIds}

@@ -1,6 +1,9 @@
 """Folders and marker files on any file system that Spark can write to."""
 
-from pyspark.sql import SparkSession
+import hashlib
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
@@ -76,6 +79,16 @@ class MarkerLog:
         self._folder.mark("-".join([f"{len(self._folder.names()):08d}", *map(str, fields)]))
 
 
+def input_fingerprint(*tables: DataFrame) -> str:
+    """A digest of the names, lengths and times of the files that tables are read from."""
+    stamps = [
+        (uri, Folder(rows.sparkSession, unquote(uri)).stamp())
+        for rows in tables
+        for uri in sorted(rows.inputFiles())
+    ]
+    return hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
+
+
 def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     """The path of the output ``name`` of ``folder``, which the caller may write and replace.
 
