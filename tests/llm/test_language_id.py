@@ -1,10 +1,15 @@
+import re
+from collections import Counter
+from dataclasses import replace
+
+import numpy as np
 import pytest
 
 from tests.llm import corpora
-from tests.llm.corpora import column, documents, labelled, prose, records
+from tests.llm.corpora import column, documents, gram_hash, labelled, prose, records, runs_of
 from tidemark.llm import queries
 from tidemark.llm.corpus import read_documents
-from tidemark.llm.language_id import fit_language_model, with_language
+from tidemark.llm.language_id import LanguageModel, fit_language_model, with_language
 
 # Invented languages under real codes. Those of one family differ in a single syllable.
 SYLLABLES = {
@@ -38,6 +43,23 @@ def test_close_languages_are_told_apart_in_unseen_texts(spark, model):
     assert all(0.5 < row["lang_score"] <= 1 for row in rows)
 
 
+def test_a_tie_goes_to_the_name_that_sorts_first(model):
+    families = [replace(family, machines=0 * family.machines) for family in model.families]
+    assert LanguageModel(families, 0 * model.machines).predict(b"any text") == ("da", 0.25)
+
+
+def test_predictions_equal_a_plain_vote(model):
+    for text, _ in examples(range(200, 205), 4):
+        letters = re.sub(r"[\s,.]+", " ", f" {text} ").encode()
+        grams = [gram_hash(run) % 4096 for n in (1, 2, 3, 4) for run in runs_of(letters, n)]
+        features = np.sqrt(np.bincount(grams, minlength=4096) / len(grams))
+        family, wins = model.families[np.argmax(model.machines @ features)], Counter()
+        for (first, second), margin in zip(family.pairs, family.machines @ features):
+            wins.update({first: (margin > 0) + margin / 1e3, second: (margin < 0) - margin / 1e3})
+        winner = max(range(len(family.languages)), key=wins.__getitem__)
+        assert model.predict(text.upper().encode())[0] == family.languages[winner]
+
+
 def test_the_whole_text_decides(spark, model):
     text = prose(2_000, 1, SYLLABLES["es"]) + prose(40_000, 2, SYLLABLES["sv"])
     assert column(with_language(documents(spark, [text]), model), "lang_pred") == ["sv"]

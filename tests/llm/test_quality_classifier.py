@@ -1,8 +1,10 @@
+from zlib import crc32
+
 import numpy as np
 import pytest
 
 from tests.llm import corpora
-from tests.llm.corpora import column, documents, labelled, prose, records
+from tests.llm.corpora import column, documents, gram_hash, labelled, prose, records, runs_of
 from tidemark.llm import queries
 from tidemark.llm.corpus import read_labels
 from tidemark.llm.quality_classifier import Training, fit_quality_classifier, with_quality_score
@@ -40,6 +42,18 @@ def test_the_score_is_the_softmax_of_the_mean_vector(spark, model):
     assert scores == [pytest.approx(odds[1] / odds.sum(), abs=1e-5)]
 
 
+def test_the_mean_vector_equals_that_of_tokens_listed_one_by_one(model):
+    for text in ("", "é", "no no yes no", *[example(seed)[0] for seed in range(6)]):
+        words, characters = [
+            crc32(word.encode()) for word in text.split()
+        ], [*map(ord, f" {text} ")]
+        tokens = words + [gram_hash(pair) for pair in runs_of(words, 2)]
+        tokens += [gram_hash(run) for n in (2, 3, 4) for run in runs_of(characters, n)]
+        tokens += [n for n in (1, 2, 3) for run in runs_of(words, n + 1) if run[0] == run[-1]]
+        vectors = [model.vectors[token % len(model.vectors)] for token in tokens]
+        assert model.embed(text.encode()) == pytest.approx(np.mean(vectors, axis=0, dtype=float))
+
+
 def test_a_good_beginning_does_not_hide_the_rest(spark, model):
     docs = documents(spark, [prose(2_000, 1) + prose(40_000, 2).upper()])
     assert column(with_quality_score(docs, model), "quality_score")[0] < 0.3

@@ -1,10 +1,13 @@
+from dataclasses import astuple
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import column, documents, labelled, prose, records
-from tidemark.llm import queries
+from tidemark.llm import decision_lists, queries
 from tidemark.llm.decision_lists import Condition, DecisionList, Rule, learn_decision_list
 from tidemark.llm.quality_rules import REPORTED_COUNTS, learn_quality_rules, with_quality_verdict
 
@@ -87,3 +90,18 @@ def test_odd_rows_and_no_rows(spark):
     assert with_quality_verdict(judged, rules).columns == judged.columns
     assert with_quality_verdict(corpora.no_documents(spark), rules).collect() == []
     assert corpora.physical_plan(judged).count("of_each_text") == 1
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_cuts_equal_an_exhaustive_search_with_ties_to_the_lowest(seed):
+    values, is_target = np.random.default_rng(seed).integers(0, [[6], [2]], (2, 12))
+    examples = decision_lists._Examples({"x": values}, 1.0 * is_target, 1.0 - is_target)
+    expected = []
+    for above in (True, False):
+        gains = {}
+        for low, high in pairwise(sorted(set(values))):
+            covered = is_target[(values > low) == above]
+            if covered.mean() > is_target.mean():
+                gains[(low + high) / 2] = covered.sum() * np.log2(covered.mean() / is_target.mean())
+        expected += [("x", above, max(gains, key=gains.get))] if gains else []
+    assert [astuple(cut.condition) for cut in decision_lists._best_cuts(examples, "x")] == expected

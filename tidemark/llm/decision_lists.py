@@ -77,7 +77,9 @@ def learn_decision_list(
     """Rules for the target class, from weighted examples in random order.
 
     Learning stops at the first rule that covers fewer than ``min_support`` targets, or is right
-    for less than ``min_precision`` of the weight that it covers.
+    for less than ``min_precision`` of the weight that it covers. Of equally good cuts of a
+    statistic the lowest is taken. Among nearly equally good conditions, that with the widest gap
+    between the values at its sides wins, then the statistic that comes first.
     """
     examples, rules = _Examples(statistics, weights * is_target, weights * ~is_target), []
     while examples.target_weights.any():

@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tidemark.llm.texts import byte_symbols, decoded, gram_hashes, of_text
+from tidemark.llm.texts import byte_symbols, chunked_gram_hashes, chunks, decoded, of_text
 from tidemark.llm.training import SampleBound, draw_sample, sigmoid
 
 UNDETERMINED = "und"
@@ -74,10 +74,9 @@ class LanguageModel:
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """The language of a text, and the product of the confidences of both steps."""
-        characters = decoded(text)
-        if not self.families or not any(map(str.isalpha, characters)):
+        if not self.families or not any(map(str.isalpha, decoded(text))):
             return UNDETERMINED, 0.0
-        features = _features(_letter_words(characters))
+        features = _features(_letter_words(text))
         margins = self.machines @ features
         language, margin = self.families[margins.argmax()].vote(features)
         return language, sigmoid(_CONFIDENCE_SLOPE * np.array([margins.max(), margin])).prod()
@@ -97,9 +96,10 @@ def fit_language_model(
     features = np.empty((2 * len(sample.examples), _BUCKETS), np.float32)
     languages = []
     for text, language in zip(sample.examples, sample.labels.tolist()):
-        if words := _letter_words(decoded(text)):
+        letters = _letter_words(text)
+        if words := letters.split():
             excerpt = words[random.integers(len(words)) :][: random.integers(_LONGEST_EXCERPT) + 1]
-            features[len(languages) :][:2] = _features(words), _features(excerpt)
+            features[len(languages) :][:2] = _features(letters), _features(b" ".join(excerpt))
             languages += [language, language]
 
     family_of = np.array([families.get(language, language) for language in languages])
@@ -114,7 +114,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its confidence ``lang_score``, from 0 to 1, in one scan.
 
     A null text or one without a letter is ``und`` with confidence 0, as is every text for a model
-    that had no examples. A tie goes to the name that sorts first.
+    that had no examples. A tie goes to the name that sorts first. A long text is worked through in
+    chunks, within some five times its size.
 
     Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
     columns stay, unless they bear the name of a result.
@@ -123,16 +124,19 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({"lang_pred": predicted["language"], "lang_score": predicted["score"]})
 
 
-def _letter_words(characters: str) -> list[bytes]:
-    return characters.lower().encode().translate(_BLANK_NON_LETTERS).split()
+def _letter_words(text: bytes) -> bytes:
+    """The words in lower case, without digits and punctuation, with single spaces between them."""
+    blanked = (decoded(it).lower().encode().translate(_BLANK_NON_LETTERS) for it in chunks(text))
+    return b" ".join(filter(None, (b" ".join(chunk.split()) for chunk in blanked)))
 
 
-def _features(words: list[bytes]) -> np.ndarray:
+def _features(words: bytes) -> np.ndarray:
     """The square roots of the shares of hashed byte n-grams: a vector of length 1."""
-    symbols = byte_symbols(b" %b " % b" ".join(words))
-    grams = np.concatenate([gram_hashes(symbols, length) for length in _GRAM_LENGTHS])
-    counts = np.bincount(grams & (_BUCKETS - 1), minlength=_BUCKETS)
-    return np.sqrt(counts.astype(np.float32) / len(grams))
+    counts = sum(
+        np.bincount(grams & (_BUCKETS - 1), minlength=_BUCKETS)
+        for grams in chunked_gram_hashes(b" %b " % words, byte_symbols, _GRAM_LENGTHS)
+    )
+    return np.sqrt(counts.astype(np.float32) / int(counts.sum()))
 
 
 def _fit_family(features: np.ndarray, languages: np.ndarray, members: np.ndarray) -> _Family:

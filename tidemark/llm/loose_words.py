@@ -1,10 +1,11 @@
 """The words of a text regardless of case, punctuation and spacing, as 64-bit hashes."""
 
+import re
 import unicodedata
 
 import numpy as np
 
-from tidemark.llm.texts import code_points, gram_hashes
+from tidemark.llm.texts import chunks, code_points, gram_hashes
 
 _BETWEEN_WORDS, _IN_WORD, _WHOLE_WORD = range(3)
 # Kana and Chinese characters are written without spaces, so each counts as a word.
@@ -12,6 +13,7 @@ _UNSPACED_RANGES = ((0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x34000))
 # No letter or digit lies at or above this code point.
 _LAST_LISTED = 0x34000
 _CODE_POINT_BITS = 21
+_GAP = re.compile(r"[\s,/。、，]")
 
 
 class LooseWords:
@@ -25,6 +27,19 @@ class LooseWords:
 
     def hashes(self, characters: str) -> np.ndarray:
         """For each word, the sum of the hashes of its case-folded characters with their places."""
+        return np.concatenate(list(map(self._chunk_hashes, chunks(characters, _GAP))))
+
+    def spans(self, characters: str) -> np.ndarray:
+        """The starts and the ends of the words, as two rows."""
+        spans, offset = [], 0
+        for chunk in chunks(characters, _GAP):
+            kinds = self._kinds.take(code_points(chunk), mode="clip")
+            ends = len(kinds) - _starts(kinds[::-1])[::-1]
+            spans.append(offset + np.array([_starts(kinds), ends], np.int32))
+            offset += len(chunk)
+        return np.hstack(spans)
+
+    def _chunk_hashes(self, characters: str) -> np.ndarray:
         codes = code_points(characters.casefold())
         kinds = self._kinds.take(codes, mode="clip")
         starts = _starts(kinds)
@@ -33,11 +48,6 @@ class LooseWords:
         hashed = gram_hashes(gram_hashes(placed.view(np.uint64), 1), 1)
         return np.add.reduceat(hashed * (kinds != _BETWEEN_WORDS), starts)
 
-    def spans(self, characters: str) -> tuple[list[int], list[int]]:
-        """The starts and the ends of the words."""
-        kinds = self._kinds.take(code_points(characters), mode="clip")
-        return _starts(kinds).tolist(), (len(kinds) - _starts(kinds[::-1])[::-1]).tolist()
-
 
 def _starts(kinds: np.ndarray) -> np.ndarray:
     begins, in_word = kinds != _BETWEEN_WORDS, kinds == _IN_WORD

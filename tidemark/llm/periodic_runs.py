@@ -5,13 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.suffix_automaton import squares
-from tidemark.llm.texts import of_text
+from tidemark.llm.texts import of_text, word_numbers
 
 _FINDINGS = "runs array<struct<start: long, length: long, period: long>>, collapsed binary"
 _IS_IN_WORD = bytes(not bytes([code]).isspace() for code in range(256))
@@ -79,15 +77,10 @@ def _true_spans(marks: np.ndarray) -> np.ndarray:
 
 
 def _examine(looping: Looping, text: bytes) -> tuple[list[Run], bytes | None]:
-    runs = find_runs(_word_numbers(text), looping)
+    runs = find_runs(word_numbers(text), looping)
     return runs, b"".join(_kept_stretches(text, runs)) if runs else None
 
 
-def _word_numbers(text: bytes) -> np.ndarray:
-    words = pc.ascii_split_whitespace(pa.array([text.strip()], pa.binary()).view(pa.string()))
-    return words.values.dictionary_encode().indices.to_numpy()
-
-
 def _kept_stretches(text: bytes, runs: list[Run]) -> Iterator[bytes]:
     word_ends = _true_spans(np.frombuffer(text.translate(_IS_IN_WORD), bool))[:, 1]
     kept_from = 0

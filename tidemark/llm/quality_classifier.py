@@ -6,13 +6,22 @@ trained together by stochastic gradient descent (Joulin and others, "Bag of Tric
 Text Classification", 2016).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tidemark.llm.texts import code_points, decoded, gram_hashes, of_text
+from tidemark.llm.texts import (
+    chunked_gram_hashes,
+    chunks,
+    code_points,
+    decoded,
+    gram_hashes,
+    of_text,
+)
 from tidemark.llm.training import SampleBound, binary_labels, draw_sample, sigmoid
 
 _GRAM_LENGTHS = (2, 3, 4)
@@ -23,7 +32,10 @@ _ECHO_DISTANCES = (1, 2, 3)
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the vector table, and how long and how fast it is trained."""
+    """The size of the vector table, and how long and how fast it is trained.
+
+    A sample of more examples than ``steps`` gets one step for each.
+    """
 
     buckets: int = 1 << 16
     dimensions: int = 8
@@ -42,7 +54,7 @@ class QualityClassifier:
 
     def embed(self, text: bytes) -> np.ndarray:
         """The mean vector of a text's tokens."""
-        return self.vectors[_tokens(text, len(self.vectors))].mean(axis=0, dtype=np.float64)
+        return _mean_over_tokens(self.vectors, text)
 
 
 def fit_quality_classifier(
@@ -60,10 +72,10 @@ def fit_quality_classifier(
     vectors = np.zeros((training.buckets, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
     bias = np.zeros(2)
-    steps = training.steps if sample.examples else 0
+    steps = max(training.steps, len(sample.examples)) if sample.examples else 0
     for step in range(steps):
         example = step % len(sample.examples)
-        tokens = _tokens(sample.examples[example], training.buckets)
+        tokens = np.concatenate(list(_tokens(sample.examples[example], training.buckets)))
         buckets, counts = np.unique(tokens, return_counts=True)
         shares, used = (counts / len(tokens)).astype(np.float32), vectors.take(buckets, axis=0)
         document = shares @ used
@@ -80,7 +92,8 @@ def fit_quality_classifier(
 def with_quality_score(docs: DataFrame, model: QualityClassifier) -> DataFrame:
     """Add ``quality_score``, the probability of label 1, in one scan.
 
-    A null or empty text still has the token of its two ends, and is scored by that.
+    A null or empty text still has the token of its two ends, and is scored by that. A long one is
+    worked through in chunks, within some five times its size.
 
     Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
     columns stay, unless they bear the name of a result.
@@ -91,21 +104,26 @@ def with_quality_score(docs: DataFrame, model: QualityClassifier) -> DataFrame:
     prior = model.bias[1] - model.bias[0]
 
     def score(text: bytes) -> float:
-        return sigmoid(log_odds.take(_tokens(text, len(log_odds))).mean() + prior)
+        return sigmoid(_mean_over_tokens(log_odds, text) + prior)
 
     return docs.withColumn("quality_score", of_text(score, "double"))
 
 
-def _tokens(text: bytes, buckets: int) -> np.ndarray:
-    """The bucket of every word, word pair, echo and character n-gram of a text."""
-    words = np.fromiter(map(crc32, text.split()), np.uint32)
-    characters = code_points(f" {decoded(text)} ")
-    hashes = [words, gram_hashes(words, 2)]
-    hashes += [gram_hashes(characters, length) for length in _GRAM_LENGTHS]
-    for distance in _ECHO_DISTANCES:
-        echoes = np.count_nonzero(words[distance:] == words[:-distance])
-        hashes.append(np.full(echoes, distance, np.uint32))
-    return np.concatenate(hashes) % buckets
+def _mean_over_tokens(by_bucket: np.ndarray, text: bytes) -> np.ndarray:
+    total, count = 0.0, 0
+    for tokens in _tokens(text, len(by_bucket)):
+        total += by_bucket.take(tokens, axis=0).sum(axis=0, dtype=np.float64)
+        count += len(tokens)
+    return total / count
+
+
+def _tokens(text: bytes, buckets: int) -> Iterator[np.ndarray]:
+    """The bucket of every word, word pair, echo and character n-gram of a text, in portions."""
+    words = np.fromiter(map(crc32, chain.from_iterable(map(bytes.split, chunks(text)))), np.uint32)
+    echoes = [np.count_nonzero(words[back:] == words[:-back]) for back in _ECHO_DISTANCES]
+    of_words = words, gram_hashes(words, 2), np.repeat(np.uint32(_ECHO_DISTANCES), echoes)
+    of_characters = chunked_gram_hashes(f" {decoded(text)} ", code_points, _GRAM_LENGTHS)
+    return (hashes % buckets for hashes in chain(of_words, of_characters))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

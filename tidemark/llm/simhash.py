@@ -1,5 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, 2002): similar texts differ in few bits."""
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -10,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from tidemark.llm.components import component_roots
 from tidemark.llm.hamming_join import TRIE_SIZE, link_close
-from tidemark.llm.texts import of_text
+from tidemark.llm.texts import chunks, of_text
 from tidemark.operators.skew import join_salted
 from tidemark.sources.parquet import stage
 
@@ -25,7 +26,8 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits of the ``text`` column: those set in over half the XXH64 hashes of its shingles.
 
     A shingle is a run of words, with A to Z lower-cased, joined by spaces; repeats count. A shorter
-    text is one shingle, and a text without words, or a null, has the fingerprint zero.
+    text is one shingle, and a text without words, or a null, has the fingerprint zero. A long
+    text is hashed in chunks, so it takes little more room than its own.
     """
     return of_text(partial(_fingerprint, shingle_words), "long")
 
@@ -121,8 +123,20 @@ def _first_of_each_id(rows: DataFrame) -> DataFrame:
 
 
 def _fingerprint(shingle_words: int, text: bytes) -> int:
-    words = text.lower().split()
-    runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(_HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), signed=True)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(votes > count // 2), signed=True)
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each chunk of a text."""
+    words, is_short = [], True
+    for chunk in chunks(text):
+        words = words[max(len(words) - length + 1, 0) :] + chunk.lower().split()
+        is_short &= len(words) < length
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(length))))
+    if is_short and words:
+        yield [b" ".join(words)]

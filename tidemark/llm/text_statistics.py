@@ -2,12 +2,13 @@
 
 import string
 from collections import Counter
+from io import BytesIO
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import of_text
+from tidemark.llm.texts import of_text, word_numbers
 
 REPEAT_WINDOW = 5
 
@@ -35,7 +36,8 @@ def text_counts() -> Column:
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines that have a word,
     and ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the
-    words that lie in a run of five found twice or more, its first occurrence included.
+    words that lie in a run of five found twice or more, its first occurrence included. A long text
+    takes some ten times its size.
     """
     return of_text(_count, ", ".join(f"{name} long" for name in _COUNTS))
 
@@ -65,25 +67,28 @@ def text_ratios(counts: Column) -> dict[str, Column]:
 
 
 def _count(text: bytes) -> dict[str, int]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
+    words = word_numbers(text)
+    lines = Counter(line.removesuffix(b"\n") for line in BytesIO(text) if not line.isspace())
     return {
         "n_words": len(words),
         "word_chars": len(text.translate(None, _UNCOUNTED_BYTES)),
-        "n_distinct_words": len(set(words)),
+        "n_distinct_words": int(words.max(initial=-1)) + 1,
         "n_repeat_words": _repeated_words(words),
-        "n_lines": len(lines),
-        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_lines": lines.total(),
+        "n_dup_lines": lines.total() - len(lines),
     } | {
         name: len(text) - len(text.translate(None, characters))
         for name, characters in _CHARACTER_CLASSES.items()
     }
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[skip:] for skip in range(REPEAT_WINDOW))))
-    found = Counter(windows)
-    if len(found) == len(windows):
-        return 0
-    starts = np.flatnonzero([found[window] > 1 for window in windows])
-    return int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum()) + REPEAT_WINDOW
+def _repeated_words(words: np.ndarray) -> int:
+    windows = max(len(words) - REPEAT_WINDOW + 1, 0)
+    columns = [words[skip : skip + windows] for skip in range(REPEAT_WINDOW)]
+    order = np.lexsort(columns)
+    twins = np.logical_and.reduce([np.diff(column[order]) == 0 for column in columns])
+    starts_repeat, is_covered = np.zeros(windows, bool), np.zeros(len(words), bool)
+    starts_repeat[order[1:][twins]] = starts_repeat[order[:-1][twins]] = True
+    for skip in range(REPEAT_WINDOW):
+        is_covered[skip : skip + windows] |= starts_repeat
+    return np.count_nonzero(is_covered)

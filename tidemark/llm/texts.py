@@ -1,12 +1,14 @@
 """Column expressions over whole texts, and the hashed n-grams that several operators start from."""
 
+import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from typing import Any
+from typing import Any, AnyStr
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -18,6 +20,11 @@ from tidemark.runtime import session_settings
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+# Features take many times the room of their text, so a long one is worked through in such chunks.
+CHUNK_LENGTH = 1 << 18
+
+_SPACE_BYTE = re.compile(SPACE.encode())
+
 # The 64-bit golden ratio: an odd multiplier that spreads low bits over the whole word.
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -68,6 +75,30 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def chunks(text: AnyStr, gap: re.Pattern = _SPACE_BYTE) -> Iterator[AnyStr]:
+    """The whole text in at least one part, cut only after a ``gap`` between two words."""
+    start = 0
+    while cut := gap.search(text, start + CHUNK_LENGTH):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
+def word_numbers(text: bytes) -> np.ndarray:
+    """The words of a text as numbers from 0, equal for equal words."""
+    trimmed = pa.array(filter(None, [text.strip()]), pa.binary()).view(pa.string())
+    return pc.ascii_split_whitespace(trimmed).values.dictionary_encode().indices.to_numpy()
+
+
+def chunked_gram_hashes(
+    text: AnyStr, symbols_of: Callable[[AnyStr], np.ndarray], lengths: Sequence[int]
+) -> Iterator[np.ndarray]:
+    """The ``gram_hashes`` of a text for several ``lengths``, by the chunk in which they start."""
+    for start in range(0, len(text), CHUNK_LENGTH):
+        symbols = symbols_of(text[start : start + CHUNK_LENGTH + max(lengths) - 1])
+        yield np.concatenate([gram_hashes(symbols, length)[:CHUNK_LENGTH] for length in lengths])
+
+
 def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` symbols, in their own unsigned 32- or 64-bit type."""
     hashes, covered = _scrambled(symbols + 1), 1

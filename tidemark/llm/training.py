@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import text_bytes
+from tidemark.sources.parquet import stage
 
 
 @dataclass(frozen=True)
@@ -57,19 +58,14 @@ def draw_sample(
     if not class_sizes:
         return Sample([], np.array([]), np.array([]))
 
-    size, order = F.octet_length(text_bytes()), ("turn", "label", "text")
-    drawn = _draw_ids(labels, class_sizes, bound.documents)
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .where(size <= bound.text_bytes // 8)
-        .groupBy("text", "label")
-        .agg(F.min("turn").alias("turn"))
-        .orderBy(*order)
-        .limit(bound.documents)
-        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*order)))
-        .where(F.col("bytes_so_far") <= bound.text_bytes)
-        .select((text_bytes() if example is None else example).alias("example"), "label")
+    texts = docs.select("doc_id", "text")
+    chosen = stage(_within_bound(texts, _draw_ids(labels, class_sizes, bound.documents), bound))
+    rows = sorted(
+        texts.join(F.broadcast(chosen), "doc_id")
+        # Unlike an equality, this is no join key, which would have every text of the corpus hashed.
+        .where(F.startswith(F.md5(text_bytes()), "digest"))
+        .dropDuplicates(["place"])
+        .select("place", (text_bytes() if example is None else example).alias("example"), "label")
         .collect()
     )
     sampled = Counter(row.label for row in rows)
@@ -85,6 +81,23 @@ def sigmoid(logits: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def _within_bound(texts: DataFrame, drawn: DataFrame, bound: SampleBound) -> DataFrame:
+    """The ``place`` of each drawn text that fits. Only digests and sizes are ranked, no texts."""
+    size, order = F.octet_length(text_bytes()), ("first.turn", "label", "digest")
+    in_turn = Window.orderBy(*order)
+    return (
+        texts.join(F.broadcast(drawn), "doc_id")
+        .where(size <= bound.text_bytes // 8)
+        .groupBy(F.md5(text_bytes()).alias("digest"), size.alias("size"), "label")
+        .agg(F.min(F.struct("turn", "doc_id")).alias("first"))
+        .orderBy(*order)
+        .limit(bound.documents)
+        .withColumns({"place": F.row_number().over(in_turn), "total": F.sum("size").over(in_turn)})
+        .where(F.col("total") <= bound.text_bytes)
+        .select("first.doc_id", "digest", "label", "place")
+    )
+
+
 def _draw_ids(labels: DataFrame, class_sizes: dict, count: int) -> DataFrame:
     """At most ``count`` labels, by ``turn``: a document's place in a shuffle of its class."""
     sizes = F.create_map(*[F.lit(part) for entry in class_sizes.items() for part in entry])
