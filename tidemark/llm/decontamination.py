@@ -2,8 +2,9 @@
 
 An item may differ from a passage by a budget of inserted, deleted or replaced words. Cut into one
 piece more than that budget, at least one piece survives any such edit, so looking up exact pieces
-misses no match. Only the surroundings of a hit are then compared with the item, by Myers'
-bit-parallel edit distance (1999). Case, punctuation and spacing are ignored throughout.
+misses no match. The cuts avoid pieces that many items share, such as a stock opening. Only the
+surroundings of a hit are then compared with the item, by Myers' bit-parallel edit distance (1999).
+Case, punctuation and spacing are ignored throughout.
 """
 
 import math
@@ -18,23 +19,25 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.loose_words import LooseWords
 from tidemark.llm.texts import decoded, gram_hashes, of_text, text_bytes
+from tidemark.operators.series import stack
+from tidemark.operators.skew import join_salted
 from tidemark.sources.parquet import stage
 
-_MATCHES = "array<struct<item_id: long, edits: int, start: int, end: int>>"
+_MATCHES = "array<struct<item_id: long, edits: int, start: int, end: int, item_words: int>>"
 _ROW_OVERHEAD_BYTES = 64
+# A word belongs to a template if a run of so many words around it recurs in the benchmark.
+_TEMPLATE_WORDS = 3
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as containing an item, and how much of a benchmark a task holds.
 
-    An item's budget is ``error_rate`` times its words, rounded down. An item of fewer than
-    ``min_words`` would be found in any text, so it only matches a document with the same words and
-    no others. A benchmark is taken in blocks of about ``block_bytes``, one corpus scan each.
+    An item's budget is ``error_rate`` times its words, rounded down, however short it is. A
+    benchmark is taken in blocks of about ``block_bytes``, one corpus scan each.
     """
 
     error_rate: float = 0.2
-    min_words: int = 5
     block_bytes: int = 32 << 20
 
     def __post_init__(self):
@@ -43,7 +46,7 @@ class Matching:
 
     def budget(self, words: int) -> int:
         """The edits allowed for an item of so many words."""
-        return int(self.error_rate * words) if words >= self.min_words else 0
+        return int(self.error_rate * words)
 
 
 def with_benchmark_matches(
@@ -51,29 +54,24 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add ``benchmark_matches``: each item of ``benchmark`` (``item_id``, ``text``) in the text.
 
-    A match has the ``item_id``, the fewest ``edits``, and the ``start`` and ``end`` of the first
-    passage with so few, in characters from 0. Texts and items without a word, null ones included,
-    match nothing, and a repeated item counts once. The documents are not shuffled.
+    A match has the ``item_id``, the fewest ``edits``, the ``start`` and ``end`` of the first
+    passage with so few, in characters from 0, and the ``item_words``, by which a caller can ignore
+    items too short to prove anything. Texts and items without a word, null ones included, match
+    nothing, and a repeated item counts once.
 
-    Every row, repeated or not, is judged alone on its whole text, and no rows give none. Other
-    columns stay, unless they bear the name of a result.
+    Every row, repeated or not, is judged alone on its whole text, within some ten times its size,
+    and no rows give none. Other columns stay, unless they bear the name of a result. The documents
+    are shuffled only for a benchmark of several blocks, and then once.
     """
-    blocks = _block_matches(benchmark, matching)
-    docs = docs.withColumn("benchmark_matches", next(blocks))
-    for matches in blocks:
-        docs = stage(docs).withColumn("benchmark_matches", F.concat("benchmark_matches", matches))
-    return docs.withColumn("benchmark_matches", F.sort_array("benchmark_matches"))
+    row = F.col("row").withField("benchmark_matches", F.sort_array("matches"))
+    return _matched(docs, benchmark, matching).select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that contain no item of ``benchmark``, unchanged; null and empty texts stay."""
-    blocks = _block_matches(benchmark, matching)
-    docs = docs.where(F.size(next(blocks)) == 0)
-    for matches in blocks:
-        docs = stage(docs).where(F.size(matches) == 0)
-    return docs
+    return _matched(docs, benchmark, matching).where(F.size("matches") == 0).select("row.*")
 
 
 def closest_passage(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
@@ -99,14 +97,26 @@ def closest_passage(item: Sequence[int], words: Sequence[int]) -> tuple[int, int
     return closest
 
 
-def _block_matches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """For each block of the benchmark, at least one, the matches of the ``text`` column."""
+def _matched(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``row`` beside its ``matches``. Of several blocks, only the matches are stored."""
     items = benchmark.select("item_id", text_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
     blocks = math.ceil(size / matching.block_bytes)
-    for block in range(blocks):
+
+    def matches(block: int) -> Column:
         in_block = F.pmod(F.xxhash64("item_id", "text"), blocks) == block
-        yield of_text(_PieceIndex(items.where(in_block).collect(), matching).matches, _MATCHES)
+        return of_text(_PieceIndex(items.where(in_block).collect(), matching).matches, _MATCHES)
+
+    row, digest = F.struct("*").alias("row"), F.sha2(text_bytes(), 256).alias("digest")
+    if blocks == 1:
+        return docs.select(row, matches(0).alias("matches"))
+    found = stack(
+        stage(docs.select(digest, F.explode(matches(block)).alias("match")))
+        for block in range(blocks)
+    )
+    by_text = found.groupBy("digest").agg(F.collect_set("match").alias("matches"))
+    rows = join_salted(docs.select(row, digest), by_text, ["digest"], salt_by=["row.doc_id"])
+    return rows.select("row", F.coalesce("matches", F.array()).alias("matches"))
 
 
 class _PieceIndex:
@@ -128,24 +138,25 @@ class _PieceIndex:
         self._slot_used[self._hashes & self._slot_mask] = True
 
     def matches(self, text: bytes) -> list[tuple[int, int, int, int]]:
-        """The id, edits, start and end of every item found in the text."""
+        """The id, edits, start, end and length of every item found in the text."""
         characters = decoded(text)
         words = self._words.hashes(characters)
         found = [
-            (self._item_ids[item], *passage)
+            (item, *passage)
             for item, starts in self._hits(words).items()
             if (passage := self._verify(self._items[item].tolist(), words, starts))
         ]
         starts, ends = self._words.spans(characters) if found else ([], [])
-        return [(item, edits, starts[first], ends[end - 1]) for item, edits, first, end in found]
+        return [
+            (self._item_ids[item], edits, starts[first], ends[end - 1], len(self._items[item]))
+            for item, edits, first, end in found
+        ]
 
     def _cut_items(self) -> Iterator[tuple[int, int, int, int]]:
-        for item, words in enumerate(self._items):
-            count = self._matching.budget(len(words)) + 1
-            if shortest := len(words) // count:
-                hashes = {length: gram_hashes(words, length) for length in (shortest, shortest + 1)}
-                for start, end in pairwise(len(words) * cut // count for cut in range(count + 1)):
-                    yield hashes[end - start][start], item, start, end - start
+        for item, (words, weights) in enumerate(zip(self._items, _rarities(self._items))):
+            pieces = _pieces(weights, self._matching.budget(len(words)) + 1) if len(words) else []
+            hashes = {length: gram_hashes(words, length) for length in {it for _, it in pieces}}
+            yield from ((hashes[length][start], item, start, length) for start, length in pieces)
 
     def _hits(self, words: np.ndarray) -> dict[int, set[int]]:
         """Per item with a piece among the words: where it would start if nothing were edited."""
@@ -163,8 +174,6 @@ class _PieceIndex:
         self, item: list[int], words: np.ndarray, starts: set[int]
     ) -> tuple[int, int, int] | None:
         """The edits, first word and end of the closest passage, if it is within the budget."""
-        if len(item) < self._matching.min_words and len(words) > len(item):
-            return None
         budget = self._matching.budget(len(item))
         surroundings = [(max(0, start - budget), start + len(item) + budget) for start in starts]
         passages = []
@@ -178,6 +187,36 @@ class _PieceIndex:
         return edits, end - closest_passage(item[::-1], backwards)[1], end
 
 
+def _rarities(items: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each word of each item: one over how often the commonest run that holds it occurs."""
+    runs = [gram_hashes(words, _TEMPLATE_WORDS) for words in items]
+    distinct, counts = np.unique(np.concatenate(runs or [[]]), return_counts=True)
+    for words, own_runs in zip(items, runs):
+        uses, commonest = counts[distinct.searchsorted(own_runs)], np.ones(len(words))
+        for skip in range(_TEMPLATE_WORDS):
+            covered = commonest[skip : skip + len(uses)]
+            np.maximum(covered, uses, out=covered)
+        yield 1 / commonest
+
+
+def _pieces(weights: np.ndarray, count: int) -> list[tuple[int, int]]:
+    """The start and length of ``count`` pieces that do not overlap and weigh about the same.
+
+    A piece that is longer than even cuts would make it keeps only its heaviest stretch, which
+    survives whenever the piece does.
+    """
+    through, places = np.append(0, weights.cumsum()), np.arange(count)
+    even = through.searchsorted(places * through[-1] / count, "right") - 1
+    starts = np.maximum.accumulate(even - places).clip(0, len(weights) - count) + places
+    longest, pieces = math.ceil(len(weights) / count), []
+    for start, end in pairwise([*starts.tolist(), len(weights)]):
+        if end - start > longest:
+            own = through[start : end + 1]
+            start += int(np.argmax(own[longest:] - own[:-longest]))
+        pieces.append((start, min(end - start, longest)))
+    return pieces
+
+
 def _merged(intervals: Iterable[tuple[int, int]]) -> list[list[int]]:
     merged = []
     for low, high in sorted(intervals):
