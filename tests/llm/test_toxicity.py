@@ -1,3 +1,6 @@
+import math
+import re
+
 import pytest
 
 from tests.llm import corpora
@@ -39,6 +42,23 @@ def test_sentence_scores_combine_by_noisy_or(spark):
     assert column(with_toxicity(docs, even_odds), "toxicity") == [0, 0.5, 0.875]
 
 
+def test_scores_equal_a_plain_noisy_or_over_sentences(spark):
+    weights = {"ka": 7.0, "lo": 5.0, "mine": 9.0, "kalom-": 12.0, "su": 3.5}
+
+    def score(text: str) -> float:
+        harmless = 1.0
+        for sentence in re.split(r"[.!?\n]", text.lower()):
+            words = re.findall(r"\w+", sentence)
+            terms = words + [f"{word[:5]}-" for word in words if len(word) > 5]
+            if evidence := sum(weights.get(term, 0) for term in terms):
+                harmless /= 1 + math.exp(evidence - 16)
+        return 1 - harmless
+
+    texts = [prose(60, seed).title() for seed in range(200)]
+    found = column(with_toxicity(documents(spark, texts), ToxicityModel(weights)), "toxicity")
+    assert found == pytest.approx(list(map(score, texts)), abs=1e-9) and max(found) > 0.9
+
+
 def test_length_neither_condemns_a_text_nor_hides_a_sentence(spark, model):
     docs = documents(spark, [corpora.LONG_TEXT, corpora.LONG_TEXT + " blorp"])
     assert column(drop_toxic(docs, model), "doc_id") == [0]

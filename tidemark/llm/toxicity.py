@@ -27,7 +27,6 @@ _WORD = re.compile(r"\w+")
 _JUDGEMENT = "score double, sentences array<struct<start: int, end: int, score: double>>"
 _STEM_LENGTHS = (5, 7)
 _STEM_MARK = "-"
-_CANDIDATE_TERMS = 5_000
 _MIN_ENRICHMENT = 3.0
 _STEPS = 400
 _LEARNING_RATE = 0.5
@@ -136,7 +135,7 @@ def _distinct_terms(text: bytes) -> set[str]:
 
 
 def _candidate_terms(sample: Sample) -> dict[str, float]:
-    """The terms that are far commoner in toxic texts, each with its log-likelihood ratio."""
+    """All terms that are far commoner in toxic texts, each with its log-likelihood ratio."""
     toxic, harmless, harmless_terms = Counter(), Counter(), 0
     for text in compress(sample.examples, sample.labels == 1):
         toxic.update(_distinct_terms(text))
@@ -150,8 +149,7 @@ def _candidate_terms(sample: Sample) -> dict[str, float]:
     ratios = hits * np.log(hits / (hits + misses) / expected)
     ratios += misses * np.log(np.maximum(misses, 1) / (hits + misses) / (1 - expected))
     enriched = np.flatnonzero(hits * (1 - expected) >= _MIN_ENRICHMENT * misses * expected)
-    strongest = enriched[np.argsort(-ratios[enriched], kind="stable")[:_CANDIDATE_TERMS]]
-    return {terms[term]: ratios[term] for term in strongest}
+    return {terms[term]: ratios[term] for term in enriched}
 
 
 class _Bags:
