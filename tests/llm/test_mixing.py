@@ -1,6 +1,7 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import cycle, islice
 
 import pandas as pd
 import pytest
@@ -80,6 +81,30 @@ def test_repeats_are_even_and_few_documents_are_cut(plan):
     assert (plan.taken % plan["size"] > 0).mean() < 0.12
 
 
+def test_a_tiny_source_leaves_the_blocks_of_the_others_whole(spark, docs):
+    docs = docs.union(table(spark, docs.schema.toDDL(), [(-1, "just three words", "tiny")]))
+    mix = Mix(block_words=64)
+    sized = mixing._sized(docs, mixing._shard_counts(docs, mix), mix.seed)
+    cuts = mixing._cuts(sized, cyclic_weights(docs, (1,)), mix)
+    shards = [row for row in cuts.collect() if row.source.name == "B"]
+    assert len(shards) > 5 and all(row.begin % 64 == 0 for row in shards)
+    assert sum((row.end - row.begin) % 64 > 0 for row in shards) == 1
+    assert sum(row.end - row.begin for row in shards) == pytest.approx(shards[0].target, abs=0.5)
+
+
+@pytest.mark.parametrize("share", [0.4, 1.7])
+def test_the_selection_equals_walking_round_each_ring_word_by_word(docs, weights, share):
+    mix = Mix(share, block_words=16)
+    sized = mixing._sized(docs, mixing._shard_counts(docs, mix), mix.seed)
+    rings, walked = defaultdict(list), Counter()
+    for row in sized.orderBy("draw").collect():
+        rings[row.source, row.shard] += [f"{row.row.doc_id}/{word}" for word in range(row.size)]
+    for cut in mixing._cuts(sized, weights, mix).collect():
+        walked.update(islice(cycle(rings[cut.source, cut.shard]), cut.begin, cut.end))
+    texts = corpora.column(mix_sources(docs, weights, mix), "text")
+    assert Counter(" ".join(texts).split()) == walked
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(docs, weights, plan, monkeypatch):
     monkeypatch.setattr(mixing, "_MAX_BROADCAST_BYTES", 0)
     assert corpora.column(plan_mix(docs.repartition(7), weights), "taken") == plan.taken.tolist()

@@ -2,17 +2,17 @@
 
 1. Each source gets a target by its weight, up to a number of passes over its own words.
 2. Sainte-Laguë apportionment turns the targets into whole blocks per source, and those into a
-   quota for each of the source's shards.
+   quota for each of the source's shards. One last, partial block makes up the source's rounding.
 3. A shard's documents are laid end to end in a seeded order, as a ring. Its blocks are taken one
    after another from a seeded block onwards, round the ring again if the quota exceeds it. So
    repeats are spread evenly, and only the first and the last block of a shard cut a document.
 4. Every other document is taken whole, as often as its side of those two cuts says. It learns that
    from one row per shard, without being sorted.
 
-A source of ``n`` documents has about ``√n`` shards, so no step holds more than that of its rows.
-Texts stay where they are as long as the shards' rows, which are measured first, fit a broadcast of
-128 MB: some 700,000 shards. Beyond that they are joined by a salted shuffle, so there may be any
-number of sources.
+A source of ``n`` documents has about ``√n`` shards, or fewer if they would hold only a few blocks,
+so no step holds more than a small share of a large source. Texts stay where they are as long as the
+shards' rows, which are measured first, fit a broadcast of 128 MB: some 700,000 shards. Beyond that
+they are joined by a salted shuffle, so there may be any number of sources.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,8 @@ from tidemark.sources.parquet import stage
 
 _MAX_BROADCAST_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 176
-_MIN_BLOCKS_PER_SHARD = 64
+_MIN_BLOCKS_PER_SHARD = 32
+_BYTES_PER_WORD = 6
 _SHARD = ["source", "shard"]
 
 
@@ -39,8 +40,8 @@ class Mix:
     """How much to take, and in what portions.
 
     The targets add up to ``share`` of all words, but none exceeds ``max_passes`` over its source;
-    what that cuts off is shared among the others by weight. Blocks have ``block_words``, or fewer
-    if rounding to such blocks would be coarse for some source.
+    what that cuts off is shared among the others by weight. Blocks have ``block_words``, but for
+    the last one of each source.
     """
 
     share: float = 1.0
@@ -70,7 +71,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     Texts are counted whole, a repeated row counts each time, and no rows give none. Other columns
     are ignored, whatever their names.
     """
-    sized = _sized(docs, _shard_counts(docs), mix.seed)
+    sized = _sized(docs, _shard_counts(docs, mix), mix.seed)
     spans = F.coalesce("cut_spans", _whole_spans(F.col("size"), F.col("size") > 0))
     planned = _selected(sized, _cuts(sized, weights, mix), mix).withColumn("spans", spans)
     return planned.select(
@@ -91,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     have no span, so they go; repeated rows are drawn each on its own. The copies of a row follow
     each other where it stood: the result is a selection, not a training order.
     """
-    sources = _shard_counts(docs)
+    sources = _shard_counts(docs, mix)
     cuts = _cuts(_sized(docs, sources, mix.seed), weights, mix)
     selected = _selected(_sharded(docs, sources, mix.seed, row=F.struct("*")), cuts, mix)
 
@@ -110,10 +111,12 @@ def _source_key() -> Column:
     return F.struct(F.col("source").cast("string").alias("name")).alias("source")
 
 
-def _shard_counts(docs: DataFrame) -> DataFrame:
+def _shard_counts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The number of ``shards`` of each ``source``."""
-    shard_count = F.ceil(F.sqrt(F.count("*"))).alias("shards")
-    return stage(docs.select(_source_key()).groupBy("source").agg(shard_count))
+    blocks = F.zeroifnull(F.sum("bytes")) / (_BYTES_PER_WORD * mix.block_words)
+    shards = 1 + F.floor(F.least(F.sqrt(F.count("*")), blocks / _MIN_BLOCKS_PER_SHARD))
+    sizes = docs.select(_source_key(), F.octet_length("text").alias("bytes"))
+    return stage(sizes.groupBy("source").agg(shards.alias("shards")))
 
 
 def _sharded(docs: DataFrame, sources: DataFrame, seed: int, **carried: Column) -> DataFrame:
@@ -187,22 +190,24 @@ def _numbered(repeated: DataFrame) -> DataFrame:
 def _quotas(shards: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Per shard, the stretch of its ring that is selected: ``begin`` to before ``end``."""
     sources, target, ring = _targets(shards, weights, mix), F.col("target"), F.col("shard_size")
-    per_shard = F.when(target > 0, target / F.col("shards"))
-    total, finest = (figure or 0 for figure in sources.agg(F.sum(target), F.min(per_shard)).first())
-    block = min(max(int(finest / _MIN_BLOCKS_PER_SHARD), 1), mix.block_words)
-
+    block, total = mix.block_words, sources.agg(F.sum(target)).first()[0] or 0
     source_blocks = apportion(sources.withColumn("votes", target), "source", round(total / block))
-    contest = shards.join(source_blocks.withColumnRenamed("seats", "house"), "source")
+    rounding = F.round(target).cast("long") - block * F.col("seats")
+    houses = source_blocks.withColumn("rounding", rounding).withColumnRenamed("seats", "house")
+    contest = shards.join(houses, "source")
     shard_blocks = apportion_within(contest.withColumn("votes", ring), "shard", by=["source"])
 
+    largest_first = Window.partitionBy("source").orderBy(F.desc("seats"), F.desc(ring), "shard")
+    partial_block = F.when(F.row_number().over(largest_first) == 1, F.col("rounding")).otherwise(0)
+    quota = F.greatest(block * F.col("seats") + partial_block, F.lit(0))
     # A source that is wanted whole also gives the ends of its shards, which fill no block.
     wanted_whole = target >= mix.max_passes * F.col("source_size")
-    words = F.least(F.when(~wanted_whole, block * F.col("seats")), mix.max_passes * ring)
+    words = F.least(F.when(~wanted_whole, F.col("quota")), mix.max_passes * ring)
     first_block = F.pmod(F.xxhash64(F.lit(mix.seed), "source", "shard"), F.ceil(ring / block))
     # Full laps hold the same words wherever they begin, so they begin where they cut nothing.
     begin = F.when(F.try_mod(words, ring) > 0, block * first_block).otherwise(0)
-    quotas = shard_blocks.withColumns({"begin": begin, "end": begin + words})
-    return stage(quotas.drop("shards", "seats"))
+    quotas = shard_blocks.withColumn("quota", quota).drop("shards", "seats", "rounding")
+    return stage(quotas.withColumns({"begin": begin, "end": begin + words}).drop("quota"))
 
 
 def _targets(shards: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
