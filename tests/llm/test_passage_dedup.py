@@ -65,8 +65,12 @@ def test_every_window_travels_once_and_equal_windows_together(texts, crowded):
     assert places == [(n, start) for n, text in enumerate(texts) for start in range(len(text) - 11)]
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(50, 1 << 20), (50, 1_500), (7, 4_000)])
-def test_cuts_equal_brute_force(spark, window, bucket_bytes):
+@pytest.mark.parametrize(
+    ("window", "bucket_bytes", "fan_out"),
+    [(50, 1 << 20, 4_096), (50, 1_500, 4_096), (7, 4_000, 4_096), (50, 1_500, 4)],
+)
+def test_cuts_equal_brute_force(spark, monkeypatch, window, bucket_bytes, fan_out):
+    monkeypatch.setattr(passage_dedup, "MAX_FAN_OUT", fan_out)
     choose = random.Random(window)
     passages = [prose(choose.randint(1, 25), n) for n in range(40)] + ["é漢" * 30, "\0" * 90]
     texts = ["".join(choose.choices(passages, k=choose.randint(0, 6))) for _ in range(150)]

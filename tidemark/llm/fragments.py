@@ -24,7 +24,7 @@ _HEADER = np.dtype(
         ("version", "<i4"),
         ("offset", "<i4"),
         ("windows", "<u2"),
-        ("part", "u1"),
+        ("part", "<u4"),
         ("settled", "?"),
     ]
 )

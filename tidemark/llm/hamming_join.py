@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.hamming_trie import Tries
 from tidemark.operators.forest import grow_forest
 from tidemark.operators.series import stack
-from tidemark.runtime import spread, task_count
+from tidemark.operators.skew import join_salted
+from tidemark.runtime import spread
 from tidemark.sources.parquet import stage
 
 TRIE_SIZE = 4_096
@@ -44,9 +45,6 @@ def link_close(nodes: DataFrame, max_distance: int, trie_size: int = TRIE_SIZE)
 
 def bounded_groups(nodes: DataFrame, blocks: int, trie_size: int) -> Iterator[DataFrame]:
     """The nodes by groups, whose fingerprints have the same ``prefix`` in the bits of ``mask``."""
-    salts = task_count(nodes.sparkSession)
-    each_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
-    finer = F.explode(_finer_masks(F.col("mask"), blocks)).alias("finer")
     first_masks = nodes.sparkSession.range(1).select(_finer_masks(F.col("id"), blocks)).first()[0]
     splitting = nodes.withColumn("finer", F.explode(F.lit(first_masks).cast("array<long>")))
     while True:
@@ -62,11 +60,10 @@ def bounded_groups(nodes: DataFrame, blocks: int, trie_size: int) -> Iterator[Da
         if crowded.isEmpty():
             yield members
             return
-        salted = members.withColumn("salt", F.pmod(F.hash("fingerprint"), salts))
-        subgroups = crowded.select(*_GROUP, finer).select("*", each_salt)
-        marked = stage(salted.join(subgroups, [*_GROUP, "salt"], "left").drop("salt"))
+        subgroups = crowded.withColumn("finer", _finer_masks(F.col("mask"), blocks))
+        marked = stage(join_salted(members, subgroups, _GROUP, salt_by=["fingerprint"]))
         yield marked.where(F.isnull("finer")).drop("finer")
-        splitting = marked.where(F.isnotnull("finer"))
+        splitting = marked.withColumn("finer", F.explode("finer"))
 
 
 def _finer_masks(mask: Column, blocks: int) -> Column:

@@ -1,15 +1,19 @@
 """Removing passages that an earlier document already has, found with suffix arrays.
 
-The corpus is cut into fragments, and one shuffle deals them into buckets of bounded size such that
+The corpus is cut into fragments, which a shuffle deals into buckets of bounded size such that
 equal windows meet (see ``fragments``). Within a bucket, the suffix array puts equal windows next to
 each other, and the common prefixes of neighbours show where each run of them ends. All windows of a
 run but those of its first document are repeats. The result is exact, whatever the partitioning.
+
+Fragments travel in compressed packets. No task deals to more than ``MAX_FAN_OUT`` places, so
+packets stay full however many buckets there are: beyond that many, they are reached in two or more
+hops.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -28,11 +32,13 @@ from tidemark.sources.parquet import stage
 MIN_REPEAT_BYTES = 50
 BUCKET_BYTES = 8 << 20
 MAX_CROWDED_ANCHORS = 4_000_000
+MAX_FAN_OUT = 4_096
 
 _PARTS_PER_BUCKET = 16
 _CUT_BYTES = 256 << 10
 _FRAGMENT_BYTES_PER_SEND = 32 << 20
 _PROBES_PER_BUCKET = 256
+_PACKET_SCHEMA = "bucket int, packet binary"
 _SPAN_SCHEMA = "owner long, version int, start int, end int"
 _CUT_SCHEMA = "kept_bytes binary, removed_spans array<struct<start: int, end: int>>"
 
@@ -106,9 +112,17 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     tasks = task_count(texts.sparkSession)
     buckets = tasks * max(1, math.ceil(corpus_bytes(texts) / bucket_bytes / tasks))
     fragmenter = Fragmenter(window, crowded_anchors(texts, window, bucket_bytes))
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= buckets)
+    fan_out = math.ceil(buckets ** (1 / hops))
+    packets = texts.mapInArrow(partial(_deal, fragmenter, fan_out, hops), _PACKET_SCHEMA)
+    for _ in range(hops - 1):
+        # Nothing has to meet on the way, so a group of buckets may pass through several tasks.
+        share = F.spark_partition_id() % math.ceil(tasks / fan_out)
+        dealt = packets.withColumn("task", F.col("bucket") + fan_out * share)
+        arrived = dealt.repartitionById(tasks, "task").sortWithinPartitions("bucket")
+        packets = arrived.mapInArrow(partial(_deal_on, fragmenter, fan_out), _PACKET_SCHEMA)
     return (
-        texts.mapInArrow(partial(_deal, fragmenter, buckets), "bucket int, packet binary")
-        .repartitionById(tasks, "bucket")
+        packets.repartitionById(tasks, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_search_buckets, fragmenter, bucket_bytes), _SPAN_SCHEMA)
     )
@@ -132,25 +146,48 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[Pie
 
 
 def _deal(
-    fragmenter: Fragmenter, buckets: int, batches: Iterator[pa.RecordBatch]
+    fragmenter: Fragmenter, fan_out: int, hops: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Texts to packets of fragments, each for one bucket."""
+    """Texts to the packets of the first hop."""
     cuts = map(fragmenter.cut, _pieces(batches, fragmenter.window))
     for fragments in map(settle_copies, _in_heaps(cuts, _FRAGMENT_BYTES_PER_SEND)):
-        beyond, bucket = np.divmod(fragments["route"], buckets)
-        fragments["part"] = beyond % _PARTS_PER_BUCKET
-        numbers, groups = _grouped(bucket.astype(np.int32))
-        packets = [fragmenter.pack(fragments.take(group)) for group in groups]
-        yield pa.record_batch({"bucket": numbers, "packet": pa.array(packets, pa.binary())})
+        fragments["part"] = fragments["route"] % (fan_out**hops * _PARTS_PER_BUCKET)
+        yield _packets(fragmenter, fragments, 0, fan_out)
+
+
+def _deal_on(
+    fragmenter: Fragmenter, fan_out: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The packets of one hop to those of the next."""
+    for group, arrivals in _arrivals(fragmenter, batches):
+        for fragments in _in_heaps(arrivals, _FRAGMENT_BYTES_PER_SEND):
+            yield _packets(fragmenter, fragments, group, fan_out)
+
+
+def _packets(
+    fragmenter: Fragmenter, fragments: np.ndarray, group: int, fan_out: int
+) -> pa.RecordBatch:
+    """Each hop uses up the last digit of ``part``, and what is left divides the final bucket."""
+    fragments["part"], digits = np.divmod(fragments["part"], fan_out)
+    numbers, members = _grouped(group * fan_out + digits.astype(np.int32))
+    packets = [fragmenter.pack(fragments.take(places)) for places in members]
+    return pa.record_batch({"bucket": numbers, "packet": pa.array(packets, pa.binary())})
+
+
+def _arrivals(
+    fragmenter: Fragmenter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """Each bucket of packets that are in their order, with its fragments."""
+    packets = (row for batch in batches for row in zip(batch["bucket"], batch["packet"]))
+    for bucket, rows in groupby(packets, itemgetter(0)):
+        yield bucket.as_py(), (fragmenter.unpack(packet.as_py()) for _, packet in rows)
 
 
 def _search_buckets(
     fragmenter: Fragmenter, bucket_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Packets in the order of their buckets to the spans of repeated windows."""
-    packets = (row for batch in batches for row in zip(batch["bucket"], batch["packet"]))
-    for _, rows in groupby(packets, itemgetter(0)):
-        arrivals = (fragmenter.unpack(packet.as_py()) for _, packet in rows)
+    for _, arrivals in _arrivals(fragmenter, batches):
         undecided = np.zeros(0, fragmenter.record)
         for heap in _in_heaps(arrivals, 8 * bucket_bytes):
             # A bucket outgrows one heap only through copies from many tasks, which need not stay.
