@@ -102,3 +102,15 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def runs_of(symbols: Sequence, length: int) -> list[Sequence]:
+    return [symbols[start : start + length] for start in range(len(symbols) - length + 1)]
+
+
+def gram_hash(run: Sequence[int]) -> int:
+    """The 32-bit hash of one run of symbols, in plain integers."""
+    half = 1 << (len(run) - 1).bit_length() >> 1
+    mixed = 31 * gram_hash(run[:half]) + gram_hash(run[-half:]) if half else run[0] + 1
+    mixed = mixed * 0x9E3779B9 % 2**32
+    return mixed ^ mixed >> 16

@@ -301,8 +301,13 @@ def export_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT_ID)
-    tokens = read_token_files(docs.sparkSession, folder)
-    with in_small_batches(docs.sparkSession):
+    return digest_token_files(docs.sparkSession, folder)
+
+
+def digest_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The place, length and checksum of each document in a folder of token files."""
+    tokens = read_token_files(spark, folder)
+    with in_small_batches(spark):
         return stage(tokens.withColumn("ids_crc32", token_checksum("token_ids")).drop("token_ids"))
 
 

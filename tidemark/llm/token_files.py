@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.texts import corpus_bytes, in_small_batches
 from tidemark.llm.tokenizing import TOKEN_SCHEMA, tokenize_in_order
+from tidemark.sources.files import Folder, claim_output
+from tidemark.sources.parquet import save
 
 # Bounds the shard table, which readers broadcast.
 MAX_SHARDS = 1_000_000
@@ -66,8 +68,9 @@ class Layout:
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, layout: Layout = Layout()
 ) -> None:
-    """Write ``tokens`` and, last, the small table ``shards`` into a ``folder`` that has neither.
+    """Write ``tokens`` and, last, the small table ``shards`` into ``folder``.
 
+    Finished files are never replaced, but those of a stopped call are.
     ``tokenizer_file`` is a definition for the ``tokenizers`` library; only this process reads it.
     Every document ends with ``end_id``, which is all there is of a null or empty text. Rows without
     an id come first, and rows with the same id follow each other in an order fixed by their texts.
@@ -86,8 +89,10 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "tie")
     )
     tokens = tokenize_in_order(ordered, tokenizer_file, end_id)
+    tokens_dir = claim_output(spark, folder, "tokens")
+    mode = "errorifexists" if has_token_files(spark, folder) else "overwrite"
     with in_small_batches(spark, _BATCH_MEGABYTES):
-        tokens.write.options(**layout.writer_options).parquet(f"{folder}/tokens")
+        tokens.write.options(**layout.writer_options).parquet(tokens_dir, mode)
 
     by_shard = _read_tokens(spark, folder).groupBy("shard")
     sizes = by_shard.agg(
@@ -98,7 +103,12 @@ def write_token_files(
         F.max("n_tokens").alias("longest"),
     )
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    sizes.withColumn("shard_start", before).write.parquet(f"{folder}/shards")
+    save(sizes.withColumn("shard_start", before), folder, "shards")
+
+
+def has_token_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_token_files`` has finished in a folder."""
+    return Folder(spark, folder).has_finished("shards")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
