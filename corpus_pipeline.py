@@ -8,20 +8,28 @@ columns. No row goes for a null id, language or source, and only deduplication m
 """
 
 import argparse
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_benchmark, read_documents
+from tidemark.llm.corpus import read_benchmark, read_documents, read_labels
 from tidemark.llm.decontamination import drop_contaminated
 from tidemark.llm.mixing import cyclic_weights, mix_sources
-from tidemark.llm.queries import SOURCE_WEIGHT_CYCLE, export_tokens, toxicity_model
+from tidemark.llm.queries import (
+    SOURCE_WEIGHT_CYCLE,
+    digest_token_files,
+    export_tokens,
+    toxicity_model,
+)
 from tidemark.llm.simhash import drop_near_duplicates
+from tidemark.llm.token_files import has_token_files
 from tidemark.llm.toxicity import drop_toxic
 from tidemark.runtime import new_run_folder, releasing_shuffles, start_session
-from tidemark.sources.parquet import stage
+from tidemark.sources.files import Folder, MarkerLog, input_fingerprint
+from tidemark.sources.generations import Generations
+from tidemark.sources.parquet import save
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -52,10 +60,17 @@ def write_tokens(
 ) -> DataFrame:
     """Write every row to token files; return its place, length, checksum and their ``folder``.
 
-    Without a ``token_dir`` they go to a new folder under the shared one.
+    A null or empty text is written as the end id alone. Without a ``token_dir`` the files go to a
+    new folder under the shared one.
     """
-    folder = token_dir or new_run_folder(spark, "token-files")
-    return export_tokens(docs, folder).withColumn("folder", F.lit(folder))
+    folder = Folder(spark, token_dir or new_run_folder(spark, "token-files"))
+    # Files that a stopped run has finished from this very table need only be read back.
+    sources, source = MarkerLog(spark, folder.child("sources")), input_fingerprint(docs)
+    if not has_token_files(spark, folder.path):
+        sources.append(source)
+    elif docs.inputFiles() and sources.entries()[-1:] == [[source]]:
+        return digest_token_files(spark, folder.path).withColumn("folder", F.lit(folder.path))
+    return export_tokens(docs, folder.path).withColumn("folder", F.lit(folder.path))
 
 
 STAGES = [
@@ -69,15 +84,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with a Parquet table after each."""
-    return _run_stages(spark, sf_dir, [function for _, function in STAGES])
+    work = Folder(spark, new_run_folder(spark, "pipeline"))
+    work.create()
+    work.remove_at_exit()
+    return run_stages(spark, sf_dir, work.path, STAGES)
 
 
-def _run_stages(spark: SparkSession, sf_dir: str, functions: Iterable[Stage]) -> DataFrame:
-    docs = read_documents(spark, sf_dir)
-    for function in functions:
-        docs = function(spark, docs, sf_dir)
+def run_stages(
+    spark: SparkSession, sf_dir: str, work_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
+    """``run`` with the tables under ``work_dir``, from where a stopped run goes on.
+
+    A stage's table takes the place of the one before its input, so there are never more than two
+    copies of the corpus. Finished stages are kept only for the same input files.
+    """
+    inputs = [read(spark, sf_dir) for read in (read_documents, read_labels, read_benchmark)]
+    tables = Generations(spark, f"{work_dir}/{input_fingerprint(*inputs)}", kept=2)
+    docs, finished = inputs[0], 0
+    if latest := tables.latest():
+        docs, finished = spark.read.parquet(f"{tables.path(latest)}/rows"), latest.number
+    for _, function in stages[finished:]:
+        rows, table = function(spark, docs, sf_dir), tables.begin()
         with releasing_shuffles(spark):
-            docs = stage(docs)
+            docs = save(rows, tables.path(table), "rows")
+        tables.publish(table)
     return docs
 
 
@@ -85,10 +115,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder of the documents, the labels and the benchmark")
-    parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("output", help="folder for the token files; a stopped run resumes there")
     options = parser.parse_args(arguments)
     stages = dict(STAGES, token_output=partial(write_tokens, token_dir=options.output))
-    index = _run_stages(start_session("corpus-pipeline"), options.input, stages.values())
+    spark = start_session("corpus-pipeline")
+    index = run_stages(spark, options.input, f"{options.output}/stages", list(stages.items()))
     index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 
