@@ -69,6 +69,7 @@ def test_the_jobs_chain_through_one_folder(spark, tmp_path, capsys):
         ("load", first, tables),
         ("append", later, tables),
         ("merge", later, tables),
+        ("compact", tables),
         ("dashboard", tables, out),
         ("query", tables, out, "risk.worst_drawdown"),
         ("export-sql", tables, out, tmp_path / "both.sql"),

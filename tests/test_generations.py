@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, price_table, tuples
+from tests.builders import day, price_table, return_table, tuples
 from tests.comparison import assert_same_rows
 from tests.stops import stopped_at
 from tests.test_jobs import read_parts
@@ -71,6 +71,15 @@ def test_a_restart_with_other_prices_keeps_nothing(spark, tmp_path):
     assert names_in(current_exports(spark, str(tmp_path))) == {"B"}
 
 
+def test_given_returns_are_exported_as_they_are(spark, tmp_path):
+    publish_exports(price_table(spark, A=[1, 2]), str(tmp_path), ["cumulative_returns"])
+    publish_exports(
+        price_table(spark, A=[1, 2]), str(tmp_path), returns=return_table(spark, A=[0.5])
+    )
+    exports = current_exports(spark, str(tmp_path)).exports
+    assert tuples(exports["cumulative_returns"]) == [(day(0), "A", 0.5)]
+
+
 def test_the_matrix_equals_a_rebuild_after_every_day(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(comoments, "TICKERS_PER_BLOCK", 3)
     odd = {

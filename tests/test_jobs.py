@@ -164,9 +164,10 @@ def test_the_sql_side_can_be_rebuilt_and_all_sessions_see_it(spark, odd_market_d
     expected = views.chart_views(warehouse.read(PRICES.table), warehouse.read(RETURNS.table))
     for name, rows in expected.items():
         assert_same_rows(spark.newSession().table(warehouse.name(name)), rows)
-    figure = f"{warehouse.name('round_half_away')}(volatility, 6) AS rolling_vol_30d"
-    text = f"SELECT trade_date, ticker, {figure} FROM {warehouse.name('rolling_volatility')}(30)"
-    assert_same_rows(spark.newSession().sql(text), warehouse.read("rolling_volatility_30d"))
+    client, figure = spark.newSession(), "round_half_away(volatility, 6) AS rolling_vol_30d"
+    client.catalog.setCurrentDatabase(warehouse.database)
+    called = client.sql(f"SELECT trade_date, ticker, {figure} FROM rolling_volatility(30)")
+    assert_same_rows(called, warehouse.read("rolling_volatility_30d"))
 
 
 class TestFullRefresh:
@@ -226,6 +227,7 @@ class TestFullRefresh:
 
 def test_a_merge_can_be_stopped_and_repeated_without_harm(spark, tmp_path):
     prices, quotes = price_table(spark, B=[9, 11]), quote_table(spark, FEED[:2])
+    open_store(spark, str(tmp_path)).start(prices)
     with stopped_at(MarkerLog, "append"):
         updates.merge_quotes(prices, quotes, str(tmp_path))
     assert_same_rows(read_prices(spark, str(tmp_path)), prices)

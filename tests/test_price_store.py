@@ -115,6 +115,36 @@ def test_a_daily_update_costs_the_same_whatever_the_history(spark, tmp_path):
     assert cost(1_000) == pytest.approx(cost(200), rel=0.02)
 
 
+def test_a_file_of_one_tickers_history_costs_the_same_whatever_was_loaded(spark, tmp_path):
+    def history(*tickers: str) -> list[list[str]]:
+        return [[f"{day(n)},{ticker},{n or 'N/A'}" for n in range(100)] for ticker in tickers]
+
+    def cost(earlier_files: int) -> tuple[int, int]:
+        store = open_store(spark, str(tmp_path / str(earlier_files)))
+        store.start(price_table(spark))
+        store.append(line_table(spark, PRICES, *history(*map(str, range(earlier_files)))))
+        with recorded_work(spark) as work:
+            store.append(line_table(spark, PRICES, *history("1NEW")))
+            return work.rows_read, work.rows_shuffled
+
+    assert cost(200) == pytest.approx(cost(10), rel=0.02)
+
+
+def test_compacting_merges_the_files_of_appends_and_changes_no_row(spark, tmp_path):
+    store = new_store(spark, tmp_path, price_table(spark, A=[1, 2, 3, 4]))
+    store.merge(quote_table(spark, [quote(1, "A", day(4), 5)]))
+    rows, files = tuples(store.by_tickers(["A"])), files_of(tmp_path)
+    assert store.warehouse.compact() == {"stock_prices": 1, "stock_returns": 1}
+    assert tuples(store.by_tickers(["A"])) == rows and len(files_of(tmp_path)) == len(files) - 2
+    assert store.warehouse.compact() == {}
+
+
+def test_a_named_database_learns_of_the_partitions_of_later_updates(spark, tmp_path):
+    PriceStore(Warehouse(spark, str(tmp_path), "named_desk")).start(price_table(spark, A=[1]))
+    open_store(spark, str(tmp_path)).merge(quote_table(spark, [quote(1, "A", day(300), 5)]))
+    assert values(spark.newSession().table("named_desk.stock_prices"), "close_price") == [1, 5]
+
+
 def test_a_correction_rewrites_only_its_own_partition(spark, tmp_path):
     store = new_store(spark, tmp_path, market(spark, 100))
     files = files_of(tmp_path)
@@ -224,6 +254,14 @@ class TestStops:
             read_prices(spark, folder)
         self.assert_restart_completes(spark, folder)
 
+    def test_new_prices_are_never_served_beside_old_returns(self, spark, store):
+        with stopped_at(Warehouse, "replace", after_calls=1):
+            store.replace(price_table(spark, A=[1, 4]))
+        with pytest.raises(UnfinishedTableError, match="stock_returns"):
+            store.by_tickers(["A"])
+        store.replace(price_table(spark, A=[1, 4]))
+        assert values(store.by_tickers(["A", "B"]), "daily_return") == [None, 3]
+
     def test_the_leftovers_of_a_killed_append_are_never_committed(self, spark, tmp_path, store):
         table = tmp_path / "store" / PRICES.table
         leftover = table / "_temporary/0/task_1_0001_m_000000/period=2023-02-01"

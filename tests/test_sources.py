@@ -10,8 +10,8 @@ from tests.odd_market import AWKWARD_TICKERS
 from tidemark.sources import csv_files, deliveries, text_lines
 from tidemark.sources.layouts import PRICES, RETURNS
 from tidemark.sources.tables import LINE_SCHEMA
-from tidemark.sources.upserts import UpsertTable
 from tidemark.sources.warehouse import Warehouse
+from tidemark.streaming.upserts import UpsertTable
 
 # Made-up lines, most of them broken on purpose.
 REASONS = {

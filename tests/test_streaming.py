@@ -20,7 +20,6 @@ from tidemark.operators.summary import summarise
 from tidemark.queries import streams
 from tidemark.sources.files import Folder
 from tidemark.sources.layouts import PRICES, RETURNS
-from tidemark.sources.upserts import UpsertTable
 from tidemark.streaming import live_table
 from tidemark.streaming.closes import (
     OPEN_CLOSES,
@@ -31,6 +30,7 @@ from tidemark.streaming.closes import (
 )
 from tidemark.streaming.deliveries import MatchedDeliveries, MonthlyPerformance
 from tidemark.streaming.feed import FeedHealth
+from tidemark.streaming.upserts import UpsertTable
 
 
 def test_a_restarted_stream_takes_in_only_the_new_files(spark, tmp_path):

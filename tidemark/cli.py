@@ -21,7 +21,7 @@ from tidemark.plans.warehouse_update import WarehouseUpdate
 from tidemark.queries.directory import all_queries
 from tidemark.runtime import start_session
 from tidemark.sources.dated_tables import PERIOD_MONTHS, Partitioning, bucket_joins
-from tidemark.sources.layouts import PRICES
+from tidemark.sources.layouts import PRICES, RETURNS
 from tidemark.sources.parquet import write_counted
 from tidemark.sources.tables import (
     read_actions,
@@ -169,7 +169,14 @@ def _sql(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the seven exports as the output folder's next generation, all at once."""
-    print("generation:", publish_exports(read_prices(spark, options.input), options.output))
+    tables = views.stored_tables(spark, options.input)
+    print("generation:", publish_exports(tables[PRICES], options.output, returns=tables[RETURNS]))
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that many updates have left in a folder's partitions."""
+    for table, periods in open_store(spark, options.folder).warehouse.compact().items():
+        print(f"{table}: {periods} periods")
 
 
 def _correlate(spark: SparkSession, options: Options) -> None:
@@ -276,10 +283,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    def add_reader(name: str, run: Callable[[SparkSession, Options], None]):
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add_in_place(name: str, run: Callable[[SparkSession, Options], None], *shared):
+        purpose = run.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         command.add_argument("folder", help="output folder of a load, a refresh or an update")
-        command.add_argument("--rows", type=int, default=20, help="rows to show of each result")
         command.set_defaults(run=run)
         return command
 
@@ -288,6 +295,8 @@ def build_parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False, parents=[catalog])
     tables.add_argument("--period", choices=list(PERIOD_MONTHS), help="the days of one partition")
     tables.add_argument("--buckets", type=int, help="ticker buckets in each partition")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--rows", type=int, default=20, help="rows to show of each result")
     history = argparse.ArgumentParser(add_help=False)
     history.add_argument("--tickers", nargs="+", help="tickers to include (default: all)")
     history.add_argument("--start", type=dt.date.fromisoformat, help="first day")
@@ -311,13 +320,14 @@ def build_parser() -> argparse.ArgumentParser:
     maintain.add_argument(
         "--stage", choices=["start", "append", "merge", "publish"], help="run this stage alone"
     )
-    add_reader("open", _open).add_argument("statements", nargs="*", help="Spark SQL")
-    sql = add_reader("sql", _sql)
+    add_in_place("open", _open, shown).add_argument("statements", nargs="*", help="Spark SQL")
+    sql = add_in_place("sql", _sql, shown)
     sql.add_argument("text", help="Spark SQL, with :name for each parameter")
     sql.add_argument("--parameters", type=json.loads, default={}, help="their values, in JSON")
-    wanted = add_reader("look-up", _look_up).add_mutually_exclusive_group(required=True)
+    wanted = add_in_place("look-up", _look_up, shown).add_mutually_exclusive_group(required=True)
     wanted.add_argument("--tickers", nargs="+")
     wanted.add_argument("--dates", nargs="+", type=dt.date.fromisoformat)
+    add_in_place("compact", _compact)
     add("publish", _publish)
     add("correlate", _correlate).add_argument("--add", action="store_true", help="only add days")
     add("backtest", _backtest)

@@ -34,9 +34,9 @@ def return_days(returns: DataFrame) -> DataFrame:
     return returns.where(F.col("daily_return").isNotNull())
 
 
-def price_checksum() -> Column:
-    """An aggregate that tells two sets of price rows apart, whatever their order."""
-    return F.bit_xor(F.xxhash64(*DAY_KEY, "close_price"))
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that tells two sets of distinct rows apart, whatever their order."""
+    return F.bit_xor(F.xxhash64(*columns))
 
 
 def select_history(

@@ -7,6 +7,7 @@ a small table, ``period_ends``, holds every ticker's last close at the end of ea
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,14 @@ from tidemark.operators.series import DAY_KEY, with_clean_closes
 from tidemark.operators.skew import join_salted
 from tidemark.quality.deliveries import load_outcomes, price_faults
 from tidemark.runtime import run_together
-from tidemark.sources.dated_tables import DatedTable, Scope
+from tidemark.sources.dated_tables import DatedTable, Scope, bucket_joins
 from tidemark.sources.layouts import JOURNAL, LEDGER, PERIOD_ENDS, PRICES, QUARANTINE, RETURNS
 from tidemark.sources.parquet import stage
 from tidemark.sources.tables import tables_folder
 from tidemark.sources.warehouse import Warehouse
 
+_NO_DATE = dt.date(1970, 1, 1)
+
 
 class PriceStore:
     """The price table of a warehouse, as any load, refresh or update has left it.
@@ -45,17 +48,17 @@ class PriceStore:
     def start(self, prices: DataFrame) -> None:
         """Make the price table from ``prices``, unless the folder has one."""
         if not self.is_started():
-            self.warehouse.replace(PRICES.table, with_clean_closes(prices))
+            with self.warehouse.replacing([PRICES.table]):
+                self.warehouse.replace(PRICES.table, with_clean_closes(prices))
 
     def replace(self, prices: DataFrame) -> None:
         """Store ``prices`` and their daily returns in place of whatever the two tables held."""
-        self.warehouse.replace(PRICES.table, with_clean_closes(prices))
-        returns = daily_returns(self.warehouse.read(PRICES.table))
-        run_together(
-            self.warehouse.spark,
-            lambda: self.warehouse.replace(RETURNS.table, returns),
-            self.note_period_ends,
-        )
+        warehouse = self.warehouse
+        with warehouse.replacing([PRICES.table, RETURNS.table]):
+            warehouse.replace(PRICES.table, with_clean_closes(prices))
+            returns = daily_returns(warehouse.read(PRICES.table))
+            store_returns = partial(warehouse.replace, RETURNS.table, returns)
+            run_together(warehouse.spark, store_returns, self.note_period_ends)
 
     def note_period_ends(self) -> None:
         """Make ``period_ends`` from the whole price table, so that no update has to read it."""
@@ -91,11 +94,12 @@ class PriceStore:
         because an earlier run has loaded it.
         """
         prices, checked = self._open_prices(), stage(price_faults(lines))
-        stored = prices.read(Scope.of(checked.where(F.isnull("fault"))))
-        outcomes = stage(_filed(load_outcomes(checked, stored), checked))
-        ledger = _created(self.warehouse, LEDGER.table).read(
-            Scope.of(outcomes.select("trade_date"))
-        )
+        sound = checked.where(F.isnull("fault"))
+        judged = load_outcomes(sound, prices.read(Scope.of(sound)))
+        all_lines = judged.unionByName(_filed(checked.where(F.isnotnull("fault")), sound))
+        outcomes = stage(all_lines.withColumn("digest", F.xxhash64("line_text")))
+
+        ledger = _created(self.warehouse, LEDGER.table).read(Scope.of(outcomes))
         new = outcomes.join(ledger, list(LEDGER.key), "left_anti")
         is_loaded = F.col("outcome") == "loaded"
         refused = new.where(~is_loaded).withColumnRenamed("outcome", "reason")
@@ -133,7 +137,8 @@ class PriceStore:
 
     def _upsert(self, closes: DataFrame, records: dict[str, DataFrame]) -> None:
         closes = closes.select(*PRICES.columns, "replaces")
-        self.warehouse.upsert({PRICES.table: closes} | records | self._consequences(closes))
+        with bucket_joins(self.warehouse.spark):
+            self.warehouse.upsert({PRICES.table: closes} | records | self._consequences(closes))
 
     def _consequences(self, closes: DataFrame) -> dict[str, DataFrame]:
         """The period ends and the returns that new and corrected ``closes`` change."""
@@ -148,7 +153,9 @@ class PriceStore:
         before = [start for start in stored if start < min(touched)]
         periods = sorted({*before[-1:], *stored[len(before) :], *touched})
 
-        old_ends = self._open_period_ends().read(Scope([(periods[0], periods[-1])]))
+        # A new period needs the ends of all tickers, also of those without a close in it.
+        tickers = scope.tickers if touched.issubset(stored) else None
+        old_ends = self._open_period_ends().read(Scope([(periods[0], periods[-1])], tickers))
         ends = stage(corrections.moved_period_ends(old_ends, closes, period, periods))
         was_stored = F.col("trade_date").isin(stored)
         changed_ends = ends.where(F.col("is_changed") | ~was_stored)
@@ -191,7 +198,8 @@ def judge_quotes(
     journal = _created(warehouse, JOURNAL.table).read(scope)
     judged = corrections.judge_offers(offers, prices.read(scope), journal, delivery)
     number = warehouse.upserts() if delivery is None else delivery
-    return stage(judged.select(F.lit(number).alias("delivery"), "*"))
+    with bucket_joins(warehouse.spark):
+        return stage(judged.select(F.lit(number).alias("delivery"), "*"))
 
 
 def _created(warehouse: Warehouse, name: str) -> DatedTable:
@@ -200,13 +208,14 @@ def _created(warehouse: Warehouse, name: str) -> DatedTable:
     return table
 
 
-def _filed(outcomes: DataFrame, checked: DataFrame) -> DataFrame:
-    """Add what the ledger knows a line by. One without a date is filed under its file's last."""
-    undated = F.isnull("trade_date")
-    file_ends = checked.groupBy("file_id").agg(F.max("trade_date").alias("trade_date"))
-    faulty = checked.where(undated).drop("trade_date").withColumnRenamed("fault", "outcome")
-    lines = outcomes.where(~undated).unionByName(
-        join_salted(faulty, file_ends, ["file_id"], salt_by=["line_id"])
+def _filed(faulty: DataFrame, sound: DataFrame) -> DataFrame:
+    """Faulty lines under the ticker and date of their file's first sound one, if it has any.
+
+    So the ledger keeps them where the next delivery of that file looks anyway.
+    """
+    first_keys = sound.groupBy("file_id").agg(
+        *[F.min_by(it, "line_id").alias(it) for it in DAY_KEY]
     )
-    filed_on = F.coalesce("trade_date", F.date_from_unix_date(F.lit(0)))
-    return lines.withColumns({"trade_date": filed_on, "digest": F.xxhash64("line_text")})
+    lines = join_salted(faulty.drop(*DAY_KEY), first_keys, ["file_id"], salt_by=["line_id"])
+    dated = lines.withColumn("trade_date", F.coalesce("trade_date", F.lit(_NO_DATE)))
+    return dated.fillna({"ticker": ""}).withColumnRenamed("fault", "outcome")

@@ -7,7 +7,7 @@ from tidemark.operators.membership import most_held
 from tidemark.operators.series import stack
 from tidemark.plans import publish
 from tidemark.plans.named_queries import export_named_queries, run_query
-from tidemark.plans.views import offer_to_session, stored_tables
+from tidemark.plans.views import stored_tables
 from tidemark.queries import reports, returns, risk
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.settings import RUN_DATE, SHEET_TICKERS
@@ -38,9 +38,8 @@ _VOLATILITY_AND_ROUNDINGS = """
 
 
 def run_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
-    """A Spark SQL query over the three tables and three views of the stored prices."""
-    offer_to_session(stored_tables(spark, data_dir))
-    return spark.sql(text)
+    """A Spark SQL query over the tables, views and functions of the stored prices."""
+    return run_query(stored_tables(spark, data_dir), text, {})
 
 
 def joined_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
 from tidemark.operators.series import stack
-from tidemark.plans.analyse import describe_export
 from tidemark.plans.correlation_store import CorrelationStore
 from tidemark.plans.export_generations import current_exports, publish_exports
 from tidemark.plans.price_store import open_store
@@ -107,10 +106,9 @@ def export_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def seen(moment: str) -> DataFrame:
         current = current_exports(spark, exports_dir)
-        report = stack(describe_export(*export) for export in current.exports.items())
         labels = {"moment": F.lit(moment), "generation": F.lit(current.generation)}
         columns = "moment", "name", "generation", "row_count", "lowest", "highest"
-        return stage(report.withColumns(labels).select(*columns))
+        return stage(current.report().withColumns(labels).select(*columns))
 
     publish_exports(prices, exports_dir)
     before = seen("before")

@@ -5,6 +5,8 @@ aggregates by ticker need no shuffle, and neither does a join of two tables with
 """
 
 import datetime as dt
+import math
+import re
 import secrets
 from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
@@ -26,6 +28,8 @@ MAX_NAMED_TICKERS = 1_000
 PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
 _MARKER = "_PARTITIONED"
+# Tables without buckets are small beside the prices, and get a file for so many of their buckets.
+_BUCKETS_PER_FILE = 16
 
 
 @dataclass(frozen=True)
@@ -131,7 +135,7 @@ class DatedTable:
     def periods(self) -> list[dt.date]:
         """The first day of each period that has rows."""
         if stored_partitioning(self._folder):
-            return [dt.date.fromisoformat(name.split("=")[1]) for name in self._partition_names()]
+            return list(map(_period_of, self._partition_names()))
         return sorted(row.period for row in self.read().select(self._period()).distinct().collect())
 
     def read(self, scope: Scope = Scope()) -> DataFrame:
@@ -185,6 +189,15 @@ class DatedTable:
         partitioning, rows = stored_partitioning(self._folder), rows.select(*self._columns)
         self._insert(self._arranged(rows, partitioning) if partitioning else rows)
 
+    def scattered(self, writes: int) -> list[dt.date]:
+        """The periods whose files stem from more than so many writes, told by their job ids."""
+
+        def job_ids(name: str) -> set[str]:
+            files = Folder(self.spark, self._folder.child(name)).names()
+            return {found[1] for file in files if (found := re.match(r"part-\d+-(\w+)", file))}
+
+        return [_period_of(it) for it in self._partition_names() if len(job_ids(it)) > writes]
+
     def without_stored(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose key the table lacks."""
         return rows.join(self.read(Scope.of(rows)), list(self.design.key), "left_anti")
@@ -206,7 +219,10 @@ class DatedTable:
         rows = rows.select(*self._columns, period)
         if self.design.is_bucketed:
             return spread(rows, "period", F.pmod(F.hash("ticker"), partitioning.buckets))
-        return rows.hint("rebalance", "period").sortWithinPartitions("period", *self.design.key)
+        share = F.pmod(
+            F.hash(*self.design.key), math.ceil(partitioning.buckets / _BUCKETS_PER_FILE)
+        )
+        return spread(rows, "period", share).sortWithinPartitions("period", *self.design.key)
 
     def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
         # Under an attempt number of its own, a write never commits what a killed one has left.
@@ -247,5 +263,9 @@ def stored_partitioning(folder: Folder) -> Partitioning | None:
     return None
 
 
+def _period_of(partition: str) -> dt.date:
+    return dt.date.fromisoformat(partition.removeprefix("period="))
+
+
 def _marker(partitioning: Partitioning) -> str:
     return f"{_MARKER}-{partitioning.period}-{partitioning.buckets}"

@@ -142,10 +142,11 @@ JOURNAL = TableDesign(
 
 LEDGER = TableDesign(
     "line_ledger",
-    "trade_date date, line_id bigint, digest bigint",
-    ("line_id", "trade_date", "digest"),
+    "trade_date date, ticker string, line_id bigint, digest bigint",
+    (*PRICES.key, "line_id", "digest"),
 )
 
+# Its ``trade_date`` is the day that a line is filed under, which for a faulty one is not its own.
 QUARANTINE = TableDesign(
     "quarantine",
     "line_id bigint, file_id bigint, line_no int, line_text string, reason string, trade_date date",

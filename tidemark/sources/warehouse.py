@@ -1,18 +1,27 @@
 """Catalog tables that keep their Parquet files in one folder."""
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.runtime import run_each
-from tidemark.sources.dated_tables import DatedTable, Partitioning, stored_partitioning
+from tidemark.sources.dated_tables import (
+    DatedTable,
+    Partitioning,
+    Scope,
+    bucket_joins,
+    stored_partitioning,
+)
 from tidemark.sources.files import Folder, MarkerLog, claim_output
 from tidemark.sources.layouts import DATED_TABLES, LAYOUTS, PRICES, Layout, TableDesign
 from tidemark.sources.parquet import counted
 
-_SAVED, _SETTLED = "saved", "settled"
+# The last entry of either log names the tables that are unfinished.
+_UPSERT_LOG, _REPLACEMENT_LOG = ".tidemark/logs/upserts", ".tidemark/logs/replacements"
 
 
 class UnfinishedTableError(RuntimeError):
@@ -22,10 +31,10 @@ class UnfinishedTableError(RuntimeError):
 class Warehouse:
     """A database of the session's catalog whose tables lie under ``folder``.
 
-    Without a ``database`` name, one is derived from the folder, so the same folder always leads to
-    the same tables. The tables are external: dropping one leaves its files alone. Those of
-    ``DATED_TABLES`` are written with ``partitioning``, by default that of the stored prices. There
-    must be only one writer at a time.
+    Without a ``database`` name, the folder's last one is used, or else one is derived from its
+    path, so the same folder always leads to the same tables. The tables are external: dropping one
+    leaves its files alone. Those of ``DATED_TABLES`` are written with ``partitioning``, by default
+    that of the stored prices. There must be only one writer at a time.
     """
 
     def __init__(
@@ -37,12 +46,10 @@ class Warehouse:
     ):
         self.spark = spark
         self.folder = folder = Folder(spark, folder).uri
-        self.database = database or f"tidemark_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-        if not self.database.isidentifier():
-            raise ValueError(f"not a valid database name: {self.database!r}")
+        self.database = _database_name(spark, folder, database)
         of_prices = stored_partitioning(Folder(spark, f"{folder}/{PRICES.table}"))
         self.partitioning = partitioning or of_prices or Partitioning.suited_to(spark)
-        self._log, self._settling = _change_log(spark, folder), Lock()
+        self._log, self._settling = MarkerLog(spark, f"{folder}/{_UPSERT_LOG}"), Lock()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", {"folder": folder}
         )
@@ -89,6 +96,20 @@ class Warehouse:
                 self._declare(layout.table, layout.schema)
                 self.spark.catalog.refreshTable(self.name(layout.table))
 
+    @contextmanager
+    def replacing(self, tables: Iterable[str]) -> Iterator[None]:
+        """Have tables count as unfinished until a block has replaced them all.
+
+        After a stop, nobody takes the new rows of one and the old rows of another for a pair.
+        """
+        log, tables = MarkerLog(self.spark, f"{self.folder}/{_REPLACEMENT_LOG}"), set(tables)
+        for table in tables:
+            claim_output(self.spark, self.folder, table)
+        others = set(_unsettled(log)) - tables
+        log.append("begun", *sorted(tables | others))
+        yield
+        log.append("done", *sorted(others))
+
     def replace(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Make ``rows`` the table's content, declaring it if absent; return the row count.
 
@@ -121,7 +142,7 @@ class Warehouse:
 
         self.finish_upsert()
         run_each(self.spark, save, changes)
-        self._log.append(_SAVED, *changes)
+        self._log.append("saved", *changes)
         self._settle(changes, is_retry=False)
 
     def finish_upsert(self) -> None:
@@ -130,6 +151,21 @@ class Warehouse:
             if tables := _unsettled(self._log):
                 self._settle(tables, is_retry=True)
 
+    def compact(self, writes: int = 1) -> dict[str, int]:
+        """Rewrite the periods that more than so many writes have added files to; count them."""
+        self.finish_upsert()
+        changes, counts = {}, {}
+        for name in filter(self.is_finished, DATED_TABLES):
+            table = self.dated(name)
+            if periods := table.scattered(writes):
+                table.declare()
+                rows = table.read(Scope(list(map(table.partitioning.span_of, periods))))
+                changes[name], counts[name] = rows.withColumn("replaces", F.lit(True)), len(periods)
+        if changes:
+            with bucket_joins(self.spark):
+                self.upsert(changes)
+        return counts
+
     def upserts(self) -> int:
         """How many upserts the folder has seen."""
         return len(self._log.entries()) // 2
@@ -147,7 +183,7 @@ class Warehouse:
             Folder(self.spark, self.folder).mark_finished(name)
 
         run_each(self.spark, write, tables)
-        self._log.append(_SETTLED)
+        self._log.append("settled")
 
     def _no_rows(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
@@ -165,13 +201,22 @@ class Warehouse:
 
 
 def has_finished_table(spark: SparkSession, folder: str, table: str) -> bool:
-    """Whether a table was written to its end, and no upsert of it is under way."""
+    """Whether a table was written to its end, and no change of it is under way."""
+    logs = (MarkerLog(spark, f"{folder}/{log}") for log in (_UPSERT_LOG, _REPLACEMENT_LOG))
     is_written = Folder(spark, folder).has_finished(table)
-    return is_written and table not in _unsettled(_change_log(spark, folder))
-
-
-def _change_log(spark: SparkSession, folder: str) -> MarkerLog:
-    return MarkerLog(spark, f"{folder}/changes/log")
+    return is_written and not any(table in _unsettled(log) for log in logs)
+
+
+def _database_name(spark: SparkSession, folder: str, chosen: str | None) -> str:
+    """A chosen name is remembered, so that later updates add their partitions to its tables."""
+    if chosen and not chosen.isidentifier():
+        raise ValueError(f"not a valid database name: {chosen!r}")
+    place = hashlib.sha256(folder.encode()).hexdigest()[:12]
+    log = MarkerLog(spark, f"{folder}/.tidemark/logs/databases")
+    known = dict(log.entries()).get(place, f"tidemark_{place}")
+    if chosen and chosen != known:
+        log.append(place, chosen)
+    return chosen or known
 
 
 def _unsettled(log: MarkerLog) -> list[str]:

@@ -16,8 +16,8 @@ from tidemark.operators.volatility import ROLLING_RETURNS
 from tidemark.runtime import materialize
 from tidemark.sources.layouts import SUMMARY
 from tidemark.sources.tables import PRICE_SCHEMA
-from tidemark.sources.upserts import UpsertTable
 from tidemark.streaming.live_table import LiveTable
+from tidemark.streaming.upserts import UpsertTable
 
 # A ticker's latest closes that can be corrected without going back to its stored history.
 OPEN_CLOSES = 10

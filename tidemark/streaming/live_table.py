@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.series import stack
 from tidemark.runtime import run_each
 from tidemark.sources.tables import table_path
-from tidemark.sources.upserts import UpsertTable
 from tidemark.streaming.arrivals import replay_table, watch_folder
+from tidemark.streaming.upserts import UpsertTable
 
 
 class LiveTable(ABC):

@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts in numbered versions."""
+"""The state of a live table: a Parquet table that takes one numbered version per micro-batch."""
 
 import re
 from collections.abc import Sequence
