@@ -180,6 +180,14 @@ def test_an_update_keeps_the_delivered_returns_that_it_does_not_bear_on(spark, t
     assert values(store.by_tickers(["A", "B"]), "daily_return") == [0.1, 1, 0, -0.5, 0.1, 0.1, 2]
 
 
+def test_the_first_and_the_last_day_of_the_calendar_can_be_appended(spark, tmp_path):
+    store = new_store(spark, tmp_path, price_table(spark, A=[2]))
+    store.append(line_table(spark, PRICES, ["0001-01-01,A,1", "9999-12-31,A,6", "1582-10-10,B,1"]))
+    assert values(store.by_tickers(["A"]), "daily_return") == [None, 1, 2]
+    again = store.append(line_table(spark, PRICES, ["1582-10-10,B,2"]))
+    assert tuples(again, "outcome") == [("already_stored",)]
+
+
 def test_the_journal_tells_what_each_delivery_did_and_tells_it_once(spark, tmp_path):
     store = open_store(spark, str(tmp_path))
     store.start(price_table(spark, A=[100, 50]))

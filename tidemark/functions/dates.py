@@ -1,6 +1,7 @@
 """Calendar periods and times of day. No result depends on the session's time zone."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import as_column
 
 
+def date_literals(days: Iterable[dt.date | None]) -> list[Column]:
+    """Dates as constants. Handed to Spark directly, early ones fail or move to another calendar."""
+    return [F.lit(day and day.isoformat()).cast("date") for day in days]
+
+
 def month_start(day: Column | str = "trade_date") -> Column:
     """The first day of the month: a cheaper grouping key than its text."""
     return F.trunc(day, "month")

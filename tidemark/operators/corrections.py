@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import date_literals
 from tidemark.functions.windows import before
 from tidemark.operators.drawdowns import with_return_and_drawdown
 from tidemark.operators.quotes import FETCH_ORDER
@@ -163,7 +164,7 @@ def changed_results(results: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def _dates(days: Sequence[dt.date]) -> Column:
-    return F.lit(list(days)).cast("array<date>")
+    return F.array(*date_literals(days)).cast("array<date>")
 
 
 def _with_changes(prices: DataFrame, closes: DataFrame) -> DataFrame:

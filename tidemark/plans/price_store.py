@@ -13,6 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import date_literals
 from tidemark.operators import corrections
 from tidemark.operators.quotes import feed_closes
 from tidemark.operators.returns import daily_returns
@@ -125,7 +126,7 @@ class PriceStore:
     def _look_up(self, column: str, data_type: str, wanted: Iterable | DataFrame) -> DataFrame:
         self.warehouse.declare_stored([PRICES, RETURNS])
         if not isinstance(wanted, DataFrame):
-            values = F.lit(list(wanted)).cast(f"array<{data_type}>")
+            values = F.lit([value and str(value) for value in wanted]).cast(f"array<{data_type}>")
             wanted = self.warehouse.spark.tvf.explode(values)
         wanted = wanted.toDF(column).distinct()
         scope = Scope.of(wanted)
@@ -157,7 +158,7 @@ class PriceStore:
         tickers = scope.tickers if touched.issubset(stored) else None
         old_ends = self._open_period_ends().read(Scope([(periods[0], periods[-1])], tickers))
         ends = stage(corrections.moved_period_ends(old_ends, closes, period, periods))
-        was_stored = F.col("trade_date").isin(stored)
+        was_stored = F.col("trade_date").isin(date_literals(stored))
         changed_ends = ends.where(F.col("is_changed") | ~was_stored)
         changes = {PERIOD_ENDS.table: changed_ends.withColumn("replaces", was_stored)}
         if keeps_returns:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.dates import month_start
+from tidemark.functions.dates import date_literals, month_start
 from tidemark.runtime import is_single_machine, session_settings, spread, task_count
 from tidemark.sources.files import Folder, claim_output
 from tidemark.sources.layouts import TableDesign
@@ -145,9 +145,13 @@ class DatedTable:
             rows = rows.where(F.col("ticker").isin(list(scope.tickers)))
         if scope.spans is not None:
             days = [day for span in scope.spans for day in span] or [None]
-            rows = rows.where(F.col("trade_date").between(min(days), max(days)))
+            # As day numbers: pushed into a scan, a date passes through a calendar that lacks some.
+            first, last = map(F.unix_date, date_literals([min(days), max(days)]))
+            rows = rows.where(F.unix_date("trade_date").between(first, last))
         if scope.spans is not None and "period" in rows.columns:
-            rows = rows.where(F.col("period").isin(self._periods_within(scope.spans)))
+            rows = rows.where(
+                F.col("period").isin(date_literals(self._periods_within(scope.spans)))
+            )
         return rows.drop("period")
 
     def replace(self, rows: DataFrame) -> int:
@@ -168,7 +172,7 @@ class DatedTable:
         given, step = rows.select(*self._columns), F.lit("append")
         if "replaces" in rows.columns:
             corrected = rows.where("replaces").select(self._period()).distinct().collect()
-            if periods := [row.period for row in corrected]:
+            if periods := date_literals(row.period for row in corrected):
                 claim_output(self.spark, self._parent, self.design.table)
                 stored, step = self.spark.table(self.name), F.lit("rewrite")
                 if "period" in stored.columns:
