@@ -130,6 +130,30 @@ def test_a_file_of_one_tickers_history_costs_the_same_whatever_was_loaded(spark,
     assert cost(200) == pytest.approx(cost(10), rel=0.02)
 
 
+@pytest.mark.parametrize("named_tickers", [1, 1_000], ids=["sifted", "named"])
+def test_lines_scattered_over_the_history_shuffle_only_their_own_keys(
+    spark, tmp_path, monkeypatch, named_tickers
+):
+    monkeypatch.setattr(dated_tables, "MAX_NAMED_TICKERS", named_tickers)
+    store = PriceStore(Warehouse(spark, str(tmp_path), partitioning=Partitioning("year", 2)))
+    store.start(market(spark, 1_000))
+    stored = [f"{LAST_DAY - dt.timedelta(25 * n)},T{n},5" for n in range(TICKERS)]
+    with recorded_work(spark) as work:
+        outcomes = store.append(line_table(spark, PRICES, [*stored, "2024-12-23,T1,5"]))
+        assert work.rows_shuffled < TICKERS * 1_000 / 20
+    assert tuples(outcomes.groupBy("outcome").count()) == [("already_stored", 40), ("loaded", 1)]
+
+
+def test_histories_of_many_new_tickers_leave_the_others_unshuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_tables, "MAX_NAMED_TICKERS", 1)
+    store = new_store(spark, tmp_path, market(spark, 1_000), "year")
+    lines = [f"{LAST_DAY - dt.timedelta(50 * n)},NEW{n % 2},{1 + n}" for n in range(20)]
+    with recorded_work(spark) as work:
+        store.append(line_table(spark, PRICES, lines))
+        assert work.rows_shuffled < TICKERS * 1_000 / 20
+    assert_same_rows(store.warehouse.read(RETURNS.table), daily_returns(store.read()))
+
+
 def test_compacting_merges_the_files_of_appends_and_changes_no_row(spark, tmp_path):
     store = new_store(spark, tmp_path, price_table(spark, A=[1, 2, 3, 4]))
     store.merge(quote_table(spark, [quote(1, "A", day(4), 5)]))

@@ -96,11 +96,11 @@ class PriceStore:
         """
         prices, checked = self._open_prices(), stage(price_faults(lines))
         sound = checked.where(F.isnull("fault"))
-        judged = load_outcomes(sound, prices.read(Scope.of(sound)))
+        judged = load_outcomes(sound, prices.matching(sound.select(*DAY_KEY)))
         all_lines = judged.unionByName(_filed(checked.where(F.isnotnull("fault")), sound))
         outcomes = stage(all_lines.withColumn("digest", F.xxhash64("line_text")))
 
-        ledger = _created(self.warehouse, LEDGER.table).read(Scope.of(outcomes))
+        ledger = _created(self.warehouse, LEDGER.table).matching(outcomes.select(*LEDGER.key))
         new = outcomes.join(ledger, list(LEDGER.key), "left_anti")
         is_loaded = F.col("outcome") == "loaded"
         refused = new.where(~is_loaded).withColumnRenamed("outcome", "reason")

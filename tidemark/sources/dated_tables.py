@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.dates import date_literals, month_start
 from tidemark.runtime import is_single_machine, session_settings, spread, task_count
+from tidemark.sources.bloom_filters import BloomFilter
 from tidemark.sources.files import Folder, claim_output
 from tidemark.sources.layouts import TableDesign
 from tidemark.sources.parquet import counted
 
-# More tickers than this are not named in a filter; they would hit most buckets anyway.
+# More tickers than this would hit most buckets anyway, and are sifted out after the scan instead.
 MAX_NAMED_TICKERS = 1_000
 
 PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
@@ -66,7 +67,7 @@ class Scope:
     """Where to look in a table: ``spans`` of a first and a last day, and tickers. None is all."""
 
     spans: Sequence[tuple[dt.date, dt.date]] | None = None
-    tickers: Collection[str] | None = None
+    tickers: Collection[str] | BloomFilter | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Scope":
@@ -78,7 +79,9 @@ class Scope:
             spans = [(first, last) for _, first, last in ends]
         if "ticker" in rows.columns:
             named = rows.select("ticker").dropna().distinct().take(MAX_NAMED_TICKERS + 1)
-            tickers = [row.ticker for row in named] if len(named) <= MAX_NAMED_TICKERS else None
+            tickers = [row.ticker for row in named]
+            if len(named) > MAX_NAMED_TICKERS:
+                tickers = BloomFilter.of(rows.select("ticker"))
         return cls(spans, tickers)
 
 
@@ -139,9 +142,11 @@ class DatedTable:
         return sorted(row.period for row in self.read().select(self._period()).distinct().collect())
 
     def read(self, scope: Scope = Scope()) -> DataFrame:
-        """The rows within ``scope``, and perhaps others of the same periods and tickers."""
+        """The rows within ``scope``, and perhaps others of the same periods."""
         rows = self.spark.table(self.name)
-        if scope.tickers is not None:
+        if isinstance(scope.tickers, BloomFilter):
+            rows = scope.tickers.sift(rows)
+        elif scope.tickers is not None:
             rows = rows.where(F.col("ticker").isin(list(scope.tickers)))
         if scope.spans is not None:
             days = [day for span in scope.spans for day in span] or [None]
@@ -154,6 +159,13 @@ class DatedTable:
             )
         return rows.drop("period")
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns, and very few others.
+
+        Only their periods and buckets are opened, and none of them is shuffled to find them.
+        """
+        return BloomFilter.of(keys).sift(self.read(Scope.of(keys)))
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content; return their number."""
         claim_output(self.spark, self._parent, self.design.table)
@@ -204,7 +216,8 @@ class DatedTable:
 
     def without_stored(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose key the table lacks."""
-        return rows.join(self.read(Scope.of(rows)), list(self.design.key), "left_anti")
+        key = list(self.design.key)
+        return rows.join(self.matching(rows.select(key)), key, "left_anti")
 
     def _period(self) -> Column:
         return F.trunc("trade_date", self.partitioning.period).alias("period")
