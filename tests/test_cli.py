@@ -1,6 +1,6 @@
 import pytest
 
-from tests.builders import day, line_rows, price_table, quote, tuples, write_table
+from tests.builders import day, line_rows, price_table, quote, series_rows, tuples, write_table
 from tidemark.cli import main
 from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY
 
@@ -87,6 +87,21 @@ def test_the_jobs_chain_through_one_folder(spark, tmp_path, capsys):
     assert "|-0.75" in shown and "|-0.666667" in shown and "|17.5" in shown
 
 
+def test_a_folder_is_recut_and_restated(spark, tmp_path, capsys):
+    first, fresh, tables = (tmp_path / name for name in ("first", "fresh", "tables"))
+    write_table(first, "stock_prices", series_rows({"A": [1, 9, 2]}))
+    write_table(fresh, "stock_prices", series_rows({"A": [1, ..., 2]}))
+    for line in [
+        ("store", first, tables),
+        ("recut", tables, "--period", "year"),
+        ("restate", fresh, tables, "2023-01-05T22:00"),
+    ]:
+        main(list(map(str, line)))
+    returns = spark.read.parquet(str(tables / "stock_returns/period=2022-01-01"))
+    assert tuples(returns, "daily_return") == [(None,), (0,), (1,)]
+    assert "withdrawn" in capsys.readouterr().out
+
+
 def test_an_unknown_query_is_refused_before_anything_runs(capsys):
     with pytest.raises(SystemExit):
         main(["query", "in", "out", "no.such_query"])

@@ -138,6 +138,19 @@ def _merge(spark: SparkSession, options: Options) -> None:
     offers.groupBy("outcome").count().show()
 
 
+def _restate(spark: SparkSession, options: Options) -> None:
+    """Overwrite the stretches of the output folder's price history that the input covers."""
+    prices, store = read_prices(spark, options.input), open_store(spark, options.output)
+    store.restate(prices, options.fetched_at).groupBy("outcome").count().show()
+
+
+def _recut(spark: SparkSession, options: Options) -> None:
+    """Give a folder's tables other periods or another number of buckets."""
+    store = open_store(spark, options.folder)
+    store.warehouse.finish_upsert()
+    store.recut(_chosen_partitioning(store.warehouse, options))
+
+
 def _maintain(spark: SparkSession, options: Options) -> None:
     """Append deliveries and merge the feed into the output folder's tables, then publish."""
     update, data_dir = WarehouseUpdate(spark, options.output, options.database), options.input
@@ -251,11 +264,15 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    usual = Warehouse(spark, options.output, options.database).partitioning
-    chosen = Partitioning(options.period or usual.period, options.buckets or usual.buckets)
+    chosen = _chosen_partitioning(Warehouse(spark, options.output, options.database), options)
     return Warehouse(spark, options.output, options.database, chosen)
 
 
+def _chosen_partitioning(warehouse: Warehouse, options: Options) -> Partitioning:
+    usual = warehouse.partitioning
+    return Partitioning(options.period or usual.period, options.buckets or usual.buckets)
+
+
 def _show(rows: DataFrame, options: Options) -> None:
     with bucket_joins(rows.sparkSession):
         rows.show(options.rows, truncate=False)
@@ -292,9 +309,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     catalog = argparse.ArgumentParser(add_help=False)
     catalog.add_argument("--database", help="the tables' database (default: one per folder)")
-    tables = argparse.ArgumentParser(add_help=False, parents=[catalog])
-    tables.add_argument("--period", choices=list(PERIOD_MONTHS), help="the days of one partition")
-    tables.add_argument("--buckets", type=int, help="ticker buckets in each partition")
+    cut = argparse.ArgumentParser(add_help=False)
+    cut.add_argument("--period", choices=list(PERIOD_MONTHS), help="the days of one partition")
+    cut.add_argument("--buckets", type=int, help="ticker buckets in each partition")
+    tables = argparse.ArgumentParser(add_help=False, parents=[catalog, cut])
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="rows to show of each result")
     history = argparse.ArgumentParser(add_help=False)
@@ -315,6 +333,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--stage", choices=["prepare", "load", "export"], help="run this stage alone"
     )
     add("merge", _merge).add_argument("--delivery", type=int, help="its number in the journal")
+    add("restate", _restate).add_argument(
+        "fetched_at", type=dt.datetime.fromisoformat, help="when the input was downloaded, in UTC"
+    )
     maintain = add("maintain", _maintain, catalog)
     maintain.add_argument("--sql", nargs="+", type=Path, default=[], help="queries to export")
     maintain.add_argument(
@@ -328,6 +349,7 @@ def build_parser() -> argparse.ArgumentParser:
     wanted.add_argument("--tickers", nargs="+")
     wanted.add_argument("--dates", nargs="+", type=dt.date.fromisoformat)
     add_in_place("compact", _compact)
+    add_in_place("recut", _recut, cut)
     add("publish", _publish)
     add("correlate", _correlate).add_argument("--add", action="store_true", help="only add days")
     add("backtest", _backtest)

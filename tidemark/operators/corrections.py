@@ -20,9 +20,10 @@ def judge_offers(
     """What merging each of the ``feed_closes`` of a delivery does, given the earlier merges.
 
     The ``outcome`` is ``stale`` if the ``journal`` knows a newer quote, else ``inserted`` without a
-    stored row, ``confirmed`` if the ``old_price`` is the same, and ``updated`` otherwise. The close
-    and the quote are those that stand afterwards; the offer's own are ``offered_price`` and
-    ``offer_id``. ``is_news`` is false if the journal has it from this ``delivery``, or any if None.
+    stored row, ``confirmed`` if the ``old_price`` is the same, ``withdrawn`` if the offer has no
+    close, and ``updated`` otherwise. The close and the quote are those that stand afterwards; the
+    offer's own are ``offered_price`` and ``offer_id``. ``is_news`` is false if the journal has it
+    from this ``delivery``, or any if None.
     """
     is_same_delivery = F.coalesce(F.col("delivery") == F.lit(delivery), F.lit(True))
     earlier = journal.groupBy(*DAY_KEY).agg(
@@ -35,7 +36,8 @@ def judge_offers(
     outcome = (
         F.when(is_stale, "stale")
         .when(F.isnull("old"), "inserted")
-        .when(price == old_price, "confirmed")
+        .when(price.eqNullSafe(old_price), "confirmed")
+        .when(price.isNull(), "withdrawn")
         .otherwise("updated")
     )
     return (
@@ -57,10 +59,34 @@ def judge_offers(
     )
 
 
+def restated_closes(prices: DataFrame, stored: DataFrame, fetched_at: dt.datetime) -> DataFrame:
+    """Offers that make ``prices`` the whole truth from each ticker's first to its last date.
+
+    ``stored`` days in between that they lack are offered as gaps. A time without a zone is in UTC.
+    In place of a quote's id the offers share a negative one, which follows from that time.
+    """
+    moment = fetched_at.replace(tzinfo=None) - (fetched_at.utcoffset() or dt.timedelta())
+    stretches = prices.groupBy("ticker").agg(
+        F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day")
+    )
+    lacking = (
+        stored.select(*DAY_KEY)
+        .join(stretches, "ticker")
+        .where(F.col("trade_date").between(F.col("first_day"), F.col("last_day")))
+        .join(prices, list(DAY_KEY), "left_anti")
+    )
+    origin = {
+        "quote_id": F.lit((dt.datetime.min - moment) // dt.timedelta.resolution).cast("long"),
+        "fetched_at": F.lit(moment.isoformat()).cast("timestamp_ntz"),
+    }
+    offers = prices.unionByName(lacking.select(*DAY_KEY), allowMissingColumns=True)
+    return offers.withColumns(origin)
+
+
 def accepted(offers: DataFrame) -> DataFrame:
     """The closes of judged offers that change the table, and whether each ``replaces`` a row."""
-    replaces = (F.col("outcome") == "updated").alias("replaces")
-    changes = offers.where(F.col("outcome").isin("inserted", "updated"))
+    replaces = (F.col("outcome") != "inserted").alias("replaces")
+    changes = offers.where(F.col("outcome").isin("inserted", "updated", "withdrawn"))
     return changes.select("trade_date", "ticker", "close_price", replaces)
 
 
@@ -96,11 +122,29 @@ def moved_period_ends(
     return period_ends(_with_changes(old, closes), period, periods, ["is_changed"])
 
 
+def period_ends_over_gaps(
+    ends: DataFrame, closes: DataFrame, period: str, periods: Sequence[dt.date], stored: DataFrame
+) -> DataFrame:
+    """``moved_period_ends`` where some ``closes`` are null, and so withdraw a stored one.
+
+    An end that rested on such a close falls back on the one before it, or becomes null. For that,
+    ``stored`` has the prices of the whole periods with a withdrawal.
+    """
+    key, as_end = ["ticker", "priced_on"], {"trade_date": "priced_on"}
+    gaps = closes.where(F.isnull("close_price")).withColumnsRenamed(as_end).select(key)
+    known = ends.drop("trade_date").unionByName(stored.withColumnsRenamed(as_end))
+    moved = moved_period_ends(known.join(gaps, key, "left_anti"), closes, period, periods)
+    lost = ends.join(gaps, key, "left_semi").select(*DAY_KEY, F.lit(True).alias("is_lost"))
+    both = moved.join(lost, list(DAY_KEY), "full")
+    return both.withColumn("is_changed", F.coalesce("is_lost", "is_changed")).drop("is_lost")
+
+
 def opening_closes(ends: DataFrame, periods: Sequence[dt.date]) -> DataFrame:
     """``moved_period_ends`` as the closes that each next ``period`` starts from."""
     starts = _dates(periods)
     following = F.get(starts, F.array_position(starts, F.col("trade_date")).cast("int"))
-    return ends.select("ticker", following.alias("period"), "close_price", "is_changed").dropna()
+    openings = ends.select("ticker", following.alias("period"), "close_price", "is_changed")
+    return openings.where(F.isnotnull("period"))
 
 
 def affected_returns(
@@ -116,10 +160,10 @@ def affected_returns(
         .withColumn("period", F.trunc("trade_date", period))
         .unionByName(openings, allowMissingColumns=True)
     )
-    if_priced = F.when(F.isnotnull("close_price"), F.col("is_changed"))
+    if_telling = F.when(F.isnotnull("close_price") | F.col("is_changed"), F.col("is_changed"))
     return (
         with_daily_return(days, series)
-        .withColumn("follows_change", F.last(if_priced, ignorenulls=True).over(before(series)))
+        .withColumn("follows_change", F.last(if_telling, ignorenulls=True).over(before(series)))
         .where(F.isnotnull("trade_date") & (F.col("is_changed") | F.col("follows_change")))
         .select("trade_date", "ticker", "daily_return")
     )

@@ -19,10 +19,18 @@ from tidemark.operators.quotes import feed_closes
 from tidemark.operators.returns import daily_returns
 from tidemark.operators.series import DAY_KEY, with_clean_closes
 from tidemark.operators.skew import join_salted
-from tidemark.quality.deliveries import load_outcomes, price_faults
+from tidemark.quality.deliveries import load_outcomes, price_faults, require_unique
 from tidemark.runtime import run_together
-from tidemark.sources.dated_tables import DatedTable, Scope, bucket_joins
-from tidemark.sources.layouts import JOURNAL, LEDGER, PERIOD_ENDS, PRICES, QUARANTINE, RETURNS
+from tidemark.sources.dated_tables import DatedTable, Partitioning, Scope, bucket_joins
+from tidemark.sources.layouts import (
+    DATED_TABLES,
+    JOURNAL,
+    LEDGER,
+    PERIOD_ENDS,
+    PRICES,
+    QUARANTINE,
+    RETURNS,
+)
 from tidemark.sources.parquet import stage
 from tidemark.sources.tables import tables_folder
 from tidemark.sources.warehouse import Warehouse
@@ -114,7 +122,35 @@ class PriceStore:
         The journal remembers which quote each close came from, so the newest answer stands however
         the feed is split into deliveries, and in whatever order they come.
         """
-        offers = judge_quotes(self.warehouse, self._open_prices(), quotes, delivery)
+        return self._accept(judge_quotes(self.warehouse, self._open_prices(), quotes, delivery))
+
+    def restate(self, prices: DataFrame, fetched_at: dt.datetime) -> DataFrame:
+        """Overwrite stretches of history with a fresh download; return what became of each day.
+
+        From a ticker's first to its last date in ``prices``, a stored close that they lack or leave
+        empty becomes a gap. Rows without a ticker or a date are ignored, and a repeated day raises.
+        Only periods in which something differs are rewritten. The download is journalled like a
+        merge, so on each of these days the answer with the latest ``fetched_at`` stands.
+        """
+        table = self._open_prices()
+        prices = stage(with_clean_closes(prices.select(*PRICES.columns)).dropna(subset=DAY_KEY))
+        require_unique(prices, DAY_KEY)
+        stored = table.read(Scope.of(prices).bridged())
+        with bucket_joins(self.warehouse.spark):
+            offers = stage(corrections.restated_closes(prices, stored, fetched_at))
+        return self._accept(_judged(self.warehouse, table, offers))
+
+    def recut(self, partitioning: Partitioning) -> None:
+        """Give all dated tables other periods or buckets, as they grow. No price changes."""
+        prices, warehouse = self.read(), self.warehouse
+        names = filter(warehouse.is_finished, DATED_TABLES)
+        contents = {name: _created(warehouse, name).read() for name in names}
+        if PERIOD_ENDS.table in contents:
+            period, periods = partitioning.period, partitioning.periods_of(prices)
+            contents[PERIOD_ENDS.table] = corrections.period_ends(prices, period, periods)
+        warehouse.overwrite(contents, partitioning)
+
+    def _accept(self, offers: DataFrame) -> DataFrame:
         self._upsert(corrections.accepted(offers), {JOURNAL.table: offers.where("is_news")})
         return offers.drop("is_news")
 
@@ -157,7 +193,11 @@ class PriceStore:
         # A new period needs the ends of all tickers, also of those without a close in it.
         tickers = scope.tickers if touched.issubset(stored) else None
         old_ends = self._open_period_ends().read(Scope([(periods[0], periods[-1])], tickers))
-        ends = stage(corrections.moved_period_ends(old_ends, closes, period, periods))
+        move_ends = corrections.moved_period_ends
+        if with_gaps := prices.partitioning.periods_of(closes.where(F.isnull("close_price"))):
+            around_gaps = prices.read(Scope(list(map(span_of, with_gaps)), scope.tickers))
+            move_ends = partial(corrections.period_ends_over_gaps, stored=around_gaps)
+        ends = stage(move_ends(old_ends, closes, period, periods))
         was_stored = F.col("trade_date").isin(date_literals(stored))
         changed_ends = ends.where(F.col("is_changed") | ~was_stored)
         changes = {PERIOD_ENDS.table: changed_ends.withColumn("replaces", was_stored)}
@@ -194,7 +234,12 @@ def judge_quotes(
     A delivery without a number gets that of the coming upsert, and an offer of it is no news if any
     delivery has made it before.
     """
-    offers = stage(feed_closes(quotes))
+    return _judged(warehouse, prices, stage(feed_closes(quotes)), delivery)
+
+
+def _judged(
+    warehouse: Warehouse, prices: DatedTable, offers: DataFrame, delivery: int | None = None
+) -> DataFrame:
     scope = Scope.of(offers)
     journal = _created(warehouse, JOURNAL.table).read(scope)
     judged = corrections.judge_offers(offers, prices.read(scope), journal, delivery)

@@ -1,24 +1,31 @@
 """Jobs that keep stored tables, exports and correlations current, run after run."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
-from tidemark.operators.series import stack
+from tidemark.operators.reshape import download_closes
+from tidemark.operators.series import DAY_KEY, stack
+from tidemark.operators.skew import with_group_figures
 from tidemark.plans.correlation_store import CorrelationStore
 from tidemark.plans.export_generations import current_exports, publish_exports
-from tidemark.plans.price_store import open_store
+from tidemark.plans.price_store import PriceStore, open_store
 from tidemark.plans.updates import merge_quotes
 from tidemark.quality.deliveries import prices_with_returns
 from tidemark.queries import sql_parts as sql
+from tidemark.queries.downloads import DOWNLOAD_CLOSES_SQL
 from tidemark.queries.refreshes import MERGED_PRICES_SQL, export_report_sql
+from tidemark.queries.settings import RUN_DATE
 from tidemark.queries.warehouses import APPENDED_AND_MERGED
 from tidemark.runtime import new_run_folder
-from tidemark.sources.dated_tables import bucket_joins
+from tidemark.sources.dated_tables import Partitioning, bucket_joins
 from tidemark.sources.layouts import PRICES, RETURNS
 from tidemark.sources.parquet import stage
-from tidemark.sources.tables import read_portfolios, read_prices, read_quotes
+from tidemark.sources.tables import read_downloads, read_portfolios, read_prices, read_quotes
 from tidemark.sources.text_lines import read_delivery
+from tidemark.sources.warehouse import Warehouse
 
 DELIVERIES = 3
 NEW_DAYS = 3
@@ -53,7 +60,11 @@ def maintained_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(read_prices(spark, data_dir))
     store.append(read_delivery(spark, data_dir, PRICES))
     store.merge(read_quotes(spark, data_dir))
-    with bucket_joins(spark):
+    return _with_returns(store)
+
+
+def _with_returns(store: PriceStore) -> DataFrame:
+    with bucket_joins(store.warehouse.spark):
         return stage(prices_with_returns(store.read(), store.warehouse.read(RETURNS.table)))
 
 
@@ -64,6 +75,66 @@ MAINTAINED_RETURNS_SQL = f"""
 """
 
 
+def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each ticker's earlier downloads, then overwrite the stretch that its newest covers."""
+    closes = download_closes(read_downloads(spark, data_dir))
+    newest = [F.max("download_id").alias("newest")]
+    closes = stage(with_group_figures(stage(closes), ["ticker"], newest, salt_by=["download_id"]))
+    is_newest, close = F.col("download_id") == F.col("newest"), "close_price"
+    earlier = closes.where(~is_newest).groupBy(*DAY_KEY)
+    store = open_store(spark, new_run_folder(spark, "store"))
+    store.replace(earlier.agg(F.max_by(close, "download_id").alias(close)))
+    days = store.restate(closes.where(is_newest), dt.datetime.combine(RUN_DATE, dt.time()))
+    return _with_returns(store).join(days.select(*DAY_KEY, "outcome"), list(DAY_KEY), "left")
+
+
+RESTATED_HISTORIES_SQL = f"""
+    WITH closes AS (
+        SELECT *, download_id = max(download_id) OVER (PARTITION BY ticker) AS is_newest
+        FROM ({DOWNLOAD_CLOSES_SQL})
+    ),
+    earlier AS (
+        SELECT DISTINCT ON (ticker, trade_date) * FROM closes WHERE NOT is_newest
+        ORDER BY download_id DESC
+    ),
+    newest AS (FROM closes WHERE is_newest),
+    stretches AS (
+        SELECT ticker, min(trade_date) AS first_day, max(trade_date) AS last_day
+        FROM newest GROUP BY ticker
+    ),
+    restated AS (
+        SELECT trade_date, ticker,
+               CASE WHEN trade_date NOT BETWEEN first_day AND last_day THEN NULL
+                    WHEN e.download_id ISNULL THEN 'inserted'
+                    WHEN n.close_price IS NOT DISTINCT FROM e.close_price THEN 'confirmed'
+                    WHEN n.close_price ISNULL THEN 'withdrawn'
+                    ELSE 'updated'
+               END AS outcome,
+               if(outcome ISNULL, e.close_price, n.close_price) AS close_price
+        FROM earlier e FULL JOIN newest n USING (ticker, trade_date) JOIN stretches USING (ticker)
+    )
+    SELECT ticker, trade_date, close_price, true AS has_return, daily_return, outcome
+    FROM ({sql.padded_returns("restated")})
+"""
+
+
+def recut_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut yearly price and return tables finer, merge the feed into them, and read both back."""
+    finer, folder = Partitioning.suited_to(spark), new_run_folder(spark, "store")
+    yearly = Partitioning("year", (finer.buckets + 1) // 2)
+    PriceStore(Warehouse(spark, folder, partitioning=yearly)).replace(read_prices(spark, data_dir))
+    store = open_store(spark, folder)
+    store.recut(finer)
+    store.merge(read_quotes(spark, data_dir))
+    return _with_returns(store)
+
+
+RECUT_TABLES_SQL = f"""
+    SELECT trade_date, ticker, close_price, true AS has_return, daily_return
+    FROM ({sql.padded_returns(f"({MERGED_PRICES_SQL})")})
+"""
+
+
 def merge_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed as three overlapping deliveries; read back what each did with its offers."""
     quotes, folder = read_quotes(spark, data_dir), new_run_folder(spark, "store")

@@ -53,6 +53,16 @@ class Partitioning:
         """The default. A single machine holds small tables, whose cost lies in their files."""
         return cls("quarter", 4) if is_single_machine(spark) else cls("month", task_count(spark))
 
+    @property
+    def marker(self) -> str:
+        """The name of the empty file by which ``stored_partitioning`` knows it."""
+        return f"{_MARKER}-{self.period}-{self.buckets}"
+
+    def periods_of(self, rows: DataFrame) -> list[dt.date]:
+        """The first day of each period in which some rows' ``trade_date`` lies, in order."""
+        starts = rows.select(F.trunc("trade_date", self.period)).dropna().distinct()
+        return sorted(start for (start,) in starts.collect())
+
     def span_of(self, day: dt.date) -> tuple[dt.date, dt.date]:
         """The first and the last day of the period that holds ``day``."""
         months = PERIOD_MONTHS[self.period]
@@ -84,6 +94,11 @@ class Scope:
                 tickers = BloomFilter.of(rows.select("ticker"))
         return cls(spans, tickers)
 
+    def bridged(self) -> "Scope":
+        """This scope and the days between its spans."""
+        days = [day for span in self.spans or () for day in span]
+        return Scope([(min(days), max(days))], self.tickers) if days else self
+
 
 def bucket_joins(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the actions of a block join on ticker and date within the buckets of the ticker.
@@ -122,7 +137,7 @@ class DatedTable:
         """Declare the table, as an empty one if the folder lacks it."""
         if not self._folder.names():
             claim_output(self.spark, self._parent, self.design.table)
-            self._folder.mark(_marker(self._default))
+            self._folder.mark(self._default.marker)
         self.declare()
 
     def declare(self) -> None:
@@ -139,7 +154,7 @@ class DatedTable:
         """The first day of each period that has rows."""
         if stored_partitioning(self._folder):
             return list(map(_period_of, self._partition_names()))
-        return sorted(row.period for row in self.read().select(self._period()).distinct().collect())
+        return self._default.periods_of(self.read())
 
     def read(self, scope: Scope = Scope()) -> DataFrame:
         """The rows within ``scope``, and perhaps others of the same periods."""
@@ -172,7 +187,7 @@ class DatedTable:
         self._declare_as(self._default)
         rows, written = counted(self._arranged(rows, self._default))
         self._insert(rows, overwrite="static")
-        self._folder.mark(_marker(self._default))
+        self._folder.mark(self._default.marker)
         return written.get["rows"]
 
     def planned(self, rows: DataFrame) -> DataFrame:
@@ -282,7 +297,3 @@ def stored_partitioning(folder: Folder) -> Partitioning | None:
 
 def _period_of(partition: str) -> dt.date:
     return dt.date.fromisoformat(partition.removeprefix("period="))
-
-
-def _marker(partitioning: Partitioning) -> str:
-    return f"{_MARKER}-{partitioning.period}-{partitioning.buckets}"

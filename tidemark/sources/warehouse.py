@@ -1,7 +1,7 @@
 """Catalog tables that keep their Parquet files in one folder."""
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -135,18 +135,28 @@ class Warehouse:
         no row is ever held by a half-written partition alone.
         """
 
-        def save(table: str) -> None:
-            path = claim_output(self.spark, f"{self.folder}/changes", table)
+        def save(table: str, path: str) -> None:
             writer = self.dated(table).planned(changes[table]).write.partitionBy("step")
             writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
-        self.finish_upsert()
-        run_each(self.spark, save, changes)
-        self._log.append("saved", *changes)
-        self._settle(changes, is_retry=False)
+        self._save_and_settle(list(changes), save)
+
+    def overwrite(self, contents: dict[str, DataFrame], partitioning: Partitioning) -> None:
+        """Replace whole dated tables, all or none, and cut them by ``partitioning``.
+
+        The rows are saved first, like those of an ``upsert``, so unlike those of ``replace`` they
+        may stem from these very tables. Each saved copy stays until its table changes again.
+        """
+
+        def save(table: str, path: str) -> None:
+            claim_output(self.spark, self.folder, table)
+            contents[table].write.parquet(path, mode="overwrite")
+            Folder(self.spark, path).mark(partitioning.marker)
+
+        self._save_and_settle(list(contents), save)
 
     def finish_upsert(self) -> None:
-        """Complete an ``upsert`` that was stopped after its rows were saved, if there is one."""
+        """Complete an upsert or overwrite that was stopped after its rows were saved, if any."""
         with self._settling:
             if tables := _unsettled(self._log):
                 self._settle(tables, is_retry=True)
@@ -170,11 +180,22 @@ class Warehouse:
         """How many upserts the folder has seen."""
         return len(self._log.entries()) // 2
 
+    def _save_and_settle(self, tables: Sequence[str], save: Callable[[str, str], None]) -> None:
+        self.finish_upsert()
+        folder = f"{self.folder}/changes"
+        run_each(self.spark, lambda it: save(it, claim_output(self.spark, folder, it)), tables)
+        self._log.append("saved", *tables)
+        self._settle(tables, is_retry=False)
+
     def _settle(self, tables: Iterable[str], is_retry: bool) -> None:
         def write(name: str) -> None:
             table, saved = self.dated(name), Folder(self.spark, f"{self.folder}/changes/{name}")
             read = self.spark.read.schema(table.design.schema).parquet
-            table.create()
+            if partitioning := stored_partitioning(saved):
+                self.partitioning = partitioning
+                self.dated(name).replace(read(saved.path))
+            else:
+                table.create()
             if saved.has("step=rewrite"):
                 table.rewrite(read(saved.child("step=rewrite")))
             if saved.has("step=append"):
