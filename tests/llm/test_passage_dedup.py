@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, records, table
@@ -16,6 +17,7 @@ from tidemark.llm.corpus import read_documents
 from tidemark.llm.fragments import Fragmenter, settle_copies
 from tidemark.llm.passage_dedup import with_repeats_removed
 from tidemark.llm.suffix_array import SuffixArray
+from tidemark.runtime import session_settings
 
 BYTES = st.lists(st.sampled_from(b"\x00\x01aab\xff"), max_size=120).map(bytes)
 
@@ -103,6 +105,18 @@ def test_copies_and_a_common_phrase_do_not_crowd_one_route(spark):
     assert busiest_route(Fragmenter(50, crowded)) < 4_000 < 20_000 < busiest_route(Fragmenter(50))
 
 
+@pytest.mark.usefixtures("many_slices")
+def test_the_copies_of_a_much_repeated_row_are_cut_alike_in_several_tasks(spark):
+    shared = prose(30, 1)
+    copies = spark.range(0, 3_200, 1, 8).select(F.lit(2).alias("doc_id"), F.lit(f"<{shared}>"))
+    docs = table(spark, "doc_id long, text string", [(1, shared)]).union(copies)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cut = with_repeats_removed(docs, bucket_bytes=50_000).where("doc_id = 2")
+        tasks = cut.groupBy(F.spark_partition_id(), "kept_bytes").count().collect()
+    sizes = [task["count"] for task in tasks if task.kept_bytes == b"<>"]
+    assert sum(sizes) == 3_200 and max(sizes) <= 1_600
+
+
 def test_a_settled_copy_is_not_mistaken_for_a_text_of_zeros():
     pieces = [(1, 0, 0, b"a" * 50), (2, 0, 0, b"a" * 50), (3, 0, 0, bytes(50))]
     fragments = settle_copies(settle_copies(Fragmenter(50).cut(pieces)))

@@ -38,6 +38,8 @@ _PARTS_PER_BUCKET = 16
 _CUT_BYTES = 256 << 10
 _FRAGMENT_BYTES_PER_SEND = 32 << 20
 _PROBES_PER_BUCKET = 256
+_BYTES_BESIDE_TEXT = 64
+_IDENTITY = ["owner", "version"]
 _PACKET_SCHEMA = "bucket int, packet binary"
 _SPAN_SCHEMA = "owner long, version int, start int, end int"
 _CUT_SCHEMA = "kept_bytes binary, removed_spans array<struct<start: int, end: int>>"
@@ -63,15 +65,21 @@ def with_repeats_removed(
     with releasing_shuffles(docs.sparkSession), in_small_batches(docs.sparkSession):
         texts = docs.select(*identity, text_bytes().alias("text"))
         spans = stage(_repeated_spans(texts, min_bytes, bucket_bytes))
+        heavy = F.broadcast(stage(_heavy_rows(texts, bucket_bytes)))
 
-    by_text = spans.groupBy("owner", "version").agg(
+    by_text = spans.groupBy(*_IDENTITY).agg(
         F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans")
     )
-    rows = docs.select(*identity, F.struct("*").alias("row"))
+    # The copies of a row differ in nothing but the partition that they come from.
+    salts = F.coalesce("salts", F.lit(1))
+    own_salt, each_salt = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    by_text = by_text.join(heavy, _IDENTITY, "left").withColumn("salt", each_salt)
+    rows = docs.select(*identity, F.struct("*").alias("row")).join(heavy, _IDENTITY, "left")
     cut = _cut_out(F.col("row.text").cast("binary"), F.col("spans"))
     row = F.col("row").withField("kept_bytes", cut["kept_bytes"])
     return (
-        rows.join(by_text, ["owner", "version"], "left")
+        rows.withColumn("salt", own_salt)
+        .join(by_text, [*_IDENTITY, "salt"], "left")
         .select(row.withField("removed_spans", cut["removed_spans"]).alias("row"))
         .select("row.*")
     )
@@ -107,6 +115,23 @@ def crowded_anchors(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndar
     return np.sort(crowded.toArrow()["anchor"].to_numpy().view(np.uint32))
 
 
+def _heavy_rows(texts: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The rows whose copies overfill a bucket, and the number of ``salts`` that spreads them.
+
+    As many are listed as there are tasks, so any other has less than one task's share of the table.
+    """
+    tasks = task_count(texts.sparkSession)
+    buckets = F.ceil(F.sum(F.octet_length("text") + _BYTES_BESIDE_TEXT) / bucket_bytes)
+    return (
+        texts.groupBy(*_IDENTITY)
+        .agg(buckets.alias("buckets"), F.count("*").alias("copies"))
+        .where(F.least("buckets", "copies") > 1)
+        .orderBy(F.desc("buckets"), *_IDENTITY)
+        .limit(tasks)
+        .select(*_IDENTITY, F.least("buckets", "copies", F.lit(tasks)).cast("int").alias("salts"))
+    )
+
+
 def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """Spans, which may overlap, that together cover all repeated windows."""
     tasks = task_count(texts.sparkSession)
