@@ -22,10 +22,12 @@ from tests.stops import Stopped, stop, stopped_at
 from tests.work import recorded_work
 from tidemark.operators.corrections import with_daily_results
 from tidemark.plans import analyse, load, prepare, publish, refresh, updates, views
+from tidemark.plans.export_generations import current_exports
 from tidemark.plans.named_queries import export_named_queries
 from tidemark.plans.price_store import open_store
 from tidemark.quality.deliveries import RepeatedKeyError
 from tidemark.sources.files import MarkerLog
+from tidemark.sources.generations import Generations
 from tidemark.sources.layouts import PRICES, RETURNS, SUMMARY
 from tidemark.sources.tables import read_downloads, read_prices, read_quotes
 from tidemark.sources.warehouse import Warehouse
@@ -190,6 +192,19 @@ class TestFullRefresh:
         with pytest.raises(Stopped):
             job.run(quotes, tickers=["B"])
 
+    def test_readers_keep_the_last_run_while_the_next_is_stopped(self, spark, job, quotes):
+        def tickers_seen() -> set[str]:
+            exports = current_exports(spark, job.exports_dir).exports.values()
+            return {row.ticker for it in exports if "ticker" in it.columns for row in it.collect()}
+
+        job.run(quotes, tickers=["B"])
+        with stopped_at(Generations, "mark_done", after_calls=3):
+            job.run(quotes, tickers=[" A"])
+        assert tickers_seen() == {"B"}
+        exports = job.run(quotes, tickers=[" A"])
+        assert tickers_seen() == {" A"}
+        assert all(export.row_count == export.rows.count() for export in exports.values())
+
     def test_it_does_not_resume_another_request(self, job, quotes, monkeypatch):
         job.prepare(quotes, tickers=["B"])
         monkeypatch.setattr(refresh, "prepare_files", stop)

@@ -10,7 +10,7 @@ from tidemark.plans.refresh import FullRefresh
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.settings import HISTORY_START, RUN_DATE
 from tidemark.runtime import new_run_folder
-from tidemark.sources.csv_files import read_table_csv, restore_empty_tickers
+from tidemark.sources.csv_files import read_table_csv
 from tidemark.sources.layouts import LAYOUTS
 from tidemark.sources.tables import read_prices, read_quotes
 from tidemark.sources.warehouse import Warehouse
@@ -119,7 +119,7 @@ def refreshed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from raw quotes to the seven exports, and read the monthly export back."""
     refresh = FullRefresh(spark, new_run_folder(spark, "refresh"))
     exports = refresh.run(read_quotes(spark, data_dir), start=HISTORY_START, end=RUN_DATE)
-    return restore_empty_tickers(exports["monthly_returns"].rows)
+    return exports["monthly_returns"].rows
 
 
 REFRESHED_MONTHS_SQL = f"""

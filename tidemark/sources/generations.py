@@ -66,18 +66,22 @@ class Generations:
         self._log.append(_STARTED, request, *vars(generation).values())
         return generation
 
-    def mark_done(self, generation: Generation, output: str) -> None:
+    def mark_done(self, generation: Generation, output: str, rows: int) -> None:
         """Record that an output is complete. The record lies within it, so it goes with it."""
-        Folder(self._spark, self.path(generation)).mark(_done_marker(generation, output))
+        self._output(generation, output).mark(f"{_done_marker(generation)}{rows}")
 
-    def is_done(self, generation: Generation, output: str) -> bool:
-        """Whether this very attempt has completed an output."""
-        return Folder(self._spark, self.path(generation)).has(_done_marker(generation, output))
+    def rows_done(self, generation: Generation, output: str) -> int | None:
+        """The number of an output's rows; None unless this very attempt has completed it."""
+        marker, names = _done_marker(generation), self._output(generation, output).names()
+        return next((int(it.removeprefix(marker)) for it in names if it.startswith(marker)), None)
 
     def publish(self, generation: Generation) -> None:
         """Make a generation the current one."""
         self._log.append(_PUBLISHED, *vars(generation).values())
 
+    def _output(self, generation: Generation, output: str) -> Folder:
+        return Folder(self._spark, f"{self.path(generation)}/{output}")
 
-def _done_marker(generation: Generation, output: str) -> str:
-    return f"{output}/_DONE-{generation.attempt}"
+
+def _done_marker(generation: Generation) -> str:
+    return f"_DONE-{generation.attempt}-"
