@@ -1,6 +1,6 @@
 """Leaving out, ahead of a shuffle, the stored rows that a set of keys cannot match.
 
-The filter is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key sets a few bits within
+The filter is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key sets a few bits in
 one 64-bit word. Its words are a table of bounded size, which is built by an aggregate and probed by
 a broadcast join, so the probed rows keep their partitions, their buckets and their order.
 """
