@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import fall_from_peak, padded_return
-from tidemark.functions.windows import previous_close, running_peak, so_far
+from tidemark.functions.numeric import (
+    TRADING_DAYS_PER_YEAR,
+    fall_from_peak,
+    is_positive,
+    padded_return,
+)
+from tidemark.functions.windows import in_date_order, previous_close, running_peak, so_far
+from tidemark.operators.rolling import in_blocks
 from tidemark.operators.series import priced_days, with_clean_closes
 
 # The fall at which a ticker counts as being in a bear market.
@@ -46,6 +52,40 @@ def worst_drawdown(prices: DataFrame) -> DataFrame:
     )
 
 
+def trailing_drawdowns(prices: DataFrame, window: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """For each positive close, the ``high`` and ``low`` of the ticker's last ``window`` of them.
+
+    ``drawdown`` is the fall from that high, and ``max_drawdown`` the deepest fall that both began
+    and ended among those ``days``. Other rows are skipped, and a series starts with shorter
+    windows.
+
+    The cost does not grow with the window, which is the tail of one block and the head of the next.
+    Its deepest fall lies within either, or leads from the high of the tail to the low of the head.
+    """
+    close, block = F.col("close_price"), ["ticker", "block"]
+    head, backwards = so_far(block), Window.partitionBy(*block).orderBy(F.desc("trade_date"))
+    tail = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    later_fall = fall_from_peak(F.least("tail_low", close), close)
+    high, low, fall = (
+        F.lag(f"tail_{name}", window).over(in_date_order()) for name in ("high", "low", "fall")
+    )
+    figures = {
+        "high": F.greatest("head_high", high),
+        "low": F.least("head_low", low),
+        "drawdown": fall_from_peak(close, F.greatest("head_high", high)),
+        "max_drawdown": F.least("head_fall", fall, fall_from_peak("head_low", high)),
+    }
+    return (
+        in_blocks(prices.where(is_positive(close)), window)
+        .withColumns({"head_high": F.max(close).over(head), "head_low": F.min(close).over(head)})
+        .withColumn("head_fall", F.min(fall_from_peak(close, "head_high")).over(head))
+        .withColumns({"tail_high": F.max(close).over(tail), "tail_low": F.min(close).over(tail)})
+        .withColumn("tail_fall", F.min(later_fall).over(tail))
+        .withColumns(figures)
+        .select("trade_date", "ticker", "close_price", "days", *figures)
+    )
+
+
 def drawdown_episodes(prices: DataFrame) -> DataFrame:
     """Every run of closes below the earlier peak, with its trough, length and recovery."""
     is_under = F.col("close_price") < F.col("peak_price")
