@@ -11,12 +11,22 @@ from tests.comparison import assert_same_rows
 from tests.stops import stopped_at
 from tests.test_jobs import read_parts
 from tests.work import recorded_work
+from tidemark.cli import main
 from tidemark.operators import comoments
 from tidemark.operators.correlation import correlation_matrix
 from tidemark.operators.returns import daily_returns
 from tidemark.plans.correlation_store import CorrelationStore, RestatedDayError
-from tidemark.plans.export_generations import CurrentExports, current_exports, publish_exports
-from tidemark.sources.generations import Generations, NothingPublishedError
+from tidemark.plans.export_generations import (
+    CurrentExports,
+    changes,
+    current_exports,
+    publish_exports,
+)
+from tidemark.sources.generations import (
+    Generations,
+    NoEarlierGenerationError,
+    NothingPublishedError,
+)
 
 
 def market_named(spark, name: str):
@@ -44,6 +54,53 @@ def test_slots_are_used_in_turn_and_never_the_current_one(spark, tmp_path):
     assert slots == [0, 1, 2, 0, 1, 2, 0, 1, 0] and generations.current().number == 9
 
 
+def test_withdrawing_goes_back_one_generation_at_a_time(spark, tmp_path):
+    generations = Generations(spark, str(tmp_path), kept=4)
+    for _ in range(3):
+        generations.publish(generations.begin())
+    assert generations.withdraw(3).number == generations.withdraw(3).number == 2
+    for never_current in (1, 4):
+        with pytest.raises(ValueError, match="2 is current"):
+            generations.withdraw(never_current)
+
+    generations.publish(generations.begin())
+    assert (generations.current().number, generations.current().slot) == (4, 3)
+    assert [generations.withdraw(number).number for number in (4, 2)] == [2, 1]
+    with pytest.raises(NoEarlierGenerationError):
+        generations.withdraw(1)
+
+
+def test_no_reader_is_sent_back_to_a_slot_that_a_stopped_run_has_written_to(spark, tmp_path):
+    generations = Generations(spark, str(tmp_path), kept=2)
+    for _ in range(2):
+        generations.publish(generations.begin())
+    assert generations.previous().number == 1
+    generations.begin()
+    with pytest.raises(NoEarlierGenerationError):
+        generations.withdraw(2)
+    assert generations.current().number == 2
+
+
+def test_changes_tell_a_null_figure_from_a_missing_row(spark):
+    old = price_table(spark, A=[1, None, None, 4, 5], GONE=[None])
+    new = price_table(spark, A=[1, None, 3, 1.5, ..., None])
+    assert sorted(tuples(changes(old, new, ["ticker", "trade_date"]))) == [
+        ("A", 1, 1, 2, 2, 2.5),
+        ("GONE", 0, 1, 0, 0, None),
+    ]
+
+
+def test_a_faulty_generation_is_reviewed_and_withdrawn(spark, tmp_path, capsys):
+    folder = str(tmp_path)
+    for name in ("GOOD", "BAD"):
+        publish_exports(market_named(spark, name), folder)
+    main(["changes", folder])
+    assert "|drawdown|8|8|0|0|" in capsys.readouterr().out.replace(" ", "")
+    main(["withdraw", folder, "2"])
+    restored = current_exports(spark, folder)
+    assert names_in(restored) == {"GOOD"} and restored.row_counts["drawdown"] == 8
+
+
 def test_readers_never_see_a_mixture_of_two_runs(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(NothingPublishedError):

@@ -9,10 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.corrections import accepted
 from tidemark.plans import analyse, load, prepare, publish, updates, views
 from tidemark.plans.backtest import backtest_rebalancing
 from tidemark.plans.correlation_store import CorrelationStore
-from tidemark.plans.export_generations import publish_exports
+from tidemark.plans.export_generations import export_changes, publish_exports
 from tidemark.plans.named_queries import export_named_queries, run_query
 from tidemark.plans.price_store import PriceStore, open_store
 from tidemark.plans.refresh import FullRefresh
@@ -21,6 +22,7 @@ from tidemark.plans.warehouse_update import WarehouseUpdate
 from tidemark.queries.directory import all_queries
 from tidemark.runtime import start_session
 from tidemark.sources.dated_tables import PERIOD_MONTHS, Partitioning, bucket_joins
+from tidemark.sources.generations import Generations
 from tidemark.sources.layouts import PRICES, RETURNS
 from tidemark.sources.parquet import write_counted
 from tidemark.sources.tables import (
@@ -134,14 +136,20 @@ def _merge(spark: SparkSession, options: Options) -> None:
     store = open_store(spark, options.output)
     if not store.is_started():
         store.start(read_prices(spark, options.input))
-    offers = store.merge(read_quotes(spark, options.input), options.delivery)
-    offers.groupBy("outcome").count().show()
+    _follow_up(store, store.merge(read_quotes(spark, options.input), options.delivery), options)
 
 
 def _restate(spark: SparkSession, options: Options) -> None:
     """Overwrite the stretches of the output folder's price history that the input covers."""
     prices, store = read_prices(spark, options.input), open_store(spark, options.output)
-    store.restate(prices, options.fetched_at).groupBy("outcome").count().show()
+    _follow_up(store, store.restate(prices, options.fetched_at), options)
+
+
+def _audit(spark: SparkSession, options: Options) -> None:
+    """Hold a folder's returns against its prices, and if asked repair them."""
+    store = open_store(spark, options.folder)
+    findings = store.repair_returns() if options.repair else store.audit_returns()
+    findings.groupBy("finding").count().show()
 
 
 def _recut(spark: SparkSession, options: Options) -> None:
@@ -186,6 +194,17 @@ def _publish(spark: SparkSession, options: Options) -> None:
     print("generation:", publish_exports(tables[PRICES], options.output, returns=tables[RETURNS]))
 
 
+def _changes(spark: SparkSession, options: Options) -> None:
+    """Count the rows of each export that the current generation added, removed and changed."""
+    by_export = export_changes(spark, options.folder).groupBy("name")
+    by_export.sum("added", "removed", "changed", "kept").orderBy("name").show(truncate=False)
+
+
+def _withdraw(spark: SparkSession, options: Options) -> None:
+    """Withdraw a folder's current generation, so that readers get the one before it."""
+    print("generation:", Generations(spark, options.folder).withdraw(options.generation).number)
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files that many updates have left in a folder's partitions."""
     for table, periods in open_store(spark, options.folder).warehouse.compact().items():
@@ -263,6 +282,14 @@ def _query(spark: SparkSession, options: Options) -> None:
     _print_counts({options.name: write_counted(rows, options.output, options.name)})
 
 
+def _follow_up(store: PriceStore, offers: DataFrame, options: Options) -> None:
+    offers.groupBy("outcome").count().show()
+    if options.correlations:
+        # A repeated update changes nothing, but its first run may have stopped just here.
+        offers = store.last_changes() if accepted(offers).isEmpty() else offers
+        CorrelationStore(offers.sparkSession, options.correlations).correct(store, offers)
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     chosen = _chosen_partitioning(Warehouse(spark, options.output, options.database), options)
     return Warehouse(spark, options.output, options.database, chosen)
@@ -315,6 +342,8 @@ def build_parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False, parents=[catalog, cut])
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="rows to show of each result")
+    followers = argparse.ArgumentParser(add_help=False)
+    followers.add_argument("--correlations", help="folder of a stored matrix to keep current")
     history = argparse.ArgumentParser(add_help=False)
     history.add_argument("--tickers", nargs="+", help="tickers to include (default: all)")
     history.add_argument("--start", type=dt.date.fromisoformat, help="first day")
@@ -332,8 +361,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, history, catalog).add_argument(
         "--stage", choices=["prepare", "load", "export"], help="run this stage alone"
     )
-    add("merge", _merge).add_argument("--delivery", type=int, help="its number in the journal")
-    add("restate", _restate).add_argument(
+    add("merge", _merge, followers).add_argument(
+        "--delivery", type=int, help="its number in the journal"
+    )
+    add("restate", _restate, followers).add_argument(
         "fetched_at", type=dt.datetime.fromisoformat, help="when the input was downloaded, in UTC"
     )
     maintain = add("maintain", _maintain, catalog)
@@ -350,7 +381,12 @@ def build_parser() -> argparse.ArgumentParser:
     wanted.add_argument("--dates", nargs="+", type=dt.date.fromisoformat)
     add_in_place("compact", _compact)
     add_in_place("recut", _recut, cut)
+    add_in_place("audit", _audit).add_argument(
+        "--repair", action="store_true", help="add missing returns and correct wrong ones"
+    )
     add("publish", _publish)
+    add_in_place("changes", _changes)
+    add_in_place("withdraw", _withdraw).add_argument("generation", type=int, help="its number")
     add("correlate", _correlate).add_argument("--add", action="store_true", help="only add days")
     add("backtest", _backtest)
     add("update", _update)

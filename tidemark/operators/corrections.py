@@ -13,6 +13,8 @@ from tidemark.operators.quotes import FETCH_ORDER
 from tidemark.operators.returns import with_daily_return
 from tidemark.operators.series import DAY_KEY, priced_days, with_clean_closes
 
+CHANGING_OUTCOMES = ("inserted", "updated", "withdrawn")
+
 
 def judge_offers(
     offers: DataFrame, stored: DataFrame, journal: DataFrame, delivery: int | None = None
@@ -86,7 +88,7 @@ def restated_closes(prices: DataFrame, stored: DataFrame, fetched_at: dt.datetim
 def accepted(offers: DataFrame) -> DataFrame:
     """The closes of judged offers that change the table, and whether each ``replaces`` a row."""
     replaces = (F.col("outcome") != "inserted").alias("replaces")
-    changes = offers.where(F.col("outcome").isin("inserted", "updated", "withdrawn"))
+    changes = offers.where(F.col("outcome").isin(*CHANGING_OUTCOMES))
     return changes.select("trade_date", "ticker", "close_price", replaces)
 
 
@@ -169,6 +171,20 @@ def affected_returns(
     )
 
 
+def replaced_closes(offers: DataFrame) -> DataFrame:
+    """The days that judged offers changed: the ``old_price``, and whether a row ``was_stored``."""
+    old = accepted(offers.withColumn("close_price", F.col("old_price")))
+    return old.withColumnsRenamed({"close_price": "old_price", "replaces": "was_stored"})
+
+
+def undone(prices: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Price rows as they stood before the update whose ``replaced_closes`` are given."""
+    is_untouched = F.isnull("was_stored")
+    close = F.when(is_untouched, F.col("close_price")).otherwise(F.col("old_price"))
+    days = prices.join(replaced, list(DAY_KEY), "left").where(is_untouched | F.col("was_stored"))
+    return days.select("trade_date", "ticker", close.alias("close_price"))
+
+
 def differing(returns: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``returns`` that are not ``stored`` as they are, and whether each ``replaces`` a row."""
     old = stored.select(*DAY_KEY, F.struct("daily_return").alias("old"))

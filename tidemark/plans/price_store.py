@@ -19,7 +19,13 @@ from tidemark.operators.quotes import feed_closes
 from tidemark.operators.returns import daily_returns
 from tidemark.operators.series import DAY_KEY, with_clean_closes
 from tidemark.operators.skew import join_salted
-from tidemark.quality.deliveries import load_outcomes, price_faults, require_unique
+from tidemark.quality.deliveries import (
+    RETURN_TOLERANCE,
+    load_outcomes,
+    price_faults,
+    require_unique,
+    return_findings,
+)
 from tidemark.runtime import run_together
 from tidemark.sources.dated_tables import DatedTable, Partitioning, Scope, bucket_joins
 from tidemark.sources.layouts import (
@@ -83,6 +89,12 @@ class PriceStore:
         """What every merge did with each of its offers; see ``corrections.judge_offers``."""
         return _created(self.warehouse, JOURNAL.table).read()
 
+    def last_changes(self) -> DataFrame:
+        """The journal's rows of the highest-numbered delivery that changed any close."""
+        changes = self.journal().where(F.col("outcome").isin(*corrections.CHANGING_OUTCOMES))
+        (delivery,) = changes.agg(F.max("delivery")).first()
+        return changes.where(F.col("delivery") == F.lit(delivery))
+
     def by_tickers(self, tickers: Iterable[str | None] | DataFrame) -> DataFrame:
         """The whole history of some tickers: each stored price beside its stored return, if any.
 
@@ -140,6 +152,28 @@ class PriceStore:
             offers = stage(corrections.restated_closes(prices, stored, fetched_at))
         return self._accept(_judged(self.warehouse, table, offers))
 
+    def audit_returns(self, tolerance: float = RETURN_TOLERANCE) -> DataFrame:
+        """Hold all stored returns against the prices, bucket by bucket; see ``return_findings``."""
+        prices, warehouse = self.read(), self.warehouse
+        warehouse.declare_stored([RETURNS])
+        with bucket_joins(warehouse.spark):
+            return stage(return_findings(prices, warehouse.read(RETURNS.table), tolerance))
+
+    def repair_returns(self, tolerance: float = RETURN_TOLERANCE) -> DataFrame:
+        """Give every price the return that an audit expects of it; return that audit's findings.
+
+        Missing returns are appended, and only the periods with a wrong one are rewritten. An
+        orphaned return stays, as its price may yet be delivered.
+        """
+        findings, finding = self.audit_returns(tolerance), F.col("finding")
+        repairs = findings.where(finding != "orphaned").withColumns(
+            {"daily_return": F.col("expected_return"), "replaces": finding == "wrong"}
+        )
+        if not repairs.isEmpty():
+            with bucket_joins(self.warehouse.spark):
+                self.warehouse.upsert({RETURNS.table: repairs})
+        return findings
+
     def recut(self, partitioning: Partitioning) -> None:
         """Give all dated tables other periods or buckets, as they grow. No price changes."""
         prices, warehouse = self.read(), self.warehouse

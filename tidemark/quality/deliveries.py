@@ -14,6 +14,9 @@ from tidemark.operators.skew import with_group_figures
 from tidemark.sources.deliveries import parse_lines
 from tidemark.sources.layouts import MAX_TICKER_LENGTH, PRICES, Layout
 
+# A sender's rounding may leave a return off by one in its last place.
+RETURN_TOLERANCE = 1.5e-6
+
 _HALF_CENT = 0.005
 
 
@@ -77,8 +80,30 @@ def missing_returns(prices: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def return_findings(
+    prices: DataFrame, returns: DataFrame, tolerance: float = RETURN_TOLERANCE
+) -> DataFrame:
+    """Every day on which the two tables disagree, with its ``stored_return`` and the expected one.
+
+    The ``finding`` is ``missing`` for a price without a return row, ``orphaned`` for a return
+    without a price row, and ``wrong`` where only one return is null or they differ by more than
+    ``tolerance``. Tables with equal buckets are not shuffled under ``bucket_joins``.
+    """
+    expected = daily_returns(prices).select(*DAY_KEY, F.struct("daily_return").alias("expected"))
+    stored = returns.select(*DAY_KEY, F.struct("daily_return").alias("stored"))
+    found, due = F.col("stored.daily_return"), F.col("expected.daily_return")
+    finding = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.isnull("expected"), "orphaned")
+        .when((found.isNull() != due.isNull()) | (F.abs(found - due) > tolerance), "wrong")
+    )
+    figures = found.alias("stored_return"), due.alias("expected_return")
+    days = expected.join(stored, list(DAY_KEY), "full")
+    return days.select(*DAY_KEY, finding.alias("finding"), *figures).dropna(subset="finding")
+
+
 def return_mismatches(
-    prices: DataFrame, returns: DataFrame, tolerance: float = 1.5e-6
+    prices: DataFrame, returns: DataFrame, tolerance: float = RETURN_TOLERANCE
 ) -> DataFrame:
     """Delivered returns that the delivered prices don't bear out, to within ``tolerance``."""
     delivered, expected = F.col("delivered_return"), F.col("expected_return")

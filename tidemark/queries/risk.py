@@ -100,6 +100,31 @@ def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 DRAWDOWN_SQL = f"WITH {sql.STORED} {sql.drawdowns('prices')}"
 
 
+def trailing_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 52-week high and low, the fall from that high, and the deepest fall within."""
+    return drawdowns.trailing_drawdowns(read_prices(spark, data_dir))
+
+
+TRAILING_DRAWDOWNS_SQL = f"""
+    WITH closes AS (
+        SELECT trade_date, ticker, close_price,
+               list(close_price) OVER ({sql.BY_DATE} ROWS 251 PRECEDING) AS frame
+        FROM stock_prices WHERE {sql.positive("close_price")}
+    ),
+    members AS (
+        SELECT *, max(member) OVER (PARTITION BY ticker, trade_date ORDER BY step) AS peak
+        FROM (
+            SELECT * EXCLUDE (frame), unnest(frame) AS member, unnest(range(len(frame))) AS step
+            FROM closes
+        )
+    )
+    SELECT trade_date, ticker, close_price, count(*) AS days, max(member) AS high,
+           min(member) AS low, {sql.away(sql.change("close_price", "max(member)"), 6)} AS drawdown,
+           {sql.away(f"min({sql.change('member', 'peak')})", 6)} AS max_drawdown
+    FROM members GROUP BY trade_date, ticker, close_price
+"""
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's deepest fall from a peak, as a headline ratio."""
     return ticker_summaries(spark, data_dir).select("ticker", "max_drawdown")

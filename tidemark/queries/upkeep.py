@@ -10,16 +10,17 @@ from tidemark.operators.reshape import download_closes
 from tidemark.operators.series import DAY_KEY, stack
 from tidemark.operators.skew import with_group_figures
 from tidemark.plans.correlation_store import CorrelationStore
-from tidemark.plans.export_generations import current_exports, publish_exports
+from tidemark.plans.export_generations import current_exports, export_changes, publish_exports
+from tidemark.plans.load import load_tables
 from tidemark.plans.price_store import PriceStore, open_store
 from tidemark.plans.updates import merge_quotes
-from tidemark.quality.deliveries import prices_with_returns
+from tidemark.quality.deliveries import RETURN_TOLERANCE, prices_with_returns
 from tidemark.queries import sql_parts as sql
 from tidemark.queries.downloads import DOWNLOAD_CLOSES_SQL
 from tidemark.queries.refreshes import MERGED_PRICES_SQL, export_report_sql
 from tidemark.queries.settings import RUN_DATE
 from tidemark.queries.warehouses import APPENDED_AND_MERGED
-from tidemark.runtime import new_run_folder
+from tidemark.runtime import new_run_folder, run_each
 from tidemark.sources.dated_tables import Partitioning, bucket_joins
 from tidemark.sources.layouts import PRICES, RETURNS
 from tidemark.sources.parquet import stage
@@ -30,6 +31,13 @@ from tidemark.sources.warehouse import Warehouse
 DELIVERIES = 3
 NEW_DAYS = 3
 
+_STORED_AND_MERGED = f"""
+    {sql.STORED},
+    merged AS (SELECT trade_date, ticker, close_price FROM ({MERGED_PRICES_SQL})),
+    merged_moves AS (FROM ({sql.padded_returns("merged")}) WHERE daily_return NOTNULL)
+"""
+_SAME_FIGURES = "old.figures IS NOT DISTINCT FROM new.figures"
+
 
 def looked_up_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store prices and returns, then look up the portfolios' tickers and each month's last date."""
@@ -75,6 +83,32 @@ MAINTAINED_RETURNS_SQL = f"""
 """
 
 
+def repaired_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a delivery, mend its returns from its prices, and list each with what was amiss."""
+    warehouse = Warehouse(spark, new_run_folder(spark, "store"))
+    load_tables(warehouse, data_dir)
+    findings = PriceStore(warehouse).repair_returns().drop("expected_return")
+    return warehouse.read(RETURNS.table).join(findings, list(DAY_KEY), "left")
+
+
+REPAIRED_RETURNS_SQL = f"""
+    WITH {sql.DELIVERED},
+    compared AS (
+        SELECT ticker, trade_date, r.daily_return AS stored, p.daily_return AS due,
+               CASE WHEN r.ticker ISNULL THEN 'missing'
+                    WHEN p.ticker ISNULL THEN 'orphaned'
+                    WHEN (stored ISNULL) != (due ISNULL) OR abs(stored - due) > {RETURN_TOLERANCE}
+                    THEN 'wrong'
+               END AS finding
+        FROM ({sql.padded_returns("loaded_prices")}) p
+        FULL JOIN loaded_returns r USING (ticker, trade_date)
+    )
+    SELECT ticker, trade_date, if(finding IN ('missing', 'wrong'), due, stored) AS daily_return,
+           finding, if(finding NOTNULL, stored, NULL) AS stored_return
+    FROM compared
+"""
+
+
 def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each ticker's earlier downloads, then overwrite the stretch that its newest covers."""
     closes = download_closes(read_downloads(spark, data_dir))
@@ -191,9 +225,7 @@ def export_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_GENERATIONS_SQL = f"""
-    WITH {sql.STORED},
-    merged AS (SELECT trade_date, ticker, close_price FROM ({MERGED_PRICES_SQL})),
-    merged_moves AS (FROM ({sql.padded_returns("merged")}) WHERE daily_return NOTNULL)
+    WITH {_STORED_AND_MERGED}
     SELECT unnest(['before', 'stopped']) AS moment, name, 1 AS generation, * EXCLUDE (name)
     FROM ({export_report_sql("prices", "moves")})
     UNION ALL
@@ -201,6 +233,58 @@ EXPORT_GENERATIONS_SQL = f"""
 """
 
 
+def changed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the exports before and after a merge; count what it changed for each ticker."""
+    prices, folder = read_prices(spark, data_dir), new_run_folder(spark, "generations")
+    exports_dir, tables_dir = f"{folder}/exports", f"{folder}/tables"
+    publish_exports(prices, exports_dir)
+    merge_quotes(prices, read_quotes(spark, data_dir), tables_dir)
+    publish_exports(read_prices(spark, tables_dir), exports_dir)
+    return export_changes(spark, exports_dir)
+
+
+def _export_rows_sql(prices: str, moves: str) -> str:
+    """Each exported row's ``name``, ``ticker``, the ``rest`` of its key, and its ``figures``."""
+    extremes = f"""
+        SELECT ticker, unnest(['best', 'worst']) AS kind,
+               unnest([max(daily_return), min(daily_return)]) AS daily_return
+        FROM {moves} GROUP BY ticker
+    """
+    exports = {
+        "cumulative_returns": f"ticker, trade_date, [{sql.compounded(sql.BY_DATE)}] FROM {moves}",
+        "rolling_volatility_30d": f"ticker, trade_date, [{sql.ROLLING_VOL}] FROM {moves}",
+        "drawdown": "ticker, trade_date, [close_price, peak_price, drawdown] "
+        f"FROM ({sql.drawdowns(prices)})",
+        "monthly_returns": "ticker, year_month, "
+        f"[trading_days, avg_daily_return, compound_monthly_return] FROM ({sql.months(moves)})",
+        "correlation_matrix": "ticker_a, ticker_b, [correlation] "
+        f"FROM ({sql.whole_history_correlations(moves)})",
+        "annual_returns": f"ticker, yr, [annual_return] FROM ({sql.years(prices)})",
+        "best_worst_days": "ticker, kind || trade_date, [daily_return] "
+        f"FROM ({extremes}) JOIN {moves} USING (ticker, daily_return)",
+    }
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS name, ticker, rest::VARCHAR AS rest, figures
+        FROM (SELECT {rows}) AS export(ticker, rest, figures)
+        """
+        for name, rows in exports.items()
+    )
+
+
+CHANGED_EXPORTS_SQL = f"""
+    WITH {_STORED_AND_MERGED}
+    SELECT name, ticker, count(*) FILTER (old.figures ISNULL) AS added,
+           count(*) FILTER (new.figures ISNULL) AS removed,
+           count(old.figures) - removed - count(*) FILTER ({_SAME_FIGURES}) AS changed,
+           count(*) FILTER ({_SAME_FIGURES}) AS kept,
+           max(abs(new.figures[-1] - old.figures[-1])) AS largest_move
+    FROM ({_export_rows_sql("prices", "moves")}) old
+    FULL JOIN ({_export_rows_sql("merged", "merged_moves")}) new USING (name, ticker, rest)
+    GROUP BY name, ticker
+"""
+
+
 def updated_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored correlation matrix before and after the three newest days are added in turn."""
     prices, folder = read_prices(spark, data_dir), new_run_folder(spark, "correlations")
@@ -216,15 +300,39 @@ def updated_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*pair, "shared_days", "old_correlation", "correlation")
 
 
+def _old_and_new_correlations_sql(old_moves: str, moves: str) -> str:
+    pair = "ticker_a, ticker_b"
+    return f"""
+        SELECT shared.*, old.correlation AS old_correlation, new.correlation
+        FROM (
+            SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS shared_days
+            FROM {moves} a JOIN {moves} b USING (trade_date) WHERE a.ticker < b.ticker GROUP BY ALL
+        ) shared
+        JOIN ({sql.whole_history_correlations(moves)}) new USING ({pair})
+        LEFT JOIN ({sql.whole_history_correlations(old_moves)}) old USING ({pair})
+    """
+
+
 UPDATED_CORRELATIONS_SQL = f"""
     WITH {sql.STORED},
     new_days AS (SELECT DISTINCT trade_date FROM prices ORDER BY 1 DESC LIMIT {NEW_DAYS}),
-    old_moves AS (FROM moves ANTI JOIN new_days USING (trade_date)),
-    shared AS (
-        SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS shared_days
-        FROM moves a JOIN moves b USING (trade_date) WHERE a.ticker < b.ticker GROUP BY ALL
-    )
-    SELECT shared.*, old.correlation AS old_correlation, new.correlation
-    FROM shared JOIN ({sql.whole_history_correlations("moves")}) new USING (ticker_a, ticker_b)
-    LEFT JOIN ({sql.whole_history_correlations("old_moves")}) old USING (ticker_a, ticker_b)
+    old_moves AS (FROM moves ANTI JOIN new_days USING (trade_date))
+    {_old_and_new_correlations_sql("old_moves", "moves")}
+"""
+
+
+def corrected_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored correlation matrix before and after it follows a merge of the whole feed."""
+    prices, folder = read_prices(spark, data_dir), new_run_folder(spark, "store")
+    history, matrix = open_store(spark, folder), CorrelationStore(spark, f"{folder}/correlations")
+    run_each(spark, lambda store: store(prices), [history.replace, matrix.build])
+    pair = ["ticker_a", "ticker_b"]
+    old = matrix.read().select(*pair, F.col("correlation").alias("old_correlation"))
+    matrix.correct(history, history.merge(read_quotes(spark, data_dir)))
+    both = matrix.read().join(old, pair, "left")
+    return both.select(*pair, "shared_days", "old_correlation", "correlation")
+
+
+CORRECTED_CORRELATIONS_SQL = f"""
+    WITH {_STORED_AND_MERGED} {_old_and_new_correlations_sql("moves", "merged_moves")}
 """

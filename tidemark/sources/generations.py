@@ -13,6 +13,10 @@ class NothingPublishedError(RuntimeError):
     """A folder was read in which no generation has been completed."""
 
 
+class NoEarlierGenerationError(RuntimeError):
+    """The current generation is the first, or the one before it has given up its slot."""
+
+
 @dataclass(frozen=True)
 class Generation:
     """A ``number`` from 1, the ``slot`` of its outputs, and the ``attempt`` that wrote them."""
@@ -39,8 +43,7 @@ class Generations:
 
     def latest(self) -> Generation | None:
         """The last generation that was published, if any."""
-        published = [fields for event, *fields in self._log.entries() if event == _PUBLISHED]
-        return Generation(*map(int, published[-1])) if published else None
+        return next(reversed(self._logged(_PUBLISHED)), None)
 
     def current(self) -> Generation:
         """The generation that readers are to use."""
@@ -48,6 +51,28 @@ class Generations:
             return generation
         raise NothingPublishedError(f"no complete generation in {self._folder}")
 
+    def previous(self) -> Generation:
+        """The generation that the current one replaced, as long as its outputs are kept."""
+        current, published = self.current(), self._logged(_PUBLISHED)
+        occupants = {generation.slot: generation for generation in self._logged(_STARTED)}
+        replaced = published[: published.index(current)][-1:]
+        if replaced and occupants[replaced[0].slot] == replaced[0]:
+            return replaced[0]
+        raise NoEarlierGenerationError(f"{self._folder} keeps none before {current.number}")
+
+    def withdraw(self, number: int) -> Generation:
+        """Send readers back to the ``previous`` generation; return the one that is then current.
+
+        Nothing is copied. ``number`` names the one to withdraw, so that a repeated call goes back
+        no further. It is never given to another generation.
+        """
+        current = self.current()
+        if number == current.number:
+            self.publish(self.previous())
+        elif not current.number < number < self._next_number():
+            raise ValueError(f"generation {current.number} is current, not {number}")
+        return self.current()
+
     def path(self, generation: Generation) -> str:
         """The folder of a generation's outputs."""
         return f"{self._folder}/slot-{generation.slot}"
@@ -58,11 +83,12 @@ class Generations:
         If the last one to begin was stopped, and had the same ``request``, that attempt goes on,
         and its outputs that are marked as done need not be written again.
         """
-        entries, latest = self._log.entries(), self.latest()
+        entries = self._log.entries()
         if request and entries and entries[-1][:2] == [_STARTED, request]:
             return Generation(*map(int, entries[-1][2:]))
-        number, slot = (latest.number + 1, latest.slot + 1) if latest else (1, 0)
-        generation = Generation(number, slot if slot < self._kept else 0, len(entries))
+        last_turns = {it.slot: turn for turn, it in enumerate(self._logged(_PUBLISHED))}
+        longest_idle = min(range(self._kept), key=lambda slot: last_turns.get(slot, -1))
+        generation = Generation(self._next_number(), longest_idle, len(entries))
         self._log.append(_STARTED, request, *vars(generation).values())
         return generation
 
@@ -79,6 +105,13 @@ class Generations:
         """Make a generation the current one."""
         self._log.append(_PUBLISHED, *vars(generation).values())
 
+    def _logged(self, event: str) -> list[Generation]:
+        entries = (entry for entry in self._log.entries() if entry[0] == event)
+        return [Generation(*map(int, entry[-3:])) for entry in entries]
+
+    def _next_number(self) -> int:
+        return 1 + max((generation.number for generation in self._logged(_PUBLISHED)), default=0)
+
     def _output(self, generation: Generation, output: str) -> Folder:
         return Folder(self._spark, f"{self.path(generation)}/{output}")
 
