@@ -127,6 +127,26 @@ def test_a_pair_that_starts_a_third_of_all_edges_crowds_no_bucket(spark):
     assert len(sizes) == 16 and max(sizes) < 1.3 * min(sizes)
 
 
+def test_packets_stay_large_however_many_buckets_there_are(spark, monkeypatch):
+    monkeypatch.setattr(gram_tallies, "FAN_OUT", 32)
+    rows = [("en", " ".join(f"w{row}x{n}" for n in range(1_000))) for row in range(30)]
+
+    def packets(buckets: int):
+        return gram_tallies.window_packets(table(spark, TEXTS, rows), 3, buckets, 7_000)
+
+    gathered = gram_tallies.gather(packets(32), 32, 32)
+    assert max(packets(32).count(), gathered.count()) < packets(32 * 32).count() / 8
+    assert gathered.select("bucket", F.spark_partition_id()).distinct().count() == 32 * 32
+
+
+def test_splitting_buckets_changes_no_count(spark, monkeypatch):
+    monkeypatch.setattr(gram_tallies, "FAN_OUT", 2)
+    choose, mining = random.Random(3), Mining(min_count=3)
+    rows = [(lang, " ".join(choose.choices("abcdefg.", k=400))) for lang in ("de", "en", None) * 3]
+    graph = build_phrase_graph(table(spark, TEXTS, rows), 3, mining.min_count, slab_bytes=200)
+    assert reported(rank_collocations(graph, mining)) == mine_directly(rows, mining)
+
+
 def test_odd_rows(spark):
     expected = mine_directly([(lang, text) for _, text, lang, *_ in ODD_ROWS], Mining(min_count=2))
     assert {row[0] for row in expected} == {"de", "en"}

@@ -5,8 +5,12 @@ before anything is shuffled, and a phrase goes to the bucket that all its words
 very frequent phrase nor a word that starts very many phrases crowds a bucket. Most phrases occur
 once and weigh less than a shuffled row would, so those of one language and bucket travel as one
 *packet*.
+
+Dealt to ever more buckets, a slab would end up as a packet for each phrase. So the shuffle uses a
+bounded number of coarse buckets, and the receiving tasks split theirs further, by a local sort.
 """
 
+import math
 import re
 import string
 from collections.abc import Iterable, Iterator
@@ -18,7 +22,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import in_small_batches
@@ -28,6 +32,9 @@ from tidemark.sources.parquet import stage
 # How much text a task tallies at once, and about how much the phrases of one bucket come from.
 SLAB_BYTES = 4 << 20
 
+# A slab is dealt to at most so many buckets at once, unless the cluster has more tasks to feed.
+FAN_OUT = 4_096
+
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 
 _PACKET_SCHEMA = "lang string, bucket long, phrases string, counts array<long>, is_settled boolean"
@@ -37,6 +44,12 @@ _NORMAL_FORM = bytes.maketrans(
 )
 
 
+def coarse_buckets(spark: SparkSession, buckets: int) -> tuple[int, int]:
+    """The number of buckets to shuffle by, and how many ``splits`` of each make up ``buckets``."""
+    coarse = min(buckets, max(FAN_OUT, task_count(spark)))
+    return coarse, math.ceil(buckets / coarse)
+
+
 def window_packets(texts: DataFrame, words: int, buckets: int, slab_bytes: int) -> DataFrame:
     """For every word of ``texts`` (``lang``, ``text``, no nulls), the phrase that starts there.
 
@@ -51,7 +64,7 @@ def window_packets(texts: DataFrame, words: int, buckets: int, slab_bytes: int)
 
 
 def settle(
-    packets: DataFrame, words: int, min_count: int, buckets: int
+    packets: DataFrame, words: int, min_count: int, buckets: int, splits: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Sum packets of phrases of up to ``words``; return the frequent longest ones and the rest.
 
@@ -59,16 +72,23 @@ def settle(
     each rare phrase of that many ``words`` has lost its last one.
     """
     spark = packets.sparkSession
-    tasks = min(buckets, task_count(spark))
-    dealt = packets.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
     settle_buckets = partial(_settle_buckets, words, min_count, buckets)
     with in_small_batches(spark), releasing_shuffles(spark):
-        sums = stage(
-            dealt.sortWithinPartitions("bucket").mapInArrow(settle_buckets, _PACKET_SCHEMA)
-        )
+        sums = stage(gather(packets, buckets, splits).mapInArrow(settle_buckets, _PACKET_SCHEMA))
     return from_packets(sums.where("is_settled")), sums.where("NOT is_settled")
 
 
+def gather(packets: DataFrame, buckets: int, splits: int) -> DataFrame:
+    """The packets of each bucket side by side, once it is split so many ways; one shuffle."""
+    tasks = min(buckets, task_count(packets.sparkSession))
+    dealt = packets.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+    while (ways := min(splits, FAN_OUT)) > 1:
+        buckets, splits = buckets * ways, math.ceil(splits / ways)
+        split = partial(_split_buckets, buckets)
+        dealt = dealt.sortWithinPartitions("bucket").mapInArrow(split, _PACKET_SCHEMA)
+    return dealt.sortWithinPartitions("bucket")
+
+
 def to_packets(rows: DataFrame, buckets: int) -> DataFrame:
     """Rows of ``lang``, ``phrase`` and ``count`` as a packet each."""
     return rows.select(
@@ -167,6 +187,11 @@ def _run_bounds(numbers: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers))
 
 
+def _split_buckets(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _packed(_unpacked(batch), buckets)
+
+
 def _bucket_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The tally of each bucket, summed as it comes, so that only distinct phrases take room."""
     stretches = (

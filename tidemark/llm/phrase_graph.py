@@ -16,7 +16,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.gram_tallies import SLAB_BYTES, from_packets, settle, to_packets, window_packets
+from tidemark.llm.gram_tallies import (
+    SLAB_BYTES,
+    coarse_buckets,
+    from_packets,
+    settle,
+    to_packets,
+    window_packets,
+)
 from tidemark.llm.texts import corpus_bytes
 from tidemark.operators.series import stack
 from tidemark.sources.parquet import stage
@@ -56,15 +63,16 @@ def build_phrase_graph(
         F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         F.make_valid_utf8("text").alias("text"),
     ).dropna()
-    buckets = corpus_bytes(docs) // slab_bytes + docs.sparkSession.sparkContext.defaultParallelism
+    slabs = corpus_bytes(docs) // slab_bytes + docs.sparkSession.sparkContext.defaultParallelism
+    buckets, splits = coarse_buckets(docs.sparkSession, slabs)
 
     windows = window_packets(texts, longest, buckets, slab_bytes)
-    edges, rest = settle(windows, longest, min_count, buckets)
+    edges, rest = settle(windows, longest, min_count, buckets, splits)
     paths = compact_paths(edges, longest - 1)
     levels = [_edges_of(paths, longest)]
     for words in range(longest - 1, 0, -1):
         outflow = to_packets(levels[-1].withColumn("phrase", _source(words)), buckets)
-        nodes, rest = settle(rest.unionByName(outflow), words, min_count, buckets)
+        nodes, rest = settle(rest.unionByName(outflow), words, min_count, buckets, splits)
         levels.append(nodes.withColumn("path_words", F.lit(None).cast("long")))
     flows = from_packets(rest).unionByName(levels[-1].drop("path_words"))
     totals = flows.groupBy("lang").agg(F.sum("count").alias("words"))
