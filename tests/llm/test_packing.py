@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from functools import cache
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -24,7 +25,7 @@ from tidemark.llm import packing, queries
 from tidemark.llm.best_fit import best_fit_decreasing, fewest_bins
 from tidemark.llm.byte_level import SegmentEncoder
 from tidemark.llm.corpus import read_documents
-from tidemark.llm.packing import Packing
+from tidemark.llm.packing import Certificate, Packing
 
 FRAGMENTS = [
     *"ab zéЖ漢7.,'!-\n\t\x1c\x85\xa0\u2003\u3000à", "  ", "'s", "'ll", "<|endoftext|>", " the"
@@ -93,12 +94,17 @@ def test_segments_give_the_ids_of_whole_texts(tokenizer, encoder, batch):
     assert encoded(encoder, batch) == [ids_of(tokenizer, text) for text in batch]
 
 
+def test_every_short_mix_of_line_ends_gives_the_tokenizers_ids(tokenizer, encoder):
+    batch = ["".join(text) for text in product("\n\r a.\xa0", repeat=5)]
+    assert encoded(encoder, batch) == [ids_of(tokenizer, text) for text in batch]
+
+
 def test_other_tokenizers_get_whole_texts(tokenizer_dir, tokenizer_file):
     others = [Tokenizer.from_file(str(tokenizer_dir / queries.TOKENIZER_NAME))]
-    for added in ("one two", "e.g", "wo", AddedToken("<x>", rstrip=True)):
+    for added in ("one two", "e.g", "wo", "\n\n", AddedToken("<x>", rstrip=True)):
         others.append(Tokenizer.from_file(tokenizer_file))
         others[-1].add_tokens([added])
-    text = "So one two, e.g. <x> two"
+    text = "So one two, e.g. <x> two\n\nlines"
     for other in others:
         assert encoded(SegmentEncoder(other.to_str()), [text, ""]) == [ids_of(other, text), []]
 
@@ -150,6 +156,19 @@ def test_a_gap_is_reported_where_best_fit_misses_the_optimum(spark):
     assert gaps(4, 4, 3, 3, 3, 3) == {1} and gaps(6, 6, 6, 4, 10) == {0}
 
 
+@pytest.mark.parametrize(
+    ("lengths", "expected"),
+    [
+        ([4, 4, 3, 3, 3, 3], Certificate(3, 2, 10)),
+        ([6, 6, 6, None, 0, 11], Certificate(6, 6, 12)),
+        ([], Certificate(0, 0, 0)),
+    ],
+)
+def test_the_certificate_of_a_whole_packing(spark, lengths, expected):
+    placed = packing.with_places(table(spark, "length int", zip(lengths)), Packing(10))
+    assert packing.certify(placed, 10) == expected
+
+
 def test_copies_of_one_row_are_dealt_over_all_partitions(spark):
     pieces = with_clashes(
         spark.range(1_000).select(F.lit(1).alias("length"), F.lit("x").alias("gap"))

@@ -26,14 +26,18 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing of ``lengths`` can go below.
+    """A number of bins that no packing of ``lengths`` can go below."""
+    return fewest_bins_of_counts(*np.unique(lengths.astype(np.int64), return_counts=True), capacity)
+
+
+def fewest_bins_of_counts(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> int:
+    """``fewest_bins`` for so many ``counts`` of each of the ascending ``sizes``.
 
     A dual feasible function changes lengths so that whatever fitted a bin still does; the changed
     total is then a bound. Tried here are the roundings of Fekete and Schepers (2001), each after
     every threshold of Martello and Toth (1990), below which an item counts for nothing, while one
     that leaves less room than that counts for a whole bin. All arithmetic is in integers.
     """
-    sizes, counts = np.unique_counts(lengths.astype(np.int64))
     thresholds = np.append(sizes[2 * sizes <= capacity], [0, (capacity + 1) // 2])
     first, end = sizes.searchsorted(thresholds), sizes.searchsorted(capacity - thresholds, "right")
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.best_fit import best_fit_decreasing, fewest_bins
+from tidemark.llm.best_fit import best_fit_decreasing, fewest_bins, fewest_bins_of_counts
 from tidemark.llm.byte_level import SegmentEncoder
 from tidemark.llm.texts import in_small_batches
 from tidemark.operators.series import stack
@@ -48,6 +48,15 @@ class Packing:
             raise ValueError("sizes must be positive, and exchanges not negative")
 
 
+@dataclass(frozen=True)
+class Certificate:
+    """The ``sequences`` of a packing, the ``fewest`` that any needs, and its tokens of padding."""
+
+    sequences: int
+    fewest: int
+    padding: int
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, packing: Packing = Packing()
 ) -> DataFrame:
@@ -106,6 +115,21 @@ def with_places(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return sharing.unionByName(alone.where(~can_share)).select("row.*", *_PLACE)
 
 
+def certify(placed: DataFrame, capacity: int) -> Certificate:
+    """Hold a result of ``with_places`` against the lower bound of all its partitions together.
+
+    The bound needs only the number of pieces of each length, so at most ``capacity`` rows are
+    collected. A row that cannot share a sequence counts as a full one, and no rows give zeros.
+    """
+    length, opens = F.col("length"), F.col("offset") == 0
+    taken = F.when(length.between(1, capacity), length).otherwise(capacity).cast("long")
+    tally = placed.groupBy(taken.alias("length")).agg(F.count("*"), F.count_if(opens))
+    sizes, counts, openers = (column.to_numpy() for column in tally.toArrow().sort_by("length"))
+    sequences, tokens = int(openers.sum()), int(sizes @ counts)
+    fewest = fewest_bins_of_counts(sizes, counts, capacity)
+    return Certificate(sequences, fewest, sequences * capacity - tokens)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     doc = np.repeat(np.arange(len(sizes)), counts)
