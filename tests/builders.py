@@ -141,3 +141,10 @@ def return_matrix(returns: DataFrame) -> pd.DataFrame:
     """A return table as a date by ticker frame, for checking results by brute force."""
     rows = returns.dropna().toArrow().to_pandas()
     return rows.pivot(index="trade_date", columns="ticker", values="daily_return")
+
+
+def random_walks(tickers: int, days: int) -> dict[str, list]:
+    """Made-up closes of so many tickers, for ``price_table``."""
+    moves = np.random.default_rng(days).normal(0, 0.02, (tickers, days))
+    closes = (50 * np.exp(moves.cumsum(axis=1))).round(4)
+    return {f"T{number}": list(row) for number, row in enumerate(closes)}
