@@ -2,16 +2,22 @@
 
 A link that closes a cycle of stronger links inside one tile can neither be part of the backbone
 nor connect anything new. Each tile therefore passes on only its own spanning forest: fewer links
-than it has tickers.
+than it has tickers. A task does the same with the links of all its tiles.
 """
 
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.correlation import MIN_SHARED_DAYS, PAIR_SCHEMA, overlap_statistics
+from tidemark.operators.correlation import (
+    MIN_SHARED_DAYS,
+    PAIR_SCHEMA,
+    overlap_statistics,
+    ticker_ranks,
+)
 from tidemark.operators.forest import group_roots, grow_forest, spanning_forest
 from tidemark.operators.panels import SERIES_PER_PANEL, moving_series
 from tidemark.operators.skew import with_group_figures
@@ -50,14 +56,26 @@ def _essential_links(
     returns: DataFrame, threshold: float, min_days: int, block_size: int
 ) -> DataFrame:
     tile_forest = partial(_tile_forest, threshold=threshold, min_days=min_days)
-    return map_market_tiles(moving_series(returns, min_days), tile_forest, PAIR_SCHEMA, block_size)
+    series = moving_series(returns, min_days)
+    return map_market_tiles(series, tile_forest, PAIR_SCHEMA, block_size, _joint_forest)
 
 
 def _tile_forest(tile: Tile, threshold: float, min_days: int) -> dict:
     days, correlation = overlap_statistics(tile)
     linked = tile.own_pairs() & (days >= min_days) & (correlation >= threshold)
     (first, second), strength = tile.ends(linked), correlation[linked]
-    order = np.lexsort((second, first, -strength))
-    _, via = grow_forest(first[order], second[order], len(tile.series))
-    kept = order[via[via >= 0]]
+    kept = _forest_links(first, second, strength, len(tile.series))
     return tile.names(first[kept], second[kept]) | {"correlation": strength[kept]}
+
+
+def _joint_forest(links: pa.Table) -> pa.Table:
+    ends = ticker_ranks(links, "ticker_a", "ticker_b")
+    return links.take(_forest_links(*ends, links["correlation"].to_numpy(), ends.max() + 1))
+
+
+def _forest_links(
+    first: np.ndarray, second: np.ndarray, strength: np.ndarray, nodes: int
+) -> np.ndarray:
+    order = np.lexsort((second, first, -strength))
+    _, via = grow_forest(first[order], second[order], nodes)
+    return order[via[via >= 0]]
