@@ -7,6 +7,7 @@ from tidemark.operators.periods import monthly_returns
 from tidemark.operators.returns import cumulative_returns, daily_returns
 from tidemark.operators.series import with_clean_closes
 from tidemark.operators.summary import summarise
+from tidemark.runtime import in_shares
 from tidemark.sources.layouts import LAYOUTS, PRICES, RETURNS, SUMMARY, Layout
 from tidemark.sources.tables import find_table, read_prices, read_stored
 from tidemark.sources.warehouse import UnfinishedTableError, Warehouse
@@ -62,10 +63,13 @@ def derived_tables(prices: DataFrame) -> dict[Layout, DataFrame]:
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[Layout, DataFrame]:
     """A folder's prices, and its returns and summary as they are stored, or else as derived."""
-    tables = derived_tables(read_prices(spark, folder))
+    prices = read_prices(spark, folder)
+    tables = derived_tables(prices)
     for layout in (RETURNS, SUMMARY):
         if path := find_table(spark, folder, layout.table):
             tables[layout] = read_stored(spark, path, layout)
+        elif layout is RETURNS:
+            tables[layout] = daily_returns(in_shares(prices, "ticker"))
     return tables
 
 

@@ -1,10 +1,11 @@
 """What jobs need from the cluster: a session, a shared folder and enough parallelism."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
 from operator import methodcaller
 from typing import TypeVar
@@ -17,6 +18,9 @@ from tidemark.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# A task holds its rows once for every sort or aggregate in it, at many times their shuffled size.
+ROWS_PER_TASK = 400_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -85,14 +89,17 @@ def cached(
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings to the actions of a block, and restore the session's own afterwards."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -113,18 +120,41 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(setting)), cores)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def sized_shuffles(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Have the actions of a block shuffle tables of so many ``rows`` into tasks of bounded size."""
+    if rows <= ROWS_PER_TASK:
+        return nullcontext()
+    tasks = max(task_count(spark), math.ceil(rows / ROWS_PER_TASK))
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return session_settings(spark, settings)
+
+
+def in_shares(rows: DataFrame, *keys: Column | str, like: DataFrame | None = None) -> DataFrame:
+    """Partition by ``keys`` into tasks of bounded size, ahead of windows.
+
+    Daily rows shuffle at a few bytes each, so adaptive execution would give a task millions. The
+    rows are counted first, or in their place ``like``, a cheaper table of about their size.
+    """
+    shares = math.ceil((rows if like is None else like).count() / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(shares, cores), *keys) if shares > 1 else rows
+
+
+def spread(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> DataFrame:
     """Partition by ``keys`` ahead of a step that costs far more than its input weighs.
 
     Adaptive execution merges shuffle partitions by their bytes, which would leave a fan-out join
     or a model fit to a handful of tasks. A stated partition count is never merged.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(tasks or task_count(rows.sparkSession), *keys)
 
 
-def spread_in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread_in_order(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> DataFrame:
     """Like ``spread``, into ranges of ``keys``, for output that is written in that order."""
-    return rows.repartitionByRange(task_count(rows.sparkSession), *keys)
+    return rows.repartitionByRange(tasks or task_count(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
