@@ -24,6 +24,8 @@ _PRIOR_MOVE = 0.01
 # The squared scales of the calm and the rough state, in units of the squared median move.
 _PRIOR_SCALES = np.array([[1.3], [6.0]])
 _PRIOR_SCALE_DAYS = 5.0
+# A fit holds some thirty matrices of its panel's shape at once.
+_PANEL_PIECES = 4
 
 
 def volatility_regimes(returns: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
         "trade_date date, ticker string, daily_return double, "
         "rough_probability double, regime_deviation double"
     )
-    days = map_panels(pack_returns(returns), _label_panel, schema)
+    days = map_panels(pack_returns(returns), _label_panel, schema, pieces=_PANEL_PIECES)
     return days.select(
         "trade_date",
         "ticker",

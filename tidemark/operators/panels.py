@@ -111,11 +111,15 @@ def map_panels(
     compute: Callable[[Panel], dict],
     schema: str,
     calendar: np.ndarray | None = None,
+    pieces: int = 1,
 ) -> DataFrame:
-    """The rows that ``compute`` returns, as named columns, for each panel of ``series``."""
+    """The rows that ``compute`` returns, as named columns, for each panel of ``series``.
+
+    If it keeps many matrices of a panel's shape, it can have a full panel cut into ``pieces``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for panel in _panels(batches, calendar):
+        for panel in _panels(batches, calendar, pieces):
             yield pa.record_batch(compute(panel))
 
     return series.mapInArrow(run, schema)
@@ -157,11 +161,11 @@ def list_column(matrix: np.ndarray) -> pa.Array:
 
 
 def _panels(
-    batches: Iterable[pa.RecordBatch], calendar: np.ndarray | None = None
+    batches: Iterable[pa.RecordBatch], calendar: np.ndarray | None = None, pieces: int = 1
 ) -> Iterator[Panel]:
     """A task's packed rows, in panels of a bounded size."""
     for batch in batches:
         days = pc.unique(pc.list_flatten(batch["days"])) if calendar is None else calendar
-        size = panel_size(len(days))
+        size = math.ceil(panel_size(len(days)) / pieces)
         for start in range(0, batch.num_rows, size):
             yield Panel.of(pa.table(batch.slice(start, size)), calendar)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import calendar, periods, returns, sketches, summary
 from tidemark.queries import sql_parts as sql
+from tidemark.runtime import in_shares
 from tidemark.sources.tables import read_prices
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple daily return of every ticker, with gaps padded."""
-    return returns.daily_returns(read_prices(spark, data_dir))
+    return returns.daily_returns(in_shares(read_prices(spark, data_dir), "ticker"))
 
 
 DAILY_RETURNS_SQL = f"WITH {sql.STORED} SELECT trade_date, ticker, daily_return FROM daily"
