@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import month_start, month_text
 from tidemark.functions.numeric import RETURN_PLACES, finite, is_positive, round_half_away
 from tidemark.functions.windows import before, in_date_order, so_far
-from tidemark.operators.calendar import align_to_calendar
-from tidemark.operators.membership import cut_to_period, in_parts, join_members
+from tidemark.operators.calendar import align_to_calendar, trading_calendar
+from tidemark.operators.membership import (
+    cut_to_period,
+    in_parts,
+    join_members,
+    join_parts,
+    series_tasks,
+)
 from tidemark.operators.series import pack
 from tidemark.operators.skew import join_salted, with_group_figures
+from tidemark.runtime import in_shares
 from tidemark.sources.parquet import stage
 
 # A lot that is given as a weight is bought for that share of this amount.
@@ -22,6 +29,7 @@ STARTING_CAPITAL = 10_000.0
 
 _PORTFOLIO = ["portfolio_id"]
 _DAY = ["portfolio_id", "trade_date"]
+_MONTH_FIGURES = ("first_day", "slots", "month_ends", "gain_weights")
 
 
 def holdings_value(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
@@ -31,7 +39,8 @@ def holdings_value(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame
     portfolio's period. Lots without such a close or without a positive amount are ignored.
     ``day_factor`` is 1 plus the return of the lots held before, so a purchase does not move it.
     """
-    return _daily_values(_lot_days(_bought(holdings, portfolios, prices))).drop("last_part")
+    bought, tasks = _bought(holdings, portfolios, prices)
+    return _daily_values(_lot_days(in_parts(bought, tasks)), tasks).drop("last_part")
 
 
 def monthly_attribution(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
@@ -40,27 +49,28 @@ def monthly_attribution(holdings: DataFrame, portfolios: DataFrame, prices: Data
     A day's gain counts in proportion to the month's growth before it, so that the contributions add
     up to the portfolio's compounded return of the month.
     """
-    lot_days = _lot_days(_bought(holdings, portfolios, prices))
-    growth_before = F.product("day_factor").over(before([*_PORTFOLIO, "month"]))
-    previous_value = F.lag("market_value").over(in_date_order(_PORTFOLIO))
-    days = stage(
-        _daily_values(lot_days)
-        .withColumn("month", month_start())
-        .withColumn("gain_weight", F.try_divide(F.nvl(growth_before, F.lit(1.0)), previous_value))
-        .select(*_DAY, "last_part", "month", "market_value", "gain_weight")
-    )
-    # Each part of a large portfolio gets its own copy of the days.
-    copies = days.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    bought, tasks = _bought(holdings, portfolios, prices)
+    parts = in_parts(bought, tasks)
+    figures = _month_figures(_daily_values(_lot_days(parts), tasks))
+    # A portfolio's figures reach its lots packed, so no lot's days are ever shuffled as rows.
+    lot_days = _lot_days(join_parts(parts, figures, tasks), *_MONTH_FIGURES)
+    slot = F.get("slots", F.unix_date("trade_date") - F.col("first_day"))
+    month_end = F.get("month_ends", slot)
+    shares = {
+        "month": month_start(),
+        "closing_value": F.when(month_end.isNotNull(), F.col("value")),
+        "market_value": month_end,
+        "earned": F.col("gain") * F.get("gain_weights", slot),
+    }
     return (
-        lot_days.groupBy(*_DAY, "part", "ticker")
-        .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain"))
-        .join(copies, [*_DAY, "part"])
-        .groupBy(*_PORTFOLIO, "month", "ticker")
+        lot_days.withColumns(shares)
+        .groupBy(*_PORTFOLIO, "part", "month", "ticker")
         .agg(
-            F.max_by("value", "trade_date").alias("closing_value"),
-            F.max_by("market_value", "trade_date").alias("market_value"),
-            F.zeroifnull(F.sum(F.col("gain") * F.col("gain_weight"))).alias("earned"),
+            F.sum("closing_value").alias("closing_value"),
+            F.max("market_value").alias("market_value"),
+            F.zeroifnull(F.sum("earned")).alias("earned"),
         )
+        .where(F.isnotnull("market_value"))
         .select(
             "portfolio_id",
             month_text("month").alias("year_month"),
@@ -75,7 +85,8 @@ def monthly_attribution(holdings: DataFrame, portfolios: DataFrame, prices: Data
 def current_weights(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
     """Each held ticker's ``weight`` on its portfolio's last date, and their ``member_count``."""
     last_value = F.sum(F.col("units") * F.element_at("closes", -1)).alias("value")
-    positions = _bought(holdings, portfolios, prices).groupBy(*_PORTFOLIO, "ticker").agg(last_value)
+    bought, _ = _bought(holdings, portfolios, prices)
+    positions = bought.groupBy(*_PORTFOLIO, "ticker").agg(last_value)
     totals = [F.sum("value").alias("total"), F.count("*").alias("member_count")]
     return with_group_figures(stage(positions), _PORTFOLIO, totals, salt_by=["ticker"]).select(
         *_PORTFOLIO, "ticker", "member_count", F.try_divide("value", "total").alias("weight")
@@ -103,34 +114,37 @@ def _orders(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     return stage(dated.withColumn("start_date", F.greatest("start_date", "valid_from")))
 
 
-def _bought(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> DataFrame:
+def _bought(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> tuple[DataFrame, int]:
     """The filled orders: their ``units``, packed ``closes``, and the place of the ``first``.
 
-    ``is_fresh`` tells, for each close, whether it is that day's own or a carried one.
+    ``is_fresh`` tells, for each close, whether it is that day's own or a carried one. The number
+    of tasks that suits the orders comes with them.
     """
     orders = _orders(holdings, portfolios)
+    tasks, tickers = series_tasks(orders), orders.select("ticker").distinct()
     usable = prices.where(is_positive("close_price"))
-    days = align_to_calendar(usable, orders.select("ticker").distinct()).select(
+    by_ticker = in_shares(usable, "ticker", like=prices)
+    days = align_to_calendar(by_ticker, tickers, trading_calendar(usable)).select(
         "trade_date",
         "ticker",
         F.coalesce("close_price", "previous_close").alias("closes"),
         F.isnotnull("close_price").alias("is_fresh"),
     )
     series = pack(days.dropna(), {"closes": "closes", "is_fresh": "is_fresh"})
-    return (
-        cut_to_period(join_members(series, orders), ["closes", "is_fresh"])
+    bought = (
+        cut_to_period(join_members(series, orders, tasks), ["closes", "is_fresh"])
         .withColumn("first", F.array_position("is_fresh", True).cast("int") - 1)
         .withColumn("units", F.col("shares") + F.col("budget") / F.get("closes", "first"))
         .where(is_positive("units"))
     )
+    return bought, tasks
 
 
-def _lot_days(bought: DataFrame) -> DataFrame:
+def _lot_days(parts: DataFrame, *carried: str) -> DataFrame:
     """Per order and date from its purchase on: its ``cost``, ``value`` and, later, its ``gain``."""
     units, place, close, first = map(F.col, ("units", "place", "close", "first"))
     return (
-        in_parts(bought)
-        .select("*", F.posexplode("closes").alias("place", "close"))
+        parts.select("*", F.posexplode("closes").alias("place", "close"))
         .where(place >= first)
         .select(
             "portfolio_id",
@@ -143,18 +157,48 @@ def _lot_days(bought: DataFrame) -> DataFrame:
             (units * close).alias("value"),
             F.when(place > first, units * close).alias("older_value"),
             F.when(place > first, units * (close - F.get("closes", place - 1))).alias("gain"),
+            *carried,
+        )
+    )
+
+
+def _month_figures(values: DataFrame) -> DataFrame:
+    """Per portfolio, the weight of each date's gains, and the market value if it ends a month.
+
+    ``slots`` has every day from ``first_day`` on, and in it that day's place in the two arrays.
+    """
+    day, order, month = F.unix_date("trade_date"), in_date_order(_PORTFOLIO), F.col("month")
+    growth_before = F.nvl(F.product("day_factor").over(before([*_PORTFOLIO, "month"])), F.lit(1.0))
+    gap = F.coalesce(day - F.lag(day).over(order) - 1, F.lit(0))
+    skipped = F.array_repeat(F.lit(None).cast("int"), gap)
+    figures = {
+        "slots": F.array_append(skipped, F.row_number().over(order) - 1),
+        "month_ends": F.when(~month.eqNullSafe(F.lead(month).over(order)), F.col("market_value")),
+        "gain_weights": F.try_divide(growth_before, F.lag("market_value").over(order)),
+    }
+    return (
+        values.withColumn("month", month_start())
+        .withColumns(figures)
+        .groupBy(*_PORTFOLIO)
+        .agg(
+            F.max("last_part").alias("last_part"),
+            F.min(day).alias("first_day"),
+            F.sort_array(F.collect_list(F.struct("trade_date", *figures))).alias("dates"),
         )
+        .withColumns({name: F.col("dates")[name] for name in figures})
+        .withColumn("slots", F.flatten("slots"))
+        .drop("dates")
     )
 
 
-def _daily_values(lot_days: DataFrame) -> DataFrame:
+def _daily_values(lot_days: DataFrame, tasks: int) -> DataFrame:
     figures = [F.sum(name).alias(name) for name in ("lots", "cost", "value", "older_value")]
     figures.append(F.bool_or("is_fresh").alias("is_fresh"))
     day_factor = F.try_divide("older_value", F.lag("value").over(in_date_order(_PORTFOLIO)))
     return (
         lot_days.groupBy(*_DAY, "part")
         .agg(*figures)
-        .repartition(*_PORTFOLIO)
+        .repartition(tasks, *_PORTFOLIO)
         .groupBy(*_DAY)
         .agg(*figures, F.max("part").alias("last_part"))
         .where("is_fresh")

@@ -4,6 +4,7 @@ A portfolio's members are its distinct non-null tickers. Its period runs from ``
 before ``end_date``, where null means unbounded.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import within
 from tidemark.operators.skew import with_group_figures
-from tidemark.runtime import spread
+from tidemark.runtime import spread, task_count
 
 # How many portfolios one copy of a ticker's series serves.
 HOLDERS_PER_SHARD = 64
 
 MEMBERS_PER_PART = 256
 
+# How many copies of packed series one task handles.
+SERIES_PER_TASK = 3_000
+
 
 def member_list() -> Column:
     """A portfolio's members in code point order; empty rather than null."""
@@ -31,6 +35,11 @@ def members(portfolios: DataFrame) -> DataFrame:
     return counted.select("portfolio_id", "start_date", "end_date", "member_count", ticker)
 
 
+def series_tasks(holders: DataFrame) -> int:
+    """The number of tasks for a step in which each row of ``holders`` has a copy of a series."""
+    return max(task_count(holders.sparkSession), math.ceil(holders.count() / SERIES_PER_TASK))
+
+
 def most_held(prices: DataFrame, portfolios: DataFrame, count: int) -> list[str]:
     """The ``count`` tickers of ``prices`` that most portfolios list, ties by code point; sorted."""
     holders = members(portfolios).groupBy("ticker").count()
@@ -43,7 +52,7 @@ def in_period(day: Column | str = "trade_date") -> Column:
     return within(day, F.col("start_date"), F.col("end_date"))
 
 
-def join_members(series: DataFrame, holders: DataFrame) -> DataFrame:
+def join_members(series: DataFrame, holders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Pair the rows of ``series`` with each row of ``holders`` that has their ticker.
 
     A popular ticker sits in a large share of all portfolios, and a plain join would produce all
@@ -55,7 +64,8 @@ def join_members(series: DataFrame, holders: DataFrame) -> DataFrame:
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
     def deal(rows: DataFrame, shard: Column) -> DataFrame:
-        return spread(rows.withColumn("shard", shard).drop("shards"), "ticker", "shard")
+        sharded = rows.withColumn("shard", shard).drop("shards")
+        return spread(sharded, "ticker", "shard", tasks=tasks)
 
     dealt = deal(with_group_figures(holders, ["ticker"], [shards], ["portfolio_id"]), own_shard)
     copies = deal(series.join(holders.groupBy("ticker").agg(shards), "ticker"), every_shard)
@@ -70,7 +80,8 @@ def slice_by_portfolio(series: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 def slice_packed(packed: DataFrame, portfolios: DataFrame, values: Sequence[str]) -> DataFrame:
     """``slice_by_portfolio`` for packed series: their ``days`` and ``values`` cut to the period."""
-    held = cut_to_period(join_members(packed, members(portfolios)), values)
+    holders = members(portfolios)
+    held = cut_to_period(join_members(packed, holders, series_tasks(holders)), values)
     return held.select("portfolio_id", "member_count", *packed.columns)
 
 
@@ -93,14 +104,25 @@ def value_on(day: Column, values: str) -> Column:
     return F.when(F.get("days", place) == F.unix_date(day), F.get(values, place))
 
 
-def in_parts(series: DataFrame) -> DataFrame:
+def in_parts(series: DataFrame, tasks: int | None = None) -> DataFrame:
     """Gather the packed series of each portfolio, those of a large one in several ``part``s.
 
     Unpacked, they can then be added up per portfolio, part and date without shuffling a day.
     """
     own_part = F.pmod(F.hash("ticker"), F.ceil(F.col("member_count") / MEMBERS_PER_PART))
     part = ["portfolio_id", "part"]
-    return spread(series.withColumn("part", own_part), *part).sortWithinPartitions(*part)
+    gathered = spread(series.withColumn("part", own_part), *part, tasks=tasks)
+    return gathered.sortWithinPartitions(*part)
+
+
+def join_parts(parts: DataFrame, figures: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Join rows that are ``in_parts``, where they lie, to a row of ``figures`` per portfolio.
+
+    Every part up to that row's ``last_part`` gets its own copy of it.
+    """
+    key, every_part = ["portfolio_id", "part"], F.explode(F.sequence(F.lit(0), "last_part"))
+    copies = spread(figures.withColumn("part", every_part).drop("last_part"), *key, tasks=tasks)
+    return parts.join(copies.hint("merge"), key)
 
 
 def with_holder_counts(days: DataFrame, portfolios: DataFrame) -> DataFrame:
