@@ -16,13 +16,13 @@ from tidemark.operators.correlation import (
     moment_pairs,
     whole_history_pairs,
 )
-from tidemark.operators.membership import in_parts, slice_packed
+from tidemark.operators.membership import in_parts, join_parts, members, series_tasks, slice_packed
 from tidemark.operators.panels import SERIES_PER_PANEL, pack_returns
 from tidemark.operators.series import pack, priced_days, unpack
-from tidemark.operators.skew import join_salted, with_group_figures
+from tidemark.operators.skew import with_group_figures
 from tidemark.operators.summary import summarise_packed
 from tidemark.operators.tiles import map_group_tiles
-from tidemark.runtime import materialize
+from tidemark.runtime import materialize, spread
 
 _PORTFOLIO = ["portfolio_id"]
 
@@ -70,7 +70,7 @@ def equal_weight_growth(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     series = member_returns(returns.where(F.col("daily_return") > -1), portfolios)
     mean_return, history = F.col("mean_return"), so_far(_PORTFOLIO)
     return (
-        _daily_sums(series)
+        _daily_sums(series, series_tasks(members(portfolios)))
         .select("portfolio_id", "trade_date", "members", (1 + mean_return).alias("day_factor"))
         .withColumn("growth", F.product("day_factor").over(history))
         .withColumn("peak", F.greatest(F.max("growth").over(history), F.lit(1.0)))
@@ -82,7 +82,8 @@ def diversification(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
 
     Both cover the complete dates, of which a portfolio needs two.
     """
-    series = on_complete_dates(member_returns(returns, portfolios), min_days=2)
+    tasks = series_tasks(members(portfolios))
+    series = on_complete_dates(member_returns(returns, portfolios), min_days=2, tasks=tasks)
     portfolio = ["portfolio_id", "complete_days", "mix_deviation"]
     per_member = (
         series.select(*portfolio, "ticker", F.explode("returns").alias("daily_return"))
@@ -98,7 +99,7 @@ def diversification(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
 
 
-def on_complete_dates(series: DataFrame, min_days: int) -> DataFrame:
+def on_complete_dates(series: DataFrame, min_days: int, tasks: int | None = None) -> DataFrame:
     """Cut the ``returns`` of ``member_returns`` to the dates on which all of a portfolio have one.
 
     Portfolios with under ``min_days`` such ``complete_days`` are left out. ``mix_deviation`` is the
@@ -109,7 +110,7 @@ def on_complete_dates(series: DataFrame, min_days: int) -> DataFrame:
     # One flag per day from the first complete date on, so that a lookup takes constant time.
     skipped = F.array_repeat(F.lit(False), F.coalesce(day - F.lag(day).over(order) - 1, F.lit(0)))
     calendars = (
-        _daily_sums(series)
+        _daily_sums(series, tasks)
         .withColumn("active", F.sum("joiners").over(Window.partitionBy(*_PORTFOLIO)))
         .where(F.col("members") == F.col("active"))
         .withColumn("stretch", F.struct(day, F.array_append(skipped, True).alias("flags")))
@@ -118,6 +119,7 @@ def on_complete_dates(series: DataFrame, min_days: int) -> DataFrame:
             F.count("*").alias("complete_days"),
             deviation("mean_return").alias("mix_deviation"),
             F.min(day).alias("first_day"),
+            F.max("last_part").alias("last_part"),
             F.flatten(F.sort_array(F.collect_list("stretch"))["flags"]).alias("flags"),
         )
         .where(F.col("complete_days") >= min_days)
@@ -126,7 +128,7 @@ def on_complete_dates(series: DataFrame, min_days: int) -> DataFrame:
     def is_complete(_: Column, place: Column) -> Column:
         return F.get("flags", F.get("days", place) - F.col("first_day")).eqNullSafe(True)
 
-    return join_salted(series, calendars, _PORTFOLIO, ["ticker"], "inner").select(
+    return join_parts(in_parts(series, tasks), calendars, tasks).select(
         "portfolio_id",
         "member_count",
         "ticker",
@@ -136,14 +138,15 @@ def on_complete_dates(series: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _daily_sums(series: DataFrame) -> DataFrame:
+def _daily_sums(series: DataFrame, tasks: int | None) -> DataFrame:
     """Per portfolio and date: the members with a return, those with their first, and the mean.
 
     Returns travel to their portfolios packed, and are unpacked only to be added up.
     """
     first_date = F.date_from_unix_date(F.get("days", 0))
+    parts = in_parts(series, tasks).withColumn("first_date", first_date)
     sums = (
-        unpack(in_parts(series).withColumn("first_date", first_date), {"returns": "daily_return"})
+        unpack(parts, {"returns": "daily_return"})
         .groupBy("portfolio_id", "part", "trade_date")
         .agg(
             F.count("*").alias("members"),
@@ -151,9 +154,10 @@ def _daily_sums(series: DataFrame) -> DataFrame:
             F.count_if(F.col("trade_date") == F.col("first_date")).alias("joiners"),
         )
     )
-    by_date = sums.repartition(*_PORTFOLIO).groupBy("portfolio_id", "trade_date")
+    by_date = spread(sums, *_PORTFOLIO, tasks=tasks).groupBy("portfolio_id", "trade_date")
     return by_date.agg(
         F.sum("members").alias("members"),
         F.sum("joiners").alias("joiners"),
+        F.max("part").alias("last_part"),
         (F.sum("units") / F.sum("members") / UNITS_PER_RETURN).alias("mean_return"),
     )

@@ -13,7 +13,14 @@ from tidemark.functions.dates import month_start
 from tidemark.functions.numeric import PRICE_PLACES, RETURN_PLACES, is_positive, round_half_away
 from tidemark.functions.windows import in_date_order, so_far, whole_series
 from tidemark.operators.holdings import STARTING_CAPITAL
-from tidemark.operators.membership import in_parts, join_members, members, slice_packed, value_on
+from tidemark.operators.membership import (
+    in_parts,
+    join_members,
+    members,
+    series_tasks,
+    slice_packed,
+    value_on,
+)
 from tidemark.operators.series import pack
 from tidemark.operators.skew import join_salted, with_group_figures
 from tidemark.sources.parquet import stage
@@ -105,11 +112,12 @@ def _trading_closes(portfolios: DataFrame, prices: DataFrame) -> DataFrame:
     listed = members(portfolios)
     closes = pack(prices.where(is_positive("close_price")), {"closes": "close_price"})
     closes = stage(closes.join(listed.select("ticker").distinct(), "ticker"))
-    schedules = _schedules(slice_packed(closes.drop("closes"), portfolios, []))
+    tasks = series_tasks(listed)
+    schedules = _schedules(slice_packed(closes.drop("closes"), portfolios, []), tasks)
     holders = stage(join_salted(listed, schedules, _PORTFOLIO, ["ticker"], how="inner"))
     move = F.col("close_price") / F.get("closes", F.col("number") - 1)
     return (
-        join_members(closes, holders)
+        join_members(closes, holders, tasks)
         .withColumn("closes", F.transform("dates", lambda day: value_on(day, "closes")))
         .select("*", F.posexplode("closes").alias("number", "close_price"))
         .where(F.isnotnull("close_price"))
@@ -118,16 +126,16 @@ def _trading_closes(portfolios: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _schedules(held: DataFrame) -> DataFrame:
+def _schedules(held: DataFrame, tasks: int) -> DataFrame:
     """Each portfolio's number of ``members`` and its trading ``dates``."""
     # Every member also has a null day, whose count is therefore that of the members.
     day = F.explode(F.array_append("days", F.lit(None).cast("int")))
     return (
-        in_parts(held)
+        in_parts(held, tasks)
         .withColumn("day", day)
         .groupBy(*_PORTFOLIO, "part", "day")
         .count()
-        .repartition(*_PORTFOLIO)
+        .repartition(tasks, *_PORTFOLIO)
         .groupBy(*_PORTFOLIO, F.date_from_unix_date("day").alias("trade_date"))
         .agg(F.sum("count").alias("priced"))
         .withColumn("members", F.max("priced").over(whole_series(_PORTFOLIO)))
