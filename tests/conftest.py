@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import random_walks, series_rows, write_table
 from tests.odd_market import write_odd_market
+from tidemark.queries.settings import MARKET_INDEX
 from tidemark.runtime import start_session
 
 
@@ -56,3 +58,18 @@ def odd_market_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd-market")
     write_odd_market(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def even_market_dir(tmp_path_factory) -> str:
+    """A made-up market of 20 tickers on 300 days, and 40 portfolios that hold two each."""
+    folder, walks = tmp_path_factory.mktemp("even-market"), random_walks(20, 300)
+    walks[MARKET_INDEX] = walks.pop("T19")
+    for table in ("stock_prices", "vendor_prices"):
+        write_table(folder, table, series_rows(walks))
+    lists = {number: [f"T{number % 19}", f"T{(number + 7) % 19}"] for number in range(40)}
+    lots = [(number, ticker, 10.0, None, None) for number in lists for ticker in lists[number]]
+    write_table(folder, "portfolios", [(it, None, lists[it], None, None) for it in lists])
+    write_table(folder, "holdings", [(number, *lot) for number, lot in enumerate(lots)])
+    write_table(folder, "corporate_actions", [])
+    return str(folder)

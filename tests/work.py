@@ -32,6 +32,11 @@ class Work:
     def bytes_shuffled(self) -> int:
         return sum(stage.shuffleWriteBytes() for stage in self._stages())
 
+    @property
+    def rows_per_task(self) -> float:
+        """The shuffled rows that a task reads on average, in the stage where they are most."""
+        return max(it.shuffleReadRecords() / max(it.numCompleteTasks(), 1) for it in self._stages())
+
     def _stages(self) -> list:
         tracker, store = self.context.statusTracker(), self.context._jsc.sc().statusStore()
         stages = {stage for job in self._job_ids() for stage in tracker.getJobInfo(job).stageIds}
