@@ -9,7 +9,7 @@ from tidemark.functions.moments import UNITS_PER_RETURN, in_units
 from tidemark.functions.numeric import RETURN_PLACES, annualise, is_positive, round_half_away
 from tidemark.functions.windows import in_date_order
 from tidemark.operators.calendar import align_and_fill
-from tidemark.operators.membership import in_parts, join_members, value_on
+from tidemark.operators.membership import in_parts, join_members, series_tasks, value_on
 from tidemark.operators.panels import pack_returns
 from tidemark.operators.series import unpack
 from tidemark.operators.skew import join_salted
@@ -69,14 +69,15 @@ def tail_risk(weights: DataFrame, returns: DataFrame, level: int = 95) -> DataFr
     series = stage(
         weights.select("ticker").distinct().join(pack_returns(returns), "ticker", "left")
     )
-    tails = stage(_tails(join_members(series, weights), level))
+    tasks = series_tasks(weights)
+    tails = stage(_tails(join_members(series, weights, tasks), level, tasks))
 
     def add_day(total: Column, day: Column) -> Column:
         return total + F.zeroifnull(in_units(value_on(day, "returns")))
 
     mean = F.aggregate("tail_dates", F.lit(0.0), add_day) / F.size("tail_dates") / UNITS_PER_RETURN
     holders = join_salted(weights, tails, _PORTFOLIO, salt_by=["ticker"], how="inner")
-    return join_members(series, stage(holders)).select(
+    return join_members(series, stage(holders), tasks).select(
         "portfolio_id",
         "ticker",
         "weight",
@@ -87,16 +88,16 @@ def tail_risk(weights: DataFrame, returns: DataFrame, level: int = 95) -> DataFr
     )
 
 
-def _tails(held: DataFrame, level: int) -> DataFrame:
+def _tails(held: DataFrame, level: int, tasks: int) -> DataFrame:
     """One row per portfolio. Dates are summed in ticker order, so equal days tie exactly."""
-    in_order = in_parts(held).sortWithinPartitions(*_PORTFOLIO, "part", "ticker")
+    in_order = in_parts(held, tasks).sortWithinPartitions(*_PORTFOLIO, "part", "ticker")
     worst_first = Window.partitionBy(*_PORTFOLIO).orderBy("outcome", "trade_date")
     every_day = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         unpack(in_order, {"returns": "daily_return"})
         .groupBy(*_PORTFOLIO, "part", "trade_date")
         .agg(F.sum(F.col("weight") * F.col("daily_return")).alias("outcome"))
-        .repartition(*_PORTFOLIO)
+        .repartition(tasks, *_PORTFOLIO)
         .sortWithinPartitions(*_PORTFOLIO, "part")
         .groupBy(*_PORTFOLIO, "trade_date")
         .agg(F.sum("outcome").alias("outcome"))
