@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import is_positive, middle_of_sorted
 from tidemark.functions.windows import in_date_order
 from tidemark.operators.series import DAY_KEY, with_clean_closes
+from tidemark.runtime import in_shares
 
 # The ratios that a jump is compared with when no split was announced, and their reciprocals.
 USUAL_SPLITS = (2, 3, 4, 5, 10, 20)
@@ -84,7 +85,7 @@ def _among_closes(prices: DataFrame, *notices: DataFrame) -> DataFrame:
     events = prices.withColumn("is_close", F.lit(True))
     for rows in notices:
         events = events.unionByName(rows.withColumn("is_close", F.lit(False)), True)
-    return events
+    return in_shares(events, "ticker", like=prices)
 
 
 def _events_before() -> WindowSpec:
