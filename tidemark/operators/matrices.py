@@ -10,9 +10,9 @@ per member and quarter rather than one per cell. A portfolio's strips over the s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.calendar import align_to_calendar
-from tidemark.operators.membership import in_period, join_members, members
-from tidemark.runtime import spread, spread_in_order
+from tidemark.operators.calendar import align_to_calendar, trading_calendar
+from tidemark.operators.membership import in_period, join_members, members, series_tasks
+from tidemark.runtime import in_shares, spread, spread_in_order
 
 # The pages of a portfolio with many members are shortened to this size, down to a single date.
 CELLS_PER_PAGE = 100_000
@@ -33,15 +33,17 @@ def member_matrix(
     """
     levels, moves = levels or {}, moves or {}
     values, holders = [*levels, *moves], members(portfolios)
-    strips = _strips(align_to_calendar(prices, holders.select("ticker").distinct()), levels | moves)
+    tasks, tickers = series_tasks(holders), holders.select("ticker").distinct()
+    aligned = align_to_calendar(in_shares(prices, "ticker"), tickers, trading_calendar(prices))
     held = (
-        join_members(strips, holders)
+        join_members(_strips(aligned, levels | moves), holders, tasks)
         .where(F.isnull("start_date") | (F.array_max("dates") >= F.col("start_date")))
         .where(F.isnull("end_date") | (F.array_min("dates") < F.col("end_date")))
         .withColumns({name: _from_inside_period(name) for name in moves})
     )
     place = spread_in_order if in_order else spread
-    return _transpose(place(_cut_to_pages(held, values), "portfolio_id", "page"), values)
+    pages = place(_cut_to_pages(held, values), "portfolio_id", "page", tasks=tasks)
+    return _transpose(pages, values)
 
 
 def _strips(aligned: DataFrame, values: dict[str, Column]) -> DataFrame:
