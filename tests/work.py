@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -55,3 +56,10 @@ def recorded_work(spark: SparkSession) -> Iterator[Work]:
         yield work
     finally:
         work.context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def shuffles_on_disk(spark: SparkSession) -> set[int]:
+    """The ids of the shuffles of which a local session still holds files."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    files = [file for it in disk.localDirsString() for file in Path(it).glob("*/shuffle_*.data")]
+    return {int(file.name.split("_")[1]) for file in files}
