@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import RATIO_PLACES
 from tidemark.operators.correlation import (
     MIN_SHARED_DAYS,
     PAIR_SCHEMA,
@@ -21,7 +22,7 @@ from tidemark.operators.correlation import (
 from tidemark.operators.forest import group_roots, grow_forest, spanning_forest
 from tidemark.operators.panels import SERIES_PER_PANEL, moving_series
 from tidemark.operators.skew import with_group_figures
-from tidemark.operators.tiles import Tile, map_market_tiles
+from tidemark.operators.tiles import Tile, reduce_market_tiles
 
 
 def correlation_backbone(
@@ -57,7 +58,7 @@ def _essential_links(
 ) -> DataFrame:
     tile_forest = partial(_tile_forest, threshold=threshold, min_days=min_days)
     series = moving_series(returns, min_days)
-    return map_market_tiles(series, tile_forest, PAIR_SCHEMA, block_size, _joint_forest)
+    return reduce_market_tiles(series, tile_forest, _joint_forest, PAIR_SCHEMA, block_size)
 
 
 def _tile_forest(tile: Tile, threshold: float, min_days: int) -> dict:
@@ -76,6 +77,8 @@ def _joint_forest(links: pa.Table) -> pa.Table:
 def _forest_links(
     first: np.ndarray, second: np.ndarray, strength: np.ndarray, nodes: int
 ) -> np.ndarray:
-    order = np.lexsort((second, first, -strength))
+    # Keys of 16 bits are sorted by counting, which is several times faster.
+    weakness = np.rint(-strength * 10**RATIO_PLACES).astype(np.int16)
+    order = np.lexsort((*np.array([second, first], np.min_scalar_type(nodes)), weakness))
     _, via = grow_forest(first[order], second[order], nodes)
     return order[via[via >= 0]]

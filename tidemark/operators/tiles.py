@@ -8,6 +8,9 @@ its caller keeps.
 Over the whole market, a copy of each series for every block would fill the disks. Series therefore
 travel compressed, in *bundles* of many blocks. A task gets two bundles and goes through their tiles
 one by one, with no more than two blocks expanded at a time.
+
+Even those copies grow with the square of the tickers. Where the result does not, none is made: the
+bundles are stored once, and each task reads its two from the shared folder.
 """
 
 import math
@@ -17,6 +20,7 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,15 +92,41 @@ def map_market_tiles(
 
     ``combine`` thins out the rows of several tiles before they leave their task.
     """
-    stored = materialize(squeeze_series(series.withColumn("length", F.size("days"))))
-    tickers, longest = stored.agg(F.count("*"), F.max("length")).first()
-    block_size = min(block_size, panel_size(longest or 0))
+    stored, tickers, block_size = _store_series(series, block_size)
     bundles = _bundle_count(series.sparkSession, tickers, block_size)
     copies = _meet_every_block(stored, F.lit(bundles))
     run = _bundle_runner(compute, block_size, combine)
     return _run_apart(copies, _tile_count(bundles), run, schema)
 
 
+def reduce_market_tiles(
+    series: DataFrame,
+    compute: Callable[[Tile], dict],
+    combine: Callable[[pa.Table], pa.Table],
+    schema: str,
+    block_size: int = SERIES_PER_PANEL,
+) -> DataFrame:
+    """``map_market_tiles`` for a result of few rows per ticker. Each series is shuffled once.
+
+    ``combine`` thins out the rows of several tiles, and its own earlier ones, within their task.
+    """
+    stored, tickers, block_size = _store_series(series, block_size)
+    bundles = _bundle_count(series.sparkSession, tickers, block_size)
+    per_bundle = max(math.ceil(tickers / (bundles * block_size)), 1)
+    block = _block("ticker", F.lit(bundles * per_bundle))
+    blocks = materialize(
+        stored.withColumns({"block": block, "bundle": F.floor(block / per_bundle).cast("int")})
+        .repartitionById(bundles, "bundle")
+        .groupBy("bundle", "block")
+        .agg(F.collect_list(F.struct(*stored.columns)))
+        .drop("bundle")
+    )
+    left, right = (blocks.toDF(f"{side}_block", side) for side in ("left", "right"))
+    is_tile = F.col("left_block") <= F.col("right_block")
+    tiles = left.join(right.hint("shuffle_replicate_nl"), is_tile)
+    return tiles.mapInArrow(_combining_runner(compute, combine), schema)
+
+
 def place_series(series: DataFrame) -> tuple[DataFrame, int, int]:
     """Compressed series with their ``place`` in ticker order, their number and greatest length."""
     numbered = series.orderBy("ticker").withColumns(
@@ -188,6 +218,13 @@ def map_group_tiles(
     return tiles.applyInArrow(_tile_runner(compute, by), schema)
 
 
+def _store_series(series: DataFrame, block_size: int) -> tuple[DataFrame, int, int]:
+    """The series compressed and materialized, their number, and how many a block may hold."""
+    stored = materialize(squeeze_series(series.withColumn("length", F.size("days"))))
+    tickers, longest = stored.agg(F.count("*"), F.max("length")).first()
+    return stored, tickers, min(block_size, panel_size(longest or 0))
+
+
 def _blocks_for_all_cores(spark: SparkSession) -> int:
     return (math.isqrt(8 * spark.sparkContext.defaultParallelism + 1) - 1) // 2
 
@@ -286,3 +323,37 @@ def _tiles_of_bundles(series: pa.Table, block_size: int) -> Iterator[Tile]:
     for blocks in combinations_with_replacement(cuts[0], 2) if is_one_bundle else product(*cuts):
         rows = np.union1d(*blocks)
         yield Tile(expand_series(series.take(rows)), *[rows.searchsorted(it) for it in blocks])
+
+
+def _combining_runner(
+    compute: Callable[[Tile], dict], combine: Callable[[pa.Table], pa.Table]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for tile in _tiles_of_blocks(batches):
+            if len(kept) > _BLOCKS_PER_BUNDLE:
+                kept = [combine(pa.concat_tables(kept))]
+            if len(rows := pa.table(compute(tile))):
+                kept.append(rows)
+        if kept:
+            yield from combine(pa.concat_tables(kept)).to_batches()
+
+    return run
+
+
+def _tiles_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+    """A tile for each row of two blocks. A left block is expanded once for a run of rows."""
+
+    def expanded(block: pa.ListScalar) -> pa.Table:
+        return expand_series(pa.Table.from_struct_array(block.values))
+
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    held_block = left = None
+    for left_block, left_series, right_block, right_series in rows:
+        if left_block.as_py() != held_block:
+            held_block, left = left_block.as_py(), expanded(left_series)
+        is_diagonal = left_block == right_block
+        series = left if is_diagonal else pa.concat_tables([left, expanded(right_series)])
+        order = pc.sort_indices(series["ticker"]).to_numpy()
+        is_left = order < len(left)
+        yield Tile(series.take(order), *map(np.flatnonzero, (is_left, ~is_left | is_diagonal)))
