@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import price_table, random_walks
 from tests.work import recorded_work
-from tidemark.operators import network, tiles
+from tidemark.operators import correlation, network, tiles
 from tidemark.operators.returns import daily_returns
 from tidemark.runtime import materialize
 
@@ -33,3 +33,7 @@ def shuffled_once(spark, returns, monkeypatch):
 
 def test_the_backbone_shuffles_each_series_once(shuffled_once):
     assert len(shuffled_once(network.correlation_backbone)) == TICKERS - 1
+
+
+def test_top_peers_shuffle_each_series_once(shuffled_once):
+    assert len(shuffled_once(correlation.top_peers)) == 5 * TICKERS

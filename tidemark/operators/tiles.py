@@ -86,17 +86,12 @@ def map_market_tiles(
     compute: Callable[[Tile], dict],
     schema: str,
     block_size: int = SERIES_PER_PANEL,
-    combine: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
-    """The rows that ``compute`` returns for tiles that cover every pair of ``series`` once.
-
-    ``combine`` thins out the rows of several tiles before they leave their task.
-    """
+    """The rows that ``compute`` returns for tiles that cover every pair of ``series`` once."""
     stored, tickers, block_size = _store_series(series, block_size)
     bundles = _bundle_count(series.sparkSession, tickers, block_size)
     copies = _meet_every_block(stored, F.lit(bundles))
-    run = _bundle_runner(compute, block_size, combine)
-    return _run_apart(copies, _tile_count(bundles), run, schema)
+    return _run_apart(copies, _tile_count(bundles), _bundle_runner(compute, block_size), schema)
 
 
 def reduce_market_tiles(
@@ -299,17 +294,12 @@ def _tile_runner(
 
 
 def _bundle_runner(
-    compute: Callable[[Tile], dict],
-    block_size: int,
-    combine: Callable[[pa.Table], pa.Table] | None = None,
+    compute: Callable[[Tile], dict], block_size: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         series = pa.Table.from_batches(list(batches)).sort_by("ticker")
-        results = (pa.table(compute(tile)) for tile in _tiles_of_bundles(series, block_size))
-        if combine and len(results := [result for result in results if len(result)]) > 1:
-            results = [combine(pa.concat_tables(results))]
-        for result in results:
-            yield from result.to_batches()
+        for tile in _tiles_of_bundles(series, block_size):
+            yield from pa.table(compute(tile)).to_batches()
 
     return run
 
