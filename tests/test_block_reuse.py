@@ -37,3 +37,8 @@ def test_the_backbone_shuffles_each_series_once(shuffled_once):
 
 def test_top_peers_shuffle_each_series_once(shuffled_once):
     assert len(shuffled_once(correlation.top_peers)) == 5 * TICKERS
+
+
+def test_clusters_shuffle_each_series_once(shuffled_once):
+    sizes = [row.cluster_size for row in shuffled_once(network.correlation_clusters)]
+    assert sizes == [1] * TICKERS

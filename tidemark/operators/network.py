@@ -23,6 +23,7 @@ from tidemark.operators.forest import group_roots, grow_forest, spanning_forest
 from tidemark.operators.panels import SERIES_PER_PANEL, moving_series
 from tidemark.operators.skew import with_group_figures
 from tidemark.operators.tiles import Tile, reduce_market_tiles
+from tidemark.runtime import materialize
 
 
 def correlation_backbone(
@@ -43,7 +44,7 @@ def correlation_clusters(
     A cluster is named after its first ticker; a ticker without links is a cluster by itself.
     """
     roots = group_roots(_essential_links(returns, threshold, min_days, block_size))
-    members = (
+    members = materialize(
         returns.select("ticker")
         .distinct()
         .join(roots, "ticker", "left")
