@@ -155,10 +155,11 @@ def affected_returns(
     """The returns that ``closes`` bear on: their own, and those up to each ticker's next close.
 
     ``stored`` are the prices of some whole periods, each of which goes on from ``opening_closes``.
+    Each of ``closes`` tells whether it ``replaces`` one of them.
     """
-    series = ["ticker", "period"]
+    series, replaced = ["ticker", "period"], closes.where("replaces")
     days = (
-        _with_changes(stored.join(closes, list(DAY_KEY), "left_anti"), closes)
+        _with_changes(stored.join(replaced, list(DAY_KEY), "left_anti"), closes)
         .withColumn("period", F.trunc("trade_date", period))
         .unionByName(openings, allowMissingColumns=True)
     )

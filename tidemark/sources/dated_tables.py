@@ -210,7 +210,7 @@ class DatedTable:
         """What must be written to upsert ``rows``, each with its ``step``: rewrite or append.
 
         A period is rewritten, with all its other rows, only if one of ``rows`` is marked in a
-        column ``replaces`` as having a stored key.
+        column ``replaces`` as having a stored key. All others are taken to be new.
         """
         given, step = rows.select(*self._columns), F.lit("append")
         if "replaces" in rows.columns:
@@ -221,7 +221,8 @@ class DatedTable:
                 if "period" in stored.columns:
                     stored = stored.where(F.col("period").isin(periods)).drop("period")
                     step = F.when(self._period().isin(periods), step).otherwise("append")
-                given = given.unionByName(stored.join(given, list(self.design.key), "left_anti"))
+                replaced = rows.where("replaces").select(*self.design.key)
+                given = given.unionByName(stored.join(replaced, replaced.columns, "left_anti"))
         return given.withColumn("step", step)
 
     def rewrite(self, rows: DataFrame) -> None:
