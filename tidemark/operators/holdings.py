@@ -123,8 +123,9 @@ def _bought(holdings: DataFrame, portfolios: DataFrame, prices: DataFrame) -> tu
     orders = _orders(holdings, portfolios)
     tasks, tickers = series_tasks(orders), orders.select("ticker").distinct()
     usable = prices.where(is_positive("close_price"))
-    by_ticker = in_shares(usable, "ticker", like=prices)
-    days = align_to_calendar(by_ticker, tickers, trading_calendar(usable)).select(
+    # Unless both sides are cut alike, their join shuffles the prices again, into tasks of any size.
+    by_ticker = [in_shares(rows, "ticker", like=prices) for rows in (usable, tickers)]
+    days = align_to_calendar(*by_ticker, trading_calendar(usable)).select(
         "trade_date",
         "ticker",
         F.coalesce("close_price", "previous_close").alias("closes"),
