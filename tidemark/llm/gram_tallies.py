@@ -8,6 +8,10 @@ once and weigh less than a shuffled row would, so those of one language and buck
 
 Dealt to ever more buckets, a slab would end up as a packet for each phrase. So the shuffle uses a
 bounded number of coarse buckets, and the receiving tasks split theirs further, by a local sort.
+
+Spelling, hashing and summing phrases takes many times the room of their tally, in Python workers,
+where Spark can neither count nor spill it. So only the tally of a slab or bucket is held whole, and
+that work is done on one *share* of it at a time.
 """
 
 import math
@@ -15,7 +19,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from zlib import crc32
 
@@ -25,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import in_small_batches
+from tidemark.llm.texts import CHUNK_LENGTH, in_small_batches
 from tidemark.runtime import releasing_shuffles, task_count
 from tidemark.sources.parquet import stage
 
@@ -37,6 +41,7 @@ FAN_OUT = 4_096
 
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 
+_SHARE_PHRASES = 1 << 15
 _PACKET_SCHEMA = "lang string, bucket long, phrases string, counts array<long>, is_settled boolean"
 _NORMAL_FORM = bytes.maketrans(
     f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(),
@@ -55,12 +60,7 @@ def window_packets(texts: DataFrame, words: int, buckets: int, slab_bytes: int)
 
     It has so many ``words``, or fewer where its piece of the text ends.
     """
-
-    def tally_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in _slabs(batches, words, slab_bytes):
-            yield _packed(_summed([_windows(*zip(*slab), words)]), buckets)
-
-    return texts.mapInArrow(tally_slabs, _PACKET_SCHEMA)
+    return texts.mapInArrow(partial(_tally_slabs, words, buckets, slab_bytes), _PACKET_SCHEMA)
 
 
 def settle(
@@ -106,19 +106,32 @@ def from_packets(packets: DataFrame) -> DataFrame:
     return packets.select("lang", F.inline(entries).alias("phrase", "count"))
 
 
-def _slabs(batches: Iterable[pa.RecordBatch], words: int, size: int) -> Iterator[list[tuple]]:
+def _tally_slabs(
+    words: int, buckets: int, slab_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    chunk_bytes = min(slab_bytes, CHUNK_LENGTH)
+    parts = (
+        (lang, part, weight)
+        for batch in batches
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary()))
+        for part, weight in _parts(text.as_py().translate(_NORMAL_FORM), words, chunk_bytes)
+    )
+    for slab in _piles(parts, slab_bytes):
+        windows = (_windows(*zip(*chunk), words) for chunk in _piles(slab, chunk_bytes))
+        yield from _dealt(_joined(windows), buckets)
+
+
+def _piles(parts: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
     """Lists of a language, a part of a normalised text and its weight, of about ``size`` bytes."""
-    slab, filled = [], 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
-            for part, weight in _parts(text.as_py().translate(_NORMAL_FORM), words, size):
-                slab.append((lang, part, weight))
-                filled += len(part)
-                if filled >= size:
-                    yield slab
-                    slab, filled = [], 0
-    if slab:
-        yield slab
+    pile, filled = [], 0
+    for lang, part, weight in parts:
+        pile.append((lang, part, weight))
+        filled += len(part)
+        if filled >= size:
+            yield pile
+            pile, filled = [], 0
+    if pile:
+        yield pile
 
 
 def _parts(text: bytes, words: int, size: int) -> Iterator[tuple[bytes, int]]:
@@ -152,15 +165,44 @@ def _windows(langs: tuple, parts: tuple, weights: tuple, words: int) -> pa.Table
     return pa.table({"lang": pa.array(langs).take(part), "phrase": phrases, "count": counts})
 
 
-def _summed(tallies: list[pa.Table]) -> pa.Table:
-    phrases = pa.concat_tables(tallies).group_by(["lang", "phrase"], use_threads=False)
-    return phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+def _joined(tallies: Iterable[pa.Table]) -> pa.Table:
+    return pa.concat_tables(tallies).combine_chunks()
+
+
+def _addresses(tally: pa.Table, buckets: int) -> np.ndarray:
+    """The bucket of each phrase in the high 32 bits, and its checksum in the low ones."""
+    spellings = (
+        share["phrase"].view(pa.binary()).to_numpy(zero_copy_only=False)
+        for share in tally.to_batches(_SHARE_PHRASES)
+    )
+    checksums = np.fromiter(map(crc32, chain.from_iterable(spellings)), np.int64, len(tally))
+    return ((checksums % buckets) << 32) | checksums
+
+
+def _summed_shares(tally: pa.Table, buckets: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The sums of a tally with the bucket of each, in shares that follow the order of the buckets.
+
+    Shares are cut between checksums, so each has the whole count of its phrases.
+    """
+    addresses = _addresses(tally, buckets)
+    order = np.argsort(addresses)
+    addresses = addresses[order]
+    starts = np.unique(np.searchsorted(addresses, addresses[::_SHARE_PHRASES]))
+    for start, end in pairwise([*starts, len(tally)]):
+        share = tally.take(order[start:end]).append_column("bucket", [addresses[start:end] >> 32])
+        phrases = share.group_by(["lang", "phrase", "bucket"], use_threads=False)
+        sums = phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        yield sums.drop_columns("bucket"), sums["bucket"].to_numpy()
+
+
+def _dealt(tally: pa.Table, buckets: int, is_settled: bool = False) -> Iterator[pa.RecordBatch]:
+    """The sums of a tally as packets, a batch for each share."""
+    for sums, bucket in _summed_shares(tally, buckets):
+        yield _packed(sums, bucket, buckets, is_settled)
 
 
-def _packed(tally: pa.Table, buckets: int, is_settled: bool = False) -> pa.RecordBatch:
+def _packed(tally: pa.Table, bucket: np.ndarray, buckets: int, is_settled: bool) -> pa.RecordBatch:
     langs, phrases, counts = (column.combine_chunks() for column in tally.columns)
-    spellings = phrases.view(pa.binary()).to_numpy(zero_copy_only=False)
-    bucket = np.fromiter(map(crc32, spellings), np.int64, len(tally)) % buckets
     address = bucket + buckets * langs.dictionary_encode().indices.to_numpy().astype(np.int64)
     order = np.argsort(address)
     bounds = _run_bounds(address[order])
@@ -189,35 +231,51 @@ def _run_bounds(numbers: np.ndarray) -> np.ndarray:
 
 def _split_buckets(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _packed(_unpacked(batch), buckets)
+        yield from _dealt(_unpacked(batch), buckets)
 
 
-def _bucket_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The tally of each bucket, summed as it comes, so that only distinct phrases take room."""
+def _by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
     stretches = (
         (batch["bucket"][start].as_py(), batch[start:end])
         for batch in batches
         for start, end in pairwise(_run_bounds(batch["bucket"].to_numpy()))
     )
     for _, of_bucket in groupby(stretches, itemgetter(0)):
-        held = []
-        for _, packets in of_bucket:
-            held.append(_unpacked(packets))
-            if sum(map(len, held)) > max(SLAB_BYTES // 4, 2 * len(held[0])):
-                held = [_summed(held)]
-        yield _summed(held)
+        yield map(itemgetter(1), of_bucket)
+
+
+def _bucket_tally(batches: Iterable[pa.RecordBatch]) -> pa.Table:
+    """The tally of a bucket, summed whenever it has doubled, so that repeats cannot pile up."""
+    held = []
+    for packets in batches:
+        held.append(_unpacked(packets))
+        if sum(map(len, held)) > max(SLAB_BYTES // 4, 2 * len(held[0])):
+            held = [_joined(held)]
+            held = [_joined(sums for sums, _ in _summed_shares(held.pop()))]
+    return _joined(held)
 
 
 def _settle_buckets(
     words: int, min_count: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for tally in _bucket_sums(batches):
+    for of_bucket in _by_bucket(batches):
+        yield from _settle_bucket(words, min_count, buckets, of_bucket)
+
+
+def _settle_bucket(
+    words: int, min_count: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rest = []
+    for tally, _ in _summed_shares(_bucket_tally(batches)):
         is_longest = pc.count_substring(tally["phrase"], " ").to_numpy() == words - 1
         is_frequent = tally["count"].to_numpy() >= min_count
         rare = tally.filter(is_longest & ~is_frequent)
         shortened = rare.set_column(1, "phrase", _without_last_word(rare["phrase"], words))
-        yield _packed(tally.filter(is_longest & is_frequent), 1, is_settled=True)
-        yield _packed(_summed([shortened, tally.filter(~is_longest)]), buckets)
+        rest += [shortened, tally.filter(~is_longest)]
+        yield from _dealt(tally.filter(is_longest & is_frequent), 1, is_settled=True)
+    # Dealt together, the shares make packets as large as those of a slab.
+    rest = _joined(rest)
+    yield from _dealt(rest, buckets)
 
 
 def _without_last_word(phrases: pa.ChunkedArray, words: int) -> pa.Array | pa.ChunkedArray:
